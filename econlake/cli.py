@@ -1,0 +1,346 @@
+"""The command line: one sub-command per job.
+
+Every job works on a lake. With `--inputs`, the tables in that folder are read in place of the
+lake's own catalogs, saved responses and Bronze tables.
+"""
+
+import argparse
+import inspect
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from econlake import schemas
+from econlake.functions.vectors import is_usable
+from econlake.models.embedders import HashingEmbedder
+from econlake.models.hosted import Endpoint, HostedEmbedder, HostedTextModel
+from econlake.models.text import CitingModel
+from econlake.operators import reports, silver, vector_table
+from econlake.operators.chunking import Chunking
+from econlake.operators.inference import Answering, Embedding
+from econlake.operators.star import Catalogs
+from econlake.plans import answers, ingestion, vectors, warehouse
+from econlake.plans.indexes import StoredIndex
+from econlake.plans.ingestion import ReportScope, SeriesScope
+from econlake.plans.lake import Lake
+from econlake.plans.refresh import STAGES, Refresh, index_reports
+from econlake.queries.registry import QUERIES
+from econlake.session import build_session
+from econlake.sources import files
+from econlake.sources.inputs import input_path, read_input
+from econlake.sources.serving_stores import DEFAULT_SCHEMA, JdbcStore, ServingStore
+from econlake.streaming.feeds import arriving_files
+from econlake.streaming.jobs import Streams
+
+log = logging.getLogger(__name__)
+
+
+def _codes(text: str) -> list[str]:
+    return [code.strip() for code in text.split(",") if code.strip()]
+
+
+COMMON = {
+    "--lake": {"required": True, "help": "the root folder of the warehouse's tables"},
+    "--inputs": {"help": "a folder of <table>.parquet inputs that take the place of the lake's own"},
+}
+COUNTRIES = {"--countries": {"type": _codes, "help": "country codes with commas (default: the whole catalog)"}}
+SERIES = COUNTRIES | {
+    "--indicators": {"type": _codes, "help": "indicator codes with commas (default: the whole catalog)"},
+    "--start-year": {"type": int},
+    "--end-year": {"type": int},
+}
+LISTINGS = COUNTRIES | {
+    "--topic": {},
+    "--start-date": {"type": date.fromisoformat},
+    "--end-date": {"type": date.fromisoformat},
+    "--max-pages": {"type": int, "help": "pages to read of each listing (default: all)"},
+}
+CHUNKING = {"--chunk-size": {"type": int, "default": Chunking.size}, "--overlap": {"type": int, "default": Chunking.overlap}}
+SERVING = {
+    "--schema": {"default": DEFAULT_SCHEMA, "help": "the schema of the served tables"},
+    "--jdbc-catalog": {"help": "the Spark JDBC catalog to serve from (default: Parquet in the lake)"},
+}
+MODEL = {
+    "--model-url": {"help": "the base URL of a hosted model (default: an offline stand-in)"},
+    "--model": {"help": "the hosted model's name"},
+    "--key-variable": {"help": "the executors' environment variable that holds the model's access key"},
+    "--model-tasks": {"type": int, "help": "how many tasks call the model"},
+}
+UPSTREAM = {"--url": {"required": True, "help": "the base URL of the API"}}
+
+
+@dataclass(frozen=True)
+class Invocation:
+    """The parsed arguments, turned into the objects that jobs take."""
+
+    lake: Lake
+    args: argparse.Namespace
+
+    def has_input(self, name: str) -> bool:
+        return bool(self.args.inputs) and files.exists(self.lake.spark, input_path(self.args.inputs, name))
+
+    def table(self, name: str) -> DataFrame:
+        if self.has_input(name):
+            return read_input(self.lake.spark, self.args.inputs, name)
+        stored = self.lake.input_table(name)
+        if stored is None or not stored.exists():
+            raise FileNotFoundError(f"neither the lake nor the --inputs folder holds {name}")
+        return stored.read()
+
+    def catalogs(self) -> Catalogs:
+        return Catalogs(self.table("country_catalog"), self.table("indicator_catalog"))
+
+    def series_scope(self) -> SeriesScope:
+        return SeriesScope(self.args.countries, self.args.indicators, self.args.start_year, self.args.end_year)
+
+    def report_scope(self) -> ReportScope:
+        args = self.args
+        return ReportScope(args.countries, args.topic, args.start_date, args.end_date, args.max_pages)
+
+    def chunking(self) -> Chunking:
+        return Chunking(self.args.chunk_size, self.args.overlap)
+
+    def store(self) -> ServingStore:
+        if self.args.jdbc_catalog:
+            return JdbcStore(self.lake.spark, self.args.jdbc_catalog, self.args.schema)
+        return self.lake.serving_store(self.args.schema)
+
+    def embedding(self) -> Embedding:
+        endpoint = self._endpoint()
+        model = HostedEmbedder(endpoint, self.args.model) if endpoint else HashingEmbedder()
+        return Embedding(model, tasks=self.args.model_tasks)
+
+    def answering(self) -> Answering:
+        endpoint = self._endpoint()
+        model = HostedTextModel(endpoint, self.args.model) if endpoint else CitingModel()
+        return Answering(model, tasks=self.args.model_tasks)
+
+    def _endpoint(self) -> Endpoint | None:
+        if bool(self.args.model_url) != bool(self.args.model):
+            raise ValueError("--model-url and --model go together")
+        if not self.args.model_url:
+            log.warning("no --model-url was given, so an offline stand-in takes the model's place")
+            return None
+        return Endpoint(self.args.model_url, self.args.key_variable)
+
+
+def load_catalogs(run: Invocation) -> None:
+    """Replace the stored catalogs with two CSV files."""
+    ingestion.load_catalogs(run.lake, run.args.countries_csv, run.args.indicators_csv)
+
+
+def import_vectors(run: Invocation) -> None:
+    """Start the vector table from the inputs' vector store."""
+    run.lake.import_vectors(run.table("vector_store"))
+
+
+def fetch_series(run: Invocation) -> None:
+    """Fetch series pages from the live API and save the responses."""
+    ingestion.fetch_series(run.lake, run.args.url, run.catalogs(), run.series_scope())
+
+
+def fetch_reports(run: Invocation) -> None:
+    """Fetch report listings and texts from the live API and save the responses."""
+    ingestion.fetch_reports(run.lake, run.args.url, run.table("country_catalog"), run.report_scope())
+
+
+def ingest_indicators(run: Invocation) -> None:
+    """Land saved series responses as Bronze observations."""
+    ingestion.ingest_indicators(run.lake, run.table("source_pages"), run.catalogs(), run.series_scope(), run.args.append)
+
+
+def ingest_reports(run: Invocation) -> None:
+    """Land saved report listings as Bronze report metadata."""
+    ingestion.ingest_reports(run.lake, run.table("source_pages"), run.table("country_catalog"), run.report_scope())
+
+
+def ingest_texts(run: Invocation) -> None:
+    """Replace the stored chunks of every downloaded report."""
+    current = reports.current(run.table("bronze_reports"))
+    ingestion.ingest_texts(run.lake, current, run.table("report_texts"), run.chunking())
+
+
+def merge_fetch(run: Invocation) -> None:
+    """Append saved series responses to Bronze and merge them into stored Silver."""
+    if not run.lake.silver.exists():
+        run.lake.silver.replace(silver.observations(run.table("bronze_observations")))
+    warehouse.merge_fetch(run.lake, run.table("source_pages"), run.catalogs(), run.series_scope())
+
+
+def build(run: Invocation) -> None:
+    """Rebuild the Gold tables from Bronze."""
+    warehouse.build_gold(run.lake, run.table("bronze_observations"), run.catalogs())
+
+
+def check(run: Invocation) -> bool:
+    """Run the data tests on Silver and Gold."""
+    verdict = warehouse.check_quality(run.lake, run.table("bronze_observations"))
+    _show(verdict.report)
+    return verdict.passed
+
+
+def export(run: Invocation) -> None:
+    """Load the Gold tables into the serving store, untested."""
+    _show(warehouse.export_gold(run.lake, run.store()))
+
+
+def publish(run: Invocation) -> bool:
+    """Rebuild Gold, and export it only if every data test passes."""
+    _show(warehouse.publish(run.lake, run.store(), run.table("bronze_observations"), run.catalogs()))
+    return warehouse.last_verdict(run.lake).passed
+
+
+def refresh(run: Invocation) -> bool:
+    """Ingest, model, test, export and embed."""
+    run_id = run.args.run_id or uuid.uuid4().hex
+    log.info("pass --run-id %s to take this run up again if it stops", run_id)
+    saved = run.table("source_pages")
+    job = Refresh(run.lake, run.store(), saved, run.catalogs(), run.embedding(), run.series_scope(), run_id)
+    passed = job.run(run.args.stop_before)
+    if not run.args.stop_before:
+        _show(job.summary())
+    return passed
+
+
+def index_corpus(run: Invocation) -> None:
+    """Land, chunk and embed the listed reports."""
+    saved, countries, downloads = map(run.table, ("source_pages", "country_catalog", "report_texts"))
+    index_reports(run.lake, saved, countries, downloads, run.embedding(), run.report_scope(), run.chunking())
+
+
+def embed(run: Invocation) -> None:
+    """Embed the indicators or chunks whose vectors are missing or outdated, or all of them."""
+    if run.args.items == "indicators":
+        items = vector_table.indicator_items(run.table("indicator_catalog"))
+    else:
+        items = vector_table.chunk_items(run.table("bronze_chunks"))
+    job = {"missing": vectors.embed_missing, "outdated": vectors.embed_outdated, "all": vectors.embed_items}
+    job[run.args.which](run.lake, items, run.embedding())
+
+
+def upsert_vectors(run: Invocation) -> None:
+    """Merge the inputs' vector writes into the vector table."""
+    vectors.upsert(run.lake, run.table("vector_writes"))
+
+
+def prune_vectors(run: Invocation) -> None:
+    """Remove the vectors whose indicator or chunk is gone."""
+    vectors.prune_orphans(run.lake, run.table("indicator_catalog"), run.table("bronze_chunks"))
+
+
+def build_index(run: Invocation) -> None:
+    """Rebuild the index for approximate search from the vector table."""
+    StoredIndex(run.lake, "vectors").build(run.table("vector_store").where(is_usable("embedding")))
+
+
+def answer(run: Invocation) -> None:
+    """Answer the inputs' logged questions that have no answer yet, from the Gold tables."""
+    chat_log, indicators = run.table("chat_log"), run.table("indicator_catalog")
+    answers.answer_open_questions(run.lake, chat_log, indicators, run.lake.star().facts(), run.answering())
+
+
+def stream(run: Invocation) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    table, start = STREAMS[run.args.job]
+    feed = arriving_files(run.lake.spark, run.args.folder, schemas.INPUTS[table], run.args.files_per_batch)
+    start(Streams(run.lake, run.args.interval), feed, run).awaitTermination()
+
+
+def compact(run: Invocation) -> None:
+    """Fold each upserted table's changes into one full copy."""
+    run.lake.compact()
+
+
+def query(run: Invocation) -> None:
+    """Run a ready-made query on the inputs, and store its result in the lake under results/."""
+    if not run.args.inputs:
+        raise ValueError("a query needs --inputs")
+    result = run.lake.table(f"results/{run.args.name}")
+    result.replace(QUERIES[run.args.name](run.lake.spark, run.args.inputs))
+    result.read().show()
+
+
+STREAMS = {
+    "indicators": ("source_pages", lambda jobs, feed, run: jobs.ingest_indicators(feed, run.catalogs())),
+    "silver": ("bronze_observations", lambda jobs, feed, run: jobs.upsert_silver(feed)),
+    "latest-values": ("bronze_observations", lambda jobs, feed, run: jobs.track_latest_values(feed, run.catalogs())),
+    "loads": ("bronze_observations", lambda jobs, feed, run: jobs.monitor_loads(feed, run.catalogs())),
+    "chunks": (
+        "report_texts",
+        lambda jobs, feed, run: jobs.chunk_reports(feed, reports.current(run.table("bronze_reports")), run.chunking()),
+    ),
+    "vectors": ("vector_writes", lambda jobs, feed, run: jobs.upsert_vectors(feed)),
+    "citations": ("chat_log", lambda jobs, feed, run: jobs.count_citations(feed, run.table("indicator_catalog"))),
+    "answers": (
+        "chat_log",
+        lambda jobs, feed, run: jobs.answer_questions(
+            feed, run.table("indicator_catalog"), run.lake.star().facts(), run.answering()
+        ),
+    ),
+}
+
+COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
+    load_catalogs: {"countries_csv": {}, "indicators_csv": {}},
+    import_vectors: {},
+    fetch_series: UPSTREAM | SERIES,
+    fetch_reports: UPSTREAM | LISTINGS,
+    ingest_indicators: SERIES | {"--append": {"action": "store_true", "help": "add to Bronze instead of replacing it"}},
+    ingest_reports: LISTINGS,
+    ingest_texts: CHUNKING,
+    merge_fetch: SERIES,
+    build: {},
+    check: {},
+    export: SERVING,
+    publish: SERVING,
+    refresh: SERIES | SERVING | MODEL | {"--run-id": {"help": "the run to take up"}, "--stop-before": {"choices": STAGES}},
+    index_corpus: LISTINGS | CHUNKING | MODEL,
+    embed: MODEL
+    | {
+        "items": {"choices": ["indicators", "chunks"]},
+        "--which": {"choices": ["missing", "outdated", "all"], "default": "missing"},
+    },
+    upsert_vectors: {},
+    prune_vectors: {},
+    build_index: {},
+    answer: MODEL,
+    stream: CHUNKING
+    | MODEL
+    | {
+        "job": {"choices": list(STREAMS)},
+        "folder": {},
+        "--interval": {"help": "such as '5 minutes' (default: stop once caught up)"},
+        "--files-per-batch": {"type": int},
+    },
+    compact: {},
+    query: {"name": {"choices": list(QUERIES), "metavar": "name"}},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all sub-commands."""
+    parser = argparse.ArgumentParser(prog="econlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, options in COMMANDS.items():
+        summary = inspect.getdoc(command)
+        own = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        own.set_defaults(command=command)
+        for name, settings in (COMMON | options).items():
+            own.add_argument(name, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job. The exit status is 1 if a data test failed."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("econlake").setLevel(logging.INFO)
+    passed = args.command(Invocation(Lake(spark or build_session(), args.lake), args))
+    return 1 if passed is False else 0
+
+
+def _show(report: DataFrame) -> None:
+    report.show(100, truncate=False)

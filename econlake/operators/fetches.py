@@ -61,7 +61,7 @@ def series_pages(saved: DataFrame, catalogs: Catalogs | None = None) -> DataFram
     return _inspect(
         pages.withColumn("parts", json.parse_whole(body, "array<string>")),
         well_formed=(F.size(parts) == 2) & opens_with_object & closes_with_array_or_null,
-        announced=F.get_json_object(F.get(parts, 0), "$.pages").try_cast("double"),
+        announced=F.from_json(F.get(parts, 0), "pages string")["pages"].try_cast("double"),
         item_count=F.json_array_length(F.get(parts, 1)),
     )
 

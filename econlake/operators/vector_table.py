@@ -67,9 +67,10 @@ def outdated(items: DataFrame, vectors: DataFrame, model_name: str) -> DataFrame
     return items.join(vectors.where(~model_of("metadata").eqNullSafe(model_name)), KEY, "left_semi")
 
 
-def orphans(vectors: DataFrame, items: DataFrame) -> DataFrame:
+def orphans(vectors: DataFrame, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
     """The keys of indicator and chunk vectors whose item is gone. Other types are never orphans."""
-    return vectors.select(KEY).where(F.col("ref_type").isin(INDICATOR, CHUNK)).join(items, KEY, "left_anti")
+    items = indicators.select(F.lit(INDICATOR), "indicator_code").union(chunks.select(F.lit(CHUNK), "chunk_id"))
+    return vectors.select(KEY).where(F.col("ref_type").isin(INDICATOR, CHUNK)).join(items.toDF(*KEY), KEY, "left_anti")
 
 
 def model_of(metadata: str) -> Column:

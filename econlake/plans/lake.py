@@ -72,6 +72,19 @@ class Lake:
         """The table in the given sub-folder."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
+    def input_table(self, name: str) -> Table | None:
+        """The lake's own counterpart of an input table, if it keeps one."""
+        return {
+            "country_catalog": self.countries,
+            "indicator_catalog": self.indicators,
+            "source_pages": self.saved_pages,
+            "report_texts": self.downloads,
+            "bronze_observations": self.observations,
+            "bronze_reports": self.reports,
+            "bronze_chunks": self.chunks,
+            "vector_store": self.vectors,
+        }.get(name)
+
     def side_output(self, name: str) -> Table:
         """A table of what a job set aside or measured: rejected rows, failures, test reports."""
         return self.table(f"side_outputs/{name}")
@@ -98,5 +111,11 @@ class Lake:
         if not self.vectors.exists():
             self.vectors.replace(vector_table.from_store(store))
 
+    def compact(self) -> None:
+        """Fold the changes of every upserted table into one full copy."""
+        for table in vars(self).values():
+            if isinstance(table, Table) and table.merge:
+                table.compact()
+
     def _replaced_by_key(self, name: str, schema: StructType, *key: str) -> Table:
         return self.table(name, schema, key=key, merge=partial(last_written, key=key))

@@ -76,9 +76,9 @@ def upsert(lake: Lake, writes: DataFrame, label: str | None = None) -> DataFrame
     return valid
 
 
-def prune_orphans(lake: Lake, items: DataFrame) -> DataFrame:
+def prune_orphans(lake: Lake, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
     """Rewrite the vector table without the vectors whose item is gone; say of each vector whether it was `removed`."""
     before = lake.vectors.read()
-    lake.vectors.replace(before.join(vector_table.orphans(before, items), KEY, "left_anti"))
+    lake.vectors.replace(before.join(vector_table.orphans(before, indicators, chunks), KEY, "left_anti"))
     kept = lake.vectors.read().select(*KEY, F.lit(False).alias("removed"))
     return before.select(*KEY, "created_at").join(kept, KEY, "left").fillna({"removed": True})

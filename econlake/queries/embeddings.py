@@ -64,7 +64,8 @@ def upsert_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_orphan_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the vectors whose indicator or chunk is gone, and say of each vector whether it was removed."""
-    return vectors.prune_orphans(lake_with_vectors(spark, data_dir), _items(spark, data_dir))
+    indicators, chunks = read_input(spark, data_dir, "indicator_catalog"), read_input(spark, data_dir, "bronze_chunks")
+    return vectors.prune_orphans(lake_with_vectors(spark, data_dir), indicators, chunks)
 
 
 def classify_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

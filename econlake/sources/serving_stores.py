@@ -76,12 +76,18 @@ class JdbcStore:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.catalog, self.schema)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
         rows.coalesce(self.connections).writeTo(staged).create()
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quoted(self.catalog, self.schema, name)}")
+        if former := self._find(name):
+            self.spark.sql(f"DROP TABLE {former}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {_quoted(self.schema, name)}")
 
     def read(self, name: str) -> DataFrame | None:
-        table = _quoted(self.catalog, self.schema, name)
-        return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
+        table = self._find(name)
+        return self.spark.table(table) if table else None
+
+    def _find(self, name: str) -> str | None:
+        """The served table's full name; some databases put a name in capitals when they rename a table."""
+        spellings = (_quoted(self.catalog, self.schema, spelling) for spelling in (name, name.upper()))
+        return next(filter(self.spark.catalog.tableExists, spellings), None)
 
 
 def _quoted(*parts: str) -> str:

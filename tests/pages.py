@@ -1,0 +1,46 @@
+"""Builders for API responses; all their content is made up for the tests."""
+
+import json
+
+from econlake import schemas
+from tests.support import at, frame
+
+
+def record(year="2020", value=1.5, country="AAA", indicator="GVO", **changes) -> dict:
+    return {
+        "indicator": {"id": indicator, "value": "Output"},
+        "country": {"id": country[:2], "value": "Aland"},
+        "countryiso3code": country,
+        "date": year,
+        "value": value,
+    } | changes
+
+
+def series_body(records, pages=1) -> str:
+    return json.dumps([{"pages": pages}, records])
+
+
+def listing_body(documents, total=1) -> str:
+    return json.dumps({"total": total, "documents": documents})
+
+
+def page(fetch_id, body, number=1, attempt=1, status=200, **changes) -> dict:
+    return {
+        "fetch_id": fetch_id,
+        "page": number,
+        "attempt": attempt,
+        "endpoint": "series",
+        "country_code": "AAA",
+        "indicator_code": "GVO",
+        "fetched_at": at(1),
+        "status": status,
+        "body": body,
+    } | changes
+
+
+def listing(fetch_id, body, number=1, **changes) -> dict:
+    return page(fetch_id, body, number, endpoint="reports", indicator_code=None, **changes)
+
+
+def saved(spark, *pages: dict):
+    return frame(spark, schemas.SOURCE_PAGES, list(pages))
