@@ -19,6 +19,11 @@ def parse_whole(text: Column | str, schema: str) -> Column:
     return F.when(parsed["closed"] & parsed["broken"].isNull(), parsed["value"])
 
 
+def parse_once(text: Column | str, schema: str) -> Column:
+    """`from_json` as a one-row generator, which keeps Spark from copying the parse into every later filter."""
+    return F.explode(F.array(F.from_json(text, schema)))
+
+
 def elements(array_text: Column) -> Column:
     """The elements of a JSON array, each as JSON text."""
     values = F.from_json(array_text, _TEXT_ARRAY)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType
 
 from econlake import schemas
 
@@ -28,11 +28,45 @@ def is_usable(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
     return is_well_formed(vector, dimensions) & ((F.array_max(vector) != 0) | (F.array_min(vector) != 0))
 
 
+@F.arrow_udf(schemas.BINARY)
+def pack(vectors: pa.Array) -> pa.Array:
+    """A well-formed vector as bytes, without loss: the size of a component, then the components.
+
+    Spark handles an array one component at a time but bytes in one piece, which pays where vectors
+    are read or shuffled many times. Everything here that takes vectors takes packed ones too.
+    """
+    components = vectors.flatten().to_numpy()
+    packed = np.insert(components.view(np.uint8).reshape(len(vectors), -1), 0, components.itemsize, axis=1)
+    return pa.array(map(bytes, packed), pa.binary())
+
+
+@F.arrow_udf(schemas.DOUBLE)
+def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The cosine of two well-formed vectors; 0 if either has no direction."""
+    return pa.array(np.einsum("ij,ij->i", as_directions(left), as_directions(right)).clip(-1, 1))
+
+
+def direction_key(vector: Column | str) -> Column:
+    """A hash that usable vectors share if they point the same way, whatever their lengths."""
+    return F.xxhash64(_bearings(vector))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as the rows of a double-precision matrix."""
+    """A non-empty column of equally long vectors as the rows of a new double-precision matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    if pa.types.is_list(vectors.type):
+        return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    packed = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(len(vectors), -1)
+    return packed[:, 1:].view(f"<f{packed[0, 0]}").astype(np.float64)
+
+
+def as_directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Like `as_matrix`, with every row scaled to length 1; rows of zeros stay as they are."""
+    matrix = as_matrix(vectors)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    matrix /= np.where(lengths > 0, lengths, 1.0)[:, None]
+    return matrix
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:
@@ -41,12 +75,6 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale every row to length 1; rows of zeros stay as they are."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
-
-
 def run_starts(columns: Sequence[pa.Array]) -> np.ndarray:
     """The rows at which a new run of equal values begins, in non-empty sorted columns without nulls."""
     differs = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in columns]
@@ -61,20 +89,9 @@ def split_by(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
             yield column[int(rows[0])].as_py(), rows
 
 
-@F.arrow_udf(schemas.DOUBLE)
-def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The cosine of two well-formed vectors; 0 if either has no direction."""
-    return pa.array(np.einsum("ij,ij->i", unit_rows(as_matrix(left)), unit_rows(as_matrix(right))).clip(-1, 1))
-
-
-def direction_key(vector: Column | str) -> Column:
-    """A hash that usable vectors share if they point the same way, whatever their lengths."""
-    return F.xxhash64(_bearings(vector))
-
-
-@F.arrow_udf(T.ArrayType(schemas.LONG))
+@F.arrow_udf(ArrayType(schemas.LONG))
 def _bearings(vectors: pa.Array) -> pa.Array:
     """Each direction's projections on four fixed axes, coarse enough to hide single-precision noise."""
-    directions = unit_rows(as_matrix(vectors))
+    directions = as_directions(vectors)
     axes = np.random.default_rng(0).standard_normal((directions.shape[1], 4))
     return as_vectors(np.rint(directions @ axes * 1e5).astype(np.int64))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from econlake import schemas
-from econlake.functions.vectors import as_matrix, as_vectors, cosine, run_starts, split_by, unit_rows
+from econlake.functions.vectors import as_directions, as_matrix, as_vectors, cosine, run_starts, split_by
 from econlake.operators import neighbors
 from econlake.session import collect_if_small
 
@@ -40,7 +40,7 @@ def mean_directions(vectors: DataFrame, group: Sequence[str], counts: Sequence[s
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ordered = batch.sort_by([(name, "ascending") for name in group])
-            yield add_up(ordered, unit_rows(as_matrix(ordered["embedding"])))
+            yield add_up(ordered, as_directions(ordered["embedding"]))
 
     def as_means(sums: pa.RecordBatch) -> pa.RecordBatch:
         means = as_matrix(sums["embedding"]) / sums["members"].to_numpy()[:, None]
@@ -91,7 +91,7 @@ class Centres:
             for ref_type, rows in split_by(types):
                 if ref_type in centres:
                     for part in np.array_split(rows, -(-len(rows) // _VECTORS_PER_PRODUCT)):
-                        ranked = _rank_cells(as_matrix(embeddings.take(part)), *centres[ref_type], count, min_members)
+                        ranked = _rank_cells(embeddings.take(part), *centres[ref_type], count, min_members)
                         for row, cells in zip(part, ranked):
                             found[row] = cells
             return pa.array(found, pa.list_(cell_type))
@@ -126,15 +126,15 @@ def _by_type(centres: pa.Table) -> tuple[pa.DataType, dict]:
     by_type = {}
     for ref_type, rows in split_by(ordered["ref_type"].combine_chunks()):
         own = ordered.take(rows)
-        by_type[ref_type] = (own["cell"].to_numpy(), own["members"].to_numpy(), unit_rows(as_matrix(own["embedding"])))
+        by_type[ref_type] = (own["cell"].to_numpy(), own["members"].to_numpy(), as_directions(own["embedding"]))
     return centres["cell"].type, by_type
 
 
 def _rank_cells(
-    vectors: np.ndarray, cells: np.ndarray, members: np.ndarray, centres: np.ndarray, count: int, min_members: int
+    vectors: pa.Array, cells: np.ndarray, members: np.ndarray, centres: np.ndarray, count: int, min_members: int
 ) -> list:
     # The last digits of a product depend on a row's place in its batch; without them, equal vectors rank alike.
-    closeness = (unit_rows(vectors) @ centres.T).round(12)
+    closeness = (as_directions(vectors) @ centres.T).round(12)
     if count == min_members == 1:
         return cells[closeness.argmax(axis=1), None].tolist()
     order = np.argsort(-closeness, axis=1, kind="stable")[:, : max(count, min_members)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from econlake.operators.star import decade
+from econlake.session import materialize
 
 # The indicators that summarize an economy.
 HEADLINE_CODES = ("GVO", "HPL", "RSP", "JLR", "NTG", "PDS")
@@ -101,7 +102,9 @@ def region_income_rollup(facts: DataFrame, countries: DataFrame) -> DataFrame:
 def headline_correlations(facts: DataFrame, codes: Sequence[str] = HEADLINE_CODES, min_pairs: int = 3) -> DataFrame:
     """Pearson's correlation of every indicator with each headline, over the countries and years both report.
 
-    A fact meets at most one value per headline. The coefficient is null where either side never varies.
+    The coefficient is null where either side never varies. A fact meets at most one value per
+    headline, and facts are shuffled by indicator before they are paired. The headlines are written
+    out, so that Spark sees how few they are.
     """
     reported = facts.where(F.isnotnull("value"))
     headlines = reported.where(F.col("indicator_code").isin(list(codes))).select(
@@ -111,7 +114,8 @@ def headline_correlations(facts: DataFrame, codes: Sequence[str] = HEADLINE_CODE
     coefficient = F.try_divide(F.covar_pop("value", "headline"), F.stddev_pop("value") * F.stddev_pop("headline"))
     within_bounds = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
     return (
-        reported.join(headlines, ["country_code", "year"])
+        reported.repartition("indicator_code")
+        .join(materialize(headlines, "headlines"), ["country_code", "year"])
         .where(F.col("indicator_code") != F.col("headline_code"))
         .groupBy("headline_code", "indicator_code")
         .agg(

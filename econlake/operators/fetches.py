@@ -11,11 +11,11 @@ from econlake.functions import json
 from econlake.operators import silver
 from econlake.operators.ranking import first_per_group
 from econlake.operators.star import Catalogs
-from econlake.operators.validation import first_broken
+from econlake.operators.validation import Checked, first_broken, split_by_reason
+from econlake.session import materialize
 
 SERIES_ENDPOINT = "series"
 REPORTS_ENDPOINT = "reports"
-SERIES_PATH = "/country/%s/indicator/%s"
 REPORTS_PER_PAGE = 100
 
 PAGE = ["fetch_id", "page"]
@@ -39,10 +39,11 @@ def request_grid(catalogs: Catalogs, bronze: DataFrame | None = None) -> DataFra
         )
         indicators = indicators.join(loads, "indicator_code", "left")
         extra = [F.try_element_at("loads", F.col("country_code")).alias("last_ingested_at")]
+    path = F.concat(F.lit("/country/"), "country_code", F.lit("/indicator/"), "indicator_code")
     return (
         indicators.withColumn("countries", catalogs.countries.agg(F.collect_list("country_code")).scalar())
         .withColumn("country_code", F.explode("countries"))
-        .select(*silver.SERIES, F.format_string(SERIES_PATH, *silver.SERIES).alias("path"), *extra)
+        .select(*silver.SERIES, path.alias("path"), *extra)
     )
 
 
@@ -57,7 +58,7 @@ def series_pages(saved: DataFrame, catalogs: Catalogs | None = None) -> DataFram
     body, parts = F.col("body"), F.col("parts")
     # Parsed as text the two parts have lost their types, but the body's own ends still show them.
     opens_with_object = body.rlike(r"\A\s*\[\s*\{")
-    closes_with_array_or_null = F.reverse(body).rlike(r"\A\s*\]\s*[\]l]")
+    closes_with_array_or_null = body.rlike(r"(?:\]|null)\s*+\]\s*+\z")
     return _inspect(
         pages.withColumn("parts", json.parse_whole(body, "array<string>")),
         well_formed=(F.size(parts) == 2) & opens_with_object & closes_with_array_or_null,
@@ -92,8 +93,9 @@ def last_attempts(pages: DataFrame) -> DataFrame:
 
 def outcomes(pages: DataFrame) -> DataFrame:
     """How each fetch among the inspected pages ended: 'ok', or the fault of its first bad page."""
+    pages = materialize(pages.drop("body"), "inspected-pages")
     ends = _ends(pages)
-    read = last_attempts(pages).join(_pages_reached(ends), PAGE, "left_semi")
+    read = last_attempts(pages).join(_pages_reached(ends), PAGE)
     totals = read.groupBy("fetch_id").agg(
         F.sum(F.col("attempt") - 1).alias("retries"), F.sum("item_count").alias("items")
     )
@@ -108,15 +110,17 @@ def outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def failures(pages: DataFrame) -> DataFrame:
-    """The fetches that a bad page voided, with the fault and the page, so that they can be fetched again."""
-    ends = _ends(pages).where(F.isnotnull("fault"))
-    return ends.select("fetch_id", F.col("fault").alias("reason"), F.col("last_page").alias("failed_page"))
+def follow_paging(pages: DataFrame) -> Checked:
+    """The inspected pages that make up the fetches which ended well, and one row per voided fetch.
 
-
-def complete_pages(pages: DataFrame) -> DataFrame:
-    """The pages that make up the fetches which ended well."""
-    return last_attempts(pages).join(_pages_reached(_ends(pages).where(F.isnull("fault"))), PAGE, "left_semi")
+    A voided fetch comes with its `reason` and `failed_page`, so that it can be fetched again.
+    """
+    ends = materialize(_ends(pages), "fetch-ends").withColumnRenamed("fault", "reason")
+    complete, voided = split_by_reason(ends)
+    return Checked(
+        last_attempts(pages).join(_pages_reached(complete), PAGE),
+        voided.select("fetch_id", "reason", F.col("last_page").alias("failed_page")),
+    )
 
 
 def good_series_pages(saved: DataFrame) -> DataFrame:

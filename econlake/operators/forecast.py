@@ -1,40 +1,52 @@
 """Predicting each series' next figure with one model learned from all series.
 
 Every series offers a few robust estimates of its next value: its recent trend carried on, its last
-value carried on, and its usual level. Medians keep wildly wrong figures out of them. A linear
-regression over all series learns how far to move from the trend towards the other estimates,
-separately for steady and for erratic series. It trains only on figures before each series' last,
-which is left for testing.
+value, and its usual level. Medians keep wildly wrong figures out of them. A ridge regression over
+all series learns how far to move from the trend towards the other estimates, separately for steady
+and for erratic series. It trains only on figures before each series' last, which is left for testing.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from econlake import schemas
+from econlake.functions.vectors import as_vectors
 from econlake.operators.silver import SERIES
 from econlake.session import materialize
 
 MIN_VALUES = 8
 TRAINING_TARGETS = 3
-TREND_POINTS = 20
-LEVEL_POINTS = 3
+# A series' latest points give its growth; the trend and two longer-run levels start from the first few of them.
+HISTORY_POINTS = 20
+LEVEL_POINTS = (3, 7, HISTORY_POINTS)
 GROWTH_LAG = 3
 # A series is erratic if its usual step is over this share of its usual size.
 ERRATIC_STEP = 0.25
 # Distances are measured in usual steps and clipped here, so that no outlier can steer the fit.
 CLIP = 3.0
+RIDGE = 1.0
 
+_FEATURES = 4
 _TEST, _FUTURE = 1, 0
+_SUMMARY = (
+    StructType()
+    .add("erratic", schemas.BOOLEAN)
+    .add("trend", schemas.DOUBLE)
+    .add("step", schemas.DOUBLE)
+    .add("features", ArrayType(schemas.DOUBLE))
+)
 
 
 def forecast(facts: DataFrame) -> DataFrame:
     """Per series with at least eight values: its last one `predicted` unseen, and a `forecast` of the next."""
     cases = materialize(_cases(facts), "forecast-cases")
     weights = _fit(cases.where(F.col("hidden") > _TEST))
-    correction = sum((F.col("features")[place] * weight for place, weight in enumerate(weights)), F.lit(0.0))
-    estimate = F.col("trend") + F.col("step") * correction
-    estimate = F.when(_is_finite(estimate), estimate).otherwise(F.col("last"))
+    steady, erratic = (sum(F.col("features")[n] * weight for n, weight in enumerate(each)) for each in weights)
+    estimate = F.col("trend") + F.col("step") * F.when(F.col("erratic"), erratic).otherwise(steady)
+    estimate = F.when(F.abs(estimate) < float("inf"), estimate).otherwise(F.col("last"))
 
     def of(hidden: int, column: Column) -> Column:
         return F.max(F.when(F.col("hidden") == hidden, column))
@@ -66,77 +78,62 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 
 
 def _cases(facts: DataFrame) -> DataFrame:
-    """One row per series and number of final values `hidden`, with estimates of the first hidden one."""
-    known = F.size("points") - F.col("hidden")
-    history, target = F.col("history"), F.get("points", known)
-    series = (
+    """One row per series and number of final values `hidden`, summarizing what precedes the first hidden one."""
+    hidden = F.col("hidden")
+    history, target = F.slice("newest_first", hidden + 1, HISTORY_POINTS), F.get("newest_first", hidden - 1)
+    return (
         facts.where(F.isnotnull("value"))
         .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("year", "value"))).alias("points"))
-        .where(F.size("points") >= MIN_VALUES)
+        .agg(F.sort_array(F.collect_list(F.struct("year", "value")), asc=False).alias("newest_first"))
+        .where(F.size("newest_first") >= MIN_VALUES)
         .withColumn("hidden", F.explode(F.sequence(F.lit(_FUTURE), F.lit(_TEST + TRAINING_TARGETS))))
-        .withColumn("history", F.slice(F.reverse("points"), F.col("hidden") + 1, TREND_POINTS))
-        .select(
-            *SERIES,
-            "hidden",
-            history,
-            F.coalesce(target["year"], history[0]["year"] + 1).alias("target_year"),
-            target["value"].alias("target"),
-            history[0]["value"].alias("last"),
+        .withColumn("target_year", F.coalesce(target["year"], history[0]["year"] + 1))
+        .withColumns(
+            {
+                "target": target["value"],
+                "last": history[0]["value"],
+                "summary": _summarize(history["year"], history["value"], "target_year"),
+            }
         )
-    )
-
-    def over_lag(lag: int, measure) -> Column:
-        return _median(F.zip_with(history, F.slice(history, lag + 1, TREND_POINTS), measure))
-
-    def log_growth(later: Column, earlier: Column) -> Column:
-        return F.log(F.try_divide(later["value"], earlier["value"])) / (later["year"] - earlier["year"])
-
-    def carried_on(point: Column) -> Column:
-        return point["value"] * F.exp(F.col("growth") * (F.col("target_year") - point["year"]))
-
-    def steps_from_trend(value: Column) -> Column:
-        distance = F.coalesce(F.nanvl(F.try_divide(value - F.col("trend"), F.col("step")), F.lit(0.0)), F.lit(0.0))
-        return F.greatest(F.least(distance, F.lit(CLIP)), F.lit(-CLIP))
-
-    erratic = F.col("erratic")
-    estimates = [F.col("carried")[0], F.col("last"), _median(F.slice("carried", 1, 7)), _median(F.col("carried"))]
-    unused = F.array_repeat(F.lit(0.0), len(estimates))
-    return (
-        series.withColumn("step", over_lag(1, lambda later, earlier: F.abs(later["value"] - earlier["value"])))
-        .withColumn("erratic", F.col("step") > ERRATIC_STEP * _median(F.transform(history["value"], F.abs)))
-        .withColumn("growth", F.coalesce(F.when(~erratic, over_lag(GROWTH_LAG, log_growth)), F.lit(0.0)))
-        .withColumn("carried", F.transform(history, carried_on))
-        .withColumn("trend", _median(F.slice("carried", 1, LEVEL_POINTS)))
-        .withColumn("distances", F.array(*map(steps_from_trend, estimates)))
-        .withColumn("features", F.when(erratic, F.concat(unused, "distances")).otherwise(F.concat("distances", unused)))
-        .withColumn("label", steps_from_trend(F.col("target")))
-        .select(*SERIES, "hidden", "target_year", "target", "last", "trend", "step", "features", "label")
+        .select(*SERIES, "hidden", "target_year", "target", "last", "summary.*")
     )
 
 
-def _fit(cases: DataFrame) -> list[float]:
-    training = cases.where(F.col("label") != 0).select(array_to_vector("features").alias("features"), "label")
-    if training.isEmpty():
-        return []
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3, standardization=False)
-    # Mirroring every case leaves a fit through the origin as it is, and keeps the labels from being constant.
-    mirrored = cases.where(F.col("label") != 0).select(
-        array_to_vector(F.transform("features", F.negate)).alias("features"), (-F.col("label")).alias("label")
-    )
+def _fit(cases: DataFrame) -> list[list[float]]:
+    """The weights for steady and for erratic series, from normal equations that Spark sums in one pass."""
+    miss = F.try_divide(F.col("target") - F.col("trend"), F.col("step"))
+    terms = [F.col("features")[n] for n in range(_FEATURES)] + [F.greatest(F.least(miss, F.lit(CLIP)), F.lit(-CLIP))]
+    products = F.array(*(F.sum(left * right) for left in terms[:-1] for right in terms))
+    weights = np.zeros((2, _FEATURES))
+    for erratic, sums in cases.where(F.abs(miss) < float("inf")).groupBy("erratic").agg(products).collect():
+        equations = np.reshape(sums, (_FEATURES, -1))
+        weights[int(erratic)] = np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(_FEATURES), equations[:, -1])
     # The last digits depend on the order in which tasks finish; without them, every run predicts the same.
-    return model.fit(training.unionByName(mirrored)).coefficients.toArray().round(6).tolist()
-
-
-def _median(values: Column) -> Column:
-    """The median of an array's non-null values, which are sorted once inside a one-element array."""
-
-    def middle(ordered: Column) -> Column:
-        lower, upper = (F.shiftright(F.size(ordered) - offset, 1) for offset in (1, 0))
-        return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
-
-    return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
-
-
-def _is_finite(value: Column) -> Column:
-    return F.abs(value) < float("inf")
+    return weights.round(6).tolist()
+
+
+@F.arrow_udf(_SUMMARY)
+def _summarize(years: pa.Array, values: pa.Array, target_years: pa.Array) -> pa.Array:
+    """Each history's trend, its usual step, and how many steps from the trend its other estimates lie."""
+    year, value = _padded(years), _padded(values)
+    with np.errstate(all="ignore"):
+        step = _median(np.abs(np.diff(value)))
+        erratic = step > ERRATIC_STEP * _median(np.abs(value))
+        later, earlier = np.s_[:, :-GROWTH_LAG], np.s_[:, GROWTH_LAG:]
+        growth = _median(np.log(value[later] / value[earlier]) / (year[later] - year[earlier])) * ~erratic
+        carried = value * np.exp(growth[:, None] * (target_years.to_numpy()[:, None] - year))
+        trend, *levels = (_median(carried[:, :points]) for points in LEVEL_POINTS)
+        distances = (np.array([carried[:, 0], value[:, 0], *levels]) - trend) / step
+    features = as_vectors(np.nan_to_num(distances.T).clip(-CLIP, CLIP))
+    return pa.StructArray.from_arrays([erratic, trend, step, features], _SUMMARY.names)
+
+
+def _padded(histories: pa.Array) -> np.ndarray:
+    matrix = np.full((len(histories), HISTORY_POINTS), np.nan)
+    matrix[np.arange(HISTORY_POINTS) < histories.value_lengths().to_numpy()[:, None]] = histories.flatten().to_numpy()
+    return matrix
+
+
+def _median(matrix: np.ndarray) -> np.ndarray:
+    """Each row's median over its finite values; 0 if it has none."""
+    return np.ma.median(np.ma.masked_invalid(matrix), axis=1).filled(0.0)

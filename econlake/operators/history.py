@@ -1,5 +1,6 @@
 """What the repeated loads in Bronze say about the past: revisions, past facts, loads and dropped rows."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -7,40 +8,24 @@ from pyspark.sql import functions as F
 
 from econlake.functions.dates import period_start, utc_date
 from econlake.operators import silver
-from econlake.operators.ranking import join_on_key
+from econlake.operators.ranking import hot_keys, join_on_key
 from econlake.operators.silver import FIGURE, SERIES
 from econlake.operators.star import Catalogs, in_calendar
+from econlake.session import materialize
 
 
-def revisions(bronze: DataFrame, slice_seconds: int = 600) -> DataFrame:
+def revisions(bronze: DataFrame, hot_rows: int = 200_000, slice_seconds: int = 600) -> DataFrame:
     """One row per version of each figure, with the time span in which it was current.
 
-    A figure may have been loaded any number of times, so no window sees all of its loads. Runs of
-    one value are found within slices of time. Only the first and last run of a slice can go on in
-    another slice; those are stitched together per figure, and the runs between them take their
-    version numbers from the slice's first run.
+    A figure's loads are normally ordered by one window. Those of a figure with some `hot_rows` or
+    more are cut into slices of time that different tasks work on. The result is the same either way.
     """
-    runs = _runs_within_slices(bronze, slice_seconds)
-    is_first, is_last = F.col("run") == 1, F.isnull("valid_to")
-
-    in_time = Window.partitionBy(*FIGURE).orderBy("valid_from")
-    goes_on = F.lag("valid_from").over(in_time).isNotNull() & F.equal_null("value", F.lag("value").over(in_time))
-    versions_begun = F.when(is_first, (~goes_on).cast("int")).otherwise(F.col("run") - 1)
-    edges = (
-        runs.where(is_first | is_last)
-        .withColumns({"begun": versions_begun, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time))})
-        .withColumn("version", F.sum("begun").over(in_time))
-    )
-    stitched = edges.groupBy(*FIGURE, "version").agg(
-        F.max("value").alias("value"),
-        F.min("valid_from").alias("valid_from"),
-        F.max_by("valid_to", "valid_from").alias("valid_to"),
-        F.sum("loads").alias("loads"),
-    )
-    offsets = edges.where(F.col("run") > 2).select(*FIGURE, "slice", (F.col("version") - F.col("run")).alias("offset"))
-    inner = join_on_key(runs.where(~is_first & ~is_last), offsets, [*FIGURE, "slice"], "inner")
-    inner = inner.withColumn("version", F.col("offset") + F.col("run")).select(stitched.columns)
-    return stitched.unionByName(inner).withColumn("version", F.col("version").cast("int"))
+    cleaned = silver.clean(bronze)
+    hot = materialize(hot_keys(cleaned, FIGURE, hot_rows), "hot-figures")
+    if hot.isEmpty():
+        return _versions(cleaned)
+    usual, crowded = (join_on_key(cleaned, hot, FIGURE, how) for how in ("left_anti", "left_semi"))
+    return _versions(usual).unionByName(_versions_by_slices(crowded, slice_seconds))
 
 
 def facts_as_of(bronze: DataFrame, catalogs: Catalogs, instant: datetime) -> DataFrame:
@@ -121,28 +106,58 @@ def reconcile(bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
     )
 
 
-def _runs_within_slices(bronze: DataFrame, slice_seconds: int) -> DataFrame:
-    """Runs of one value per figure and `slice`, numbered from 1; a slice's last run has a null `valid_to`."""
-    in_slice = Window.partitionBy(*FIGURE, "slice").orderBy("valid_from")
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    loads = (
-        silver.clean(bronze)
-        .groupBy(*FIGURE, F.col("ingested_at").alias("valid_from"))
-        .agg(F.max("value").alias("value"))
-        .withColumn("slice", period_start("valid_from", slice_seconds))
-        .select(
-            "*",
-            F.row_number().over(in_slice).alias("load"),
-            F.count("*").over(whole_slice).alias("slice_loads"),
-            F.lag("value").over(in_slice).alias("previous"),
-        )
+def _versions(cleaned: DataFrame) -> DataFrame:
+    return _runs(_loads(cleaned.repartition(*FIGURE)), FIGURE).withColumnRenamed("run", "version")
+
+
+def _versions_by_slices(cleaned: DataFrame, slice_seconds: int) -> DataFrame:
+    """Find runs of one value within slices of time, and stitch the slices together.
+
+    Only the first and last run of a slice can go on in another, so only those meet in the figure's
+    window. The runs between them take their version numbers from their slice's last run.
+    """
+    sliced = _loads(cleaned).withColumn("slice", period_start("valid_from", slice_seconds))
+    runs = materialize(_runs(sliced, [*FIGURE, "slice"]), "runs")
+    is_first, is_last = F.col("run") == 1, F.isnull("valid_to")
+
+    in_time = Window.partitionBy(*FIGURE).orderBy("valid_from")
+    goes_on = F.lag("valid_from").over(in_time).isNotNull() & F.equal_null("value", F.lag("value").over(in_time))
+    versions_begun = F.when(is_first, (~goes_on).cast("int")).otherwise(F.col("run") - 1)
+    edges = (
+        runs.where(is_first | is_last)
+        .withColumns({"begun": versions_begun, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time))})
+        .withColumn("version", F.sum("begun").over(in_time).cast("int"))
     )
-    return loads.where((F.col("load") == 1) | ~F.equal_null("value", "previous")).select(
-        *FIGURE,
-        "slice",
-        F.row_number().over(in_slice).alias("run"),
+    stitched = edges.groupBy(*FIGURE, "version").agg(
+        F.max("value").alias("value"),
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
+        F.sum("loads").alias("loads"),
+    )
+    offsets = edges.where(F.col("run") > 2).select(*FIGURE, "slice", (F.col("version") - F.col("run")).alias("offset"))
+    inner = join_on_key(runs.where(~is_first & ~is_last), offsets, [*FIGURE, "slice"], "inner")
+    return stitched.unionByName(inner.withColumn("version", F.col("offset") + F.col("run")).select(stitched.columns))
+
+
+def _loads(cleaned: DataFrame) -> DataFrame:
+    """One value per figure and instant of loading."""
+    return cleaned.groupBy(*FIGURE, F.col("ingested_at").alias("valid_from")).agg(F.max("value").alias("value"))
+
+
+def _runs(loads: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's runs of one value, numbered from 1; its last run has a null `valid_to`."""
+    in_time = Window.partitionBy(*group).orderBy("valid_from")
+    numbered = loads.select(
+        "*",
+        F.row_number().over(in_time).alias("load"),
+        F.count("*").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all_loads"),
+        F.lag("value").over(in_time).alias("previous"),
+    )
+    return numbered.where((F.col("load") == 1) | ~F.equal_null("value", "previous")).select(
+        *group,
+        F.row_number().over(in_time).alias("run"),
         "value",
         "valid_from",
-        F.lead("valid_from").over(in_slice).alias("valid_to"),
-        (F.coalesce(F.lead("load").over(in_slice), F.col("slice_loads") + 1) - F.col("load")).alias("loads"),
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        (F.coalesce(F.lead("load").over(in_time), F.col("all_loads") + 1) - F.col("load")).alias("loads"),
     )

@@ -16,11 +16,12 @@ from econlake import schemas
 from econlake.models.embedders import Embedder
 from econlake.models.text import INSTRUCTIONS, Prompt, TextModel
 from econlake.retries import Retry
+from econlake.session import task_count
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """An embedding model and how to call it. `tasks`, if set, is the number of tasks that call it."""
+    """An embedding model and how to call it. `tasks` bounds how many tasks call it, for a rate-limited service."""
 
     model: Embedder
     batch_size: int = 64
@@ -55,7 +56,7 @@ class Embedding:
 
 @dataclass(frozen=True)
 class Answering:
-    """A text model and how to call it. `tasks`, if set, is the number of tasks that call it."""
+    """A text model and how to call it. `tasks` bounds how many tasks call it, for a rate-limited service."""
 
     model: TextModel
     retry: Retry = Retry(attempts=3)
@@ -85,7 +86,7 @@ def _with_results(rows: DataFrame, run: Callable, name: str, kind: DataType, tas
             yield batch.append_column(name, results).append_column("error", pa.array(errors, pa.string()))
 
     schema = StructType(list(rows.schema)).add(name, kind).add("error", schemas.STRING)
-    return (rows.repartition(tasks) if tasks else rows).mapInArrow(extend, schema)
+    return rows.repartition(tasks or task_count(rows)).mapInArrow(extend, schema)
 
 
 def _outcome(call: Callable, *arguments: object) -> tuple:

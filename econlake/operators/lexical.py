@@ -5,97 +5,101 @@ from pyspark.sql import functions as F
 
 from econlake.functions.text import terms
 from econlake.operators.ranking import top_per_group
-from econlake.session import materialize, spread
+from econlake.session import materialize, spread, task_count
 
-# A pattern is looked up by pieces of the greatest of these widths that fits between its wildcards.
-GRAM_WIDTHS = (8, 3, 1)
+# A pattern is looked up by grams of the greatest of these widths, in bytes, that fits between its
+# wildcards. Every text has the gram of width 0, which serves the patterns that are all wildcards.
+GRAM_WIDTHS = (0, 1, 3, 6, 12, 24)
 
 
 def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> DataFrame:
     """The first `limit` indicators, by code, whose name or description contains each distinct `pattern`.
 
     Patterns are lower case. In them '%' stands for any run of characters and '_' for one. Returns
-    `pattern`, `rank` and the catalog's columns.
+    `pattern`, `rank` and `indicator_code`.
 
-    A text can contain a pattern only if it contains every literal piece of it. So each pattern is
-    joined to just the indicators that hold its rarest piece, and is then checked in full against
-    those. The result is exact, and a sentence that occurs nowhere is compared with nothing.
+    A text can contain a pattern only if it contains every gram of it. So each pattern is joined to
+    just the indicators that hold its rarest gram, and is then checked in full against those. The
+    result is exact, and a sentence with a gram that occurs nowhere is compared with nothing.
+
+    Grams multiply rows far beyond what Spark estimates. They are written out, so that it chooses
+    between broadcast and shuffle by their true size.
     """
-    pieces = _pattern_grams(patterns.select("pattern").where(F.isnotnull("pattern")).distinct())
-    postings = materialize(_indicator_grams(indicators).join(pieces, "gram", "left_semi"), "postings")
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "gram"))["gram"]
+    texts = indicators.select(
+        "indicator_code", F.lower("indicator_name").alias("name"), F.lower("description").alias("description")
+    )
+    wanted = materialize(_pattern_grams(patterns.select("pattern").distinct()), "pattern-grams")
+    postings = materialize(_text_grams(spread(texts)).join(wanted, "gram", "left_semi").distinct(), "postings")
     anchors = (
-        pieces.join(postings.groupBy("gram").count(), "gram", "left")
+        wanted.join(postings.groupBy("gram").count(), "gram", "left")
         .groupBy("pattern_id")
-        .agg(F.max("pattern").alias("pattern"), rarest.alias("gram"))
-        .select("pattern", "gram", _wildcard_regex("pattern").alias("regex"))
+        .agg(F.max("pattern").alias("pattern"), F.min(F.struct("count", "gram")).alias("rarest"))
+        .where(F.isnotnull("rarest.count"))
+        .select("pattern", "rarest.gram", _wildcard_regex("pattern").alias("regex"))
     )
-    matches = (
-        anchors.join(postings, "gram")
-        .join(indicators, "indicator_code")
-        .where(_occurs_in("indicator_name") | _occurs_in("description"))
-        .select("pattern", *indicators.columns)
-    )
-    return top_per_group(matches, ["pattern"], ["indicator_code"], limit)
+    candidates = postings.join(anchors, "gram").repartition(task_count(postings), "indicator_code")
+    matches = candidates.join(texts, "indicator_code").where(_occurs_in("name") | _occurs_in("description"))
+    return top_per_group(matches.select("pattern", "indicator_code"), ["pattern"], ["indicator_code"], limit)
 
 
 def rank_by_terms(searches: DataFrame, items: DataFrame, max_hits: int) -> DataFrame:
     """Rank, per search and `hit_type`, the items whose `text` has every term of `q`, by how often it has them.
 
-    Terms that no search asks for are dropped before anything is shuffled.
+    An item keeps only the terms that some search asks for, and meets only the searches whose
+    longest term it has, so that words like 'of' pair nothing up.
     """
-    wanted = searches.select("query_id", "max_hits", F.array_distinct(terms("q")).alias("terms")).select(
-        "query_id", "max_hits", F.size("terms").alias("needed"), F.explode("terms").alias("term")
-    )
-    postings = (
+    asked = searches.select("query_id", "max_hits", F.array_distinct(terms("q")).alias("needed"))
+    longest = F.array_max(F.transform("needed", lambda term: F.struct(F.length(term), term.alias("term"))))["term"]
+    relevant = (
         items.select("hit_type", "hit_id", F.explode(terms("text")).alias("term"))
-        .join(wanted, "term", "left_semi")
-        .groupBy("hit_type", "hit_id", "term")
-        .count()
+        .join(asked.select(F.explode("needed").alias("term")), "term", "left_semi")
+        .groupBy("hit_type", "hit_id")
+        .agg(F.collect_list("term").alias("present"))
     )
     scored = (
-        postings.join(wanted, "term")
-        .groupBy("query_id", "max_hits", "needed", "hit_type", "hit_id")
-        .agg(F.sum("count").alias("score"), F.count("*").alias("found"))
-        .where(F.col("found") == F.col("needed"))
+        relevant.withColumn("term", F.explode(F.array_distinct("present")))
+        .join(asked.withColumn("term", longest), "term")
+        .where(F.size(F.array_except("needed", "present")) == 0)
+        .withColumn("score", F.size(F.filter("present", lambda term: F.array_contains("needed", term))).cast("long"))
     )
     ranked = top_per_group(scored, ["query_id", "hit_type"], [F.desc("score"), "hit_id"], max_hits)
     return ranked.where(F.col("rank") <= F.col("max_hits")).select("query_id", "hit_type", "rank", "hit_id", "score")
 
 
-def _pattern_grams(patterns: DataFrame) -> DataFrame:
-    """The hashed pieces that tile each pattern's literal stretches; the empty piece if it has none.
+def _gram() -> Column:
+    """The hash of `width` of a row's `bytes` from `start`. A collision only adds a candidate."""
+    return F.xxhash64(F.substring("bytes", "start", "width")).alias("gram")
 
-    Only a pattern's first row carries its text, so a long pattern is not repeated for each piece.
-    """
 
-    def tiles(width: int) -> Column:
-        piece = f"[^%_]{{{width}}}"
-        from_start = F.regexp_extract_all("pattern", F.lit(piece), 0)
-        at_end = F.regexp_extract_all("pattern", F.lit(f"{piece}(?![^%_])"), 0)
-        return F.when(F.col("pattern").rlike(piece), F.array_union(from_start, at_end))
+def _pattern_grams(patterns: DataFrame) -> DataFrame:
+    """The grams that tile each pattern's literal stretches.
 
-    grams = F.coalesce(*map(tiles, GRAM_WIDTHS), F.array(F.lit("")))
+    Only one row of a pattern carries its text, so a long pattern is not repeated for each gram.
+    """
+    lengths = F.transform("literals", F.octet_length)
+    width, last_start = F.col("width"), F.length("bytes") - F.col("width") + 1
+    starts = F.array_union(F.sequence(F.lit(1), last_start, F.greatest(width, F.lit(1))), F.array(last_start))
+    is_carrier = (F.col("place") == F.col("longest_place")) & (F.col("start") == 1)
     return (
-        patterns.withColumn("pattern_id", F.unhex(F.sha2("pattern", 256)))
-        .select("*", F.posexplode(grams).alias("place", "gram"))
-        .select(
-            "pattern_id",
-            F.when(F.col("place") == 0, F.col("pattern")).alias("pattern"),
-            F.xxhash64("gram").alias("gram"),
-        )
+        patterns.withColumns({"pattern_id": F.unhex(F.sha2("pattern", 256)), "literals": F.split("pattern", "[%_]+")})
+        .withColumn("longest", F.array_max(lengths))
+        .withColumn("longest_place", F.array_position(lengths, F.col("longest")) - 1)
+        .withColumn("width", F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda each: each <= F.col("longest"))))
+        .select("*", F.posexplode(F.col("literals").cast("array<binary>")).alias("place", "bytes"))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(starts))
+        .select("pattern_id", F.when(is_carrier, F.col("pattern")).alias("pattern"), _gram())
     )
 
 
-def _indicator_grams(indicators: DataFrame) -> DataFrame:
-    texts = spread(indicators.select("indicator_code", "indicator_name", "description"))
-    text = F.concat_ws("\n", F.lower("indicator_name"), F.lower("description"))
-    sliding = (F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{width}}}))"), 1) for width in GRAM_WIDTHS)
-    grams = F.array_distinct(F.concat(F.array(F.lit("")), *sliding))
+def _text_grams(texts: DataFrame) -> DataFrame:
+    last_start = F.when(F.col("width") == 0, 1).otherwise(F.length("bytes") - F.col("width") + 1)
     return (
-        texts.withColumn("text", text)
-        .select("indicator_code", F.explode(grams).alias("gram"))
-        .withColumn("gram", F.xxhash64("gram"))
+        texts.select("indicator_code", F.concat_ws("\n", "name", "description").cast("binary").alias("bytes"))
+        .withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS))))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select("indicator_code", _gram())
     )
 
 
@@ -110,6 +114,5 @@ def _wildcard_regex(pattern: str) -> Column:
     return F.when(F.col(pattern).rlike("[%_]"), F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")")))
 
 
-def _occurs_in(field: str) -> Column:
-    text = F.lower(field)
+def _occurs_in(text: str) -> Column:
     return F.when(F.isnull("regex"), F.contains(text, "pattern")).otherwise(F.rlike(text, "regex"))

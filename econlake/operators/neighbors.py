@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from econlake import schemas
-from econlake.functions.vectors import as_matrix, run_starts, split_by, unit_rows
+from econlake.functions.vectors import as_directions, run_starts, split_by
 from econlake.operators.ranking import top_per_group
 from econlake.session import collect_if_small, materialize
 
@@ -111,11 +111,11 @@ def _best_matches(queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatc
         return
     by_id = pc.sort_indices(corpus["item_id"]).to_numpy()
     ids = corpus["item_id"].take(by_id).combine_chunks()
-    vectors = unit_rows(as_matrix(corpus["embedding"].take(by_id)))
+    vectors = as_directions(corpus["embedding"].take(by_id))
     starts = run_starts([ids])
     items = len(starts)
     for block in queries.combine_chunks().to_batches(_QUERIES_PER_PRODUCT):
-        scaled = (unit_rows(as_matrix(block["embedding"])) @ vectors.T) * _SIMILARITY_STEPS
+        scaled = (as_directions(block["embedding"]) @ vectors.T) * _SIMILARITY_STEPS
         if items < len(ids):
             scaled = np.maximum.reduceat(scaled, starts, axis=1)
         steps = (scaled + np.copysign(0.5, scaled)).astype(np.int64)

@@ -13,15 +13,30 @@ from econlake.operators.silver import FIGURE
 from econlake.operators.star import Star
 from econlake.operators.validation import has_columns, null_columns
 
+# What the warehouse declares about its tables. Each dimension lists its hash key and its natural key.
+SILVER_NOT_NULL = (*FIGURE, *silver.NAMES, "source")
+FACT_GRAIN = ("indicator_key", "country_key", "date_key", "source")
+DIMENSION_KEYS = {
+    "dim_dates": ("date_key", "year"),
+    "dim_countries": ("country_key", "country_code"),
+    "dim_indicators": ("indicator_key", "indicator_code"),
+}
+
 
 def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows with a null in a required column, and the names of those columns."""
     return rows.where(~has_columns(required)).withColumn("null_columns", null_columns(required))
 
 
-def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations that occur more than once, with their `row_count`; null counts as a value."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
+def repeated_combinations(rows: DataFrame, columns: Sequence[str], measure: str) -> DataFrame:
+    """The combinations that occur more than once, and how many values of `measure` each has; null is a value."""
+    return (
+        rows.groupBy(*columns, measure)
+        .count()
+        .groupBy(*columns)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_values"))
+        .where("row_count > 1")
+    )
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -51,18 +66,6 @@ def findings(checks: dict[tuple[str, str], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def repeated_figures(bronze: DataFrame) -> DataFrame:
-    """The figures that Bronze holds more than once, and how many values (null among them) they have."""
-    return (
-        silver.clean(bronze)
-        .groupBy(*FIGURE, "value")
-        .count()
-        .groupBy(*FIGURE)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_values"))
-        .where("row_count > 1")
-    )
-
-
 def range_violations(facts: DataFrame, indicators: DataFrame) -> DataFrame:
     """One row per fact and `rule` it breaks: a value impossible for its unit, or a year not yet reached."""
     value, unit = F.col("value"), F.col("unit")
@@ -113,57 +116,59 @@ def chunk_integrity(chunks: DataFrame) -> DataFrame:
 
 
 def warehouse_report(silver_rows: DataFrame, star: Star) -> DataFrame:
-    """Run the 27 declared tests on Silver and Gold: one row per test, with its number of failures."""
-    fact_grain = ("indicator_key", "country_key", "date_key", "source")
+    """Run the 27 declared tests on Silver and Gold: one row per test, with its number of failures.
+
+    Silver and the fact table are each read once for all their tests.
+    """
+    parents = {keys[0]: getattr(star, name) for name, keys in DIMENSION_KEYS.items()}
     results = [
-        *_test_table(
-            "silver_observations", silver_rows, not_null=(*FIGURE, *silver.NAMES, "source"), unique_together=FIGURE
-        ),
-        *_test_dimension("dim_countries", star.dim_countries, "country_key", "country_code"),
-        *_test_dimension("dim_indicators", star.dim_indicators, "indicator_key", "indicator_code"),
-        *_test_dimension("dim_dates", star.dim_dates, "date_key", "year"),
-        *_test_table(
-            "fact_economic_indicators",
-            star.fact_economic_indicators,
-            not_null=fact_grain,
-            unique_together=fact_grain,
-            parents={"date_key": star.dim_dates, "country_key": star.dim_countries, "indicator_key": star.dim_indicators},
-        ),
+        _test_table("silver_observations", silver_rows, FIGURE, SILVER_NOT_NULL, {}),
+        _test_dimensions(star),
+        _test_table("fact_economic_indicators", star.fact_economic_indicators, FACT_GRAIN, FACT_GRAIN, parents),
     ]
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
-def _test_dimension(name: str, rows: DataFrame, *keys: str) -> list[DataFrame]:
-    unique = [_count(name, repeated_values(rows, key), {("unique", key): F.count("*")}) for key in keys]
-    return _test_table(name, rows, not_null=keys) + unique
-
-
 def _test_table(
-    name: str,
-    rows: DataFrame,
-    not_null: Sequence[str],
-    unique_together: Sequence[str] = (),
-    parents: dict[str, DataFrame] | None = None,
-) -> list[DataFrame]:
-    """Count all row-level failures of a table in one pass, and its repeated combinations in another."""
-    tests = {("not_null", column): F.count_if(F.isnull(column)) for column in not_null}
-    joined = rows
-    for key, parent in (parents or {}).items():
-        joined = joined.join(parent.select(key, F.lit(True).alias(f"has_{key}")).distinct(), key, "left")
-        tests["relationships", key] = F.count_if(F.isnotnull(key) & F.isnull(f"has_{key}"))
-    results = [_count(name, joined, tests)]
-    if unique_together:
-        repeated = repeated_combinations(rows, unique_together)
-        results.append(_count(name, repeated, {("unique_combination", ",".join(unique_together)): F.count("*")}))
-    return results
-
-
-def _count(table: str, rows: DataFrame, tests: dict[tuple[str, str], Column]) -> DataFrame:
+    name: str, rows: DataFrame, grain: Sequence[str], not_null: Sequence[str], parents: dict[str, DataFrame]
+) -> DataFrame:
+    """Test a table's grain, its required columns and the foreign keys within its grain."""
+    beside_grain = [column for column in not_null if column not in grain]
+    groups = rows.groupBy(*grain).agg(F.count("*").alias("rows"), *(F.count(each).alias(each) for each in beside_grain))
+    size = F.col("rows")
+    failures = {("unique_combination", ",".join(grain)): F.when(size > 1, 1)}
+    for column in not_null:
+        failures["not_null", column] = F.when(F.isnull(column), size) if column in grain else size - F.col(column)
+    for key, parent in parents.items():
+        groups = groups.join(parent.select(key, F.lit(True).alias(f"has_{key}")).distinct(), key, "left")
+        failures["relationships", key] = F.when(F.isnotnull(key) & F.isnull(f"has_{key}"), size)
+    return _add_up(groups, {(name, *test): count for test, count in failures.items()})
+
+
+def _test_dimensions(star: Star) -> DataFrame:
+    """Test that every key of every dimension is filled and unique."""
+    keys = [(name, column) for name, columns in DIMENSION_KEYS.items() for column in columns]
+    values = [getattr(star, name).select(F.lit(column), F.col(column).cast("string")) for name, column in keys]
+    groups = reduce(DataFrame.union, values).toDF("column", "value").groupBy("column", "value").count()
+    failures = {}
+    for name, column in keys:
+        own = F.col("column") == column
+        failures[name, "not_null", column] = F.when(own & F.isnull("value"), F.col("count"))
+        failures[name, "unique", column] = F.when(own & F.isnotnull("value") & (F.col("count") > 1), 1)
+    return _add_up(groups, failures)
+
+
+def _add_up(groups: DataFrame, failures: dict[tuple[str, str, str], Column]) -> DataFrame:
     results = [
-        F.struct(F.lit(check).alias("check_name"), F.lit(columns).alias("column_names"), failures.alias("failures"))
-        for (check, columns), failures in tests.items()
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(check).alias("check_name"),
+            F.lit(columns).alias("column_names"),
+            F.coalesce(F.sum(count), F.lit(0)).alias("failures"),
+        )
+        for (table, check, columns), count in failures.items()
     ]
-    return rows.agg(F.array(*results).alias("results")).select(F.lit(table).alias("table_name"), F.inline("results"))
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

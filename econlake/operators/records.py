@@ -51,7 +51,7 @@ def observations(records: DataFrame) -> DataFrame:
         "source": F.lit(SERIES_SOURCE),
     }
     return (
-        records.withColumn("raw", F.from_json("record", SERIES_RECORD))
+        records.withColumn("raw", json.parse_once("record", SERIES_RECORD))
         .withColumns(fields)
         .withColumn("reason", reason)
         .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
@@ -84,7 +84,7 @@ def reports(entries: DataFrame) -> DataFrame:
     }
     reason = first_broken(not_object=F.col("is_object"), missing_field=has_columns(schemas.REQUIRED_IN_REPORTS))
     return (
-        entries.withColumn("raw", F.from_json("entry", LISTING_ENTRY))
+        entries.withColumn("raw", json.parse_once("entry", LISTING_ENTRY))
         .withColumns(fields)
         .withColumn("reason", reason)
         .withColumn("entry", F.when(F.isnotnull("reason"), F.col("entry")))

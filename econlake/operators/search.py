@@ -56,8 +56,7 @@ def report_vectors(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def by_substring(searches: DataFrame, indicators: DataFrame) -> DataFrame:
     """The first 50 indicators, by code, whose name or description contains `q`, ignoring case."""
-    asked = searches.select("query_id", F.lower("q").alias("pattern"))
-    hits = asked.join(lexical.match_patterns(asked, indicators, MAX_HITS), "pattern")
+    hits = _matching_codes(searches, indicators).join(indicators, "indicator_code")
     return hits.select("query_id", "rank", "indicator_code", "indicator_name", "description", "category")
 
 
@@ -89,7 +88,7 @@ def nearest_chunks(searches: DataFrame, vectors: DataFrame) -> DataFrame:
 def hybrid(searches: DataFrame, vectors: DataFrame, indicators: DataFrame) -> DataFrame:
     """Up to ten nearest indicators, then the substring matches not yet listed, cut at `max_hits`."""
     queries = as_queries(searches).withColumn("k", F.least("k", F.lit(HYBRID_SEMANTIC_HITS)))
-    by_text = by_substring(searches, indicators).select("query_id", "indicator_code")
+    by_text = _matching_codes(searches, indicators).select("query_id", "indicator_code")
     # Only the semantic side has a similarity, so it wins a shared hit and sorts first.
     in_order = Window.partitionBy("query_id").orderBy(F.desc_nulls_last("similarity"), "indicator_code")
     is_lexical = F.isnull("similarity")
@@ -151,6 +150,11 @@ def similar(vectors: DataFrame, own_id: str, other_id: str, probes: int | None =
     return found.withColumnsRenamed({"query_id": own_id, "item_id": other_id})
 
 
+def _matching_codes(searches: DataFrame, indicators: DataFrame) -> DataFrame:
+    asked = searches.select("query_id", F.lower("q").alias("pattern"))
+    return asked.join(lexical.match_patterns(asked, indicators, MAX_HITS), "pattern")
+
+
 def _nearest_codes(queries: DataFrame, vectors: DataFrame, indicators: DataFrame) -> DataFrame:
     corpus = indicator_vectors(vectors, indicators).select(F.col("ref_id").alias("item_id"), "embedding")
     return neighbors.nearest(queries, corpus, MAX_HITS).withColumnRenamed("item_id", "indicator_code")

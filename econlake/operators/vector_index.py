@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from econlake.functions.vectors import direction_key
+from econlake.functions.vectors import direction_key, pack
 from econlake.operators import neighbors
 from econlake.operators.centres import MAX_BROADCAST_CENTRES, Centres, mean_directions
 from econlake.operators.ranking import first_per_group, top_per_group
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 SETTLED_SHARE = 0.9
 MAX_PASSES = 50
 
+_ITEM = "item"
+
 
 class VectorIndex(NamedTuple):
     """`centres` has one row per type and cell; `members` has each vector with its `cell` and `centre_similarity`."""
@@ -34,29 +36,8 @@ class VectorIndex(NamedTuple):
 
 
 def build(vectors: DataFrame, broadcast_limit: int = MAX_BROADCAST_CENTRES) -> VectorIndex:
-    """Index usable vectors, given as `ref_type`, `ref_id` and `embedding`.
-
-    Each pass scans the vectors once and shuffles only per-batch sums. Passes go on until, for every
-    type, nine vectors in ten are nearest to the mean of their own cell.
-    """
-    vectors = vectors.select("ref_type", "ref_id", "embedding")
-
-    def means_of(placed: DataFrame, *counts: str) -> DataFrame:
-        return materialize(mean_directions(placed, ["ref_type", "cell"], counts), "centres")
-
-    assigning = Centres(materialize(_seeds(vectors), "seeds"), broadcast_limit)
-    means = Centres(means_of(assigning.assign(vectors)), broadcast_limit)
-    for _ in range(MAX_PASSES):
-        placed = means.assign(assigning.assign(vectors, "former"))
-        following = means_of(placed.withColumn("stayed", (F.col("cell") == F.col("former")).cast("int")), "stayed")
-        shares = following.groupBy("ref_type").agg((F.sum("stayed") / F.sum("members")).alias("settled"))
-        if shares.where(F.col("settled") < SETTLED_SHARE).isEmpty():
-            break
-        assigning, means = means, Centres(following, broadcast_limit)
-    else:
-        log.warning("the cells had not settled after %d passes", MAX_PASSES)
-    members = means.with_similarity(assigning.assign(vectors))
-    return VectorIndex(means.frame, members.select("ref_type", "ref_id", "cell", "centre_similarity", "embedding"))
+    """Index usable vectors, given as `ref_type`, `ref_id` and `embedding`."""
+    return _cluster(_prepare(vectors), broadcast_limit)
 
 
 def search(
@@ -97,27 +78,56 @@ def similar_items(vectors: DataFrame, k: int, probes: int | None = None) -> Data
     ties go to the least id. Only those are indexed, so a huge group of copies makes no huge cell;
     every copy still gets its own list.
     """
-    typed = vectors.select(F.lit("item").alias("ref_type"), "ref_id", "embedding")
-    ranked = top_per_group(typed.withColumn("direction", direction_key("embedding")), ["direction"], ["ref_id"], k + 1)
-    index = build(materialize(ranked.select(typed.columns), "distinct-vectors"))
-    index = index._replace(members=materialize(index.members, "members"))
-    queries = vectors.select(F.col("ref_id").alias("query_id"), F.lit(k + 1).alias("k"), "embedding")
-    found = search(index, "item", queries, k + 1, probes or probes_for_recall(index, "item", k), broadcast_limit=0)
+    prepared = _prepare(vectors.withColumn("ref_type", F.lit(_ITEM)))
+    listable = top_per_group(prepared, ["direction"], ["ref_id"], k + 1).drop("rank")
+    index = _cluster(materialize(listable, "listable-vectors"), MAX_BROADCAST_CENTRES)
+    index = index._replace(members=materialize(index.members.drop("centre_similarity"), "members"))
+    queries = prepared.select(F.col("ref_id").alias("query_id"), F.lit(k + 1).alias("k"), "embedding")
+    found = search(index, _ITEM, queries, k + 1, probes or probes_for_recall(index, _ITEM, k), broadcast_limit=0)
     others = found.where("item_id != query_id").withColumnRenamed("rank", "place")
     return top_per_group(others, ["query_id"], ["place"], k).select(found.columns)
 
 
+def _prepare(vectors: DataFrame) -> DataFrame:
+    """Write the vectors once, packed and with their `direction` keys, for the many passes that follow."""
+    columns = [direction_key("embedding").alias("direction"), pack("embedding").alias("embedding")]
+    return materialize(vectors.select("ref_type", "ref_id", *columns), "packed-vectors")
+
+
+def _cluster(vectors: DataFrame, broadcast_limit: int) -> VectorIndex:
+    """Refine cells until, for every type, nine vectors in ten are nearest to the mean of their own cell.
+
+    Each pass scans the vectors once and shuffles only per-batch sums.
+    """
+
+    def means_of(placed: DataFrame, *counts: str) -> DataFrame:
+        return materialize(mean_directions(placed, ["ref_type", "cell"], counts), "centres")
+
+    assigning = Centres(materialize(_seeds(vectors), "seeds"), broadcast_limit)
+    means = Centres(means_of(assigning.assign(vectors)), broadcast_limit)
+    for _ in range(MAX_PASSES):
+        placed = means.assign(assigning.assign(vectors, "former"))
+        following = means_of(placed.withColumn("stayed", (F.col("cell") == F.col("former")).cast("int")), "stayed")
+        shares = following.groupBy("ref_type").agg((F.sum("stayed") / F.sum("members")).alias("settled"))
+        if shares.where(F.col("settled") < SETTLED_SHARE).isEmpty():
+            break
+        assigning, means = means, Centres(following, broadcast_limit)
+    else:
+        log.warning("the cells had not settled after %d passes", MAX_PASSES)
+    members = means.with_similarity(assigning.assign(vectors))
+    return VectorIndex(means.frame, members.select("ref_type", "ref_id", "cell", "centre_similarity", "embedding"))
+
+
 def _seeds(vectors: DataFrame) -> DataFrame:
     """√n distinct directions per type, drawn by hash so that a retried task draws the same."""
-    drawn = vectors.withColumn("draw", direction_key("embedding") / 2.0**64 + 0.5)
     wanted = F.ceil(F.sqrt(F.count("*")))
-    # Only a safe multiple of the wanted draws passes the cut-off, so the window sees some 2√n rows.
-    cut_off = (2 * wanted + 32) / F.approx_count_distinct("draw")
-    quotas = materialize(drawn.groupBy("ref_type").agg(wanted.alias("wanted"), cut_off.alias("cut_off")), "quotas")
-    lucky = drawn.join(quotas, "ref_type").where(F.col("draw") <= F.col("cut_off"))
+    # Only a safe multiple of the wanted directions passes the cut-off, so the window sees some 2√n rows.
+    cut_off = (2 * wanted + 32) / F.approx_count_distinct("direction")
+    quotas = materialize(vectors.groupBy("ref_type").agg(wanted.alias("wanted"), cut_off.alias("cut_off")), "quotas")
+    drawn = vectors.join(quotas, "ref_type").where(F.col("direction") / 2.0**64 + 0.5 <= F.col("cut_off"))
     return (
-        first_per_group(lucky, ["ref_type", "draw"], ["ref_id"])
-        .withColumn("cell", F.row_number().over(Window.partitionBy("ref_type").orderBy("draw")) - 1)
+        first_per_group(drawn, ["ref_type", "direction"], ["ref_id"])
+        .withColumn("cell", F.row_number().over(Window.partitionBy("ref_type").orderBy("direction")) - 1)
         .where(F.col("cell") < F.col("wanted"))
         .select("ref_type", "cell", F.lit(1).cast("long").alias("members"), "embedding")
     )

@@ -10,8 +10,7 @@ from econlake.operators import vector_index
 from econlake.operators.search import MAX_HITS, as_queries
 from econlake.operators.vector_index import VectorIndex
 from econlake.plans.lake import Lake
-from econlake.session import run_together
-from econlake.sources.tables import Table
+from econlake.sources.tables import Table, write_together
 
 
 @dataclass(frozen=True)
@@ -24,11 +23,8 @@ class StoredIndex:
     def build(self, vectors: DataFrame) -> VectorIndex:
         """Replace the index with one over the given usable vectors, and return it as stored."""
         built = vector_index.build(vectors)
-        run_together(
-            self.lake.spark,
-            lambda: self._centres().replace(built.centres),
-            lambda: self._members().replace(built.members.hint("rebalance", "ref_type", "cell")),
-        )
+        members = built.members.hint("rebalance", "ref_type", "cell")
+        write_together([(self._centres(), built.centres), (self._members(), members)])
         return self.read()
 
     def read(self) -> VectorIndex:

@@ -14,9 +14,10 @@ from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.star import Catalogs, only_codes
 from econlake.operators.validation import has_columns, split_by_reason, validate
 from econlake.plans.lake import Lake
-from econlake.session import materialize, run_together
+from econlake.session import materialize
 from econlake.sources.catalog_files import read_catalog
 from econlake.sources.parquet_files import scan_pattern, scan_tree
+from econlake.sources.tables import write_together
 from econlake.sources.upstream import Fetcher
 
 
@@ -43,11 +44,9 @@ class ReportScope:
 
 def load_catalogs(lake: Lake, countries_csv: str, indicators_csv: str) -> Catalogs:
     """Replace both stored catalogs with the contents of their CSV files."""
-    run_together(
-        lake.spark,
-        lambda: lake.countries.replace(read_catalog(lake.spark, countries_csv, schemas.COUNTRY_CATALOG)),
-        lambda: lake.indicators.replace(read_catalog(lake.spark, indicators_csv, schemas.INDICATOR_CATALOG)),
-    )
+    countries = read_catalog(lake.spark, countries_csv, schemas.COUNTRY_CATALOG)
+    indicators = read_catalog(lake.spark, indicators_csv, schemas.INDICATOR_CATALOG)
+    write_together([(lake.countries, countries), (lake.indicators, indicators)])
     return lake.catalogs()
 
 
@@ -68,7 +67,8 @@ def fetch_reports(
     wanted = only_codes(countries, "country_code", scope.countries)
     pages = fetcher.listings(base_url, wanted, scope.topic, scope.start_date, scope.end_date, scope.max_pages)
     lake.saved_pages.append(pages)
-    downloads = fetcher.texts(_listed_reports(fetches.listing_pages(pages, max_pages=scope.max_pages)))
+    complete = fetches.follow_paging(fetches.listing_pages(pages, max_pages=scope.max_pages)).valid
+    downloads = fetcher.texts(records.reports(fetches.listing_entries(complete)))
     lake.downloads.append(downloads)
     return pages, downloads
 
@@ -86,20 +86,15 @@ def ingest_indicators(
     Bronze is replaced unless `append` is set, and is left alone if there are no rows. Voided fetches
     and unusable records go to the side outputs `failed_series_fetches` and `rejected_observations`.
     """
-    pages = fetches.series_pages(saved_pages, catalogs.limited_to(scope.countries, scope.indicators))
-
-    def write(table, rows: DataFrame) -> None:
-        (table.append if append else table.replace)(rows, label)
-
-    parsed, _ = run_together(
-        lake.spark,
-        lambda: materialize(records.observations(fetches.series_records(fetches.complete_pages(pages))), "records"),
-        lambda: write(lake.side_output("failed_series_fetches"), fetches.failures(pages)),
-    )
-    write(lake.side_output("rejected_observations"), records.rejected_records(parsed))
+    wanted = catalogs.limited_to(scope.countries, scope.indicators)
+    pages, voided = fetches.follow_paging(fetches.series_pages(saved_pages, wanted))
+    parsed = materialize(records.observations(fetches.series_records(pages)), "records")
     accepted = split_by_reason(parsed).valid.where(_within(F.col("year"), scope.start_year, scope.end_year))
-    if not accepted.isEmpty():
-        write(lake.observations, accepted)
+    outputs = [
+        (lake.side_output("failed_series_fetches"), voided),
+        (lake.side_output("rejected_observations"), records.rejected_records(parsed)),
+    ]
+    write_together(outputs if accepted.isEmpty() else [(lake.observations, accepted), *outputs], append, label)
     return accepted.select(schemas.OBSERVATIONS.names)
 
 
@@ -110,19 +105,17 @@ def ingest_reports(
 
     Voided fetches and unusable entries go to `failed_listing_fetches` and `rejected_entries`.
     """
-    pages = fetches.listing_pages(saved_pages, only_codes(countries, "country_code", scope.countries), scope.max_pages)
-    parsed, _ = run_together(
-        lake.spark,
-        lambda: materialize(_listed_reports(pages), "entries"),
-        lambda: lake.side_output("failed_listing_fetches").replace(fetches.failures(pages)),
-    )
-    accepted, rejected = split_by_reason(parsed)
-    lake.side_output("rejected_entries").replace(rejected.select("fetch_id", "page", "entry_key", "reason", "entry"))
+    wanted = only_codes(countries, "country_code", scope.countries)
+    pages, voided = fetches.follow_paging(fetches.listing_pages(saved_pages, wanted, scope.max_pages))
+    accepted, rejected = split_by_reason(materialize(records.reports(fetches.listing_entries(pages)), "entries"))
     accepted = accepted.where(_within(leading_date("display_date"), scope.start_date, scope.end_date))
     if scope.topic:
         accepted = accepted.where(F.array_contains("topics", scope.topic))
-    if not accepted.isEmpty():
-        lake.reports.replace(accepted)
+    outputs = [
+        (lake.side_output("failed_listing_fetches"), voided),
+        (lake.side_output("rejected_entries"), rejected.select("fetch_id", "page", "entry_key", "reason", "entry")),
+    ]
+    write_together(outputs if accepted.isEmpty() else [(lake.reports, accepted), *outputs])
     return accepted.select(schemas.REPORTS.names)
 
 
@@ -136,15 +129,10 @@ def ingest_texts(
     texts = reports.with_text(current_reports, downloads)
     has_text = F.col("outcome") == "ok"
     missing = texts.where(~has_text).select("doc_id", "txt_url", F.col("outcome").alias("reason"))
-    cut, _ = run_together(
-        lake.spark,
-        lambda: materialize(report_chunks(texts.where(has_text), chunking), "chunks"),
-        lambda: lake.side_output("reports_without_text").replace(missing),
-    )
+    cut = materialize(report_chunks(texts.where(has_text), chunking), "chunks")
     chunks, rejected = validate(cut, missing_field=has_columns(schemas.REQUIRED_IN_CHUNKS))
-    run_together(
-        lake.spark, lambda: lake.chunks.append(chunks), lambda: lake.side_output("rejected_chunks").replace(rejected)
-    )
+    write_together([(lake.side_output("reports_without_text"), missing), (lake.side_output("rejected_chunks"), rejected)])
+    lake.chunks.append(chunks)
     return chunks
 
 
@@ -171,10 +159,6 @@ def land_by_year(lake: Lake, observations: DataFrame) -> DataFrame:
     return scan_pattern(lake.spark, table.folders()[0], "year=*", schemas.OBSERVATIONS)
 
 
-def _listed_reports(pages: DataFrame) -> DataFrame:
-    return records.reports(fetches.listing_entries(fetches.complete_pages(pages)))
-
-
 def _within(value: Column, low: object, high: object) -> Column:
     from_low = F.lit(True) if low is None else value >= F.lit(low)
     return from_low if high is None else from_low & (value <= F.lit(high))

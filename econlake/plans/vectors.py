@@ -11,7 +11,8 @@ from econlake.operators import vector_table
 from econlake.operators.inference import Embedding
 from econlake.operators.vector_table import KEY
 from econlake.plans.lake import Lake
-from econlake.session import materialize, run_together
+from econlake.session import materialize
+from econlake.sources.tables import write_together
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +41,10 @@ def embed_items(lake: Lake, items: DataFrame, embedding: Embedding) -> DataFrame
             "write_id": F.lit(None).cast("long"),
         }
     )
-    count, *_ = run_together(
-        lake.spark,
-        embedded.count,
-        lambda: lake.vectors.append(vector_table.from_writes(writes)),
-        lambda: lake.side_output("embedding_failures").replace(results.where(F.isnotnull("error")).select(*KEY, "error")),
-    )
-    log.info("wrote %d vectors from %s", count, embedding.model.name)
+    failures = results.where(F.isnotnull("error")).select(*KEY, "error")
+    lake.vectors.append(vector_table.from_writes(writes))
+    lake.side_output("embedding_failures").replace(failures)
+    log.info("wrote %d vectors from %s", embedded.count(), embedding.model.name)
     return embedded
 
 
@@ -68,11 +66,8 @@ def embed_questions(lake: Lake, questions: DataFrame, embedding: Embedding) -> D
 def upsert(lake: Lake, writes: DataFrame, label: str | None = None) -> DataFrame:
     """Merge fresh vectors into the table and return the valid writes; the others join `rejected_vector_writes`."""
     valid, rejected = vector_table.check_writes(writes)
-    run_together(
-        lake.spark,
-        lambda: lake.vectors.append(vector_table.merge(vector_table.from_writes(valid)), label),
-        lambda: lake.side_output("rejected_vector_writes").append(rejected, label),
-    )
+    merged = vector_table.merge(vector_table.from_writes(valid))
+    write_together([(lake.vectors, merged), (lake.side_output("rejected_vector_writes"), rejected)], True, label)
     return valid
 
 

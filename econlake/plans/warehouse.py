@@ -15,6 +15,7 @@ from econlake.plans.ingestion import SeriesScope, ingest_indicators
 from econlake.plans.lake import Lake
 from econlake.session import no_rows, run_together
 from econlake.sources.serving_stores import ServingStore, with_serving_types
+from econlake.sources.tables import write_together
 
 SILVER_VIEW = "silver_observations"
 
@@ -42,7 +43,7 @@ def build_gold(lake: Lake, bronze: DataFrame, catalogs: Catalogs) -> Star:
     """Replace the four Gold tables in full, and return them as written."""
     silver_view(bronze)
     built = star.build(bronze, catalogs, datetime.now(timezone.utc))
-    run_together(lake.spark, *(partial(lake.gold[name].replace, rows) for name, rows in built._asdict().items()))
+    write_together([(lake.gold[name], rows) for name, rows in built._asdict().items()])
     return lake.star()
 
 
@@ -63,6 +64,7 @@ def export_gold(lake: Lake, store: ServingStore, names: Sequence[str] = Star._fi
 
     An empty table is `skipped`, and its earlier served copy stays.
     """
+    store.create_schema()
 
     def export(name: str) -> DataFrame:
         rows = lake.gold[name].read()
@@ -71,7 +73,8 @@ def export_gold(lake: Lake, store: ServingStore, names: Sequence[str] = Star._fi
         store.replace(name, with_serving_types(rows))
         return store.read(name)
 
-    exported = row_counts({name: export(name) for name in names}, "row_count")
+    served = run_together(lake.spark, *(partial(export, name) for name in names))
+    exported = row_counts(dict(zip(names, served)), "row_count")
     return exported.withColumn("skipped", F.col("row_count") == 0)
 
 

@@ -35,7 +35,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that Bronze holds more than once, and whether their values disagree."""
-    return quality.repeated_figures(_bronze(spark, data_dir))
+    return quality.repeated_combinations(silver.clean(_bronze(spark, data_dir)), silver.FIGURE, "value")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,13 +29,14 @@ def report_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of every complete, catalogued series fetch, as JSON text with their places."""
     pages = fetches.series_pages(read_input(spark, data_dir, "source_pages"), read_catalogs(spark, data_dir))
-    return fetches.series_records(fetches.complete_pages(pages))
+    return fetches.series_records(fetches.follow_paging(pages).valid)
 
 
 def extract_report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw entries of every complete report listing for a catalog country."""
     saved, countries = read_input(spark, data_dir, "source_pages"), read_input(spark, data_dir, "country_catalog")
-    entries = fetches.listing_entries(fetches.complete_pages(fetches.listing_pages(saved, countries)))
+    paged = fetches.follow_paging(fetches.listing_pages(saved, countries))
+    entries = fetches.listing_entries(Lake.scratch(spark).admit(paged, "failed_listing_fetches"))
     return entries.select("fetch_id", "page", "entry_key", "is_object", records.entry_id().alias("doc_id"), "entry")
 
 

@@ -7,6 +7,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
+BINARY = T.BinaryType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 STRINGS = T.ArrayType(STRING)
@@ -132,8 +133,10 @@ SERIES_RECORDS = _table(_table(fetch_id=LONG, page=INT, record_index=INT), OBSER
 
 # The vector table also remembers which write set each vector, and whether the key predates all writes.
 VECTORS = _table(VECTOR_STORE, produced_at=TIMESTAMP, write_id=LONG, imported=BOOLEAN)
+
+# An index holds its members' vectors packed.
 INDEX_CENTRES = _table(ref_type=STRING, cell=INT, members=LONG, embedding=T.ArrayType(DOUBLE))
-INDEX_MEMBERS = _table(ref_type=STRING, ref_id=STRING, cell=INT, centre_similarity=DOUBLE, embedding=VECTOR)
+INDEX_MEMBERS = _table(ref_type=STRING, ref_id=STRING, cell=INT, centre_similarity=DOUBLE, embedding=BINARY)
 
 # Parquet cannot enforce not-null columns, so the jobs check these before they write.
 REQUIRED_IN_OBSERVATIONS = (

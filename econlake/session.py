@@ -25,6 +25,7 @@ SETTINGS = {
     # even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No stream drops late rows, so their state never expires and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,13 +58,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/econlake-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once into shared scratch space and return the written rows.
+def materialize(frame: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once into shared scratch space and return the written rows, in `spark` if given.
 
     Unlike a cache, the copy survives the loss of executors, so model calls and other work that
     must not be repeated stay done.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = scratch_path(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
@@ -88,6 +89,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def task_count(frame: DataFrame) -> int:
+    """How many tasks to give work that is heavy for its size in bytes, which Spark would otherwise give few."""
+    spark = frame.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -25,6 +25,12 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield matches[place].getPath().getName()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it is already there."""
     file_system, location = _resolve(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from econlake.sources import files
 from econlake.sources.tables import Table
 
 DEFAULT_SCHEMA = "gold"
@@ -17,8 +18,11 @@ _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCat
 class ServingStore(Protocol):
     """A schema of served tables."""
 
+    def create_schema(self) -> None:
+        """Create the schema if it is missing."""
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the served table, creating the schema if it is missing."""
+        """Make `rows` the served table."""
 
     def read(self, name: str) -> DataFrame | None:
         """The served table, or None if there is none."""
@@ -43,6 +47,9 @@ class ParquetStore:
     root: str
     schema: str = DEFAULT_SCHEMA
 
+    def create_schema(self) -> None:
+        files.create_folder(self.spark, f"{self.root}/{self.schema}")
+
     def replace(self, name: str, rows: DataFrame) -> None:
         self._table(name).replace(rows)
 
@@ -71,9 +78,11 @@ class JdbcStore:
         if self.spark.conf.get(f"spark.sql.catalog.{self.catalog}", None) != _JDBC_CATALOG:
             raise ValueError(f"set spark.sql.catalog.{self.catalog} to {_JDBC_CATALOG}")
 
+    def create_schema(self) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.catalog, self.schema)}")
+
     def replace(self, name: str, rows: DataFrame) -> None:
         staged = _quoted(self.catalog, self.schema, f"{name}_staged")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.catalog, self.schema)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
         rows.coalesce(self.connections).writeTo(staged).create()
         if former := self._find(name):

@@ -9,6 +9,7 @@ file is ever changed or deleted. A table takes one writer at a time.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from econlake.operators.ranking import join_on_key
-from econlake.session import no_rows
+from econlake.session import no_rows, run_together
 from econlake.sources import files
 
 COMMIT = "commit"
@@ -143,6 +144,12 @@ class Table:
         return rows.select(self.schema.names) if self.schema else rows.drop(COMMIT)
 
 
+def write_together(outputs: Sequence[tuple[Table, DataFrame]], append: bool = False, label: str | None = None) -> None:
+    """Replace, or append to, several tables at the same time. Each write stands or falls alone."""
+    writes = [partial(table.append if append else table.replace, rows, label) for table, rows in outputs]
+    run_together(outputs[0][0].spark, *writes)
+
+
 def last_written(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """A `merge` rule that keeps all rows of each key's latest commit, and none of its earlier ones."""
     latest = versions.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))

@@ -45,7 +45,7 @@ class Streams:
             arrived = catalogs.keep_known(batch.where(F.col("endpoint") == fetches.SERIES_ENDPOINT))
             waiting.append(arrived, label)
             touched = arrived.select("fetch_id").distinct()
-            pages = fetches.complete_pages(fetches.series_pages(waiting.lookup(touched)))
+            pages = fetches.follow_paging(fetches.series_pages(waiting.lookup(touched))).valid
             # A bare row for each fetch supersedes its earlier records even if it now has none.
             rows = records.observations(fetches.series_records(pages)).unionByName(touched, allowMissingColumns=True)
             self.lake.streamed_records.append(rows, label)
@@ -111,7 +111,8 @@ class Streams:
 
         def answer(batch: DataFrame, label: str) -> None:
             # Spark saves the ids seen only when the batch is read, so this comes first even in a replay.
-            asked = materialize(batch, "questions")
+            # The copy belongs to the lake's session: a stateful stream's own has adaptive execution turned off.
+            asked = materialize(batch, "questions", self.lake.spark)
             if not self.lake.answers.has(label):
                 answers.answer_questions(self.lake, asked, indicators, facts, answering, label)
 

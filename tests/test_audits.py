@@ -11,8 +11,8 @@ from tests.support import at, catalogs_of, frame, rows
 from tests.test_warehouse import bronze_of
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 600, 86_400])
-def test_revisions_are_the_same_however_time_is_sliced(spark, slice_seconds):
+@pytest.mark.parametrize("hot_rows, slice_seconds", [(1, 1), (225, 600), (1, 86_400), (10_000, 600)])
+def test_revisions_are_the_same_however_time_is_sliced(spark, hot_rows, slice_seconds):
     chance = random.Random(slice_seconds)
     loads = {
         (code, at(1) + timedelta(minutes=minute)): [chance.choice([None, 1.0, 1.0, 2.0]) for _ in range(chance.randint(1, 2))]
@@ -28,7 +28,7 @@ def test_revisions_are_the_same_however_time_is_sliced(spark, slice_seconds):
     observations = [
         {"country_code": code, "ingested_at": when, "value": value} for (code, when), values in loads.items() for value in values
     ]
-    revisions = history.revisions(bronze_of(spark, *observations), slice_seconds)
+    revisions = history.revisions(bronze_of(spark, *observations), hot_rows, slice_seconds)
     assert rows(revisions.drop("indicator_code", "year")) == expected
 
 

@@ -21,7 +21,7 @@ def parsed_records(spark, body: str):
 
 
 def entries_of(spark, body: str):
-    return fetches.listing_entries(fetches.complete_pages(fetches.listing_pages(saved(spark, listing(1, body)))))
+    return fetches.listing_entries(fetches.follow_paging(fetches.listing_pages(saved(spark, listing(1, body)))).valid)
 
 
 def test_each_fetch_ends_at_its_last_or_first_bad_page(spark):
@@ -105,7 +105,7 @@ def test_listings_stop_at_their_total_an_empty_page_or_the_page_limit(spark):
         (5, "ok", 1),
         *[(n, "bad_format", 0) for n in range(6, 11)],
     ]
-    first_only = fetches.complete_pages(fetches.listing_pages(pages, max_pages=1))
+    first_only = fetches.follow_paging(fetches.listing_pages(pages, max_pages=1)).valid
     assert rows(first_only, "fetch_id", "page") == [(n, 1) for n in range(1, 6)]
 
 
