@@ -22,8 +22,9 @@ from econlake.models.text import CitingModel
 from econlake.operators import reports, silver, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering, Embedding
+from econlake.operators.search import hybrid
 from econlake.operators.star import Catalogs
-from econlake.plans import answers, ingestion, vectors, warehouse
+from econlake.plans import answers, ingestion, serving, vectors, warehouse
 from econlake.plans.indexes import StoredIndex
 from econlake.plans.ingestion import ReportScope, SeriesScope
 from econlake.plans.lake import Lake
@@ -59,17 +60,19 @@ LISTINGS = COUNTRIES | {
     "--end-date": {"type": date.fromisoformat},
     "--max-pages": {"type": int, "help": "pages to read of each listing (default: all)"},
 }
-CHUNKING = {"--chunk-size": {"type": int, "default": Chunking.size}, "--overlap": {"type": int, "default": Chunking.overlap}}
-SERVING = {
-    "--schema": {"default": DEFAULT_SCHEMA, "help": "the schema of the served tables"},
-    "--jdbc-catalog": {"help": "the Spark JDBC catalog to serve from (default: Parquet in the lake)"},
+CHUNKING = {
+    "--chunk-size": {"type": int, "default": Chunking.size},
+    "--overlap": {"type": int, "default": Chunking.overlap},
 }
+SCHEMA = {"--schema": {"default": DEFAULT_SCHEMA, "help": "the schema of the served tables"}}
+SERVING = SCHEMA | {"--jdbc-catalog": {"help": "the Spark JDBC catalog to export to (default: Parquet in the lake)"}}
 MODEL = {
     "--model-url": {"help": "the base URL of a hosted model (default: an offline stand-in)"},
     "--model": {"help": "the hosted model's name"},
     "--key-variable": {"help": "the executors' environment variable that holds the model's access key"},
     "--model-tasks": {"type": int, "help": "how many tasks call the model"},
 }
+RESUMING = {"--run-id": {"help": "the run to take up"}, "--stop-before": {"choices": STAGES}}
 UPSTREAM = {"--url": {"required": True, "help": "the base URL of the API"}}
 
 
@@ -150,7 +153,9 @@ def fetch_reports(run: Invocation) -> None:
 
 def ingest_indicators(run: Invocation) -> None:
     """Land saved series responses as Bronze observations."""
-    ingestion.ingest_indicators(run.lake, run.table("source_pages"), run.catalogs(), run.series_scope(), run.args.append)
+    ingestion.ingest_indicators(
+        run.lake, run.table("source_pages"), run.catalogs(), run.series_scope(), run.args.append
+    )
 
 
 def ingest_reports(run: Invocation) -> None:
@@ -237,6 +242,20 @@ def build_index(run: Invocation) -> None:
     StoredIndex(run.lake, "vectors").build(run.table("vector_store").where(is_usable("embedding")))
 
 
+def serve(run: Invocation) -> None:
+    """Answer the inputs' data requests from the lake's served tables, under responses/."""
+    star = warehouse.served_star(run.lake.spark, run.lake.serving_store(run.args.schema))
+    serving.answer_requests(run.lake, run.table("serving_requests"), star)
+
+
+def search(run: Invocation) -> None:
+    """Answer the inputs' searches by meaning and by text, under responses/search."""
+    searches = serving.prepare_searches(run.lake, run.table("search_requests"), run.embedding())
+    run.lake.table("responses/search").replace(
+        hybrid(searches, run.table("vector_store"), run.table("indicator_catalog"))
+    )
+
+
 def answer(run: Invocation) -> None:
     """Answer the inputs' logged questions that have no answer yet, from the Gold tables."""
     chat_log, indicators = run.table("chat_log"), run.table("indicator_catalog")
@@ -296,24 +315,26 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     check: {},
     export: SERVING,
     publish: SERVING,
-    refresh: SERIES | SERVING | MODEL | {"--run-id": {"help": "the run to take up"}, "--stop-before": {"choices": STAGES}},
+    refresh: SERIES | SERVING | MODEL | RESUMING,
     index_corpus: LISTINGS | CHUNKING | MODEL,
-    embed: MODEL
-    | {
+    embed: {
         "items": {"choices": ["indicators", "chunks"]},
         "--which": {"choices": ["missing", "outdated", "all"], "default": "missing"},
+        **MODEL,
     },
     upsert_vectors: {},
     prune_vectors: {},
     build_index: {},
+    serve: SCHEMA,
+    search: MODEL,
     answer: MODEL,
-    stream: CHUNKING
-    | MODEL
-    | {
+    stream: {
         "job": {"choices": list(STREAMS)},
         "folder": {},
         "--interval": {"help": "such as '5 minutes' (default: stop once caught up)"},
         "--files-per-batch": {"type": int},
+        **CHUNKING,
+        **MODEL,
     },
     compact: {},
     query: {"name": {"choices": list(QUERIES), "metavar": "name"}},

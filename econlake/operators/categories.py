@@ -32,4 +32,5 @@ def predict(vectors: DataFrame, model: DataFrame) -> DataFrame:
 def evaluate(predictions: DataFrame) -> DataFrame:
     """One row with the number of test rows and the share of them predicted right."""
     right = F.equal_null("predicted", "category").cast("int")
-    return predictions.where(F.col("split") == "test").agg(F.count("*").alias("test_rows"), F.avg(right).alias("accuracy"))
+    held_out = predictions.where(F.col("split") == "test")
+    return held_out.agg(F.count("*").alias("test_rows"), F.avg(right).alias("accuracy"))

@@ -26,7 +26,9 @@ def mean_directions(vectors: DataFrame, group: Sequence[str], counts: Sequence[s
     Every batch is summed before the shuffle, so a group of any size sends one row per batch.
     """
     totals = ["members", *counts]
-    rows = vectors.withColumn("members", F.lit(1)).select(*group, *(F.col(name).cast("long") for name in totals), "embedding")
+    rows = vectors.withColumn("members", F.lit(1)).select(
+        *group, *(F.col(name).cast("long") for name in totals), "embedding"
+    )
     schema = rows.drop("embedding").schema.toNullable().add("embedding", ArrayType(schemas.DOUBLE))
 
     def add_up(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:

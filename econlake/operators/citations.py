@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from econlake.functions.dates import utc_date
 
+# The second alternative swallows the text after a marker that never closes, and captures nothing.
+# Without it, a text full of those would take quadratic time.
+_INDICATOR_MARKER = r"\[IND:([^\]]++)\]|\[IND:[^\]]*+\z"
+_ANY_MARKER = r"\[((?:IND|DOC):[^\]]++)\]|\[(?:IND|DOC):[^\]]*+\z"
+
 
 def cited_codes(text: Column | str) -> Column:
     """The distinct contents of a text's `[IND:...]` markers, in order of first appearance."""
-    return F.array_distinct(_markers(text, r"\[IND:([^\]]++)\]"))
+    return F.array_distinct(_captures(text, _INDICATOR_MARKER))
 
 
 def extract(replies: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -27,17 +32,14 @@ def extract(replies: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts(chat_log: DataFrame, indicators: DataFrame) -> DataFrame:
-    """How many replies cite each catalog indicator per UTC day. The log may be a stream and hold copies."""
+def daily_counts(chat_log: DataFrame) -> DataFrame:
+    """How many replies cite each code per UTC day. The log may be a stream and may hold copies."""
     return (
         chat_log.select("query_id", "asked_at", cited_codes("reply").alias("codes"))
         .dropDuplicates(["query_id"])
         .select("asked_at", F.explode("codes").alias("indicator_code"))
-        .join(indicators, "indicator_code", "left_semi")
         .groupBy(utc_date("asked_at").alias("asked_on"), "indicator_code")
         .agg(F.count("*").alias("replies"), F.max("asked_at").alias("last_asked_at"))
-        .join(indicators.select("indicator_code", "indicator_name"), "indicator_code", "left")
-        .select("asked_on", "indicator_code", "indicator_name", "replies", "last_asked_at")
     )
 
 
@@ -48,7 +50,7 @@ def audit(replies: DataFrame, indicators: DataFrame, facts: DataFrame, reports:
     """
     marker = F.col("marker")
     mentions = (
-        replies.select("query_id", F.explode(_markers("reply", r"\[((?:IND|DOC):[^\]]++)\]", "IND|DOC")).alias("marker"))
+        replies.select("query_id", F.explode(_captures("reply", _ANY_MARKER)).alias("marker"))
         .groupBy("query_id", marker)
         .agg(F.count("*").cast("int").alias("mentions"))
     )
@@ -75,7 +77,5 @@ def audit(replies: DataFrame, indicators: DataFrame, facts: DataFrame, reports:
     )
 
 
-def _markers(text: Column | str, pattern: str, kinds: str = "IND") -> Column:
-    # A marker that never closes swallows the rest of the text, which keeps many of them from taking quadratic time.
-    unclosed = rf"\[(?:{kinds}):[^\]]*+\z"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(f"{pattern}|{unclosed}"), 1), "")
+def _captures(text: Column | str, pattern: str) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")

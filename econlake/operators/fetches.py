@@ -20,31 +20,40 @@ REPORTS_PER_PAGE = 100
 
 PAGE = ["fetch_id", "page"]
 
+_COUNTRIES_PER_LIST = 1_000
+_MAX_BROADCAST_COUNTRIES = 100_000
+
 
 def request_grid(catalogs: Catalogs, bronze: DataFrame | None = None) -> DataFrame:
     """One request per catalog country and indicator and, given Bronze, when that series was last loaded.
 
-    The curated country list is small and fixed, so it rides along each indicator row as an array.
-    The grid is unfolded last and is never shuffled.
+    Countries ride along each indicator row as lists of about a thousand, normally just one. The grid
+    is unfolded last, and is never shuffled.
     """
-    indicators, extra = catalogs.indicators.select("indicator_code"), []
+    country_count = catalogs.countries.count()
+    list_count = country_count // _COUNTRIES_PER_LIST + 1
+    countries = catalogs.countries.select("country_code", F.pmod(F.hash("country_code"), list_count).alias("list"))
+    lists = countries.groupBy("list").agg(F.collect_list("country_code").alias("countries"))
+    slots = catalogs.indicators.select(
+        "indicator_code", F.explode(F.sequence(F.lit(0), F.lit(list_count - 1))).alias("list")
+    )
+    columns = [
+        *silver.SERIES,
+        F.concat(F.lit("/country/"), "country_code", F.lit("/indicator/"), "indicator_code").alias("path"),
+    ]
     if bronze is not None:
         loads = (
             silver.clean(bronze)
             .groupBy(*silver.SERIES)
             .agg(F.max("ingested_at").alias("loaded_at"))
-            .join(catalogs.countries.select("country_code"), "country_code")
-            .groupBy("indicator_code")
+            .join(countries, "country_code")
+            .groupBy("indicator_code", "list")
             .agg(F.map_from_entries(F.collect_list(F.struct("country_code", "loaded_at"))).alias("loads"))
         )
-        indicators = indicators.join(loads, "indicator_code", "left")
-        extra = [F.try_element_at("loads", F.col("country_code")).alias("last_ingested_at")]
-    path = F.concat(F.lit("/country/"), "country_code", F.lit("/indicator/"), "indicator_code")
-    return (
-        indicators.withColumn("countries", catalogs.countries.agg(F.collect_list("country_code")).scalar())
-        .withColumn("country_code", F.explode("countries"))
-        .select(*silver.SERIES, path.alias("path"), *extra)
-    )
+        slots = slots.join(loads, ["indicator_code", "list"], "left")
+        columns.append(F.try_element_at("loads", F.col("country_code")).alias("last_ingested_at"))
+    grid = slots.join(F.broadcast(lists) if country_count <= _MAX_BROADCAST_COUNTRIES else lists, "list")
+    return grid.withColumn("country_code", F.explode("countries")).select(columns)
 
 
 def series_pages(saved: DataFrame, catalogs: Catalogs | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from econlake.functions.dates import period_start, utc_date
 from econlake.operators import silver
-from econlake.operators.ranking import hot_keys, join_on_key
+from econlake.operators.joins import hot_keys, null_safe_join
 from econlake.operators.silver import FIGURE, SERIES
 from econlake.operators.star import Catalogs, in_calendar
 from econlake.session import materialize
 
 
-def revisions(bronze: DataFrame, hot_rows: int = 200_000, slice_seconds: int = 600) -> DataFrame:
+def revisions(bronze: DataFrame, hot_rows: int = 10_000, slice_seconds: int = 600) -> DataFrame:
     """One row per version of each figure, with the time span in which it was current.
 
     A figure's loads are normally ordered by one window. Those of a figure with some `hot_rows` or
@@ -24,7 +24,7 @@ def revisions(bronze: DataFrame, hot_rows: int = 200_000, slice_seconds: int = 6
     hot = materialize(hot_keys(cleaned, FIGURE, hot_rows), "hot-figures")
     if hot.isEmpty():
         return _versions(cleaned)
-    usual, crowded = (join_on_key(cleaned, hot, FIGURE, how) for how in ("left_anti", "left_semi"))
+    usual, crowded = (null_safe_join(cleaned, hot, FIGURE, how) for how in ("left_anti", "left_semi"))
     return _versions(usual).unionByName(_versions_by_slices(crowded, slice_seconds))
 
 
@@ -135,7 +135,7 @@ def _versions_by_slices(cleaned: DataFrame, slice_seconds: int) -> DataFrame:
         F.sum("loads").alias("loads"),
     )
     offsets = edges.where(F.col("run") > 2).select(*FIGURE, "slice", (F.col("version") - F.col("run")).alias("offset"))
-    inner = join_on_key(runs.where(~is_first & ~is_last), offsets, [*FIGURE, "slice"], "inner")
+    inner = null_safe_join(runs.where(~is_first & ~is_last), offsets, [*FIGURE, "slice"], "inner")
     return stitched.unionByName(inner.withColumn("version", F.col("offset") + F.col("run")).select(stitched.columns))
 
 

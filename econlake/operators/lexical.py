@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake.functions.text import terms
+from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import top_per_group
 from econlake.session import materialize, spread, task_count
 
@@ -31,7 +32,7 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> Da
     wanted = materialize(_pattern_grams(patterns.select("pattern").distinct()), "pattern-grams")
     postings = materialize(_text_grams(spread(texts)).join(wanted, "gram", "left_semi").distinct(), "postings")
     anchors = (
-        wanted.join(postings.groupBy("gram").count(), "gram", "left")
+        splittable_join(wanted, postings.groupBy("gram").count(), ["gram"], "left")
         .groupBy("pattern_id")
         .agg(F.max("pattern").alias("pattern"), F.min(F.struct("count", "gram")).alias("rarest"))
         .where(F.isnotnull("rarest.count"))

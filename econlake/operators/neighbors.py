@@ -12,14 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from econlake import schemas
 from econlake.functions.vectors import as_directions, run_starts, split_by
 from econlake.operators.ranking import top_per_group
-from econlake.session import collect_if_small, materialize
+from econlake.session import collect_if_small, materialize, spread
 
 # At 768 dimensions these are 13 MB of broadcast queries, and 50 MB for either side of a tile.
 MAX_BROADCAST_QUERIES = 4_096
@@ -83,12 +83,13 @@ def _scanned(queries: pa.Table, corpus: DataFrame, schema: StructType) -> DataFr
 
 def _tiled(queries: DataFrame, corpus: DataFrame, schema: StructType, tile_rows: int) -> DataFrame:
     """Split each cell's queries into blocks and its vectors into shards, so that no tile outgrows a task."""
-    asking = queries.withColumn("cell", F.explode("cells")).drop("cells")
+    asking = spread(queries).withColumn("cell", F.explode("cells")).drop("cells")
     parts = F.ceil(F.count("*") / tile_rows).cast("int")
-    blocks, shards = asking.groupBy("cell").agg(parts.alias("blocks")), corpus.groupBy("cell").agg(parts.alias("shards"))
+    blocks = asking.groupBy("cell").agg(parts.alias("blocks"))
+    shards = corpus.groupBy("cell").agg(parts.alias("shards"))
     layout = materialize(blocks.join(shards, "cell"), "tiles")
 
-    def into_tiles(rows: DataFrame, own: str, other: str, payload: list[str]):
+    def into_tiles(rows: DataFrame, own: str, other: str, payload: list[str]) -> GroupedData:
         identity = [name for name in rows.columns if name != "embedding"]
         placed = (
             rows.join(layout.toDF(*layout.columns), "cell")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from econlake import schemas
 from econlake.functions.dates import SECONDS_PER_HOUR, period_start
 from econlake.operators import silver
 from econlake.operators.star import Catalogs, in_calendar
@@ -22,18 +23,25 @@ def by_year(bronze: DataFrame) -> DataFrame:
 
 
 def by_hour_and_source(bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Rows and faults per UTC hour of ingestion and source. `bronze` may be a stream."""
-    return (
-        catalogs.mark_known(silver.clean(bronze))
-        .groupBy(period_start("ingested_at", SECONDS_PER_HOUR).alias("window_start"), "source")
+    """Rows and faults per UTC hour of ingestion and source. Each series is counted before it meets the catalogs."""
+    per_series = (
+        silver.clean(bronze)
+        .groupBy(period_start("ingested_at", SECONDS_PER_HOUR).alias("window_start"), "source", *silver.SERIES)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("value")).alias("null_values"),
             F.count_if(~has_columns([*silver.SERIES, *silver.NAMES])).alias("null_fields"),
-            F.count_if(~(F.col("known_country") & F.col("known_indicator"))).alias("unknown_codes"),
             F.count_if(~in_calendar()).alias("outside_years"),
         )
     )
+    unknown = F.when(F.col("known_country") & F.col("known_indicator"), 0).otherwise(F.col("row_count"))
+    return add_up_hours(catalogs.mark_known(per_series).withColumn("unknown_codes", unknown))
+
+
+def add_up_hours(counts: DataFrame) -> DataFrame:
+    """Add partial counts up to one row per hour and source."""
+    hour, source, *measures = schemas.HOURLY_LOADS.names
+    return counts.groupBy(hour, source).agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def distinct_estimates(bronze: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from econlake.functions.text import WORD_CHARACTER, or_default, shortest_decimal, strip, whole_words
 from econlake.operators import lexical
+from econlake.operators.joins import splittable_join
 from econlake.operators.serving import facts_for
 from econlake.operators.star import Catalogs
 from econlake.operators.validation import Checked, validate
@@ -77,14 +78,10 @@ def match(questions: DataFrame, indicators: DataFrame) -> DataFrame:
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(hit)).alias("by_code"))
     )
-    return (
-        tagged.join(by_code, "query_id", "left")
-        .join(by_text, "normalized", "left")
-        .select(
-            *tagged.columns,
-            F.coalesce("by_text", "by_code", F.array()).alias("hits"),
-            F.when(F.isnotnull("by_text"), "text").otherwise("code").alias("via"),
-        )
+    return splittable_join(tagged.join(by_code, "query_id", "left"), by_text, ["normalized"], "left").select(
+        *tagged.columns,
+        F.coalesce("by_text", "by_code", F.array()).alias("hits"),
+        F.when(F.isnotnull("by_text"), "text").otherwise("code").alias("via"),
     )
 
 
@@ -155,7 +152,9 @@ def with_prompt(matched: DataFrame, facts: DataFrame) -> DataFrame:
     )
     header = [_table_line([F.lit(cell) for cell in row]) for row in (EVIDENCE_COLUMNS, ["---"] * len(EVIDENCE_COLUMNS))]
     table = F.concat(F.array(F.lit(""), F.lit(DATA_HEADING), *header), "lines")
-    context = F.when(F.size("hits") == 0, NO_DATA).otherwise(F.concat_ws("\n", F.lit(INDICATORS_HEADING), bullets, table))
+    context = F.when(F.size("hits") == 0, NO_DATA).otherwise(
+        F.concat_ws("\n", F.lit(INDICATORS_HEADING), bullets, table)
+    )
     return (
         matched.join(tables, "query_id", "left")
         .fillna({"evidence_rows": 0})

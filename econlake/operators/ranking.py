@@ -44,20 +44,3 @@ def with_position(rows: DataFrame, group: str, order: str) -> DataFrame:
     )
     position = F.col("_serial") + F.col("_shift")
     return sliced.join(shifts, [group, "_slice"]).select(*rows.columns, position.alias("position"))
-
-
-def hot_keys(rows: DataFrame, key: Sequence[str], threshold: int) -> DataFrame:
-    """The keys with roughly `threshold` rows or more, judged by a draw in which such a key shows 100 times.
-
-    Good for choosing how to process a key, never for a result: keys near the threshold go either way.
-    """
-    share = min(1.0, 100 / threshold)
-    counts = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
-    return counts.where(F.col("count") >= threshold * share).drop("count")
-
-
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null counts as one value of a key column."""
-    theirs = {name: f"_right_{name}" for name in key}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

@@ -104,7 +104,9 @@ def _first_title(titles: Column) -> Column:
         digits = F.regexp_extract(member["key"], r"\A0*+([0-9]*+)\z", 1)
         nested = F.when(json.is_object(member["value"]), F.from_json(member["value"], "docna string")["docna"])
         title = F.coalesce(json.unquote(member["value"]), nested)
-        return F.struct(F.length(digits).alias("width"), digits.alias("digits"), place.alias("place"), title.alias("title"))
+        return F.struct(
+            F.length(digits).alias("width"), digits.alias("digits"), place.alias("place"), title.alias("title")
+        )
 
     candidates = F.transform(json.members(titles), candidate)
     return F.array_min(F.filter(candidates, lambda each: each["title"] != ""))["title"]

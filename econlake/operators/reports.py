@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from econlake import schemas
 from econlake.functions.dates import leading_date
 from econlake.functions.text import has_content, or_empty
+from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import first_per_group
 
 CITATION_FIELDS = ("title", "doc_type", "display_date", "countries", "pdf_url")
@@ -69,7 +70,7 @@ def with_text(reports: DataFrame, downloads: DataFrame) -> DataFrame:
         .when(F.col("answered"), "blank")
         .otherwise("failed")
     )
-    return reports.join(per_url, "txt_url", "left").select(
+    return splittable_join(reports, per_url, ["txt_url"], "left").select(
         "doc_id", "txt_url", outcome.alias("outcome"), "text", F.length("text").alias("char_count")
     )
 
@@ -77,7 +78,7 @@ def with_text(reports: DataFrame, downloads: DataFrame) -> DataFrame:
 def describe_chunks(chunks: DataFrame, reports: DataFrame) -> DataFrame:
     """Give every chunk the fields needed to filter and cite it; `has_report` is false for a stray chunk."""
     described = reports.select("doc_id", F.lit(True).alias("has_report"), *CITATION_FIELDS)
-    joined = chunks.join(described, "doc_id", "left").fillna({"has_report": False})
+    joined = splittable_join(chunks, described, ["doc_id"], "left").fillna({"has_report": False})
     return joined.select("chunk_id", "doc_id", "chunk_index", "text", "has_report", *CITATION_FIELDS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from econlake.functions.vectors import is_usable
 from econlake.operators import lexical, neighbors, vector_index
 from econlake.operators.centres import mean_directions
+from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import top_per_group
 from econlake.operators.validation import Checked, validate
 from econlake.operators.vector_table import CHUNK, INDICATOR, searchable
@@ -125,10 +126,12 @@ def unified(
         return neighbors.candidates(as_queries(asking), corpus).withColumn("hit_type", F.lit(hit_type))
 
     def titles(rows: DataFrame, hit_type: str, hit_id: str, title: str) -> DataFrame:
-        return rows.select(F.lit(hit_type).alias("hit_type"), F.col(hit_id).alias("hit_id"), F.col(title).alias("title"))
+        return rows.select(
+            F.lit(hit_type).alias("hit_type"), F.col(hit_id).alias("hit_id"), F.col(title).alias("title")
+        )
 
     of_indicators = indicator_vectors(vectors, indicators).withColumnRenamed("ref_id", "item_id")
-    known_chunks = chunks.join(reports.select("doc_id"), "doc_id")
+    known_chunks = splittable_join(chunks, reports.select("doc_id"), ["doc_id"])
     of_reports = chunk_vectors(vectors, known_chunks).withColumnRenamed("doc_id", "item_id")
     scores = (
         best("indicators", "indicator", of_indicators)
@@ -152,7 +155,7 @@ def similar(vectors: DataFrame, own_id: str, other_id: str, probes: int | None =
 
 def _matching_codes(searches: DataFrame, indicators: DataFrame) -> DataFrame:
     asked = searches.select("query_id", F.lower("q").alias("pattern"))
-    return asked.join(lexical.match_patterns(asked, indicators, MAX_HITS), "pattern")
+    return splittable_join(asked, lexical.match_patterns(asked, indicators, MAX_HITS), ["pattern"])
 
 
 def _nearest_codes(queries: DataFrame, vectors: DataFrame, indicators: DataFrame) -> DataFrame:

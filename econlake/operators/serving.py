@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import with_position
 from econlake.operators.silver import FIGURE, SERIES
 from econlake.operators.validation import Checked, validate
@@ -58,9 +59,9 @@ def listing(requests: DataFrame, catalog: DataFrame, fields: Sequence[str], filt
 
     first, last = _skipped() + 1, F.least(_skipped() + F.col("page_size"), F.col("total"))
     positions = F.when(first <= last, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+    asked = requests.select("request_id", "page", "page_size", _selection(given).alias("selection"))
     return (
-        requests.select("request_id", "page", "page_size", _selection(given).alias("selection"))
-        .join(totals, "selection", "left")
+        splittable_join(asked, totals, ["selection"], "left")
         .fillna({"total": 0})
         .withColumn("position", F.explode(positions))
         .join(numbered, ["selection", "position"], "left")
@@ -123,8 +124,7 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
     last = F.least(F.col("before") + F.col("matches"), F.col("skipped") + F.col("page_size"))
     point = F.element_at("points", (F.col("position") - F.col("before") + F.col("too_early")).cast("int"))
     return (
-        counted.where(first <= last)
-        .join(series, list(SERIES))
+        splittable_join(counted.where(first <= last), series, SERIES)
         .withColumn("position", F.explode(F.sequence(first, last)))
         .withColumn("point", point)
         .select("request_id", "position", "total", *SERIES, "point.*")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake.functions.text import clean_code
-from econlake.operators.ranking import first_per_group, join_on_key
+from econlake.operators.joins import null_safe_join
+from econlake.operators.ranking import first_per_group
 
 SERIES = ("country_code", "indicator_code")
 FIGURE = (*SERIES, "year")
@@ -41,7 +42,7 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.equal_null("value", "stored_value"), "unchanged")
         .otherwise("revised")
     )
-    return join_on_key(after, stored, FIGURE, "left").select(*after.columns, action.alias("action"))
+    return null_safe_join(after, stored, FIGURE, "left").select(*after.columns, action.alias("action"))
 
 
 def _precedence(cleaned: DataFrame) -> list[Column]:

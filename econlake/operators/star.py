@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from econlake.functions.keys import surrogate_key
 from econlake.functions.text import flag
 from econlake.operators import silver
+from econlake.operators.ranking import first_per_group
 
 FIRST_YEAR = 1950
 LAST_YEAR = 2030
@@ -61,6 +62,12 @@ class Star(NamedTuple):
             .select(*silver.SERIES, F.col("year").cast("int"), "value", "source")
         )
 
+    def latest_values(self) -> DataFrame:
+        """The fact of the greatest year for each indicator and country, even if its value is null."""
+        dated = self.fact_economic_indicators.join(self.dim_dates, "date_key")
+        latest = first_per_group(dated, ["indicator_key", "country_key"], [F.desc("year"), "source"])
+        return latest.select("indicator_key", "country_key", "date_key", "year", "value", "source")
+
 
 def only_codes(catalog: DataFrame, column: str, codes: Sequence[str] | None) -> DataFrame:
     """The catalog rows with one of the given codes, or all rows for None."""

@@ -7,7 +7,7 @@ query only with the members of its nearest cells, and gives their true similarit
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from econlake.functions.vectors import direction_key, pack
@@ -60,17 +60,31 @@ def search(
 def probes_for_recall(index: VectorIndex, ref_type: str, k: int, recall: float = 0.98, trials: int = 128) -> int:
     """How many cells must be probed to find the share `recall` of a vector's `k` true neighbours.
 
-    Measured on `trials` members searched exactly, so it holds for data that clusters badly, too.
+    Measured on about `trials` members searched exactly, so it holds for data that clusters badly, too.
     """
     own = index.of_type(ref_type)
-    drawn = own.members.orderBy(F.xxhash64("ref_id"), "ref_id").limit(trials)
+    cells, members = own.centres.agg(F.count("*"), F.sum("members")).first()
+    if cells <= 1:
+        return 1
+    drawn = own.members.where(_as_share(F.xxhash64("ref_id")) <= trials / members)
     queries = drawn.select(F.col("ref_id").alias("query_id"), F.lit(k + 1).alias("k"), "embedding")
-    probing = materialize(_probe(own, ref_type, queries, max(own.centres.count(), 1)), "trials")
+    probing = materialize(_probe(own, ref_type, queries, cells), "trials")
     truth = neighbors.nearest(probing, _corpus(own).drop("cell"), k + 1).where("item_id != query_id")
     depths = truth.join(_corpus(own).drop("embedding"), "item_id").join(probing, "query_id")
     return depths.agg(F.percentile_approx(F.array_position("cells", F.col("cell")), recall)).first()[0] or 1
 
 
+def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per query, how many of its approximate `hits` are as similar as the last of its exact hits."""
+    floor = exact.groupBy("query_id").agg(F.min("similarity").alias("floor"))
+    good = F.count_if(F.col("similarity") >= F.col("floor"))
+    return (
+        found.join(floor, "query_id")
+        .groupBy("query_id")
+        .agg(F.count("*").alias("hits"), good.alias("good_hits"), (good / F.count("*")).alias("recall"))
+    )
+
+
 def similar_items(vectors: DataFrame, k: int, probes: int | None = None) -> DataFrame:
     """For every `ref_id`, nearly its `k` most similar others, as `query_id`, `rank`, `item_id` and `similarity`.
 
@@ -124,7 +138,7 @@ def _seeds(vectors: DataFrame) -> DataFrame:
     # Only a safe multiple of the wanted directions passes the cut-off, so the window sees some 2√n rows.
     cut_off = (2 * wanted + 32) / F.approx_count_distinct("direction")
     quotas = materialize(vectors.groupBy("ref_type").agg(wanted.alias("wanted"), cut_off.alias("cut_off")), "quotas")
-    drawn = vectors.join(quotas, "ref_type").where(F.col("direction") / 2.0**64 + 0.5 <= F.col("cut_off"))
+    drawn = vectors.join(quotas, "ref_type").where(_as_share(F.col("direction")) <= F.col("cut_off"))
     return (
         first_per_group(drawn, ["ref_type", "direction"], ["ref_id"])
         .withColumn("cell", F.row_number().over(Window.partitionBy("ref_type").orderBy("direction")) - 1)
@@ -133,6 +147,11 @@ def _seeds(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _as_share(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1."""
+    return hashed / 2.0**64 + 0.5
+
+
 def _probe(index: VectorIndex, ref_type: str, queries: DataFrame, probes: int, min_members: int = 1) -> DataFrame:
     keyed = queries.withColumns({"ref_type": F.lit(ref_type), "ref_id": F.col("query_id")})
     return Centres(index.centres).probe(keyed, probes, min_members).drop("ref_type", "ref_id")

@@ -24,7 +24,9 @@ def answer_questions(
     Unanswerable questions join `invalid_questions`, and those the model failed on `failed_questions`.
     The answers are added last, so a `label` that the answer table has marks a finished call.
     """
-    valid, invalid = questions.check_questions(asked.select("query_id", "asked_at", "channel", "question", "max_indicators"))
+    valid, invalid = questions.check_questions(
+        asked.select("query_id", "asked_at", "channel", "question", "max_indicators")
+    )
     matched, _ = run_together(
         lake.spark,
         lambda: materialize(questions.match(valid, indicators), "matches"),

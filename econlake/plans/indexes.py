@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from econlake import schemas
 from econlake.operators import vector_index
@@ -15,7 +14,7 @@ from econlake.sources.tables import Table, write_together
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """A named index in the lake. Its members lie in one folder per type and cell, so a search reads only the cells it probes."""
+    """A named index in the lake, with one folder per type and cell so that a search reads only what it probes."""
 
     lake: Lake
     name: str
@@ -42,14 +41,3 @@ class StoredIndex:
 
     def _members(self) -> Table:
         return self.lake.table(f"indexes/{self.name}/members", schemas.INDEX_MEMBERS, partition_by=("ref_type", "cell"))
-
-
-def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
-    """Per query, how many of its approximate `hits` are as similar as the last of its exact hits."""
-    floor = exact.groupBy("query_id").agg(F.min("similarity").alias("floor"))
-    good = F.count_if(F.col("similarity") >= F.col("floor"))
-    return (
-        found.join(floor, "query_id")
-        .groupBy("query_id")
-        .agg(F.count("*").alias("hits"), good.alias("good_hits"), (good / F.count("*")).alias("recall"))
-    )

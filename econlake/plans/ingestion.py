@@ -131,7 +131,9 @@ def ingest_texts(
     missing = texts.where(~has_text).select("doc_id", "txt_url", F.col("outcome").alias("reason"))
     cut = materialize(report_chunks(texts.where(has_text), chunking), "chunks")
     chunks, rejected = validate(cut, missing_field=has_columns(schemas.REQUIRED_IN_CHUNKS))
-    write_together([(lake.side_output("reports_without_text"), missing), (lake.side_output("rejected_chunks"), rejected)])
+    write_together(
+        [(lake.side_output("reports_without_text"), missing), (lake.side_output("rejected_chunks"), rejected)]
+    )
     lake.chunks.append(chunks)
     return chunks
 

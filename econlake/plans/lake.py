@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from econlake import schemas
-from econlake.operators import reports, silver, vector_table
+from econlake.operators import profiles, reports, silver, vector_table
 from econlake.operators.star import Catalogs, Star
 from econlake.operators.validation import Checked
 from econlake.session import scratch_path
@@ -47,7 +47,7 @@ class Lake:
         self.vectors = self.table(
             "vectors/current",
             schemas.VECTORS,
-            partition_by=("ref_type",),
+            sort_by=("ref_type",),
             key=tuple(vector_table.KEY),
             merge=vector_table.merge,
         )
@@ -58,7 +58,9 @@ class Lake:
         self.proposed_categories = self.table("learned/proposed_categories")
         self.forecasts = self.table("learned/forecasts")
 
-        self.hourly_loads = self._replaced_by_key("monitors/loads", schemas.HOURLY_LOADS, "window_start", "source")
+        self.hourly_loads = self.table(
+            "monitors/loads", schemas.HOURLY_LOADS, key=("window_start", "source"), merge=profiles.add_up_hours
+        )
         self.daily_citations = self._replaced_by_key(
             "monitors/citations", schemas.DAILY_CITATIONS, "asked_on", "indicator_code"
         )

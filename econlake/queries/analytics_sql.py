@@ -33,7 +33,8 @@ WINDOW peers AS (PARTITION BY indicator_code, year)
 """
 
 ROLLUP = f"""
-SELECT indicator_code, decade, ['region_income', 'region', 'income', 'all'][grouping(region, income_group) + 1] AS level,
+SELECT indicator_code, decade,
+       ['region_income', 'region', 'income', 'all'][grouping(region, income_group) + 1] AS level,
        region, income_group, count(*) AS observations, count(DISTINCT country_code) AS countries,
        avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
 FROM (SELECT *, year // 10 * 10 AS decade FROM ({_REPORTED}) JOIN country_catalog USING (country_code))
@@ -44,7 +45,8 @@ CORRELATIONS = f"""
 WITH reported AS ({_REPORTED})
 SELECT h.indicator_code AS headline_code, o.indicator_code, count(*) AS pair_count,
        count(DISTINCT country_code) AS countries,
-       CASE WHEN count(DISTINCT h.value) > 1 AND count(DISTINCT o.value) > 1 THEN corr(h.value, o.value) END AS correlation
+       CASE WHEN count(DISTINCT h.value) > 1 AND count(DISTINCT o.value) > 1 THEN corr(h.value, o.value) END
+           AS correlation
 FROM reported AS h JOIN reported AS o USING (country_code, year)
 WHERE h.indicator_code IN ('GVO', 'HPL', 'RSP', 'JLR', 'NTG', 'PDS') AND o.indicator_code <> h.indicator_code
 GROUP BY ALL

@@ -76,13 +76,16 @@ FROM (
 """
 
 REVISIONS = f"""
-WITH loads AS (SELECT country_code, indicator_code, year, ingested_at, max(value) AS value FROM ({CLEANED}) GROUP BY ALL),
+WITH loads AS (
+    SELECT country_code, indicator_code, year, ingested_at, max(value) AS value FROM ({CLEANED}) GROUP BY ALL
+),
 marked AS (
     SELECT *, row_number() OVER in_time = 1 OR value IS DISTINCT FROM lag(value) OVER in_time AS begins
     FROM loads WINDOW in_time AS (PARTITION BY country_code, indicator_code, year ORDER BY ingested_at)
 ),
 numbered AS (
-    SELECT *, sum(begins::INT) OVER (PARTITION BY country_code, indicator_code, year ORDER BY ingested_at)::INT AS version
+    SELECT *,
+           sum(begins::INT) OVER (PARTITION BY country_code, indicator_code, year ORDER BY ingested_at)::INT AS version
     FROM marked
 )
 SELECT country_code, indicator_code, year, version, value, min(ingested_at) AS valid_from,

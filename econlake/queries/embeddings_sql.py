@@ -40,7 +40,8 @@ WHERE (CASE WHEN json_valid(metadata) THEN metadata END ->> '$.source') IS DISTI
 
 WRITTEN_VECTORS = f"""
 SELECT ref_type, ref_id, w.embedding, w.metadata,
-       CASE WHEN id IS NULL THEN min(produced_at) OVER (PARTITION BY ref_type, ref_id) ELSE created_at END AS created_at,
+       CASE WHEN id IS NULL THEN min(produced_at) OVER (PARTITION BY ref_type, ref_id)
+            ELSE created_at END AS created_at,
        write_id
 FROM (FROM vector_writes WHERE ref_id <> '' AND {WELL_FORMED}) AS w LEFT JOIN vector_store USING (ref_type, ref_id)
 QUALIFY row_number() OVER (PARTITION BY ref_type, ref_id ORDER BY produced_at DESC, write_id DESC) = 1

@@ -59,7 +59,8 @@ def extract_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each indicator, figure and report that a logged reply cites exists in the warehouse."""
-    indicators, reports = read_input(spark, data_dir, "indicator_catalog"), read_input(spark, data_dir, "bronze_reports")
+    indicators = read_input(spark, data_dir, "indicator_catalog")
+    reports = read_input(spark, data_dir, "bronze_reports")
     return citations.audit(_asked(spark, data_dir), indicators, read_facts(spark, data_dir), reports)
 
 

@@ -23,7 +23,9 @@ FROM ({_TAGGED.format(text="question", rows=_ASKED)})
 ENTITIES = f"SELECT query_id, normalized, country_codes, years FROM ({_QUESTIONS})"
 
 _WITH_HITS = f"""
-WITH valid AS (FROM ({_QUESTIONS}) WHERE listed BETWEEN 1 AND 20 AND (question <> '' OR question = '' AND NOT on_socket)),
+WITH valid AS (
+    FROM ({_QUESTIONS}) WHERE listed BETWEEN 1 AND 20 AND (question <> '' OR question = '' AND NOT on_socket)
+),
 by_text AS (
     SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY indicator_code)::INT AS rank, i.*, 'text' AS via
     FROM valid JOIN indicator_catalog AS i ON {CONTAINS.format("normalized")}
@@ -32,7 +34,8 @@ by_text AS (
 hits AS (
     FROM by_text
     UNION ALL
-    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY list_position(country_codes, indicator_code))::INT,
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY list_position(country_codes, indicator_code))::INT,
            i.*, 'code'
     FROM valid JOIN indicator_catalog AS i ON list_contains(country_codes[1:3], indicator_code)
     WHERE NOT on_socket AND query_id NOT IN (SELECT query_id FROM by_text)
@@ -72,7 +75,8 @@ figures AS (
     SELECT query_id, count(*) AS row_count, concat_ws(chr(10), '', '', '### Economic Data',
         '| country_code | indicator_code | year | value | source |', '| --- | --- | --- | --- | --- |',
         string_agg(
-            '| ' || concat_ws(' | ', country_code, indicator_code, year, coalesce(value::VARCHAR, 'None'), source) || ' |',
+            '| ' || concat_ws(' | ', country_code, indicator_code, year, coalesce(value::VARCHAR, 'None'), source)
+                 || ' |',
             chr(10) ORDER BY position)) AS series
     FROM evidence
     GROUP BY query_id
@@ -85,7 +89,8 @@ FROM valid LEFT JOIN bullets USING (query_id) LEFT JOIN figures USING (query_id)
 CONTEXTS = f"SELECT query_id, context FROM ({GROUNDED_QUESTIONS})"
 
 PROMPTS_AND_SOURCES = f"""
-SELECT query_id, concat_ws(chr(10), '', 'Context Data:', context, '', 'User Question: ' || question, '') AS prompt, sources
+SELECT query_id, concat_ws(chr(10), '', 'Context Data:', context, '', 'User Question: ' || question, '') AS prompt,
+       sources
 FROM ({GROUNDED_QUESTIONS})
 """
 

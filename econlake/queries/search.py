@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from econlake.functions.vectors import is_usable
 from econlake.operators import search
+from econlake.operators.vector_index import recall
 from econlake.operators.vector_table import CHUNK, INDICATOR, searchable
-from econlake.plans.indexes import StoredIndex, recall
+from econlake.plans.indexes import StoredIndex
 from econlake.plans.lake import Lake
+from econlake.plans.serving import prepare_searches
 from econlake.queries.common import read_reports
 from econlake.session import materialize
 from econlake.sources.inputs import read_input
@@ -35,8 +37,7 @@ def chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search, the nearest indicators first and then the substring matches not yet listed."""
-    checked = search.check_searches(read_input(spark, data_dir, "search_requests"))
-    searches = Lake.scratch(spark).admit(checked, "invalid_searches")
+    searches = prepare_searches(Lake.scratch(spark), read_input(spark, data_dir, "search_requests"))
     return search.hybrid(searches, _store(spark, data_dir), _indicators(spark, data_dir))
 
 

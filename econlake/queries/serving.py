@@ -1,10 +1,8 @@
 """Answers to the logged calls to the data API, one query per endpoint."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from econlake.operators import serving
-from econlake.operators.serving import COUNTRY_FIELDS, INDICATOR_FIELDS
+from econlake.plans import serving
 from econlake.plans.lake import Lake
 from econlake.queries.common import read_countries, read_facts
 from econlake.sources.inputs import read_input
@@ -12,41 +10,34 @@ from econlake.sources.inputs import read_input
 
 def timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the facts of one country and several indicators, in chosen years or in all."""
-    checked = serving.check_series_requests(_requests(spark, data_dir, "timeseries"))
-    return serving.timeseries(Lake.scratch(spark).admit(checked, "invalid_requests"), read_facts(spark, data_dir))
+    return serving.timeseries(Lake.scratch(spark), _requests(spark, data_dir), read_facts(spark, data_dir))
 
 
 def timeseries_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one page of the facts for a country, or for all, over a range of years."""
-    return serving.timeseries_range(_paged_requests(spark, data_dir, "range"), read_facts(spark, data_dir))
+    return serving.ranges(Lake.scratch(spark), _requests(spark, data_dir), read_facts(spark, data_dir))
 
 
 def lookup_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the country with exactly its code."""
-    return serving.lookup(_requests(spark, data_dir, "country"), read_countries(spark, data_dir), COUNTRY_FIELDS)
+    return serving.country_lookups(_requests(spark, data_dir), read_countries(spark, data_dir))
 
 
 def lookup_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the indicator with exactly its code."""
-    indicators = read_input(spark, data_dir, "indicator_catalog")
-    return serving.lookup(_requests(spark, data_dir, "indicator"), indicators, INDICATOR_FIELDS)
+    return serving.indicator_lookups(_requests(spark, data_dir), read_input(spark, data_dir, "indicator_catalog"))
 
 
 def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one page of the countries in its region and income group, with the total."""
-    requests = _paged_requests(spark, data_dir, "countries")
-    return serving.listing(requests, read_countries(spark, data_dir), COUNTRY_FIELDS, ["region", "income_group"])
+    return serving.country_listings(Lake.scratch(spark), _requests(spark, data_dir), read_countries(spark, data_dir))
 
 
 def list_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one page of the indicators in its category, with the total."""
-    requests = _paged_requests(spark, data_dir, "catalog")
-    return serving.listing(requests, read_input(spark, data_dir, "indicator_catalog"), INDICATOR_FIELDS, ["category"])
-
-
-def _requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    return read_input(spark, data_dir, "serving_requests").where(F.col("endpoint") == endpoint)
+    indicators = read_input(spark, data_dir, "indicator_catalog")
+    return serving.indicator_listings(Lake.scratch(spark), _requests(spark, data_dir), indicators)
 
 
-def _paged_requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    return Lake.scratch(spark).admit(serving.check_paging(_requests(spark, data_dir, endpoint)), "invalid_requests")
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "serving_requests")

@@ -18,9 +18,10 @@ WHERE coalesce(page, 1) >= 1 AND size BETWEEN 1 AND 100
 TIMESERIES_PAGES = f"""
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY country_code, indicator_code, year) AS position,
        count(*) OVER (PARTITION BY request_id) AS total, country_code, indicator_code, year, value, source
-FROM (SELECT *, unnest(list_distinct(indicator_codes)) AS indicator_code FROM ({_PAGED_REQUESTS}) WHERE endpoint = 'range')
+FROM (SELECT *, unnest(list_distinct(indicator_codes)) AS indicator_code FROM ({_PAGED_REQUESTS}))
 JOIN ({FACTS}) USING (indicator_code)
-WHERE code IN ('all', country_code) AND year BETWEEN coalesce(start_year, year) AND coalesce(end_year, year)
+WHERE endpoint = 'range' AND code IN ('all', country_code)
+  AND year BETWEEN coalesce(start_year, year) AND coalesce(end_year, year)
 QUALIFY position > skipped AND position <= skipped + size
 """
 

@@ -92,7 +92,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def task_count(frame: DataFrame) -> int:
     """How many tasks to give work that is heavy for its size in bytes, which Spark would otherwise give few."""
     spark = frame.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(cores, min(partitions, 4 * cores))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -16,13 +16,17 @@ Transport = Callable[..., Response]
 def send(url: str, data: bytes | None = None, headers: Mapping[str, str] | None = None) -> Response:
     """GET the URL, or POST `data` to it. Returns status and body, both None if nothing came back.
 
-    URLs may come from upstream data, so anything but HTTP and HTTPS is never opened.
+    URLs may come from upstream data, so anything but HTTP and HTTPS is never opened. The
+    headers may hold a key, so they do not follow redirects.
     """
     try:
         if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
             return None, None
+        request = urllib.request.Request(url, data)
+        for name, value in (headers or {}).items():
+            request.add_unredirected_header(name, value)
         try:
-            reply = urllib.request.urlopen(urllib.request.Request(url, data, dict(headers or {})), timeout=TIMEOUT_SECONDS)
+            reply = urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
         except urllib.error.HTTPError as refusal:
             reply = refusal
         with reply:

@@ -38,7 +38,7 @@ def scan_tree(spark: SparkSession, root: str, schema: StructType) -> TreeScan:
         return TreeScan(no_rows(spark, schema), no_rows(spark, _LISTING))
     rows = spark.read.schema(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=True).parquet(root)
     path = F.col("_metadata.file_path").alias("path")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(path, "length", "content")
+    listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select(path, "length", "content")
     sound_small_files = listed.where(F.col("length") <= _MAX_EMPTY_FILE_BYTES).where(_holds_no_rows("content"))
     readable = rows.select(path).distinct().unionByName(sound_small_files.select("path"))
     return TreeScan(rows, listed.select(_LISTING.names).join(readable, "path", "left_anti"))

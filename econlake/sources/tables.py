@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from econlake.operators.ranking import join_on_key
+from econlake.operators.joins import null_safe_join
 from econlake.session import no_rows, run_together
 from econlake.sources import files
 
@@ -38,13 +38,15 @@ class Table:
 
     With a `key` and a `merge` function, appending is an upsert: only the changed rows are written,
     and reading hands `merge` all versions of the changed keys, with their `commit` numbers, to
-    reduce to the current rows. Without a `schema`, the table has the columns it was given.
+    reduce to the current rows. Without a `schema`, the table has the columns it was given. Files are
+    sorted by `sort_by`, so that a filter on those columns skips most of each file.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
@@ -73,8 +75,8 @@ class Table:
         if not live.base:
             return self._declared(self.merge(changes))
         base, changed = self._scan(live.base), changes.select(*self.key).distinct()
-        merged = self.merge(join_on_key(base, changed, self.key, "left_semi").unionByName(changes))
-        untouched = join_on_key(base, changed, self.key, "left_anti")
+        merged = self.merge(null_safe_join(base, changed, self.key, "left_semi").unionByName(changes))
+        untouched = null_safe_join(base, changed, self.key, "left_anti")
         return self._declared(untouched).unionByName(self._declared(merged))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -87,9 +89,9 @@ class Table:
         if not commits:
             return self.read()
         located = self._scan(commits).select(*keys.columns, "_metadata.file_name")
-        holding = join_on_key(located, keys, keys.columns, "left_semi").select("file_name").distinct()
+        holding = null_safe_join(located, keys, keys.columns, "left_semi").select("file_name").distinct()
         in_those_files = F.col("_metadata.file_name").isin([row.file_name for row in holding.collect()])
-        rows = join_on_key(self._scan(commits).where(in_those_files), keys, keys.columns, "left_semi")
+        rows = null_safe_join(self._scan(commits).where(in_those_files), keys, keys.columns, "left_semi")
         return self._declared(self.merge(rows) if self.merge else rows)
 
     def compact(self) -> None:
@@ -110,7 +112,9 @@ class Table:
                 return False
         started = next(files.names_descending(self.spark, self._folder("*")), f"{COMMIT}=0")
         number = f"{int(started.partition('=')[2]) + 1:09d}"
-        self._declared(rows).write.partitionBy(list(self.partition_by)).parquet(self._folder(number))
+        rows = self._declared(rows)
+        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        rows.write.partitionBy(list(self.partition_by)).parquet(self._folder(number))
         files.create_marker(self.spark, f"{self.path}/_commits/{number}.{kind}.{label or number}")
         return True
 
@@ -153,4 +157,4 @@ def write_together(outputs: Sequence[tuple[Table, DataFrame]], append: bool = Fa
 def last_written(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """A `merge` rule that keeps all rows of each key's latest commit, and none of its earlier ones."""
     latest = versions.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))
-    return join_on_key(versions, latest, [*key, COMMIT], "left_semi")
+    return null_safe_join(versions, latest, [*key, COMMIT], "left_semi")

@@ -88,7 +88,9 @@ class Fetcher:
             unfinished = (
                 fetches.last_attempts(inspect(waves[-1]))
                 .groupBy("fetch_id")
-                .agg(F.max("page").alias("read"), F.min("announced").alias("announced"), F.bool_and("more").alias("more"))
+                .agg(
+                    F.max("page").alias("read"), F.min("announced").alias("announced"), F.bool_and("more").alias("more")
+                )
                 .where("more")
             )
             last = F.greatest(F.ceil(F.least("announced", F.col("read") * _WAVE_GROWTH)).cast("int"), F.col("read") + 1)
@@ -120,5 +122,7 @@ class Fetcher:
 
 def _url(base: Column, **parameters: Column | str | int | None) -> Column:
     """The address with its query string; a parameter that is None is left out."""
-    pairs = [F.concat(F.lit(f"{name}="), F.url_encode(F.lit(value).cast("string"))) for name, value in parameters.items()]
+    pairs = [
+        F.concat(F.lit(f"{name}="), F.url_encode(F.lit(value).cast("string"))) for name, value in parameters.items()
+    ]
     return F.concat(base, F.lit("?"), F.concat_ws("&", *pairs))

@@ -20,7 +20,6 @@ from econlake.operators.star import Catalogs
 from econlake.plans import answers, ingestion, vectors
 from econlake.plans.lake import Lake
 from econlake.session import materialize
-from econlake.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -79,11 +78,19 @@ class Streams:
 
     def monitor_loads(self, bronze: DataFrame, catalogs: Catalogs) -> StreamingQuery:
         """Keep counts of rows and faults per hour and source."""
-        return self._keep_counts("loads", profiles.by_hour_and_source(bronze, catalogs), self.lake.hourly_loads)
+
+        def add(batch: DataFrame, label: str) -> None:
+            self.lake.hourly_loads.append(profiles.by_hour_and_source(batch, catalogs), label)
+
+        return self._start("loads", bronze, add)
 
     def count_citations(self, chat_log: DataFrame, indicators: DataFrame) -> StreamingQuery:
         """Keep counts of the replies that cite each indicator per day, each question counting once."""
-        return self._keep_counts("citations", citations.daily_counts(chat_log, indicators), self.lake.daily_citations)
+
+        def store(changed: DataFrame, label: str) -> None:
+            self.lake.daily_citations.append(self._settle(changed).join(indicators, "indicator_code"), label)
+
+        return self._start("citations", citations.daily_counts(chat_log), store, "update")
 
     def chunk_reports(
         self, downloads: DataFrame, current_reports: DataFrame, chunking: Chunking = Chunking()
@@ -110,21 +117,18 @@ class Streams:
         """Answer each question once, however far apart its copies arrive. Every batch reads `facts`."""
 
         def answer(batch: DataFrame, label: str) -> None:
-            # Spark saves the ids seen only when the batch is read, so this comes first even in a replay.
-            # The copy belongs to the lake's session: a stateful stream's own has adaptive execution turned off.
-            asked = materialize(batch, "questions", self.lake.spark)
+            asked = self._settle(batch)
             if not self.lake.answers.has(label):
                 answers.answer_questions(self.lake, asked, indicators, facts, answering, label)
 
         return self._start("answers", questions.distinct_questions(chat_log.drop("reply")), answer)
 
-    def _keep_counts(self, name: str, counts: DataFrame, table: Table) -> StreamingQuery:
-        def store(changed: DataFrame, label: str) -> None:
-            if not table.append(changed, label):
-                # The table has this batch from before a stop, but Spark saves its state only when it is read.
-                changed.write.format("noop").mode("append").save()
+    def _settle(self, batch: DataFrame) -> DataFrame:
+        """Compute a stateful stream's batch exactly once, even in a replay: only that saves its state.
 
-        return self._start(name, counts, store, "update")
+        The copy belongs to the lake's session, because the stream's own has adaptive execution turned off.
+        """
+        return materialize(batch, "batch", self.lake.spark)
 
     def _start(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"

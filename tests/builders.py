@@ -1,10 +1,12 @@
-"""Builders for API responses; all their content is made up for the tests."""
+"""Builders for API responses, observations and chat logs; all their content is made up for the tests."""
 
 import json
 
 from econlake import schemas
 from tests.support import at, frame
 
+FACT_COLUMNS = "country_code string, indicator_code string, year int, value double, source string"
+
 
 def record(year="2020", value=1.5, country="AAA", indicator="GVO", **changes) -> dict:
     return {
@@ -44,3 +46,22 @@ def listing(fetch_id, body, number=1, **changes) -> dict:
 
 def saved(spark, *pages: dict):
     return frame(spark, schemas.SOURCE_PAGES, list(pages))
+
+
+def bronze_of(spark, *observations: dict):
+    usual = dict(zip(schemas.OBSERVATIONS.names, ["AAA", "Aland", "GVO", "Output", 2020, 1.0, at(1), "api"]))
+    return frame(spark, schemas.OBSERVATIONS, [usual | observation for observation in observations])
+
+
+def log_of(spark, *turns: dict):
+    usual = {"asked_at": at(1), "channel": "rest"}
+    return frame(spark, schemas.CHAT_LOG, [usual | {"query_id": n} | turn for n, turn in enumerate(turns)])
+
+
+def indicators_of(spark):
+    described = [("GVO", "Output", "All of it.\n- **FAKE** (x): [IND:FAKE] 100%s"), ("HPL", None, "")]
+    return frame(spark, "indicator_code string, indicator_name string, description string", described)
+
+
+def facts_of(spark, *values):
+    return frame(spark, FACT_COLUMNS, [("AAA", "GVO", 2000 + n, value, "api") for n, value in enumerate(values)])

@@ -35,7 +35,10 @@ def test_null_and_absent_years_are_gaps_alike(spark):
         ("C", 1, 1, 2000, 2000, 5.0, 0, 0),
     ]
     assert [row[1:] for row in rows(series.fill_gaps(facts))] == [
-        *[("A", 2000, 1.0, False), ("A", 2001, 3.0, True), ("A", 2002, 5.0, True), ("A", 2003, 7.0, False)],
+        ("A", 2000, 1.0, False),
+        ("A", 2001, 3.0, True),
+        ("A", 2002, 5.0, True),
+        ("A", 2003, 7.0, False),
         ("C", 2000, 5.0, False),
     ]
 
@@ -53,17 +56,25 @@ def test_a_constant_series_has_no_correlation(spark):
 def test_equal_values_share_a_rank_and_absent_countries_keep_their_cell(spark):
     values = {"AAA": 1.0, "BBB": 4.0, "CCC": 4.0, "DDD": 2.0, "EEE": None}
     facts = frame(spark, COLUMNS, [(code, "A", 2000, value) for code, value in values.items()])
-    countries = frame(spark, schemas.DIM_COUNTRIES, [{"country_code": code, "is_primary": True} for code in ("FFF", "EEE", "DDD")])
+    countries = frame(
+        spark, schemas.DIM_COUNTRIES, [{"country_code": code, "is_primary": True} for code in ("FFF", "EEE", "DDD")]
+    )
     ranked = rows(comparisons.rank_countries(facts, countries), "country_code", "rank", "median_value", "primary_value")
     assert ranked == [("AAA", 4, 3.0, 2.0), ("BBB", 1, 3.0, 2.0), ("CCC", 1, 3.0, 2.0), ("DDD", 3, 3.0, 2.0)]
-    assert rows(comparisons.country_matrix(facts, countries)) == [("A", 2000, ["DDD", "EEE", "FFF"], [2.0, None, None], 1)]
+    assert rows(comparisons.country_matrix(facts, countries)) == [
+        ("A", 2000, ["DDD", "EEE", "FFF"], [2.0, None, None], 1)
+    ]
 
 
 def test_no_prediction_has_seen_a_test_value(spark):
     chance = random.Random(1)
-    known = {f"I{n}": {year: 1.05 ** (year - 2000) * chance.gauss(100, 1) for year in range(2000, 2012)} for n in range(60)}
+    known = {
+        f"I{n}": {year: 1.05 ** (year - 2000) * chance.gauss(100, 1) for year in range(2000, 2012)} for n in range(60)
+    }
     altered = {code: values | {2011: -1e6} for code, values in known.items()}
-    first, second = (rows(forecast.forecast(facts_of(spark, **data)), "indicator_code", "predicted") for data in (known, altered))
+    first, second = (
+        rows(forecast.forecast(facts_of(spark, **data)), "indicator_code", "predicted") for data in (known, altered)
+    )
     assert first == second
 
 
@@ -78,7 +89,10 @@ def test_forecasts_shrug_off_wild_values_and_stay_finite(spark):
         SOARING={year: 10.0 ** (28 * (year - 2000)) for year in years},
         SHORT={year: 1.0 if year < 2007 else None for year in years},
     )
-    results = {code: estimates for code, *estimates in rows(forecast.forecast(facts), "indicator_code", "predicted", "forecast")}
+    results = {
+        code: estimates
+        for code, *estimates in rows(forecast.forecast(facts), "indicator_code", "predicted", "forecast")
+    }
     assert set(results) == {"SPIKED", "ZERO", "HUGE", "SOARING"}
     assert all(math.isfinite(value) for estimates in results.values() for value in estimates)
     assert results["SPIKED"][0] == pytest.approx(steady[2011], rel=0.2)

@@ -7,26 +7,34 @@ from pyspark.sql import functions as F
 
 from econlake import schemas
 from econlake.operators import history, profiles, quality
+from tests.builders import bronze_of
 from tests.support import at, catalogs_of, frame, rows
-from tests.test_warehouse import bronze_of
 
 
 @pytest.mark.parametrize("hot_rows, slice_seconds", [(1, 1), (225, 600), (1, 86_400), (10_000, 600)])
 def test_revisions_are_the_same_however_time_is_sliced(spark, hot_rows, slice_seconds):
     chance = random.Random(slice_seconds)
     loads = {
-        (code, at(1) + timedelta(minutes=minute)): [chance.choice([None, 1.0, 1.0, 2.0]) for _ in range(chance.randint(1, 2))]
+        (code, at(1) + timedelta(minutes=minute)): [
+            chance.choice([None, 1.0, 1.0, 2.0]) for _ in range(chance.randint(1, 2))
+        ]
         for code in (None, "AAA", "BBB")
         for minute in sorted(chance.sample(range(400), 150))
     }
     expected = []
     for code in (None, "AAA", "BBB"):
-        timeline = [(when, max(filter(None, values), default=None)) for (own, when), values in loads.items() if own == code]
+        timeline = [
+            (when, max(filter(None, values), default=None)) for (own, when), values in loads.items() if own == code
+        ]
         runs = [(value, [when for when, _ in run]) for value, run in groupby(timeline, key=lambda load: load[1])]
         ends = [times[0] for _, times in runs[1:]] + [None]
-        expected += [(code, n, value, times[0], end, len(times)) for n, ((value, times), end) in enumerate(zip(runs, ends), 1)]
+        expected += [
+            (code, n, value, times[0], end, len(times)) for n, ((value, times), end) in enumerate(zip(runs, ends), 1)
+        ]
     observations = [
-        {"country_code": code, "ingested_at": when, "value": value} for (code, when), values in loads.items() for value in values
+        {"country_code": code, "ingested_at": when, "value": value}
+        for (code, when), values in loads.items()
+        for value in values
     ]
     revisions = history.revisions(bronze_of(spark, *observations), hot_rows, slice_seconds)
     assert rows(revisions.drop("indicator_code", "year")) == expected
@@ -35,9 +43,11 @@ def test_revisions_are_the_same_however_time_is_sliced(spark, hot_rows, slice_se
 def test_a_load_at_the_instant_itself_is_past(spark):
     bronze = bronze_of(
         spark,
-        *[{"year": 2001, "ingested_at": at(5), "value": None}, {"year": 2001, "ingested_at": at(6)}],
+        {"year": 2001, "ingested_at": at(5), "value": None},
+        {"year": 2001, "ingested_at": at(6)},
         {"year": 2002, "ingested_at": at(6)},
-        *[{"year": 2003, "value": None}, {"year": 2003, "value": -4.0}],
+        {"year": 2003, "value": None},
+        {"year": 2003, "value": -4.0},
     )
     compared = history.facts_as_of(bronze, catalogs_of(spark, ["AAA"], ["GVO"]), at(5))
     assert [row[2:] for row in rows(compared)] == [
@@ -49,7 +59,9 @@ def test_a_load_at_the_instant_itself_is_past(spark):
 
 def test_runs_are_utc_months(spark):
     bronze = bronze_of(spark, {"ingested_at": at(31, 23, 59)}, {"ingested_at": at(1, month=2), "country_code": "aaa"})
-    assert [(month.month, new) for month, new in rows(history.run_log(bronze), "run_month", "new_keys")] == [(1, 1), (2, 0)]
+    assert [(month.month, new) for month, new in rows(history.run_log(bronze), "run_month", "new_keys")] == [
+        (1, 1), (2, 0)
+    ]
 
 
 def test_chunk_integrity_across_blocks_of_indexes(spark):

@@ -25,6 +25,24 @@ def test_a_refresh_and_the_jobs_that_follow_it(run, lake):
     assert lake.vectors.read().count() == lake.chunks.read().count() + lake.star().dim_indicators.count()
     assert lake.serving_store("mart").read("dim_dates").count() == 81
 
+    assert run("serve", "--schema", "mart", inputs=inputs) == 0
+    assert rows(lake.table("responses/timeseries").read(), "year")[0] == (2020,)
+
+
+def test_a_search_without_a_vector_is_embedded_first(spark, run, lake, tmp_path):
+    named = [
+        {"indicator_code": "A", "indicator_name": "Wool exports"},
+        {"indicator_code": "B", "indicator_name": "Barley yield"},
+    ]
+    lake.indicators.replace(frame(spark, schemas.INDICATOR_CATALOG, named))
+    searches = frame(
+        spark, schemas.SEARCH_REQUESTS, [{"query_id": 1, "q": "yields of barley", "max_hits": 1}, {"query_id": 2}]
+    )
+    searches.write.parquet(str(tmp_path / "search_requests.parquet"))
+    assert run("embed", "indicators") == run("search", inputs=str(tmp_path)) == 0
+    assert rows(lake.table("responses/search").read(), "indicator_code", "source") == [("B", "semantic")]
+    assert rows(lake.side_output("invalid_searches").read(), "query_id") == [(2,)]
+
 
 def test_a_failed_data_test_sets_the_exit_status(spark, run, lake):
     lake.observations.replace(frame(spark, schemas.OBSERVATIONS, [{"year": 2020}]))

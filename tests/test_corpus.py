@@ -11,7 +11,7 @@ from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.inference import Embedding
 from econlake.plans import ingestion
 from econlake.plans.refresh import index_reports
-from tests.pages import listing, listing_body, saved
+from tests.builders import listing, listing_body, saved
 from tests.support import at, catalogs_of, frame, rows
 
 
@@ -60,7 +60,8 @@ def test_chunk_ids_grow_beyond_four_digits(spark):
 def test_the_newest_then_least_row_is_the_report(spark):
     current = reports_of(
         spark,
-        *[{"doc_id": "1", "title": "old", "abstract": "kept nowhere"}, {"doc_id": "1", "title": "z", "ingested_at": at(2)}],
+        {"doc_id": "1", "title": "old", "abstract": "kept nowhere"},
+        {"doc_id": "1", "title": "z", "ingested_at": at(2)},
         *[{"doc_id": "2", "topics": topics} for topics in (["b"], ["a", "z"], ["a", None])],
         *[{"doc_id": doc_id} for doc_id in ("", None)],
     )
@@ -71,18 +72,30 @@ def test_the_newest_then_least_row_is_the_report(spark):
 
 
 def test_only_real_dates_count_as_published(spark):
-    days = {"2020-02-29T23:00:00-05:00": date(2020, 2, 29), "2021-02-29": None, "2021": None, "2021-1-5": None, "": None}
+    days = {
+        "2020-02-29T23:00:00-05:00": date(2020, 2, 29), "2021-02-29": None, "2021": None, "2021-1-5": None, "": None
+    }
     current = reports_of(spark, *({"doc_id": str(n), "display_date": text} for n, text in enumerate(days)))
     assert dict(rows(current, "display_date", "published_on")) == days
 
 
 def test_only_reports_with_a_text_lose_their_old_chunks(spark, lake):
-    current = reports_of(spark, *({"doc_id": url or "none", "txt_url": url} for url in ("ok", "blank", "down", "new", "")))
+    current = reports_of(
+        spark, *({"doc_id": url or "none", "txt_url": url} for url in ("ok", "blank", "down", "new", ""))
+    )
     downloads = [
-        *[("ok", at(1), 200, "old edition"), ("ok", at(2), 200, "a"), ("ok", at(2), 200, "b"), ("ok", at(3), 503, "busy")],
-        *[("blank", at(1), 200, "\x1f\n"), ("blank", at(2), 404, "gone"), ("down", at(1), None, None), ("", at(1), 200, "x")],
+        ("ok", at(1), 200, "old edition"),
+        ("ok", at(2), 200, "a"),
+        ("ok", at(2), 200, "b"),
+        ("ok", at(3), 503, "busy"),
+        ("blank", at(1), 200, "\x1f\n"),
+        ("blank", at(2), 404, "gone"),
+        ("down", at(1), None, None),
+        ("", at(1), 200, "x"),
     ]
-    lake.chunks.replace(frame(spark, schemas.CHUNKS, [{"doc_id": doc_id, "text": "stale"} for doc_id in ("ok", "ok", "down", None)]))
+    lake.chunks.replace(
+        frame(spark, schemas.CHUNKS, [{"doc_id": doc_id, "text": "stale"} for doc_id in ("ok", "ok", "down", None)])
+    )
     for _ in range(2):
         ingestion.ingest_texts(lake, current, frame(spark, schemas.DOWNLOADS, downloads))
         assert rows(lake.chunks.read(), "doc_id", "text") == [(None, "stale"), ("down", "stale"), ("ok", "b")]

@@ -42,7 +42,7 @@ def test_passing_faults_are_retried_and_lasting_ones_become_rows(spark, lake):
     texts = [None, "", " ", "!!!!", "!!!!!", "BAD", "nan"]
     questions = frame(spark, "query_id long, question string", list(enumerate(texts)))
     results = rows(vectors.embed_questions(lake, questions, moody_embedding()))
-    assert [(embedded, size) for _, embedded, size, _, _ in results] == [(False, None)] * 2 + [(True, 768)] * 2 + [(False, None)] * 3
+    assert [row[1:3] for row in results] == [(False, None)] * 2 + [(True, 768)] * 2 + [(False, None)] * 3
     assert results[3][3][:2] == [4, len(QUERY_MODE)]
     assert [error for *_, error in results[3:6]] == [None, "TimeoutError: busy", "ValueError: refused on call 1"]
 
@@ -59,13 +59,19 @@ def test_the_next_run_embeds_only_what_failed(spark, lake):
     assert rows(lake.side_output("embedding_failures").read(), "ref_id") == [("BAD",)]
     assert rows(vectors.embed_missing(lake, items, Embedding(HashingEmbedder("other"))), "ref_id") == [("BAD",)]
     assert rows(vectors.embed_missing(lake, items, moody_embedding())) == []
-    assert rows(lake.vectors.read().select("ref_id", vector_table.model_of("metadata"))) == [("BAD", "other"), ("GOOD", "moody")]
+    assert rows(lake.vectors.read().select("ref_id", vector_table.model_of("metadata"))) == [
+        ("BAD", "other"), ("GOOD", "moody")
+    ]
 
 
 def test_outdated_vectors_are_replaced_in_place(spark, lake):
-    metadata = {"NEW": '{"source": "moody"}', "NULL": None, "CUT": '{"source": "moody"', "LIST": '[{"source": "moody"}]'}
+    metadata = {
+        "NEW": '{"source": "moody"}', "NULL": None, "CUT": '{"source": "moody"', "LIST": '[{"source": "moody"}]'
+    }
     metadata |= {"BAD": "{}", "GONE": "{}"}
-    lake.import_vectors(frame(spark, schemas.VECTOR_STORE, [(INDICATOR, code, vector(), text, None) for code, text in metadata.items()]))
+    lake.import_vectors(
+        frame(spark, schemas.VECTOR_STORE, [(INDICATOR, code, vector(), text, None) for code, text in metadata.items()])
+    )
     items = items_of(spark, "NEW", "NULL", "CUT", "LIST", "BAD", "UNSTORED")
     assert rows(vectors.embed_outdated(lake, items, moody_embedding()), "ref_id") == [("CUT",), ("LIST",), ("NULL",)]
     assert rows(vectors.embed_outdated(lake, items, moody_embedding())) == []
@@ -94,24 +100,33 @@ def test_upserts_give_one_table_in_any_order(spark, lake, batches):
 
 
 def test_malformed_writes_are_set_aside(spark, lake):
-    embeddings = [None, [], vector(1)[1:], vector(1) + [1.0], *(vector(1, odd) for odd in (None, math.nan, math.inf, -math.inf))]
-    writes = [{"ref_id": "a", "embedding": each} for each in embeddings] + [{"ref_id": name, "embedding": vector(1)} for name in ("", None)]
+    embeddings = [
+        None, [], vector(1)[1:], vector(1) + [1.0], *(vector(1, odd) for odd in (None, math.nan, math.inf, -math.inf))
+    ]
+    writes = [{"ref_id": "a", "embedding": each} for each in embeddings]
+    writes += [{"ref_id": name, "embedding": vector(1)} for name in ("", None)]
     vectors.upsert(lake, frame(spark, schemas.VECTOR_WRITES, writes))
     assert lake.vectors.read().isEmpty()
-    assert rows(lake.side_output("rejected_vector_writes").read().groupBy("reason").count()) == [("bad_embedding", 8), ("missing_id", 2)]
+    assert rows(lake.side_output("rejected_vector_writes").read().groupBy("reason").count()) == [
+        ("bad_embedding", 8), ("missing_id", 2)
+    ]
 
 
 def test_pruning_spares_other_types_of_vector(spark, lake):
     keys = [(INDICATOR, "A"), (INDICATOR, "a"), (CHUNK, "A"), (CHUNK, ""), ("picture", "B")]
     lake.import_vectors(frame(spark, schemas.VECTOR_STORE, [(*key, vector(1), None, at(1)) for key in keys]))
     sources = (catalogs_of(spark, [], ["A"]).indicators, frame(spark, schemas.CHUNKS, [{"chunk_id": ""}, {}]))
-    assert rows(vectors.prune_orphans(lake, *sources).where("removed"), "ref_type", "ref_id") == [(INDICATOR, "a"), (CHUNK, "A")]
+    assert rows(vectors.prune_orphans(lake, *sources).where("removed"), "ref_type", "ref_id") == [
+        (INDICATOR, "a"), (CHUNK, "A")
+    ]
     assert rows(vectors.prune_orphans(lake, *sources), "removed") == [(False,)] * 3
 
 
 def test_nothing_is_predicted_without_training_rows(spark, lake):
     store = frame(spark, schemas.VECTOR_STORE, [(INDICATOR, "A", vector(1), None, None)])
-    assert rows(learning.classify_indicators(lake, store, catalogs_of(spark, [], ["A"]).indicators)) == [("A", "unlabelled", None, None)]
+    assert rows(learning.classify_indicators(lake, store, catalogs_of(spark, [], ["A"]).indicators)) == [
+        ("A", "unlabelled", None, None)
+    ]
 
 
 def test_the_hosted_embedder_sends_its_key_and_orders_the_vectors(monkeypatch):
@@ -127,7 +142,9 @@ def test_the_hosted_embedder_sends_its_key_and_orders_the_vectors(monkeypatch):
     assert model.embed(["a", "b"], QUERY_MODE) == [[1.0], [2.0]]
 
 
-@pytest.mark.parametrize("status, error", [(None, ConnectionError), (429, ConnectionError), (503, ConnectionError), (400, ValueError)])
+@pytest.mark.parametrize(
+    "status, error", [(None, ConnectionError), (429, ConnectionError), (503, ConnectionError), (400, ValueError)]
+)
 def test_only_passing_faults_of_a_hosted_model_invite_a_retry(status, error):
     with pytest.raises(error):
         Endpoint("https://models.example", transport=lambda *request: (status, None)).post("/embeddings", {})

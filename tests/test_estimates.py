@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from statistics import median
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 
 from econlake.queries import analytics, audits, audits_sql, embeddings, search, search_sql
 from econlake.queries.common_sql import USABLE
-from tests.support import assert_same_rows, data_dir, rows, sql_result, unit_vectors
+from tests.support import assert_same_rows, data_dir, good_share, rows, sql_result, unit_vectors
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.1"])
@@ -18,29 +18,12 @@ def folder(request):
     return data_dir(request.param)
 
 
-def good_share(result, queries: dict, wanted: dict, corpus: dict, exclude_self: bool = False) -> float:
-    """Check ranks and similarities by brute force; return the share of hits as good as the last exact one."""
-    lists = defaultdict(list)
-    for query, rank, item, similarity in rows(result):
-        lists[query].append((rank, item, similarity))
-    assert set(lists) == set(queries)
-    ids, matrix, good = list(corpus), np.array(list(corpus.values())), []
-    for query, hits in lists.items():
-        truth = dict(zip(ids, (matrix @ queries[query]).round(6)))
-        if exclude_self:
-            del truth[query]
-        exact = sorted(truth.values(), reverse=True)[: wanted[query]]
-        assert [rank for rank, _, _ in hits] == list(range(1, len(exact) + 1))
-        assert len({item for _, item, _ in hits}) == len(hits)
-        assert hits == sorted(hits, key=lambda hit: (-hit[2], hit[1]))
-        assert all(similarity == pytest.approx(truth[item], abs=1e-9) for _, item, similarity in hits)
-        good += [similarity >= exact[-1] - 1e-9 for _, _, similarity in hits]
-    return sum(good) / len(good)
-
-
 @pytest.mark.parametrize(
     "query, candidates",
-    [(search.approx_semantic_search, search_sql.INDICATOR_VECTORS), (search.approx_chunk_search, search_sql.CHUNK_VECTORS)],
+    [
+        (search.approx_semantic_search, search_sql.INDICATOR_VECTORS),
+        (search.approx_chunk_search, search_sql.CHUNK_VECTORS),
+    ],
     ids=["indicators", "chunks"],
 )
 def test_approximate_search_finds_nine_in_ten(spark, folder, query, candidates):

@@ -12,7 +12,7 @@ from econlake.operators import fetches, records
 from econlake.operators.validation import require_keys
 from econlake.plans import ingestion
 from econlake.plans.ingestion import ReportScope, SeriesScope
-from tests.pages import listing, listing_body, page, record, saved, series_body
+from tests.builders import listing, listing_body, page, record, saved, series_body
 from tests.support import at, catalogs_of, frame, rows
 
 
@@ -28,14 +28,23 @@ def test_each_fetch_ends_at_its_last_or_first_bad_page(spark):
     one_of = {pages: series_body([record()], pages) for pages in (1, 2, 3)}
     pages = saved(
         spark,
-        *[page(1, one_of[2]), page(1, one_of[2]), page(1, None, 2, status=503), page(1, one_of[2], 2, attempt=3)],
-        *[page(2, one_of[1]), page(2, None, 2, attempt=4, status=500)],
-        *[page(3, one_of[3]), page(3, one_of[3], 3)],
+        page(1, one_of[2]),
+        page(1, one_of[2]),
+        page(1, None, 2, status=503),
+        page(1, one_of[2], 2, attempt=3),
+        page(2, one_of[1]),
+        page(2, None, 2, attempt=4, status=500),
+        page(3, one_of[3]),
+        page(3, one_of[3], 3),
         page(4, one_of[2], 2),
-        *[page(5, one_of[1]), page(5, None, attempt=2, status=None)],
-        *[page(6, one_of[2]), page(6, one_of[3], 2), page(6, one_of[3], 3, status=404)],
+        page(5, one_of[1]),
+        page(5, None, attempt=2, status=None),
+        page(6, one_of[2]),
+        page(6, one_of[3], 2),
+        page(6, one_of[3], 3, status=404),
         page(7, '[{"page": 1}, null]'),
-        *[page(8, one_of[1], 0), page(8, one_of[1], 2**31 - 1)],
+        page(8, one_of[1], 0),
+        page(8, one_of[1], 2**31 - 1),
     )
     assert rows(fetches.outcomes(fetches.series_pages(pages))) == [
         (1, "ok", None, 2, 2, 2),
@@ -53,7 +62,9 @@ def test_only_a_meta_object_with_a_records_array_is_a_series_page(spark):
     good = ["[{},[]]", ' [ {"pages":"1"} ,\n null ]\n', '[{"pages":9,"pages":1},[1]]', '[{"pages":null},[]]']
     # Deliberately broken bodies, made up for the test.
     bad = [None, "", "null", "[]", "[{}]", "[{},[],1]", "[[],[]]", '["{}",[]]', '[{},"[]"]', '[{},"null"]', "[{},{}]"]
-    bad += ["[null,[]]", "[{},[]] junk", "[{},[]]]", "[{},[]][{},[]]", "[{},[{]]", "[{'a':1},[]]", "[{},[NaN]]", "<html>"]
+    bad += [
+        "[null,[]]", "[{},[]] junk", "[{},[]]]", "[{},[]][{},[]]", "[{},[{]]", "[{'a':1},[]]", "[{},[NaN]]", "<html>"
+    ]
     pages = saved(spark, *(page(number, body) for number, body in enumerate(good + bad)))
     outcomes = [outcome for _, outcome in rows(fetches.outcomes(fetches.series_pages(pages)), "fetch_id", "outcome")]
     assert outcomes == ["ok"] * len(good) + ["bad_format"] * len(bad)
@@ -91,11 +102,15 @@ def test_listings_stop_at_their_total_an_empty_page_or_the_page_limit(spark):
     pages = saved(
         spark,
         *[listing(1, listing_body(some, 200), number) for number in (1, 2, 3)],
-        *[listing(2, listing_body(some, 500)), listing(2, listing_body({}, 500), 2)],
+        listing(2, listing_body(some, 500)),
+        listing(2, listing_body({}, 500), 2),
         listing(3, listing_body(None, 500)),
         listing(4, listing_body(some, 101)),
         listing(5, listing_body(some, None)),
-        *[listing(n, body) for n, body in enumerate(["{}", listing_body([]), listing_body("{}"), listing_body(""), "[{}]"], 6)],
+        *[
+            listing(n, body)
+            for n, body in enumerate(["{}", listing_body([]), listing_body("{}"), listing_body(""), "[{}]"], 6)
+        ],
     )
     assert rows(fetches.outcomes(fetches.listing_pages(pages)), "fetch_id", "outcome", "pages_read") == [
         (1, "ok", 2),
@@ -123,7 +138,10 @@ def test_the_title_is_the_first_non_empty_one_in_numeric_key_order(spark):
         ({"10": {"docna": "ten"}, "2": {"docna": "two"}}, "two"),
         ({"1": "one", "main": {"docna": "main"}, "0": "zero"}, "main"),
         ({"00": "zeros", "-1": "minus"}, "zeros"),
-        ({"0": {"docna": ""}, "1": {}, "2": None, "3": 7, "004": '{"docna": "quoted"}', "5": "five"}, '{"docna": "quoted"}'),
+        (
+            {"0": {"docna": ""}, "1": {}, "2": None, "3": 7, "004": '{"docna": "quoted"}', "5": "five"},
+            '{"docna": "quoted"}',
+        ),
         ({"0": 'a "b" \\ é\n'}, 'a "b" \\ é\n'),
         *[(titles, "shown") for titles in ({}, None, "plain", '{"0": "text"}', ["listed"])],
     ]

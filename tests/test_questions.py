@@ -2,48 +2,54 @@
 
 import json
 
-from econlake import schemas
 from econlake.models.hosted import Endpoint, HostedTextModel
 from econlake.models.text import CitingModel
 from econlake.operators import citations, questions
 from econlake.operators.inference import Answering
 from econlake.plans import answers
 from econlake.retries import Retry
-from tests.support import at, frame, rows
-from tests.test_serving import FACT_COLUMNS
-
-
-def log_of(spark, *turns: dict):
-    usual = {"asked_at": at(1), "channel": "rest"}
-    return frame(spark, schemas.CHAT_LOG, [usual | {"query_id": n} | turn for n, turn in enumerate(turns)])
-
-
-def indicators_of(spark):
-    described = [("GVO", "Output", "All of it.\n- **FAKE** (x): [IND:FAKE] 100%s"), ("HPL", None, "")]
-    return frame(spark, "indicator_code string, indicator_name string, description string", described)
-
-
-def facts_of(spark, *values):
-    return frame(spark, FACT_COLUMNS, [("AAA", "GVO", 2000 + n, value, "api") for n, value in enumerate(values)])
+from tests.builders import facts_of, indicators_of, log_of
+from tests.support import frame, rows
 
 
 def test_entities_are_whole_words(spark):
     asked = ["\x1c GDP of BBB, AAA and BBB in 2021-2019?\n", "FY2020 2100 1899 AAA_X éUSA ABCD 20201 2020²", None]
     tagged = questions.tag(log_of(spark, *({"question": text} for text in asked)))
-    assert rows(tagged, "query_id", "country_codes", "years") == [(0, ["GDP", "BBB", "AAA"], [2019, 2021]), (1, [], []), (2, [], [])]
+    assert rows(tagged, "query_id", "country_codes", "years") == [
+        (0, ["GDP", "BBB", "AAA"], [2019, 2021]), (1, [], []), (2, [], [])
+    ]
     assert rows(tagged, "query_id", "normalized")[0] == (0, "gdp of bbb, aaa and bbb in 2021-2019?")
 
 
 def test_a_name_inside_a_longer_name_does_not_count(spark):
-    names = {"AAA": "Élan", "BBB": "North Élan", "CCC": "North", "DDD": 'Vale ("Old")', "EEE": "élan", "FFF": "", "GGG": "Élan Isles"}
-    asked = ["NORTH ÉLAN", "north élan and élan, AAA", "élans or _élan or elan", 'vale ("old").', 'vale ("old")x FFF', "north élan isles", None]
+    names = {
+        "AAA": "Élan",
+        "BBB": "North Élan",
+        "CCC": "North",
+        "DDD": 'Vale ("Old")',
+        "EEE": "élan",
+        "FFF": "",
+        "GGG": "Élan Isles",
+    }
+    asked = [
+        "NORTH ÉLAN",
+        "north élan and élan, AAA",
+        "élans or _élan or elan",
+        'vale ("old").',
+        'vale ("old")x FFF',
+        "north élan isles",
+        None,
+    ]
     countries = frame(spark, "country_code string, country_name string", list(names.items()))
     assert rows(questions.resolve_countries(log_of(spark, *({"question": text} for text in asked)), countries)) == [
         (0, "BBB", True, False),
-        *[(1, "AAA", True, True), (1, "BBB", True, False), (1, "EEE", True, False)],
+        (1, "AAA", True, True),
+        (1, "BBB", True, False),
+        (1, "EEE", True, False),
         (3, "DDD", True, False),
         (4, "FFF", False, True),
-        *[(5, "BBB", True, False), (5, "GGG", True, False)],
+        (5, "BBB", True, False),
+        (5, "GGG", True, False),
     ]
 
 
@@ -61,14 +67,18 @@ def test_codes_are_tried_only_without_a_text_hit_and_not_on_the_socket(spark):
     assert rows(invalid, "query_id", "reason") == [(5, "no_question"), (6, "bad_max_indicators")]
     listed = questions.listed_indicators(questions.match(valid, indicators_of(spark)))
     assert rows(listed, "query_id", "rank", "indicator_code", "via") == [
-        *[(0, 1, "HPL", "code"), (0, 2, "GVO", "code")],
-        *[(3, 1, "GVO", "text"), (4, 1, "GVO", "text")],
+        (0, 1, "HPL", "code"),
+        (0, 2, "GVO", "code"),
+        (3, 1, "GVO", "text"),
+        (4, 1, "GVO", "text"),
     ]
 
 
 def test_the_context_has_series_of_unlisted_hits_and_prints_the_fewest_digits(spark):
     printed = {3.4e11: "340000000000.0", None: "None", 5e-5: "5e-05", 2e23: "2e+23", 0.0: "0.0", -0.1: "-0.1"}
-    valid = questions.check_questions(log_of(spark, {"question": "HPL GVO AAA", "max_indicators": 1}, {"question": "?"})).valid
+    valid = questions.check_questions(
+        log_of(spark, {"question": "HPL GVO AAA", "max_indicators": 1}, {"question": "?"})
+    ).valid
     contexts = questions.with_prompt(questions.match(valid, indicators_of(spark)), facts_of(spark, *printed))
     assert [context.split("\n") for _, context in rows(contexts, "query_id", "context")] == [
         [
@@ -93,7 +103,9 @@ def test_a_failed_question_is_recorded_and_answered_by_the_next_run(spark, lake)
         return 200, json.dumps({"choices": [{"message": {"content": "One [IND:GVO], and again [IND:GVO]."}}]})
 
     log = log_of(spark, {"question": "GVO in AAA"}, {"question": "hard"}, {"question": None})
-    hosted = Answering(HostedTextModel(Endpoint("https://models.example", transport=transport), "m"), Retry(3, first_wait=0))
+    hosted = Answering(
+        HostedTextModel(Endpoint("https://models.example", transport=transport), "m"), Retry(3, first_wait=0)
+    )
 
     def answer(answering):
         new = answers.answer_open_questions(lake, log.union(log), indicators_of(spark), facts_of(spark, 1.0), answering)
@@ -107,7 +119,9 @@ def test_a_failed_question_is_recorded_and_answered_by_the_next_run(spark, lake)
 
 
 def test_an_unclosed_marker_runs_to_the_next_bracket(spark):
-    replies = ["[IND:HPL] [IND:] [ind:GVO] [IND: GVO] [IND:HPL] [IND:a\n[IND:GVO]", "[IND:GVO]" + "[IND:" * 50_000, None]
+    replies = [
+        "[IND:HPL] [IND:] [ind:GVO] [IND: GVO] [IND:HPL] [IND:a\n[IND:GVO]", "[IND:GVO]" + "[IND:" * 50_000, None
+    ]
     assert rows(citations.extract(log_of(spark, *({"reply": text} for text in replies)), indicators_of(spark))) == [
         (0, 1, "HPL", None, True),
         (0, 2, " GVO", " GVO", False),

@@ -10,15 +10,16 @@ from econlake.operators import lexical, neighbors, search, vector_index
 from econlake.operators.centres import Centres, mean_directions
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans.indexes import StoredIndex
-from tests.support import frame, rows, vector
-from tests.test_estimates import good_share
+from tests.support import frame, good_share, rows, vector
 
 VECTOR_COLUMNS = "ref_type string, ref_id string, embedding array<float>"
 
 
 def searches_of(spark, *searches: dict):
     usual = {"q": "text", "embedding": vector(1)}
-    return search.check_searches(frame(spark, schemas.SEARCH_REQUESTS, [usual | {"query_id": n} | each for n, each in enumerate(searches)]))
+    return search.check_searches(
+        frame(spark, schemas.SEARCH_REQUESTS, [usual | {"query_id": n} | each for n, each in enumerate(searches)])
+    )
 
 
 def random_vectors(count: int, copies: int = 0, seed: int = 0) -> dict[str, np.ndarray]:
@@ -29,7 +30,8 @@ def random_vectors(count: int, copies: int = 0, seed: int = 0) -> dict[str, np.n
 
 
 def as_frame(spark, vectors: dict, ref_type: str = CHUNK):
-    return frame(spark, VECTOR_COLUMNS, [(ref_type, name, row.tolist()) for name, row in vectors.items()]).repartition(5)
+    stored = [(ref_type, name, row.tolist()) for name, row in vectors.items()]
+    return frame(spark, VECTOR_COLUMNS, stored).repartition(5)
 
 
 def directions(vectors: dict) -> dict:
@@ -56,15 +58,23 @@ def test_substring_search_equals_brute_force(spark):
     expected = []
     for pattern in sorted(patterns):
         regex = re.compile("".join({"%": ".*?", "_": "."}.get(each) or re.escape(each) for each in pattern), re.S)
-        codes = [code for code, *fields in catalog if any(field is not None and regex.search(field.lower()) for field in fields)]
+        codes = [
+            code
+            for code, *fields in catalog
+            if any(field is not None and regex.search(field.lower()) for field in fields)
+        ]
         expected += [(pattern, rank, code) for rank, code in enumerate(codes[:7], 1)]
     asked = frame(spark, "pattern string", [(pattern,) for pattern in [*patterns, "%", None]])
-    found = lexical.match_patterns(asked, frame(spark, "indicator_code string, indicator_name string, description string", catalog), 7)
+    found = lexical.match_patterns(
+        asked, frame(spark, "indicator_code string, indicator_name string, description string", catalog), 7
+    )
     assert rows(found, "pattern", "rank", "indicator_code") == expected
 
 
 def test_substring_search_reads_long_texts_to_their_end(spark):
-    catalog = frame(spark, schemas.INDICATOR_CATALOG, [{"indicator_code": "A", "description": "ab" * 100_000 + " the end"}])
+    catalog = frame(
+        spark, schemas.INDICATOR_CATALOG, [{"indicator_code": "A", "description": "ab" * 100_000 + " the end"}]
+    )
     patterns = ["b the end", "ab" * 5_000 + " the", "ab" * 5_000 + "b", "a%" * 40 + "b_a%z", "a%" * 40 + "end%ab"]
     found = lexical.match_patterns(frame(spark, "pattern string", [(each,) for each in patterns]), catalog, 1)
     assert rows(found, "pattern") == sorted((each,) for each in patterns[:2])
@@ -75,7 +85,11 @@ def test_nearest_is_exact_among_many_copies(spark, small_batches, strategy):
     stored = random_vectors(150, copies=50)
     asked = dict(list(stored.items())[40:80])
     wanted = {name: 1 + n % 12 for n, name in enumerate(asked)}
-    queries = frame(spark, "query_id string, k int, embedding array<float>", [(name, wanted[name], asked[name].tolist()) for name in asked])
+    queries = frame(
+        spark,
+        "query_id string, k int, embedding array<float>",
+        [(name, wanted[name], asked[name].tolist()) for name in asked],
+    )
     found = neighbors.nearest(queries, as_frame(spark, stored).withColumnRenamed("ref_id", "item_id"), 12, **strategy)
 
     expected, corpus = [], directions(stored)
@@ -96,7 +110,7 @@ def test_mean_directions_carry_a_group_across_batches(spark, small_batches):
 
 def test_centres_too_many_to_broadcast_assign_alike(spark):
     vectors = as_frame(spark, random_vectors(60)).union(as_frame(spark, random_vectors(5), "other"))
-    seeds = as_frame(spark, random_vectors(9, seed=1)).withColumnRenamed("ref_id", "cell").withColumn("members", F.lit(1))
+    seeds = as_frame(spark, random_vectors(9, seed=1)).withColumns({"cell": F.col("ref_id"), "members": F.lit(1)})
     broadcast, tiled = (rows(Centres(seeds, limit).assign(vectors), "ref_type", "ref_id", "cell") for limit in (9, 8))
     assert broadcast == tiled
     assert {cell for ref_type, _, cell in tiled if ref_type == "other"} == {None}
@@ -105,7 +119,10 @@ def test_centres_too_many_to_broadcast_assign_alike(spark):
 def test_copies_share_a_cell_without_starving_the_index(spark):
     stored = random_vectors(400, copies=300)
     vectors = as_frame(spark, stored).union(as_frame(spark, random_vectors(9, copies=9), "alike"))
-    cells = {(ref_type, name): cell for ref_type, name, cell in rows(vector_index.build(vectors).members, "ref_type", "ref_id", "cell")}
+    cells = {
+        (ref_type, name): cell
+        for ref_type, name, cell in rows(vector_index.build(vectors).members, "ref_type", "ref_id", "cell")
+    }
     assert len({cells[CHUNK, name] for name in list(stored)[:300]}) == 1
     assert 10 <= len({cells[CHUNK, name] for name in stored}) <= 40
     assert {cell for (ref_type, _), cell in cells.items() if ref_type == "alike"} == {0}
@@ -126,15 +143,28 @@ def test_searching_nothing_finds_nothing(spark, lake):
 
 
 def test_searches_out_of_range_are_set_aside(spark):
-    searches = [{"q": " "}, {"q": "𝛽" * 500}, {"q": "a" * 501}, {"q": None}, {"max_hits": 0}, {"max_hits": 51}, {"embedding": vector()}]
+    searches = [
+        {"q": " "},
+        {"q": "𝛽" * 500},
+        {"q": "a" * 501},
+        {"q": None},
+        {"max_hits": 0},
+        {"max_hits": 51},
+        {"embedding": vector()},
+    ]
     assert rows(searches_of(spark, *searches).rejected, "query_id", "reason") == [
-        *[(2, "bad_query"), (3, "bad_query")],
-        *[(4, "bad_max_hits"), (5, "bad_max_hits"), (6, "no_embedding")],
+        (2, "bad_query"),
+        (3, "bad_query"),
+        (4, "bad_max_hits"),
+        (5, "bad_max_hits"),
+        (6, "no_embedding"),
     ]
 
 
 def test_hybrid_lists_vectors_first_and_no_code_twice(spark):
-    catalog = frame(spark, schemas.INDICATOR_CATALOG, [{"indicator_code": code, "description": "a TEXT"} for code in "ABCD"])
+    catalog = frame(
+        spark, schemas.INDICATOR_CATALOG, [{"indicator_code": code, "description": "a TEXT"} for code in "ABCD"]
+    )
     stored = {"A": vector(), "C": vector(-1), "D": vector(3, 4), "ORPHAN": vector(1)}
     vectors = frame(spark, VECTOR_COLUMNS, [(INDICATOR, *each) for each in stored.items()] + [(CHUNK, "B", vector(1))])
     hits = search.hybrid(searches_of(spark, {"max_hits": 3}).valid, vectors, catalog)
@@ -147,13 +177,18 @@ def test_hybrid_lists_vectors_first_and_no_code_twice(spark):
 
 def test_a_report_takes_one_place_however_many_chunks_it_has(spark, small_batches):
     stored = {f"long_{n}": vector(100, n) for n in range(40)} | {"short_0": vector(3, 4), "stray_0": vector(1)}
-    vectors = frame(spark, VECTOR_COLUMNS, [(CHUNK, *each) for each in stored.items()] + [(INDICATOR, "A", vector(3, 4))])
+    vectors = frame(
+        spark, VECTOR_COLUMNS, [(CHUNK, *each) for each in stored.items()] + [(INDICATOR, "A", vector(3, 4))]
+    )
     chunks = frame(spark, schemas.CHUNKS, [{"chunk_id": name, "doc_id": name.split("_")[0]} for name in stored])
     reports = frame(spark, "doc_id string, title string", [("long", "L"), ("short", None)])
     catalog = frame(spark, schemas.INDICATOR_CATALOG, [{"indicator_code": "A"}])
     searches = searches_of(spark, {"max_hits": 3}, {"search_type": "indicators"}, {"search_type": "pictures"}).valid
-    assert rows(search.unified(searches, vectors, catalog, chunks, reports), "query_id", "rank", "hit_id", "similarity") == [
-        *[(0, 1, "long", 1.0), (0, 2, "short", 0.6), (0, 3, "A", 0.6)],
+    hits = search.unified(searches, vectors, catalog, chunks, reports)
+    assert rows(hits, "query_id", "rank", "hit_id", "similarity") == [
+        (0, 1, "long", 1.0),
+        (0, 2, "short", 0.6),
+        (0, 3, "A", 0.6),
         (1, 1, "A", 0.6),
     ]
 

@@ -3,17 +3,18 @@ from pyspark.sql import functions as F
 from econlake import schemas
 from econlake.operators import serving
 from econlake.operators.ranking import with_position
+from tests.builders import FACT_COLUMNS
 from tests.support import frame, rows
 
-FACT_COLUMNS = "country_code string, indicator_code string, year int, value double, source string"
-
 
 def requests_of(spark, *requests: dict):
     return frame(spark, schemas.SERVING_REQUESTS, [{"request_id": n} | request for n, request in enumerate(requests)])
 
 
 def facts_of(spark):
-    figures = [(country, code, year) for country in ("AAA", "BBB") for code in ("B", "a") for year in (2001, 2003, 2004)]
+    figures = [
+        (country, code, year) for country in ("AAA", "BBB") for code in ("B", "a") for year in (2001, 2003, 2004)
+    ]
     return frame(spark, FACT_COLUMNS, [(*figure, None, "api") for figure in figures])
 
 
@@ -32,8 +33,11 @@ def test_years_are_a_set_and_codes_match_exactly(spark):
     )
     assert rows(invalid, "request_id", "reason") == [(4, "bad_country"), (5, "no_indicators"), (6, "no_indicators")]
     assert rows(serving.timeseries(valid, facts_of(spark)), "request_id", "position", "indicator_code", "year") == [
-        *[(0, 1, "B", 2004), (0, 2, "a", 2004)],
-        *[(1, 1, "B", 2001), (1, 2, "B", 2003), (1, 3, "B", 2004)],
+        (0, 1, "B", 2004),
+        (0, 2, "a", 2004),
+        (1, 1, "B", 2001),
+        (1, 2, "B", 2003),
+        (1, 3, "B", 2004),
     ]
 
 
@@ -50,8 +54,11 @@ def test_a_range_page_may_span_series(spark):
     )
     pages = serving.timeseries_range(serving.check_paging(requests).valid, facts_of(spark))
     assert [row[:6] for row in rows(pages)] == [
-        *[(0, 4, 8, "AAA", "a", 2004), (0, 5, 8, "BBB", "B", 2003), (0, 6, 8, "BBB", "B", 2004)],
-        *[(1, 1, 2, "BBB", "B", 2001), (1, 2, 2, "BBB", "a", 2001)],
+        (0, 4, 8, "AAA", "a", 2004),
+        (0, 5, 8, "BBB", "B", 2003),
+        (0, 6, 8, "BBB", "B", 2004),
+        (1, 1, 2, "BBB", "B", 2001),
+        (1, 2, 2, "BBB", "a", 2001),
     ]
 
 
@@ -70,12 +77,18 @@ def test_an_empty_listing_page_still_has_its_total(spark):
         {"region": "north"},
         {"page": 0},
     )
-    listed = serving.listing(serving.check_paging(requests).valid, catalog, ["country_code"], ["region", "income_group"])
-    assert rows(listed) == [(0, 4, 4, "D"), (1, 1, 2, "A"), (1, 2, 2, "C"), (2, 1, 1, "B"), (3, 0, 1, None), (4, 0, 0, None)]
+    listed = serving.listing(
+        serving.check_paging(requests).valid, catalog, ["country_code"], ["region", "income_group"]
+    )
+    assert rows(listed) == [
+        (0, 4, 4, "D"), (1, 1, 2, "A"), (1, 2, 2, "C"), (2, 1, 1, "B"), (3, 0, 1, None), (4, 0, 0, None)
+    ]
 
 
 def test_positions_run_on_across_the_slices_of_a_hot_group(spark):
     group = F.when(F.col("id") < 600_000, "hot").otherwise("cold")
     numbered = with_position(spark.range(600_010).withColumn("kind", group).repartition(7), "kind", "id")
     assert len(numbered.inputFiles()) > 1
-    assert rows(numbered.groupBy("kind", F.col("position") - F.col("id")).count()) == [("cold", -599_999, 10), ("hot", 1, 600_000)]
+    assert rows(numbered.groupBy("kind", F.col("position") - F.col("id")).count()) == [
+        ("cold", -599_999, 10), ("hot", 1, 600_000)
+    ]

@@ -10,10 +10,8 @@ from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering
 from econlake.streaming.feeds import arriving_files, replay
 from econlake.streaming.jobs import Streams
-from tests.pages import page, record, saved, series_body
+from tests.builders import bronze_of, facts_of, indicators_of, log_of, page, record, saved, series_body
 from tests.support import at, catalogs_of, frame, rows, vector
-from tests.test_questions import facts_of, indicators_of, log_of
-from tests.test_warehouse import bronze_of
 
 
 @pytest.fixture
@@ -63,7 +61,9 @@ def test_a_revision_never_displaces_a_later_year(spark, lake, catalogs, deliver)
 
 
 def test_load_counts_take_late_rows_and_count_no_batch_twice(spark, lake, catalogs, deliver):
-    for observation in ({"ingested_at": at(9)}, {"ingested_at": at(1, 0, 59)}, {"source": " api", "country_code": None}):
+    for observation in (
+        {"ingested_at": at(9)}, {"ingested_at": at(1, 0, 59)}, {"source": " api", "country_code": None}
+    ):
         deliver(lambda feed: Streams(lake).monitor_loads(feed, catalogs), bronze_of(spark, observation))
     assert rows(lake.hourly_loads.read()) == [(at(1), "api", 2, 0, 1, 1, 0), (at(9), "api", 1, 0, 0, 0, 0)]
 
@@ -77,14 +77,18 @@ def test_a_copy_in_a_later_batch_is_not_counted_again(spark, lake, deliver):
 
 def test_no_chunk_of_an_older_edition_remains(spark, lake, deliver):
     reports = frame(spark, "doc_id string, txt_url string", [("1", "u"), ("2", "u")])
-    for download in [(at(1), 200, "a long edition"), (at(3), 200, "new"), (at(3), 200, "a late one"), (at(4), 503, "busy")]:
+    for download in [
+        (at(1), 200, "a long edition"), (at(3), 200, "new"), (at(3), 200, "a late one"), (at(4), 503, "busy")
+    ]:
         downloads = frame(spark, schemas.DOWNLOADS, [("u", *download)])
         deliver(lambda feed: Streams(lake).chunk_reports(feed, reports, Chunking(4, 0)), downloads)
     assert rows(lake.chunks.read(), "chunk_id", "text") == [("1_0000", "new"), ("2_0000", "new")]
 
 
 def test_an_invalid_write_is_set_aside_once(spark, lake, deliver):
-    for write in [(1, "t", "a", None, None, at(1)), (3, "t", "a", vector(3), None, at(3)), (2, "t", "a", vector(2), None, at(2))]:
+    for write in [
+        (1, "t", "a", None, None, at(1)), (3, "t", "a", vector(3), None, at(3)), (2, "t", "a", vector(2), None, at(2))
+    ]:
         deliver(Streams(lake).upsert_vectors, frame(spark, schemas.VECTOR_WRITES, [write]))
     assert rows(lake.vectors.read(), "write_id", "created_at") == [(3, at(2))]
     assert rows(lake.side_output("rejected_vector_writes").read(), "write_id") == [(1,)]
@@ -92,7 +96,9 @@ def test_an_invalid_write_is_set_aside_once(spark, lake, deliver):
 
 def test_no_question_gets_two_answers(spark, lake, deliver):
     def start(feed):
-        return Streams(lake).answer_questions(feed, indicators_of(spark), facts_of(spark, 1.0), Answering(CitingModel()))
+        return Streams(lake).answer_questions(
+            feed, indicators_of(spark), facts_of(spark, 1.0), Answering(CitingModel())
+        )
 
     deliver(start, log_of(spark, {"question": "GVO AAA"}))
     deliver(start, log_of(spark, {"question": "GVO AAA"}, {"question": "?"}))

@@ -19,7 +19,8 @@ def test_series_are_paged_to_the_end_and_failures_become_rows(spark, lake):
         address = urlsplit(url)
         asked = dict(parse_qsl(address.query))
         assert asked["date"] == "2000:2030"
-        status = {"LONG": 200, "BUSY": 429, "GONE": 404, "MUTE": None}[address.path.removeprefix("/v2/country/AAA/indicator/")]
+        code = address.path.removeprefix("/v2/country/AAA/indicator/")
+        status = {"LONG": 200, "BUSY": 429, "GONE": 404, "MUTE": None}[code]
         return status, json.dumps([{"pages": 20}, [{"date": 2000 + int(asked["page"])}]])
 
     catalogs = catalogs_of(spark, ["AAA", "BBB"], ["LONG", "BUSY", "GONE", "MUTE"])
@@ -36,7 +37,9 @@ def test_listings_stop_at_the_page_limit_and_each_text_is_downloaded_once(spark,
             return 200, f"The text at {url}"
         asked = dict(parse_qsl(urlsplit(url).query))
         assert (asked["topic"], asked["docdt"]) == ("Trade & Work", "[* TO 2021-03-04T23:59:59Z]")
-        documents = {"a": {"id": asked["os"], "txturl": f"https://reports.example/{asked['os']}.txt"}, "b": {"txturl": ""}}
+        documents = {
+            "a": {"id": asked["os"], "txturl": f"https://reports.example/{asked['os']}.txt"}, "b": {"txturl": ""}
+        }
         return 200, json.dumps({"total": 500, "documents": documents})
 
     scope = ReportScope(topic="Trade & Work", end_date=date(2021, 3, 4), max_pages=2)

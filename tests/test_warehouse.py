@@ -13,15 +13,10 @@ from econlake.plans import warehouse
 from econlake.plans.refresh import Refresh, StageFailed
 from econlake.retries import Retry
 from econlake.sources.serving_stores import JdbcStore, with_serving_types
-from tests.pages import page, record, saved, series_body
+from tests.builders import bronze_of, page, record, saved, series_body
 from tests.support import at, catalogs_of, frame, rows
 
 
-def bronze_of(spark, *observations: dict):
-    usual = dict(zip(schemas.OBSERVATIONS.names, ["AAA", "Aland", "GVO", "Output", 2020, 1.0, at(1), "api"]))
-    return frame(spark, schemas.OBSERVATIONS, [usual | observation for observation in observations])
-
-
 @pytest.fixture
 def catalogs(spark):
     return catalogs_of(spark, ["AAA"], ["GVO"])
@@ -31,7 +26,8 @@ class FailingStore:
     """A store that refuses the fact table a given number of times."""
 
     def __init__(self, store, failures: int):
-        self.store, self.failures, self.read, self.loaded = store, failures, store.read, []
+        self.store, self.failures, self.loaded = store, failures, []
+        self.create_schema, self.read = store.create_schema, store.read
 
     def replace(self, name, table):
         if name.startswith("fact") and self.failures:
@@ -44,7 +40,8 @@ class FailingStore:
 def test_silver_cleans_first_and_breaks_every_tie(spark):
     bronze = bronze_of(
         spark,
-        *[{"year": 1, "country_code": " aaa ", "value": 9.0}, {"year": 1, "value": None, "ingested_at": at(2)}],
+        {"year": 1, "country_code": " aaa ", "value": 9.0},
+        {"year": 1, "value": None, "ingested_at": at(2)},
         *[{"year": 2, "value": value} for value in (None, -1.0, 3.0)],
         *[{"year": 3, "source": source} for source in (" b", "a")],
         *[{"year": 4, "country_name": name} for name in (None, "Zed", " Yon")],
@@ -62,9 +59,12 @@ def test_silver_cleans_first_and_breaks_every_tie(spark):
 
 def test_the_star_keeps_catalogued_codes_and_calendar_years(spark, lake, catalogs):
     years = [{"year": year} for year in (1949, 1950, 2030, 2031)]
-    built = warehouse.build_gold(lake, bronze_of(spark, *years, {"country_code": "ZZZ"}, {"indicator_code": None}), catalogs)
+    built = warehouse.build_gold(
+        lake, bronze_of(spark, *years, {"country_code": "ZZZ"}, {"indicator_code": None}), catalogs
+    )
     assert rows(built.facts()) == [("AAA", "GVO", year, 1.0, "api") for year in (1950, 2030)]
-    assert rows(built.dim_dates.where("year IN (1999, 2000)"), "year", "date_key", "decade", "century", "period_end") == [
+    turn = built.dim_dates.where("year IN (1999, 2000)")
+    assert rows(turn, "year", "date_key", "decade", "century", "period_end") == [
         (1999, hashlib.md5(b"1999").hexdigest(), 1990, 20, date(1999, 12, 31)),
         (2000, hashlib.md5(b"2000").hexdigest(), 2000, 21, date(2000, 12, 31)),
     ]
@@ -73,6 +73,7 @@ def test_the_star_keeps_catalogued_codes_and_calendar_years(spark, lake, catalog
 def test_latest_means_the_greatest_year(spark, catalogs):
     bronze = bronze_of(spark, {"year": 2019, "ingested_at": at(9)}, {"year": 2023, "value": None}, {"year": 2031})
     assert rows(star.latest_facts(bronze, catalogs), "year", "value") == [(2023, None)]
+    assert rows(star.build(bronze, catalogs, at(1)).latest_values(), "year", "value") == [(2023, None)]
 
 
 def test_flags_are_read_leniently_but_not_guessed(spark):
@@ -121,7 +122,9 @@ def test_export_replaces_served_tables_but_skips_empty_ones(spark, lake, catalog
     store = lake.serving_store()
     if kind == "jdbc":
         # Derby ships with Spark and runs inside its process, with no server and no port.
-        spark.conf.set("spark.sql.catalog.served", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+        spark.conf.set(
+            "spark.sql.catalog.served", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+        )
         spark.conf.set("spark.sql.catalog.served.url", "jdbc:derby:memory:served;create=true")
         store = JdbcStore(spark, "served")
 
