@@ -224,7 +224,7 @@ def embed(run: Invocation) -> None:
     else:
         items = vector_table.chunk_items(run.table("bronze_chunks"))
     job = {"missing": vectors.embed_missing, "outdated": vectors.embed_outdated, "all": vectors.embed_items}
-    job[run.args.which](run.lake, items, run.embedding())
+    job[run.args.which](run.lake, items, run.embedding(), run.args.waves)
 
 
 def upsert_vectors(run: Invocation) -> None:
@@ -320,6 +320,7 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     embed: {
         "items": {"choices": ["indicators", "chunks"]},
         "--which": {"choices": ["missing", "outdated", "all"], "default": "missing"},
+        "--waves": {"type": int, "default": 1, "help": "commit in this many parts, so that a stop loses only one"},
         **MODEL,
     },
     upsert_vectors: {},

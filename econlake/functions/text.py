@@ -5,6 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from econlake import schemas
+from econlake.functions.batches import batch_function
 
 # Unicode white space and the separators U+001C to U+001F: the characters that Python's str.strip removes.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -57,7 +58,7 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
-@F.arrow_udf(schemas.STRING)
+@batch_function(schemas.STRING)
 def shortest_decimal(values: pa.Array) -> pa.Array:
     """Print a double with the fewest digits that identify it, and null as 'None'.
 

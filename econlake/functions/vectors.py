@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from econlake import schemas
+from econlake.functions.batches import batch_function
 
 DIMENSIONS = 768
 
@@ -28,7 +29,7 @@ def is_usable(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
     return is_well_formed(vector, dimensions) & ((F.array_max(vector) != 0) | (F.array_min(vector) != 0))
 
 
-@F.arrow_udf(schemas.BINARY)
+@batch_function(schemas.BINARY)
 def pack(vectors: pa.Array) -> pa.Array:
     """A well-formed vector as bytes, without loss: the size of a component, then the components.
 
@@ -40,7 +41,7 @@ def pack(vectors: pa.Array) -> pa.Array:
     return pa.array(map(bytes, packed), pa.binary())
 
 
-@F.arrow_udf(schemas.DOUBLE)
+@batch_function(schemas.DOUBLE)
 def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
     """The cosine of two well-formed vectors; 0 if either has no direction."""
     return pa.array(np.einsum("ij,ij->i", as_directions(left), as_directions(right)).clip(-1, 1))
@@ -89,7 +90,7 @@ def split_by(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
             yield column[int(rows[0])].as_py(), rows
 
 
-@F.arrow_udf(ArrayType(schemas.LONG))
+@batch_function(ArrayType(schemas.LONG))
 def _bearings(vectors: pa.Array) -> pa.Array:
     """Each direction's projections on four fixed axes, coarse enough to hide single-precision noise."""
     directions = as_directions(vectors)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake.operators.joins import narrowed_to
 from econlake.operators.star import decade
 from econlake.session import materialize
 
@@ -20,7 +21,8 @@ def country_matrix(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per indicator and year, with one cell for each of the given countries in code order."""
     header = countries.agg(F.sort_array(F.collect_list("country_code"))).scalar()
     return (
-        facts.join(countries, "country_code", "left_semi")
+        narrowed_to(facts, countries, "country_code")
+        .join(countries, "country_code", "left_semi")
         .groupBy("indicator_code", "year")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("country_code", "value"))).alias("values"),

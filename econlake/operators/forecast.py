@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from econlake import schemas
+from econlake.functions.batches import batch_function
 from econlake.functions.vectors import as_vectors
 from econlake.operators.silver import SERIES
 from econlake.session import materialize
@@ -112,7 +113,7 @@ def _fit(cases: DataFrame) -> list[list[float]]:
     return weights.round(6).tolist()
 
 
-@F.arrow_udf(_SUMMARY)
+@batch_function(_SUMMARY)
 def _summarize(years: pa.Array, values: pa.Array, target_years: pa.Array) -> pa.Array:
     """Each history's trend, its usual step, and how many steps from the trend its other estimates lie."""
     year, value = _padded(years), _padded(values)

@@ -24,7 +24,8 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> Da
     result is exact, and a sentence with a gram that occurs nowhere is compared with nothing.
 
     Grams multiply rows far beyond what Spark estimates. They are written out, so that it chooses
-    between broadcast and shuffle by their true size.
+    between broadcast and shuffle by their true size; the postings compress too well even for that,
+    and are never broadcast.
     """
     texts = indicators.select(
         "indicator_code", F.lower("indicator_name").alias("name"), F.lower("description").alias("description")
@@ -38,7 +39,7 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> Da
         .where(F.isnotnull("rarest.count"))
         .select("pattern", "rarest.gram", _wildcard_regex("pattern").alias("regex"))
     )
-    candidates = postings.join(anchors, "gram").repartition(task_count(postings), "indicator_code")
+    candidates = postings.join(anchors.hint("merge"), "gram").repartition(task_count(postings), "indicator_code")
     matches = candidates.join(texts, "indicator_code").where(_occurs_in("name") | _occurs_in("description"))
     return top_per_group(matches.select("pattern", "indicator_code"), ["pattern"], ["indicator_code"], limit)
 

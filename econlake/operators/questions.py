@@ -11,6 +11,7 @@ from econlake.operators.joins import splittable_join
 from econlake.operators.serving import facts_for
 from econlake.operators.star import Catalogs
 from econlake.operators.validation import Checked, validate
+from econlake.session import materialize
 
 SOCKET = "socket"
 DEFAULT_INDICATORS = 5
@@ -61,7 +62,8 @@ def match(questions: DataFrame, indicators: DataFrame) -> DataFrame:
     """Tag valid questions and add their `hits`, a ranked list of at most 20 indicators, found `via` text or code.
 
     The whole question is one substring pattern. Where it matches nothing, and not on the socket
-    channel, its first codes are tried as indicator codes.
+    channel, its first codes are tried as indicator codes. Every later step reads the result more
+    than once, so it is written out.
     """
     tagged = tag(questions)
     hit = F.struct("rank", "indicator_code", "indicator_name", "description")
@@ -78,11 +80,12 @@ def match(questions: DataFrame, indicators: DataFrame) -> DataFrame:
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(hit)).alias("by_code"))
     )
-    return splittable_join(tagged.join(by_code, "query_id", "left"), by_text, ["normalized"], "left").select(
+    matched = splittable_join(tagged.join(by_code, "query_id", "left"), by_text, ["normalized"], "left").select(
         *tagged.columns,
         F.coalesce("by_text", "by_code", F.array()).alias("hits"),
         F.when(F.isnotnull("by_text"), "text").otherwise("code").alias("via"),
     )
+    return materialize(matched, "matches")
 
 
 def listed_indicators(matched: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def search_evidence(searches: DataFrame, hits: DataFrame, facts: DataFrame, cata
     )
     best = hits.where(F.col("rank") <= BREADTH).select("query_id", F.col("rank").alias("hit_rank"), "indicator_code")
     return (
-        facts_for(named.join(best, "query_id"), facts)
+        facts_for(materialize(named.join(best, "query_id"), "wanted-series"), facts)
         .join(catalogs.countries, "country_code")
         .join(catalogs.indicators, "indicator_code")
         .select(

@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from econlake.operators.joins import splittable_join
+from econlake.operators.joins import narrowed_to, splittable_join
 from econlake.operators.ranking import with_position
 from econlake.operators.silver import FIGURE, SERIES
 from econlake.operators.validation import Checked, validate
@@ -84,7 +84,8 @@ def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:
 def facts_for(wanted: DataFrame, facts: DataFrame) -> DataFrame:
     """Join rows that name a series to its facts in their `years`; a null or empty list means all years."""
     all_years = F.isnull("years") | (F.size("years") == 0)
-    return wanted.join(facts, list(SERIES)).where(all_years | F.array_contains("years", F.col("year"))).drop("years")
+    joined = wanted.join(narrowed_to(facts, wanted, "indicator_code"), list(SERIES))
+    return joined.where(all_years | F.array_contains("years", F.col("year"))).drop("years")
 
 
 def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
@@ -93,13 +94,6 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
     A request for all countries may match thousands of times more facts than its page holds. So
     matches are counted per series, and only the series that reach into the page are unpacked.
     """
-    points = F.sort_array(F.collect_list(F.struct("year", "value", "source")))
-    series = facts.groupBy(*SERIES).agg(points.alias("points"))
-    offered = series.select(
-        *SERIES,
-        F.col("points.year").alias("years"),
-        F.explode(F.array_distinct(F.array("country_code", F.lit(ALL_COUNTRIES)))).alias("code"),
-    )
     wanted = requests.select(
         "request_id",
         "code",
@@ -109,6 +103,13 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
         _skipped().alias("skipped"),
         "page_size",
     )
+    points = F.sort_array(F.collect_list(F.struct("year", "value", "source")))
+    series = narrowed_to(facts, wanted, "indicator_code").groupBy(*SERIES).agg(points.alias("points"))
+    offered = series.select(
+        *SERIES,
+        F.col("points.year").alias("years"),
+        F.explode(F.array_distinct(F.array("country_code", F.lit(ALL_COUNTRIES)))).alias("code"),
+    )
     too_early = F.size(F.filter("years", lambda year: year < F.col("start_year")))
     too_late = F.size(F.filter("years", lambda year: year > F.col("end_year")))
     in_order = Window.partitionBy("request_id").orderBy(*SERIES)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from econlake.functions.text import clean_code
 from econlake.operators.joins import null_safe_join
 from econlake.operators.ranking import first_per_group
+from econlake.session import materialize
 
 SERIES = ("country_code", "indicator_code")
 FIGURE = (*SERIES, "year")
@@ -34,15 +35,20 @@ def observations(bronze: DataFrame) -> DataFrame:
     return newest_per_figure(clean(bronze))
 
 
-def changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The Silver rows `after` a merge, each with its `action`: 'inserted', 'revised' or 'unchanged'."""
-    stored = before.select(*FIGURE, F.col("value").alias("stored_value"), F.lit(True).alias("stored"))
+def changes(before: DataFrame, after: DataFrame, batch: DataFrame) -> DataFrame:
+    """The Silver rows `after` a batch was merged, each with its `action`: 'inserted', 'revised' or 'unchanged'.
+
+    Only the batch's figures are compared, so a small batch shuffles neither state of the table.
+    """
+    touched = batch.select(*FIGURE, F.lit(True).alias("touched"))
+    stored = null_safe_join(before, touched, FIGURE, "left_semi").select(*FIGURE, F.struct("value").alias("stored"))
     action = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.equal_null("value", "stored_value"), "unchanged")
-        .otherwise("revised")
+        F.when(F.col("touched") & F.isnull("stored"), "inserted")
+        .when(F.col("touched") & ~F.equal_null("value", "stored.value"), "revised")
+        .otherwise("unchanged")
     )
-    return null_safe_join(after, stored, FIGURE, "left").select(*after.columns, action.alias("action"))
+    former = materialize(null_safe_join(touched, stored, FIGURE, "left"), "former-values")
+    return null_safe_join(after, former, FIGURE, "left").select(*after.columns, action.alias("action"))
 
 
 def _precedence(cleaned: DataFrame) -> list[Column]:

@@ -29,7 +29,7 @@ def answer_questions(
     )
     matched, _ = run_together(
         lake.spark,
-        lambda: materialize(questions.match(valid, indicators), "matches"),
+        lambda: questions.match(valid, indicators),
         lambda: lake.side_output("invalid_questions").append(invalid, label),
     )
     prompts = questions.with_prompt(matched, facts).select("query_id", "asked_at", "evidence_rows", "prompt", "citable")

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,35 +18,25 @@ from econlake.sources.tables import write_together
 log = logging.getLogger(__name__)
 
 
-def embed_missing(lake: Lake, items: DataFrame, embedding: Embedding) -> DataFrame:
+def embed_missing(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
     """Embed the items that have no vector yet, and return them. A second run finds nothing to do."""
-    return embed_items(lake, vector_table.pending(items, lake.vectors.read()), embedding)
+    return embed_items(lake, vector_table.pending(items, lake.vectors.read()), embedding, waves)
 
 
-def embed_outdated(lake: Lake, items: DataFrame, embedding: Embedding) -> DataFrame:
+def embed_outdated(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
     """Embed again the items whose vector came from another model, and return them."""
-    return embed_items(lake, vector_table.outdated(items, lake.vectors.read(), embedding.model.name), embedding)
+    return embed_items(lake, vector_table.outdated(items, lake.vectors.read(), embedding.model.name), embedding, waves)
 
 
-def embed_items(lake: Lake, items: DataFrame, embedding: Embedding) -> DataFrame:
+def embed_items(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
     """Embed each item's `model_input`, upsert the vectors, and return the items that succeeded.
 
-    The others go to `embedding_failures` and keep what they had, so the next run tries them again.
+    The others join `embedding_failures` and keep what they had, so the next run tries them again.
+    A long job can commit in several `waves`, so that a stop loses the model calls of only one.
     """
-    results = materialize(embedding.apply(items, "model_input", DOCUMENT_MODE), "embeddings")
-    embedded = results.where(F.isnull("error")).drop("error")
-    writes = embedded.withColumns(
-        {
-            "metadata": F.to_json(F.struct(F.lit(embedding.model.name).alias("source"))),
-            "produced_at": F.lit(datetime.now(timezone.utc)),
-            "write_id": F.lit(None).cast("long"),
-        }
-    )
-    failures = results.where(F.isnotnull("error")).select(*KEY, "error")
-    lake.vectors.append(vector_table.from_writes(writes))
-    lake.side_output("embedding_failures").replace(failures)
-    log.info("wrote %d vectors from %s", embedded.count(), embedding.model.name)
-    return embedded
+    wave = F.pmod(F.xxhash64(*KEY), waves)
+    parts = [items.where(wave == number) for number in range(waves)] if waves > 1 else [items]
+    return reduce(DataFrame.unionByName, [_embed_wave(lake, part, embedding) for part in parts])
 
 
 def embed_questions(lake: Lake, questions: DataFrame, embedding: Embedding) -> DataFrame:
@@ -67,7 +58,8 @@ def upsert(lake: Lake, writes: DataFrame, label: str | None = None) -> DataFrame
     """Merge fresh vectors into the table and return the valid writes; the others join `rejected_vector_writes`."""
     valid, rejected = vector_table.check_writes(writes)
     merged = vector_table.merge(vector_table.from_writes(valid))
-    write_together([(lake.vectors, merged), (lake.side_output("rejected_vector_writes"), rejected)], True, label)
+    outputs = [(lake.vectors, merged), (lake.side_output("rejected_vector_writes"), rejected)]
+    write_together(outputs, append=True, label=label)
     return valid
 
 
@@ -77,3 +69,23 @@ def prune_orphans(lake: Lake, indicators: DataFrame, chunks: DataFrame) -> DataF
     lake.vectors.replace(before.join(vector_table.orphans(before, indicators, chunks), KEY, "left_anti"))
     kept = lake.vectors.read().select(*KEY, F.lit(False).alias("removed"))
     return before.select(*KEY, "created_at").join(kept, KEY, "left").fillna({"removed": True})
+
+
+def _embed_wave(lake: Lake, items: DataFrame, embedding: Embedding) -> DataFrame:
+    results = materialize(embedding.apply(items, "model_input", DOCUMENT_MODE), "embeddings")
+    stamped = results.withColumns(
+        {
+            "metadata": F.to_json(F.struct(F.lit(embedding.model.name).alias("source"))),
+            "produced_at": F.lit(datetime.now(timezone.utc)),
+            "write_id": F.lit(None).cast("long"),
+        }
+    )
+    succeeded = F.isnull("error")
+    outputs = [
+        (lake.vectors, vector_table.from_writes(stamped.where(succeeded))),
+        (lake.side_output("embedding_failures"), stamped.where(~succeeded).select(*KEY, "produced_at", "error")),
+    ]
+    write_together(outputs, append=True)
+    embedded = results.where(succeeded).drop("error")
+    log.info("wrote %d vectors from %s", embedded.count(), embedding.model.name)
+    return embedded

@@ -13,7 +13,7 @@ from econlake.operators import quality, silver, star
 from econlake.operators.star import Catalogs, Star
 from econlake.plans.ingestion import SeriesScope, ingest_indicators
 from econlake.plans.lake import Lake
-from econlake.session import no_rows, run_together
+from econlake.session import materialize, no_rows, run_together
 from econlake.sources.serving_stores import ServingStore, with_serving_types
 from econlake.sources.tables import write_together
 
@@ -103,9 +103,10 @@ def merge_fetch(
     Only the batch is written. Merging it again changes nothing, and with the same `label` writes nothing.
     """
     before = lake.silver.read()
-    batch = ingest_indicators(lake, saved_pages, catalogs, scope, append=True, label=label)
-    lake.silver.append(silver.observations(batch), label)
-    return silver.changes(before, lake.silver.read())
+    landed = ingest_indicators(lake, saved_pages, catalogs, scope, append=True, label=label)
+    batch = materialize(silver.observations(landed), "silver-batch")
+    lake.silver.append(batch, label)
+    return silver.changes(before, lake.silver.read(), batch)
 
 
 def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:

@@ -6,7 +6,6 @@ from econlake.operators import citations, questions, search
 from econlake.plans import answers
 from econlake.plans.lake import Lake
 from econlake.queries.common import OFFLINE_ANSWERING, read_facts
-from econlake.session import materialize
 from econlake.sources.inputs import read_catalogs, read_input
 
 
@@ -40,8 +39,7 @@ def hybrid_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid question's indicators and series as one Markdown text for the model."""
-    matched = materialize(_matched(spark, data_dir), "matches")
-    return questions.with_prompt(matched, read_facts(spark, data_dir)).select("query_id", "context")
+    return questions.with_prompt(_matched(spark, data_dir), read_facts(spark, data_dir)).select("query_id", "context")
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from econlake import schemas
+from econlake.functions.batches import batch_function
 from econlake.session import no_rows
 from econlake.sources import files
 
@@ -44,7 +45,7 @@ def scan_tree(spark: SparkSession, root: str, schema: StructType) -> TreeScan:
     return TreeScan(rows, listed.select(_LISTING.names).join(readable, "path", "left_anti"))
 
 
-@F.arrow_udf(schemas.BOOLEAN)
+@batch_function(schemas.BOOLEAN)
 def _holds_no_rows(contents: pa.Array) -> pa.Array:
     """Whether a file is sound Parquet that is merely empty."""
 

@@ -64,6 +64,13 @@ def test_the_next_run_embeds_only_what_failed(spark, lake):
     ]
 
 
+def test_waves_embed_every_item_once(spark, lake):
+    items = items_of(spark, *"ABCDEFGH")
+    assert rows(vectors.embed_missing(lake, items, moody_embedding(), waves=3), "ref_id") == rows(items, "ref_id")
+    assert rows(lake.vectors.read(), "ref_id") == rows(items, "ref_id")
+    assert len(lake.vectors.folders()) == 3
+
+
 def test_outdated_vectors_are_replaced_in_place(spark, lake):
     metadata = {
         "NEW": '{"source": "moody"}', "NULL": None, "CUT": '{"source": "moody"', "LIST": '[{"source": "moody"}]'

@@ -63,6 +63,11 @@ def test_facts_are_filtered_at_the_scan_and_deduplicated_before_the_shuffle(spar
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_few_wanted_codes_are_filtered_before_the_deduplication(spark):
+    plan = physical_plan(serving.timeseries(spark, data_dir("sf0.001")))
+    assert re.search(r"Filter .*upper\(trim\(indicator_code#\d+, None\)\) IN.*\n.*FileScan", plan)
+
+
 def test_each_text_is_cut_once(spark):
     assert physical_plan(corpus.chunk_documents(spark, data_dir("sf0.001"))).count("ArrowEvalPython") == 1
 
