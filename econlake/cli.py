@@ -10,7 +10,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +60,7 @@ LISTINGS = COUNTRIES | {
     "--end-date": {"type": date.fromisoformat},
     "--max-pages": {"type": int, "help": "pages to read of each listing (default: all)"},
 }
+SAVED = {"--fetched-since": {"type": date.fromisoformat, "help": "ignore responses saved before this UTC day"}}
 CHUNKING = {
     "--chunk-size": {"type": int, "default": Chunking.size},
     "--overlap": {"type": int, "default": Chunking.overlap},
@@ -83,16 +84,18 @@ class Invocation:
     lake: Lake
     args: argparse.Namespace
 
-    def has_input(self, name: str) -> bool:
-        return bool(self.args.inputs) and files.exists(self.lake.spark, input_path(self.args.inputs, name))
-
     def table(self, name: str) -> DataFrame:
-        if self.has_input(name):
-            return read_input(self.lake.spark, self.args.inputs, name)
-        stored = self.lake.input_table(name)
-        if stored is None or not stored.exists():
+        spark, inputs = self.lake.spark, self.args.inputs
+        if inputs and files.exists(spark, input_path(inputs, name)):
+            return read_input(spark, inputs, name)
+        stored = self.lake.read_input(name)
+        if stored is None:
             raise FileNotFoundError(f"neither the lake nor the --inputs folder holds {name}")
-        return stored.read()
+        return stored
+
+    def saved_pages(self) -> DataFrame:
+        pages, since = self.table("source_pages"), self.args.fetched_since
+        return pages.where(pages["fetched_at"] >= datetime.combine(since, time(), timezone.utc)) if since else pages
 
     def catalogs(self) -> Catalogs:
         return Catalogs(self.table("country_catalog"), self.table("indicator_catalog"))
@@ -143,7 +146,7 @@ def import_vectors(run: Invocation) -> None:
 
 def fetch_series(run: Invocation) -> None:
     """Fetch series pages from the live API and save the responses."""
-    ingestion.fetch_series(run.lake, run.args.url, run.catalogs(), run.series_scope())
+    ingestion.fetch_series(run.lake, run.args.url, run.catalogs(), run.series_scope(), failed_only=run.args.failed_only)
 
 
 def fetch_reports(run: Invocation) -> None:
@@ -154,13 +157,13 @@ def fetch_reports(run: Invocation) -> None:
 def ingest_indicators(run: Invocation) -> None:
     """Land saved series responses as Bronze observations."""
     ingestion.ingest_indicators(
-        run.lake, run.table("source_pages"), run.catalogs(), run.series_scope(), run.args.append
+        run.lake, run.saved_pages(), run.catalogs(), run.series_scope(), run.args.append
     )
 
 
 def ingest_reports(run: Invocation) -> None:
     """Land saved report listings as Bronze report metadata."""
-    ingestion.ingest_reports(run.lake, run.table("source_pages"), run.table("country_catalog"), run.report_scope())
+    ingestion.ingest_reports(run.lake, run.saved_pages(), run.table("country_catalog"), run.report_scope())
 
 
 def ingest_texts(run: Invocation) -> None:
@@ -173,7 +176,7 @@ def merge_fetch(run: Invocation) -> None:
     """Append saved series responses to Bronze and merge them into stored Silver."""
     if not run.lake.silver.exists():
         run.lake.silver.replace(silver.observations(run.table("bronze_observations")))
-    warehouse.merge_fetch(run.lake, run.table("source_pages"), run.catalogs(), run.series_scope())
+    warehouse.merge_fetch(run.lake, run.saved_pages(), run.catalogs(), run.series_scope())
 
 
 def build(run: Invocation) -> None:
@@ -203,7 +206,7 @@ def refresh(run: Invocation) -> bool:
     """Ingest, model, test, export and embed."""
     run_id = run.args.run_id or uuid.uuid4().hex
     log.info("pass --run-id %s to take this run up again if it stops", run_id)
-    saved = run.table("source_pages")
+    saved = run.saved_pages()
     job = Refresh(run.lake, run.store(), saved, run.catalogs(), run.embedding(), run.series_scope(), run_id)
     passed = job.run(run.args.stop_before)
     if not run.args.stop_before:
@@ -213,18 +216,17 @@ def refresh(run: Invocation) -> bool:
 
 def index_corpus(run: Invocation) -> None:
     """Land, chunk and embed the listed reports."""
-    saved, countries, downloads = map(run.table, ("source_pages", "country_catalog", "report_texts"))
+    saved, countries, downloads = run.saved_pages(), run.table("country_catalog"), run.table("report_texts")
     index_reports(run.lake, saved, countries, downloads, run.embedding(), run.report_scope(), run.chunking())
 
 
 def embed(run: Invocation) -> None:
-    """Embed the indicators or chunks whose vectors are missing or outdated, or all of them."""
+    """Embed the indicators or chunks whose vector is missing, from another model or from another text."""
     if run.args.items == "indicators":
         items = vector_table.indicator_items(run.table("indicator_catalog"))
     else:
         items = vector_table.chunk_items(run.table("bronze_chunks"))
-    job = {"missing": vectors.embed_missing, "outdated": vectors.embed_outdated, "all": vectors.embed_items}
-    job[run.args.which](run.lake, items, run.embedding(), run.args.waves)
+    EMBEDDING_JOBS[run.args.which](run.lake, items, run.embedding(), run.args.waves)
 
 
 def upsert_vectors(run: Invocation) -> None:
@@ -239,7 +241,8 @@ def prune_vectors(run: Invocation) -> None:
 
 def build_index(run: Invocation) -> None:
     """Rebuild the index for approximate search from the vector table."""
-    StoredIndex(run.lake, "vectors").build(run.table("vector_store").where(is_usable("embedding")))
+    usable = run.table("vector_store").where(is_usable("embedding"))
+    StoredIndex(run.lake, "vectors").build(usable, tune_for=[vector_table.INDICATOR, vector_table.CHUNK])
 
 
 def serve(run: Invocation) -> None:
@@ -283,6 +286,13 @@ def query(run: Invocation) -> None:
     result.read().show()
 
 
+EMBEDDING_JOBS = {
+    "missing": vectors.embed_missing,
+    "outdated": vectors.embed_outdated,
+    "changed": vectors.embed_changed,
+    "all": vectors.embed_items,
+}
+
 STREAMS = {
     "indicators": ("source_pages", lambda jobs, feed, run: jobs.ingest_indicators(feed, run.catalogs())),
     "silver": ("bronze_observations", lambda jobs, feed, run: jobs.upsert_silver(feed)),
@@ -305,21 +315,21 @@ STREAMS = {
 COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     load_catalogs: {"countries_csv": {}, "indicators_csv": {}},
     import_vectors: {},
-    fetch_series: UPSTREAM | SERIES,
+    fetch_series: UPSTREAM | SERIES | {"--failed-only": {"action": "store_true", "help": "repeat failed fetches only"}},
     fetch_reports: UPSTREAM | LISTINGS,
-    ingest_indicators: SERIES | {"--append": {"action": "store_true", "help": "add to Bronze instead of replacing it"}},
-    ingest_reports: LISTINGS,
+    ingest_indicators: SAVED | SERIES | {"--append": {"action": "store_true", "help": "add to Bronze"}},
+    ingest_reports: SAVED | LISTINGS,
     ingest_texts: CHUNKING,
-    merge_fetch: SERIES,
+    merge_fetch: SAVED | SERIES,
     build: {},
     check: {},
     export: SERVING,
     publish: SERVING,
-    refresh: SERIES | SERVING | MODEL | RESUMING,
-    index_corpus: LISTINGS | CHUNKING | MODEL,
+    refresh: SAVED | SERIES | SERVING | MODEL | RESUMING,
+    index_corpus: SAVED | LISTINGS | CHUNKING | MODEL,
     embed: {
         "items": {"choices": ["indicators", "chunks"]},
-        "--which": {"choices": ["missing", "outdated", "all"], "default": "missing"},
+        "--which": {"choices": list(EMBEDDING_JOBS), "default": "missing"},
         "--waves": {"type": int, "default": 1, "help": "commit in this many parts, so that a stop loses only one"},
         **MODEL,
     },

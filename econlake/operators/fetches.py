@@ -37,10 +37,7 @@ def request_grid(catalogs: Catalogs, bronze: DataFrame | None = None) -> DataFra
     slots = catalogs.indicators.select(
         "indicator_code", F.explode(F.sequence(F.lit(0), F.lit(list_count - 1))).alias("list")
     )
-    columns = [
-        *silver.SERIES,
-        F.concat(F.lit("/country/"), "country_code", F.lit("/indicator/"), "indicator_code").alias("path"),
-    ]
+    columns = [*silver.SERIES, _series_path()]
     if bronze is not None:
         loads = (
             silver.clean(bronze)
@@ -56,6 +53,18 @@ def request_grid(catalogs: Catalogs, bronze: DataFrame | None = None) -> DataFra
     return grid.withColumn("country_code", F.explode("countries")).select(columns)
 
 
+def refetch_plan(saved: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """One request per catalog series whose most recent fetch was voided, with the `reason` and when it was tried."""
+    tried = (
+        saved.where(F.col("endpoint") == SERIES_ENDPOINT)
+        .groupBy(*silver.SERIES, "fetch_id")
+        .agg(F.max("fetched_at").alias("tried_at"))
+    )
+    latest = catalogs.keep_known(first_per_group(tried, silver.SERIES, [F.desc("tried_at"), F.desc("fetch_id")]))
+    voided = latest.join(follow_paging(series_pages(saved, catalogs)).rejected, "fetch_id")
+    return voided.select(*silver.SERIES, _series_path(), "fetch_id", "reason", "failed_page", "tried_at")
+
+
 def series_pages(saved: DataFrame, catalogs: Catalogs | None = None) -> DataFrame:
     """Inspect the saved series responses, if `catalogs` are given only those for catalogued codes.
 
@@ -157,6 +166,10 @@ def listing_entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def _series_path() -> Column:
+    return F.concat(F.lit("/country/"), "country_code", F.lit("/indicator/"), "indicator_code").alias("path")
+
+
 def _inspect(pages: DataFrame, well_formed: Column, announced: Column, item_count: Column) -> DataFrame:
     fault = first_broken(no_response=F.isnotnull("status"), http_error=F.col("status") == 200, bad_format=well_formed)
     return pages.withColumns({"fault": fault, "announced": announced}).select(

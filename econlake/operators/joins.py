@@ -29,7 +29,7 @@ def splittable_join(rows: DataFrame, grouped: DataFrame, key: Sequence[str], how
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Ahead of an inner join, filter `rows` by the values that `wanted` has in a column, if those are few.
+    """Ahead of an inner or semi join, filter `rows` by the values that `wanted` has in a column, if those are few.
 
     Spark moves such a filter down to the scan, past the deduplication that a join has to wait for.
     """

@@ -51,7 +51,8 @@ def candidates(
     queries are sent to the corpus where it lies. Beyond that, both sides are shuffled into tiles.
     """
     if "cell" not in corpus.columns:
-        queries, corpus = queries.withColumn("cells", F.array(F.lit(0))), corpus.withColumn("cell", F.lit(0))
+        only_cell = F.array(F.lit(0))
+        queries, corpus = queries.withColumn("cells", only_cell), corpus.withColumn("cell", F.explode(only_cell))
     queries = queries.select("query_id", "k", "embedding", "cells")
     schema = (
         StructType()
@@ -92,7 +93,7 @@ def _tiled(queries: DataFrame, corpus: DataFrame, schema: StructType, tile_rows:
     def into_tiles(rows: DataFrame, own: str, other: str, payload: list[str]) -> GroupedData:
         identity = [name for name in rows.columns if name != "embedding"]
         placed = (
-            rows.join(layout.toDF(*layout.columns), "cell")
+            rows.join(layout, "cell")
             .withColumn(own, F.pmod(F.hash(*identity), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         )

@@ -57,8 +57,8 @@ def search(
     return neighbors.nearest(probing, _corpus(own), max_k, broadcast_limit)
 
 
-def probes_for_recall(index: VectorIndex, ref_type: str, k: int, recall: float = 0.98, trials: int = 128) -> int:
-    """How many cells must be probed to find the share `recall` of a vector's `k` true neighbours.
+def probes_for_recall(index: VectorIndex, ref_type: str, k: int, target: float = 0.98, trials: int = 128) -> int:
+    """How many cells must be probed to find the share `target` of a vector's `k` true neighbours.
 
     Measured on about `trials` members searched exactly, so it holds for data that clusters badly, too.
     """
@@ -71,7 +71,7 @@ def probes_for_recall(index: VectorIndex, ref_type: str, k: int, recall: float =
     probing = materialize(_probe(own, ref_type, queries, cells), "trials")
     truth = neighbors.nearest(probing, _corpus(own).drop("cell"), k + 1).where("item_id != query_id")
     depths = truth.join(_corpus(own).drop("embedding"), "item_id").join(probing, "query_id")
-    return depths.agg(F.percentile_approx(F.array_position("cells", F.col("cell")), recall)).first()[0] or 1
+    return depths.agg(F.percentile_approx(F.array_position("cells", F.col("cell")), target)).first()[0] or 1
 
 
 def recall(found: DataFrame, exact: DataFrame) -> DataFrame:

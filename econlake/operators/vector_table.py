@@ -67,12 +67,24 @@ def outdated(items: DataFrame, vectors: DataFrame, model_name: str) -> DataFrame
     return items.join(vectors.where(~model_of("metadata").eqNullSafe(model_name)), KEY, "left_semi")
 
 
+def changed(items: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The items whose stored vector is known to come from another text, such as a report's earlier edition."""
+    embedded = json.parse_whole("metadata", "struct<input_md5:string>")["input_md5"].alias("embedded")
+    compared = items.join(vectors.select(*KEY, embedded), KEY)
+    return compared.where(F.md5("model_input") != F.col("embedded")).drop("embedded")
+
+
 def orphans(vectors: DataFrame, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
     """The keys of indicator and chunk vectors whose item is gone. Other types are never orphans."""
     items = indicators.select(F.lit(INDICATOR), "indicator_code").union(chunks.select(F.lit(CHUNK), "chunk_id"))
     return vectors.select(KEY).where(F.col("ref_type").isin(INDICATOR, CHUNK)).join(items.toDF(*KEY), KEY, "left_anti")
 
 
+def metadata_for(model_name: str) -> Column:
+    """The metadata of an item's new vector: the model that made it, and a hash of the text it was given."""
+    return F.to_json(F.struct(F.lit(model_name).alias("source"), F.md5("model_input").alias("input_md5")))
+
+
 def model_of(metadata: str) -> Column:
     """The model that a vector's metadata names; null if the metadata is missing or broken."""
     return json.parse_whole(metadata, "struct<source:string>")["source"]

@@ -1,8 +1,11 @@
 """Stored vector indexes, built once and searched many times."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from econlake import schemas
 from econlake.operators import vector_index
@@ -14,30 +17,44 @@ from econlake.sources.tables import Table, write_together
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """A named index in the lake, with one folder per type and cell so that a search reads only what it probes."""
+    """A named index in the lake, with one folder per type and cell so that a search reads only what it probes.
+
+    Centres and members make sense only together, so each build has tables of its own, and a one-row
+    table names the build that is current.
+    """
 
     lake: Lake
     name: str
 
-    def build(self, vectors: DataFrame) -> VectorIndex:
-        """Replace the index with one over the given usable vectors, and return it as stored."""
-        built = vector_index.build(vectors)
-        members = built.members.hint("rebalance", "ref_type", "cell")
-        write_together([(self._centres(), built.centres), (self._members(), members)])
-        return self.read()
-
-    def read(self) -> VectorIndex:
-        """The index as last built."""
-        return VectorIndex(self._centres().read(), self._members().read())
+    def build(self, vectors: DataFrame, tune_for: Sequence[str] = ()) -> VectorIndex:
+        """Replace the index with one over the given usable vectors, and return it as stored.
+
+        For each type in `tune_for`, also measure how many cells a search should probe by default.
+        """
+        build, built = uuid4().hex, vector_index.build(vectors)
+        centres, members = self._tables(build)
+        write_together([(centres, built.centres), (members, built.members.hint("rebalance", "ref_type", "cell"))])
+        stored = VectorIndex(centres.read(), members.read())
+        probes = [vector_index.probes_for_recall(stored, ref_type, MAX_HITS) for ref_type in tune_for]
+        defaults = F.map_from_arrays(F.lit(list(tune_for)), F.lit(probes)).cast("map<string,int>")
+        one_row = self.lake.spark.range(1, numPartitions=1)
+        self._current().replace(one_row.select(F.lit(build).alias("build"), defaults.alias("probes")))
+        return stored
 
     def search(self, ref_type: str, searches: DataFrame, probes: int | None = None) -> DataFrame:
-        """Answer valid searches from their `probes` nearest cells; by default, from as many as a high recall needs."""
-        index = self.read()
-        probes = probes or vector_index.probes_for_recall(index, ref_type, MAX_HITS)
-        return vector_index.search(index, ref_type, as_queries(searches), MAX_HITS, probes)
-
-    def _centres(self) -> Table:
-        return self.lake.table(f"indexes/{self.name}/centres", schemas.INDEX_CENTRES)
-
-    def _members(self) -> Table:
-        return self.lake.table(f"indexes/{self.name}/members", schemas.INDEX_MEMBERS, partition_by=("ref_type", "cell"))
+        """Answer valid searches from their `probes` nearest cells; by default, as many as the build was tuned to."""
+        current = self._current().read().first()
+        if not (probes or ref_type in current.probes):
+            raise ValueError(f"the index was not tuned for {ref_type}, so give the number of probes")
+        index = VectorIndex(*(table.read() for table in self._tables(current.build)))
+        return vector_index.search(index, ref_type, as_queries(searches), MAX_HITS, probes or current.probes[ref_type])
+
+    def _current(self) -> Table:
+        return self.lake.table(f"indexes/{self.name}/current")
+
+    def _tables(self, build: str) -> tuple[Table, Table]:
+        folder = f"indexes/{self.name}/{build}"
+        return (
+            self.lake.table(f"{folder}/centres", schemas.INDEX_CENTRES),
+            self.lake.table(f"{folder}/members", schemas.INDEX_MEMBERS, partition_by=("ref_type", "cell")),
+        )

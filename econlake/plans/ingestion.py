@@ -51,11 +51,17 @@ def load_catalogs(lake: Lake, countries_csv: str, indicators_csv: str) -> Catalo
 
 
 def fetch_series(
-    lake: Lake, base_url: str, catalogs: Catalogs, scope: SeriesScope = SeriesScope(), fetcher: Fetcher = Fetcher()
+    lake: Lake,
+    base_url: str,
+    catalogs: Catalogs,
+    scope: SeriesScope = SeriesScope(),
+    fetcher: Fetcher = Fetcher(),
+    failed_only: bool = False,
 ) -> DataFrame:
-    """Fetch the series in scope from the live API, save the responses and return them."""
+    """Fetch the series in scope, or just those whose last fetch failed; save the responses and return them."""
     wanted = catalogs.limited_to(scope.countries, scope.indicators)
-    pages = fetcher.series(base_url, wanted, scope.start_year, scope.end_year)
+    requests = fetches.refetch_plan(lake.saved_pages.read(), wanted) if failed_only else fetches.request_grid(wanted)
+    pages = fetcher.series(base_url, requests, scope.start_year, scope.end_year)
     lake.saved_pages.append(pages)
     return pages
 

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from econlake import schemas
@@ -74,9 +75,16 @@ class Lake:
         """The table in the given sub-folder."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
-    def input_table(self, name: str) -> Table | None:
-        """The lake's own counterpart of an input table, if it keeps one."""
-        return {
+    def streamed_observations(self) -> DataFrame:
+        """The observations that the ingestion stream has released, each with its place in its fetch."""
+        released = self.streamed_records.read().where(F.isnotnull("page") & F.isnull("reason"))
+        return released.select("fetch_id", "page", "record_index", *schemas.OBSERVATIONS.names)
+
+    def read_input(self, name: str) -> DataFrame | None:
+        """The lake's own counterpart of an input table, if it has one. Bronze includes what was streamed in."""
+        if name == "bronze_observations" and self.streamed_records.exists():
+            return self.observations.read().union(self.streamed_observations().select(schemas.OBSERVATIONS.names))
+        table = {
             "country_catalog": self.countries,
             "indicator_catalog": self.indicators,
             "source_pages": self.saved_pages,
@@ -86,6 +94,7 @@ class Lake:
             "bronze_chunks": self.chunks,
             "vector_store": self.vectors,
         }.get(name)
+        return table.read() if table and table.exists() else None
 
     def side_output(self, name: str) -> Table:
         """A table of what a job set aside or measured: rejected rows, failures, test reports."""

@@ -28,6 +28,11 @@ def embed_outdated(lake: Lake, items: DataFrame, embedding: Embedding, waves: in
     return embed_items(lake, vector_table.outdated(items, lake.vectors.read(), embedding.model.name), embedding, waves)
 
 
+def embed_changed(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
+    """Embed again the items whose text has changed since their vector was made, and return them."""
+    return embed_items(lake, vector_table.changed(items, lake.vectors.read()), embedding, waves)
+
+
 def embed_items(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
     """Embed each item's `model_input`, upsert the vectors, and return the items that succeeded.
 
@@ -75,7 +80,7 @@ def _embed_wave(lake: Lake, items: DataFrame, embedding: Embedding) -> DataFrame
     results = materialize(embedding.apply(items, "model_input", DOCUMENT_MODE), "embeddings")
     stamped = results.withColumns(
         {
-            "metadata": F.to_json(F.struct(F.lit(embedding.model.name).alias("source"))),
+            "metadata": vector_table.metadata_for(embedding.model.name),
             "produced_at": F.lit(datetime.now(timezone.utc)),
             "write_id": F.lit(None).cast("long"),
         }

@@ -26,6 +26,11 @@ def report_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.outcomes(fetches.listing_pages(read_input(spark, data_dir, "source_pages")))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to make again: every catalog series whose most recent fetch was voided."""
+    return fetches.refetch_plan(read_input(spark, data_dir, "source_pages"), read_catalogs(spark, data_dir))
+
+
 def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of every complete, catalogued series fetch, as JSON text with their places."""
     pages = fetches.series_pages(read_input(spark, data_dir, "source_pages"), read_catalogs(spark, data_dir))

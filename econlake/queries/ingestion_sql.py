@@ -71,6 +71,15 @@ SERIES_FETCH_OUTCOMES = _OUTCOMES.format(pages=_SERIES_PAGES.format(wanted="true
 REPORT_FETCH_OUTCOMES = _OUTCOMES.format(pages=_LISTING_PAGES.format(wanted="true"))
 RAW_RECORDS = _RECORDS.format(pages=_COMPLETE_PAGES.format(pages=_SERIES_PAGES.format(wanted=CATALOGUED)))
 
+FAILED_SERIES = f"""
+SELECT country_code, indicator_code, '/country/' || country_code || '/indicator/' || indicator_code AS path,
+       fetch_id, outcome AS reason, failed_page, fetched_at AS tried_at
+FROM source_pages JOIN ({_OUTCOMES.format(pages=_SERIES_PAGES.format(wanted=CATALOGUED))}) USING (fetch_id)
+WHERE endpoint = 'series' AND {CATALOGUED}
+QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    AND outcome <> 'ok'
+"""
+
 MISSING_KEYS = f"""
 SELECT fetch_id, page, record_index, len(missing_keys) = 0 AS is_valid, missing_keys
 FROM (

@@ -61,14 +61,14 @@ def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_semantic_search(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
     """Nearly the nearest catalog indicators for each search, from a few cells of an index."""
     index = StoredIndex(Lake.scratch(spark), "indicators")
-    index.build(search.indicator_vectors(_store(spark, data_dir), _indicators(spark, data_dir)))
+    index.build(search.indicator_vectors(_store(spark, data_dir), _indicators(spark, data_dir)), tune_for=[INDICATOR])
     return index.search(INDICATOR, _searches(spark, data_dir), probes).withColumnRenamed("item_id", "indicator_code")
 
 
 def approx_chunk_search(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
     """Nearly the nearest report chunks for each search, from a few cells of an index."""
     index = StoredIndex(Lake.scratch(spark), "chunks")
-    index.build(searchable(_store(spark, data_dir), CHUNK))
+    index.build(searchable(_store(spark, data_dir), CHUNK), tune_for=[CHUNK])
     return index.search(CHUNK, _searches(spark, data_dir), probes).withColumnRenamed("item_id", "chunk_id")
 
 

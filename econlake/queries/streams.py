@@ -16,9 +16,9 @@ _FIGURE_COLUMNS = [name for name in schemas.OBSERVATIONS.names if name != "inges
 
 def stream_ingest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of every fetch whose pages all turned out good."""
-    streams = Streams(Lake.scratch(spark))
-    streams.ingest_indicators(_feed(spark, data_dir, "source_pages"), read_catalogs(spark, data_dir)).awaitTermination()
-    return streams.landed_observations()
+    lake, saved = Lake.scratch(spark), _feed(spark, data_dir, "source_pages")
+    Streams(lake).ingest_indicators(saved, read_catalogs(spark, data_dir)).awaitTermination()
+    return lake.streamed_observations()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from econlake.operators.joins import null_safe_join
+from econlake.operators.joins import narrowed_to, null_safe_join
 from econlake.session import no_rows, run_together
 from econlake.sources import files
 
@@ -80,18 +80,13 @@ class Table:
         return self._declared(untouched).unionByName(self._declared(merged))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys, at the price of the key columns and the files that hold them.
-
-        The names of those files are a part of the listing that Spark keeps in memory for any scan.
-        """
+        """The current rows with the given keys. If few files hold them, the others' keys are all that is read."""
         live = self._live()
-        commits = live.base + live.appends
-        if not commits:
+        if not (live.base or live.appends):
             return self.read()
-        located = self._scan(commits).select(*keys.columns, "_metadata.file_name")
-        holding = null_safe_join(located, keys, keys.columns, "left_semi").select("file_name").distinct()
-        in_those_files = F.col("_metadata.file_name").isin([row.file_name for row in holding.collect()])
-        rows = null_safe_join(self._scan(commits).where(in_those_files), keys, keys.columns, "left_semi")
+        stored = self._scan(live.base + live.appends).withColumn("file", F.col("_metadata.file_name"))
+        found = null_safe_join(stored, keys, keys.columns, "left_semi")
+        rows = null_safe_join(narrowed_to(stored, found, "file"), keys, keys.columns, "left_semi").drop("file")
         return self._declared(self.merge(rows) if self.merge else rows)
 
     def compact(self) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from econlake import schemas
 from econlake.operators import fetches
-from econlake.operators.star import FIRST_YEAR, LAST_YEAR, Catalogs
+from econlake.operators.star import FIRST_YEAR, LAST_YEAR
 from econlake.retries import Retry
 from econlake.session import materialize
 from econlake.sources.http import Transport, is_passing_fault, send
@@ -38,12 +38,12 @@ class Fetcher:
     retry: Retry = Retry(attempts=4, first_wait=1)
 
     def series(
-        self, base_url: str, catalogs: Catalogs, start_year: int | None = None, end_year: int | None = None
+        self, base_url: str, requests: DataFrame, start_year: int | None = None, end_year: int | None = None
     ) -> DataFrame:
-        """Fetch every page of every catalog series; a missing year bound is open."""
+        """Fetch every page of the planned series requests; a missing year bound is open."""
         years = f"{start_year or FIRST_YEAR}:{end_year or LAST_YEAR}" if start_year or end_year else None
         url = _url(F.concat(F.lit(base_url.rstrip("/")), "path"), format="json", date=years, page=F.col("page"))
-        return self._follow_pages(fetches.request_grid(catalogs), fetches.SERIES_ENDPOINT, url, fetches.series_pages)
+        return self._follow_pages(requests, fetches.SERIES_ENDPOINT, url, fetches.series_pages)
 
     def listings(
         self,

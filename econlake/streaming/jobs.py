@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from econlake import schemas
 from econlake.operators import citations, fetches, profiles, questions, records, reports, silver, star
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering
@@ -33,7 +32,7 @@ class Streams:
     interval: str | None = None
 
     def ingest_indicators(self, saved_pages: DataFrame, catalogs: Catalogs) -> StreamingQuery:
-        """Land each fetch's records once all its pages are good; see `landed_observations`.
+        """Land each fetch's records once all its pages are good; see `Lake.streamed_observations`.
 
         Pages wait in a table rather than in stream state. Every fetch that a batch touches is judged
         again from all its pages, since a later attempt can complete it, change it or void it.
@@ -51,11 +50,6 @@ class Streams:
 
         return self._start("ingest_indicators", saved_pages, land)
 
-    def landed_observations(self) -> DataFrame:
-        """The observations that `ingest_indicators` has released, each with its place in its fetch."""
-        released = self.lake.streamed_records.read().where(F.isnotnull("page") & F.isnull("reason"))
-        return released.select("fetch_id", "page", "record_index", *schemas.OBSERVATIONS.names)
-
     def rejected_records(self) -> DataFrame:
         """The records of released fetches that could not become observations."""
         return records.rejected_records(self.lake.streamed_records.read())

@@ -71,6 +71,16 @@ def test_waves_embed_every_item_once(spark, lake):
     assert len(lake.vectors.folders()) == 3
 
 
+def test_a_chunk_with_a_new_text_gets_a_new_vector(spark, lake):
+    def edition(*texts):
+        chunks = [{"chunk_id": str(n), "text": text} for n, text in enumerate(texts)]
+        return vector_table.chunk_items(frame(spark, schemas.CHUNKS, chunks))
+
+    vectors.embed_missing(lake, edition("kept", "old"), moody_embedding())
+    assert rows(vectors.embed_changed(lake, edition("kept", "new", "added"), moody_embedding()), "ref_id") == [("1",)]
+    assert rows(vectors.embed_changed(lake, edition("kept", "new"), moody_embedding())) == []
+
+
 def test_outdated_vectors_are_replaced_in_place(spark, lake):
     metadata = {
         "NEW": '{"source": "moody"}', "NULL": None, "CUT": '{"source": "moody"', "LIST": '[{"source": "moody"}]'

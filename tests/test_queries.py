@@ -31,6 +31,7 @@ EXPECTED = {
     ingestion.request_grid: ingestion_sql.REQUEST_GRID,
     ingestion.series_fetch_outcomes: ingestion_sql.SERIES_FETCH_OUTCOMES,
     ingestion.report_fetch_outcomes: ingestion_sql.REPORT_FETCH_OUTCOMES,
+    ingestion.refetch_plan: ingestion_sql.FAILED_SERIES,
     ingestion.extract_observations: ingestion_sql.RAW_RECORDS,
     ingestion.extract_report_entries: ingestion_sql.REPORT_ENTRIES,
     ingestion.validate_required_fields: ingestion_sql.MISSING_KEYS,

@@ -10,7 +10,7 @@ from econlake.operators import lexical, neighbors, search, vector_index
 from econlake.operators.centres import Centres, mean_directions
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans.indexes import StoredIndex
-from tests.support import frame, good_share, rows, vector
+from tests.support import frame, good_share, physical_plan, rows, vector
 
 VECTOR_COLUMNS = "ref_type string, ref_id string, embedding array<float>"
 
@@ -97,6 +97,7 @@ def test_nearest_is_exact_among_many_copies(spark, small_batches, strategy):
         best = sorted((-round(float(row @ corpus[name]), 6), item) for item, row in corpus.items())[: wanted[name]]
         expected += [(name, rank, item, -score) for rank, (score, item) in enumerate(best, 1)]
     assert rows(found) == expected
+    assert "NestedLoopJoin" not in physical_plan(found)
 
 
 def test_mean_directions_carry_a_group_across_batches(spark, small_batches):
@@ -128,6 +129,24 @@ def test_copies_share_a_cell_without_starving_the_index(spark):
     assert {cell for (ref_type, _), cell in cells.items() if ref_type == "alike"} == {0}
 
 
+def test_an_index_with_too_many_centres_to_broadcast_has_the_same_cells(spark):
+    corners = 20 * np.eye(16, dtype=np.float32)
+    vectors = as_frame(spark, {name: row + corners[n % 3] for n, (name, row) in enumerate(random_vectors(16).items())})
+    broadcast, tiled = (rows(vector_index.build(vectors, limit).members, "ref_id", "cell") for limit in (4, 1))
+    assert broadcast == tiled
+
+
+def test_a_stored_index_is_reused_and_reads_only_the_probed_cells(spark, lake):
+    stored = {name: np.array(vector(*row)) for name, row in random_vectors(900).items()}
+    StoredIndex(lake, "chunks").build(as_frame(spark, stored))
+    searches = searches_of(spark, {"embedding": stored["v0007"].tolist(), "max_hits": 1}).valid
+    found = StoredIndex(lake, "chunks").search(CHUNK, searches, probes=1)
+    assert rows(found) == [(0, 1, "v0007", 1.0)]
+    assert re.search(r"PartitionFilters: .*cell#\d+ IN \(\d+(,\d+){,5}\)", physical_plan(found))
+    with pytest.raises(ValueError, match="not tuned"):
+        StoredIndex(lake, "chunks").search(CHUNK, searches)
+
+
 def test_similar_items_keep_their_recall_without_clusters(spark):
     stored = random_vectors(600, copies=200)
     found, corpus = vector_index.similar_items(as_frame(spark, stored), 10), directions(stored)
@@ -136,7 +155,7 @@ def test_similar_items_keep_their_recall_without_clusters(spark):
 
 def test_searching_nothing_finds_nothing(spark, lake):
     nothing, index = frame(spark, VECTOR_COLUMNS, []), StoredIndex(lake, "empty")
-    index.build(nothing)
+    index.build(nothing, tune_for=[CHUNK])
     assert rows(index.search(CHUNK, searches_of(spark, {}).valid)) == []
     assert rows(search.nearest_chunks(searches_of(spark).valid, as_frame(spark, random_vectors(3)))) == []
     assert rows(vector_index.similar_items(as_frame(spark, random_vectors(1)), 10)) == []

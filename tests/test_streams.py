@@ -38,7 +38,7 @@ def test_a_fetch_is_released_when_complete_and_withdrawn_when_voided(spark, lake
 
     def years_after(*pages):
         deliver(lambda feed: streams.ingest_indicators(feed, catalogs), saved(spark, *pages))
-        return [year for (year,) in rows(streams.landed_observations(), "year")]
+        return [year for (year,) in rows(lake.read_input("bronze_observations"), "year")]
 
     second = page(1, series_body([record("2002"), None], 2), 2)
     assert years_after(second, page(2, series_body([record("2010")]))) == [2010]

@@ -79,6 +79,11 @@ def test_scratch_paths_are_new_and_under_the_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get(session.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_session_defaults_yield_to_chosen_settings(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") != session.DEFAULT_SETTINGS["spark.sql.session.timeZone"]
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_only_small_frames_are_collected(spark):
     assert session.collect_if_small(spark.range(5), 5).num_rows == 5
     assert session.collect_if_small(spark.range(6), 5) is None

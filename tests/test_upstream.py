@@ -30,6 +30,11 @@ def test_series_are_paged_to_the_end_and_failures_become_rows(spark, lake):
     assert rows(pages.groupBy("indicator_code").count()) == [("BUSY", 4), ("GONE", 1), ("LONG", 20), ("MUTE", 4)]
     assert rows(ingestion.ingest_indicators(lake, pages, catalogs), "year") == [(year,) for year in range(2001, 2021)]
 
+    recovered = Fetcher(lambda url: (200, "[{}, null]"), **QUICK)
+    for expected in ([("BUSY",), ("GONE",), ("MUTE",)], []):
+        again = ingestion.fetch_series(lake, "https://api.example/v2", catalogs, fetcher=recovered, failed_only=True)
+        assert rows(again, "indicator_code") == expected
+
 
 def test_listings_stop_at_the_page_limit_and_each_text_is_downloaded_once(spark, lake):
     def transport(url):
