@@ -23,7 +23,7 @@ from econlake.operators import reports, silver, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering, Embedding
 from econlake.operators.search import hybrid
-from econlake.operators.star import Catalogs
+from econlake.operators.star import Catalogs, Star
 from econlake.plans import answers, ingestion, serving, vectors, warehouse
 from econlake.plans.indexes import StoredIndex
 from econlake.plans.ingestion import ReportScope, SeriesScope
@@ -115,6 +115,12 @@ class Invocation:
             return JdbcStore(self.lake.spark, self.args.jdbc_catalog, self.args.schema)
         return self.lake.serving_store(self.args.schema)
 
+    def served_star(self) -> Star:
+        store = self.lake.serving_store(self.args.schema)
+        if store.read("fact_economic_indicators") is None:
+            raise FileNotFoundError(f"no facts have been published to the lake's {self.args.schema} schema")
+        return warehouse.served_star(self.lake.spark, store)
+
     def embedding(self) -> Embedding:
         endpoint = self._endpoint()
         model = HostedEmbedder(endpoint, self.args.model) if endpoint else HashingEmbedder()
@@ -247,8 +253,7 @@ def build_index(run: Invocation) -> None:
 
 def serve(run: Invocation) -> None:
     """Answer the inputs' data requests from the lake's served tables, under responses/."""
-    star = warehouse.served_star(run.lake.spark, run.lake.serving_store(run.args.schema))
-    serving.answer_requests(run.lake, run.table("serving_requests"), star)
+    serving.answer_requests(run.lake, run.table("serving_requests"), run.served_star())
 
 
 def search(run: Invocation) -> None:
@@ -260,9 +265,9 @@ def search(run: Invocation) -> None:
 
 
 def answer(run: Invocation) -> None:
-    """Answer the inputs' logged questions that have no answer yet, from the Gold tables."""
+    """Answer the inputs' logged questions that have no answer yet, from the served tables."""
     chat_log, indicators = run.table("chat_log"), run.table("indicator_catalog")
-    answers.answer_open_questions(run.lake, chat_log, indicators, run.lake.star().facts(), run.answering())
+    answers.answer_open_questions(run.lake, chat_log, indicators, run.served_star().facts(), run.answering())
 
 
 def stream(run: Invocation) -> None:
@@ -307,7 +312,7 @@ STREAMS = {
     "answers": (
         "chat_log",
         lambda jobs, feed, run: jobs.answer_questions(
-            feed, run.table("indicator_catalog"), run.lake.star().facts(), run.answering()
+            feed, run.table("indicator_catalog"), run.served_star().facts(), run.answering()
         ),
     ),
 }
@@ -338,13 +343,14 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     build_index: {},
     serve: SCHEMA,
     search: MODEL,
-    answer: MODEL,
+    answer: SCHEMA | MODEL,
     stream: {
         "job": {"choices": list(STREAMS)},
         "folder": {},
         "--interval": {"help": "such as '5 minutes' (default: stop once caught up)"},
         "--files-per-batch": {"type": int},
         **CHUNKING,
+        **SCHEMA,
         **MODEL,
     },
     compact: {},
@@ -362,6 +368,9 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         for name, settings in (COMMON | options).items():
             own.add_argument(name, **settings)
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in QUERIES.items())
     return parser
 
 

@@ -61,11 +61,15 @@ def with_text(reports: DataFrame, downloads: DataFrame) -> DataFrame:
     per_url = (
         downloads.where(F.col("txt_url") != "")
         .groupBy("txt_url")
-        .agg(F.max(edition)["body"].alias("text"), F.bool_or(F.col("status").eqNullSafe(200)).alias("answered"))
+        .agg(
+            F.max(edition)["body"].alias("text"),
+            F.bool_or(is_good_download()).alias("downloaded"),
+            F.bool_or(F.col("status").eqNullSafe(200)).alias("answered"),
+        )
     )
     outcome = (
         F.when(or_empty("txt_url") == "", "no_url")
-        .when(F.isnotnull("text"), "ok")
+        .when(F.col("downloaded"), "ok")
         .when(F.isnull("answered"), "not_fetched")
         .when(F.col("answered"), "blank")
         .otherwise("failed")

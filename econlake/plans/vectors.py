@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from econlake.models.embedders import DOCUMENT_MODE, QUERY_MODE
 from econlake.operators import vector_table
 from econlake.operators.inference import Embedding
+from econlake.operators.joins import null_safe_join
 from econlake.operators.vector_table import KEY
 from econlake.plans.lake import Lake
 from econlake.session import materialize
@@ -45,8 +46,14 @@ def embed_items(lake: Lake, items: DataFrame, embedding: Embedding, waves: int =
 
 
 def embed_questions(lake: Lake, questions: DataFrame, embedding: Embedding) -> DataFrame:
-    """Store a query vector, or the `error`, for every question, and return them as stored."""
-    results = embedding.apply(questions.select("query_id", "question"), "question", QUERY_MODE)
+    """Store a query vector, or the `error`, for every question, and return them as stored.
+
+    A text that was asked many times is sent to the model once.
+    """
+    asked = questions.select("query_id", "question")
+    made = materialize(embedding.apply(asked.select("question").distinct(), "question", QUERY_MODE), "question-vectors")
+    # Vectors can be far larger in memory than on disk, so they are never broadcast.
+    results = null_safe_join(asked, made.hint("merge"), ["question"], "inner")
     lake.question_vectors.replace(
         results.select(
             "query_id",

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from econlake.operators import citations, fetches, profiles, questions, records, reports, silver, star
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering
+from econlake.operators.joins import splittable_join
 from econlake.operators.star import Catalogs
 from econlake.plans import answers, ingestion, vectors
 from econlake.plans.lake import Lake
@@ -93,10 +94,10 @@ class Streams:
         owners = materialize(current_reports.where(F.col("txt_url") != "").select("doc_id", "txt_url"), "report-urls")
 
         def cut(batch: DataFrame, label: str) -> None:
-            arrived = reports.newest_editions(batch.join(owners, "txt_url", "left_semi"))
+            arrived = materialize(reports.newest_editions(batch).join(owners, "txt_url", "left_semi"), "editions")
             self.lake.editions.append(arrived, label)
             newest = self.lake.editions.lookup(arrived.select("txt_url"))
-            texts = newest.join(owners, "txt_url").withColumnRenamed("body", "text")
+            texts = splittable_join(owners, newest, ["txt_url"]).withColumnRenamed("body", "text")
             self.lake.chunks.append(ingestion.report_chunks(texts, chunking), label)
 
         return self._start("report_chunks", downloads, cut)

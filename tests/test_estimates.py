@@ -6,16 +6,65 @@ from collections import Counter
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from econlake import schemas
+from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.queries import analytics, audits, audits_sql, embeddings, search, search_sql
 from econlake.queries.common_sql import USABLE
-from tests.support import assert_same_rows, data_dir, good_share, rows, sql_result, unit_vectors
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.1"])
-def folder(request):
-    return data_dir(request.param)
+from tests.support import assert_same_rows, at, data_dir, good_share, rows, sql_result, unit_vectors
+
+
+def odd_tables() -> dict[str, list[dict]]:
+    """Small tables around six subjects, with copies, orphans, zero vectors, wrong labels and wild values."""
+    chance = np.random.default_rng(5)
+    subjects = chance.standard_normal((6, 768))
+
+    def near(number: int) -> list[float]:
+        length = 0 if number % 41 == 40 else 10.0 ** (number % 5 - 2)
+        noise = 0 if number % 7 == 0 else chance.standard_normal(768)
+        return ((subjects[number % 6] + noise) * length).tolist()
+
+    def category(number: int) -> str | None:
+        return {0: None, 1: "", 2: "subject 0"}.get(number % 17, f"subject {number % 6}")
+
+    def figure(series: int, year: int) -> dict:
+        value = (1 + series % 9 / 100) ** (year - 2000) * chance.normal(100, 1)
+        value = chance.choice([value, None, 0.0, -value, 1000 * value], p=[0.92, 0.02, 0.02, 0.02, 0.02])
+        code = f"I{series // 3}" if series else None
+        country = ["AAA", " bbb ", "CCC"][series % 3] if series > 1 else ""
+        return {"country_code": country, "indicator_code": code, "year": year, "value": value, "ingested_at": at(1)}
+
+    observations = [figure(series, year) for series in range(600) for year in range(2000, 2014) if year != 2005]
+    return {
+        "country_catalog": [{"country_code": code} for code in ("AAA", "BBB", "CCC")],
+        "indicator_catalog": [{"indicator_code": f"I{n}", "category": category(n)} for n in range(220)],
+        "bronze_observations": observations + observations[40:50] * 400,
+        "bronze_chunks": [
+            {"chunk_id": f"C{n}", "doc_id": ["", None, *map(str, range(46))][n % 48]} for n in range(90)
+        ] * 2,
+        "vector_store": [
+            {"ref_type": ref_type, "ref_id": f"{letter}{n}", "embedding": near(n)}
+            for ref_type, letter, count in ((INDICATOR, "I", 230), (CHUNK, "C", 100))
+            for n in range(3, count)
+        ],
+        "search_requests": [
+            {"query_id": n, "q": "text", "max_hits": [None, 1, 50, 51][n % 4], "embedding": near(n)} for n in range(42)
+        ],
+    }
+
+
+@pytest.fixture(scope="module", params=["odd rows", "sf0.001", "sf0.1"])
+def folder(request, tmp_path_factory):
+    if request.param != "odd rows":
+        return data_dir(request.param)
+    built, tables = tmp_path_factory.mktemp("tables"), odd_tables()
+    for name, schema in schemas.INPUTS.items():
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), built / f"{name}.parquet")
+    return str(built)
 
 
 @pytest.mark.parametrize(
@@ -88,8 +137,9 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark, folder):
             assert first - slack <= share * len(values) <= last + slack
 
 
-def test_categories_beat_the_commonest_one_on_held_out_indicators(spark):
-    result = rows(embeddings.classify_indicators(spark, data_dir("sf0.01")), "split", "category", "predicted")
+@pytest.mark.parametrize("folder", ["odd rows", "sf0.01"], indirect=True)
+def test_categories_beat_the_commonest_one_on_held_out_indicators(spark, folder):
+    result = rows(embeddings.classify_indicators(spark, folder), "split", "category", "predicted")
     trained = Counter(category for split, category, _ in result if split == "train")
     tested = [(category, predicted) for split, category, predicted in result if split == "test"]
     accuracy = np.mean([category == predicted for category, predicted in tested])
@@ -99,8 +149,9 @@ def test_categories_beat_the_commonest_one_on_held_out_indicators(spark):
     assert {predicted for _, _, predicted in result} <= set(trained)
 
 
-def test_forecasts_beat_repeating_the_last_value(spark):
-    result = rows(analytics.forecast_series(spark, data_dir("sf0.01")), "actual", "baseline", "predicted", "forecast")
+@pytest.mark.parametrize("folder", ["odd rows", "sf0.01"], indirect=True)
+def test_forecasts_beat_repeating_the_last_value(spark, folder):
+    result = rows(analytics.forecast_series(spark, folder), "actual", "baseline", "predicted", "forecast")
     baseline, model = (median(abs(row[at] / row[0] - 1) for row in result if row[0]) for at in (1, 2))
     assert len(result) >= 500
     assert model < baseline

@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from econlake.queries import (
@@ -27,6 +29,8 @@ from econlake.queries import (
 )
 from tests.support import assert_same_rows, data_dir, physical_plan, sql_result
 
+DATA = "sf0.01"
+
 EXPECTED = {
     ingestion.request_grid: ingestion_sql.REQUEST_GRID,
     ingestion.series_fetch_outcomes: ingestion_sql.SERIES_FETCH_OUTCOMES,
@@ -120,10 +124,23 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected queries' rows and plans. A few run at a time, since one alone leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, data_dir(DATA))
+        return result.toArrow(), physical_plan(result)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query):
-    folder = data_dir("sf0.01")
-    result = query(spark, folder)
-    assert_same_rows(result.toArrow(), sql_result(folder, EXPECTED[query]))
-    assert "CartesianProduct" not in physical_plan(result)
-    assert "NestedLoopJoin" not in physical_plan(result)
+def test_query_matches_its_sql(outcomes, query):
+    result, plan = outcomes[query].result()
+    assert_same_rows(result, sql_result(data_dir(DATA), EXPECTED[query]))
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
