@@ -1,143 +1,37 @@
-"""The command line: one sub-command per job.
+"""The sub-commands. Each is named after its function, and returns False if a data test failed."""
 
-Every job works on a lake. With `--inputs`, the tables in that folder are read in place of the
-lake's own catalogs, saved responses and Bronze tables.
-"""
-
-import argparse
-import inspect
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from econlake import schemas
+from econlake.cli.arguments import (
+    CHUNKING,
+    LISTINGS,
+    MODEL,
+    RESUMING,
+    SAVED,
+    SCHEMA,
+    SERIES,
+    SERVING,
+    UPSTREAM,
+    Invocation,
+)
 from econlake.functions.vectors import is_usable
-from econlake.models.embedders import HashingEmbedder
-from econlake.models.hosted import Endpoint, HostedEmbedder, HostedTextModel
-from econlake.models.text import CitingModel
-from econlake.operators import reports, silver, vector_table
-from econlake.operators.chunking import Chunking
-from econlake.operators.inference import Answering, Embedding
-from econlake.operators.search import hybrid
-from econlake.operators.star import Catalogs, Star
+from econlake.operators import silver, vector_table
+from econlake.operators.search import hybrid, nearest_chunks, unified
 from econlake.plans import answers, ingestion, serving, vectors, warehouse
 from econlake.plans.indexes import StoredIndex
-from econlake.plans.ingestion import ReportScope, SeriesScope
-from econlake.plans.lake import Lake
-from econlake.plans.refresh import STAGES, Refresh, index_reports
+from econlake.plans.refresh import Refresh, index_reports
 from econlake.queries.registry import QUERIES
-from econlake.session import build_session
-from econlake.sources import files
-from econlake.sources.inputs import input_path, read_input
-from econlake.sources.serving_stores import DEFAULT_SCHEMA, JdbcStore, ServingStore
 from econlake.streaming.feeds import arriving_files
 from econlake.streaming.jobs import Streams
 
 log = logging.getLogger(__name__)
 
-
-def _codes(text: str) -> list[str]:
-    return [code.strip() for code in text.split(",") if code.strip()]
-
-
-COMMON = {
-    "--lake": {"required": True, "help": "the root folder of the warehouse's tables"},
-    "--inputs": {"help": "a folder of <table>.parquet inputs that take the place of the lake's own"},
-}
-COUNTRIES = {"--countries": {"type": _codes, "help": "country codes with commas (default: the whole catalog)"}}
-SERIES = COUNTRIES | {
-    "--indicators": {"type": _codes, "help": "indicator codes with commas (default: the whole catalog)"},
-    "--start-year": {"type": int},
-    "--end-year": {"type": int},
-}
-LISTINGS = COUNTRIES | {
-    "--topic": {},
-    "--start-date": {"type": date.fromisoformat},
-    "--end-date": {"type": date.fromisoformat},
-    "--max-pages": {"type": int, "help": "pages to read of each listing (default: all)"},
-}
-SAVED = {"--fetched-since": {"type": date.fromisoformat, "help": "ignore responses saved before this UTC day"}}
-CHUNKING = {
-    "--chunk-size": {"type": int, "default": Chunking.size},
-    "--overlap": {"type": int, "default": Chunking.overlap},
-}
-SCHEMA = {"--schema": {"default": DEFAULT_SCHEMA, "help": "the schema of the served tables"}}
-SERVING = SCHEMA | {"--jdbc-catalog": {"help": "the Spark JDBC catalog to export to (default: Parquet in the lake)"}}
-MODEL = {
-    "--model-url": {"help": "the base URL of a hosted model (default: an offline stand-in)"},
-    "--model": {"help": "the hosted model's name"},
-    "--key-variable": {"help": "the executors' environment variable that holds the model's access key"},
-    "--model-tasks": {"type": int, "help": "how many tasks call the model"},
-}
-RESUMING = {"--run-id": {"help": "the run to take up"}, "--stop-before": {"choices": STAGES}}
-UPSTREAM = {"--url": {"required": True, "help": "the base URL of the API"}}
-
-
-@dataclass(frozen=True)
-class Invocation:
-    """The parsed arguments, turned into the objects that jobs take."""
-
-    lake: Lake
-    args: argparse.Namespace
-
-    def table(self, name: str) -> DataFrame:
-        spark, inputs = self.lake.spark, self.args.inputs
-        if inputs and files.exists(spark, input_path(inputs, name)):
-            return read_input(spark, inputs, name)
-        stored = self.lake.read_input(name)
-        if stored is None:
-            raise FileNotFoundError(f"neither the lake nor the --inputs folder holds {name}")
-        return stored
-
-    def saved_pages(self) -> DataFrame:
-        pages, since = self.table("source_pages"), self.args.fetched_since
-        return pages.where(pages["fetched_at"] >= datetime.combine(since, time(), timezone.utc)) if since else pages
-
-    def catalogs(self) -> Catalogs:
-        return Catalogs(self.table("country_catalog"), self.table("indicator_catalog"))
-
-    def series_scope(self) -> SeriesScope:
-        return SeriesScope(self.args.countries, self.args.indicators, self.args.start_year, self.args.end_year)
-
-    def report_scope(self) -> ReportScope:
-        args = self.args
-        return ReportScope(args.countries, args.topic, args.start_date, args.end_date, args.max_pages)
-
-    def chunking(self) -> Chunking:
-        return Chunking(self.args.chunk_size, self.args.overlap)
-
-    def store(self) -> ServingStore:
-        if self.args.jdbc_catalog:
-            return JdbcStore(self.lake.spark, self.args.jdbc_catalog, self.args.schema)
-        return self.lake.serving_store(self.args.schema)
-
-    def served_star(self) -> Star:
-        store = self.lake.serving_store(self.args.schema)
-        if store.read("fact_economic_indicators") is None:
-            raise FileNotFoundError(f"no facts have been published to the lake's {self.args.schema} schema")
-        return warehouse.served_star(self.lake.spark, store)
-
-    def embedding(self) -> Embedding:
-        endpoint = self._endpoint()
-        model = HostedEmbedder(endpoint, self.args.model) if endpoint else HashingEmbedder()
-        return Embedding(model, tasks=self.args.model_tasks)
-
-    def answering(self) -> Answering:
-        endpoint = self._endpoint()
-        model = HostedTextModel(endpoint, self.args.model) if endpoint else CitingModel()
-        return Answering(model, tasks=self.args.model_tasks)
-
-    def _endpoint(self) -> Endpoint | None:
-        if bool(self.args.model_url) != bool(self.args.model):
-            raise ValueError("--model-url and --model go together")
-        if not self.args.model_url:
-            log.warning("no --model-url was given, so an offline stand-in takes the model's place")
-            return None
-        return Endpoint(self.args.model_url, self.args.key_variable)
+INDEX_NAME = "vectors"
 
 
 def load_catalogs(run: Invocation) -> None:
@@ -162,9 +56,7 @@ def fetch_reports(run: Invocation) -> None:
 
 def ingest_indicators(run: Invocation) -> None:
     """Land saved series responses as Bronze observations."""
-    ingestion.ingest_indicators(
-        run.lake, run.saved_pages(), run.catalogs(), run.series_scope(), run.args.append
-    )
+    ingestion.ingest_indicators(run.lake, run.saved_pages(), run.catalogs(), run.series_scope(), run.args.append)
 
 
 def ingest_reports(run: Invocation) -> None:
@@ -174,8 +66,7 @@ def ingest_reports(run: Invocation) -> None:
 
 def ingest_texts(run: Invocation) -> None:
     """Replace the stored chunks of every downloaded report."""
-    current = reports.current(run.table("bronze_reports"))
-    ingestion.ingest_texts(run.lake, current, run.table("report_texts"), run.chunking())
+    ingestion.ingest_texts(run.lake, run.current_reports(), run.table("report_texts"), run.chunking())
 
 
 def merge_fetch(run: Invocation) -> None:
@@ -248,7 +139,7 @@ def prune_vectors(run: Invocation) -> None:
 def build_index(run: Invocation) -> None:
     """Rebuild the index for approximate search from the vector table."""
     usable = run.table("vector_store").where(is_usable("embedding"))
-    StoredIndex(run.lake, "vectors").build(usable, tune_for=[vector_table.INDICATOR, vector_table.CHUNK])
+    StoredIndex(run.lake, INDEX_NAME).build(usable, tune_for=[vector_table.INDICATOR, vector_table.CHUNK])
 
 
 def serve(run: Invocation) -> None:
@@ -257,11 +148,9 @@ def serve(run: Invocation) -> None:
 
 
 def search(run: Invocation) -> None:
-    """Answer the inputs' searches by meaning and by text, under responses/search."""
+    """Answer the inputs' searches, embedding those without a vector, under responses/search."""
     searches = serving.prepare_searches(run.lake, run.table("search_requests"), run.embedding())
-    run.lake.table("responses/search").replace(
-        hybrid(searches, run.table("vector_store"), run.table("indicator_catalog"))
-    )
+    run.lake.table("responses/search").replace(SEARCHES[run.args.kind](searches, run))
 
 
 def answer(run: Invocation) -> None:
@@ -298,15 +187,21 @@ EMBEDDING_JOBS = {
     "all": vectors.embed_items,
 }
 
+SEARCHES = {
+    "hybrid": lambda asked, run: hybrid(asked, run.table("vector_store"), run.table("indicator_catalog")),
+    "unified": lambda asked, run: unified(
+        asked, *map(run.table, ("vector_store", "indicator_catalog", "bronze_chunks")), run.current_reports()
+    ),
+    "chunks": lambda asked, run: nearest_chunks(asked, run.table("vector_store")),
+    "indexed-chunks": lambda asked, run: StoredIndex(run.lake, INDEX_NAME).search(vector_table.CHUNK, asked),
+}
+
 STREAMS = {
     "indicators": ("source_pages", lambda jobs, feed, run: jobs.ingest_indicators(feed, run.catalogs())),
     "silver": ("bronze_observations", lambda jobs, feed, run: jobs.upsert_silver(feed)),
     "latest-values": ("bronze_observations", lambda jobs, feed, run: jobs.track_latest_values(feed, run.catalogs())),
     "loads": ("bronze_observations", lambda jobs, feed, run: jobs.monitor_loads(feed, run.catalogs())),
-    "chunks": (
-        "report_texts",
-        lambda jobs, feed, run: jobs.chunk_reports(feed, reports.current(run.table("bronze_reports")), run.chunking()),
-    ),
+    "chunks": ("report_texts", lambda jobs, feed, run: jobs.chunk_reports(feed, run.current_reports(), run.chunking())),
     "vectors": ("vector_writes", lambda jobs, feed, run: jobs.upsert_vectors(feed)),
     "citations": ("chat_log", lambda jobs, feed, run: jobs.count_citations(feed, run.table("indicator_catalog"))),
     "answers": (
@@ -342,7 +237,7 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     prune_vectors: {},
     build_index: {},
     serve: SCHEMA,
-    search: MODEL,
+    search: MODEL | {"--kind": {"choices": list(SEARCHES), "default": "hybrid"}},
     answer: SCHEMA | MODEL,
     stream: {
         "job": {"choices": list(STREAMS)},
@@ -358,30 +253,5 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all sub-commands."""
-    parser = argparse.ArgumentParser(prog="econlake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command, options in COMMANDS.items():
-        summary = inspect.getdoc(command)
-        own = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
-        own.set_defaults(command=command)
-        for name, settings in (COMMON | options).items():
-            own.add_argument(name, **settings)
-    listing = commands.choices["query"]
-    listing.formatter_class = argparse.RawDescriptionHelpFormatter
-    listing.epilog = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in QUERIES.items())
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job. The exit status is 1 if a data test failed."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("econlake").setLevel(logging.INFO)
-    passed = args.command(Invocation(Lake(spark or build_session(), args.lake), args))
-    return 1 if passed is False else 0
-
-
 def _show(report: DataFrame) -> None:
     report.show(100, truncate=False)

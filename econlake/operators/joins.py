@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from econlake.session import collect_if_small
 
-_MAX_FILTER_VALUES = 1_000
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null counts as one value of a key column."""
@@ -28,12 +26,12 @@ def splittable_join(rows: DataFrame, grouped: DataFrame, key: Sequence[str], how
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Ahead of an inner or semi join, filter `rows` by the values that `wanted` has in a column, if those are few.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str, limit: int = 1_000) -> DataFrame:
+    """Ahead of an inner or semi join, filter `rows` by the values that `wanted` has in a column, if at most `limit`.
 
     Spark moves such a filter down to the scan, past the deduplication that a join has to wait for.
     """
-    few = collect_if_small(wanted.select(column).distinct(), _MAX_FILTER_VALUES)
+    few = collect_if_small(wanted.select(column).distinct(), limit)
     return rows if few is None else rows.where(F.col(column).isin(few[column].to_pylist()))
 
 

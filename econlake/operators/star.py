@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from econlake.functions.keys import surrogate_key
 from econlake.functions.text import flag
 from econlake.operators import silver
+from econlake.operators.joins import narrowed_to
 from econlake.operators.ranking import first_per_group
 
 FIRST_YEAR = 1950
@@ -62,6 +63,11 @@ class Star(NamedTuple):
             .select(*silver.SERIES, F.col("year").cast("int"), "value", "source")
         )
 
+    def narrowed_for(self, wanted: DataFrame) -> "Star":
+        """A star that has at least the facts of each wanted `indicator_code`, and skips reading most others."""
+        keys = wanted.select(surrogate_key("indicator_code").alias("indicator_key"))
+        return self._replace(fact_economic_indicators=narrowed_to(self.fact_economic_indicators, keys, "indicator_key"))
+
     def latest_values(self) -> DataFrame:
         """The fact of the greatest year for each indicator and country, even if its value is null."""
         dated = self.fact_economic_indicators.join(self.dim_dates, "date_key")

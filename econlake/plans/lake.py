@@ -40,7 +40,10 @@ class Lake:
             "silver/observations", schemas.OBSERVATIONS, key=silver.FIGURE, merge=silver.newest_per_figure
         )
 
-        self.gold = {name: self.table(f"gold/{name}", schema) for name, schema in schemas.GOLD.items()}
+        self.gold = {name: self.table(f"gold/{name}", schema) for name, schema in schemas.DIMENSIONS.items()}
+        self.gold[schemas.FACT_TABLE] = self.table(
+            f"gold/{schemas.FACT_TABLE}", schemas.FACTS, sort_by=("indicator_key", "country_key")
+        )
         self.latest_values = self.table(
             "gold/latest_values", schemas.OBSERVATIONS, key=silver.SERIES, merge=silver.latest_per_series
         )

@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from econlake import schemas
 from econlake.operators import reports, silver, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Embedding
-from econlake.operators.star import Catalogs, Star
+from econlake.operators.star import Catalogs
 from econlake.plans import ingestion, vectors, warehouse
 from econlake.plans.ingestion import ReportScope, SeriesScope
 from econlake.plans.lake import Lake
@@ -56,8 +57,8 @@ class Refresh:
             "ingest": lambda: ingestion.ingest_indicators(lake, self.saved_pages, self.catalogs, self.scope),
             "transform": lambda: warehouse.build_gold(lake, lake.observations.read(), self.catalogs),
             "test": lambda: warehouse.check_quality(lake, lake.observations.read()),
-            "export_dimensions": lambda: warehouse.export_gold(lake, self.store, Star._fields[:-1]),
-            "export_facts": lambda: warehouse.export_gold(lake, self.store, Star._fields[-1:]),
+            "export_dimensions": lambda: warehouse.export_gold(lake, self.store, list(schemas.DIMENSIONS)),
+            "export_facts": lambda: warehouse.export_gold(lake, self.store, [schemas.FACT_TABLE]),
             "embed": lambda: vectors.embed_missing(
                 lake, vector_table.indicator_items(self.catalogs.indicators), self.embedding
             ),

@@ -53,9 +53,10 @@ def indicator_listings(lake: Lake, requests: DataFrame, indicators: DataFrame) -
 
 def answer_requests(lake: Lake, requests: DataFrame, star: Star) -> None:
     """Answer the requests to every endpoint from a star, and store the answers under `responses/<endpoint>`."""
+    facts = star.narrowed_for(requests.select(F.explode("indicator_codes").alias("indicator_code"))).facts()
     responses = {
-        "timeseries": timeseries(lake, requests, star.facts()),
-        "range": ranges(lake, requests, star.facts()),
+        "timeseries": timeseries(lake, requests, facts),
+        "range": ranges(lake, requests, facts),
         "country": country_lookups(requests, star.dim_countries),
         "indicator": indicator_lookups(requests, star.dim_indicators),
         "countries": country_listings(lake, requests, star.dim_countries),

@@ -107,12 +107,9 @@ DIM_DATES = _table(date_key=STRING, year=INT, decade=INT, century=INT, period_st
 FACTS = _table(
     indicator_key=STRING, country_key=STRING, date_key=STRING, value=DOUBLE, source=STRING, loaded_at=TIMESTAMP
 )
-GOLD = {
-    "dim_countries": DIM_COUNTRIES,
-    "dim_indicators": DIM_INDICATORS,
-    "dim_dates": DIM_DATES,
-    "fact_economic_indicators": FACTS,
-}
+DIMENSIONS = {"dim_countries": DIM_COUNTRIES, "dim_indicators": DIM_INDICATORS, "dim_dates": DIM_DATES}
+FACT_TABLE = "fact_economic_indicators"
+GOLD = DIMENSIONS | {FACT_TABLE: FACTS}
 
 ANSWERS = _table(query_id=LONG, asked_at=TIMESTAMP, evidence_rows=LONG, prompt=STRING, answer=STRING, sources=STRINGS)
 HOURLY_LOADS = _table(

@@ -23,6 +23,7 @@ from econlake.sources import files
 COMMIT = "commit"
 _REPLACE = "replace"
 _APPEND = "append"
+_MAX_LOOKUP_FILES = 20_000
 
 
 class _Live(NamedTuple):
@@ -86,7 +87,8 @@ class Table:
             return self.read()
         stored = self._scan(live.base + live.appends).withColumn("file", F.col("_metadata.file_name"))
         found = null_safe_join(stored, keys, keys.columns, "left_semi")
-        rows = null_safe_join(narrowed_to(stored, found, "file"), keys, keys.columns, "left_semi").drop("file")
+        holding = narrowed_to(stored, found, "file", _MAX_LOOKUP_FILES).drop("file")
+        rows = null_safe_join(holding, keys, keys.columns, "left_semi")
         return self._declared(self.merge(rows) if self.merge else rows)
 
     def compact(self) -> None:

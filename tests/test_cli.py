@@ -14,12 +14,13 @@ def run(spark, lake):
 
 def test_a_refresh_and_the_jobs_that_follow_it(run, lake):
     inputs = data_dir("sf0.001")
-    assert run("refresh", "--run-id", "june", "--stop-before", "embed", "--start-year", "2020", inputs=inputs) == 0
+    refresh = ("refresh", "--offline", "--run-id", "june")
+    assert run(*refresh, "--stop-before", "embed", "--start-year", "2020", inputs=inputs) == 0
     assert not lake.vectors.exists()
-    assert run("refresh", "--run-id", "june", inputs=inputs) == 0
+    assert run(*refresh, inputs=inputs) == 0
     assert rows(lake.star().facts(), "year")[0] == (2020,)
 
-    assert run("index-corpus", "--chunk-size", "200", "--overlap", "20", inputs=inputs) == 0
+    assert run("index-corpus", "--offline", "--chunk-size", "200", "--overlap", "20", inputs=inputs) == 0
     assert rows(lake.chunks.read(), "char_count")[-1] <= (200,)
     assert run("compact") == run("build-index") == run("export", "--schema", "mart") == 0
     assert lake.vectors.read().count() == lake.chunks.read().count() + lake.star().dim_indicators.count()
@@ -27,6 +28,17 @@ def test_a_refresh_and_the_jobs_that_follow_it(run, lake):
 
     assert run("serve", "--schema", "mart", inputs=inputs) == 0
     assert rows(lake.table("responses/timeseries").read(), "year")[0] == (2020,)
+    assert run("answer", "--offline", "--schema", "mart", inputs=inputs) == 0
+    assert not lake.answers.read().isEmpty()
+    for kind in ("unified", "chunks", "indexed-chunks"):
+        assert run("search", "--offline", "--kind", kind, inputs=inputs) == 0
+        assert rows(lake.table("responses/search").read(), "rank")[0] == (1,)
+
+
+def test_a_stand_in_model_must_be_asked_for(run, lake):
+    with pytest.raises(ValueError, match="offline"):
+        run("embed", "indicators", inputs=data_dir("sf0.001"))
+    assert not lake.vectors.exists()
 
 
 def test_a_search_without_a_vector_is_embedded_first(spark, run, lake, tmp_path):
@@ -39,7 +51,7 @@ def test_a_search_without_a_vector_is_embedded_first(spark, run, lake, tmp_path)
         spark, schemas.SEARCH_REQUESTS, [{"query_id": 1, "q": "yields of barley", "max_hits": 1}, {"query_id": 2}]
     )
     searches.write.parquet(str(tmp_path / "search_requests.parquet"))
-    assert run("embed", "indicators") == run("search", inputs=str(tmp_path)) == 0
+    assert run("embed", "indicators", "--offline") == run("search", "--offline", inputs=str(tmp_path)) == 0
     assert rows(lake.table("responses/search").read(), "indicator_code", "source") == [("B", "semantic")]
     assert rows(lake.side_output("invalid_searches").read(), "query_id") == [(2,)]
 

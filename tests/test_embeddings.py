@@ -39,6 +39,7 @@ def items_of(spark, *codes: str):
 
 
 def test_passing_faults_are_retried_and_lasting_ones_become_rows(spark, lake):
+    # These questions are made up for the test.
     texts = [None, "", " ", "!!!!", "!!!!!", "BAD", "nan"]
     questions = frame(spark, "query_id long, question string", list(enumerate(texts)))
     results = rows(vectors.embed_questions(lake, questions, moody_embedding()))
@@ -82,6 +83,7 @@ def test_a_chunk_with_a_new_text_gets_a_new_vector(spark, lake):
 
 
 def test_outdated_vectors_are_replaced_in_place(spark, lake):
+    # The broken metadata is made up for the test.
     metadata = {
         "NEW": '{"source": "moody"}', "NULL": None, "CUT": '{"source": "moody"', "LIST": '[{"source": "moody"}]'
     }

@@ -71,6 +71,7 @@ def test_only_a_meta_object_with_a_records_array_is_a_series_page(spark):
 
 
 def test_a_bad_record_is_rejected_alone_and_keeps_its_text(spark):
+    # Deliberately broken records, made up for the test.
     cases = [
         (record(2023, "1e3"), None),
         (record("0007", None), None),

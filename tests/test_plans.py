@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from econlake.operators import fetches
 from econlake.operators.joins import hot_keys, splittable_join
 from econlake.operators.star import Catalogs
+from econlake.plans.warehouse import build_gold
 from econlake.queries import corpus, ingestion, serving, warehouse
-from tests.support import data_dir, physical_plan, rows
+from tests.builders import bronze_of
+from tests.support import catalogs_of, data_dir, physical_plan, rows
 
 
 @pytest.fixture
@@ -68,6 +70,14 @@ def test_a_few_wanted_codes_are_filtered_before_the_deduplication(spark):
     assert re.search(r"Filter .*upper\(trim\(indicator_code#\d+, None\)\) IN.*\n.*FileScan", plan)
 
 
+def test_a_few_wanted_indicators_are_pushed_into_the_stored_facts(spark, lake):
+    catalogs = catalogs_of(spark, ["AAA"], ["GVO", "HPL"])
+    stored = build_gold(lake, bronze_of(spark, {}, {"indicator_code": "HPL"}), catalogs)
+    facts = stored.narrowed_for(catalogs.limited_to(indicators=["HPL"]).indicators).facts()
+    assert "EqualTo(indicator_key," in physical_plan(facts)
+    assert rows(facts, "indicator_code") == [("HPL",)]
+
+
 def test_each_text_is_cut_once(spark):
     assert physical_plan(corpus.chunk_documents(spark, data_dir("sf0.001"))).count("ArrowEvalPython") == 1
 

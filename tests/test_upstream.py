@@ -1,9 +1,14 @@
 """Fetching, against in-process transports whose addresses and responses are made up for the tests."""
 
+import io
 import json
 from datetime import date
+from email.message import Message
+from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
+import pytest
+
 from econlake.plans import ingestion
 from econlake.plans.ingestion import ReportScope, SeriesScope
 from econlake.retries import Retry
@@ -66,5 +71,21 @@ def test_the_default_policy_waits_one_two_and_four_seconds():
     assert [retry.wait_after(attempt) for attempt in range(1, retry.attempts)] == [1, 2, 4]
 
 
+@pytest.mark.parametrize(
+    "error, expected",
+    [
+        (HTTPError("https://api.example", 429, "slow down", Message(), io.BytesIO("é".encode())), (429, "é")),
+        (URLError("no route"), (None, None)),
+        (TimeoutError(), (None, None)),
+    ],
+)
+def test_http_errors_become_responses(monkeypatch, error, expected):
+    def refuse(request, timeout):
+        raise error
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert send("https://api.example") == expected
+
+
 def test_addresses_that_are_not_http_are_never_opened():
     assert send(f"file://{__file__}") == send("http://[") == (None, None)
