@@ -67,6 +67,13 @@ def _as_json(value: Column, marked: Column) -> Column:
 
 
 def _last_per_key(written: Column) -> Column:
+    """Sorting by key puts repeats side by side, so a large object with one repeat takes no quadratic time."""
     keys = written["key"]
-    last = F.filter(written, lambda member, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), member["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), written).otherwise(last)
+    by_key = F.sort_array(F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place"))))
+
+    def last_place(own: Column, following: Column) -> Column:
+        return F.when(~own["key"].eqNullSafe(following["key"]), own["place"])
+
+    places = F.sort_array(F.array_compact(F.zip_with(by_key, F.slice(by_key, 2, F.size(keys)), last_place)))
+    kept = F.transform(places, lambda place: F.get(written, place))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), written).otherwise(kept)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake.functions.dates import utc_date
+from econlake.operators.joins import narrowed_to
 
 # The second alternative swallows the text after a marker that never closes, and captures nothing.
 # Without it, a text full of those would take quadratic time.
@@ -59,7 +60,9 @@ def audit(replies: DataFrame, indicators: DataFrame, facts: DataFrame, reports:
         return rows.select(F.concat_ws(":", F.lit(kind), *parts).alias("marker"), has_value.alias("has_value"))
 
     colons = F.regexp_count(marker, F.lit(":"))
-    figures = citable(facts, "IND", ["indicator_code", "country_code", "year"], F.isnotnull("value"))
+    cited = mentions.where(colons == 3).select(F.split_part(marker, F.lit(":"), F.lit(2)).alias("indicator_code"))
+    cited_facts = narrowed_to(facts, cited, "indicator_code")
+    figures = citable(cited_facts, "IND", ["indicator_code", "country_code", "year"], F.isnotnull("value"))
     known = (
         citable(reports.where(F.isnotnull("doc_id")).select("doc_id").distinct(), "DOC", ["doc_id"])
         .unionByName(citable(indicators, "IND", ["indicator_code"]).where(colons == 1))

@@ -35,8 +35,9 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> Da
     anchors = (
         splittable_join(wanted, postings.groupBy("gram").count(), ["gram"], "left")
         .groupBy("pattern_id")
-        .agg(F.max("pattern").alias("pattern"), F.min(F.struct("count", "gram")).alias("rarest"))
+        .agg(F.min(F.struct("count", "gram")).alias("rarest"))
         .where(F.isnotnull("rarest.count"))
+        .join(wanted.where(F.isnotnull("pattern")).drop("gram"), "pattern_id")
         .select("pattern", "rarest.gram", _wildcard_regex("pattern").alias("regex"))
     )
     candidates = postings.join(anchors.hint("merge"), "gram").repartition(task_count(postings), "indicator_code")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from econlake.functions.text import WORD_CHARACTER, or_default, shortest_decimal, strip, whole_words
 from econlake.operators import lexical
 from econlake.operators.joins import splittable_join
-from econlake.operators.serving import facts_for
+from econlake.operators.serving import facts_for, with_calendar_years
 from econlake.operators.star import Catalogs
 from econlake.operators.validation import Checked, validate
 from econlake.session import materialize
@@ -101,7 +101,9 @@ def evidence(matched: DataFrame, facts: DataFrame) -> DataFrame:
     That is at most five countries by five indicators by the calendar's years for one question.
     """
     breadth = F.when(_on_socket(), SOCKET_BREADTH).otherwise(BREADTH)
-    wanted = matched.withColumn("indicator_code", F.explode(F.slice("hits.indicator_code", 1, breadth))).select(
+    first_hits = F.explode(F.slice("hits.indicator_code", 1, breadth))
+    per_hit = with_calendar_years(matched).withColumn("indicator_code", first_hits)
+    wanted = per_hit.select(
         "query_id",
         "indicator_code",
         "years",
@@ -113,7 +115,7 @@ def evidence(matched: DataFrame, facts: DataFrame) -> DataFrame:
 
 def search_evidence(searches: DataFrame, hits: DataFrame, facts: DataFrame, catalogs: Catalogs) -> DataFrame:
     """The facts of each search's first `hits`, from any indicator search, for the codes and years in its text."""
-    named = tag(searches, "q").select(
+    named = with_calendar_years(tag(searches, "q")).select(
         "query_id", "years", F.explode(F.slice("country_codes", 1, BREADTH)).alias("country_code")
     )
     best = hits.where(F.col("rank") <= BREADTH).select("query_id", F.col("rank").alias("hit_rank"), "indicator_code")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from econlake.operators.joins import narrowed_to, splittable_join
 from econlake.operators.ranking import with_position
 from econlake.operators.silver import FIGURE, SERIES
+from econlake.operators.star import FIRST_YEAR, LAST_YEAR
 from econlake.operators.validation import Checked, validate
 
 DEFAULT_PAGE_SIZE = 20
@@ -71,7 +72,7 @@ def listing(requests: DataFrame, catalog: DataFrame, fields: Sequence[str], filt
 
 def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """The facts of each request's country and indicators, in its `years` or, if it names none, in all."""
-    wanted = requests.select(
+    wanted = with_calendar_years(requests).select(
         "request_id",
         "years",
         F.col("code").alias("country_code"),
@@ -81,11 +82,19 @@ def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:
     return facts_for(wanted, facts).select("request_id", position.alias("position"), *FIGURE, "value", "source")
 
 
+def with_calendar_years(requests: DataFrame) -> DataFrame:
+    """Reduce `years` to the distinct ones that a fact can have, or to null, meaning all, if none was named.
+
+    The list is copied for every series that a request asks for, so it must not stay as long as it came.
+    """
+    calendar = F.sequence(F.lit(FIRST_YEAR), F.lit(LAST_YEAR))
+    return requests.withColumn("years", F.when(F.size("years") > 0, F.array_intersect(calendar, "years")))
+
+
 def facts_for(wanted: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join rows that name a series to its facts in their `years`; a null or empty list means all years."""
-    all_years = F.isnull("years") | (F.size("years") == 0)
+    """Join rows that name a series to its facts in their `years`; null means all years."""
     joined = wanted.join(narrowed_to(facts, wanted, "indicator_code"), list(SERIES))
-    return joined.where(all_years | F.array_contains("years", F.col("year"))).drop("years")
+    return joined.where(F.isnull("years") | F.array_contains("years", F.col("year"))).drop("years")
 
 
 def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ def test_years_are_a_set_and_codes_match_exactly(spark):
     ]
 
 
+def test_a_request_may_have_very_long_lists(spark):
+    long = {"code": "AAA", "indicator_codes": [*map(str, range(30_000)), "B"], "years": list(range(2002, 60_000))}
+    answers = serving.timeseries(requests_of(spark, long, long | {"years": [1800]}), facts_of(spark))
+    assert rows(answers, "request_id", "year") == [(0, 2003), (0, 2004)]
+
+
 def test_a_range_page_may_span_series(spark):
     everything = {"code": "all", "indicator_codes": ["a", "B", "B"]}
     requests = requests_of(
