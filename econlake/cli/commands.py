@@ -156,7 +156,7 @@ def search(run: Invocation) -> None:
 def answer(run: Invocation) -> None:
     """Answer the inputs' logged questions that have no answer yet, from the served tables."""
     chat_log, indicators = run.table("chat_log"), run.table("indicator_catalog")
-    answers.answer_open_questions(run.lake, chat_log, indicators, run.served_star().facts(), run.answering())
+    answers.answer_questions(run.lake, chat_log, indicators, run.served_star().facts(), run.answering())
 
 
 def stream(run: Invocation) -> None:

@@ -135,7 +135,7 @@ def _by_type(centres: pa.Table) -> tuple[pa.DataType, dict]:
 def _rank_cells(
     vectors: pa.Array, cells: np.ndarray, members: np.ndarray, centres: np.ndarray, count: int, min_members: int
 ) -> list:
-    # The last digits of a product depend on a row's place in its batch; without them, equal vectors rank alike.
+    # The last digits of a product depend on a row's place in its batch, and would rank equal vectors unalike.
     closeness = (as_directions(vectors) @ centres.T).round(12)
     if count == min_members == 1:
         return cells[closeness.argmax(axis=1), None].tolist()

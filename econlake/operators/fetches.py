@@ -76,7 +76,7 @@ def series_pages(saved: DataFrame, catalogs: Catalogs | None = None) -> DataFram
     body, parts = F.col("body"), F.col("parts")
     # Parsed as text the two parts have lost their types, but the body's own ends still show them.
     opens_with_object = body.rlike(r"\A\s*\[\s*\{")
-    closes_with_array_or_null = body.rlike(r"(?:\]|null)\s*+\]\s*+\z")
+    closes_with_array_or_null = F.substring_index(body, "]", -3).rlike(r"(?:\]|null)\s*+\]\s*+\z")
     return _inspect(
         pages.withColumn("parts", json.parse_whole(body, "array<string>")),
         well_formed=(F.size(parts) == 2) & opens_with_object & closes_with_array_or_null,

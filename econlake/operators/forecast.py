@@ -109,7 +109,7 @@ def _fit(cases: DataFrame) -> list[list[float]]:
     for erratic, sums in cases.where(F.abs(miss) < float("inf")).groupBy("erratic").agg(products).collect():
         equations = np.reshape(sums, (_FEATURES, -1))
         weights[int(erratic)] = np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(_FEATURES), equations[:, -1])
-    # The last digits depend on the order in which tasks finish; without them, every run predicts the same.
+    # The last digits depend on the order in which tasks finish. Dropping them makes every run predict alike.
     return weights.round(6).tolist()
 
 

@@ -33,7 +33,7 @@ PROMPT = "\nContext Data:\n%s\n\nUser Question: %s\n"
 
 
 def distinct_questions(chat_log: DataFrame) -> DataFrame:
-    """One row per `query_id`, whose rows in the log are copies. The log may be a stream."""
+    """One row per `query_id`, whose rows in the log are copies."""
     return chat_log.dropDuplicates(["query_id"])
 
 

@@ -13,20 +13,19 @@ from econlake.session import materialize, run_together
 
 def answer_questions(
     lake: Lake,
-    asked: DataFrame,
+    chat_log: DataFrame,
     indicators: DataFrame,
     facts: DataFrame,
     answering: Answering,
     label: str | None = None,
 ) -> DataFrame:
-    """Answer distinct questions, add the answers to the answer table, and return them.
+    """Answer each logged question that has no stored answer yet, store the answers, and return them.
 
-    Unanswerable questions join `invalid_questions`, and those the model failed on `failed_questions`.
-    The answers are added last, so a `label` that the answer table has marks a finished call.
+    Unanswerable questions join `invalid_questions`. Those that the model failed on join
+    `failed_questions`, and are tried again the next time they are given.
     """
-    valid, invalid = questions.check_questions(
-        asked.select("query_id", "asked_at", "channel", "question", "max_indicators")
-    )
+    asked = chat_log.select("query_id", "asked_at", "channel", "question", "max_indicators")
+    valid, invalid = questions.check_questions(materialize(_unanswered(lake, asked), "open-questions"))
     matched, _ = run_together(
         lake.spark,
         lambda: questions.match(valid, indicators),
@@ -40,9 +39,10 @@ def answer_questions(
     return answers.select(schemas.ANSWERS.names)
 
 
-def answer_open_questions(
-    lake: Lake, chat_log: DataFrame, indicators: DataFrame, facts: DataFrame, answering: Answering
-) -> DataFrame:
-    """Answer the logged questions that have no stored answer yet, each once, and return the new answers."""
-    unanswered = questions.distinct_questions(chat_log).join(lake.answers.read(), "query_id", "left_anti")
-    return answer_questions(lake, unanswered, indicators, facts, answering)
+def _unanswered(lake: Lake, asked: DataFrame) -> DataFrame:
+    distinct = questions.distinct_questions(asked)
+    if not lake.answers.exists():
+        return distinct
+    # Ids mostly rise with time, so their range lets the scan skip nearly all earlier answers.
+    low, high = asked.agg(F.min("query_id"), F.max("query_id")).first()
+    return distinct.join(lake.answers.read().where(F.col("query_id").between(low, high)), "query_id", "left_anti")

@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 
 STAGES = ("ingest", "transform", "test", "export_dimensions", "export_facts", "embed")
 
+# These count as finished only for the Gold tables they saw. If another job has rebuilt Gold before
+# a run is taken up, they run again, so that nothing untested is exported.
+_STAGES_ON_GOLD = ("test", "export_dimensions", "export_facts")
+
 
 class StageFailed(RuntimeError):
     """A stage of the refresh failed on every attempt."""
@@ -88,6 +92,8 @@ class Refresh:
 
     def _run_once(self, stage: str, action: Callable[[], object]) -> None:
         finished = f"{self.lake.root}/_runs/{self.run_id}/{stage}"
+        if stage in _STAGES_ON_GOLD:
+            finished += "".join(f"-{table.version()}" for table in self.lake.gold.values())
         if files.exists(self.lake.spark, finished):
             log.info("run %s has already finished its %s stage", self.run_id, stage)
             return

@@ -46,7 +46,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid question from its context, and return prompts, answers and cited codes as stored."""
     lake = Lake.scratch(spark)
     chat_log, indicators = read_input(spark, data_dir, "chat_log"), read_input(spark, data_dir, "indicator_catalog")
-    answers.answer_open_questions(lake, chat_log, indicators, read_facts(spark, data_dir), OFFLINE_ANSWERING)
+    answers.answer_questions(lake, chat_log, indicators, read_facts(spark, data_dir), OFFLINE_ANSWERING)
     return lake.answers.read().select("query_id", "prompt", "answer", "sources")
 
 

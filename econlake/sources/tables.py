@@ -53,7 +53,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(self._markers())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last completed write; 0 if there is none."""
+        return int(next(self._markers(), "0").partition(".")[0])
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""

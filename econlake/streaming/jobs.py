@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from econlake.operators import citations, fetches, profiles, questions, records, reports, silver, star
+from econlake.operators import citations, fetches, profiles, records, reports, silver, star
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering
 from econlake.operators.joins import splittable_join
@@ -83,7 +83,10 @@ class Streams:
         """Keep counts of the replies that cite each indicator per day, each question counting once."""
 
         def store(changed: DataFrame, label: str) -> None:
-            self.lake.daily_citations.append(self._settle(changed).join(indicators, "indicator_code"), label)
+            # Only computing the batch saves the stream's state, so this happens even in a replay. The copy
+            # belongs to the lake's session, because a stateful stream's own has adaptive execution turned off.
+            counts = materialize(changed, "citation-counts", self.lake.spark)
+            self.lake.daily_citations.append(counts.join(indicators, "indicator_code"), label)
 
         return self._start("citations", citations.daily_counts(chat_log), store, "update")
 
@@ -112,18 +115,10 @@ class Streams:
         """Answer each question once, however far apart its copies arrive. Every batch reads `facts`."""
 
         def answer(batch: DataFrame, label: str) -> None:
-            asked = self._settle(batch)
             if not self.lake.answers.has(label):
-                answers.answer_questions(self.lake, asked, indicators, facts, answering, label)
+                answers.answer_questions(self.lake, batch, indicators, facts, answering, label)
 
-        return self._start("answers", questions.distinct_questions(chat_log.drop("reply")), answer)
-
-    def _settle(self, batch: DataFrame) -> DataFrame:
-        """Compute a stateful stream's batch exactly once, even in a replay: only that saves its state.
-
-        The copy belongs to the lake's session, because the stream's own has adaptive execution turned off.
-        """
-        return materialize(batch, "batch", self.lake.spark)
+        return self._start("answers", chat_log, answer)
 
     def _start(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"

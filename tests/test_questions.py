@@ -108,7 +108,7 @@ def test_a_failed_question_is_recorded_and_answered_by_the_next_run(spark, lake)
     )
 
     def answer(answering):
-        new = answers.answer_open_questions(lake, log.union(log), indicators_of(spark), facts_of(spark, 1.0), answering)
+        new = answers.answer_questions(lake, log.union(log), indicators_of(spark), facts_of(spark, 1.0), answering)
         return rows(new, "query_id", "sources")
 
     assert answer(hosted) == [(0, ["GVO"])]

@@ -100,9 +100,12 @@ def test_no_question_gets_two_answers(spark, lake, deliver):
             feed, indicators_of(spark), facts_of(spark, 1.0), Answering(CitingModel())
         )
 
-    deliver(start, log_of(spark, {"question": "GVO AAA"}))
+    lake.answers.append(frame(spark, schemas.ANSWERS, [{"query_id": 7}]))
+    deliver(start, log_of(spark, {"question": "GVO AAA"}, {"query_id": 7, "question": "answered by a batch job"}))
     deliver(start, log_of(spark, {"question": "GVO AAA"}, {"question": "?"}))
-    assert rows(lake.answers.read(), "query_id", "evidence_rows", "sources") == [(0, 1, ["GVO"]), (1, 0, [])]
+    assert rows(lake.answers.read(), "query_id", "evidence_rows", "sources") == [
+        (0, 1, ["GVO"]), (1, 0, []), (7, None, None)
+    ]
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):

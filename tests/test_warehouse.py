@@ -181,6 +181,13 @@ def test_a_failed_refresh_names_its_stage_and_is_taken_up_there(spark, refresh):
     assert first[-1] == ("vector_store", 1, None, True)
 
 
+def test_gold_that_was_rebuilt_during_a_stop_is_tested_again(spark, refresh):
+    assert refresh.run(stop_before="export_dimensions")
+    warehouse.build_gold(refresh.lake, bronze_of(spark, {}), catalogs_of(spark, ["AAA", "AAA"], ["GVO"]))
+    assert not refresh.run()
+    assert refresh.store.read("dim_countries") is None
+
+
 def test_a_failed_test_blocks_export_and_embedding(spark, refresh):
     job = replace(refresh, catalogs=catalogs_of(spark, ["AAA", "AAA"], ["GVO"]))
     assert not job.run()
