@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake import schemas
@@ -33,8 +33,9 @@ class StoredIndex:
         """
         build, built = uuid4().hex, vector_index.build(vectors)
         centres, members = self._tables(build)
-        write_together([(centres, built.centres), (members, built.members.hint("rebalance", "ref_type", "cell"))])
-        stored = VectorIndex(centres.read(), members.read())
+        filed = built.members.withColumn("kind", _kind(F.col("ref_type"))).hint("rebalance", "kind", "cell")
+        write_together([(centres, built.centres), (members, filed)])
+        stored = VectorIndex(centres.read(), members.read().drop("kind"))
         probes = [vector_index.probes_for_recall(stored, ref_type, MAX_HITS) for ref_type in tune_for]
         defaults = F.map_from_arrays(F.lit(list(tune_for)), F.lit(probes)).cast("map<string,int>")
         one_row = self.lake.spark.range(1, numPartitions=1)
@@ -46,7 +47,8 @@ class StoredIndex:
         current = self._current().read().first()
         if not (probes or ref_type in current.probes):
             raise ValueError(f"the index was not tuned for {ref_type}, so give the number of probes")
-        index = VectorIndex(*(table.read() for table in self._tables(current.build)))
+        centres, members = self._tables(current.build)
+        index = VectorIndex(centres.read(), members.read().where(F.col("kind") == _kind(F.lit(ref_type))))
         return vector_index.search(index, ref_type, as_queries(searches), MAX_HITS, probes or current.probes[ref_type])
 
     def _current(self) -> Table:
@@ -56,5 +58,10 @@ class StoredIndex:
         folder = f"indexes/{self.name}/{build}"
         return (
             self.lake.table(f"{folder}/centres", schemas.INDEX_CENTRES),
-            self.lake.table(f"{folder}/members", schemas.INDEX_MEMBERS, partition_by=("ref_type", "cell")),
+            self.lake.table(f"{folder}/members", schemas.INDEX_MEMBERS, partition_by=("kind", "cell")),
         )
+
+
+def _kind(ref_type: Column) -> Column:
+    """A type as a folder name, which can be neither empty, nor long, nor hold every character."""
+    return F.when(ref_type.rlike(r"\A[a-z][a-z_]{0,63}\z"), ref_type).otherwise(F.md5(ref_type))

@@ -131,9 +131,11 @@ SERIES_RECORDS = _table(_table(fetch_id=LONG, page=INT, record_index=INT), OBSER
 # The vector table also remembers which write set each vector, and whether the key predates all writes.
 VECTORS = _table(VECTOR_STORE, produced_at=TIMESTAMP, write_id=LONG, imported=BOOLEAN)
 
-# An index holds its members' vectors packed.
+# An index holds its members' vectors packed, in folders by `kind` (a safe spelling of the type) and cell.
 INDEX_CENTRES = _table(ref_type=STRING, cell=INT, members=LONG, embedding=T.ArrayType(DOUBLE))
-INDEX_MEMBERS = _table(ref_type=STRING, ref_id=STRING, cell=INT, centre_similarity=DOUBLE, embedding=BINARY)
+INDEX_MEMBERS = _table(
+    ref_type=STRING, ref_id=STRING, cell=INT, centre_similarity=DOUBLE, embedding=BINARY, kind=STRING
+)
 
 # Parquet cannot enforce not-null columns, so the jobs check these before they write.
 REQUIRED_IN_OBSERVATIONS = (

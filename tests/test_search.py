@@ -147,6 +147,12 @@ def test_a_stored_index_is_reused_and_reads_only_the_probed_cells(spark, lake):
         StoredIndex(lake, "chunks").search(CHUNK, searches)
 
 
+def test_any_type_of_vector_survives_being_stored_in_an_index(spark, lake):
+    types = ["", "007", "a/b=c", "x" * 500]
+    vectors = frame(spark, VECTOR_COLUMNS, [(ref_type, "id", vector(1)) for ref_type in types])
+    assert rows(StoredIndex(lake, "mixed").build(vectors).members, "ref_type") == [(each,) for each in types]
+
+
 def test_similar_items_keep_their_recall_without_clusters(spark):
     stored = random_vectors(600, copies=200)
     found, corpus = vector_index.similar_items(as_frame(spark, stored), 10), directions(stored)
