@@ -1,9 +1,10 @@
 """Predicting each series' next figure with one model learned from all series.
 
 Every series offers a few robust estimates of its next value: its recent trend carried on, its last
-value, and its usual level. Medians keep wildly wrong figures out of them. A ridge regression over
-all series learns how far to move from the trend towards the other estimates, separately for steady
-and for erratic series. It trains only on figures before each series' last, which is left for testing.
+value, and its usual level over its whole history. Medians keep wildly wrong figures out of them. A
+ridge regression over all series learns how far to move from the trend towards the other estimates,
+separately for steady and for erratic series. It trains on every figure that has enough before it to
+show growth, except each series' last, which is left for testing.
 """
 
 import numpy as np
@@ -19,11 +20,10 @@ from econlake.operators.silver import SERIES
 from econlake.session import materialize
 
 MIN_VALUES = 8
-TRAINING_TARGETS = 3
-# A series' latest points give its growth; the trend and two longer-run levels start from the first few of them.
-HISTORY_POINTS = 20
-LEVEL_POINTS = (3, 7, HISTORY_POINTS)
+# The trend starts from a series' three latest points, and two longer-run levels from seven and from all.
+LEVEL_POINTS = (3, 7, None)
 GROWTH_LAG = 3
+MIN_HISTORY = GROWTH_LAG + 1
 # A series is erratic if its usual step is over this share of its usual size.
 ERRATIC_STEP = 0.25
 # Distances are measured in usual steps and clipped here, so that no outlier can steer the fit.
@@ -80,14 +80,14 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 
 def _cases(facts: DataFrame) -> DataFrame:
     """One row per series and number of final values `hidden`, summarizing what precedes the first hidden one."""
-    hidden = F.col("hidden")
-    history, target = F.slice("newest_first", hidden + 1, HISTORY_POINTS), F.get("newest_first", hidden - 1)
+    hidden, points = F.col("hidden"), F.size("newest_first")
+    history, target = F.slice("newest_first", hidden + 1, points), F.get("newest_first", hidden - 1)
     return (
         facts.where(F.isnotnull("value"))
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("year", "value")), asc=False).alias("newest_first"))
-        .where(F.size("newest_first") >= MIN_VALUES)
-        .withColumn("hidden", F.explode(F.sequence(F.lit(_FUTURE), F.lit(_TEST + TRAINING_TARGETS))))
+        .where(points >= MIN_VALUES)
+        .withColumn("hidden", F.explode(F.sequence(F.lit(_FUTURE), points - MIN_HISTORY)))
         .withColumn("target_year", F.coalesce(target["year"], history[0]["year"] + 1))
         .withColumns(
             {
@@ -130,8 +130,9 @@ def _summarize(years: pa.Array, values: pa.Array, target_years: pa.Array) -> pa.
 
 
 def _padded(histories: pa.Array) -> np.ndarray:
-    matrix = np.full((len(histories), HISTORY_POINTS), np.nan)
-    matrix[np.arange(HISTORY_POINTS) < histories.value_lengths().to_numpy()[:, None]] = histories.flatten().to_numpy()
+    lengths = histories.value_lengths().to_numpy()
+    matrix = np.full((len(histories), lengths.max(initial=MIN_HISTORY)), np.nan)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = histories.flatten().to_numpy()
     return matrix
 
 

@@ -97,3 +97,12 @@ def test_forecasts_shrug_off_wild_values_and_stay_finite(spark):
     assert all(math.isfinite(value) for estimates in results.values() for value in estimates)
     assert results["SPIKED"][0] == pytest.approx(steady[2011], rel=0.2)
     assert rows(forecast.forecast(facts.where("indicator_code = 'SHORT'"))) == []
+
+
+def test_the_oldest_values_of_a_long_series_still_count(spark):
+    def forecasts(early_growth: float):
+        values = {year: (1.02 if year >= 2000 else early_growth) ** (year - 2000) for year in range(1950, 2024)}
+        return rows(forecast.forecast(facts_of(spark, LONG=values)), "predicted", "forecast")[0]
+
+    assert forecasts(1.02) == pytest.approx((1.02**23, 1.02**24))
+    assert forecasts(1.3)[0] > 1.02**24
