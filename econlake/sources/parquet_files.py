@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from econlake import schemas
 from econlake.functions.batches import batch_function
-from econlake.session import no_rows
+from econlake.session import materialize, no_rows
 from econlake.sources import files
 
 # A Parquet file without rows holds little but its schema.
@@ -31,7 +31,7 @@ def scan_pattern(spark: SparkSession, root: str, pattern: str, schema: StructTyp
 
 
 def scan_tree(spark: SparkSession, root: str, schema: StructType) -> TreeScan:
-    """Read every file under `root`, at any depth, skipping those that are no readable Parquet.
+    """Read every file under `root`, at any depth. A file that cannot be read to its end adds no rows at all.
 
     A missing or empty root gives no rows.
     """
@@ -39,10 +39,16 @@ def scan_tree(spark: SparkSession, root: str, schema: StructType) -> TreeScan:
         return TreeScan(no_rows(spark, schema), no_rows(spark, _LISTING))
     rows = spark.read.schema(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=True).parquet(root)
     path = F.col("_metadata.file_path").alias("path")
+    # Reading no column counts the rows that a footer declares. Hashing them all counts the rows that can be decoded.
+    declared = rows.groupBy(path).count()
+    decoded = rows.groupBy(path).agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64(*schema.names)).alias("hash"))
+    whole = declared.join(decoded.where(F.isnotnull("hash")), ["path", "count"])
+
     listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select(path, "length", "content")
     sound_small_files = listed.where(F.col("length") <= _MAX_EMPTY_FILE_BYTES).where(_holds_no_rows("content"))
-    readable = rows.select(path).distinct().unionByName(sound_small_files.select("path"))
-    return TreeScan(rows, listed.select(_LISTING.names).join(readable, "path", "left_anti"))
+    readable = whole.select("path").union(sound_small_files.select("path"))
+    unreadable = materialize(listed.select(_LISTING.names).join(readable, "path", "left_anti"), "unreadable-files")
+    return TreeScan(rows.select("*", path).join(unreadable, "path", "left_anti").select(schema.names), unreadable)
 
 
 @batch_function(schemas.BOOLEAN)

@@ -12,6 +12,7 @@ from econlake.operators import fetches, records
 from econlake.operators.validation import require_keys
 from econlake.plans import ingestion
 from econlake.plans.ingestion import ReportScope, SeriesScope
+from econlake.queries import embeddings
 from tests.builders import listing, listing_body, page, record, saved, series_body
 from tests.support import at, catalogs_of, frame, rows
 
@@ -235,3 +236,23 @@ def test_scanning_a_tree_skips_and_reports_only_unreadable_files(lake, tmp_path)
     assert rows(ingestion.scan_chunk_files(lake, str(root)), "chunk_id", "text") == [("1_0000", " t ")] * 2
     reported = rows(lake.side_output("unreadable_chunk_files").read(), "path")
     assert [path.rsplit("/", 1)[1] for (path,) in reported] == ["broken.parquet"]
+
+
+@pytest.mark.parametrize("row_groups, damaged", [(1, 0), (3, 0), (3, 2)])
+def test_a_file_with_a_sound_footer_and_a_damaged_page_adds_no_rows(spark, lake, tmp_path, row_groups, damaged):
+    root = tmp_path / "bronze_chunks.parquet"
+    root.mkdir()
+    pq.write_table(pa.table({"chunk_id": ["sound_0000"], "text": ["t"]}), root / "sound.parquet")
+    chunks = pa.table({"chunk_id": [f"1_{n:04}" for n in range(300)], "text": [f"text {n**5}" for n in range(300)]})
+    pq.write_table(chunks, root / "damaged.parquet", row_group_size=300 // row_groups)
+    page_start = pq.read_metadata(root / "damaged.parquet").row_group(damaged).column(1).data_page_offset
+    with open(root / "damaged.parquet", "r+b") as file:
+        # The damage is made up for the test.
+        file.seek(page_start)
+        file.write(b"\xff" * 40)
+
+    assert rows(ingestion.scan_chunk_files(lake, str(root)), "chunk_id") == [("sound_0000",)]
+    ((path,),) = rows(lake.side_output("unreadable_chunk_files").read(), "path")
+    assert path.endswith("/damaged.parquet")
+    frame(spark, schemas.VECTOR_STORE, []).write.parquet(str(tmp_path / "vector_store.parquet"))
+    assert rows(embeddings.embed_chunks(spark, str(tmp_path)), "ref_id") == [("sound_0000",)]
