@@ -13,10 +13,16 @@ _TEXT_MAP = "map<string,string>"
 
 
 def parse_whole(text: Column | str, schema: str) -> Column:
-    """The text as a value of `schema`; null unless all of it is one JSON value of that shape."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"value {schema}, closed boolean, broken string", _STRICT)
-    return F.when(parsed["closed"] & parsed["broken"].isNull(), parsed["value"])
+    """The text as a value of `schema`; null unless all of it is one JSON value of that shape.
+
+    The text becomes the first member of an object. If it ends that object early, the second member,
+    its own hash, goes missing. If it adds members, the object has more than two.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, f"value {schema}, seal long, broken string", _STRICT)
+    is_whole = (parsed["seal"] == seal) & parsed["broken"].isNull() & (F.size(F.json_object_keys(wrapped)) == 2)
+    return F.when(is_whole, parsed["value"])
 
 
 def parse_once(text: Column | str, schema: str) -> Column:
