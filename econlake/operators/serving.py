@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from econlake.operators.joins import narrowed_to, splittable_join
+from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import with_position
 from econlake.operators.silver import FIGURE, SERIES
 from econlake.operators.star import FIRST_YEAR, LAST_YEAR
@@ -92,8 +92,12 @@ def with_calendar_years(requests: DataFrame) -> DataFrame:
 
 
 def facts_for(wanted: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join rows that name a series to its facts in their `years`; null means all years."""
-    joined = wanted.join(narrowed_to(facts, wanted, "indicator_code"), list(SERIES))
+    """Join rows that name a series to its facts in their `years`; null means all years.
+
+    Spark moves a semi-join on the series below the deduplication of Bronze, so only the wanted ones are shuffled.
+    """
+    series = list(SERIES)
+    joined = wanted.join(facts.join(wanted.select(series).distinct(), series, "left_semi"), series)
     return joined.where(F.isnull("years") | F.array_contains("years", F.col("year"))).drop("years")
 
 
@@ -112,8 +116,10 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
         _skipped().alias("skipped"),
         "page_size",
     )
-    points = F.sort_array(F.collect_list(F.struct("year", "value", "source")))
-    series = narrowed_to(facts, wanted, "indicator_code").groupBy(*SERIES).agg(points.alias("points"))
+    asked_for = wanted.select("code", F.col("indicator_code").alias("asked")).distinct()
+    is_asked_for = (F.col("indicator_code") == F.col("asked")) & F.col("code").isin(F.col("country_code"), ALL_COUNTRIES)
+    points = F.sort_array(F.collect_list(F.struct("year", "source", "value")))
+    series = facts.join(asked_for, is_asked_for, "left_semi").groupBy(*SERIES).agg(points.alias("points"))
     offered = series.select(
         *SERIES,
         F.col("points.year").alias("years"),
@@ -137,7 +143,7 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
         splittable_join(counted.where(first <= last), series, SERIES)
         .withColumn("position", F.explode(F.sequence(first, last)))
         .withColumn("point", point)
-        .select("request_id", "position", "total", *SERIES, "point.*")
+        .select("request_id", "position", "total", *SERIES, "point.year", "point.value", "point.source")
     )
 
 

@@ -11,7 +11,7 @@ from econlake.operators.star import Catalogs
 from econlake.plans.warehouse import build_gold
 from econlake.queries import corpus, ingestion, serving, warehouse
 from tests.builders import bronze_of
-from tests.support import catalogs_of, data_dir, physical_plan, rows
+from tests.support import catalogs_of, data_dir, physical_plan, rows, sql_result
 
 
 @pytest.fixture
@@ -65,9 +65,12 @@ def test_facts_are_filtered_at_the_scan_and_deduplicated_before_the_shuffle(spar
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_few_wanted_codes_are_filtered_before_the_deduplication(spark):
-    plan = physical_plan(serving.timeseries(spark, data_dir("sf0.001")))
-    assert re.search(r"Filter .*upper\(trim\(indicator_code#\d+, None\)\) IN.*\n.*FileScan", plan)
+@pytest.mark.parametrize("query", [serving.timeseries, serving.timeseries_range])
+def test_bronze_is_reduced_to_the_wanted_series_before_its_deduplication(spark, query):
+    folder = data_dir("sf0.1")
+    assert sql_result(folder, "SELECT DISTINCT unnest(indicator_codes) FROM serving_requests").num_rows > 1_000
+    below_the_shuffle = r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial\n(.*(Sort|Project) .*\n)*.*Join.*LeftSemi"
+    assert re.search(below_the_shuffle, physical_plan(query(spark, folder)))
 
 
 def test_a_few_wanted_indicators_are_pushed_into_the_stored_facts(spark, lake):
