@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -67,14 +67,19 @@ class Centres:
 
     Vectors, keyed by `ref_type` and `ref_id`, meet only the centres of their own type. Up to
     `broadcast_limit` centres are broadcast, so that vectors stay where they are; more are met by a
-    tiled search.
+    tiled search, which finds the same cells. Cells without members are left out.
     """
 
     def __init__(self, frame: DataFrame, broadcast_limit: int = MAX_BROADCAST_CENTRES):
-        self.frame = frame.select("ref_type", "cell", "members", "embedding")
+        self.frame = frame.select("ref_type", "cell", "members", "embedding").where("members > 0")
         few = collect_if_small(self.frame, broadcast_limit)
         self._shared = None if few is None else frame.sparkSession.sparkContext.broadcast(_by_type(few))
 
+    def release(self) -> None:
+        """Free the executors' copies of centres that have been superseded."""
+        if self._shared is not None:
+            self._shared.unpersist()
+
     def assign(self, vectors: DataFrame, column: str = "cell") -> DataFrame:
         """Add each vector's nearest cell; ties go to the least cell, and a type without centres gets null."""
         return self.probe(vectors, 1).withColumn(column, F.get("cells", 0)).drop("cells")
@@ -83,7 +88,7 @@ class Centres:
         """Add each vector's `count` nearest `cells`, nearest first, and more if these hold under `min_members`."""
         cells_type = ArrayType(self.frame.schema["cell"].dataType)
         if self._shared is None:
-            return self._probe_by_tiles(vectors, max(count, min_members), cells_type)
+            return self._probe_by_tiles(vectors, count, min_members, cells_type)
         shared = self._shared
 
         @F.arrow_udf(cells_type)
@@ -106,18 +111,24 @@ class Centres:
         joined = assigned.join(centres if self._shared is None else F.broadcast(centres), ["ref_type", "cell"], "left")
         return joined.withColumn("centre_similarity", cosine("embedding", "centre")).drop("centre")
 
-    def _probe_by_tiles(self, vectors: DataFrame, count: int, cells_type: ArrayType) -> DataFrame:
+    def _probe_by_tiles(self, vectors: DataFrame, count: int, min_members: int, cells_type: ArrayType) -> DataFrame:
+        at_most = max(count, min_members)
         queries = vectors.select(
             F.struct("ref_type", "ref_id").alias("query_id"),
-            F.lit(count).alias("k"),
+            F.lit(at_most).alias("k"),
             "embedding",
             F.array("ref_type").alias("cells"),
         )
         corpus = self.frame.select(F.col("cell").alias("item_id"), F.col("ref_type").alias("cell"), "embedding")
+        ahead = F.sum("members").over(Window.partitionBy("ref_type", "ref_id").orderBy("rank")) - F.col("members")
         found = (
-            neighbors.nearest(queries, corpus, count, broadcast_limit=0)
-            .groupBy("query_id.ref_type", "query_id.ref_id")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"].alias("cells"))
+            neighbors.nearest(queries, corpus, at_most, broadcast_limit=0)
+            .select("query_id.*", "rank", F.col("item_id").alias("cell"))
+            .join(self.frame.drop("embedding"), ["ref_type", "cell"])
+            .withColumn("ahead", ahead)
+            .where((F.col("rank") <= count) | (F.col("ahead") < min_members))
+            .groupBy("ref_type", "ref_id")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "cell")))["cell"].alias("cells"))
         )
         joined = vectors.join(found, ["ref_type", "ref_id"], "left")
         return joined.withColumn("cells", F.coalesce("cells", F.array().cast(cells_type)))
@@ -135,8 +146,7 @@ def _by_type(centres: pa.Table) -> tuple[pa.DataType, dict]:
 def _rank_cells(
     vectors: pa.Array, cells: np.ndarray, members: np.ndarray, centres: np.ndarray, count: int, min_members: int
 ) -> list:
-    # The last digits of a product depend on a row's place in its batch, and would rank equal vectors unalike.
-    closeness = (as_directions(vectors) @ centres.T).round(12)
+    closeness = neighbors.similarity_steps(as_directions(vectors) @ centres.T)
     if count == min_members == 1:
         return cells[closeness.argmax(axis=1), None].tolist()
     order = np.argsort(-closeness, axis=1, kind="stable")[:, : max(count, min_members)]

@@ -24,6 +24,8 @@ from econlake.session import collect_if_small, materialize, spread
 # At 768 dimensions these are 13 MB of broadcast queries, and 50 MB for either side of a tile.
 MAX_BROADCAST_QUERIES = 4_096
 TILE_ROWS = 16_384
+# The lists of cells that travel with broadcast queries grow with the index; together they may take 16 MB.
+MAX_BROADCAST_PROBES = 2_000_000
 
 _QUERIES_PER_PRODUCT = 256
 _SIMILARITY_STEPS = 1_000_000
@@ -48,11 +50,14 @@ def candidates(
     """Every block's best `k` items per query, which together hold the true best `k`.
 
     An item with several vectors scores by its best one in each block. Up to `broadcast_limit`
-    queries are sent to the corpus where it lies. Beyond that, both sides are shuffled into tiles.
+    queries are sent to the corpus where it lies, unless they name too many cells. Beyond that, both
+    sides are shuffled into tiles.
     """
     if "cell" not in corpus.columns:
         only_cell = F.array(F.lit(0))
         queries, corpus = queries.withColumn("cells", only_cell), corpus.withColumn("cell", F.explode(only_cell))
+    elif broadcast_limit and (queries.agg(F.sum(F.size("cells"))).first()[0] or 0) > MAX_BROADCAST_PROBES:
+        broadcast_limit = 0
     queries = queries.select("query_id", "k", "embedding", "cells")
     schema = (
         StructType()
@@ -65,11 +70,16 @@ def candidates(
     return _tiled(queries, corpus, schema, tile_rows) if few is None else _scanned(few, corpus, schema)
 
 
+def similarity_steps(cosines: np.ndarray) -> np.ndarray:
+    """Cosines in whole millionths. Their last digits depend on a row's place in its batch, and must not break ties."""
+    scaled = cosines * _SIMILARITY_STEPS
+    return (scaled + np.copysign(0.5, scaled)).astype(np.int64)
+
+
 def _scanned(queries: pa.Table, corpus: DataFrame, schema: StructType) -> DataFrame:
-    askers: dict[object, list[int]] = {}
-    for row, cells in enumerate(queries["cells"].to_pylist()):
-        for cell in cells:
-            askers.setdefault(cell, []).append(row)
+    probed = queries["cells"].combine_chunks()
+    asker_of = pc.list_parent_indices(probed).to_numpy()
+    askers = {cell: asker_of[places] for cell, places in split_by(probed.flatten())}
     shared = corpus.sparkSession.sparkContext.broadcast((queries.drop_columns("cells").combine_chunks(), askers))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,10 +127,9 @@ def _best_matches(queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatc
     starts = run_starts([ids])
     items = len(starts)
     for block in queries.combine_chunks().to_batches(_QUERIES_PER_PRODUCT):
-        scaled = (as_directions(block["embedding"]) @ vectors.T) * _SIMILARITY_STEPS
+        steps = similarity_steps(as_directions(block["embedding"]) @ vectors.T)
         if items < len(ids):
-            scaled = np.maximum.reduceat(scaled, starts, axis=1)
-        steps = (scaled + np.copysign(0.5, scaled)).astype(np.int64)
+            steps = np.maximum.reduceat(steps, starts, axis=1)
         # One integer orders by similarity and then by id, so any number of equal vectors is cut exactly at k.
         order = np.arange(items) - steps * items
         k = block["k"].to_numpy()

@@ -4,7 +4,6 @@ Spherical k-means puts the n vectors of each `ref_type` into about √n cells. A
 query only with the members of its nearest cells, and gives their true similarity.
 """
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,10 +15,9 @@ from econlake.operators.centres import MAX_BROADCAST_CENTRES, Centres, mean_dire
 from econlake.operators.ranking import first_per_group, top_per_group
 from econlake.session import materialize
 
-log = logging.getLogger(__name__)
-
 SETTLED_SHARE = 0.9
-MAX_PASSES = 50
+TARGET_RECALL = 0.98
+TRIALS = 128
 
 _ITEM = "item"
 
@@ -57,7 +55,9 @@ def search(
     return neighbors.nearest(probing, _corpus(own), max_k, broadcast_limit)
 
 
-def probes_for_recall(index: VectorIndex, ref_type: str, k: int, target: float = 0.98, trials: int = 128) -> int:
+def probes_for_recall(
+    index: VectorIndex, ref_type: str, k: int, target: float = TARGET_RECALL, trials: int = TRIALS
+) -> int:
     """How many cells must be probed to find the share `target` of a vector's `k` true neighbours.
 
     Measured on about `trials` members searched exactly, so it holds for data that clusters badly, too.
@@ -96,8 +96,20 @@ def similar_items(vectors: DataFrame, k: int, probes: int | None = None) -> Data
     listable = top_per_group(prepared, ["direction"], ["ref_id"], k + 1).drop("rank")
     index = _cluster(materialize(listable, "listable-vectors"), MAX_BROADCAST_CENTRES)
     index = index._replace(members=materialize(index.members.drop("centre_similarity"), "members"))
-    queries = prepared.select(F.col("ref_id").alias("query_id"), F.lit(k + 1).alias("k"), "embedding")
-    found = search(index, _ITEM, queries, k + 1, probes or probes_for_recall(index, _ITEM, k), broadcast_limit=0)
+    return nearest_others(index, _ITEM, prepared, k, probes or probes_for_recall(index, _ITEM, k), broadcast_limit=0)
+
+
+def nearest_others(
+    index: VectorIndex,
+    ref_type: str,
+    vectors: DataFrame,
+    k: int,
+    probes: int,
+    broadcast_limit: int = neighbors.MAX_BROADCAST_QUERIES,
+) -> DataFrame:
+    """Like `search`, for the `k` neighbours of each `ref_id` other than itself."""
+    queries = vectors.select(F.col("ref_id").alias("query_id"), F.lit(k + 1).alias("k"), "embedding")
+    found = search(index, ref_type, queries, k + 1, probes, broadcast_limit)
     others = found.where("item_id != query_id").withColumnRenamed("rank", "place")
     return top_per_group(others, ["query_id"], ["place"], k).select(found.columns)
 
@@ -111,7 +123,8 @@ def _prepare(vectors: DataFrame) -> DataFrame:
 def _cluster(vectors: DataFrame, broadcast_limit: int) -> VectorIndex:
     """Refine cells until, for every type, nine vectors in ten are nearest to the mean of their own cell.
 
-    Each pass scans the vectors once and shuffles only per-batch sums.
+    Each pass scans the vectors once and shuffles only per-batch sums. It also brings the vectors
+    closer to their centres in all, so the passes come to an end without a cap.
     """
 
     def means_of(placed: DataFrame, *counts: str) -> DataFrame:
@@ -119,15 +132,14 @@ def _cluster(vectors: DataFrame, broadcast_limit: int) -> VectorIndex:
 
     assigning = Centres(materialize(_seeds(vectors), "seeds"), broadcast_limit)
     means = Centres(means_of(assigning.assign(vectors)), broadcast_limit)
-    for _ in range(MAX_PASSES):
+    while True:
         placed = means.assign(assigning.assign(vectors, "former"))
         following = means_of(placed.withColumn("stayed", (F.col("cell") == F.col("former")).cast("int")), "stayed")
         shares = following.groupBy("ref_type").agg((F.sum("stayed") / F.sum("members")).alias("settled"))
         if shares.where(F.col("settled") < SETTLED_SHARE).isEmpty():
             break
+        assigning.release()
         assigning, means = means, Centres(following, broadcast_limit)
-    else:
-        log.warning("the cells had not settled after %d passes", MAX_PASSES)
     members = means.with_similarity(assigning.assign(vectors))
     return VectorIndex(means.frame, members.select("ref_type", "ref_id", "cell", "centre_similarity", "embedding"))
 
