@@ -1,17 +1,23 @@
 """Text search for whole tables of queries, by equi-joins on inverted lists."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake.functions.text import terms
 from econlake.operators.joins import splittable_join
-from econlake.operators.ranking import top_per_group
-from econlake.session import materialize, spread, task_count
+from econlake.operators.ranking import top_per_group, with_position
+from econlake.session import materialize, spread
 
 # A pattern is looked up by grams of the greatest of these widths, in bytes, that fits between its
 # wildcards. Every text has the gram of width 0, which serves the patterns that are all wildcards.
 GRAM_WIDTHS = (0, 1, 3, 6, 12, 24)
 
+# A pattern first meets this many candidates for each hit it may have; each later wave reaches this many times as far.
+FIRST_WAVE = 4
+WAVE_GROWTH = 16
+
 
 def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> DataFrame:
     """The first `limit` indicators, by code, whose name or description contains each distinct `pattern`.
@@ -19,56 +25,93 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> Da
     Patterns are lower case. In them '%' stands for any run of characters and '_' for one. Returns
     `pattern`, `rank` and `indicator_code`.
 
-    A text can contain a pattern only if it contains every gram of it. So each pattern is joined to
-    just the indicators that hold its rarest gram, and is then checked in full against those. The
-    result is exact, and a sentence with a gram that occurs nowhere is compared with nothing.
-
-    Grams multiply rows far beyond what Spark estimates. They are written out, so that it chooses
-    between broadcast and shuffle by their true size; the postings compress too well even for that,
-    and are never broadcast.
+    A text can contain a pattern only if it contains every gram of it, so a pattern's candidates are
+    the indicators that hold its rarest gram. It is checked against them in order of code, in growing
+    waves, and retires once it has its hits. The result is exact, and a broad pattern costs what its
+    first hits cost, however large the catalog is.
     """
-    texts = indicators.select(
-        "indicator_code", F.lower("indicator_name").alias("name"), F.lower("description").alias("description")
-    )
-    wanted = materialize(_pattern_grams(patterns.select("pattern").distinct()), "pattern-grams")
-    postings = materialize(_text_grams(spread(texts)).join(wanted, "gram", "left_semi").distinct(), "postings")
-    anchors = (
-        splittable_join(wanted, postings.groupBy("gram").count(), ["gram"], "left")
-        .groupBy("pattern_id")
-        .agg(F.min(F.struct("count", "gram")).alias("rarest"))
-        .where(F.isnotnull("rarest.count"))
-        .join(wanted.where(F.isnotnull("pattern")).drop("gram"), "pattern_id")
-        .select("pattern", "rarest.gram", _wildcard_regex("pattern").alias("regex"))
-    )
-    candidates = postings.join(anchors.hint("merge"), "gram").repartition(task_count(postings), "indicator_code")
-    matches = candidates.join(texts, "indicator_code").where(_occurs_in("name") | _occurs_in("description"))
-    return top_per_group(matches.select("pattern", "indicator_code"), ["pattern"], ["indicator_code"], limit)
+    anchors, postings = _anchored(patterns, indicators)
+    checked, reach, found = 0, FIRST_WAVE * limit, []
+    numbered = top_per_group(postings, ["gram"], ["indicator_code"], reach).withColumnRenamed("rank", "position")
+    while True:
+        # With the position in the join key, the candidates of a common gram spread over all tasks.
+        positions = F.explode(F.sequence(F.lit(checked + 1), F.least("candidates", F.lit(reach))))
+        wave = anchors.withColumn("position", positions).join(numbered, ["gram", "position"])
+        found.append(materialize(_matching(wave, indicators), "matches"))
+        matches = reduce(DataFrame.union, found)
+        retired = matches.groupBy("pattern").count().where(F.col("count") >= limit)
+        anchors = anchors.where(F.col("candidates") > reach).join(retired, "pattern", "left_anti")
+        if anchors.isEmpty():
+            return top_per_group(matches, ["pattern"], ["indicator_code"], limit)
+        if not checked:
+            numbered = with_position(postings.join(anchors, "gram", "left_semi"), "gram", "indicator_code")
+        checked, reach = reach, reach * WAVE_GROWTH
+
+
+def all_matches(patterns: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Like `match_patterns` without a limit: every pair of a distinct `pattern` and an `indicator_code` that has it."""
+    anchors, postings = _anchored(patterns, indicators)
+    numbered = with_position(postings.join(anchors, "gram", "left_semi"), "gram", "indicator_code")
+    positions = F.explode(F.sequence(F.lit(1), "candidates"))
+    return _matching(anchors.withColumn("position", positions).join(numbered, ["gram", "position"]), indicators)
 
 
 def rank_by_terms(searches: DataFrame, items: DataFrame, max_hits: int) -> DataFrame:
     """Rank, per search and `hit_type`, the items whose `text` has every term of `q`, by how often it has them.
 
-    An item keeps only the terms that some search asks for, and meets only the searches whose
-    longest term it has, so that words like 'of' pair nothing up.
+    Searches for the same terms are answered once. Each meets only the items that have its rarest
+    term, and looks its other terms up by item.
     """
-    asked = searches.select("query_id", "max_hits", F.array_distinct(terms("q")).alias("needed"))
-    longest = F.array_max(F.transform("needed", lambda term: F.struct(F.length(term), term.alias("term"))))["term"]
-    relevant = (
-        items.select("hit_type", "hit_id", F.explode(terms("text")).alias("term"))
-        .join(asked.select(F.explode("needed").alias("term")), "term", "left_semi")
-        .groupBy("hit_type", "hit_id")
-        .agg(F.collect_list("term").alias("present"))
-    )
+    item = ["hit_type", "hit_id"]
+    asked = searches.select("query_id", "max_hits", F.sort_array(F.array_distinct(terms("q"))).alias("needed"))
+    wanted = asked.select("needed").distinct().withColumn("term", F.explode("needed"))
+    occurrences = items.select(*item, F.explode(terms("text")).alias("term")).join(wanted, "term", "left_semi")
+    postings = materialize(occurrences.groupBy(*item, "term").agg(F.count("*").alias("times")), "term-postings")
+    anchors = _rarest(wanted, postings, "needed", "term").drop("candidates")
     scored = (
-        relevant.withColumn("term", F.explode(F.array_distinct("present")))
-        .join(asked.withColumn("term", longest), "term")
-        .where(F.size(F.array_except("needed", "present")) == 0)
-        .withColumn("score", F.size(F.filter("present", lambda term: F.array_contains("needed", term))).cast("long"))
+        postings.join(anchors, "term")
+        .select(*item, "needed", F.explode("needed").alias("term"))
+        .join(postings, [*item, "term"])
+        .groupBy("needed", *item)
+        .agg(F.count("*").alias("present"), F.sum("times").alias("score"))
+        .where(F.col("present") == F.size("needed"))
     )
-    ranked = top_per_group(scored, ["query_id", "hit_type"], [F.desc("score"), "hit_id"], max_hits)
+    ranked = top_per_group(scored, ["needed", "hit_type"], [F.desc("score"), "hit_id"], max_hits).join(asked, "needed")
     return ranked.where(F.col("rank") <= F.col("max_hits")).select("query_id", "hit_type", "rank", "hit_id", "score")
 
 
+def _anchored(patterns: DataFrame, indicators: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `pattern` with its rarest `gram` and that gram's number of `candidates`, and the indicators of each gram.
+
+    Grams multiply rows far beyond what Spark estimates. They are written out, so that it chooses
+    between broadcast and shuffle by their true size.
+    """
+    wanted = materialize(_pattern_grams(patterns.select("pattern").distinct()), "pattern-grams")
+    held = _text_grams(spread(_lower_case(indicators))).join(wanted, "gram", "left_semi")
+    postings = materialize(held.distinct(), "postings")
+    spelled = wanted.where(F.isnotnull("pattern")).drop("gram")
+    anchors = _rarest(wanted, postings, "pattern_id", "gram").join(spelled, "pattern_id").drop("pattern_id")
+    return materialize(anchors.withColumn("regex", _wildcard_regex("pattern")), "anchors"), postings
+
+
+def _rarest(wanted: DataFrame, postings: DataFrame, owner: str, part: str) -> DataFrame:
+    """Each owner's part with the fewest postings, its `candidates`. An owner with a part that has none drops out."""
+    counted = splittable_join(wanted, postings.groupBy(part).agg(F.count("*").alias("candidates")), [part], "left")
+    rarest = counted.groupBy(owner).agg(F.min(F.struct("candidates", part)).alias("rarest"))
+    return rarest.select(owner, "rarest.*").where(F.isnotnull("candidates"))
+
+
+def _matching(candidates: DataFrame, indicators: DataFrame) -> DataFrame:
+    checked = candidates.join(_lower_case(indicators), "indicator_code")
+    return checked.where(_occurs_in("name") | _occurs_in("description")).select("pattern", "indicator_code")
+
+
+def _lower_case(indicators: DataFrame) -> DataFrame:
+    return indicators.select(
+        "indicator_code", F.lower("indicator_name").alias("name"), F.lower("description").alias("description")
+    )
+
+
 def _gram() -> Column:
     """The hash of `width` of a row's `bytes` from `start`. A collision only adds a candidate."""
     return F.xxhash64(F.substring("bytes", "start", "width")).alias("gram")

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -71,6 +72,25 @@ def test_substring_search_equals_brute_force(spark):
     assert rows(found, "pattern", "rank", "indicator_code") == expected
 
 
+def test_the_pairs_of_broad_patterns_grow_with_the_patterns_and_not_with_the_catalog(spark, monkeypatch):
+    pairs, matching = [], lexical._matching
+
+    def counted(candidates, indicators):
+        pairs[-1] += candidates.count()
+        return matching(candidates, indicators)
+
+    monkeypatch.setattr(lexical, "_matching", counted)
+    chance, letters = random.Random(0), "abcdefgh"
+    broad = ["%".join(three) for three in product(letters, repeat=3)]
+    for scale in (1, 8):
+        names = ["".join(chance.choices(letters, k=40)) for _ in range(300 * scale)]
+        catalog = [{"indicator_code": f"I{n}", "indicator_name": name} for n, name in enumerate(names)]
+        asked = frame(spark, "pattern string", [(pattern,) for pattern in chance.sample(broad, 50 * scale)])
+        pairs.append(0)
+        assert lexical.match_patterns(asked, frame(spark, schemas.INDICATOR_CATALOG, catalog), 20).count() == 1_000 * scale
+    assert pairs[1] <= 10 * pairs[0]
+
+
 def test_substring_search_reads_long_texts_to_their_end(spark):
     catalog = frame(
         spark, schemas.INDICATOR_CATALOG, [{"indicator_code": "A", "description": "ab" * 100_000 + " the end"}]
@@ -117,6 +137,25 @@ def test_centres_too_many_to_broadcast_assign_alike(spark):
     assert {cell for ref_type, _, cell in tiled if ref_type == "other"} == {None}
 
 
+def test_both_ways_of_probing_take_the_same_cells_even_at_near_ties(spark):
+    rough = random_vectors(30, seed=1).values()
+    twins = [row * np.r_[1 + nudge, np.ones(15)] for row in rough for nudge in (0, 1e-7)]
+    centres = frame(spark, schemas.INDEX_CENTRES, [(CHUNK, n, n % 5 * 9, row.tolist()) for n, row in enumerate(twins)])
+    vectors = as_frame(spark, random_vectors(60))
+    broadcast, tiled = (rows(Centres(centres, limit).probe(vectors, 2, 50), "ref_id", "cells") for limit in (60, 1))
+    assert broadcast == tiled
+    for _, cells in tiled:
+        members = [cell % 5 * 9 for cell in cells]
+        assert all(members) and sum(members[:-1]) < 50 <= sum(members)
+
+
+def test_cells_are_refined_for_as_long_as_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "SETTLED_SHARE", 1.0)
+    index = vector_index.build(as_frame(spark, random_vectors(60)))
+    reassigned = rows(Centres(index.centres).assign(index.members, "nearest"), "cell", "nearest")
+    assert all(cell == nearest for cell, nearest in reassigned)
+
+
 def test_copies_share_a_cell_without_starving_the_index(spark):
     stored = random_vectors(400, copies=300)
     vectors = as_frame(spark, stored).union(as_frame(spark, random_vectors(9, copies=9), "alike"))
