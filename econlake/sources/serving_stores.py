@@ -82,17 +82,27 @@ class JdbcStore:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.catalog, self.schema)}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        """Load a staged table, move the served one aside, and only then swap; a stop at any step leaves one to read."""
         staged = _quoted(self.catalog, self.schema, f"{name}_staged")
         self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
         rows.coalesce(self.connections).writeTo(staged).create()
-        if former := self._find(name):
-            self.spark.sql(f"DROP TABLE {former}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {_quoted(self.schema, name)}")
+        if served := self._find(name):
+            self._drop(f"{name}_former")
+            self._rename(served, f"{name}_former")
+        self._rename(staged, name)
+        self._drop(f"{name}_former")
 
     def read(self, name: str) -> DataFrame | None:
-        table = self._find(name)
+        table = self._find(name) or self._find(f"{name}_former")
         return self.spark.table(table) if table else None
 
+    def _rename(self, table: str, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {_quoted(self.schema, name)}")
+
+    def _drop(self, name: str) -> None:
+        if table := self._find(name):
+            self.spark.sql(f"DROP TABLE {table}")
+
     def _find(self, name: str) -> str | None:
         """The served table's full name; some databases put a name in capitals when they rename a table."""
         spellings = (_quoted(self.catalog, self.schema, spelling) for spelling in (name, name.upper()))

@@ -6,10 +6,12 @@ import os
 from collections import defaultdict
 from datetime import datetime, timezone
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from econlake import schemas
 from econlake.operators.star import Catalogs
+from econlake.sources.serving_stores import JdbcStore
 
 JSON_COLUMNS = ("record", "entry")
 
@@ -48,6 +51,20 @@ def catalogs_of(spark, countries: list[str], indicators: list[str]) -> Catalogs:
     )
 
 
+def jdbc_store(spark, schema: str) -> JdbcStore:
+    """Derby ships with Spark and runs inside its process, with no server and no port."""
+    spark.conf.set("spark.sql.catalog.served", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    spark.conf.set("spark.sql.catalog.served.url", "jdbc:derby:memory:served;create=true")
+    return JdbcStore(spark, "served", schema)
+
+
+def write_inputs(folder: Path, **tables: list[dict]) -> str:
+    """A folder of input tables with the given rows; the other tables are empty."""
+    for name, schema in schemas.INPUTS.items():
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples; nulls sort first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -6,16 +6,12 @@ from collections import Counter
 from statistics import median
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from econlake import schemas
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.queries import analytics, audits, audits_sql, embeddings, search, search_sql
 from econlake.queries.common_sql import USABLE
-from tests.support import assert_same_rows, at, data_dir, good_share, rows, sql_result, unit_vectors
+from tests.support import assert_same_rows, at, data_dir, good_share, rows, sql_result, unit_vectors, write_inputs
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -61,10 +57,7 @@ def odd_tables() -> dict[str, list[dict]]:
 def folder(request, tmp_path_factory):
     if request.param != "odd rows":
         return data_dir(request.param)
-    built, tables = tmp_path_factory.mktemp("tables"), odd_tables()
-    for name, schema in schemas.INPUTS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), built / f"{name}.parquet")
-    return str(built)
+    return write_inputs(tmp_path_factory.mktemp("tables"), **odd_tables())
 
 
 @pytest.mark.parametrize(
