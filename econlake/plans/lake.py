@@ -1,5 +1,6 @@
 """Every table that the jobs keep, under one root folder."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,10 @@ class Lake:
 
         self.saved_pages = self.table("raw/pages", schemas.SOURCE_PAGES)
         self.downloads = self.table("raw/downloads", schemas.DOWNLOADS)
-        self.streamed_pages = self.table("raw/streamed_pages", schemas.SOURCE_PAGES)
-        self.editions = self.table("raw/editions", schemas.DOWNLOADS, key=("txt_url",), merge=reports.newest_editions)
+        self.streamed_pages = self.table("raw/streamed_pages", schemas.SOURCE_PAGES, sort_by=("fetch_id", "page"))
+        self.editions = self.table(
+            "raw/editions", schemas.DOWNLOADS, sort_by=("txt_url",), key=("txt_url",), merge=reports.newest_editions
+        )
 
         self.observations = self.table("bronze/observations", schemas.OBSERVATIONS)
         self.observations_by_year = self.table("bronze/by_year", schemas.OBSERVATIONS, partition_by=("year",))
@@ -51,7 +54,7 @@ class Lake:
         self.vectors = self.table(
             "vectors/current",
             schemas.VECTORS,
-            sort_by=("ref_type",),
+            sort_by=tuple(vector_table.KEY),
             key=tuple(vector_table.KEY),
             merge=vector_table.merge,
         )
@@ -70,9 +73,15 @@ class Lake:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared scratch folder, for a run whose tables need not last."""
-        return cls(spark, scratch_path(spark, "lake"))
+    def scratch(cls, spark: SparkSession, **origins: DataFrame) -> "Lake":
+        """A lake in the shared scratch folder, for a run whose tables need not last.
+
+        The named tables start from the given rows without copying them, and the others start empty.
+        """
+        lake = cls(spark, scratch_path(spark, "lake"))
+        for name, rows in origins.items():
+            setattr(lake, name, replace(getattr(lake, name), origin=rows))
+        return lake
 
     def table(self, name: str, schema: StructType | None = None, **layout) -> Table:
         """The table in the given sub-folder."""
@@ -126,9 +135,9 @@ class Lake:
             self.vectors.replace(vector_table.from_store(store))
 
     def compact(self) -> None:
-        """Fold the changes of every upserted table into one full copy."""
+        """Fold the changes of every upserted or sorted table into one full copy."""
         for table in vars(self).values():
-            if isinstance(table, Table) and table.merge:
+            if isinstance(table, Table) and (table.merge or table.sort_by):
                 table.compact()
 
     def _replaced_by_key(self, name: str, schema: StructType, *key: str) -> Table:

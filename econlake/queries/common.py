@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from econlake.models.embedders import HashingEmbedder
 from econlake.models.text import CitingModel
-from econlake.operators import reports, star
+from econlake.operators import reports, star, vector_table
 from econlake.operators.inference import Answering, Embedding
 from econlake.plans.lake import Lake
 from econlake.sources.inputs import read_catalogs, read_input
@@ -29,8 +29,6 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.current(read_input(spark, data_dir, "bronze_reports"))
 
 
-def lake_with_vectors(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose vector table starts as the input's vector store."""
-    lake = Lake.scratch(spark)
-    lake.import_vectors(read_input(spark, data_dir, "vector_store"))
-    return lake
+def lake_with_vectors(spark: SparkSession, data_dir: str, **origins: DataFrame) -> Lake:
+    """A scratch lake whose vector table starts as the input's vector store, which is read in place."""
+    return Lake.scratch(spark, vectors=vector_table.from_store(read_input(spark, data_dir, "vector_store")), **origins)

@@ -29,8 +29,7 @@ def chunk_documents(spark: SparkSession, data_dir: str, chunking: Chunking = Chu
 
 def ingest_report_text(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking()) -> DataFrame:
     """Replace the stored chunks of every downloaded report, and return the whole chunk table."""
-    lake = Lake.scratch(spark)
-    lake.chunks.replace(read_input(spark, data_dir, "bronze_chunks"))
+    lake = Lake.scratch(spark, chunks=read_input(spark, data_dir, "bronze_chunks"))
     ingestion.ingest_texts(lake, read_reports(spark, data_dir), read_input(spark, data_dir, "report_texts"), chunking)
     return lake.chunks.read()
 

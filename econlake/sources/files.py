@@ -17,6 +17,12 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The last components of the paths that match a glob, greatest first."""
     file_system, location = _resolve(spark, pattern)

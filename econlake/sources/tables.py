@@ -6,6 +6,7 @@ every write goes to a new folder, `commit=<n>`, and counts only once its marker
 file is ever changed or deleted. A table takes one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -23,7 +24,9 @@ from econlake.sources import files
 COMMIT = "commit"
 _REPLACE = "replace"
 _APPEND = "append"
+_FOLD = "fold-after-"
 _MAX_LOOKUP_FILES = 20_000
+MAX_APPENDS = 8
 
 
 class _Live(NamedTuple):
@@ -40,7 +43,8 @@ class Table:
     With a `key` and a `merge` function, appending is an upsert: only the changed rows are written,
     and reading hands `merge` all versions of the changed keys, with their `commit` numbers, to
     reduce to the current rows. Without a `schema`, the table has the columns it was given. Files are
-    sorted by `sort_by`, so that a filter on those columns skips most of each file.
+    sorted by `sort_by`, so that a filter on those columns skips most of each file. A table may start
+    from the rows of an `origin`, which are read where they lie until the table is first replaced.
     """
 
     spark: SparkSession
@@ -50,10 +54,11 @@ class Table:
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    origin: DataFrame | None = None
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self.version() > 0
+        """Whether the table has an origin, or any write has completed."""
+        return self.origin is not None or self.version() > 0
 
     def version(self) -> int:
         """The number of the last completed write; 0 if there is none."""
@@ -75,21 +80,28 @@ class Table:
         """The current rows. The frame keeps showing them while later writes go on."""
         live = self._live()
         if not (self.merge and live.appends):
-            return self._declared(self._scan(live.base + live.appends))
+            return self._declared(self._versions(live))
         changes = self._scan(live.appends)
-        if not live.base:
+        if not live.base and self.origin is None:
             return self._declared(self.merge(changes))
-        base, changed = self._scan(live.base), changes.select(*self.key).distinct()
+        base, changed = self._versions(live._replace(appends=[])), changes.select(*self.key).distinct()
         merged = self.merge(null_safe_join(base, changed, self.key, "left_semi").unionByName(changes))
         untouched = null_safe_join(base, changed, self.key, "left_anti")
         return self._declared(untouched).unionByName(self._declared(merged))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys. If few files hold them, the others' keys are all that is read."""
+        """The current rows with the given keys.
+
+        Files whose keys lie outside the range of these are skipped. If few of the others hold the
+        keys, their keys are all that is read of the rest.
+        """
         live = self._live()
-        if not (live.base or live.appends):
-            return self.read()
-        stored = self._scan(live.base + live.appends).withColumn("file", F.col("_metadata.file_name"))
+        if self.origin is not None or not (live.base or live.appends):
+            return null_safe_join(self.read(), keys, keys.columns, "left_semi")
+        leading = F.col(keys.columns[0])
+        low, high = keys.agg(F.min(leading), F.max(leading)).first()
+        stored = self._versions(live).where(leading.between(low, high) | leading.isNull())
+        stored = stored.withColumn("file", F.col("_metadata.file_name"))
         found = null_safe_join(stored, keys, keys.columns, "left_semi")
         holding = narrowed_to(stored, found, "file", _MAX_LOOKUP_FILES).drop("file")
         rows = null_safe_join(holding, keys, keys.columns, "left_semi")
@@ -98,7 +110,21 @@ class Table:
     def compact(self) -> None:
         """Fold the appends into one full copy, so that reading is a plain scan again."""
         if self._live().appends:
-            self.replace(self.read().hint("rebalance", *self.partition_by))
+            self.replace(self._laid_out(self.read()))
+
+    def fold(self) -> None:
+        """Keep the appends under MAX_APPENDS by merging the newest into one, at far less cost than `compact`.
+
+        An append joins in once the later ones together have reached its size, so old rows are seldom rewritten.
+        """
+        appends = self._live().appends
+        if len(appends) < MAX_APPENDS:
+            return
+        sizes = [files.size(self.spark, self._folder(number)) for number in appends]
+        first = next((n for n in range(MAX_APPENDS - 2) if sizes[n] <= sum(sizes[n + 1 :])), MAX_APPENDS - 2)
+        rows = self._scan(appends[first:])
+        after = appends[first - 1] if first else "0"
+        self._write(self._laid_out(self.merge(rows) if self.merge else rows), _FOLD + after, None)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows; a retention policy may expire all older ones."""
@@ -124,13 +150,26 @@ class Table:
 
     def _live(self) -> _Live:
         appends: list[str] = []
+        folded_after = math.inf
         for marker in self._markers():
             number, kind, _ = marker.split(".")
             if kind == _REPLACE:
                 return _Live([number], appends)
-            appends.insert(0, number)
+            if int(number) <= folded_after:
+                appends.insert(0, number)
+                folded_after = int(kind.removeprefix(_FOLD)) if kind.startswith(_FOLD) else folded_after
         return _Live([], appends)
 
+    def _versions(self, live: _Live) -> DataFrame:
+        stored = self._scan(live.base + live.appends)
+        if live.base or self.origin is None:
+            return stored
+        return stored.unionByName(self._declared(self.origin).withColumn(COMMIT, F.lit(0)))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Give each file of a sorted table a range of its own."""
+        return rows.repartitionByRange(*self.sort_by) if self.sort_by else rows.hint("rebalance", *self.partition_by)
+
     def _folder(self, number: str) -> str:
         return f"{self.path}/{COMMIT}={number}"
 

@@ -2,11 +2,13 @@
 
 Figures are revised months after they were first loaded, so no job has a watermark and no row is
 ever too late. Each batch writes only what it changes, under a label made of the stream's id and
-the batch number, so a batch that is replayed after a stop is not applied twice.
+the batch number, so a batch that is replayed after a stop is not applied twice. Streams fold
+their appends as they go, so the files that a batch reads do not pile up with the history.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from econlake.operators.star import Catalogs
 from econlake.plans import answers, ingestion, vectors
 from econlake.plans.lake import Lake
 from econlake.session import materialize
+from econlake.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class Streams:
             rows = records.observations(fetches.series_records(pages)).unionByName(touched, allowMissingColumns=True)
             self.lake.streamed_records.append(rows, label)
 
-        return self._start("ingest_indicators", saved_pages, land)
+        return self._start("ingest_indicators", saved_pages, land, [waiting, self.lake.streamed_records])
 
     def rejected_records(self) -> DataFrame:
         """The records of released fetches that could not become observations."""
@@ -57,9 +60,11 @@ class Streams:
 
     def upsert_silver(self, bronze: DataFrame) -> StreamingQuery:
         """Keep Silver current. A row that arrives later but was ingested earlier replaces nothing."""
-        return self._start(
-            "silver", bronze, lambda batch, label: self.lake.silver.append(silver.observations(batch), label)
-        )
+
+        def merge(batch: DataFrame, label: str) -> None:
+            self.lake.silver.append(silver.observations(batch), label)
+
+        return self._start("silver", bronze, merge, [self.lake.silver])
 
     def track_latest_values(self, bronze: DataFrame, catalogs: Catalogs) -> StreamingQuery:
         """Keep each catalogued series' figure of its greatest year current, under the catalogs' names."""
@@ -69,7 +74,7 @@ class Streams:
             named = latest.join(catalogs.countries, "country_code").join(catalogs.indicators, "indicator_code")
             self.lake.latest_values.append(named, label)
 
-        return self._start("latest_values", bronze, update)
+        return self._start("latest_values", bronze, update, [self.lake.latest_values])
 
     def monitor_loads(self, bronze: DataFrame, catalogs: Catalogs) -> StreamingQuery:
         """Keep counts of rows and faults per hour and source."""
@@ -77,7 +82,7 @@ class Streams:
         def add(batch: DataFrame, label: str) -> None:
             self.lake.hourly_loads.append(profiles.by_hour_and_source(batch, catalogs), label)
 
-        return self._start("loads", bronze, add)
+        return self._start("loads", bronze, add, [self.lake.hourly_loads])
 
     def count_citations(self, chat_log: DataFrame, indicators: DataFrame) -> StreamingQuery:
         """Keep counts of the replies that cite each indicator per day, each question counting once."""
@@ -88,7 +93,7 @@ class Streams:
             counts = materialize(changed, "citation-counts", self.lake.spark)
             self.lake.daily_citations.append(counts.join(indicators, "indicator_code"), label)
 
-        return self._start("citations", citations.daily_counts(chat_log), store, "update")
+        return self._start("citations", citations.daily_counts(chat_log), store, [self.lake.daily_citations], "update")
 
     def chunk_reports(
         self, downloads: DataFrame, current_reports: DataFrame, chunking: Chunking = Chunking()
@@ -103,29 +108,35 @@ class Streams:
             texts = splittable_join(owners, newest, ["txt_url"]).withColumnRenamed("body", "text")
             self.lake.chunks.append(ingestion.report_chunks(texts, chunking), label)
 
-        return self._start("report_chunks", downloads, cut)
+        return self._start("report_chunks", downloads, cut, [self.lake.editions, self.lake.chunks])
 
     def upsert_vectors(self, writes: DataFrame) -> StreamingQuery:
         """Apply fresh vectors to the vector table."""
-        return self._start("vectors", writes, lambda batch, label: vectors.upsert(self.lake, batch, label))
+        return self._start("vectors", writes, partial(vectors.upsert, self.lake), [self.lake.vectors])
 
     def answer_questions(
         self, chat_log: DataFrame, indicators: DataFrame, facts: DataFrame, answering: Answering
     ) -> StreamingQuery:
         """Answer each question once, however far apart its copies arrive. Every batch reads `facts`."""
 
-        def answer(batch: DataFrame, label: str) -> None:
-            if not self.lake.answers.has(label):
-                answers.answer_questions(self.lake, batch, indicators, facts, answering, label)
+        def answer(batch: DataFrame, _: str) -> None:
+            answers.answer_questions(self.lake, batch, indicators, facts, answering)
 
-        return self._start("answers", chat_log, answer)
+        return self._start("answers", chat_log, answer, [self.lake.answers])
 
     def _start(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, str], object],
+        written: Sequence[Table],
+        mode: str = "append",
     ) -> StreamingQuery:
         def on_batch(batch: DataFrame, number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{name}-{stream_id}-{number}")
+            for table in written:
+                table.fold()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)

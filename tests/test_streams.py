@@ -2,12 +2,15 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from econlake import schemas
 from econlake.models.text import CitingModel
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering
+from econlake.sources.tables import MAX_APPENDS, Table
 from econlake.streaming.feeds import arriving_files, replay
 from econlake.streaming.jobs import Streams
 from tests.builders import bronze_of, facts_of, indicators_of, log_of, page, record, saved, series_body
@@ -85,6 +88,27 @@ def test_no_chunk_of_an_older_edition_remains(spark, lake, deliver):
     assert rows(lake.chunks.read(), "chunk_id", "text") == [("1_0000", "new"), ("2_0000", "new")]
 
 
+def test_the_files_that_a_batch_reads_do_not_pile_up(spark, lake, tmp_path, monkeypatch):
+    read, lookup = [], Table.lookup
+
+    def counted(table, keys):
+        found = lookup(table, keys)
+        read.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(Table, "lookup", counted)
+    (tmp_path / "inbox").mkdir()
+    for day in range(1, 31):
+        download = {"txt_url": [f"u{day % 10}"], "fetched_at": [at(day)], "body": [f"edition {day}"]}
+        pq.write_table(pa.table(download | {"status": pa.array([200], pa.int32())}), tmp_path / f"inbox/{day}.parquet")
+    reports = frame(spark, "doc_id string, txt_url string", [(str(n), f"u{n}") for n in range(10)])
+    feed = arriving_files(spark, str(tmp_path / "inbox"), schemas.DOWNLOADS, files_per_batch=1)
+    Streams(lake).chunk_reports(feed, reports.coalesce(1)).awaitTermination()
+    assert len(read) == 30
+    assert max(read) <= 2 * MAX_APPENDS
+    assert rows(lake.chunks.read(), "text") == [(f"edition {day}",) for day in range(21, 31)]
+
+
 def test_an_invalid_write_is_set_aside_once(spark, lake, deliver):
     for write in [
         (1, "t", "a", None, None, at(1)), (3, "t", "a", vector(3), None, at(3)), (2, "t", "a", vector(2), None, at(2))

@@ -1,5 +1,6 @@
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from econlake import session
+from econlake.sources import tables
 from econlake.sources.tables import Table, last_written
 from tests.support import frame, rows
 
@@ -39,6 +41,21 @@ def test_upserts_replace_all_rows_of_their_keys_and_no_others(spark, table):
     assert rows(table.read()) == expected
 
 
+def test_folding_bounds_the_appends_and_changes_no_row(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 3)
+    expected = {"base": 0, "0": 0}
+    table.replace(frame(spark, COLUMNS, list(expected.items())))
+    for step, count in enumerate((3_000, 1, 2, 1, 9_000, 1), 1):
+        batch = {str(n): step for n in range(count)}
+        table.append(frame(spark, COLUMNS, list(batch.items())).coalesce(1), f"batch-{step}")
+        table.fold()
+        expected |= batch
+        assert len(table.folders()) <= 3
+    assert dict(rows(table.read())) == expected
+    assert table.read().count() == len(expected)
+    assert table.has("batch-2")
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, COLUMNS, [("a", 1)]))
     amount = F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise(0)
@@ -79,6 +96,15 @@ def test_scratch_paths_are_new_and_under_the_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get(session.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077", "local-cluster[3,2,1024]"])
+def test_a_cluster_without_a_shared_scratch_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, applicationId="app")
+    with pytest.raises(ValueError, match=session.CHECKPOINT_DIR):
+        session.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
+    shared = SimpleNamespace(conf={session.CHECKPOINT_DIR: "hdfs:///shared/"}, sparkContext=context)
+    assert session.scratch_path(shared, "x").startswith("hdfs:///shared/econlake-app/x-")
+
+
 def test_session_defaults_yield_to_chosen_settings(spark):
     assert spark.conf.get("spark.sql.session.timeZone") != session.DEFAULT_SETTINGS["spark.sql.session.timeZone"]
     assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
