@@ -9,19 +9,25 @@ INSTRUCTIONS = (
     "the question, and say so plainly when it does not hold the answer. After each statement, name the "
     "indicator it rests on as [IND:code], spelling the code as the context does. Reply in brief Markdown."
 )
+REPORT_INSTRUCTIONS = (
+    "You answer questions about economies from figures and report passages. Rely on nothing but the context "
+    "that comes with the question, and say so plainly when it does not hold the answer. After each statement, "
+    "cite the figure it rests on as [IND:code:country:year], or the report as [DOC:id], just as the context "
+    "marks them. Reply in brief Markdown."
+)
 
 
 @dataclass(frozen=True)
 class Prompt:
-    """What a model is given: standing instructions, context and question, and the codes it may cite."""
+    """What a model is given: standing instructions, context and question, and what it may cite."""
 
     instructions: str
     text: str
     citable: Sequence[str]
 
     def markers(self) -> str:
-        """The citable codes as citation markers."""
-        return " ".join(f"[IND:{code}]" for code in self.citable)
+        """What is citable, such as `IND:code`, as citation markers."""
+        return " ".join(f"[{marker}]" for marker in self.citable)
 
 
 class TextModel(Protocol):
@@ -33,9 +39,9 @@ class TextModel(Protocol):
 
 @dataclass(frozen=True)
 class CitingModel:
-    """An offline stand-in that answers nothing, but cites the context's indicators in their order."""
+    """An offline stand-in that answers nothing, but cites all that is citable, in order."""
 
     def complete(self, prompt: Prompt) -> str:
         if not prompt.citable:
             return "The warehouse holds no data on this question."
-        return f"The warehouse holds these indicators on the question: {prompt.markers()}"
+        return f"The warehouse holds this on the question: {prompt.markers()}"

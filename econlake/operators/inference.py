@@ -1,8 +1,11 @@
 """Calling models on executors. A call that keeps failing gives error rows and never stops the job.
 
-Spark may evaluate a lazy frame many times, so write these results once before using them.
+Spark may evaluate a lazy frame many times, so write these results once before using them. The work
+is sized by its rows: a lost task repeats at most `rows_per_task` calls, and a job that commits
+wave by wave loses at most `rows_per_wave` when it is stopped.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -10,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from econlake import schemas
 from econlake.models.embedders import Embedder
 from econlake.models.text import INSTRUCTIONS, Prompt, TextModel
 from econlake.retries import Retry
-from econlake.session import task_count
+from econlake.session import materialize, scratch_path
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,8 @@ class Embedding:
     batch_size: int = 64
     retry: Retry = Retry(attempts=5)
     tasks: int | None = None
+    rows_per_task: int = 5_000
+    rows_per_wave: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:
@@ -45,7 +51,7 @@ class Embedding:
                     embeddings[row], errors[row] = None if error else vectors[place], error
             return pa.array(embeddings, pa.list_(pa.float32())), errors
 
-        return _with_results(rows, run, "embedding", schemas.VECTOR, self.tasks)
+        return _with_results(rows, run, "embedding", schemas.VECTOR, self.tasks or _tasks(rows, self.rows_per_task))
 
     def _call(self, texts: Sequence[str], mode: str) -> np.ndarray:
         vectors = np.asarray(self.retry.call(self.model.embed, texts, mode), np.float32)
@@ -61,32 +67,51 @@ class Answering:
     model: TextModel
     retry: Retry = Retry(attempts=3)
     tasks: int | None = None
+    rows_per_task: int = 500
+    rows_per_wave: int = 100_000
 
-    def apply(self, prompts: DataFrame) -> DataFrame:
-        """Add the model's `answer`, or an `error`, to rows with a `prompt` and its `citable` indicator codes."""
+    def apply(self, prompts: DataFrame, instructions: str = INSTRUCTIONS) -> DataFrame:
+        """Add the model's `answer`, or an `error`, to rows with a `prompt` and the markers that are `citable`."""
 
         def run(batch: pa.RecordBatch) -> tuple[pa.Array, tuple]:
             asked = zip(batch["prompt"].to_pylist(), batch["citable"].to_pylist())
-            answers, errors = zip(*(_outcome(self._call, *question) for question in asked))
+            answers, errors = zip(*(_outcome(self._call, Prompt(instructions, *question)) for question in asked))
             return pa.array(answers, pa.string()), errors
 
-        return _with_results(prompts, run, "answer", schemas.STRING, self.tasks)
+        return _with_results(prompts, run, "answer", schemas.STRING, self.tasks or _tasks(prompts, self.rows_per_task))
 
-    def _call(self, text: str, citable: list[str]) -> str:
-        answer = self.retry.call(self.model.complete, Prompt(INSTRUCTIONS, text, citable))
+    def _call(self, prompt: Prompt) -> str:
+        answer = self.retry.call(self.model.complete, prompt)
         if not isinstance(answer, str):
             raise TypeError(f"expected text, not {type(answer).__name__}")
         return answer
 
 
-def _with_results(rows: DataFrame, run: Callable, name: str, kind: DataType, tasks: int | None) -> DataFrame:
+def in_waves(pending: DataFrame, key: Sequence[str], rows_per_wave: int, waves: int | None = None) -> list[DataFrame]:
+    """Write the pending rows, and deal them by key into `waves` parts, by default as many as their number calls for."""
+    pending, spark = materialize(pending, "model-inputs"), pending.sparkSession
+    waves = waves or math.ceil(pending.count() / rows_per_wave)
+    if waves <= 1:
+        return [pending]
+    folder = scratch_path(spark, "waves")
+    dealt = pending.withColumn("wave", F.pmod(F.xxhash64(*key), waves))
+    dealt.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+    written = spark.read.schema(dealt.schema).parquet(folder)
+    return [written.where(F.col("wave") == number).drop("wave") for number in range(waves)]
+
+
+def _tasks(rows: DataFrame, rows_per_task: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
+def _with_results(rows: DataFrame, run: Callable, name: str, kind: DataType, tasks: int) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             results, errors = run(batch)
             yield batch.append_column(name, results).append_column("error", pa.array(errors, pa.string()))
 
     schema = StructType(list(rows.schema)).add(name, kind).add("error", schemas.STRING)
-    return rows.repartition(tasks or task_count(rows)).mapInArrow(extend, schema)
+    return rows.repartition(tasks).mapInArrow(extend, schema)
 
 
 def _outcome(call: Callable, *arguments: object) -> tuple:

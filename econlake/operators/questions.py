@@ -138,7 +138,7 @@ def search_evidence(searches: DataFrame, hits: DataFrame, facts: DataFrame, cata
 
 
 def with_prompt(matched: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add each matched question's Markdown `context`, its `prompt`, its `citable` codes and its `evidence_rows`."""
+    """Add each matched question's Markdown `context`, its `prompt`, what is `citable`, and its `evidence_rows`."""
     cells = [shortest_decimal(name) if name == "value" else F.col(name).cast("string") for name in EVIDENCE_COLUMNS]
     tables = (
         evidence(matched, facts)
@@ -163,7 +163,8 @@ def with_prompt(matched: DataFrame, facts: DataFrame) -> DataFrame:
     return (
         matched.join(tables, "query_id", "left")
         .fillna({"evidence_rows": 0})
-        .withColumns({"context": context, "citable": _listed()["indicator_code"]})
+        .withColumn("context", context)
+        .withColumn("citable", F.transform(_listed()["indicator_code"], lambda code: F.concat(F.lit("IND:"), code)))
         .withColumn("prompt", F.format_string(PROMPT, "context", "question"))
         .drop("lines")
     )

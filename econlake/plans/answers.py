@@ -1,48 +1,54 @@
 """Answering questions from the warehouse with a text model."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from econlake import schemas
+from econlake.models.text import INSTRUCTIONS
 from econlake.operators import questions
 from econlake.operators.citations import cited_codes
-from econlake.operators.inference import Answering
+from econlake.operators.inference import Answering, in_waves
 from econlake.plans.lake import Lake
 from econlake.session import materialize, run_together
+from econlake.sources.tables import Table, write_together
 
 
 def answer_questions(
-    lake: Lake,
-    chat_log: DataFrame,
-    indicators: DataFrame,
-    facts: DataFrame,
-    answering: Answering,
-    label: str | None = None,
+    lake: Lake, chat_log: DataFrame, indicators: DataFrame, facts: DataFrame, answering: Answering
 ) -> DataFrame:
     """Answer each logged question that has no stored answer yet, store the answers, and return them.
 
-    Unanswerable questions join `invalid_questions`. Those that the model failed on join
+    Unanswerable questions join `invalid_questions`, each once. Those that the model failed on join
     `failed_questions`, and are tried again the next time they are given.
     """
-    asked = chat_log.select("query_id", "asked_at", "channel", "question", "max_indicators")
-    valid, invalid = questions.check_questions(materialize(_unanswered(lake, asked), "open-questions"))
+    asked = questions.distinct_questions(chat_log.select("query_id", "asked_at", "channel", "question", "max_indicators"))
+    valid, invalid = questions.check_questions(materialize(_not_in(lake.answers, asked), "open-questions"))
+    set_aside = lake.side_output("invalid_questions")
     matched, _ = run_together(
-        lake.spark,
-        lambda: questions.match(valid, indicators),
-        lambda: lake.side_output("invalid_questions").append(invalid, label),
+        lake.spark, lambda: questions.match(valid, indicators), lambda: set_aside.append(_not_in(set_aside, invalid))
     )
     prompts = questions.with_prompt(matched, facts).select("query_id", "asked_at", "evidence_rows", "prompt", "citable")
-    results = materialize(answering.apply(prompts), "answers")
-    lake.side_output("failed_questions").append(results.where(F.isnotnull("error")).select("query_id", "error"), label)
-    answers = results.where(F.isnull("error")).withColumn("sources", cited_codes("answer"))
-    lake.answers.append(answers, label)
-    return answers.select(schemas.ANSWERS.names)
-
-
-def _unanswered(lake: Lake, asked: DataFrame) -> DataFrame:
-    distinct = questions.distinct_questions(asked)
-    if not lake.answers.exists():
-        return distinct
-    # Ids mostly rise with time, so their range lets the scan skip nearly all earlier answers.
+    sources = cited_codes("answer").alias("sources")
+    return _ask(prompts, answering, INSTRUCTIONS, sources, lake.answers, lake.side_output("failed_questions"))
+
+
+def _ask(
+    prompts: DataFrame, answering: Answering, instructions: str, cited: Column, answers: Table, failures: Table
+) -> DataFrame:
+    """Put the prompts to the model, and commit wave by wave, so that a stop loses the calls of only one."""
+    stored = []
+    for wave in in_waves(prompts, ["query_id"], answering.rows_per_wave):
+        results = materialize(answering.apply(wave, instructions), "answers")
+        stored.append(results.where(F.isnull("error")).select("*", cited).select(answers.schema.names))
+        failed = results.where(F.isnotnull("error")).select("query_id", "error")
+        write_together([(answers, stored[-1]), (failures, failed)], append=True)
+    return reduce(DataFrame.union, stored)
+
+
+def _not_in(table: Table, asked: DataFrame) -> DataFrame:
+    if not table.exists():
+        return asked
+    # Ids mostly rise with time, so their range lets the scan skip nearly all earlier rows.
     low, high = asked.agg(F.min("query_id"), F.max("query_id")).first()
-    return distinct.join(lake.answers.read().where(F.col("query_id").between(low, high)), "query_id", "left_anti")
+    return asked.join(table.read().where(F.col("query_id").between(low, high)), "query_id", "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from econlake.models.embedders import DOCUMENT_MODE, QUERY_MODE
 from econlake.operators import vector_table
-from econlake.operators.inference import Embedding
+from econlake.operators.inference import Embedding, in_waves
 from econlake.operators.joins import null_safe_join
 from econlake.operators.vector_table import KEY
 from econlake.plans.lake import Lake
@@ -19,29 +19,28 @@ from econlake.sources.tables import write_together
 log = logging.getLogger(__name__)
 
 
-def embed_missing(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
+def embed_missing(lake: Lake, items: DataFrame, embedding: Embedding, waves: int | None = None) -> DataFrame:
     """Embed the items that have no vector yet, and return them. A second run finds nothing to do."""
     return embed_items(lake, vector_table.pending(items, lake.vectors.read()), embedding, waves)
 
 
-def embed_outdated(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
+def embed_outdated(lake: Lake, items: DataFrame, embedding: Embedding, waves: int | None = None) -> DataFrame:
     """Embed again the items whose vector came from another model, and return them."""
     return embed_items(lake, vector_table.outdated(items, lake.vectors.read(), embedding.model.name), embedding, waves)
 
 
-def embed_changed(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
+def embed_changed(lake: Lake, items: DataFrame, embedding: Embedding, waves: int | None = None) -> DataFrame:
     """Embed again the items whose text has changed since their vector was made, and return them."""
     return embed_items(lake, vector_table.changed(items, lake.vectors.read()), embedding, waves)
 
 
-def embed_items(lake: Lake, items: DataFrame, embedding: Embedding, waves: int = 1) -> DataFrame:
+def embed_items(lake: Lake, items: DataFrame, embedding: Embedding, waves: int | None = None) -> DataFrame:
     """Embed each item's `model_input`, upsert the vectors, and return the items that succeeded.
 
     The others join `embedding_failures` and keep what they had, so the next run tries them again.
-    A long job can commit in several `waves`, so that a stop loses the model calls of only one.
+    A long job commits in several `waves`, so that a stop loses the model calls of only one.
     """
-    wave = F.pmod(F.xxhash64(*KEY), waves)
-    parts = [items.where(wave == number) for number in range(waves)] if waves > 1 else [items]
+    parts = in_waves(items, KEY, embedding.rows_per_wave, waves)
     return reduce(DataFrame.unionByName, [_embed_wave(lake, part, embedding) for part in parts])
 
 

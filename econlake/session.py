@@ -100,13 +100,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def task_count(frame: DataFrame) -> int:
-    """How many tasks to give work that is heavy for its size in bytes, which Spark would otherwise give few."""
-    spark = frame.sparkSession
-    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, min(partitions, 4 * cores))
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -10,6 +10,7 @@ from econlake.operators import vector_table
 from econlake.operators.inference import Embedding
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans import learning, vectors
+from econlake.plans.lake import Lake
 from econlake.retries import Retry
 from tests.support import at, catalogs_of, frame, rows, vector
 
@@ -72,6 +73,23 @@ def test_waves_embed_every_item_once(spark, lake):
     assert len(lake.vectors.folders()) == 3
 
 
+def test_tasks_and_waves_follow_the_number_of_items(spark, lake):
+    cores = spark.sparkContext.defaultParallelism
+    items = items_of(spark, *map(str, range(4 * cores)))
+    embedding = Embedding(HashingEmbedder(), rows_per_task=2, rows_per_wave=3 * cores)
+    assert embedding.apply(items, "model_input", DOCUMENT_MODE).rdd.getNumPartitions() == 2 * cores
+    vectors.embed_missing(lake, items, embedding)
+    assert len(lake.vectors.folders()) == 2
+
+
+def test_a_store_that_is_read_in_place_gains_only_the_new_vectors(spark):
+    store = frame(spark, schemas.VECTOR_STORE, [(INDICATOR, "OLD", vector(1), None, at(1))])
+    lake = Lake.scratch(spark, vectors=vector_table.from_store(store))
+    vectors.embed_missing(lake, items_of(spark, "OLD", "NEW"), moody_embedding())
+    assert rows(spark.read.parquet(*lake.vectors.folders()), "ref_id") == [("NEW",)]
+    assert rows(lake.vectors.read(), "ref_id") == [("NEW",), ("OLD",)]
+
+
 def test_a_chunk_with_a_new_text_gets_a_new_vector(spark, lake):
     def edition(*texts):
         chunks = [{"chunk_id": str(n), "text": text} for n, text in enumerate(texts)]

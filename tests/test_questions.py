@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from econlake.models.hosted import Endpoint, HostedTextModel
 from econlake.models.text import CitingModel
 from econlake.operators import citations, questions
@@ -116,6 +118,23 @@ def test_a_failed_question_is_recorded_and_answered_by_the_next_run(spark, lake)
     assert rows(lake.side_output("invalid_questions").read(), "query_id") == [(2,)]
     assert answer(Answering(CitingModel())) == [(1, [])]
     assert lake.answers.read().count() == 2
+    assert rows(lake.side_output("invalid_questions").read(), "query_id") == [(2,)]
+
+
+def test_a_run_that_is_stopped_halfway_repeats_no_committed_call(spark, lake):
+    class Stopping(Answering):
+        def apply(self, prompts, instructions):
+            if lake.answers.exists():
+                raise KeyboardInterrupt
+            return Answering(self.model).apply(prompts, instructions)
+
+    given = (lake, log_of(spark, *[{"question": "output"}] * 20), indicators_of(spark), facts_of(spark))
+    with pytest.raises(KeyboardInterrupt):
+        answers.answer_questions(*given, Stopping(CitingModel(), rows_per_wave=10))
+    committed = rows(lake.answers.read(), "query_id")
+    resumed = rows(answers.answer_questions(*given, Answering(CitingModel())), "query_id")
+    assert committed and resumed
+    assert sorted(committed + resumed) == [(n,) for n in range(20)]
 
 
 def test_an_unclosed_marker_runs_to_the_next_bracket(spark):
