@@ -21,6 +21,7 @@ from econlake.plans.refresh import STAGES
 from econlake.sources import files
 from econlake.sources.inputs import input_path, read_input
 from econlake.sources.serving_stores import DEFAULT_SCHEMA, JdbcStore, ServingStore
+from econlake.sources.tables import Table
 
 
 def _codes(text: str) -> list[str]:
@@ -77,6 +78,11 @@ class Invocation:
             raise FileNotFoundError(f"neither the lake nor the --inputs folder holds {name}")
         return stored
 
+    def adopt(self, name: str, table: Table) -> None:
+        """Copy an input into the lake's table for it, if that has never been written, ahead of a job that adds to it."""
+        if self.lake.read_input(name) is None:
+            table.replace(self.table(name))
+
     def saved_pages(self) -> DataFrame:
         pages, since = self.table("source_pages"), self.args.fetched_since
         return pages.where(pages["fetched_at"] >= datetime.combine(since, time(), timezone.utc)) if since else pages

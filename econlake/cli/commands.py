@@ -20,7 +20,7 @@ from econlake.cli.arguments import (
     Invocation,
 )
 from econlake.functions.vectors import is_usable
-from econlake.operators import silver, vector_table
+from econlake.operators import vector_table
 from econlake.operators.search import hybrid, nearest_chunks, unified
 from econlake.plans import answers, ingestion, serving, vectors, warehouse
 from econlake.plans.indexes import StoredIndex
@@ -71,8 +71,7 @@ def ingest_texts(run: Invocation) -> None:
 
 def merge_fetch(run: Invocation) -> None:
     """Append saved series responses to Bronze and merge them into stored Silver."""
-    if not run.lake.silver.exists():
-        run.lake.silver.replace(silver.observations(run.table("bronze_observations")))
+    run.adopt("bronze_observations", run.lake.observations)
     warehouse.merge_fetch(run.lake, run.saved_pages(), run.catalogs(), run.series_scope())
 
 
@@ -83,7 +82,7 @@ def build(run: Invocation) -> None:
 
 def check(run: Invocation) -> bool:
     """Run the data tests on Silver and Gold."""
-    verdict = warehouse.check_quality(run.lake, run.table("bronze_observations"))
+    verdict = warehouse.check_quality(run.lake, warehouse.silver_view(run.table("bronze_observations")))
     _show(verdict.report)
     return verdict.passed
 
@@ -230,7 +229,7 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     embed: {
         "items": {"choices": ["indicators", "chunks"]},
         "--which": {"choices": list(EMBEDDING_JOBS), "default": "missing"},
-        "--waves": {"type": int, "default": 1, "help": "commit in this many parts, so that a stop loses only one"},
+        "--waves": {"type": int, "help": "commit in this many parts (default: by the number of items)"},
         **MODEL,
     },
     upsert_vectors: {},

@@ -139,11 +139,16 @@ def latest_facts(bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
 
 def build(bronze: DataFrame, catalogs: Catalogs, loaded_at: datetime) -> Star:
     """Model Bronze as a star. Rows with an unknown country, indicator or year disappear."""
-    facts = current_facts(bronze, catalogs)
+    return from_silver(silver.newest_per_figure(_fact_candidates(bronze)), catalogs, loaded_at)
+
+
+def from_silver(silver_rows: DataFrame, catalogs: Catalogs, loaded_at: datetime) -> Star:
+    """Like `build`, for observations that are already clean and deduplicated."""
+    facts = catalogs.keep_known(silver_rows.where(in_calendar()))
     return Star(
         dim_countries(catalogs.countries),
         dim_indicators(catalogs.indicators),
-        dim_dates(bronze.sparkSession),
+        dim_dates(silver_rows.sparkSession),
         facts.select(*hash_keys(), "value", "source", F.lit(loaded_at).alias("loaded_at")),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.operators import reports, silver, vector_table
+from econlake.operators import reports, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Embedding
 from econlake.operators.star import Catalogs
@@ -59,8 +59,8 @@ class Refresh:
         lake = self.lake
         actions = {
             "ingest": lambda: ingestion.ingest_indicators(lake, self.saved_pages, self.catalogs, self.scope),
-            "transform": lambda: warehouse.build_gold(lake, lake.observations.read(), self.catalogs),
-            "test": lambda: warehouse.check_quality(lake, lake.observations.read()),
+            "transform": lambda: warehouse.build_layers(lake, lake.observations.read(), self.catalogs),
+            "test": lambda: warehouse.check_quality(lake, lake.silver.read()),
             "export_dimensions": lambda: warehouse.export_gold(lake, self.store, list(schemas.DIMENSIONS)),
             "export_facts": lambda: warehouse.export_gold(lake, self.store, [schemas.FACT_TABLE]),
             "embed": lambda: vectors.embed_missing(
@@ -76,10 +76,9 @@ class Refresh:
 
     def summary(self) -> DataFrame:
         """The rows that each table holds now, in the lake and in the serving store, and the tests' verdict."""
-        bronze = self.lake.observations.read()
         tables = {
-            "bronze_observations": bronze,
-            "silver_observations": silver.clean(bronze).select(*silver.FIGURE).distinct(),
+            "bronze_observations": self.lake.observations.read(),
+            "silver_observations": self.lake.silver.read(),
             **self.lake.star()._asdict(),
             "vector_store": self.lake.vectors.read(),
         }

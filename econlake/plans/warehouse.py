@@ -34,22 +34,24 @@ class Verdict(NamedTuple):
 
 def silver_view(bronze: DataFrame) -> DataFrame:
     """Publish Silver as the session's `silver_observations` view over Bronze, and return it."""
-    rows = silver.observations(bronze).drop("ingested_at")
-    rows.createOrReplaceTempView(SILVER_VIEW)
-    return rows
+    return _as_view(silver.observations(bronze))
 
 
 def build_gold(lake: Lake, bronze: DataFrame, catalogs: Catalogs) -> Star:
     """Replace the four Gold tables in full, and return them as written."""
     silver_view(bronze)
-    built = star.build(bronze, catalogs, datetime.now(timezone.utc))
-    write_together([(lake.gold[name], rows) for name, rows in built._asdict().items()])
-    return lake.star()
+    return _replace_gold(lake, star.build(bronze, catalogs, datetime.now(timezone.utc)))
+
 
+def build_layers(lake: Lake, bronze: DataFrame, catalogs: Catalogs) -> Star:
+    """Like `build_gold`, for a job that reads Silver again: Silver is stored first, and the view lies over that."""
+    lake.silver.replace(silver.observations(bronze))
+    return _replace_gold(lake, star.from_silver(_as_view(lake.silver.read()), catalogs, datetime.now(timezone.utc)))
 
-def check_quality(lake: Lake, bronze: DataFrame) -> Verdict:
+
+def check_quality(lake: Lake, silver_rows: DataFrame) -> Verdict:
     """Run every data test on Silver and the built Gold tables, and keep the report as `quality_report`."""
-    lake.side_output("quality_report").replace(quality.warehouse_report(silver_view(bronze), lake.star()))
+    lake.side_output("quality_report").replace(quality.warehouse_report(silver_rows, lake.star()))
     return last_verdict(lake)
 
 
@@ -80,8 +82,8 @@ def export_gold(lake: Lake, store: ServingStore, names: Sequence[str] = Star._fi
 
 def publish(lake: Lake, store: ServingStore, bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Build Gold and export it only if every data test passes; report what was built and what is served."""
-    built = build_gold(lake, bronze, catalogs)
-    verdict = check_quality(lake, bronze)
+    built = build_layers(lake, bronze, catalogs)
+    verdict = check_quality(lake, lake.silver.read())
     if verdict.passed:
         export_gold(lake, store)
     outcome = {"failed_checks": F.lit(verdict.failed_checks), "published": F.lit(verdict.passed)}
@@ -102,14 +104,38 @@ def merge_fetch(
 
     Only the batch is written. Merging it again changes nothing, and with the same `label` writes nothing.
     """
-    before = lake.silver.read()
+    before = stored_silver(lake)
+    batch = land_batch(lake, saved_pages, catalogs, scope, label)
+    return silver.changes(before, lake.silver.read(), batch)
+
+
+def stored_silver(lake: Lake) -> DataFrame:
+    """The lake's Silver table, which is first built from all of the lake's Bronze if there is none."""
+    if not lake.silver.exists() and (bronze := lake.read_input("bronze_observations")) is not None:
+        lake.silver.replace(silver.observations(bronze))
+    return lake.silver.read()
+
+
+def land_batch(lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope: SeriesScope, label: str | None) -> DataFrame:
+    """Append responses to Bronze, upsert them into stored Silver, and return the Silver rows of the batch alone."""
     landed = ingest_indicators(lake, saved_pages, catalogs, scope, append=True, label=label)
     batch = materialize(silver.observations(landed), "silver-batch")
     lake.silver.append(batch, label)
-    return silver.changes(before, lake.silver.read(), batch)
+    return batch
 
 
 def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     """One row per table, with its `table_name` and its number of rows."""
     counts = (rows.select(F.lit(name).alias("table_name"), F.count("*").alias(column)) for name, rows in tables.items())
     return reduce(DataFrame.unionByName, counts)
+
+
+def _as_view(silver_rows: DataFrame) -> DataFrame:
+    rows = silver_rows.drop("ingested_at")
+    rows.createOrReplaceTempView(SILVER_VIEW)
+    return rows
+
+
+def _replace_gold(lake: Lake, built: Star) -> Star:
+    write_together([(lake.gold[name], rows) for name, rows in built._asdict().items()])
+    return lake.star()

@@ -50,9 +50,9 @@ def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold and report each of the 27 data tests on it and on Silver."""
-    lake, bronze = Lake.scratch(spark), _bronze(spark, data_dir)
-    warehouse.build_gold(lake, bronze, read_catalogs(spark, data_dir))
-    return warehouse.check_quality(lake, bronze).report
+    lake = Lake.scratch(spark)
+    warehouse.build_layers(lake, _bronze(spark, data_dir), read_catalogs(spark, data_dir))
+    return warehouse.check_quality(lake, lake.silver.read()).report
 
 
 def export_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,7 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, merge the saved responses into it, and show what that did to each figure."""
-    lake = Lake.scratch(spark)
-    lake.silver.replace(silver.observations(_bronze(spark, data_dir)))
+    lake = Lake.scratch(spark, observations=_bronze(spark, data_dir))
     merged = warehouse.merge_fetch(lake, read_input(spark, data_dir, "source_pages"), read_catalogs(spark, data_dir))
     return merged.select(*silver.FIGURE, "value", "source", "ingested_at", "action")
 

@@ -1,6 +1,8 @@
 import pytest
 
 from econlake import cli, schemas
+from econlake.operators import silver
+from econlake.sources.inputs import read_input
 from tests.support import data_dir, frame, rows
 
 
@@ -35,6 +37,13 @@ def test_a_refresh_and_the_jobs_that_follow_it(run, lake):
         assert rows(lake.table("responses/search").read(), "rank")[0] == (1,)
 
 
+def test_a_first_merge_keeps_all_earlier_bronze_rows(run, lake):
+    inputs = data_dir("sf0.001")
+    assert run("merge-fetch", inputs=inputs) == 0
+    assert read_input(lake.spark, inputs, "bronze_observations").exceptAll(lake.observations.read()).isEmpty()
+    assert rows(silver.observations(lake.observations.read())) == rows(lake.silver.read())
+
+
 def test_a_stand_in_model_must_be_asked_for(run, lake):
     with pytest.raises(ValueError, match="offline"):
         run("embed", "indicators", inputs=data_dir("sf0.001"))

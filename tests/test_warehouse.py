@@ -14,7 +14,7 @@ from econlake.plans.refresh import Refresh, StageFailed
 from econlake.retries import Retry
 from econlake.sources.serving_stores import JdbcStore, with_serving_types
 from tests.builders import bronze_of, page, record, saved, series_body
-from tests.support import at, catalogs_of, frame, rows
+from tests.support import at, catalogs_of, frame, jdbc_store, physical_plan, rows
 
 
 @pytest.fixture
@@ -119,14 +119,7 @@ def test_serving_types(spark):
 
 @pytest.mark.parametrize("kind", ["parquet", "jdbc"])
 def test_export_replaces_served_tables_but_skips_empty_ones(spark, lake, catalogs, kind):
-    store = lake.serving_store()
-    if kind == "jdbc":
-        # Derby ships with Spark and runs inside its process, with no server and no port.
-        spark.conf.set(
-            "spark.sql.catalog.served", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-        )
-        spark.conf.set("spark.sql.catalog.served.url", "jdbc:derby:memory:served;create=true")
-        store = JdbcStore(spark, "served")
+    store = jdbc_store(spark, "exported") if kind == "jdbc" else lake.serving_store()
 
     def export(*years):
         warehouse.build_gold(lake, bronze_of(spark, *({"year": year} for year in years)), catalogs)
@@ -139,9 +132,39 @@ def test_export_replaces_served_tables_but_skips_empty_ones(spark, lake, catalog
     assert rows(warehouse.served_star(spark, store).facts()) == [("AAA", "GVO", 2021, 1.0, "api")]
 
 
+def test_a_database_swap_that_stops_halfway_still_serves_a_table(spark, monkeypatch):
+    store, rename = jdbc_store(spark, "swapped"), JdbcStore._rename
+    store.create_schema()
+    store.replace("numbers", spark.range(1))
+
+    def stop_at_the_swap(self, table, name):
+        if name == "numbers":
+            raise ConnectionError("the store went away")
+        rename(self, table, name)
+
+    monkeypatch.setattr(JdbcStore, "_rename", stop_at_the_swap)
+    for _ in range(2):
+        with pytest.raises(ConnectionError):
+            store.replace("numbers", spark.range(2))
+        assert store.read("numbers").count() == 1
+    monkeypatch.undo()
+    store.replace("numbers", spark.range(3))
+    assert store.read("numbers").count() == 3
+    assert store.read("numbers_former") is None
+
+
+def test_publishing_deduplicates_bronze_once(spark, lake, catalogs, monkeypatch):
+    calls, deduplicate = [], silver.newest_per_figure
+    monkeypatch.setattr(silver, "newest_per_figure", lambda cleaned: calls.append(1) or deduplicate(cleaned))
+    warehouse.publish(lake, lake.serving_store(), bronze_of(spark, {}, {}), catalogs)
+    assert len(calls) == 1
+    assert all("/silver/" in path for path in spark.table(warehouse.SILVER_VIEW).inputFiles())
+    assert "Window" not in physical_plan(spark.table(warehouse.SILVER_VIEW))
+
+
 def test_merging_a_fetch_follows_ingestion_time(spark, lake, catalogs):
     stored = bronze_of(spark, {"year": 2018, "ingested_at": at(9)}, {"year": 2019}, {}, {"country_code": None})
-    lake.silver.replace(silver.observations(stored))
+    lake.observations.replace(stored)
     batch = [record("2018", 5), record("2019", None), record("2020", 1), record("2021", 7, country="aaa")]
     pages = saved(spark, page(1, series_body(batch), fetched_at=at(5)))
     merged = rows(warehouse.merge_fetch(lake, pages, catalogs), "country_code", "year", "value", "action")
@@ -154,6 +177,7 @@ def test_merging_a_fetch_follows_ingestion_time(spark, lake, catalogs):
     ]
     again = rows(warehouse.merge_fetch(lake, pages, catalogs), "country_code", "year", "value", "action")
     assert again == [(*row[:3], "unchanged") for row in merged]
+    assert rows(silver.observations(lake.observations.read())) == rows(lake.silver.read())
 
 
 @pytest.fixture
