@@ -16,9 +16,9 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     """The input columns out of `row`, then the output columns, which replace input columns of the same names."""
-    outputs = {name: F.col(name) for name in kept} | computed
-    inputs = {name: F.col("row")[name] for name in packed.schema["row"].dataType.names if name.lower() not in outputs}
-    return packed.select(*(value.alias(name) for name, value in (inputs | outputs).items()))
+    outputs = [*kept, *computed]
+    inputs = [name for name in packed.schema["row"].dataType.names if name.lower() not in outputs]
+    return packed.withColumns(computed).select(*(F.col("row")[name].alias(name) for name in inputs), *outputs)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
