@@ -50,7 +50,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_percen
     suspects = keyed.join(broadcast_if_small(candidates.select("document")), "document", "left_semi")
     held = suspects.select("document", "doc_id", F.explode(_shingles(shingle_words)).alias("shingle"))
     wanted = broadcast_if_small(items.select("item", F.explode("shingles").alias("shingle")))
-    shared = held.join(wanted, "shingle").groupBy("document", "doc_id", "item").count()
+    shared = held.join(wanted, "shingle").distinct().groupBy("document", "doc_id", "item").count()
     measured = candidates.join(shared, ["document", "item"]).join(items, "item")
     return measured.where(F.col("count") >= F.col("needed")).select(
         *("document", "doc_id", "item_id", "item_shingles"),
