@@ -10,7 +10,7 @@ from econlake import schemas
 from econlake.models.embedders import HashingEmbedder
 from econlake.models.hosted import Endpoint, HostedEmbedder, HostedTextModel
 from econlake.models.text import CitingModel
-from econlake.operators import reports
+from econlake.operators import reports, search
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering, Embedding
 from econlake.operators.star import Catalogs, Star
@@ -93,6 +93,9 @@ class Invocation:
     def current_reports(self) -> DataFrame:
         return reports.current(self.table("bronze_reports"))
 
+    def item_vectors(self) -> DataFrame:
+        return search.item_vectors(*map(self.table, ("vector_store", "indicator_catalog", "bronze_chunks")))
+
     def series_scope(self) -> SeriesScope:
         return SeriesScope(self.args.countries, self.args.indicators, self.args.start_year, self.args.end_year)
 

@@ -20,9 +20,10 @@ from econlake.cli.arguments import (
     Invocation,
 )
 from econlake.functions.vectors import is_usable
-from econlake.operators import vector_table
-from econlake.operators.search import hybrid, nearest_chunks, unified
-from econlake.plans import answers, ingestion, serving, vectors, warehouse
+from econlake.operators import browsing, passages, vector_table
+from econlake.operators.search import ITEM_TYPES, SIMILAR_ITEMS, hybrid, nearest_chunks, unified
+from econlake.operators.serving import DEFAULT_PAGE_SIZE
+from econlake.plans import answers, increments, ingestion, serving, vectors, warehouse
 from econlake.plans.indexes import StoredIndex
 from econlake.plans.refresh import Refresh, index_reports
 from econlake.queries.registry import QUERIES
@@ -75,6 +76,18 @@ def merge_fetch(run: Invocation) -> None:
     warehouse.merge_fetch(run.lake, run.saved_pages(), run.catalogs(), run.series_scope())
 
 
+def refresh_facts(run: Invocation) -> None:
+    """Carry saved series responses through to the serving store, writing only the facts that change."""
+    run.adopt("bronze_observations", run.lake.observations)
+    changes = increments.refresh_served_facts(run.lake, run.store(), run.saved_pages(), run.catalogs(), run.series_scope())
+    _show(changes.groupBy("action").count())
+
+
+def build_source_facts(run: Invocation) -> None:
+    """Rebuild the fact table that keeps every source's figures side by side."""
+    warehouse.build_source_facts(run.lake, run.table("bronze_observations"), run.catalogs())
+
+
 def build(run: Invocation) -> None:
     """Rebuild the Gold tables from Bronze."""
     warehouse.build_gold(run.lake, run.table("bronze_observations"), run.catalogs())
@@ -116,6 +129,13 @@ def index_corpus(run: Invocation) -> None:
     index_reports(run.lake, saved, countries, downloads, run.embedding(), run.report_scope(), run.chunking())
 
 
+def refresh_corpus(run: Invocation) -> None:
+    """Replace the chunks of downloaded reports, embed what changed, and drop the vectors of vanished chunks."""
+    run.adopt("bronze_chunks", run.lake.chunks)
+    given = (run.current_reports(), run.table("report_texts"), run.embedding(), run.chunking())
+    _show(increments.refresh_report_corpus(run.lake, *given).groupBy("action").count())
+
+
 def embed(run: Invocation) -> None:
     """Embed the indicators or chunks whose vector is missing, from another model or from another text."""
     if run.args.items == "indicators":
@@ -126,8 +146,12 @@ def embed(run: Invocation) -> None:
 
 
 def upsert_vectors(run: Invocation) -> None:
-    """Merge the inputs' vector writes into the vector table."""
-    vectors.upsert(run.lake, run.table("vector_writes"))
+    """Merge the inputs' vector writes into the vector table, and into its index if one has been built."""
+    index = StoredIndex(run.lake, INDEX_NAME)
+    if index.exists():
+        vectors.upsert_indexed(run.lake, index, run.table("vector_writes"))
+    else:
+        vectors.upsert(run.lake, run.table("vector_writes"))
 
 
 def prune_vectors(run: Invocation) -> None:
@@ -136,9 +160,34 @@ def prune_vectors(run: Invocation) -> None:
 
 
 def build_index(run: Invocation) -> None:
-    """Rebuild the index for approximate search from the vector table."""
-    usable = run.table("vector_store").where(is_usable("embedding"))
-    StoredIndex(run.lake, INDEX_NAME).build(usable, tune_for=[vector_table.INDICATOR, vector_table.CHUNK])
+    """Rebuild the index for approximate search, or the one for similar items, from the vector table."""
+    tuning = (run.args.target_recall, run.args.trials)
+    if run.args.items:
+        StoredIndex(run.lake, serving.ITEM_INDEX, *tuning).build(run.item_vectors(), tune_for=ITEM_TYPES)
+    else:
+        usable = run.table("vector_store").where(is_usable("embedding"))
+        StoredIndex(run.lake, INDEX_NAME, *tuning).build(usable, tune_for=[vector_table.INDICATOR, vector_table.CHUNK])
+
+
+def similar(run: Invocation) -> None:
+    """List the items most similar to those in a file of ids, one to a line, under responses/similar."""
+    items = run.lake.spark.read.text(run.args.ids).toDF("item_id")
+    found = serving.similar_items(run.lake, run.item_vectors(), run.args.item_type, items, run.args.k)
+    run.lake.table("responses/similar").replace(found)
+
+
+def browse(run: Invocation) -> None:
+    """Show one page of the catalog, filtered by text, category, source system and frequency."""
+    args, filters = run.args, {name: getattr(run.args, name) for name in browsing.FILTERS}
+    page, total = browsing.one_page(run.table("indicator_catalog"), args.text, args.page, args.page_size, **filters)
+    _show(page)
+    print(f"{total} indicators match")
+
+
+def serve_sources(run: Invocation) -> None:
+    """Answer the inputs' range requests from every source's figures or from one's, under responses/range_by_source."""
+    answered = serving.ranges_by_source(run.lake, run.table("serving_requests"), run.served_star(), run.args.source)
+    run.lake.table("responses/range_by_source").replace(answered)
 
 
 def serve(run: Invocation) -> None:
@@ -158,6 +207,13 @@ def answer(run: Invocation) -> None:
     answers.answer_questions(run.lake, chat_log, indicators, run.served_star().facts(), run.answering())
 
 
+def answer_from_reports(run: Invocation) -> None:
+    """Answer the inputs' searches that have no answer yet, from report passages and the served figures."""
+    quotable = passages.citable_passages(run.table("bronze_chunks"), run.current_reports())
+    evidence = (run.table("vector_store"), quotable, run.served_star().facts(), run.catalogs())
+    answers.answer_from_reports(run.lake, run.table("search_requests"), *evidence, run.answering())
+
+
 def stream(run: Invocation) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     table, start = STREAMS[run.args.job]
@@ -220,12 +276,15 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     ingest_reports: SAVED | LISTINGS,
     ingest_texts: CHUNKING,
     merge_fetch: SAVED | SERIES,
+    refresh_facts: SAVED | SERIES | SERVING,
     build: {},
+    build_source_facts: {},
     check: {},
     export: SERVING,
     publish: SERVING,
     refresh: SAVED | SERIES | SERVING | MODEL | RESUMING,
     index_corpus: SAVED | LISTINGS | CHUNKING | MODEL,
+    refresh_corpus: CHUNKING | MODEL,
     embed: {
         "items": {"choices": ["indicators", "chunks"]},
         "--which": {"choices": list(EMBEDDING_JOBS), "default": "missing"},
@@ -234,10 +293,22 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     },
     upsert_vectors: {},
     prune_vectors: {},
-    build_index: {},
+    build_index: {
+        "--items": {"action": "store_true", "help": "index indicators and whole reports, for the similar command"},
+        "--target-recall": {"type": float, "default": StoredIndex.target},
+        "--trials": {"type": int, "default": StoredIndex.trials, "help": "members to measure the recall on"},
+    },
+    similar: {"item_type": {"choices": ITEM_TYPES}, "ids": {}, "--k": {"type": int, "default": SIMILAR_ITEMS}},
+    browse: {
+        **{f"--{name}".replace("_", "-"): {} for name in ("text", *browsing.FILTERS)},
+        "--page": {"type": int, "default": 1},
+        "--page-size": {"type": int, "default": DEFAULT_PAGE_SIZE},
+    },
     serve: SCHEMA,
+    serve_sources: SCHEMA | {"--source": {"help": "the one source to serve (default: all)"}},
     search: MODEL | {"--kind": {"choices": list(SEARCHES), "default": "hybrid"}},
     answer: SCHEMA | MODEL,
+    answer_from_reports: SCHEMA | MODEL,
     stream: {
         "job": {"choices": list(STREAMS)},
         "folder": {},

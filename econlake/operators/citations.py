@@ -17,6 +17,17 @@ def cited_codes(text: Column | str) -> Column:
     return F.array_distinct(_captures(text, _INDICATOR_MARKER))
 
 
+def markers(text: Column | str) -> Column:
+    """A text's distinct markers of either kind, without their brackets, in order of first appearance."""
+    return F.array_distinct(_captures(text, _ANY_MARKER))
+
+
+def cited_reports(replies: DataFrame) -> DataFrame:
+    """The `doc_id` in each `[DOC:...]` marker of the replies."""
+    cited = replies.select(F.explode(markers("reply")).alias("marker")).where(F.col("marker").startswith("DOC:"))
+    return cited.select(F.split("marker", ":", 2)[1].alias("doc_id"))
+
+
 def extract(replies: DataFrame, indicators: DataFrame) -> DataFrame:
     """One row per reply and cited code, with the indicator's name; an unknown code is its own name."""
     names = indicators.select("indicator_code", "indicator_name", F.lit(True).alias("known"))

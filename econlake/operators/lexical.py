@@ -56,6 +56,12 @@ def all_matches(patterns: DataFrame, indicators: DataFrame) -> DataFrame:
     return _matching(anchors.withColumn("position", positions).join(numbered, ["gram", "position"]), indicators)
 
 
+def containing(indicators: DataFrame, text: str) -> DataFrame:
+    """The indicators that match a single text, for which a plain scan is the cheapest way."""
+    asked = _lower_case(indicators).withColumn("pattern", F.lower(F.lit(text)))
+    return indicators.join(_occurring(asked.withColumn("regex", _wildcard_regex("pattern"))), "indicator_code", "left_semi")
+
+
 def rank_by_terms(searches: DataFrame, items: DataFrame, max_hits: int) -> DataFrame:
     """Rank, per search and `hit_type`, the items whose `text` has every term of `q`, by how often it has them.
 
@@ -102,8 +108,11 @@ def _rarest(wanted: DataFrame, postings: DataFrame, owner: str, part: str) -> Da
 
 
 def _matching(candidates: DataFrame, indicators: DataFrame) -> DataFrame:
-    checked = candidates.join(_lower_case(indicators), "indicator_code")
-    return checked.where(_occurs_in("name") | _occurs_in("description")).select("pattern", "indicator_code")
+    return _occurring(candidates.join(_lower_case(indicators), "indicator_code"))
+
+
+def _occurring(pairs: DataFrame) -> DataFrame:
+    return pairs.where(_occurs_in("name") | _occurs_in("description")).select("pattern", "indicator_code")
 
 
 def _lower_case(indicators: DataFrame) -> DataFrame:

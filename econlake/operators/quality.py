@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake import schemas
 from econlake.functions.dates import utc_date
 from econlake.functions.keys import chunk_id
 from econlake.operators import silver
@@ -120,13 +121,15 @@ def warehouse_report(silver_rows: DataFrame, star: Star) -> DataFrame:
 
     Silver and the fact table are each read once for all their tests.
     """
-    parents = {keys[0]: getattr(star, name) for name, keys in DIMENSION_KEYS.items()}
-    results = [
-        _test_table("silver_observations", silver_rows, FIGURE, SILVER_NOT_NULL, {}),
-        _test_dimensions(star),
-        _test_table("fact_economic_indicators", star.fact_economic_indicators, FACT_GRAIN, FACT_GRAIN, parents),
-    ]
-    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
+    silver_tests = _test_table("silver_observations", silver_rows, FIGURE, SILVER_NOT_NULL, {})
+    fact_tests = fact_report(schemas.FACT_TABLE, star.fact_economic_indicators, star)
+    return silver_tests.union(_test_dimensions(star)).union(fact_tests)
+
+
+def fact_report(name: str, facts: DataFrame, star: Star, grain: Sequence[str] = FACT_GRAIN) -> DataFrame:
+    """Test that a fact table's grain is filled and unique, and that each of its keys is in the star's dimensions."""
+    parents = {keys[0]: getattr(star, dimension) for dimension, keys in DIMENSION_KEYS.items()}
+    return _test_table(name, facts, grain, grain, parents)
 
 
 def _test_table(
@@ -168,7 +171,8 @@ def _add_up(groups: DataFrame, failures: dict[tuple[str, str, str], Column]) ->
         )
         for (table, check, columns), count in failures.items()
     ]
-    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    listed = groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return listed.withColumn("passed", F.col("failures") == 0)
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

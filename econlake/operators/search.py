@@ -16,6 +16,7 @@ DEFAULT_HITS = 10
 MAX_HITS = 50
 HYBRID_SEMANTIC_HITS = 10
 SIMILAR_ITEMS = 10
+ITEM_TYPES = ("indicator", "document")
 
 # Unit vectors that cancel leave only arithmetic noise below this.
 _NOISE = 1e-14
@@ -55,6 +56,12 @@ def report_vectors(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
     return means.where(has_direction).select(F.col("doc_id").alias("ref_id"), "embedding")
 
 
+def item_vectors(vectors: DataFrame, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
+    """One vector per catalogued indicator and per report, with one of ITEM_TYPES as its `ref_type`."""
+    of_indicators = indicator_vectors(vectors, indicators).withColumn("ref_type", F.lit("indicator"))
+    return of_indicators.unionByName(report_vectors(vectors, chunks).withColumn("ref_type", F.lit("document")))
+
+
 def by_substring(searches: DataFrame, indicators: DataFrame) -> DataFrame:
     """The first 50 indicators, by code, whose name or description contains `q`, ignoring case."""
     hits = _matching_codes(searches, indicators).join(indicators, "indicator_code")

@@ -1,6 +1,6 @@
 """Silver observations: Bronze cleaned, with one current row per country, indicator and year."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from econlake.functions.text import clean_code
@@ -25,6 +25,12 @@ def newest_per_figure(cleaned: DataFrame) -> DataFrame:
     return first_per_group(cleaned, FIGURE, _precedence(cleaned))
 
 
+def newest_per_source(cleaned: DataFrame) -> DataFrame:
+    """Keep each source's most recent row of each figure; `is_current` marks the one that `newest_per_figure` keeps."""
+    place = F.row_number().over(Window.partitionBy(*FIGURE).orderBy(*_precedence(cleaned)))
+    return first_per_group(cleaned, [*FIGURE, "source"], _precedence(cleaned)).withColumn("is_current", place == 1)
+
+
 def latest_per_series(cleaned: DataFrame) -> DataFrame:
     """Keep the current row of each series' greatest year, even if its value is null."""
     return first_per_group(cleaned, SERIES, [F.desc("year"), *_precedence(cleaned)])

@@ -56,11 +56,14 @@ class Star(NamedTuple):
 
     def facts(self) -> DataFrame:
         """The facts with their hash keys resolved to codes and years, as the serving operators take them."""
+        return self.resolved(self.fact_economic_indicators).select(*silver.FIGURE, "value", "source")
+
+    def resolved(self, keyed: DataFrame) -> DataFrame:
+        """Add the codes and the year that the three hash keys of each row stand for."""
         return (
-            self.fact_economic_indicators.join(self.dim_dates, "date_key")
-            .join(self.dim_countries, "country_key")
-            .join(self.dim_indicators, "indicator_key")
-            .select(*silver.SERIES, F.col("year").cast("int"), "value", "source")
+            keyed.join(self.dim_dates.select("date_key", F.col("year").cast("int")), "date_key")
+            .join(self.dim_countries.select("country_key", "country_code"), "country_key")
+            .join(self.dim_indicators.select("indicator_key", "indicator_code"), "indicator_key")
         )
 
     def narrowed_for(self, wanted: DataFrame) -> "Star":
@@ -118,8 +121,7 @@ def dim_dates(spark: SparkSession) -> DataFrame:
         "year",
         decade(),
         F.when(F.col("year") < 2000, 20).otherwise(21).alias("century"),
-        F.make_date("year", F.lit(1), F.lit(1)).alias("period_start"),
-        F.make_date("year", F.lit(12), F.lit(31)).alias("period_end"),
+        *_period_bounds(),
     )
 
 
@@ -153,6 +155,18 @@ def from_silver(silver_rows: DataFrame, catalogs: Catalogs, loaded_at: datetime)
     )
 
 
+def source_facts(bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """Every source's current figures side by side, with their period; `in_star` marks those that `build` keeps."""
+    return catalogs.keep_known(silver.newest_per_source(_fact_candidates(bronze))).select(
+        *hash_keys(),
+        F.col("source").alias("source_system"),
+        *_period_bounds(),
+        "value",
+        "ingested_at",
+        F.col("is_current").alias("in_star"),
+    )
+
+
 def facts_per_year(facts: DataFrame) -> DataFrame:
     """The year dimension with the number of facts in each year as `fact_rows`."""
     calendar = dim_dates(facts.sparkSession)
@@ -162,3 +176,10 @@ def facts_per_year(facts: DataFrame) -> DataFrame:
 
 def _fact_candidates(bronze: DataFrame) -> DataFrame:
     return silver.clean(bronze.where(in_calendar())).drop(*silver.NAMES)
+
+
+def _period_bounds() -> list[Column]:
+    return [
+        F.make_date("year", F.lit(1), F.lit(1)).alias("period_start"),
+        F.make_date("year", F.lit(12), F.lit(31)).alias("period_end"),
+    ]

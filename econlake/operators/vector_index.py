@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from econlake.functions.vectors import direction_key, pack
+from econlake.functions.vectors import direction_key, is_usable, pack
 from econlake.operators import neighbors
 from econlake.operators.centres import MAX_BROADCAST_CENTRES, Centres, mean_directions
 from econlake.operators.ranking import first_per_group, top_per_group
@@ -38,6 +38,25 @@ def build(vectors: DataFrame, broadcast_limit: int = MAX_BROADCAST_CENTRES) -> V
     return _cluster(_prepare(vectors), broadcast_limit)
 
 
+def place(centres: DataFrame, vectors: DataFrame) -> VectorIndex:
+    """Put vectors into their nearest cells without moving a centre; one that is not usable gets a null cell.
+
+    A type that has no members yet gains one cell for all its vectors.
+    """
+    usable, occupied = _prepare(vectors.where(is_usable("embedding"))), centres.where("members > 0")
+    newcomers = usable.join(occupied, "ref_type", "left_anti").withColumn("cell", F.lit(0))
+    all_centres = Centres(materialize(occupied.unionByName(mean_directions(newcomers, ["ref_type", "cell"])), "centres"))
+    placed = all_centres.with_similarity(all_centres.assign(usable)).drop("direction")
+    unusable = vectors.where(~is_usable("embedding")).select("ref_type", "ref_id")
+    return VectorIndex(all_centres.frame, placed.unionByName(unusable, allowMissingColumns=True))
+
+
+def recounted(centres: DataFrame, members: DataFrame) -> DataFrame:
+    """The centres of the cells that still have members, with their present number."""
+    counts = members.groupBy("ref_type", "cell").agg(F.count("*").alias("members"))
+    return centres.drop("members").join(counts, ["ref_type", "cell"])
+
+
 def search(
     index: VectorIndex,
     ref_type: str,

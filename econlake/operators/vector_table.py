@@ -69,8 +69,7 @@ def outdated(items: DataFrame, vectors: DataFrame, model_name: str) -> DataFrame
 
 def changed(items: DataFrame, vectors: DataFrame) -> DataFrame:
     """The items whose stored vector is known to come from another text, such as a report's earlier edition."""
-    embedded = json.parse_whole("metadata", "struct<input_md5:string>")["input_md5"].alias("embedded")
-    compared = items.join(vectors.select(*KEY, embedded), KEY)
+    compared = items.join(vectors.select(*KEY, input_hash_of("metadata").alias("embedded")), KEY)
     return compared.where(F.md5("model_input") != F.col("embedded")).drop("embedded")
 
 
@@ -90,6 +89,11 @@ def model_of(metadata: str) -> Column:
     return json.parse_whole(metadata, "struct<source:string>")["source"]
 
 
+def input_hash_of(metadata: str) -> Column:
+    """The hash of the text that a vector was made from; null if its metadata does not say."""
+    return json.parse_whole(metadata, "struct<input_md5:string>")["input_md5"]
+
+
 def searchable(vectors: DataFrame, ref_type: str) -> DataFrame:
     """The vectors of one type that have a direction."""
     return vectors.where((F.col("ref_type") == ref_type) & is_usable("embedding")).select(*KEY, "embedding")

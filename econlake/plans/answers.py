@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from econlake.models.text import INSTRUCTIONS
-from econlake.operators import questions
-from econlake.operators.citations import cited_codes
+from econlake.models.text import INSTRUCTIONS, REPORT_INSTRUCTIONS
+from econlake.operators import passages, questions, search
+from econlake.operators.citations import cited_codes, markers
 from econlake.operators.inference import Answering, in_waves
+from econlake.operators.star import Catalogs
 from econlake.plans.lake import Lake
 from econlake.session import materialize, run_together
 from econlake.sources.tables import Table, write_together
@@ -33,6 +34,25 @@ def answer_questions(
     return _ask(prompts, answering, INSTRUCTIONS, sources, lake.answers, lake.side_output("failed_questions"))
 
 
+def answer_from_reports(
+    lake: Lake,
+    searches: DataFrame,
+    vectors: DataFrame,
+    citable_passages: DataFrame,
+    facts: DataFrame,
+    catalogs: Catalogs,
+    answering: Answering,
+) -> DataFrame:
+    """Answer each search that has no stored answer yet from passages and figures, store the answers, and return them.
+
+    Invalid searches go to `invalid_searches`. Those that the model failed on join `failed_searches`.
+    """
+    valid = lake.admit(search.check_searches(_not_in(lake.report_answers, searches)), "invalid_searches")
+    prompts = passages.with_prompt(valid, vectors, citable_passages, facts, catalogs)
+    cited, failures = markers("answer").alias("citations"), lake.side_output("failed_searches")
+    return _ask(prompts, answering, REPORT_INSTRUCTIONS, cited, lake.report_answers, failures)
+
+
 def _ask(
     prompts: DataFrame, answering: Answering, instructions: str, cited: Column, answers: Table, failures: Table
 ) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Stored vector indexes, built once and searched many times."""
+"""Stored vector indexes: built once, kept current as vectors change, and searched many times."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from econlake import schemas
 from econlake.operators import vector_index
-from econlake.operators.search import MAX_HITS, as_queries
-from econlake.operators.vector_index import VectorIndex
+from econlake.operators.search import MAX_HITS, SIMILAR_ITEMS, as_queries
+from econlake.operators.vector_index import TARGET_RECALL, TRIALS, VectorIndex
+from econlake.operators.vector_table import KEY
 from econlake.plans.lake import Lake
 from econlake.sources.tables import Table, write_together
 
@@ -19,12 +20,19 @@ from econlake.sources.tables import Table, write_together
 class StoredIndex:
     """A named index in the lake, with one folder per type and cell so that a search reads only what it probes.
 
-    Centres and members make sense only together, so each build has tables of its own, and a one-row
-    table names the build that is current.
+    Centres and members make sense only together, so each build and each update has tables of its
+    own, and a one-row table that is written last names the current ones. By default a search probes
+    as many cells as find the share `target` of the true neighbours of about `trials` members.
     """
 
     lake: Lake
     name: str
+    target: float = TARGET_RECALL
+    trials: int = TRIALS
+
+    def exists(self) -> bool:
+        """Whether a build has completed."""
+        return self._current().exists()
 
     def build(self, vectors: DataFrame, tune_for: Sequence[str] = ()) -> VectorIndex:
         """Replace the index with one over the given usable vectors, and return it as stored.
@@ -32,34 +40,85 @@ class StoredIndex:
         For each type in `tune_for`, also measure how many cells a search should probe by default.
         """
         build, built = uuid4().hex, vector_index.build(vectors)
-        centres, members = self._tables(build)
-        filed = built.members.withColumn("kind", _kind(F.col("ref_type"))).hint("rebalance", "kind", "cell")
-        write_together([(centres, built.centres), (members, filed)])
-        stored = VectorIndex(centres.read(), members.read().drop("kind"))
-        probes = [vector_index.probes_for_recall(stored, ref_type, MAX_HITS) for ref_type in tune_for]
-        defaults = F.map_from_arrays(F.lit(list(tune_for)), F.lit(probes)).cast("map<string,int>")
-        one_row = self.lake.spark.range(1, numPartitions=1)
-        self._current().replace(one_row.select(F.lit(build).alias("build"), defaults.alias("probes")))
-        return stored
+        filed = _filed(built.members).hint("rebalance", "kind", "cell")
+        write_together([(self._centres(build), built.centres), (self._members(build), filed)])
+        return self._publish(build, build, tune_for)
+
+    def update(self, vectors: DataFrame, tune_for: Sequence[str] = ()) -> VectorIndex:
+        """Put the present vectors of some keys in place of whatever the index holds for them, and return it as stored.
+
+        Cells keep their centres. Only the changes since the last build are written, so build anew
+        once they are a large part of the index. Probes are measured again, also for `tune_for`.
+        """
+        current, state = self._current().read().first(), uuid4().hex
+        before = self._read(current.build, current.state)
+        placed = vector_index.place(before.centres, vectors)
+        earlier = self._changes(current.state).read().join(vectors, KEY, "left_anti")
+        self._changes(state).replace(earlier.unionByName(_filed(placed.members)))
+        members = self._read(current.build, state).members
+        self._centres(state).replace(vector_index.recounted(placed.centres, members))
+        return self._publish(current.build, state, sorted({*current.probes, *tune_for}))
+
+    def read(self) -> VectorIndex:
+        """The index as it stands."""
+        current = self._current().read().first()
+        return self._read(current.build, current.state)
 
     def search(self, ref_type: str, searches: DataFrame, probes: int | None = None) -> DataFrame:
-        """Answer valid searches from their `probes` nearest cells; by default, as many as the build was tuned to."""
+        """Answer valid searches from their `probes` nearest cells; by default, as many as the index was tuned to."""
         current = self._current().read().first()
-        if not (probes or ref_type in current.probes):
-            raise ValueError(f"the index was not tuned for {ref_type}, so give the number of probes")
-        centres, members = self._tables(current.build)
-        index = VectorIndex(centres.read(), members.read().where(F.col("kind") == _kind(F.lit(ref_type))))
-        return vector_index.search(index, ref_type, as_queries(searches), MAX_HITS, probes or current.probes[ref_type])
+        index, probes = self._read(current.build, current.state, ref_type), probes or _tuned(current, ref_type)
+        return vector_index.search(index, ref_type, as_queries(searches), MAX_HITS, probes)
+
+    def similar(self, ref_type: str, items: DataFrame, k: int = SIMILAR_ITEMS, probes: int | None = None) -> DataFrame:
+        """For each distinct `item_id`, nearly its `k` most similar other members: `rank`, `similar_id`, `similarity`.
+
+        An item that is no member gets one row, of rank 0.
+        """
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        current, asked = self._current().read().first(), items.select("item_id").dropna().distinct()
+        index, probes = self._read(current.build, current.state, ref_type), probes or _tuned(current, ref_type)
+        own = index.members.join(asked.toDF("ref_id"), "ref_id", "left_semi")
+        found = vector_index.nearest_others(index, ref_type, own, k, probes)
+        return asked.join(found.toDF("item_id", "rank", "similar_id", "similarity"), "item_id", "left").fillna({"rank": 0})
+
+    def _publish(self, build: str, state: str, tune_for: Sequence[str]) -> VectorIndex:
+        stored = self._read(build, state)
+        probes = [vector_index.probes_for_recall(stored, each, MAX_HITS, self.target, self.trials) for each in tune_for]
+        defaults = F.map_from_arrays(F.lit(list(tune_for)), F.lit(probes)).cast("map<string,int>")
+        one_row = self.lake.spark.range(1, numPartitions=1).select(F.lit(build), F.lit(state), defaults)
+        self._current().replace(one_row.toDF("build", "state", "probes"))
+        return stored
+
+    def _read(self, build: str, state: str, ref_type: str | None = None) -> VectorIndex:
+        members, changes = self._members(build).read(), self._changes(state).read()
+        members = members.join(changes, KEY, "left_anti").unionByName(changes.where(F.isnotnull("cell")))
+        members = members if ref_type is None else members.where(F.col("kind") == _kind(F.lit(ref_type)))
+        return VectorIndex(self._centres(state).read(), members.drop("kind"))
 
     def _current(self) -> Table:
         return self.lake.table(f"indexes/{self.name}/current")
 
-    def _tables(self, build: str) -> tuple[Table, Table]:
-        folder = f"indexes/{self.name}/{build}"
-        return (
-            self.lake.table(f"{folder}/centres", schemas.INDEX_CENTRES),
-            self.lake.table(f"{folder}/members", schemas.INDEX_MEMBERS, partition_by=("kind", "cell")),
-        )
+    def _centres(self, state: str) -> Table:
+        return self.lake.table(f"indexes/{self.name}/{state}/centres", schemas.INDEX_CENTRES)
+
+    def _changes(self, state: str) -> Table:
+        return self.lake.table(f"indexes/{self.name}/{state}/changes", schemas.INDEX_MEMBERS, sort_by=("kind", "cell"))
+
+    def _members(self, build: str) -> Table:
+        folder = f"indexes/{self.name}/{build}/members"
+        return self.lake.table(folder, schemas.INDEX_MEMBERS, partition_by=("kind", "cell"))
+
+
+def _tuned(current: Row, ref_type: str) -> int:
+    if ref_type not in current.probes:
+        raise ValueError(f"the index was not tuned for {ref_type}, so give the number of probes")
+    return current.probes[ref_type]
+
+
+def _filed(members: DataFrame) -> DataFrame:
+    return members.withColumn("kind", _kind(F.col("ref_type")))
 
 
 def _kind(ref_type: Column) -> Column:

@@ -44,9 +44,10 @@ class Lake:
         )
 
         self.gold = {name: self.table(f"gold/{name}", schema) for name, schema in schemas.DIMENSIONS.items()}
-        self.gold[schemas.FACT_TABLE] = self.table(
-            f"gold/{schemas.FACT_TABLE}", schemas.FACTS, sort_by=("indicator_key", "country_key")
-        )
+        by_series, fact_key = (schemas.SERVED_KEYS[name] for name in (schemas.LATEST_TABLE, schemas.FACT_TABLE))
+        facts = self._replaced_by_key(f"gold/{schemas.FACT_TABLE}", schemas.FACTS, *fact_key)
+        self.gold[schemas.FACT_TABLE] = replace(facts, sort_by=by_series)
+        self.source_facts = self.table("gold/source_facts", schemas.SOURCE_FACTS, sort_by=by_series)
         self.latest_values = self.table(
             "gold/latest_values", schemas.OBSERVATIONS, key=silver.SERIES, merge=silver.latest_per_series
         )
@@ -58,8 +59,10 @@ class Lake:
             key=tuple(vector_table.KEY),
             merge=vector_table.merge,
         )
+        self.vector_inputs = self.table("vectors/inputs", schemas.VECTOR_INPUTS)
         self.question_vectors = self.table("vectors/questions")
         self.answers = self.table("answers", schemas.ANSWERS)
+        self.report_answers = self.table("report_answers", schemas.REPORT_ANSWERS)
 
         self.category_model = self.table("learned/category_model")
         self.proposed_categories = self.table("learned/proposed_categories")

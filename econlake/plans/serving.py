@@ -14,10 +14,13 @@ from econlake.operators.inference import Embedding
 from econlake.operators.serving import COUNTRY_FIELDS, INDICATOR_FIELDS
 from econlake.operators.star import Star
 from econlake.operators.validation import Checked
+from econlake.plans.indexes import StoredIndex
 from econlake.plans.lake import Lake
 from econlake.session import materialize
 from econlake.sources.tables import write_together
 
+ITEM_INDEX = "items"
+
 
 def timeseries(lake: Lake, requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Answer the requests to the `timeseries` endpoint."""
@@ -29,6 +32,13 @@ def ranges(lake: Lake, requests: DataFrame, facts: DataFrame) -> DataFrame:
     return serving.timeseries_range(_admit(lake, requests, "range", serving.check_paging), facts)
 
 
+def ranges_by_source(lake: Lake, requests: DataFrame, star: Star, source: str | None = None) -> DataFrame:
+    """Answer the `range` requests from every source's figures, or from one source's; `star` supplies the dimensions."""
+    figures = lake.source_facts.read().withColumnRenamed("source_system", "source")
+    figures = figures if source is None else figures.where(F.col("source") == source)
+    return ranges(lake, requests, star._replace(fact_economic_indicators=figures).facts())
+
+
 def country_lookups(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """Answer the requests to the `country` endpoint."""
     return serving.lookup(_sent_to("country", requests), countries, COUNTRY_FIELDS)
@@ -78,6 +88,16 @@ def prepare_searches(lake: Lake, searches: DataFrame, embedding: Embedding | Non
     return lake.admit(search.check_searches(searches), "invalid_searches")
 
 
+def similar_items(
+    lake: Lake, item_vectors: DataFrame, item_type: str, items: DataFrame, k: int = search.SIMILAR_ITEMS
+) -> DataFrame:
+    """The `k` items most similar to each `item_id`. The first call stores an index of `item_vectors` for all later ones."""
+    index = StoredIndex(lake, ITEM_INDEX)
+    if not index.exists():
+        index.build(item_vectors, tune_for=search.ITEM_TYPES)
+    return index.similar(item_type, items, k).select(F.lit(item_type).alias("item_type"), "*")
+
+
 def _sent_to(endpoint: str, requests: DataFrame) -> DataFrame:
     return requests.where(F.col("endpoint") == endpoint)
 

@@ -1,6 +1,7 @@
 """Keeping the vector table complete and current."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -12,6 +13,7 @@ from econlake.operators import vector_table
 from econlake.operators.inference import Embedding, in_waves
 from econlake.operators.joins import null_safe_join
 from econlake.operators.vector_table import KEY
+from econlake.plans.indexes import StoredIndex
 from econlake.plans.lake import Lake
 from econlake.session import materialize
 from econlake.sources.tables import write_together
@@ -74,6 +76,13 @@ def upsert(lake: Lake, writes: DataFrame, label: str | None = None) -> DataFrame
     return valid
 
 
+def upsert_indexed(lake: Lake, index: StoredIndex, writes: DataFrame, tune_for: Sequence[str] = ()) -> DataFrame:
+    """Like `upsert`, and then bring a stored index up to date with the vectors that the written keys now have."""
+    valid = upsert(lake, writes)
+    index.update(materialize(lake.vectors.lookup(valid.select(KEY)), "written-vectors"), tune_for)
+    return valid
+
+
 def prune_orphans(lake: Lake, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
     """Rewrite the vector table without the vectors whose item is gone; say of each vector whether it was `removed`."""
     before = lake.vectors.read()

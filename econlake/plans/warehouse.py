@@ -20,6 +20,10 @@ from econlake.sources.tables import write_together
 SILVER_VIEW = "silver_observations"
 
 
+class DataTestsFailed(RuntimeError):
+    """A table broke its data tests, and was not published."""
+
+
 class Verdict(NamedTuple):
     """The report of the data tests, and how many of them failed."""
 
@@ -55,6 +59,23 @@ def check_quality(lake: Lake, silver_rows: DataFrame) -> Verdict:
     return last_verdict(lake)
 
 
+def require_passed(lake: Lake, side_output: str, report: DataFrame) -> None:
+    """Keep a test report as a side output, and raise `DataTestsFailed` unless every test in it passed."""
+    lake.side_output(side_output).replace(report)
+    if not lake.side_output(side_output).read().where(~F.col("passed")).isEmpty():
+        raise DataTestsFailed(f"see the side output {side_output}")
+
+
+def build_source_facts(lake: Lake, bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """Replace the fact table that keeps every source's figures, if it passes its tests, and return it as written."""
+    facts = materialize(star.source_facts(bronze, catalogs), "source-facts")
+    dimensions = star.build(bronze, catalogs, datetime.now(timezone.utc))
+    grain = (*schemas.SERVED_KEYS[schemas.FACT_TABLE], "source_system")
+    require_passed(lake, "source_facts_report", quality.fact_report("source_facts", facts, dimensions, grain))
+    lake.source_facts.replace(facts)
+    return lake.source_facts.read()
+
+
 def last_verdict(lake: Lake) -> Verdict:
     """The outcome of the data tests when they last ran."""
     report = lake.side_output("quality_report").read()
@@ -64,7 +85,7 @@ def last_verdict(lake: Lake) -> Verdict:
 def export_gold(lake: Lake, store: ServingStore, names: Sequence[str] = Star._fields) -> DataFrame:
     """Replace served tables with the lake's Gold tables, and report each one's `row_count` as read back.
 
-    An empty table is `skipped`, and its earlier served copy stays.
+    An empty table is `skipped`, and its earlier served copy stays. Served latest values follow the facts.
     """
     store.create_schema()
 
@@ -76,10 +97,17 @@ def export_gold(lake: Lake, store: ServingStore, names: Sequence[str] = Star._fi
         return store.read(name)
 
     served = run_together(lake.spark, *(partial(export, name) for name in names))
+    if schemas.FACT_TABLE in names and store.read(schemas.LATEST_TABLE) is not None:
+        export_latest_values(lake.spark, store)
     exported = row_counts(dict(zip(names, served)), "row_count")
     return exported.withColumn("skipped", F.col("row_count") == 0)
 
 
+def export_latest_values(spark: SparkSession, store: ServingStore) -> None:
+    """Serve the latest of the served facts of each series as a table of its own."""
+    store.replace(schemas.LATEST_TABLE, with_serving_types(served_star(spark, store).latest_values()))
+
+
 def publish(lake: Lake, store: ServingStore, bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Build Gold and export it only if every data test passes; report what was built and what is served."""
     built = build_layers(lake, bronze, catalogs)

@@ -1,10 +1,12 @@
 """Reports, their texts and their chunks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from econlake.operators import reports
 from econlake.operators.chunking import Chunking, chunk_texts
-from econlake.plans import ingestion
+from econlake.operators.vector_table import KEY
+from econlake.plans import increments, ingestion
 from econlake.plans.lake import Lake
 from econlake.plans.refresh import index_reports
 from econlake.queries.common import OFFLINE_EMBEDDING, lake_with_vectors, read_reports
@@ -42,6 +44,16 @@ def index_report_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_reports(lake_with_vectors(spark, data_dir), saved, countries, downloads, OFFLINE_EMBEDDING)
 
 
+def refresh_report_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the downloaded editions into the searchable corpus, and show what became of each chunk's vector."""
+    lake = lake_with_vectors(spark, data_dir, chunks=read_input(spark, data_dir, "bronze_chunks"))
+    downloads = read_input(spark, data_dir, "report_texts")
+    actions = increments.refresh_report_corpus(lake, read_reports(spark, data_dir), downloads, OFFLINE_EMBEDDING)
+    dimensions = F.array_size("embedding").alias("dimensions")
+    stored = actions.join(lake.vectors.read(), KEY, "left")
+    return stored.select(F.col("ref_id").alias("chunk_id"), "action", "model_input", dimensions, "embedding")
+
+
 def chunks_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored chunk with its report's title, type, date and countries."""
     return reports.describe_chunks(read_input(spark, data_dir, "bronze_chunks"), read_reports(spark, data_dir))

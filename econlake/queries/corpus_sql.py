@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the corpus queries."""
 
 from econlake.queries.common_sql import NEWEST_REPORTS, REPORTS, STRIPPED
+from econlake.queries.embeddings_sql import CHUNK_TEXTS, RENDERED_CHUNKS
 from econlake.queries.ingestion_sql import LANDED_REPORTS
 
 _TEXTS = f"""
@@ -47,6 +48,16 @@ WITH fresh AS ({REPORT_CHUNKS})
 FROM fresh UNION ALL FROM bronze_chunks ANTI JOIN fresh USING (doc_id)
 """
 
+REFRESHED_CHUNKS = f"""
+SELECT ref_id AS chunk_id,
+       CASE WHEN final.model_input IS NULL THEN 'removed' WHEN id IS NULL THEN 'added'
+            WHEN final.model_input = former.model_input THEN 'kept' ELSE 'replaced' END AS action,
+       final.model_input, CASE WHEN action <> 'removed' THEN 768 END AS dimensions
+FROM ({RENDERED_CHUNKS.format(chunks=f"({REPLACED_CHUNKS})")}) AS final
+FULL JOIN (FROM vector_store WHERE ref_type = 'report_chunk') USING (ref_id)
+LEFT JOIN ({CHUNK_TEXTS}) AS former USING (ref_id)
+"""
+
 INDEXED_REPORTS = f"""
 WITH listed AS ({NEWEST_REPORTS.format(bronze=f"({LANDED_REPORTS})")})
 SELECT doc_id, title, count(chunk_id)::INT AS chunk_count, coalesce(sum(char_count), 0)::BIGINT AS chunk_chars,

@@ -10,15 +10,16 @@ SELECT 'economic_indicator' AS ref_type, indicator_code AS ref_id, concat_ws(chr
 FROM indicator_catalog
 """
 
-CHUNK_TEXTS = """
+RENDERED_CHUNKS = """
 SELECT 'report_chunk' AS ref_type, chunk_id AS ref_id, min(concat_ws(chr(10),
     'Document ID: ' || coalesce(doc_id, 'unknown'),
     concat('Chunk: ', coalesce(chunk_index::BIGINT, 0) + 1, '/', coalesce(total_chunks, 1)),
     concat('Content: ', text))) AS model_input
-FROM bronze_chunks
+FROM {chunks}
 WHERE chunk_id <> ''
 GROUP BY chunk_id
 """
+CHUNK_TEXTS = RENDERED_CHUNKS.format(chunks="bronze_chunks")
 
 _ITEMS = f"({INDICATOR_TEXTS}) UNION ALL ({CHUNK_TEXTS})"
 _PENDING = f"SELECT *, 768 AS dimensions FROM ({_ITEMS}) ANTI JOIN vector_store USING (ref_type, ref_id)"

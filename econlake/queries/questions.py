@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from econlake.operators import citations, questions, search
+from econlake.operators import citations, passages, questions, search
 from econlake.plans import answers
 from econlake.plans.lake import Lake
-from econlake.queries.common import OFFLINE_ANSWERING, read_facts
+from econlake.queries.common import OFFLINE_ANSWERING, read_facts, read_reports
 from econlake.sources.inputs import read_catalogs, read_input
 
 
@@ -50,6 +50,15 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.answers.read().select("query_id", "prompt", "answer", "sources")
 
 
+def answer_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every valid search from its nearest report passages and its figures, citing each of them."""
+    searches, vectors = read_input(spark, data_dir, "search_requests"), read_input(spark, data_dir, "vector_store")
+    quotable = passages.citable_passages(read_input(spark, data_dir, "bronze_chunks"), read_reports(spark, data_dir))
+    lake, facts, catalogs = Lake.scratch(spark), read_facts(spark, data_dir), read_catalogs(spark, data_dir)
+    answers.answer_from_reports(lake, searches, vectors, quotable, facts, catalogs, OFFLINE_ANSWERING)
+    return lake.report_answers.read()
+
+
 def extract_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each logged reply cites, with their names."""
     return citations.extract(_asked(spark, data_dir), read_input(spark, data_dir, "indicator_catalog"))

@@ -1,7 +1,8 @@
 """DuckDB SQL for the results of the question queries, without the wording that a model chooses."""
 
-from econlake.queries.common_sql import FACTS, STRIPPED
-from econlake.queries.search_sql import CONTAINS, HYBRID_HITS
+from econlake.queries.common_sql import FACTS, STRIPPED, USABLE
+from econlake.queries.corpus_sql import DESCRIBED_CHUNKS
+from econlake.queries.search_sql import CONTAINS, HYBRID_HITS, SIMILARITIES, VALID_SEARCHES
 
 _ASKED = "SELECT DISTINCT * FROM chat_log"
 _FIRST_APPEARANCES = "list_filter({0}, lambda item, i: list_position({0}, item) = i)"
@@ -157,3 +158,29 @@ FROM (
 )
 LEFT JOIN ({FACTS}) ON indicator_code = pieces[1] AND country_code = pieces[2] AND year::VARCHAR = pieces[3]
 """
+
+CITED_PASSAGES_AND_FIGURES = f"""
+WITH quoted AS (
+    SELECT query_id, chunk_id, doc_id, max_hits,
+           row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, chunk_id) AS place
+    FROM ({SIMILARITIES})
+    JOIN (SELECT chunk_id, min(doc_id) AS doc_id FROM ({DESCRIBED_CHUNKS}) WHERE has_report AND text <> '' GROUP BY ALL)
+        ON ref_type = 'report_chunk' AND ref_id = chunk_id
+    QUALIFY place <= max_hits
+),
+passages AS (SELECT query_id, list(chunk_id ORDER BY place) AS chunk_ids FROM quoted GROUP BY ALL),
+reports AS (
+    SELECT query_id, list('DOC:' || doc_id ORDER BY place) AS markers
+    FROM (SELECT query_id, doc_id, min(place) AS place FROM quoted GROUP BY ALL) GROUP BY ALL
+),
+figures AS (
+    SELECT query_id, list(concat_ws(':', 'IND', indicator_code, country_code, year)
+                          ORDER BY year DESC, indicator_code, country_code) AS markers
+    FROM ({SEARCH_EVIDENCE}) WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT query_id, coalesce(chunk_ids, []) AS chunk_ids,
+       coalesce(figures.markers, []) || coalesce(reports.markers, []) AS citations
+FROM ({VALID_SEARCHES})
+LEFT JOIN passages USING (query_id) LEFT JOIN reports USING (query_id) LEFT JOIN figures USING (query_id)
+WHERE {USABLE}
+"""

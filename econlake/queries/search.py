@@ -1,15 +1,19 @@
 """Answers to the saved searches, and lists of similar indicators and reports."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from econlake.functions.vectors import is_usable
-from econlake.operators import search
+from econlake.operators import citations, search
 from econlake.operators.vector_index import recall
-from econlake.operators.vector_table import CHUNK, INDICATOR, searchable
+from econlake.operators.vector_table import CHUNK, INDICATOR, KEY, searchable
 from econlake.plans.indexes import StoredIndex
 from econlake.plans.lake import Lake
-from econlake.plans.serving import prepare_searches
-from econlake.queries.common import read_reports
+from econlake.plans.serving import prepare_searches, similar_items
+from econlake.plans.vectors import upsert_indexed
+from econlake.queries.common import lake_with_vectors, read_reports
 from econlake.session import materialize
 from econlake.sources.inputs import read_input
 
@@ -77,6 +81,30 @@ def approx_search_recall(spark: SparkSession, data_dir: str, probes: int | None
     return recall(approx_chunk_search(spark, data_dir, probes), chunk_search(spark, data_dir))
 
 
+def maintain_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored vectors, apply the waiting writes to table and index, and search each type; mark `fresh` hits."""
+    lake, searches = lake_with_vectors(spark, data_dir), _searches(spark, data_dir)
+    index = StoredIndex(lake, "vectors")
+    index.build(_store(spark, data_dir).where(is_usable("embedding")))
+    writes = read_input(spark, data_dir, "vector_writes")
+    present = _store(spark, data_dir).select("ref_type").union(writes.select("ref_type")).distinct()
+    types = sorted({INDICATOR, CHUNK, *(row.ref_type for row in present.collect())})
+    written = upsert_indexed(lake, index, writes, tune_for=types).select(*KEY, F.lit(True).alias("fresh")).distinct()
+    hits = reduce(DataFrame.union, (index.search(each, searches).withColumn("ref_type", F.lit(each)) for each in types))
+    marked = hits.withColumnRenamed("item_id", "ref_id").join(written, KEY, "left").fillna({"fresh": False})
+    return marked.select("query_id", "ref_type", "rank", "ref_id", "similarity", "fresh")
+
+
+def lookup_similar_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Nearly the most similar items for each indicator that was looked up and each report that was cited."""
+    chunks = read_input(spark, data_dir, "bronze_chunks")
+    lake, vectors = Lake.scratch(spark), search.item_vectors(_store(spark, data_dir), _indicators(spark, data_dir), chunks)
+    looked_up = read_input(spark, data_dir, "serving_requests").where(F.col("endpoint") == "indicator").select("code")
+    cited = citations.cited_reports(read_input(spark, data_dir, "chat_log"))
+    of_indicators = similar_items(lake, vectors, "indicator", looked_up.toDF("item_id"), k)
+    return of_indicators.union(similar_items(lake, vectors, "document", cited.toDF("item_id"), k))
+
+
 def similar_indicators(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:
     """Nearly the ten most similar indicators for every catalog indicator."""
     vectors = search.indicator_vectors(_store(spark, data_dir), _indicators(spark, data_dir))

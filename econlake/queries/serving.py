@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from econlake.operators import browsing
 from econlake.plans import serving
 from econlake.plans.lake import Lake
 from econlake.queries.common import read_countries, read_facts
@@ -39,5 +40,11 @@ def list_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.indicator_listings(Lake.scratch(spark), _requests(spark, data_dir), indicators)
 
 
+def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search text, the total and the pages of codes under every combination of catalog filters."""
+    indicators = read_input(spark, data_dir, "indicator_catalog")
+    return browsing.every_page(read_input(spark, data_dir, "search_requests"), indicators)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "serving_requests")

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the serving queries."""
 
 from econlake.queries.common_sql import COUNTRIES, FACTS
+from econlake.queries.search_sql import CONTAINS
 
 TIMESERIES = f"""
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY indicator_code, year)::INT AS position,
@@ -63,3 +64,20 @@ INDICATOR_PAGES = _LISTINGS.format(
     catalog="SELECT * EXCLUDE (source_system, frequency) FROM indicator_catalog",
     condition=_FILTER.format("category"),
 )
+
+CATALOG_PAGES = f"""
+WITH listed AS (
+    SELECT query_id, indicator_code, a.value AS category, b.value AS source_system, c.value AS frequency
+    FROM search_requests JOIN indicator_catalog AS item ON coalesce(q, '') = '' OR {CONTAINS.format("lower(q)")},
+         unnest(list_distinct([item.category, ''])) AS a(value),
+         unnest(list_distinct([item.source_system, ''])) AS b(value),
+         unnest(list_distinct([item.frequency, ''])) AS c(value)
+)
+SELECT query_id, category, source_system, frequency, page, total, list(indicator_code ORDER BY indicator_code) AS indicator_codes
+FROM (
+    SELECT *, count(*) OVER setting AS total, ((row_number() OVER (setting ORDER BY indicator_code) + 19) // 20)::INT AS page
+    FROM listed WINDOW setting AS (PARTITION BY query_id, category, source_system, frequency)
+)
+GROUP BY ALL
+UNION ALL SELECT query_id, '', '', '', 1, 0, [] FROM search_requests ANTI JOIN listed USING (query_id)
+"""

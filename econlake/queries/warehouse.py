@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econlake.operators import silver, star, vector_table
-from econlake.plans import warehouse
+from econlake.plans import increments, warehouse
 from econlake.plans.lake import Lake
 from econlake.plans.refresh import Refresh
 from econlake.queries.common import OFFLINE_EMBEDDING, lake_with_vectors, read_countries, read_facts
@@ -42,6 +42,11 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.fact_economic_indicators
 
 
+def build_source_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and test a fact table that keeps every source's figures side by side, with their period bounds."""
+    return warehouse.build_source_facts(Lake.scratch(spark), _bronze(spark, data_dir), read_catalogs(spark, data_dir))
+
+
 def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the greatest year for each indicator and country, even if its value is null."""
     latest = star.latest_facts(_bronze(spark, data_dir), read_catalogs(spark, data_dir))
@@ -75,6 +80,17 @@ def merge_new_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*silver.FIGURE, "value", "source", "ingested_at", "action")
 
 
+def refresh_served_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the star, carry the saved responses through to it, and show each served fact that changed."""
+    bronze, catalogs = _bronze(spark, data_dir), read_catalogs(spark, data_dir)
+    lake = Lake.scratch(spark, observations=bronze)
+    store = lake.serving_store()
+    warehouse.build_layers(lake, bronze, catalogs)
+    warehouse.export_gold(lake, store)
+    warehouse.export_latest_values(spark, store)
+    return increments.refresh_served_facts(lake, store, read_input(spark, data_dir, "source_pages"), catalogs)
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, model, test, export and embed, and report what every table then holds."""
     refresh = _new_refresh(spark, data_dir)

@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of the warehouse queries."""
 
-from econlake.queries.common_sql import CATALOGUED_OBSERVATIONS, COUNTRIES, FACTS, NEWEST_OBSERVATIONS, SILVER
+from econlake.queries.common_sql import (
+    CATALOGUED,
+    CATALOGUED_OBSERVATIONS,
+    CLEANED,
+    COUNTRIES,
+    FACTS,
+    NEWEST_OBSERVATIONS,
+    SILVER,
+)
 from econlake.queries.ingestion_sql import LANDED_OBSERVATIONS
 
 SILVER_VIEW = f"SELECT * EXCLUDE (ingested_at) FROM ({SILVER})"
@@ -96,12 +104,33 @@ SELECT country_code, indicator_code, year, value, source, 1::BIGINT AS indicator
 FROM ({CATALOGUED_OBSERVATIONS.format(bronze=f"({LANDED_OBSERVATIONS})")})
 """
 
+_WITH_BATCH = f"(FROM bronze_observations UNION ALL ({LANDED_OBSERVATIONS}))"
+
 MERGED_SILVER = f"""
 SELECT merged.country_code, merged.indicator_code, merged.year, merged.value, merged.source, merged.ingested_at,
        CASE WHEN former.year IS NULL THEN 'inserted'
             WHEN merged.value IS DISTINCT FROM former.value THEN 'revised' ELSE 'unchanged' END AS action
-FROM ({NEWEST_OBSERVATIONS.format(bronze=f"(FROM bronze_observations UNION ALL ({LANDED_OBSERVATIONS}))")}) AS merged
+FROM ({NEWEST_OBSERVATIONS.format(bronze=_WITH_BATCH)}) AS merged
 LEFT JOIN ({SILVER}) AS former
     ON merged.country_code IS NOT DISTINCT FROM former.country_code
     AND merged.indicator_code IS NOT DISTINCT FROM former.indicator_code AND merged.year = former.year
 """
+
+CHANGED_FACTS = f"""
+SELECT country_code, indicator_code, year, CASE WHEN former.ingested_at IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+       former.value AS old_value, former.source AS old_source, rebuilt.value, rebuilt.source, is_latest
+FROM (
+    SELECT *, year = max(year) OVER (PARTITION BY country_code, indicator_code) AS is_latest
+    FROM ({CATALOGUED_OBSERVATIONS.format(bronze=_WITH_BATCH)})
+) AS rebuilt
+LEFT JOIN ({FACTS}) AS former USING (country_code, indicator_code, year)
+WHERE action = 'inserted' OR rebuilt.value IS DISTINCT FROM former.value OR rebuilt.source <> former.source
+"""
+
+SOURCE_FACTS = f"""
+SELECT {_KEYS}, own.source AS source_system, make_date(year, 1, 1) AS period_start, make_date(year, 12, 31) AS period_end,
+       own.value, own.ingested_at, own.source = fact.source AS in_star
+FROM (FROM ({CLEANED}) WHERE {CATALOGUED}) AS own JOIN ({FACTS}) AS fact USING (country_code, indicator_code, year)
+QUALIFY row_number() OVER (
+    PARTITION BY country_code, indicator_code, year, own.source ORDER BY own.ingested_at DESC, own.value DESC NULLS LAST) = 1
+"""

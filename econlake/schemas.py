@@ -110,8 +110,22 @@ FACTS = _table(
 DIMENSIONS = {"dim_countries": DIM_COUNTRIES, "dim_indicators": DIM_INDICATORS, "dim_dates": DIM_DATES}
 FACT_TABLE = "fact_economic_indicators"
 GOLD = DIMENSIONS | {FACT_TABLE: FACTS}
+LATEST_TABLE = "latest_values"
+SERVED_KEYS = {FACT_TABLE: ("indicator_key", "country_key", "date_key"), LATEST_TABLE: ("indicator_key", "country_key")}
+SOURCE_FACTS = _table(
+    indicator_key=STRING,
+    country_key=STRING,
+    date_key=STRING,
+    source_system=STRING,
+    period_start=DATE,
+    period_end=DATE,
+    value=DOUBLE,
+    ingested_at=TIMESTAMP,
+    in_star=BOOLEAN,
+)
 
 ANSWERS = _table(query_id=LONG, asked_at=TIMESTAMP, evidence_rows=LONG, prompt=STRING, answer=STRING, sources=STRINGS)
+REPORT_ANSWERS = _table(query_id=LONG, chunk_ids=STRINGS, context=STRING, answer=STRING, citations=STRINGS)
 HOURLY_LOADS = _table(
     window_start=TIMESTAMP,
     source=STRING,
@@ -130,6 +144,8 @@ SERIES_RECORDS = _table(_table(fetch_id=LONG, page=INT, record_index=INT), OBSER
 
 # The vector table also remembers which write set each vector, and whether the key predates all writes.
 VECTORS = _table(VECTOR_STORE, produced_at=TIMESTAMP, write_id=LONG, imported=BOOLEAN)
+# The hash of the text that a vector is taken to come from, where its own metadata does not say.
+VECTOR_INPUTS = _table(ref_type=STRING, ref_id=STRING, input_md5=STRING)
 
 # An index holds its members' vectors packed, in folders by `kind` (a safe spelling of the type) and cell.
 INDEX_CENTRES = _table(ref_type=STRING, cell=INT, members=LONG, embedding=T.ArrayType(DOUBLE))

@@ -1,14 +1,16 @@
 """Stores that the Gold tables are served from. A table is loaded in full before it takes the old one's place."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from econlake.schemas import SERVED_KEYS
 from econlake.sources import files
-from econlake.sources.tables import Table
+from econlake.sources.tables import Table, last_written
 
 DEFAULT_SCHEMA = "gold"
 _KEPT_TYPES = (T.DoubleType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -24,6 +26,9 @@ class ServingStore(Protocol):
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the served table."""
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Serve `rows` in place of the rows with the same SERVED_KEYS, and leave all others as they are."""
+
     def read(self, name: str) -> DataFrame | None:
         """The served table, or None if there is none."""
 
@@ -53,12 +58,17 @@ class ParquetStore:
     def replace(self, name: str, rows: DataFrame) -> None:
         self._table(name).replace(rows)
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        self._table(name).append(rows)
+        self._table(name).fold()
+
     def read(self, name: str) -> DataFrame | None:
         table = self._table(name)
         return table.read() if table.exists() else None
 
     def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{self.schema}/{name}")
+        key = SERVED_KEYS.get(name, ())
+        return Table(self.spark, f"{self.root}/{self.schema}/{name}", key=key, merge=partial(last_written, key=key))
 
 
 @dataclass(frozen=True)
@@ -92,6 +102,11 @@ class JdbcStore:
         self._rename(staged, name)
         self._drop(f"{name}_former")
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Spark cannot merge into a JDBC table, so the merged rows are staged and swapped in like any others."""
+        served, key = self.read(name), list(SERVED_KEYS[name])
+        self.replace(name, rows if served is None else rows.unionByName(served.join(rows, key, "left_anti")))
+
     def read(self, name: str) -> DataFrame | None:
         table = self._find(name) or self._find(f"{name}_former")
         return self.spark.table(table) if table else None

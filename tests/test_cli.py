@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from econlake import cli, schemas
@@ -65,6 +67,18 @@ def test_a_search_without_a_vector_is_embedded_first(spark, run, lake, tmp_path)
     assert rows(lake.side_output("invalid_searches").read(), "query_id") == [(2,)]
 
 
+def test_the_catalog_is_browsed_by_text_and_filters_together(spark, run, lake, capsys):
+    listed = [("A1", "Wool", "Trade"), ("A2", "WOOD", "Trade"), ("A3", "Wool", None), ("A4", None, "Trade")]
+    columns = ("indicator_code", "indicator_name", "category")
+    lake.indicators.replace(frame(spark, schemas.INDICATOR_CATALOG, [dict(zip(columns, row)) for row in listed]))
+    assert run("browse", "--text", "woo_", "--category", "Trade", "--page", "2", "--page-size", "1") == 0
+    printed = capsys.readouterr().out
+    assert re.findall(r"A\d", printed) == ["A2"] and "2 indicators match" in printed
+    for paging in (("--page", "0"), ("--page-size", "101")):
+        with pytest.raises(ValueError, match="page"):
+            run("browse", *paging)
+
+
 def test_a_failed_data_test_sets_the_exit_status(spark, run, lake):
     lake.observations.replace(frame(spark, schemas.OBSERVATIONS, [{"year": 2020}]))
     assert run("check") == 1

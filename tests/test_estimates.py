@@ -6,10 +6,11 @@ from collections import Counter
 from statistics import median
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from econlake.operators.vector_table import CHUNK, INDICATOR
-from econlake.queries import analytics, audits, audits_sql, embeddings, search, search_sql
+from econlake.queries import analytics, audits, audits_sql, embeddings, embeddings_sql, questions_sql, search, search_sql
 from econlake.queries.common_sql import USABLE
 from tests.support import assert_same_rows, at, data_dir, good_share, rows, sql_result, unit_vectors, write_inputs
 
@@ -97,6 +98,41 @@ def test_similar_items_are_nine_in_ten_of_the_true_ones(spark, folder, query, ca
     assert good_share(query(spark, folder), corpus, dict.fromkeys(corpus, 10), corpus, exclude_self=True) >= 0.9
 
 
+@pytest.mark.parametrize("folder", ["sf0.01"], indirect=True)
+def test_a_maintained_index_finds_the_fresh_vectors(spark, folder):
+    found = search.maintain_vector_index(spark, folder).toArrow()
+    asked = sql_result(folder, f"FROM ({search_sql.VALID_SEARCHES}) WHERE {USABLE}")
+    queries, wanted = unit_vectors(asked, "query_id", "embedding"), dict(rows(asked, "query_id", "max_hits"))
+    for ref_type in (INDICATOR, CHUNK):
+        final = sql_result(folder, f"FROM ({embeddings_sql.UPSERTED_VECTORS}) WHERE ref_type = '{ref_type}' AND {USABLE}")
+        corpus, actions = unit_vectors(final, "ref_id", "embedding"), dict(rows(final, "ref_id", "action"))
+        own = found.filter(pc.field("ref_type") == ref_type)
+        assert good_share(own.select(["query_id", "rank", "ref_id", "similarity"]), queries, wanted, corpus) >= 0.9
+        assert all(fresh == (actions[name] != "kept") for name, fresh in rows(own, "ref_id", "fresh"))
+        due = {
+            (query, name)
+            for query, direction in queries.items()
+            for name in sorted(corpus, key=lambda name: (-round(corpus[name] @ direction, 6), name))[: wanted[query]]
+            if actions[name] != "kept"
+        }
+        assert len(due & set(rows(own, "query_id", "ref_id"))) >= 0.8 * len(due) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"], indirect=True)
+def test_items_that_were_asked_about_get_their_neighbours(spark, folder):
+    found = search.lookup_similar_items(spark, folder).toArrow()
+    looked_up = "SELECT code FROM serving_requests WHERE endpoint = 'indicator' AND code IS NOT NULL"
+    cited = f"SELECT ref FROM ({questions_sql.AUDITED_CITATIONS}) WHERE kind = 'DOC'"
+    kinds = {"indicator": (looked_up, search_sql.INDICATOR_VECTORS), "document": (cited, search_sql.REPORT_VECTORS)}
+    for item_type, (items, candidates) in kinds.items():
+        corpus = unit_vectors(sql_result(folder, candidates), "ref_id", "vector")
+        asked = {item for (item,) in rows(sql_result(folder, items))}
+        own = found.filter(pc.field("item_type") == item_type).drop_columns("item_type")
+        assert rows(own.filter(pc.field("rank") == 0)) == [(item, 0, None, None) for item in sorted(asked - set(corpus))]
+        known, ranked = {item: corpus[item] for item in asked & set(corpus)}, own.filter(pc.field("rank") > 0)
+        assert good_share(ranked, known, dict.fromkeys(known, 20), corpus, exclude_self=True) >= 0.9
+
+
 def test_index_cells_are_settled_and_of_the_right_number(spark, folder):
     members = rows(search.build_vector_index(spark, folder))
     usable = sql_result(folder, f"SELECT ref_type, ref_id FROM vector_store WHERE {USABLE}")

@@ -49,11 +49,13 @@ EXPECTED = {
     warehouse.dim_indicators: warehouse_sql.INDICATORS,
     warehouse.dim_dates: warehouse_sql.FACTS_PER_YEAR,
     warehouse.build_star_schema: warehouse_sql.KEYED_FACTS,
+    warehouse.build_source_facts: warehouse_sql.SOURCE_FACTS,
     warehouse.latest_values: warehouse_sql.LATEST_VALUES,
     warehouse.quality_report: warehouse_sql.QUALITY_REPORT,
     warehouse.export_serving_tables: warehouse_sql.EXPORTED_ROWS,
     warehouse.gated_publish: warehouse_sql.PUBLISHED_ROWS,
     warehouse.merge_new_fetch: warehouse_sql.MERGED_SILVER,
+    warehouse.refresh_served_facts: warehouse_sql.CHANGED_FACTS,
     warehouse.refresh_warehouse: warehouse_sql.REFRESHED_ROWS,
     warehouse.resume_refresh: warehouse_sql.REFRESHED_FACTS,
     audits.check_not_null: audits_sql.NULL_VIOLATIONS,
@@ -72,6 +74,7 @@ EXPECTED = {
     serving.lookup_indicators: serving_sql.INDICATOR_LOOKUPS,
     serving.list_countries: serving_sql.COUNTRY_PAGES,
     serving.list_indicators: serving_sql.INDICATOR_PAGES,
+    serving.browse_catalog: serving_sql.CATALOG_PAGES,
     analytics.timeseries_matrix: analytics_sql.BLOC_MATRIX,
     analytics.economy_snapshot: analytics_sql.SNAPSHOTS,
     analytics.compare_countries: analytics_sql.COUNTRY_RANKS,
@@ -86,6 +89,7 @@ EXPECTED = {
     corpus.chunk_documents: corpus_sql.DOCUMENT_CHUNKS,
     corpus.ingest_report_text: corpus_sql.REPLACED_CHUNKS,
     corpus.index_report_corpus: corpus_sql.INDEXED_REPORTS,
+    corpus.refresh_report_corpus: corpus_sql.REFRESHED_CHUNKS,
     corpus.chunks_with_metadata: corpus_sql.DESCRIBED_CHUNKS,
     corpus.report_topic_trends: corpus_sql.TOPIC_TRENDS,
     embeddings.indicator_embedding_text: embeddings_sql.INDICATOR_TEXTS,
@@ -111,6 +115,7 @@ EXPECTED = {
     questions.hybrid_evidence: questions_sql.SEARCH_EVIDENCE,
     questions.build_context: questions_sql.CONTEXTS,
     questions.answer_questions: questions_sql.PROMPTS_AND_SOURCES,
+    questions.answer_from_reports: questions_sql.CITED_PASSAGES_AND_FIGURES,
     questions.extract_citations: questions_sql.CITATIONS,
     questions.audit_citations: questions_sql.AUDITED_CITATIONS,
     streams.stream_ingest_indicators: ingestion_sql.PLACED_OBSERVATIONS,

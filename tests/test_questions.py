@@ -4,14 +4,16 @@ import json
 
 import pytest
 
+from econlake import schemas
 from econlake.models.hosted import Endpoint, HostedTextModel
 from econlake.models.text import CitingModel
 from econlake.operators import citations, questions
 from econlake.operators.inference import Answering
+from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans import answers
 from econlake.retries import Retry
 from tests.builders import facts_of, indicators_of, log_of
-from tests.support import frame, rows
+from tests.support import catalogs_of, frame, rows, vector
 
 
 def test_entities_are_whole_words(spark):
@@ -166,3 +168,16 @@ def test_every_status_of_the_citation_audit(spark):
     assert [(f"{kind}:{ref}", mentions, status) for _, kind, ref, mentions, status in audited] == [
         (marker, 2, status) for marker, status in statuses.items()
     ]
+
+
+def test_a_context_from_reports_holds_every_figure_and_whole_passages(spark, lake):
+    stored = [(CHUNK, "1_0000", vector(1, 1)), (CHUNK, "stray", vector(1)), (INDICATOR, "GVO", vector(1))]
+    vectors = frame(spark, schemas.VECTOR_STORE, [(*each, None, None) for each in stored])
+    chunks = [("1_0000", "1", "Wool", "a long text " * 500), ("1_0000", "2", "Zinc", "a")]
+    searches = frame(spark, schemas.SEARCH_REQUESTS, [(1, "AAA?", 3, None, vector(1)), (2, "?", 3, None, None)])
+    evidence = (frame(spark, "chunk_id string, doc_id string, title string, text string", chunks), facts_of(spark, 2e23, None, 3.0))
+    given = (lake, searches, vectors, *evidence, catalogs_of(spark, ["AAA"], ["GVO"]), Answering(CitingModel()))
+    ((_, chunk_ids, context, _, cited),) = rows(answers.answer_from_reports(*given))
+    assert (chunk_ids, cited) == (["1_0000"], ["IND:GVO:AAA:2002", "IND:GVO:AAA:2000", "DOC:1"])
+    assert "AAA, GVO, 2000: 2e+23" in context and f"[DOC:1] Wool\n{chunks[0][3]}" in context
+    assert rows(lake.side_output("invalid_searches").read(), "query_id", "reason") == [(2, "no_embedding")]

@@ -9,7 +9,7 @@ from econlake import schemas
 from econlake.models.embedders import HashingEmbedder
 from econlake.operators import quality, silver, star
 from econlake.operators.inference import Embedding
-from econlake.plans import warehouse
+from econlake.plans import serving, warehouse
 from econlake.plans.refresh import Refresh, StageFailed
 from econlake.retries import Retry
 from econlake.sources.serving_stores import JdbcStore, with_serving_types
@@ -76,6 +76,18 @@ def test_latest_means_the_greatest_year(spark, catalogs):
     assert rows(star.build(bronze, catalogs, at(1)).latest_values(), "year", "value") == [(2023, None)]
 
 
+def test_a_source_filter_applies_before_the_total_and_the_paging(spark, lake, catalogs):
+    bronze = bronze_of(spark, {}, {"source": " bank", "value": 2.0}, {"source": "bank", "value": None}, {"year": 2021})
+    written = warehouse.build_source_facts(lake, bronze, catalogs)
+    assert rows(written, "source_system", "period_end", "in_star") == [
+        ("api", date(2020, 12, 31), False), ("api", date(2021, 12, 31), True), ("bank", date(2020, 12, 31), True)
+    ]
+    request = {"request_id": 1, "endpoint": "range", "code": "all", "indicator_codes": ["GVO"], "page": 2, "page_size": 1}
+    given = (lake, frame(spark, schemas.SERVING_REQUESTS, [request]), star.build(bronze, catalogs, at(1)))
+    assert rows(serving.ranges_by_source(*given), "total", "year", "source") == [(3, 2020, "bank")]
+    assert rows(serving.ranges_by_source(*given, "api"), "total", "year", "source") == [(2, 2021, "api")]
+
+
 def test_flags_are_read_leniently_but_not_guessed(spark):
     written = {" Yes ": True, "T": True, "0": False, "FALSE": False, "\ttrue": None, "maybe": None, None: None}
     catalog = frame(spark, schemas.COUNTRY_CATALOG, [{"region": text, "is_asean": text} for text in written])
