@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from econlake.functions.text import WORD_CHARACTER, or_default, shortest_decimal, strip, whole_words
 from econlake.operators import lexical
-from econlake.operators.joins import splittable_join
+from econlake.operators.joins import narrowed_to, splittable_join
 from econlake.operators.serving import facts_for, with_calendar_years
 from econlake.operators.star import Catalogs
 from econlake.operators.validation import Checked, validate
@@ -110,7 +110,7 @@ def evidence(matched: DataFrame, facts: DataFrame) -> DataFrame:
         F.posexplode(F.slice("country_codes", 1, breadth)).alias("place", "country_code"),
     )
     position = F.row_number().over(Window.partitionBy("query_id").orderBy("place", "indicator_code", "year"))
-    return facts_for(wanted, facts).select("query_id", position.alias("position"), *EVIDENCE_COLUMNS)
+    return _series_of(wanted, facts).select("query_id", position.alias("position"), *EVIDENCE_COLUMNS)
 
 
 def search_evidence(searches: DataFrame, hits: DataFrame, facts: DataFrame, catalogs: Catalogs) -> DataFrame:
@@ -120,7 +120,7 @@ def search_evidence(searches: DataFrame, hits: DataFrame, facts: DataFrame, cata
     )
     best = hits.where(F.col("rank") <= BREADTH).select("query_id", F.col("rank").alias("hit_rank"), "indicator_code")
     return (
-        facts_for(materialize(named.join(best, "query_id"), "wanted-series"), facts)
+        _series_of(materialize(named.join(best, "query_id"), "wanted-series"), facts)
         .join(catalogs.countries, "country_code")
         .join(catalogs.indicators, "indicator_code")
         .select(
@@ -216,6 +216,10 @@ def _named_countries(questions: DataFrame, countries: DataFrame) -> DataFrame:
     return found.withColumn("covered", covered).where(~F.col("covered")).select("query_id", "country_code")
 
 
+def _series_of(wanted: DataFrame, facts: DataFrame) -> DataFrame:
+    return facts_for(wanted, narrowed_to(facts, wanted, "indicator_code"))
+
+
 def _on_socket() -> Column:
     return F.col("channel") == SOCKET
 

@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake.functions.text import clean_code
 from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import with_position
 from econlake.operators.silver import FIGURE, SERIES
@@ -70,6 +71,13 @@ def listing(requests: DataFrame, catalog: DataFrame, fields: Sequence[str], filt
     )
 
 
+def requested(bronze: DataFrame, requests: DataFrame) -> DataFrame:
+    """The Bronze rows of the series that some request names, so that no others need be deduplicated and shuffled."""
+    asked = requests.select("code", F.explode("indicator_codes").alias("asked")).distinct()
+    is_for_country = F.col("code").isin(clean_code("country_code"), ALL_COUNTRIES)
+    return bronze.join(asked, (clean_code("indicator_code") == F.col("asked")) & is_for_country, "left_semi")
+
+
 def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """The facts of each request's country and indicators, in its `years` or, if it names none, in all."""
     wanted = with_calendar_years(requests).select(
@@ -92,12 +100,8 @@ def with_calendar_years(requests: DataFrame) -> DataFrame:
 
 
 def facts_for(wanted: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join rows that name a series to its facts in their `years`; null means all years.
-
-    Spark moves a semi-join on the series below the deduplication of Bronze, so only the wanted ones are shuffled.
-    """
-    series = list(SERIES)
-    joined = wanted.join(facts.join(wanted.select(series).distinct(), series, "left_semi"), series)
+    """Join rows that name a series to its facts in their `years`; null means all years."""
+    joined = wanted.join(facts, list(SERIES))
     return joined.where(F.isnull("years") | F.array_contains("years", F.col("year"))).drop("years")
 
 
@@ -116,10 +120,8 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
         _skipped().alias("skipped"),
         "page_size",
     )
-    asked_for = wanted.select("code", F.col("indicator_code").alias("asked")).distinct()
-    is_asked_for = (F.col("indicator_code") == F.col("asked")) & F.col("code").isin(F.col("country_code"), ALL_COUNTRIES)
     points = F.sort_array(F.collect_list(F.struct("year", "source", "value")))
-    series = facts.join(asked_for, is_asked_for, "left_semi").groupBy(*SERIES).agg(points.alias("points"))
+    series = facts.groupBy(*SERIES).agg(points.alias("points"))
     offered = series.select(
         *SERIES,
         F.col("points.year").alias("years"),

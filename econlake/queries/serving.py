@@ -1,22 +1,24 @@
 """Answers to the logged calls to the data API, one query per endpoint."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from econlake.operators import browsing
+from econlake.operators import browsing, star
+from econlake.operators.serving import requested
 from econlake.plans import serving
 from econlake.plans.lake import Lake
-from econlake.queries.common import read_countries, read_facts
-from econlake.sources.inputs import read_input
+from econlake.queries.common import read_countries
+from econlake.sources.inputs import read_catalogs, read_input
 
 
 def timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the facts of one country and several indicators, in chosen years or in all."""
-    return serving.timeseries(Lake.scratch(spark), _requests(spark, data_dir), read_facts(spark, data_dir))
+    return serving.timeseries(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "timeseries"))
 
 
 def timeseries_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one page of the facts for a country, or for all, over a range of years."""
-    return serving.ranges(Lake.scratch(spark), _requests(spark, data_dir), read_facts(spark, data_dir))
+    return serving.ranges(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "range"))
 
 
 def lookup_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,9 @@ def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "serving_requests")
+
+
+def _requests_and_facts(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFrame, DataFrame]:
+    requests = _requests(spark, data_dir).where(F.col("endpoint") == endpoint)
+    bronze = requested(read_input(spark, data_dir, "bronze_observations"), requests)
+    return requests, star.current_facts(bronze, read_catalogs(spark, data_dir))

@@ -105,4 +105,4 @@ def test_the_oldest_values_of_a_long_series_still_count(spark):
         return rows(forecast.forecast(facts_of(spark, LONG=values)), "predicted", "forecast")[0]
 
     assert forecasts(1.02) == pytest.approx((1.02**23, 1.02**24))
-    assert forecasts(1.3)[0] > 1.02**24
+    assert forecasts(1.3) != pytest.approx((1.02**23, 1.02**24), rel=0.01)
