@@ -27,16 +27,17 @@ IMPLIED_ENDS |= {"tr": ["td", "th", "tr"]}
 # Parts of class, id and role names that mark what is not the article.
 FURNITURE_HINTS = frozenset(
     """
-    ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog discussion footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
+    ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar topbar
     """.split()
 )
 # Parts that turn a name into a remark on the layout or subject instead, as in "has-sidebar" or "tag-cookies".
-REMARK_HINTS = frozenset("and category has no tag with without".split())
+REMARK_HINTS = frozenset("and category has layout no tag with without".split())
 CONTENT_HINTS = frozenset("article content entry main post story".split())
 
-ARTICLE_BONUS, HINT_BONUS = 25, 10
+ARTICLE_BONUS, HINT_BONUS = 25, 2
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
@@ -76,6 +77,7 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
     def __post_init__(self) -> None:
         self.block = self if self.parent is None or self.tag in BLOCK_TAGS else self.parent.block
@@ -201,6 +203,7 @@ def _settle_furniture(elements: list[_Element]) -> None:
 
 
 def _award_points(blocks: list[_Block], elements: list[_Element]) -> None:
+    """An element's `own_points` end up as those of its best single run of paragraphs, which many remarks never make."""
     for block in blocks:
         owner, length = block.owner, len(block.text)
         owner.chars += length
@@ -209,6 +212,7 @@ def _award_points(blocks: list[_Block], elements: list[_Element]) -> None:
         container = owner.parent.block if owner.tag in PARAGRAPH_TAGS else owner
         if container.tag in LIST_TAGS:
             container = container.parent.block
+        container.own_points += points
         for share in ANCESTOR_SHARES:
             container.points += share * points
             if container.parent is None:
@@ -217,6 +221,7 @@ def _award_points(blocks: list[_Block], elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.own_points = max(element.parent.own_points, element.own_points)
 
 
 def _widened(best: _Element) -> _Element:
@@ -237,7 +242,7 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     if sibling.link_density > 0.25:
         return False
     is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-    scores_well = sibling.points * (1 - sibling.link_density) >= max(10, best.points / 5)
+    scores_well = sibling.own_points * (1 - sibling.link_density) >= max(10, best.points / 5)
     if best.tag in ("article", "main"):
         return is_alike and scores_well
     if is_alike and (best.classes or best.tag == "section"):

@@ -32,6 +32,7 @@ PAGES = {
         f'<article><p>Short.</article><section id="comments">{f"<article><p>{OTHER}</article>" * 20}</section>',
         "Short.",
     ),
+    "comments without hints": (f'<div class="a">{BODY * 3}</div><div>{f"<div><p>{OTHER}</div>" * 5}', "\n".join([ARTICLE] * 3)),
     "sibling parts": (
         f'<div><h2>Head</h2><div class="part">{BODY}{BODY}</div><div><ul>{LINKS}</ul></div><div class="part"><p>End.',
         f"Head\n{ARTICLE}\n{ARTICLE}\nEnd.",
