@@ -56,10 +56,10 @@ class Ftrl:
     The state has two rows: `z`, the adjusted sum of each weight's gradients, and `n`, the sum of their squares.
     """
 
-    alpha: float = 1.0
+    alpha: float = 10.0
     beta: float = 0.1
-    l1: float = 0.01
-    l2: float = 0.01
+    l1: float = 0.05
+    l2: float = 0.001
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far."""
