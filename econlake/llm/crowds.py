@@ -84,30 +84,13 @@ def open_pairs(sets: DataFrame, minhash: MinHash) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.count("*").alias("components"),
     )
-    meetings = materialize(meetings.where("components > 1"), "crowd-meetings")
-    seekers = prefixes.join(broadcast_if_small(meetings), "shingle").where("component != commonest AND reach >= smallest")
-    pairs = seekers.alias("one").join(prefixes.alias("other"), "shingle")
-    pairs = pairs.where("one.component != other.component")
-    pairs = pairs.where("one.n_shingles <= other.reach AND other.n_shingles <= one.reach")
-    pairs = pairs.where("other.component = one.commonest OR one.node < other.node")
-    return pairs.select(F.least("one.node", "other.node").alias("left"), F.greatest("one.node", "other.node").alias("right"))
-
-
-def _spanning_links(block: pa.Table, minhash: MinHash, least_estimate: float) -> pa.Table:
-    """Screen a block by signature, confirm on full sets what is not yet connected, and return a star per component."""
-    nodes, sizes = block["node"].to_numpy(), block["n_shingles"].to_numpy()
-    signatures = minhash.as_matrix(block["signature"].combine_chunks())
-    vocabulary, codes = np.unique(block["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-    sets = np.split(codes, np.cumsum(sizes)[:-1])
-    is_held = np.zeros(len(vocabulary), bool)
-    labels = nodes.copy()
-    for one in range(1, len(nodes)):
-        estimates = minhash.estimates(signatures[:one], signatures[one])
-        is_held[sets[one]] = True
-        for other in np.flatnonzero(estimates >= least_estimate):
-            if labels[other] == labels[one]:
-                continue
-            if minhash.is_linked(np.count_nonzero(is_held[sets[other]]), sizes[one], sizes[other]):
-                labels[labels == labels[one]] = labels[other]
-        is_held[sets[one]] = False
-    return pa.table({"left": labels, "right": nodes}).filter(labels != nodes)
+    meetings = broadcast_if_small(materialize(meetings.where("components > 1"), "crowd-meetings"))
+    seekers = prefixes.join(meetings, "shingle").where("component != commonest AND reach >= smallest")
+    return (
+        seekers.alias("one")
+        .join(prefixes.alias("other"), "shingle")
+        .where("one.component != other.component")
+        .where("one.n_shingles <= other.reach AND other.n_shingles <= one.reach")
+        .where("other.component = one.commonest OR one.node < other.node")
+        .select(F.least("one.node", "other.node").alias("left"), F.greatest("one.node", "other.node").alias("right"))
+    )

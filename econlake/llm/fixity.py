@@ -75,7 +75,8 @@ def differences(left: MerkleTree, right: MerkleTree) -> DataFrame:
         unequal = materialize(unequal, "unequal-nodes")
         if unequal.isEmpty():
             break
-        parents, is_child = unequal.select(F.col("path").alias("parent")), F.slice("path", 1, depth - 1) == F.col("parent")
+        parents = unequal.select(F.col("path").alias("parent"))
+        is_child = F.slice("path", 1, depth - 1) == F.col("parent")
         unequal = _unequal(*(tree.level(depth).join(parents, is_child, "left_semi") for tree in (left, right)))
 
     findings = {
@@ -85,7 +86,8 @@ def differences(left: MerkleTree, right: MerkleTree) -> DataFrame:
     }
     for name in ("left", "right"):
         side = F.col(name)
-        findings[f"{name}_state"] = F.when(side.isNull(), "missing").when(side["is_intact"], "intact").otherwise("corrupt")
+        state = F.when(side.isNull(), "missing").when(side["is_intact"], "intact").otherwise("corrupt")
+        findings[f"{name}_state"] = state
         findings[f"{name}_length"] = side["length"]
         findings[f"{name}_sha256"] = F.lower(F.hex(side["hash"]))
     return unequal.select(*(value.alias(name) for name, value in findings.items()))

@@ -33,7 +33,7 @@ def find_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that `find_groups` keeps, with their own columns only. Of rows tied for a group's first id, one stays."""
+    """The rows that `find_groups` keeps, with their own columns only. Of rows tied for first, one stays."""
     groups = broadcast_if_small(_groups(docs, _sketches(docs, minhash), minhash))
     keyed = pack(docs, digest=digest("text"), doc_id=F.col("doc_id"))
     leading = keyed.join(groups, "digest").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
@@ -59,7 +59,8 @@ def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
 
     marked = nodes.join(linked, "node", "left").join(copied, "digest", "left")
     members = marked.where("component IS NOT NULL OR count IS NOT NULL")
-    members = materialize(members.select("digest", "doc_id", F.coalesce("component", "node").alias("component")), "members")
+    component = F.coalesce("component", "node").alias("component")
+    members = materialize(members.select("digest", "doc_id", component), "members")
     firsts = materialize(members.groupBy("component").agg(F.min("doc_id").alias("first_id")), "first-ids")
     return materialize(members.drop("doc_id").join(firsts, "component"), "groups")
 

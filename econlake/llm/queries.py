@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at 85% Jaccard similarity of three-word shingles, and whether it leads it."""
+    """Each document's group of near copies, at 85% Jaccard similarity of three-word shingles."""
     minhash = MinHash(shingle_words=3, min_percent=85)
     return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), minhash)
 

@@ -46,7 +46,8 @@ HAVING 100 * shared_shingles >= 80 * item_shingles
 BASE_QUALITY_COUNTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format(text="text")} AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: line ~ '(?s).*[^\x20\x09-\x0D].*') AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: line ~ '(?s).*[^\x20\x09-\x0D].*') AS lines
     FROM documents
 ),
 repeated AS (

@@ -78,7 +78,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` as one new Parquet folder per shard, whose files by name are in slot order."""
+    """Write the result of `assign_shards` as one new Parquet folder per shard, in slot order."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -14,7 +14,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econlake.functions.text import or_empty
@@ -57,7 +57,7 @@ class TokenIndex:
                 yield _as_structs(trees)
 
         indexed = pack(docs, tree=F.arrow_udf(build_trees, TREE)(or_empty("text")))
-        return unpack(indexed, "tree", n_tokens=F.col("tree.tokens")[1].cast("long"))
+        return unpack(indexed, "tree", n_tokens=_root_tokens())
 
     def apply_edits(self, indexed: DataFrame) -> DataFrame:
         """Apply each row's `edits`; renew its `text`, `tree` and `n_tokens`, and add `encoded_chars`, the work done.
@@ -88,7 +88,7 @@ class TokenIndex:
 
         edit = F.arrow_udf(edit_texts, f"text string, tree {TREE}, encoded_chars long")
         edited = pack(indexed, edited=edit(or_empty("text"), "tree", "edits")).select("row", "edited.*")
-        return unpack(edited, "text", "tree", "encoded_chars", n_tokens=F.col("tree.tokens")[1].cast("long")).drop("edits")
+        return unpack(edited, "text", "tree", "encoded_chars", n_tokens=_root_tokens()).drop("edits")
 
     def _counter_factory(self, spark: SparkSession) -> Callable[[], TokenCounter]:
         entries = map(bytes.split, Path(self.rank_file).read_bytes().splitlines())
@@ -164,6 +164,10 @@ def _edit(text: str, tree: _Tree, edit: dict, segment_chars: int, count: TokenCo
     return text[:region_start] + region + text[region_end:], len(region)
 
 
+def _root_tokens() -> Column:
+    return F.col("tree.tokens")[1].cast("long")
+
+
 def _as_structs(trees: list[_Tree]) -> pa.Array:
     sums = pa.list_(pa.int32())
     return pa.array([(tree.chars, tree.tokens) for tree in trees], pa.struct({"chars": sums, "tokens": sums}))

@@ -62,7 +62,8 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime, file_byt
                 offset += len(member)
 
     sources = pages.select("url", F.col("html").cast("binary"))
-    write_files(sources.mapInArrow(lambda batches: _batched(pieces(batches), _PIECE), from_arrow_schema(_PIECE)), folder)
+    members = sources.mapInArrow(lambda batches: _batched(pieces(batches), _PIECE), from_arrow_schema(_PIECE))
+    write_files(members, folder)
 
 
 def read_archive(spark: SparkSession, folder: str, with_blocks: bool = True) -> DataFrame:

@@ -32,7 +32,8 @@ def test_cleaned_pages_equal_brute_force(spark):
 def test_a_line_at_the_limit_or_on_another_site_stays(spark):
     texts = ["over\nat"] * 3 + ["over\nonce\nonce\nonce\nonce"] + [None] * 6
     given = [(n, "http://a.example", text) for n, text in enumerate(texts)] + [(10, "http://b.example", "over")]
-    cleaned = rows(boilerplate.drop_boilerplate(frame(spark, PAGES, given), max_share=0.3), "page_id", "text", "n_lines")
+    pages = frame(spark, PAGES, given)
+    cleaned = rows(boilerplate.drop_boilerplate(pages, max_share=0.3), "page_id", "text", "n_lines")
     assert [row[1:] for row in cleaned] == [*[("at", 2)] * 3, (texts[3][5:], 5), *[(None, 0)] * 6, ("over", 1)]
 
 

@@ -23,7 +23,8 @@ PAGES = {
     ),
     "class names": (
         f'<div id="siteHeader">{OTHER}</div><div class="page has-sidebar"><div class="post tag-cookies">{BODY}'
-        f'<div class="ad-slot">{OTHER}</div></div><div class="sidebar"><p>{OTHER}</div></div><p class="cookie_notice">{OTHER}',
+        f'<div class="ad-slot">{OTHER}</div></div><div class="sidebar"><p>{OTHER}</div></div>'
+        f'<p class="cookie_notice">{OTHER}',
         ARTICLE,
     ),
     "no hints at all": (f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>All rights reserved.</div>", ARTICLE),
@@ -32,7 +33,10 @@ PAGES = {
         f'<article><p>Short.</article><section id="comments">{f"<article><p>{OTHER}</article>" * 20}</section>',
         "Short.",
     ),
-    "comments without hints": (f'<div class="a">{BODY * 3}</div><div>{f"<div><p>{OTHER}</div>" * 5}', "\n".join([ARTICLE] * 3)),
+    "comments without hints": (
+        f'<div class="a">{BODY * 3}</div><div>{f"<div><p>{OTHER}</div>" * 5}',
+        "\n".join([ARTICLE] * 3),
+    ),
     "sibling parts": (
         f'<div><h2>Head</h2><div class="part">{BODY}{BODY}</div><div><ul>{LINKS}</ul></div><div class="part"><p>End.',
         f"Head\n{ARTICLE}\n{ARTICLE}\nEnd.",

@@ -129,7 +129,8 @@ def test_open_pairs_hold_every_link_between_components(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
-    links = [(n, n + 1) for n in range(300)] + [(1_000, n) for n in range(1_001, 3_000)] + [(-1, -2), (-2, -1), (-5, -5)]
+    links = [(n, n + 1) for n in range(300)] + [(1_000, n) for n in range(1_001, 3_000)]
+    links += [(-1, -2), (-2, -1), (-5, -5)]
     labels = dict(rows(connected_components(frame(spark, "left long, right long", links))))
     first = first_ids(labels, links)
     assert set(labels) == {node for link in links for node in link} - {-5}

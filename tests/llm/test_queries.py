@@ -102,7 +102,8 @@ def test_main_texts_are_the_articles(outcomes):
 def test_boilerplate_is_a_small_part_of_every_site(outcomes):
     cleaned = outcomes[queries.pages_without_boilerplate][0]
     assert rows(cleaned, "page_id", "url") == given("pages", "page_id", "url")
-    assert all(text.count("\n") + 1 == lines - dropped for text, lines, dropped in rows(cleaned, "text", "n_lines", "n_dropped"))
+    for text, lines, dropped in rows(cleaned, "text", "n_lines", "n_dropped"):
+        assert text.count("\n") + 1 == lines - dropped
     assert 0 < sum(cleaned["n_dropped"].to_pylist()) < sum(cleaned["n_lines"].to_pylist()) / 5
 
 

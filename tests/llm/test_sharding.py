@@ -46,7 +46,8 @@ def test_cuts_go_around_small_groups_and_through_a_hot_one(spark, many_slices):
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashes(frame(spark, DOCUMENTS, [(1, "a"), (1, "a"), (None, "b"), (1, "c")]), "size", "shard", "first")
     sharded = sharding.assign_shards(docs, 2).toArrow()
-    assert rows(sharded, "shard", "slot", "doc_id", "size") == [(0, 0, None, 2), (0, 1, 1, 2), (1, 0, 1, 2), (1, 1, 1, 2)]
+    assert rows(sharded, "shard", "slot", "doc_id") == [(0, 0, None), (0, 1, 1), (1, 0, 1), (1, 1, 1)]
+    assert rows(sharded, "size") == [(2,)] * 4
     assert_clashes_survive(sharded)
     assert rows(sharding.assign_shards(docs.limit(0), 2, group=F.col("text"))) == []
     with pytest.raises(ValueError):
@@ -60,4 +61,5 @@ def test_written_shards_keep_the_order_in_which_the_rows_were_stored(spark, many
     stored = spark.read.parquet(str(tmp_path / "ordered"))
     sharding.write_shards(sharding.assign_shards(stored, 3, sharding.stored_order(stored)), str(tmp_path / "shards"))
     parts = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
-    assert [doc_id for part in parts for doc_id in pq.read_table(part)["doc_id"].to_pylist()] == list(range(299, -1, -1))
+    written = [doc_id for part in parts for doc_id in pq.read_table(part)["doc_id"].to_pylist()]
+    assert written == list(range(299, -1, -1))

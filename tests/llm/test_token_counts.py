@@ -56,7 +56,8 @@ def test_counts_equal_encoding_the_whole_text_again(spark, rank_file, tmp_path,
 
 
 def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(spark, rank_file):
-    index, given = TokenIndex(rank_file), (0, " ".join(prose(150_000)), [(500_000, 3, "new"), (0, 0, "a"), (10**7, 0, "s")])
+    index = TokenIndex(rank_file)
+    given = (0, " ".join(prose(150_000)), [(500_000, 3, "new"), (0, 0, "a"), (10**7, 0, "s")])
     edited = index.apply_edits(index.build(frame(spark, EDITED, [given]))).toArrow()
     assert rows(edited, "doc_id", "text", "n_tokens") == [recounted(*given)]
     assert edited["encoded_chars"][0].as_py() < 6 * index.segment_chars
