@@ -79,7 +79,7 @@ class Invocation:
         return stored
 
     def adopt(self, name: str, table: Table) -> None:
-        """Copy an input into the lake's table for it, if that has never been written, ahead of a job that adds to it."""
+        """Ahead of a job that adds to a lake table, start that table from the input if it was never written."""
         if self.lake.read_input(name) is None:
             table.replace(self.table(name))
 

@@ -79,8 +79,8 @@ def merge_fetch(run: Invocation) -> None:
 def refresh_facts(run: Invocation) -> None:
     """Carry saved series responses through to the serving store, writing only the facts that change."""
     run.adopt("bronze_observations", run.lake.observations)
-    changes = increments.refresh_served_facts(run.lake, run.store(), run.saved_pages(), run.catalogs(), run.series_scope())
-    _show(changes.groupBy("action").count())
+    given = (run.store(), run.saved_pages(), run.catalogs(), run.series_scope())
+    _show(increments.refresh_served_facts(run.lake, *given).groupBy("action").count())
 
 
 def build_source_facts(run: Invocation) -> None:

@@ -16,7 +16,11 @@ FILTERS = ("category", "source_system", "frequency")
 
 
 def one_page(
-    indicators: DataFrame, text: str | None = None, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE, **filters: str | None
+    indicators: DataFrame,
+    text: str | None = None,
+    page: int = 1,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    **filters: str | None,
 ) -> tuple[DataFrame, int]:
     """One page, by code, of the indicators that contain `text` and equal the given FILTERS, and their total.
 

@@ -59,7 +59,8 @@ def all_matches(patterns: DataFrame, indicators: DataFrame) -> DataFrame:
 def containing(indicators: DataFrame, text: str) -> DataFrame:
     """The indicators that match a single text, for which a plain scan is the cheapest way."""
     asked = _lower_case(indicators).withColumn("pattern", F.lower(F.lit(text)))
-    return indicators.join(_occurring(asked.withColumn("regex", _wildcard_regex("pattern"))), "indicator_code", "left_semi")
+    matches = _occurring(asked.withColumn("regex", _wildcard_regex("pattern")))
+    return indicators.join(matches, "indicator_code", "left_semi")
 
 
 def rank_by_terms(searches: DataFrame, items: DataFrame, max_hits: int) -> DataFrame:

@@ -45,7 +45,8 @@ def place(centres: DataFrame, vectors: DataFrame) -> VectorIndex:
     """
     usable, occupied = _prepare(vectors.where(is_usable("embedding"))), centres.where("members > 0")
     newcomers = usable.join(occupied, "ref_type", "left_anti").withColumn("cell", F.lit(0))
-    all_centres = Centres(materialize(occupied.unionByName(mean_directions(newcomers, ["ref_type", "cell"])), "centres"))
+    added = mean_directions(newcomers, ["ref_type", "cell"])
+    all_centres = Centres(materialize(occupied.unionByName(added), "centres"))
     placed = all_centres.with_similarity(all_centres.assign(usable)).drop("direction")
     unusable = vectors.where(~is_usable("embedding")).select("ref_type", "ref_id")
     return VectorIndex(all_centres.frame, placed.unionByName(unusable, allowMissingColumns=True))

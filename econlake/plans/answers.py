@@ -23,8 +23,9 @@ def answer_questions(
     Unanswerable questions join `invalid_questions`, each once. Those that the model failed on join
     `failed_questions`, and are tried again the next time they are given.
     """
-    asked = questions.distinct_questions(chat_log.select("query_id", "asked_at", "channel", "question", "max_indicators"))
-    valid, invalid = questions.check_questions(materialize(_not_in(lake.answers, asked), "open-questions"))
+    asked = chat_log.select("query_id", "asked_at", "channel", "question", "max_indicators")
+    unanswered = questions.distinct_questions(_not_in(lake.answers, asked))
+    valid, invalid = questions.check_questions(materialize(unanswered, "open-questions"))
     set_aside = lake.side_output("invalid_questions")
     matched, _ = run_together(
         lake.spark, lambda: questions.match(valid, indicators), lambda: set_aside.append(_not_in(set_aside, invalid))

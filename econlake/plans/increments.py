@@ -49,8 +49,8 @@ def refresh_served_facts(
     served = warehouse.served_star(lake.spark, store)
     if store.read(LATEST_TABLE) is None:
         warehouse.export_latest_values(lake.spark, store)
-    touched = served._replace(fact_economic_indicators=served.fact_economic_indicators.join(due, series_key, "left_semi"))
-    latest = with_serving_types(touched.latest_values())
+    touched = served.fact_economic_indicators.join(due, series_key, "left_semi")
+    latest = with_serving_types(served._replace(fact_economic_indicators=touched).latest_values())
     moved = materialize(_changes(latest, store.read(LATEST_TABLE), series_key, ["year", "value", "source"]), "moved")
     if not moved.isEmpty():
         store.upsert(LATEST_TABLE, moved.select(latest.columns))
@@ -98,7 +98,8 @@ def refresh_report_corpus(
     plan = materialize(compared.select(*KEY, action.alias("action"), "model_input"), "corpus-changes")
 
     needs_vector, gone = F.col("action").isin("added", "replaced"), plan.where(F.col("action") == "removed")
-    embedded = vectors.embed_items(lake, plan.where(needs_vector), embedding).select(*KEY, F.lit(True).alias("embedded"))
+    embedded = vectors.embed_items(lake, plan.where(needs_vector), embedding)
+    embedded = embedded.select(*KEY, F.lit(True).alias("embedded"))
     if not gone.isEmpty():
         lake.vectors.replace(lake.vectors.read().join(gone, KEY, "left_anti"))
     outcome = F.when(needs_vector & F.isnull("embedded"), "failed").otherwise(F.col("action"))

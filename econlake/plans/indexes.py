@@ -81,7 +81,8 @@ class StoredIndex:
         index, probes = self._read(current.build, current.state, ref_type), probes or _tuned(current, ref_type)
         own = index.members.join(asked.toDF("ref_id"), "ref_id", "left_semi")
         found = vector_index.nearest_others(index, ref_type, own, k, probes)
-        return asked.join(found.toDF("item_id", "rank", "similar_id", "similarity"), "item_id", "left").fillna({"rank": 0})
+        renamed = found.toDF("item_id", "rank", "similar_id", "similarity")
+        return asked.join(renamed, "item_id", "left").fillna({"rank": 0})
 
     def _publish(self, build: str, state: str, tune_for: Sequence[str]) -> VectorIndex:
         stored = self._read(build, state)

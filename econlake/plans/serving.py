@@ -91,7 +91,7 @@ def prepare_searches(lake: Lake, searches: DataFrame, embedding: Embedding | Non
 def similar_items(
     lake: Lake, item_vectors: DataFrame, item_type: str, items: DataFrame, k: int = search.SIMILAR_ITEMS
 ) -> DataFrame:
-    """The `k` items most similar to each `item_id`. The first call stores an index of `item_vectors` for all later ones."""
+    """The `k` items most similar to each `item_id`. Only the first call indexes the `item_vectors`."""
     index = StoredIndex(lake, ITEM_INDEX)
     if not index.exists():
         index.build(item_vectors, tune_for=search.ITEM_TYPES)

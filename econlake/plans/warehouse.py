@@ -144,7 +144,9 @@ def stored_silver(lake: Lake) -> DataFrame:
     return lake.silver.read()
 
 
-def land_batch(lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope: SeriesScope, label: str | None) -> DataFrame:
+def land_batch(
+    lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope: SeriesScope, label: str | None
+) -> DataFrame:
     """Append responses to Bronze, upsert them into stored Silver, and return the Silver rows of the batch alone."""
     landed = ingest_indicators(lake, saved_pages, catalogs, scope, append=True, label=label)
     batch = materialize(silver.observations(landed), "silver-batch")

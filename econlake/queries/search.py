@@ -82,7 +82,7 @@ def approx_search_recall(spark: SparkSession, data_dir: str, probes: int | None
 
 
 def maintain_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the stored vectors, apply the waiting writes to table and index, and search each type; mark `fresh` hits."""
+    """Index the stored vectors, apply the waiting writes to table and index, and search each type of vector."""
     lake, searches = lake_with_vectors(spark, data_dir), _searches(spark, data_dir)
     index = StoredIndex(lake, "vectors")
     index.build(_store(spark, data_dir).where(is_usable("embedding")))
@@ -97,8 +97,8 @@ def maintain_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_similar_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Nearly the most similar items for each indicator that was looked up and each report that was cited."""
-    chunks = read_input(spark, data_dir, "bronze_chunks")
-    lake, vectors = Lake.scratch(spark), search.item_vectors(_store(spark, data_dir), _indicators(spark, data_dir), chunks)
+    lake, chunks = Lake.scratch(spark), read_input(spark, data_dir, "bronze_chunks")
+    vectors = search.item_vectors(_store(spark, data_dir), _indicators(spark, data_dir), chunks)
     looked_up = read_input(spark, data_dir, "serving_requests").where(F.col("endpoint") == "indicator").select("code")
     cited = citations.cited_reports(read_input(spark, data_dir, "chat_log"))
     of_indicators = similar_items(lake, vectors, "indicator", looked_up.toDF("item_id"), k)

@@ -73,9 +73,11 @@ WITH listed AS (
          unnest(list_distinct([item.source_system, ''])) AS b(value),
          unnest(list_distinct([item.frequency, ''])) AS c(value)
 )
-SELECT query_id, category, source_system, frequency, page, total, list(indicator_code ORDER BY indicator_code) AS indicator_codes
+SELECT query_id, category, source_system, frequency, page, total,
+       list(indicator_code ORDER BY indicator_code) AS indicator_codes
 FROM (
-    SELECT *, count(*) OVER setting AS total, ((row_number() OVER (setting ORDER BY indicator_code) + 19) // 20)::INT AS page
+    SELECT *, count(*) OVER setting AS total,
+           ((row_number() OVER (setting ORDER BY indicator_code) + 19) // 20)::INT AS page
     FROM listed WINDOW setting AS (PARTITION BY query_id, category, source_system, frequency)
 )
 GROUP BY ALL

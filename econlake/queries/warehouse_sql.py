@@ -117,7 +117,8 @@ LEFT JOIN ({SILVER}) AS former
 """
 
 CHANGED_FACTS = f"""
-SELECT country_code, indicator_code, year, CASE WHEN former.ingested_at IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+SELECT country_code, indicator_code, year,
+       CASE WHEN former.ingested_at IS NULL THEN 'inserted' ELSE 'updated' END AS action,
        former.value AS old_value, former.source AS old_source, rebuilt.value, rebuilt.source, is_latest
 FROM (
     SELECT *, year = max(year) OVER (PARTITION BY country_code, indicator_code) AS is_latest
@@ -128,9 +129,11 @@ WHERE action = 'inserted' OR rebuilt.value IS DISTINCT FROM former.value OR rebu
 """
 
 SOURCE_FACTS = f"""
-SELECT {_KEYS}, own.source AS source_system, make_date(year, 1, 1) AS period_start, make_date(year, 12, 31) AS period_end,
+SELECT {_KEYS}, own.source AS source_system,
+       make_date(year, 1, 1) AS period_start, make_date(year, 12, 31) AS period_end,
        own.value, own.ingested_at, own.source = fact.source AS in_star
 FROM (FROM ({CLEANED}) WHERE {CATALOGUED}) AS own JOIN ({FACTS}) AS fact USING (country_code, indicator_code, year)
 QUALIFY row_number() OVER (
-    PARTITION BY country_code, indicator_code, year, own.source ORDER BY own.ingested_at DESC, own.value DESC NULLS LAST) = 1
+    PARTITION BY country_code, indicator_code, year, own.source
+    ORDER BY own.ingested_at DESC, own.value DESC NULLS LAST) = 1
 """

@@ -5,14 +5,16 @@ from econlake.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Thousands of tiny jobs never repay the JVM's optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_JVM}",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home),

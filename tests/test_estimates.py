@@ -10,7 +10,16 @@ import pyarrow.compute as pc
 import pytest
 
 from econlake.operators.vector_table import CHUNK, INDICATOR
-from econlake.queries import analytics, audits, audits_sql, embeddings, embeddings_sql, questions_sql, search, search_sql
+from econlake.queries import (
+    analytics,
+    audits,
+    audits_sql,
+    embeddings,
+    embeddings_sql,
+    questions_sql,
+    search,
+    search_sql,
+)
 from econlake.queries.common_sql import USABLE
 from tests.support import assert_same_rows, at, data_dir, good_share, rows, sql_result, unit_vectors, write_inputs
 
@@ -104,7 +113,8 @@ def test_a_maintained_index_finds_the_fresh_vectors(spark, folder):
     asked = sql_result(folder, f"FROM ({search_sql.VALID_SEARCHES}) WHERE {USABLE}")
     queries, wanted = unit_vectors(asked, "query_id", "embedding"), dict(rows(asked, "query_id", "max_hits"))
     for ref_type in (INDICATOR, CHUNK):
-        final = sql_result(folder, f"FROM ({embeddings_sql.UPSERTED_VECTORS}) WHERE ref_type = '{ref_type}' AND {USABLE}")
+        final = sql_result(folder, f"FROM ({embeddings_sql.UPSERTED_VECTORS}) WHERE {USABLE}")
+        final = final.filter(pc.field("ref_type") == ref_type)
         corpus, actions = unit_vectors(final, "ref_id", "embedding"), dict(rows(final, "ref_id", "action"))
         own = found.filter(pc.field("ref_type") == ref_type)
         assert good_share(own.select(["query_id", "rank", "ref_id", "similarity"]), queries, wanted, corpus) >= 0.9
@@ -128,7 +138,8 @@ def test_items_that_were_asked_about_get_their_neighbours(spark, folder):
         corpus = unit_vectors(sql_result(folder, candidates), "ref_id", "vector")
         asked = {item for (item,) in rows(sql_result(folder, items))}
         own = found.filter(pc.field("item_type") == item_type).drop_columns("item_type")
-        assert rows(own.filter(pc.field("rank") == 0)) == [(item, 0, None, None) for item in sorted(asked - set(corpus))]
+        unknown = [(item, 0, None, None) for item in sorted(asked - set(corpus))]
+        assert rows(own.filter(pc.field("rank") == 0)) == unknown
         known, ranked = {item: corpus[item] for item in asked & set(corpus)}, own.filter(pc.field("rank") > 0)
         assert good_share(ranked, known, dict.fromkeys(known, 20), corpus, exclude_self=True) >= 0.9
 

@@ -69,8 +69,8 @@ def test_facts_are_filtered_at_the_scan_and_deduplicated_before_the_shuffle(spar
 def test_bronze_is_reduced_to_the_wanted_series_before_its_deduplication(spark, query):
     folder = data_dir("sf0.1")
     assert sql_result(folder, "SELECT DISTINCT unnest(indicator_codes) FROM serving_requests").num_rows > 1_000
-    below_the_shuffle = r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial\n(.*(Sort|Project) .*\n)*.*Join.*LeftSemi"
-    assert re.search(below_the_shuffle, physical_plan(query(spark, folder)))
+    shuffle = r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial\n"
+    assert re.search(shuffle + r"(.*(Sort|Project) .*\n)*.*Join.*LeftSemi", physical_plan(query(spark, folder)))
 
 
 def test_a_few_wanted_indicators_are_pushed_into_the_stored_facts(spark, lake):

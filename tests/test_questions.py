@@ -175,7 +175,8 @@ def test_a_context_from_reports_holds_every_figure_and_whole_passages(spark, lak
     vectors = frame(spark, schemas.VECTOR_STORE, [(*each, None, None) for each in stored])
     chunks = [("1_0000", "1", "Wool", "a long text " * 500), ("1_0000", "2", "Zinc", "a")]
     searches = frame(spark, schemas.SEARCH_REQUESTS, [(1, "AAA?", 3, None, vector(1)), (2, "?", 3, None, None)])
-    evidence = (frame(spark, "chunk_id string, doc_id string, title string, text string", chunks), facts_of(spark, 2e23, None, 3.0))
+    passages = frame(spark, "chunk_id string, doc_id string, title string, text string", chunks)
+    evidence = (passages, facts_of(spark, 2e23, None, 3.0))
     given = (lake, searches, vectors, *evidence, catalogs_of(spark, ["AAA"], ["GVO"]), Answering(CitingModel()))
     ((_, chunk_ids, context, _, cited),) = rows(answers.answer_from_reports(*given))
     assert (chunk_ids, cited) == (["1_0000"], ["IND:GVO:AAA:2002", "IND:GVO:AAA:2000", "DOC:1"])

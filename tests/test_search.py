@@ -87,7 +87,8 @@ def test_the_pairs_of_broad_patterns_grow_with_the_patterns_and_not_with_the_cat
         catalog = [{"indicator_code": f"I{n}", "indicator_name": name} for n, name in enumerate(names)]
         asked = frame(spark, "pattern string", [(pattern,) for pattern in chance.sample(broad, 50 * scale)])
         pairs.append(0)
-        assert lexical.match_patterns(asked, frame(spark, schemas.INDICATOR_CATALOG, catalog), 20).count() == 1_000 * scale
+        found = lexical.match_patterns(asked, frame(spark, schemas.INDICATOR_CATALOG, catalog), 20)
+        assert found.count() == 1_000 * scale
     assert pairs[1] <= 10 * pairs[0]
 
 

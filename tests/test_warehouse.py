@@ -82,7 +82,8 @@ def test_a_source_filter_applies_before_the_total_and_the_paging(spark, lake, ca
     assert rows(written, "source_system", "period_end", "in_star") == [
         ("api", date(2020, 12, 31), False), ("api", date(2021, 12, 31), True), ("bank", date(2020, 12, 31), True)
     ]
-    request = {"request_id": 1, "endpoint": "range", "code": "all", "indicator_codes": ["GVO"], "page": 2, "page_size": 1}
+    request = {"request_id": 1, "endpoint": "range", "code": "all", "indicator_codes": ["GVO"]}
+    request |= {"page": 2, "page_size": 1}
     given = (lake, frame(spark, schemas.SERVING_REQUESTS, [request]), star.build(bronze, catalogs, at(1)))
     assert rows(serving.ranges_by_source(*given), "total", "year", "source") == [(3, 2020, "bank")]
     assert rows(serving.ranges_by_source(*given, "api"), "total", "year", "source") == [(2, 2021, "api")]

@@ -46,7 +46,12 @@ def folder(tmp_path_factory):
             *[(None, "No id", None, None, None, None, None, None, None, "en", at(1))] * 2,
         ),
         bronze_chunks=table(
-            schemas.CHUNKS, ("1_0000", "1", 0, 1, "b"), ("1_0000", "1", 0, 1, "a"), ("x",), ("", "9"), ("", "9"), (None,)
+            schemas.CHUNKS,
+            ("1_0000", "1", 0, 1, "b"),
+            ("1_0000", "1", 0, 1, "a"),
+            ("x",),
+            *[("", "9")] * 2,
+            (None,),
         ),
         vector_store=table(schemas.VECTOR_STORE, (INDICATOR, "HPL", vector(1)), (INDICATOR, "GVO", vector(2))),
         search_requests=table(
@@ -84,7 +89,8 @@ EXPECTED = {
     ),
     audits.check_value_ranges: (
         ["country_code", "year", "rule", "value"],
-        [("AAA", 2026, "future_year", 100.5), ("AAA", 2026, "percent_range", 100.5), ("BBB", 2020, "negative_count", -2)],
+        [("AAA", 2026, "future_year", 100.5), ("AAA", 2026, "percent_range", 100.5)]
+        + [("BBB", 2020, "negative_count", -2)],
     ),
     audits.reconcile_layers: (
         [],
