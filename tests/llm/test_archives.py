@@ -1,7 +1,6 @@
 """Web archives and their audit. All addresses, and all damage, are made up for the tests."""
 
 import gzip
-import random
 import shutil
 from datetime import datetime, timezone
 from pathlib import Path
