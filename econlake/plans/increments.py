@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.operators import quality, star, vector_table
+from econlake.operators import quality, silver, star, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Embedding
 from econlake.operators.silver import FIGURE
-from econlake.operators.star import Catalogs
+from econlake.operators.star import Catalogs, Star
 from econlake.operators.vector_table import CHUNK, KEY
 from econlake.plans import ingestion, vectors, warehouse
 from econlake.plans.ingestion import SeriesScope
@@ -20,6 +20,8 @@ from econlake.schemas import FACT_TABLE, LATEST_TABLE, SERVED_KEYS
 from econlake.session import materialize
 from econlake.sources.serving_stores import ServingStore, with_serving_types
 
+_FACT_KEY, _SERIES_KEY = list(SERVED_KEYS[FACT_TABLE]), list(SERVED_KEYS[LATEST_TABLE])
+
 
 def refresh_served_facts(
     lake: Lake, store: ServingStore, saved_pages: DataFrame, catalogs: Catalogs, scope: SeriesScope = SeriesScope()
@@ -30,35 +32,15 @@ def refresh_served_facts(
     before anything is published. Each step compares what is served with what should be, so running
     the same batch again completes a stopped run, and changes nothing after a finished one.
     """
-    fact_key, series_key = list(SERVED_KEYS[FACT_TABLE]), list(SERVED_KEYS[LATEST_TABLE])
-    warehouse.stored_silver(lake)
-    batch = warehouse.land_batch(lake, saved_pages, catalogs, scope, _fingerprint(saved_pages, catalogs, scope))
-    merged = lake.silver.read().join(batch, list(FIGURE), "left_semi")
-    due = star.from_silver(merged, catalogs, datetime.now(timezone.utc)).fact_economic_indicators
-    due = materialize(due, "fetched-facts")
-
+    due = _merged_facts(lake, saved_pages, catalogs, scope)
+    changes = _publish_facts(lake, store, due)
     served = warehouse.served_star(lake.spark, store)
-    changes = materialize(_changes(due, served.fact_economic_indicators, fact_key, ["value", "source"]), "fact-changes")
-    changed = changes.select(schemas.FACTS.names)
-    upserted = served.fact_economic_indicators.join(changed, fact_key, "left_anti").unionByName(changed)
-    warehouse.require_passed(lake, "fact_report", quality.fact_report(FACT_TABLE, upserted, served))
-    if not changed.isEmpty():
-        lake.gold[FACT_TABLE].append(changed)
-        store.upsert(FACT_TABLE, with_serving_types(changed))
+    _publish_latest_values(store, served, due)
 
-    served = warehouse.served_star(lake.spark, store)
-    if store.read(LATEST_TABLE) is None:
-        warehouse.export_latest_values(lake.spark, store)
-    touched = served.fact_economic_indicators.join(due, series_key, "left_semi")
-    latest = with_serving_types(served._replace(fact_economic_indicators=touched).latest_values())
-    moved = materialize(_changes(latest, store.read(LATEST_TABLE), series_key, ["year", "value", "source"]), "moved")
-    if not moved.isEmpty():
-        store.upsert(LATEST_TABLE, moved.select(latest.columns))
-
-    is_latest = store.read(LATEST_TABLE).select(*fact_key, F.lit(True).alias("is_latest"))
+    is_latest = store.read(LATEST_TABLE).select(*_FACT_KEY, F.lit(True).alias("is_latest"))
     return (
-        served.resolved(changes.select(*fact_key, "old").join(served.fact_economic_indicators, fact_key))
-        .join(is_latest, fact_key, "left")
+        served.resolved(changes.select(*_FACT_KEY, "old").join(served.fact_economic_indicators, _FACT_KEY))
+        .join(is_latest, _FACT_KEY, "left")
         .select(
             *FIGURE,
             F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action"),
@@ -106,6 +88,41 @@ def refresh_report_corpus(
     return plan.join(embedded, KEY, "left").withColumn("action", outcome).drop("embedded")
 
 
+def _merged_facts(lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope: SeriesScope) -> DataFrame:
+    """Append the batch to Bronze, once, and model its figures from all that Bronze holds of them."""
+    label = _fingerprint(saved_pages, catalogs, scope)
+    batch = silver.clean(ingestion.ingest_indicators(lake, saved_pages, catalogs, scope, append=True, label=label))
+    if lake.silver.exists():
+        lake.silver.append(silver.newest_per_figure(batch), label)
+    bronze = lake.read_input("bronze_observations")
+    versions = batch if bronze is None else silver.clean(bronze).join(batch, list(FIGURE), "left_semi")
+    return materialize(star.build(versions, catalogs, datetime.now(timezone.utc)).fact_economic_indicators, "due-facts")
+
+
+def _publish_facts(lake: Lake, store: ServingStore, due: DataFrame) -> DataFrame:
+    served = warehouse.served_star(lake.spark, store)
+    facts = served.fact_economic_indicators
+    changes = materialize(_changes(due, facts, _FACT_KEY, ["value", "source"]), "fact-changes")
+    changed = changes.select(schemas.FACTS.names)
+    upserted = facts.join(changed, _FACT_KEY, "left_anti").unionByName(changed)
+    warehouse.require_passed(lake, "fact_report", quality.fact_report(FACT_TABLE, upserted, served))
+    if not changed.isEmpty():
+        lake.gold[FACT_TABLE].append(changed)
+        store.upsert(FACT_TABLE, with_serving_types(changed))
+    return changes
+
+
+def _publish_latest_values(store: ServingStore, served: Star, due: DataFrame) -> None:
+    if store.read(LATEST_TABLE) is None:
+        warehouse.export_latest_values(due.sparkSession, store)
+        return
+    touched = served.fact_economic_indicators.join(due, _SERIES_KEY, "left_semi")
+    latest = with_serving_types(served._replace(fact_economic_indicators=touched).latest_values())
+    moved = materialize(_changes(latest, store.read(LATEST_TABLE), _SERIES_KEY, ["year", "value", "source"]), "moved")
+    if not moved.isEmpty():
+        store.upsert(LATEST_TABLE, moved.select(latest.columns))
+
+
 def _changes(due: DataFrame, served: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
     """The due rows that are not served, or differ in the compared columns, whose served values are added as `old`."""
     joined = due.join(served.select(*key, F.struct(*compared).alias("old")), key, "left")

@@ -42,6 +42,7 @@ class Lake:
         self.silver = self.table(
             "silver/observations", schemas.OBSERVATIONS, key=silver.FIGURE, merge=silver.newest_per_figure
         )
+        self.built_silver = self.table("silver/as_last_built", schemas.OBSERVATIONS)
 
         self.gold = {name: self.table(f"gold/{name}", schema) for name, schema in schemas.DIMENSIONS.items()}
         by_series, fact_key = (schemas.SERVED_KEYS[name] for name in (schemas.LATEST_TABLE, schemas.FACT_TABLE))

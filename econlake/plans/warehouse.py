@@ -49,8 +49,9 @@ def build_gold(lake: Lake, bronze: DataFrame, catalogs: Catalogs) -> Star:
 
 def build_layers(lake: Lake, bronze: DataFrame, catalogs: Catalogs) -> Star:
     """Like `build_gold`, for a job that reads Silver again: Silver is stored first, and the view lies over that."""
-    lake.silver.replace(silver.observations(bronze))
-    return _replace_gold(lake, star.from_silver(_as_view(lake.silver.read()), catalogs, datetime.now(timezone.utc)))
+    lake.built_silver.replace(silver.observations(bronze))
+    silver_rows = _as_view(lake.built_silver.read())
+    return _replace_gold(lake, star.from_silver(silver_rows, catalogs, datetime.now(timezone.utc)))
 
 
 def check_quality(lake: Lake, silver_rows: DataFrame) -> Verdict:
@@ -111,7 +112,7 @@ def export_latest_values(spark: SparkSession, store: ServingStore) -> None:
 def publish(lake: Lake, store: ServingStore, bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Build Gold and export it only if every data test passes; report what was built and what is served."""
     built = build_layers(lake, bronze, catalogs)
-    verdict = check_quality(lake, lake.silver.read())
+    verdict = check_quality(lake, lake.built_silver.read())
     if verdict.passed:
         export_gold(lake, store)
     outcome = {"failed_checks": F.lit(verdict.failed_checks), "published": F.lit(verdict.passed)}
@@ -130,28 +131,16 @@ def merge_fetch(
 ) -> DataFrame:
     """Append new responses to Bronze and upsert them into stored Silver; return Silver with what changed.
 
-    Only the batch is written. Merging it again changes nothing, and with the same `label` writes nothing.
+    A lake without stored Silver first gets it from all its Bronze. After that only the batch is
+    written. Merging it again changes nothing, and with the same `label` writes nothing.
     """
-    before = stored_silver(lake)
-    batch = land_batch(lake, saved_pages, catalogs, scope, label)
-    return silver.changes(before, lake.silver.read(), batch)
-
-
-def stored_silver(lake: Lake) -> DataFrame:
-    """The lake's Silver table, which is first built from all of the lake's Bronze if there is none."""
     if not lake.silver.exists() and (bronze := lake.read_input("bronze_observations")) is not None:
         lake.silver.replace(silver.observations(bronze))
-    return lake.silver.read()
-
-
-def land_batch(
-    lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope: SeriesScope, label: str | None
-) -> DataFrame:
-    """Append responses to Bronze, upsert them into stored Silver, and return the Silver rows of the batch alone."""
+    before = lake.silver.read()
     landed = ingest_indicators(lake, saved_pages, catalogs, scope, append=True, label=label)
     batch = materialize(silver.observations(landed), "silver-batch")
     lake.silver.append(batch, label)
-    return batch
+    return silver.changes(before, lake.silver.read(), batch)
 
 
 def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:

@@ -57,7 +57,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold and report each of the 27 data tests on it and on Silver."""
     lake = Lake.scratch(spark)
     warehouse.build_layers(lake, _bronze(spark, data_dir), read_catalogs(spark, data_dir))
-    return warehouse.check_quality(lake, lake.silver.read()).report
+    return warehouse.check_quality(lake, lake.built_silver.read()).report
 
 
 def export_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def refresh_served_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, catalogs = _bronze(spark, data_dir), read_catalogs(spark, data_dir)
     lake = Lake.scratch(spark, observations=bronze)
     store = lake.serving_store()
-    warehouse.build_layers(lake, bronze, catalogs)
+    warehouse.build_gold(lake, bronze, catalogs)
     warehouse.export_gold(lake, store)
     warehouse.export_latest_values(spark, store)
     return increments.refresh_served_facts(lake, store, read_input(spark, data_dir, "source_pages"), catalogs)
