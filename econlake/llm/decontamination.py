@@ -44,8 +44,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_percen
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be at least 1, and min_percent from 1 to 100")
     keyed = docs.select("doc_id", "text", digest("doc_id", "text").alias("document"))
-    items = _sketched_items(benchmark, shingle_words, min_percent)
-    candidates = materialize(_candidates(keyed, items, shingle_words), "leak-candidates")
+    items = _items(benchmark, shingle_words, min_percent)
+    candidates = materialize(_candidates(keyed, _sketches(items, min_percent), shingle_words), "leak-candidates")
 
     suspects = keyed.join(broadcast_if_small(candidates.select("document")), "document", "left_semi")
     held = suspects.select("document", "doc_id", F.explode(_shingles(shingle_words)).alias("shingle"))
@@ -60,39 +60,40 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_percen
     )
 
 
-def _sketched_items(benchmark: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+def _items(benchmark: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Each distinct item under a number, with its `shingles`, their `hashes`, and how many are `needed` for a leak."""
+    sets = {"shingles": _shingles(shingle_words), "hashes": F.array_distinct(_hashes(shingle_words))}
+    size = F.size("shingles").cast("long")
+    counts = {"item_shingles": size, "needed": _needed(size, min_percent), "item": F.monotonically_increasing_id()}
+    items = benchmark.select("item_id", "text").distinct().withColumns(sets).withColumns(counts)
+    return materialize(items.drop("text"), "benchmark-items")
+
+
+def _sketches(items: DataFrame, min_percent: int) -> DataFrame:
     """Put each item into the partition for the next power of two, and keep as many `minima` as that partition needs.
 
     A document may lack only so many shingles of the partition's largest item and still contain
-    it. A sketch with more minima than that cannot be missed altogether.
+    it. A sketch with more minima than that cannot be missed altogether. Shingles that several items
+    share, such as a common opening, rank after an item's own, so they pair no document with all of them.
     """
-
-    def needed(size: Column) -> Column:
-        return F.ceil(size * min_percent / 100)
-
     size, upper_bound = F.col("item_shingles"), F.col("partition")
-    sketch_length = (upper_bound - needed(upper_bound) + SPARE_MINIMA).cast("int")
-    items = (
-        benchmark.select("item_id", "text")
-        .distinct()
-        .withColumn("shingles", _shingles(shingle_words))
-        .withColumn("item_shingles", F.size("shingles").cast("long"))
-        .where(size > 0)
-        .withColumns({"needed": needed(size), "partition": F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long")})
-        .withColumn("minima", F.slice(F.sort_array(F.array_distinct(_hashes(shingle_words))), 1, sketch_length))
-        .withColumn("item", F.monotonically_increasing_id())
-    )
-    return materialize(items.drop("text"), "benchmark-sketches")
+    hashed = items.select("item", "item_shingles", "needed", F.explode("hashes").alias("minimum"))
+    counted = splittable_join(hashed, hashed.groupBy("minimum").count(), ["minimum"])
+    ranked = counted.groupBy("item", "item_shingles", "needed")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "minimum")))["minimum"].alias("minima"))
+    partitioned = ranked.withColumn("partition", F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long"))
+    sketch_length = (upper_bound - _needed(upper_bound, min_percent) + SPARE_MINIMA).cast("int")
+    return materialize(partitioned.withColumn("minima", F.slice("minima", 1, sketch_length)), "benchmark-sketches")
 
 
-def _candidates(docs: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+def _candidates(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs of `document` and `item` that share enough minima, with the share of minima as their `estimate`.
 
     A document probes only the partitions whose items it is long enough to contain, and only with
     the hashes that are low enough to be among their minima.
     """
     # Partitions are powers of two, so there are at most 32.
-    partitions = items.groupBy("partition").agg(F.min("needed"), F.max(F.array_max("minima"))).collect()
+    partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max(F.array_max("minima"))).collect()
     may_match = F.lit(False)
     for _, least_needed, highest_minimum in partitions:
         may_match |= (F.col("length") >= least_needed) & (F.col("minimum") <= highest_minimum)
@@ -100,7 +101,7 @@ def _candidates(docs: DataFrame, items: DataFrame, shingle_words: int) -> DataFr
     hashed = docs.select("document", _hashes(shingle_words).alias("hashes"))
     # The outer form keeps Spark from hashing every text once more to test for an empty list.
     probes = hashed.withColumn("length", F.size("hashes")).withColumn("minimum", F.explode_outer("hashes"))
-    index = items.select(
+    index = sketches.select(
         "item",
         F.size("minima").alias("sketched"),
         (F.col("item_shingles") - F.col("needed")).alias("may_lack"),
@@ -112,6 +113,10 @@ def _candidates(docs: DataFrame, items: DataFrame, shingle_words: int) -> DataFr
     return plausible.select("document", "item", (F.col("count") / F.col("sketched")).alias("estimate"))
 
 
+def _needed(size: Column, min_percent: int) -> Column:
+    return F.ceil(size * min_percent / 100)
+
+
 def _shingles(width: int) -> Column:
     return F.array_distinct(windows(split_words(F.lower("text"), TERM), width))
 

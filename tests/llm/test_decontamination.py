@@ -39,6 +39,13 @@ def test_leaks_equal_brute_force(spark, monkeypatch, broadcast_bytes):
     assert any(100 * shared == 80 * size for _, _, size, shared in expected)
 
 
+def test_an_opening_that_all_items_share_is_in_no_sketch(spark):
+    benchmark = documents_of(spark, [prose(12) + prose(20, seed) for seed in range(1, 60)]).toDF("item_id", "text")
+    sketches = decontamination._sketches(decontamination._items(benchmark, 5, 80), 80)
+    minima = [minimum for (sketch,) in rows(sketches, "minima") for minimum in sketch]
+    assert len(set(minima)) == len(minima) == 59 * 8
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item = "Où est la gare, s'il vous plaît?"
     shouted = "Q: " + re.sub("[ ,]+", "\n", item.upper())
