@@ -255,5 +255,5 @@ def _with_text(pages: DataFrame, choose: Callable[[_Page], list[_Block]]) -> Dat
         texts = ("\n".join(block.text for block in choose(_Page(html.as_py() or ""))) for html in sources)
         return pa.array(texts, pa.string(), size=len(sources))
 
-    extracted = pack(pages, text=F.arrow_udf(extract_batch, "string")("html"))
+    extracted = pack(pages, text=F.arrow_udf(extract_batch, "string")(F.make_valid_utf8("html")))
     return unpack(extracted, "text", n_chars=F.length("text").cast("long"))

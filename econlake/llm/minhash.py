@@ -1,8 +1,8 @@
 """b-bit MinHash (Li and König, "b-Bit Minwise Hashing", 2010): sketches, band keys and similarity estimates."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,14 +53,10 @@ class MinHash:
 
     def least_estimate(self) -> float:
         """The estimate under which a pair at the threshold falls at most at the miss rate, by the binomial tail."""
-        count = self.permutations
         differs = (1 - self.min_percent / 100) * (1 - 2.0**-self.bits)
-        tail = 0.0
-        for differing in range(count, 0, -1):
-            tail += math.comb(count, differing) * differs**differing * (1 - differs) ** (count - differing)
-            if tail > self.miss_rate:
-                return self._corrected(differing)
-        return 1.0
+        chances = reduce(np.convolve, [[1 - differs, differs]] * self.permutations)
+        is_likely_enough = np.cumsum(chances[::-1])[::-1] > self.miss_rate
+        return self._corrected(int(np.flatnonzero(is_likely_enough)[-1]))
 
     def estimates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Jaccard similarities of packed signatures, from the bit count of their differences."""

@@ -81,6 +81,11 @@ def test_visible_text_keeps_menus_but_no_scripts(spark):
     assert rows(html_text.extract_visible_text(pages), "text") == [("Home\nBody",)]
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    pages = frame(spark, "html binary", [(b"<p>caf\xe9",)]).selectExpr("CAST(html AS string)")
+    assert rows(html_text.extract_main_text(pages), "text") == [("caf\N{REPLACEMENT CHARACTER}",)]
+
+
 def test_tag_soup_gives_tidy_blocks(spark):
     chance = random.Random(0)
     tags = "p div li td tr table article main nav form a b script br h1 body".split()
