@@ -9,7 +9,8 @@ import base64
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
+from itertools import cycle, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from econlake.llm.frames import pack, unpack
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Places where that pattern ends a pre-token whatever lies beyond the two neighbouring characters.
 FIRM_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[,./:;!?、。，])")
+# A pre-token of a great deal of white space. The tokenizer's own pattern engine overflows its stack on the longest.
+LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{1000,})(?![\S\x1c-\x1f])")
 
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 
@@ -95,8 +98,16 @@ class TokenIndex:
         ranks = spark.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in entries})
 
         def new_counter() -> TokenCounter:
-            encoding = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN, mergeable_ranks=ranks.value, special_tokens={})
-            return lambda text: len(encoding.encode_ordinary(text))
+            @cache
+            def encoder(pattern: str) -> Callable[[str], list[int]]:
+                ranked = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+                return ranked.encode_ordinary
+
+            def count(text: str) -> int:
+                pieces = LONG_BLANK.split(text) if len(text) > 1_000 else [text]
+                return sum(len(encoder(pattern)(piece)) for pattern, piece in zip(cycle([PRE_TOKEN, r"\s+"]), pieces))
+
+            return count
 
         return new_counter
 

@@ -63,6 +63,13 @@ def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(spark, rank_f
     assert edited["encoded_chars"][0].as_py() < 6 * index.segment_chars
 
 
+def test_endless_words_and_blanks_are_counted_whole(spark, rank_file):
+    texts = ["a" * 300_000, *("a" + "\n " * 2_000 + ending for ending in ("", "b", " b", "\x1c"))]
+    given = [(doc_id, text, []) for doc_id, text in enumerate(texts)]
+    counted = TokenIndex(rank_file).build(frame(spark, EDITED, [*given, (9, " " * 1_500_001 + "a", [])]))
+    assert rows(counted, "doc_id", "n_tokens") == [*(recounted(*each)[::2] for each in given), (9, 750_001)]
+
+
 def test_odd_rows_and_clashing_columns(spark, rank_file):
     odd_edits = [None, (None, None, None), (-5, -5, "a"), (99, 99, "b")]
     given = [(None, None, None), (1, "", odd_edits), *[(2, "ab ab", [(0, 99, None)])] * 2]
