@@ -111,7 +111,7 @@ def train(
     """Learn the `label` (0 or 1) that `labels` gives to a `doc_id` from that document's `text`.
 
     At most `max_examples` labels are used, chosen by a hash of their ids. They are dealt among
-    `learners` tasks, and only the model, whose size is fixed, passes through the driver.
+    `learners` tasks, and only the model, whose size is fixed, is ever collected.
 
     Null labels and null ids teach nothing. An id with several labels has their mean, and one with
     several texts is learned once. Without any example, every text scores 0.5.
