@@ -17,6 +17,8 @@ GRAM_WIDTHS = (0, 1, 3, 6, 12, 24)
 # A pattern first meets this many candidates for each hit it may have; each later wave reaches this many times as far.
 FIRST_WAVE = 4
 WAVE_GROWTH = 16
+# So few pairs that one task checks them in moments.
+FEW_PAIRS = 200_000
 
 
 def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> DataFrame:
@@ -28,10 +30,16 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> Da
     A text can contain a pattern only if it contains every gram of it, so a pattern's candidates are
     the indicators that hold its rarest gram. It is checked against them in order of code, in growing
     waves, and retires once it has its hits. The result is exact, and a broad pattern costs what its
-    first hits cost, however large the catalog is.
+    first hits cost, however large the catalog is. Where all candidates together are no more than a
+    first wave could hold, they are checked at once.
     """
     anchors, postings = _anchored(patterns, indicators)
     checked, reach, found = 0, FIRST_WAVE * limit, []
+    pairs, anchored = anchors.agg(F.sum("candidates"), F.count("*")).first()
+    if (pairs or 0) <= min(anchored * reach, FEW_PAIRS):
+        matches = _matching(anchors.join(postings, "gram"), indicators)
+        return top_per_group(matches, ["pattern"], ["indicator_code"], limit)
+
     numbered = top_per_group(postings, ["gram"], ["indicator_code"], reach).withColumnRenamed("rank", "position")
     while True:
         # With the position in the join key, the candidates of a common gram spread over all tasks.

@@ -46,7 +46,10 @@ def small_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_substring_search_equals_brute_force(spark):
+@pytest.mark.parametrize("first_wave, growth", [(1, 4), (100, 16)], ids=["in three waves", "at once"])
+def test_substring_search_equals_brute_force(spark, monkeypatch, first_wave, growth):
+    monkeypatch.setattr(lexical, "FIRST_WAVE", first_wave)
+    monkeypatch.setattr(lexical, "WAVE_GROWTH", growth)
     chance = random.Random(3)
     letters = "aaabbB \n%_\\.*([$é𝛽"
     texts = ["".join(chance.choices(letters, k=chance.randint(0, 40))) for _ in range(120)] + [None] * 20
