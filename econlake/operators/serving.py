@@ -71,11 +71,10 @@ def listing(requests: DataFrame, catalog: DataFrame, fields: Sequence[str], filt
     )
 
 
-def requested(bronze: DataFrame, requests: DataFrame) -> DataFrame:
-    """The Bronze rows of the series that some request names, so that no others need be deduplicated and shuffled."""
-    asked = requests.select("code", F.explode("indicator_codes").alias("asked")).distinct()
-    is_for_country = F.col("code").isin(clean_code("country_code"), ALL_COUNTRIES)
-    return bronze.join(asked, (clean_code("indicator_code") == F.col("asked")) & is_for_country, "left_semi")
+def requested(bronze: DataFrame, requests: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The Bronze rows whose `codes` some request names together, so that no others are deduplicated and shuffled."""
+    asked = requests.select(F.col("code").alias("country_code"), F.explode("indicator_codes").alias("indicator_code"))
+    return bronze.join(asked, [clean_code(bronze[name]) == asked[name] for name in codes], "left_semi")
 
 
 def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from econlake.operators import browsing, star
 from econlake.operators.serving import requested
+from econlake.operators.silver import SERIES
 from econlake.plans import serving
 from econlake.plans.lake import Lake
 from econlake.queries.common import read_countries
@@ -13,12 +14,12 @@ from econlake.sources.inputs import read_catalogs, read_input
 
 def timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the facts of one country and several indicators, in chosen years or in all."""
-    return serving.timeseries(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "timeseries"))
+    return serving.timeseries(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "timeseries", *SERIES))
 
 
 def timeseries_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one page of the facts for a country, or for all, over a range of years."""
-    return serving.ranges(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "range"))
+    return serving.ranges(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "range", "indicator_code"))
 
 
 def lookup_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "serving_requests")
 
 
-def _requests_and_facts(spark: SparkSession, data_dir: str, endpoint: str) -> tuple[DataFrame, DataFrame]:
+def _requests_and_facts(spark: SparkSession, data_dir: str, endpoint: str, *codes: str) -> tuple[DataFrame, DataFrame]:
     requests = _requests(spark, data_dir).where(F.col("endpoint") == endpoint)
-    bronze = requested(read_input(spark, data_dir, "bronze_observations"), requests)
+    bronze = requested(read_input(spark, data_dir, "bronze_observations"), requests, codes)
     return requests, star.current_facts(bronze, read_catalogs(spark, data_dir))
