@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 
 from econlake.llm.frames import pack, unpack
 
+# A comment, an element of raw text, a tag, or a declaration. One that never closes runs to the end, as in a browser.
+MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|textarea|title) (?=[\s>]) .*? (?:</\1\b[^>]*>?|\Z)
+           | (/?) ([a-z][^\s/>]*) ((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*) >?
+           | [!?/][^>]*>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+
 # Element names from the HTML standard, by the part they play here.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN_TAGS = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+UNSEEN_TAGS = frozenset("audio button canvas iframe noscript select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 PARAGRAPH_TAGS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
 LIST_TAGS = frozenset("blockquote dl ol table tbody tfoot thead tr ul".split())
@@ -98,34 +108,37 @@ class _Block:
     link_chars: int
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's `elements`, parents first, and its `blocks` of visible text, in page order."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.elements = [_Element("body")]
         self.blocks: list[_Block] = []
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        # The standard parser raises on a character number of thousands of digits, which stands for no character.
-        self.feed(re.sub(r"&#\d{64,};?", "�", html.removeprefix("﻿")))
-        self.close()
+        # Decoding raises on a character number of thousands of digits, which stands for no character anyway.
+        parts = MARKUP.split(re.sub(r"&#\d{64,};?", "\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}")))
+        self._add_text(parts[0])
+        for is_end, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+            if is_end:
+                self._close(name.lower())
+            elif name:
+                self._open(name.lower(), attributes)
+            if text:
+                self._add_text(text)
         self._end_block()
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS or tag in ("br", "hr"):
             self._end_block()
-        if tag in VOID_TAGS or tag in ("html", "head", "body"):
+        if tag in VOID_TAGS or tag in ("html", "head", "body") or (tag in UNSEEN_TAGS and attributes.endswith("/")):
             return
         if tag in BLOCK_TAGS:
             for implied in ("p", *IMPLIED_ENDS.get(tag, ())):
                 if self._current.block.tag == implied:
-                    self.handle_endtag(implied)
-        element = _described(tag, dict(attrs), self._current)
+                    self._close(implied)
+        element = _described(tag, attributes, self._current)
         if element.is_furniture:
             self._end_block()
             element.block = element
@@ -133,7 +146,7 @@ class _Page(HTMLParser):
         self._current = element
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
             closed = self._current
             if closed.block is closed:
@@ -143,10 +156,10 @@ class _Page(HTMLParser):
             if closed.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._current.is_unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._current.is_link else 0
+            self._pieces.append(unescape(text))
+            self._link_chars += len(self._pieces[-1].strip()) if self._current.is_link else 0
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -155,24 +168,31 @@ class _Page(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
 
-def _described(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, attributes.get("class") or "")
+def _described(tag: str, attributes: str, parent: _Element) -> _Element:
+    element = _Element(tag, parent)
     element.is_furniture = tag in FURNITURE_TAGS
-    element.is_unseen = parent.is_unseen or tag in UNSEEN_TAGS or "hidden" in attributes
-    element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
-    if attributes.get("style") and re.search(r"display:\s*none|visibility:\s*hidden", attributes["style"]):
-        element.is_unseen = True
-    for name in f"{element.classes} {attributes.get('id') or ''} {attributes.get('role') or ''}".split():
-        parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-        # An id on a heading is a link target that is spelled like the heading, whatever that says.
-        if not parts & REMARK_HINTS and not (tag[1:].isdigit() and name == attributes.get("id")):
-            element.is_furniture |= bool(parts & FURNITURE_HINTS) and parent.block.tag != "pre"
-            element.bonus = HINT_BONUS if parts & CONTENT_HINTS else element.bonus
-    if tag in ("article", "main"):
-        element.bonus = ARTICLE_BONUS
+    element.is_unseen = parent.is_unseen or tag in UNSEEN_TAGS
+    element.is_link = parent.is_link
+    element.bonus = ARTICLE_BONUS if tag in ("article", "main") else 0
+    if attributes:
+        _heed_attributes(element, {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)})
     return element
 
 
+def _heed_attributes(element: _Element, attributes: dict[str, str]) -> None:
+    element.classes = attributes.get("class", "")
+    element.is_link |= element.tag == "a" and "href" in attributes
+    style = attributes.get("style", "").replace(" ", "")
+    element.is_unseen |= "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+    # The id of a heading is a link target that is spelled like the heading, whatever that says.
+    own_id = "" if element.tag[1:].isdigit() else attributes.get("id", "")
+    for name in f"{element.classes} {own_id} {attributes.get('role', '')}".split():
+        parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+        if not parts & REMARK_HINTS:
+            element.is_furniture |= bool(parts & FURNITURE_HINTS) and element.parent.block.tag != "pre"
+            element.bonus = max(element.bonus, HINT_BONUS if parts & CONTENT_HINTS else 0)
+
+
 def _main_blocks(page: _Page) -> list[_Block]:
     _settle_furniture(page.elements)
     blocks = [block for block in page.blocks if not block.owner.is_furniture]
