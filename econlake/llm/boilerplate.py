@@ -44,7 +44,7 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int =
         return F.array_join(F.transform(staying, lambda place: all_lines[place]), "\n")
 
     return unpack(
-        located.join(dropped, "page", "left"),
+        located.join(broadcast_if_small(dropped), "page", "left"),
         "host",
         text=F.when(F.size(places) > 0, let(F.split("text", "\n"), without_places)).otherwise(F.col("text")),
         n_lines=F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0).cast("long"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType
 
 from econlake.session import scratch_path
 
@@ -22,7 +22,7 @@ def unpack(packed: DataFrame, *kept: str, **computed: Column) -> DataFrame:
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Mark a written table of flat columns for broadcast if its measured bytes allow, and else leave it to a shuffle.
+    """Mark a written table of simple columns for broadcast if its measured bytes allow, and else leave it to a shuffle.
 
     Spark's own choice comes too late where the other side is a corpus: it shuffles the texts
     before it learns that it need not have.
@@ -31,6 +31,8 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     for field in side.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            row_bytes += 16 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
         elif not isinstance(field.dataType, (NumericType, BooleanType)):
             return side
     measured = side.agg(F.sum(row_bytes)).first()[0] or 0

@@ -7,5 +7,6 @@ def test_only_a_side_of_measured_small_size_is_marked_for_broadcast(spark, monke
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 1_000)
     few = spark.range(10)
     assert frames.broadcast_if_small(few) is not few
-    for large in (spark.range(100), few.withColumn("text", F.lit("x" * 100)), few.withColumn("list", F.array("id"))):
+    wide_or_unmeasured = (F.lit("x" * 100), F.array_repeat("id", 20), F.struct("id"))
+    for large in (spark.range(100), *(few.withColumn("more", column) for column in wide_or_unmeasured)):
         assert frames.broadcast_if_small(large) is large
