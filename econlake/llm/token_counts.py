@@ -29,6 +29,8 @@ FIRM_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[,./:;!?、。
 LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{1000,})(?![\S\x1c-\x1f])")
 
 TREE = "struct<chars: array<int>, tokens: array<int>>"
+# Texts and trees are far larger as Python objects than in Arrow, so only this many are unpacked at a time.
+ROWS_AT_ONCE = 256
 
 TokenCounter = Callable[[str], int]
 
@@ -55,7 +57,7 @@ class TokenIndex:
 
         def build_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             count = new_counter()
-            for texts in batches:
+            for (texts,) in _sliced(zip(batches)):
                 trees = [_Tree.over(_leaves(text.as_py(), self.segment_chars, count)) for text in texts]
                 yield _as_structs(trees)
 
@@ -73,7 +75,7 @@ class TokenIndex:
 
         def edit_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             count = new_counter()
-            for batch in batches:
+            for batch in _sliced(batches):
                 texts, trees, costs = [], [], []
                 for row in zip(*batch):
                     text, sums, edits = (value.as_py() for value in row)
@@ -175,6 +177,12 @@ def _edit(text: str, tree: _Tree, edit: dict, segment_chars: int, count: TokenCo
     return text[:region_start] + region + text[region_end:], len(region)
 
 
+def _sliced(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[pa.Array]]:
+    for columns in batches:
+        for start in range(0, len(columns[0]), ROWS_AT_ONCE):
+            yield [column.slice(start, ROWS_AT_ONCE) for column in columns]
+
+
 def _root_tokens() -> Column:
     return F.col("tree.tokens")[1].cast("long")
 
