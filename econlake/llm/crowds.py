@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from econlake.llm.frames import broadcast_if_small
 from econlake.llm.minhash import MinHash
-from econlake.operators.ranking import top_per_group
 from econlake.session import materialize
 
 # A block, and a panel, holds about this many sets, or fewer where they would exceed this many shingles.
@@ -20,35 +19,30 @@ BLOCK_SETS = 96
 BLOCK_SHINGLES = 500_000
 
 
-def settle(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Confirmed links (`left`, `right`) that join most near copies among `members` (`bucket`, `node`, `n_shingles`).
+def settle(crowd: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Confirmed links (`left`, `right`) that join most of the near copies in crowded buckets.
 
-    A node is at home in its fullest bucket. The nodes of one home are dealt into blocks of bounded
-    size, and each block is linked up in one task, together with the home's *panel*: the members
-    that share buckets with the most others. The panel ties the blocks together.
+    `crowd` has each `node` of each such `bucket`, with the bucket's number of `members` and the size
+    of its `largest` set. A node is at home in its fullest bucket. The nodes of one home are dealt
+    into blocks of bounded size, and each block is linked up in one task, together with the home's
+    *panel*, which ties the blocks together. Members compete for the panel's seats by hash, and a
+    seat goes to the one that shares buckets with the most others.
     """
-    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
-    fullness = materialize(members.groupBy("bucket").count(), "crowd-sizes")
-    residents = members.join(broadcast_if_small(fullness), "bucket").groupBy("node")
-    residents = materialize(
-        residents.agg(
-            F.max_by("bucket", F.struct("count", "bucket")).alias("bucket"),
-            F.sum("count").alias("company"),
-            F.max(weight).alias("weight"),
-        ),
-        "crowd-homes",
+    capacity = F.least(F.ceil(BLOCK_SHINGLES / F.col("largest")), F.lit(BLOCK_SETS)).alias("capacity")
+    residents = crowd.groupBy("node").agg(
+        F.max(F.struct("members", "bucket", capacity)).alias("home"), F.sum("members").alias("company")
     )
+    residents = materialize(residents.select("node", "company", "home.bucket", "home.capacity"), "crowd-homes")
     homes = residents.groupBy("bucket").agg(
-        F.count("*").alias("residents"), F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks")
+        F.ceil(F.count("*") / F.max("capacity")).alias("blocks"),
+        F.least(F.count("*"), F.max("capacity")).alias("seats"),
     )
-    homes = broadcast_if_small(materialize(homes, "crowd-blocks"))
-    dealt = residents.join(homes, "bucket").select("bucket", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node")
-
-    rated = members.join(residents.drop("bucket"), "node")
-    typical = top_per_group(rated, ["bucket"], [F.desc("company"), "node"], BLOCK_SETS)
-    ahead = F.sum("weight").over(Window.partitionBy("bucket").orderBy("rank")) - F.col("weight")
-    panels = typical.withColumn("ahead", ahead).join(homes, "bucket")
-    panels = panels.where((F.col("ahead") < BLOCK_SHINGLES) & (F.col("rank") <= F.col("residents")))
+    homes, draw = broadcast_if_small(materialize(homes, "crowd-blocks")), F.xxhash64("node")
+    dealt = residents.join(homes, "bucket").select("bucket", F.pmod(draw, "blocks").alias("block"), "node")
+
+    rivals = crowd.join(homes, "bucket").join(residents.select("node", "company"), "node")
+    panels = rivals.groupBy("bucket", "blocks", F.pmod(draw, "seats"))
+    panels = panels.agg(F.max(F.struct("company", "node"))["node"].alias("node"))
     seated = panels.select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node")
 
     least = minhash.least_estimate()

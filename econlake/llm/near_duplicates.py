@@ -8,7 +8,7 @@ from econlake.llm.components import connected_components
 from econlake.llm.frames import broadcast_if_small, pack, unpack
 from econlake.llm.minhash import MinHash
 from econlake.llm.text import digest
-from econlake.operators.ranking import first_per_group, top_per_group
+from econlake.operators.ranking import first_per_group
 from econlake.session import materialize
 
 # A bucket with more distinct texts than this is not paired up; `crowds` links its members.
@@ -68,16 +68,14 @@ def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
 def _links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Confirmed links between nodes, enough of them to connect all that any chain of links connects."""
     placed = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    # One member beyond the limit shows that a bucket is crowded; the others stay on the map side.
-    heads = top_per_group(placed.drop("n_shingles"), ["bucket"], ["node"], SMALL_BUCKET + 1)
-    buckets = heads.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    buckets = materialize(buckets.where(F.size("nodes") > 1), "buckets")
-    is_small = F.size("nodes") <= SMALL_BUCKET
-
-    crowded_buckets = broadcast_if_small(buckets.where(~is_small).select("bucket"))
-    crowd = materialize(placed.join(crowded_buckets, "bucket", "left_semi"), "crowds")
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.max("n_shingles").alias("largest"))
+    shared = broadcast_if_small(materialize(sizes.where("members > 1"), "shared-buckets"))
+    members = materialize(placed.drop("n_shingles").join(shared, "bucket"), "bucket-members")
+    is_small = F.col("members") <= SMALL_BUCKET
+
+    crowd = members.where(~is_small)
     crowded = materialize(crowd.select("node", F.lit(True).alias("is_crowded")).distinct(), "crowded-nodes")
-    pairs = _with_ends(_pairs_within(buckets.where(is_small)), crowded, "is_crowded", "left")
+    pairs = _with_ends(_pairs_within(members.where(is_small)), crowded, "is_crowded", "left")
     pairs = _plausible(pairs.where("left_is_crowded IS NULL OR right_is_crowded IS NULL"), nodes, minhash)
 
     involved = pairs.select(F.explode(F.array("left", "right")).alias("node")).union(crowded.select("node"))
@@ -93,10 +91,10 @@ def _links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     return _confirmed(pairs.union(_plausible(still_open, nodes, minhash)), sets, minhash).union(settled)
 
 
-def _pairs_within(buckets: DataFrame) -> DataFrame:
+def _pairs_within(small_buckets: DataFrame) -> DataFrame:
     """Near copies meet in many bands, so equal member lists are merged before they are paired."""
-    lists = buckets.select("nodes").distinct()
-    lefts = lists.select("nodes", F.posexplode("nodes").alias("place", "left"))
+    lists = small_buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    lefts = lists.select("nodes").distinct().select("nodes", F.posexplode("nodes").alias("place", "left"))
     return lefts.select("left", F.explode(F.slice("nodes", F.col("place") + 2, SMALL_BUCKET)).alias("right")).distinct()
 
 
