@@ -9,7 +9,7 @@ Jaccard similarity of a sentence and a book is too small for any banding to noti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from econlake.llm.frames import broadcast_if_small, pack, unpack
+from econlake.llm.frames import broadcast_if_small, pack, sparse_join, unpack
 from econlake.llm.text import digest, split_words, windows
 from econlake.operators.joins import splittable_join
 from econlake.session import materialize
@@ -50,9 +50,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_percen
 
     suspects = keyed.join(broadcast_if_small(candidates.select("document")), "document", "left_semi")
     held = suspects.select("document", "doc_id", F.explode(_shingles(shingle_words)).alias("shingle"))
-    wanted = broadcast_if_small(items.select("item", F.explode("shingles").alias("shingle")))
-    shared = held.join(wanted, "shingle").distinct().groupBy("document", "doc_id", "item").count()
-    measured = candidates.join(shared, ["document", "item"]).join(items, "item")
+    held = sparse_join(held, items.select(F.explode("shingles").alias("shingle")), "shingle", "left_semi").distinct()
+    # Each candidate looks up its own item's shingles, so a phrase that many items share makes no further pairs.
+    wanted = candidates.join(items, "item").withColumn("shingle", F.explode("shingles"))
+    pair = ["document", "doc_id", "item", "item_id", "item_shingles", "needed", "estimate"]
+    measured = wanted.join(held, ["document", "shingle"]).groupBy(pair).count()
     return measured.where(F.col("count") >= F.col("needed")).select(
         *("document", "doc_id", "item_id", "item_shingles"),
         F.col("count").alias("shared_shingles"),
@@ -75,15 +77,19 @@ def _sketches(items: DataFrame, min_percent: int) -> DataFrame:
 
     A document may lack only so many shingles of the partition's largest item and still contain
     it. A sketch with more minima than that cannot be missed altogether. Shingles that several items
-    share, such as a common opening, rank after an item's own, so they pair no document with all of them.
+    share, such as a common opening, would pair a document with all of them. They rank after an
+    item's own, and enter its sketch only if a leak could lack all of those.
     """
     size, upper_bound = F.col("item_shingles"), F.col("partition")
     hashed = items.select("item", "item_shingles", "needed", F.explode("hashes").alias("minimum"))
     counted = splittable_join(hashed, hashed.groupBy("minimum").count(), ["minimum"])
-    ranked = counted.groupBy("item", "item_shingles", "needed")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "minimum")))["minimum"].alias("minima"))
+    ranked = counted.groupBy("item", "item_shingles", "needed").agg(
+        F.sort_array(F.collect_list(F.struct("count", "minimum")))["minimum"].alias("minima"),
+        F.count_if(F.col("count") == 1).alias("own_shingles"),
+    )
     partitioned = ranked.withColumn("partition", F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long"))
-    sketch_length = (upper_bound - _needed(upper_bound, min_percent) + SPARE_MINIMA).cast("int")
+    partition_length = upper_bound - _needed(upper_bound, min_percent) + SPARE_MINIMA
+    sketch_length = F.least(partition_length, F.greatest("own_shingles", size - F.col("needed") + 1)).cast("int")
     return materialize(partitioned.withColumn("minima", F.slice("minima", 1, sketch_length)), "benchmark-sketches")
 
 
@@ -108,7 +114,7 @@ def _candidates(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> Dat
         (F.col("item_shingles") - F.col("needed")).alias("may_lack"),
         F.explode("minima").alias("minimum"),
     )
-    matches = probes.where(may_match).select("document", "minimum").join(broadcast_if_small(index), "minimum")
+    matches = sparse_join(probes.where(may_match).select("document", "minimum"), index, "minimum")
     found = matches.distinct().groupBy("document", "item", "sketched", "may_lack").count()
     plausible = found.where(F.col("sketched") - F.col("count") <= F.col("may_lack"))
     return plausible.select("document", "item", (F.col("count") / F.col("sketched")).alias("estimate"))

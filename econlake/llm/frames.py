@@ -1,5 +1,7 @@
 """Carrying callers' columns through an operator, checked broadcasts and checkpoints."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType
@@ -7,6 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, S
 from econlake.session import scratch_path
 
 BROADCAST_BYTES = 32 * 2**20
+# A Bloom filter has at most this many 64-bit words, whatever it holds. Five million keys let one stranger in 60 pass.
+BLOOM_WORDS = 2**20
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
@@ -27,16 +31,18 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     Spark's own choice comes too late where the other side is a corpus: it shuffles the texts
     before it learns that it need not have.
     """
-    row_bytes = F.lit(16 + 8 * len(side.columns)).cast("long")
-    for field in side.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-            row_bytes += 16 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
-        elif not isinstance(field.dataType, (NumericType, BooleanType)):
-            return side
-    measured = side.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(side) if measured <= BROADCAST_BYTES else side
+    return F.broadcast(side) if _is_small(side) else side
+
+
+def sparse_join(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or semi join in which few of very many `rows` have a partner in the written table `side`.
+
+    Where `side` is too large to broadcast, a Bloom filter of its keys goes in its place, and only
+    the rows that pass it are shuffled. The result is the same either way.
+    """
+    if _is_small(side):
+        return rows.join(F.broadcast(side), key, how)
+    return _bloom_screened(rows, side, key).join(side, key, how)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -46,3 +52,26 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
+
+
+def _is_small(side: DataFrame) -> bool:
+    row_bytes = F.lit(16 + 8 * len(side.columns)).cast("long")
+    for field in side.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            row_bytes += 16 + 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
+        elif not isinstance(field.dataType, (NumericType, BooleanType)):
+            return False
+    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _bloom_screened(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in `side`, and a few others. Each key sets three bits of one word."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, place) for place in places))
+    word = F.pmod(hashed, F.lit(BLOOM_WORDS))
+    words = side.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -46,6 +46,16 @@ def test_an_opening_that_all_items_share_is_in_no_sketch(spark):
     assert len(set(minima)) == len(minima) == 59 * 8
 
 
+def test_items_that_are_mostly_a_shared_opening_meet_only_their_own_documents(spark):
+    items = [prose(27) + prose(10, seed) for seed in range(1, 4_001)]
+    benchmark = documents_of(spark, items).toDF("item_id", "text")
+    sketches = decontamination._sketches(decontamination._items(benchmark, 5, 80), 80)
+    minima = [minimum for (sketch,) in rows(sketches, "minima") for minimum in sketch]
+    assert len(set(minima)) == len(minima)
+    found = decontamination.find_leaks(documents_of(spark, items), benchmark)
+    assert rows(found, "doc_id", "item_id") == [(number, number) for number in range(len(items))]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item = "Où est la gare, s'il vous plaît?"
     shouted = "Q: " + re.sub("[ ,]+", "\n", item.upper())

@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from econlake.llm import frames
+from tests.support import rows
 
 
 def test_only_a_side_of_measured_small_size_is_marked_for_broadcast(spark, monkeypatch):
@@ -10,3 +12,17 @@ def test_only_a_side_of_measured_small_size_is_marked_for_broadcast(spark, monke
     wide_or_unmeasured = (F.lit("x" * 100), F.array_repeat("id", 20), F.struct("id"))
     for large in (spark.range(100), *(few.withColumn("more", column) for column in wide_or_unmeasured)):
         assert frames.broadcast_if_small(large) is large
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_sparse_join_with_a_large_side_equals_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    many = spark.range(-50_000, 50_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    side = spark.range(-3_000, 3_000).withColumn("key", F.nullif(F.floor(F.col("id") / 2) * 7, F.lit(0)))
+    assert rows(frames.sparse_join(many, side, "key", how)) == rows(many.join(side, "key", how))
+
+
+def test_a_bloom_filter_of_five_keys_per_word_stops_nearly_all_strangers(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BLOOM_WORDS", 1_024)
+    strangers = spark.range(100_000, 200_000)
+    assert frames._bloom_screened(strangers, spark.range(5_000), "id").count() < 2_000
