@@ -18,10 +18,15 @@ def stored_size() -> Column:
 
 
 def stored_order(docs: DataFrame) -> list[Column] | None:
-    """The order in which rows lie in their Parquet files, or None for rows that come from no such files."""
+    """The order in which rows lie in their Parquet files, or None for rows that come from no such files.
+
+    Spark pads part numbers to five digits only, so they are compared as numbers.
+    """
     try:
         metadata = docs.metadataColumn("_metadata")
-        order = [metadata["file_path"], metadata["row_index"]]
+        path, name = metadata["file_path"], metadata["file_name"]
+        folder = F.left(path, F.length(path) - F.length(name))
+        order = [folder, F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name, metadata["row_index"]]
         docs.select(*order)
     except AnalysisException:
         return None

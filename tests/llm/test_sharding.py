@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,12 @@ def test_written_shards_keep_the_order_in_which_the_rows_were_stored(spark, many
     parts = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     written = [doc_id for part in parts for doc_id in pq.read_table(part)["doc_id"].to_pylist()]
     assert written == list(range(299, -1, -1))
+
+
+def test_stored_order_holds_beyond_a_hundred_thousand_parts(spark, tmp_path):
+    numbers = [9, 10_001, 99_999, 100_000, 1_000_000]
+    for number in numbers:
+        pq.write_table(pa.table({"doc_id": [number], "text": ["a"]}), tmp_path / f"part-{number:05d}-job-c000.parquet")
+    stored = spark.read.parquet(str(tmp_path))
+    sharded = sharding.assign_shards(stored, 1, sharding.stored_order(stored))
+    assert rows(sharded, "slot", "doc_id") == list(enumerate(numbers))
