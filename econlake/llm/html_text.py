@@ -84,6 +84,7 @@ class _Element:
     is_link: bool = False
     holds_main: bool = False
     holds_article: bool = False
+    holds_headline: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -218,10 +219,22 @@ def _settle_furniture(elements: list[_Element]) -> None:
             element.is_furniture = False
         element.parent.holds_main |= element.holds_main or element.tag == "main"
         element.parent.holds_article |= element.holds_article or element.tag in ("article", "h1")
+        element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
+    _acquit_lead_article(elements)
     for element in elements[1:]:
         element.is_furniture |= element.parent.is_furniture
 
 
+def _acquit_lead_article(elements: list[_Element]) -> None:
+    """On and around the article with a page's only headline, a name like "sidebar-layout" just describes the page."""
+    if sum(element.tag == "h1" for element in elements) != 1:
+        return
+    wrapper = next((element for element in elements if element.tag == "article" and element.holds_headline), None)
+    while wrapper:
+        wrapper.is_furniture &= wrapper.tag in FURNITURE_TAGS
+        wrapper = wrapper.parent
+
+
 def _award_points(blocks: list[_Block], elements: list[_Element]) -> None:
     """An element's `own_points` end up as those of its best single run of paragraphs, which many remarks never make."""
     for block in blocks:

@@ -44,6 +44,11 @@ PAGES = {
     "uneven sections": (f"<article><section>{BODY * 9}</section><section><p>End.", f"{ARTICLE}\n" * 9 + "End."),
     "menu inside the article": (f"<article>{BODY}<ul>{LINKS}</ul></article>", ARTICLE),
     "a form around everything": (f'<form><div class="sidebar-left"><main>{BODY}</main></div></form>', ARTICLE),
+    "misleading names around the article": (
+        f'<div class="content-sidebar-wrap"><article class="post comments-open"><h1>Title</h1>{BODY}</article>'
+        f'<div class="sidebar"><article><h2>Teaser</h2><p>{OTHER * 9}</article></div></div>',
+        f"Title\n{ARTICLE}",
+    ),
     "lists, quotes and cells": (
         f"<div>{BODY}<ul><li>a<li>b<ol><li>c</ol></ul><blockquote>d</blockquote><table><tr><th>e<td>f</table></div>",
         f"{ARTICLE}\na\nb\nc\nd\ne\nf",
