@@ -5,12 +5,12 @@ side and are averaged after each epoch (McDonald, Hall and Mann, 2010).
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econlake.llm.frames import broadcast_if_small, checkpointed, pack, unpack
@@ -84,6 +84,17 @@ class QualityModel:
     features: Features
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` wrote."""
+        stored = spark.read.parquet(path).first()
+        return cls(Features(**stored["features"].asDict()), np.array(stored["weights"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row, so that later corpora can be scored alike."""
+        stored = pa.table({"features": [asdict(self.features)], "weights": [self.weights]})
+        spark.createDataFrame(stored).write.parquet(path)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the chance of label 1, from a sparse dot product over each whole `text` and nothing else.
 

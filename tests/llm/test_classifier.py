@@ -75,3 +75,12 @@ def test_without_examples_every_text_scores_one_half(spark):
     model = classifier.train(documents_of(spark, []), frame(spark, LABELS, []), SMALL, epochs=1)
     assert rows(model.score(documents_of(spark, ["any text"])), "score") == [(0.5,)]
     assert rows(model.score(documents_of(spark, []))) == []
+
+
+def test_a_model_makes_the_round_trip_through_storage(spark, tmp_path):
+    features = classifier.Features(max_words=3, hash_bits=6)
+    model = classifier.QualityModel(features, np.random.default_rng(0).normal(size=features.size))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = classifier.QualityModel.load(spark, str(tmp_path / "model"))
+    assert loaded.features == features
+    assert np.array_equal(loaded.weights, model.weights)
