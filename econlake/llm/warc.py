@@ -5,26 +5,21 @@ import gzip
 import hashlib
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from econlake.sources import files
+from econlake.llm import gzip_files
 
 SUFFIX = ".warc.gz"
-# The first bytes of a gzip member (RFC 1952), and the empty lines that end a record's header and its block.
-MEMBER_START, RECORD_END = b"\x1f\x8b\x08", b"\r\n\r\n"
-ROWS_AT_ONCE = 512
+# The empty line that ends a record's header, and its block.
+RECORD_END = b"\r\n\r\n"
 
-_PIECE = pa.schema({"file": pa.string(), "offset": pa.int64(), "content": pa.binary()})
 _RECORD = pa.schema(
     {
         "file": pa.string(),
@@ -40,8 +35,8 @@ _RECORD = pa.schema(
 )
 
 
-def write_archive(pages: DataFrame, folder: str, captured_at: datetime, file_bytes: int = 8 * 2**20) -> None:
-    """Store each row of (`url`, `html`) as a resource record, in a new folder of files of about `file_bytes`.
+def write_archive(pages: DataFrame, folder: str, captured_at: datetime, file_bytes: int = 10**9) -> None:
+    """Store each row of (`url`, `html`) as a resource record, in a new folder of files of up to about `file_bytes`.
 
     Each task fills its own files, so nothing is shuffled. A null page is an empty record and a null
     URL is left out. White space and control characters in a URL are percent-encoded. Repeated
@@ -62,8 +57,7 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime, file_byt
                 offset += len(member)
 
     sources = pages.select("url", F.col("html").cast("binary"))
-    members = sources.mapInArrow(lambda batches: _batched(pieces(batches), _PIECE), from_arrow_schema(_PIECE))
-    write_files(members, folder)
+    gzip_files.write_files(gzip_files.map_rows(sources, pieces, gzip_files.PIECE), folder)
 
 
 def read_archive(spark: SparkSession, folder: str, with_blocks: bool = True) -> DataFrame:
@@ -73,50 +67,17 @@ def read_archive(spark: SparkSession, folder: str, with_blocks: bool = True) ->
     it `is_intact`, and its `record_id`, `record_type`, `url` and `block`. Intact means that the gzip
     checksum, the declared length and any SHA-1 block digest hold. Bytes that cannot be inflated
     form a record that is not intact, and reading goes on at the next member.
-    A task holds one file in memory at a time.
+    A task streams its files, and holds one record at a time, so files may be of any size.
     """
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for name, content in zip(batch["file"].to_pylist(), batch["content"]):
-                stored = content.as_py()
-                for start, end, inflated in _members(stored):
-                    sha256 = hashlib.sha256(stored[start:end]).digest()
-                    record = {"file": name, "offset": start, "length": end - start, "sha256": sha256}
-                    yield record | _parsed(inflated) | ({} if with_blocks else {"block": None})
-
-    stored_files = read_files(spark, folder)
-    return stored_files.mapInArrow(lambda batches: _batched(records(batches), _RECORD), from_arrow_schema(_RECORD))
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The name (`file`) and `content` of each archive file in a folder."""
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    return stored.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    def records(name: str, _: int, pieces: Iterator[bytes]) -> Iterator[dict]:
+        offset = 0
+        for stored, inflated in gzip_files.members(pieces):
+            record = {"file": name, "offset": offset, "length": len(stored), "sha256": hashlib.sha256(stored).digest()}
+            yield record | _parsed(inflated) | ({} if with_blocks else {"block": None})
+            offset += len(stored)
 
-
-def write_files(pieces: DataFrame, folder: str) -> None:
-    """Make a new folder with each `file` that the pieces name, from their gzip members (`content`) by `offset`.
-
-    Spark's text writer carries the bytes, so that any Hadoop file system works and a retried task
-    leaves nothing behind. It ends each row with a separator; here that is the zero byte in which
-    every member under 16 MiB ends anyway. A larger member is followed by an empty one.
-    """
-    spark, content, zero = pieces.sparkSession, F.col("content"), b"\0"
-    if files.exists(spark, folder):
-        raise FileExistsError(folder)
-    padded = F.when(content.substr(-1, 1) == F.lit(zero), content)
-    padded = padded.otherwise(F.concat(content, F.lit(gzip.compress(b"", mtime=0))))
-    ordered = pieces.withColumn("content", padded).sortWithinPartitions("file", "offset")
-    rows = ordered.select("file", content.substr(F.lit(1), F.length(content) - 1).cast("string"))
-    rows.write.partitionBy("file").text(f"{folder}/_staging", compression="none", lineSep=zero.decode())
-
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    file_system = path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    for part in file_system.globStatus(path(f"{folder}/_staging/file=*/part-*")):
-        target = path(folder, part.getPath().getParent().getName().removeprefix("file="))
-        if file_system.exists(target) or not file_system.rename(part.getPath(), target):
-            raise OSError(f"cannot create {target.toString()}; the pieces of a file must lie in one partition")
+    return gzip_files.map_files(spark, folder, f"*{SUFFIX}", records, _RECORD)
 
 
 def _record(place: str, date: str, url: str | None, block: bytes) -> bytes:
@@ -151,35 +112,5 @@ def _parsed(record: bytes | None) -> dict:
     }
 
 
-def _members(stored: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """The span of each member and what it inflates to, or None for damage. Empty members go with the one before."""
-    start, (end, inflated) = 0, _member_at(stored, 0)
-    while start < len(stored):
-        next_end, following = _member_at(stored, end)
-        if following != b"":
-            yield start, end, inflated
-            start, inflated = end, following
-        end = next_end
-
-
-def _member_at(stored: bytes, start: int, step: int = 8192) -> tuple[int, bytes | None]:
-    inflater, parts = zlib.decompressobj(wbits=31), []
-    for position in range(start, len(stored), step):
-        fed = stored[position : position + step]
-        try:
-            parts.append(inflater.decompress(fed))
-        except zlib.error:
-            break
-        if inflater.eof:
-            return position + len(fed) - len(inflater.unused_data), b"".join(parts)
-    resumed = stored.find(MEMBER_START, start + 1)
-    return (len(stored) if resumed < 0 else resumed), None
-
-
 def _block_digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
-
-
-def _batched(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(some, schema)

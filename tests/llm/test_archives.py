@@ -1,13 +1,16 @@
 """Web archives and their audit. All addresses, and all damage, are made up for the tests."""
 
 import gzip
+import hashlib
+import random
 import shutil
 from datetime import datetime, timezone
+from itertools import islice, repeat
 from pathlib import Path
 
 import pytest
 
-from econlake.llm import fixity, warc
+from econlake.llm import fixity, gzip_files, warc
 from econlake.llm.fixity import MerkleTree
 from tests.llm.corpora import prose, with_clashes
 from tests.support import frame, rows
@@ -46,6 +49,40 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     assert gzip.decompress(file.read_bytes()).count(b"WARC-Date: 2025-03-01T12:00:00Z\r\n") == len(expected)
 
 
+def test_every_stored_byte_is_read_whatever_the_file_holds(spark, tmp_path):
+    cut, chance = gzip_files.CUT, random.Random(0)
+    contents = {
+        "marked": "\N{BOM}".encode() + gzip.compress(b"text"),
+        "only a cut, 100%": cut,
+        "cuts": cut * 3 + b"\r\n" + cut,
+        "half-cuts": cut[:1] + cut + cut[1:] + cut[:1],
+        "dense-cuts": bytes(chance.choices(cut + b"\xbf", k=300_000)),
+        "noise": chance.randbytes(1_000_000),
+        "zeros": bytes(500_000),
+    }
+    for name, content in (contents | {"empty": b""}).items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
+    records, ends = warc.read_archive(spark, str(tmp_path)), {}
+    for file, offset, length, sha256 in rows(records, "file", "offset", "length", "sha256"):
+        name = file.removesuffix(".warc.gz")
+        assert (offset, sha256) == (ends.get(name, 0), hashlib.sha256(contents[name][offset:][:length]).digest())
+        ends[name] = offset + length
+    assert ends == {name: len(content) for name, content in contents.items()}
+
+
+@pytest.mark.parametrize("step", [1, 2, 7, 1_000])
+def test_members_do_not_depend_on_where_pieces_end(step):
+    one, two, empty = (gzip.compress(text, mtime=0) for text in (b"one", b"two", b""))
+    expected = [(b"junk", None), (one + empty + empty, b"one"), (two[:-9], None), (two, b"two"), (one[:2], None)]
+    stored = b"".join(content for content, _ in expected)
+    assert list(gzip_files.members(stored[start : start + step] for start in range(0, len(stored), step))) == expected
+
+
+def test_members_come_out_before_the_file_ends():
+    member = gzip.compress(b"again")
+    assert list(islice(gzip_files.members(repeat(member)), 3)) == [(member, b"again")] * 3
+
+
 def test_an_archive_is_never_overwritten(spark, primary):
     with pytest.raises(FileExistsError):
         warc.write_archive(frame(spark, PAGES, []), str(primary), NOON)
