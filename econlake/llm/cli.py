@@ -78,7 +78,7 @@ def mix(spark: SparkSession, source: str, output: str, schedules: str, **options
 def shard(spark: SparkSession, source: str, output: str, shards: int) -> None:
     """Cut documents, in their stored order, into shards of nearly equal bytes."""
     docs = spark.read.parquet(source)
-    sharding.write_shards(sharding.assign_shards(docs, shards, sharding.stored_order(docs)), output)
+    sharding.write_shards(sharding.assign_stored_shards(docs, shards), output)
 
 
 def count_tokens(spark: SparkSession, source: str, output: str, rank_file: str) -> None:

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from econlake.functions.text import or_empty
-from econlake.llm.frames import pack, unpack
+from econlake.llm.frames import broadcast_if_small, pack, unpack
 from econlake.llm.prefix_sums import sorted_slices, with_offsets
 from econlake.llm.text import digest
+from econlake.session import materialize
+
+# Stored rows are summed in slices of 2^bits neighbours, so that no task has to add up a whole file.
+SLICE_BITS = 18
 
 
 def stored_size() -> Column:
@@ -53,22 +57,56 @@ def assign_shards(
     Nulls sort first. Repeated and tied rows take neighbouring slots. Shards stay empty where there
     are too few rows, or where one text is longer than a shard.
     """
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
+    _check_count(shards)
     keys = {f"key_{place}": F.struct(key) for place, key in enumerate(order or ("doc_id", digest("text")))}
     if group is not None:
         keys = {"group": F.struct(group.alias("value")), **keys}
     sized = pack(docs, size=(stored_size() if size is None else size).cast("long"), **keys)
     sliced = sorted_slices(sized, *keys)
-    total, largest = sliced.agg(F.sum("size"), F.max("size")).first()
+    return _cut(sliced, sliced.drop("row"), shards)
+
+
+def assign_stored_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """The result of `assign_shards` in `stored_order`, without sorting or copying the texts.
+
+    Parquet files are ordered slices already, so only the rows' sizes move. Rows that were filtered
+    or repeated after they were read, or that come from no files, are sorted after all.
+    """
+    _check_count(shards)
+    order = stored_order(docs)
+    if order is None:
+        return assign_shards(docs, shards)
+    folder, part, name, serial = order
+    place = {"folder": folder, "part": part, "name": name, "block": F.shiftright(serial, SLICE_BITS)}
+    block = F.struct(*(value.alias(field) for field, value in place.items()))
+    sliced = pack(docs, size=stored_size(), slice=block, serial=serial)
+    sizes = materialize(sliced.drop("row"), "stored-sizes")
+    span = F.max("serial") - F.min("serial") + 1
+    slices = sizes.groupBy("slice").agg(((F.count("*") == span) & (F.count_distinct("serial") == span)).alias("whole"))
+    return _cut(sliced, sizes, shards) if slices.where("NOT whole").isEmpty() else assign_shards(docs, shards, order)
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of `assign_shards` as one new Parquet folder per shard, in slot order."""
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _check_count(shards: int) -> None:
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
+
+
+def _cut(sliced: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
+    """Find the cuts in `sizes`, which is `sliced` without its packed rows, and hand them to the rows as runs."""
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
 
     def shard_at(offset: Column, length: Column) -> Column:
         doubled_middle = (2 * offset + length).cast("decimal(24,0)")
         return F.call_function("div", doubled_middle * shards, F.lit(2 * (total or 1))).cast("int")
 
-    placed = with_offsets(sliced.drop("row"), F.col("size"))
+    placed = with_offsets(sizes, F.col("size"))
     placed = placed.withColumn("shard", shard_at(F.col("offset"), F.col("size")))
-    if group is not None:
+    if "group" in sizes.columns:
         extents = placed.groupBy("group").agg(
             shard_at(F.min("offset"), F.sum("size")).alias("group_shard"),
             ((F.min("shard") < F.max("shard")) & (F.sum("size") <= F.lit(largest))).alias("is_spared"),
@@ -78,15 +116,11 @@ def assign_shards(
         placed = placed.withColumn("shard", F.coalesce("group_shard", "shard"))
 
     # A new run starts only where a slice or a shard does, so there are fewer runs than slices plus shards.
-    in_runs = sliced.join(F.broadcast(_runs(placed)), "slice").where(F.expr("serial BETWEEN first AND last"))
+    runs = broadcast_if_small(materialize(_runs(placed).withColumn("slice", digest("slice")), "shard-runs"))
+    in_runs = sliced.withColumn("slice", digest("slice")).join(runs, "slice").where("serial BETWEEN first AND last")
     return unpack(in_runs, "size", "shard", slot=F.col("first_slot") + F.col("serial") - F.col("first"))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` as one new Parquet folder per shard, in slot order."""
-    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def _runs(placed: DataFrame) -> DataFrame:
     """The serials `first` to `last` that each slice gives to each shard, and the slot of the first of them."""
     runs = placed.groupBy("slice", "shard").agg(F.min("serial").alias("first"), F.max("serial").alias("last"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from econlake.llm import sharding
 from tests.llm.corpora import DOCUMENTS, assert_clashes_survive, documents_of, with_clashes
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 
 def brute_force(texts: list, shards: int) -> list[tuple]:
@@ -73,3 +73,26 @@ def test_stored_order_holds_beyond_a_hundred_thousand_parts(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path))
     sharded = sharding.assign_shards(stored, 1, sharding.stored_order(stored))
     assert rows(sharded, "slot", "doc_id") == list(enumerate(numbers))
+    assert rows(sharding.assign_stored_shards(stored, 1)) == rows(sharded)
+
+
+def test_stored_rows_are_cut_where_they_lie(spark, many_slices, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "SLICE_BITS", 5)
+    chance = random.Random(1)
+    texts = [chance.choice([None, "", "copy", "é" * chance.randrange(900)]) for _ in range(1_500)] + ["a" * 200_000]
+    docs = with_clashes(documents_of(spark, texts), "size", "shard", "first")
+    docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "stored"))
+    sharded = sharding.assign_stored_shards(spark.read.parquet(str(tmp_path / "stored")), 13)
+    assert "Exchange hashpartitioning" not in physical_plan(sharded)
+    assert sum(str(tmp_path / "stored") in file for file in sharded.inputFiles()) == 3
+    assert rows(sharded, "doc_id", "size", "shard", "slot") == brute_force(texts, 13)
+    assert_clashes_survive(sharded.toArrow())
+
+
+def test_stored_rows_that_were_filtered_or_repeated_still_get_gapless_slots(spark, tmp_path):
+    docs = documents_of(spark, ["text"] * 4)
+    docs.coalesce(1).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    uses = F.explode(F.array_repeat(F.lit(0), F.lit([1, 0, 2, 1])[F.col("doc_id")]))
+    for given, ids in [(docs, [0, 1, 2, 3]), (stored.select("*", uses), [0, 2, 2, 3]), (stored.where("false"), [])]:
+        assert rows(sharding.assign_stored_shards(given, 1), "slot", "doc_id") == list(enumerate(ids))
