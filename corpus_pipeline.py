@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into shards in the order in which they are stored, so that the curriculum is preserved."""
-    return sharding.assign_shards(docs, SHARDS, order=sharding.stored_order(docs))
+    return sharding.assign_stored_shards(docs, SHARDS)
 
 
 STAGES = [
