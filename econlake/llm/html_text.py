@@ -14,7 +14,7 @@ from econlake.llm.frames import pack, unpack
 
 # A comment, an element of raw text, a tag, or a declaration. One that never closes runs to the end, as in a browser.
 MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (script|style|textarea|title) (?=[\s>]) .*? (?:</\1\b[^>]*>?|\Z)
            | (/?) ([a-z][^\s/>]*) ((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*) >?
            | [!?/][^>]*>? )""",
@@ -24,7 +24,9 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 # Element names from the HTML standard, by the part they play here.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN_TAGS = frozenset("audio button canvas iframe noscript select svg template video".split())
+UNSEEN_TAGS = frozenset(
+    "audio button canvas datalist iframe noembed noframes noscript object select svg template video".split()
+)
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 PARAGRAPH_TAGS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
 LIST_TAGS = frozenset("blockquote dl ol table tbody tfoot thead tr ul".split())
@@ -139,6 +141,8 @@ class _Page:
             for implied in ("p", *IMPLIED_ENDS.get(tag, ())):
                 if self._current.block.tag == implied:
                     self._close(implied)
+        elif tag == self._current.tag == "a":
+            self._close(tag)
         element = _described(tag, attributes, self._current)
         if element.is_furniture:
             self._end_block()
@@ -148,6 +152,9 @@ class _Page:
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
+        # As in a browser, these two end tags break the line even where no such element is open.
+        if tag in ("p", "br"):
+            self._end_block()
         while self._open_tags[tag]:
             closed = self._current
             if closed.block is closed:
@@ -183,7 +190,7 @@ def _described(tag: str, attributes: str, parent: _Element) -> _Element:
 def _heed_attributes(element: _Element, attributes: dict[str, str]) -> None:
     element.classes = attributes.get("class", "")
     element.is_link |= element.tag == "a" and "href" in attributes
-    style = attributes.get("style", "").replace(" ", "")
+    style = "".join(attributes.get("style", "").lower().split())
     element.is_unseen |= "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
     # The id of a heading is a link target that is spelled like the heading, whatever that says.
     own_id = "" if element.tag[1:].isdigit() else attributes.get("id", "")
@@ -229,12 +236,26 @@ def _acquit_lead_article(elements: list[_Element]) -> None:
     """On and around the article with a page's only headline, a name like "sidebar-layout" just describes the page."""
     if sum(element.tag == "h1" for element in elements) != 1:
         return
-    wrapper = next((element for element in elements if element.tag == "article" and element.holds_headline), None)
+    holders = [element for element in elements if element.holds_headline]
+    articles = [element for element in holders if element.tag == "article"]
+    with_prose = {element.parent.block for element in elements if element.tag == "p"}
+    posts = [element for element in holders if element.bonus and element in with_prose and not element.is_furniture]
+    # A masthead, too, may wrap a headline and a motto in a "content" box, so such a name counts only as a last resort.
+    wrapper = next(iter(articles or (posts if posts and not _has_free_paragraph(elements) else [])), None)
     while wrapper:
         wrapper.is_furniture &= wrapper.tag in FURNITURE_TAGS
         wrapper = wrapper.parent
 
 
+def _has_free_paragraph(elements: list[_Element]) -> bool:
+    """Whether any paragraph lies outside all furniture."""
+    free = {elements[0]}
+    for element in elements[1:]:
+        if element.parent in free and not element.is_furniture:
+            free.add(element)
+    return any(element.tag == "p" for element in free)
+
+
 def _award_points(blocks: list[_Block], elements: list[_Element]) -> None:
     """An element's `own_points` end up as those of its best single run of paragraphs, which many remarks never make."""
     for block in blocks:

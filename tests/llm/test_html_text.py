@@ -49,6 +49,15 @@ PAGES = {
         f'<div class="sidebar"><article><h2>Teaser</h2><p>{OTHER * 9}</article></div></div>',
         f"Title\n{ARTICLE}",
     ),
+    "misleading names around a post": (
+        f'<div class="content-sidebar-wrap"><div class="post"><h1>Title</h1>{BODY}</div>'
+        f'<div class="sidebar"><p>{OTHER * 9}</div></div>',
+        f"Title\n{ARTICLE}",
+    ),
+    "a masthead with a content box": (
+        f'<div class="masthead"><div class="content"><h1>Site</h1><p>{OTHER * 9}</div></div><div>{BODY}</div>',
+        ARTICLE,
+    ),
     "lists, quotes and cells": (
         f"<div>{BODY}<ul><li>a<li>b<ol><li>c</ol></ul><blockquote>d</blockquote><table><tr><th>e<td>f</table></div>",
         f"{ARTICLE}\na\nb\nc\nd\ne\nf",
@@ -59,6 +68,11 @@ PAGES = {
     ),
     "hidden parts": (f'<div>{BODY}<p hidden>{OTHER}<p style="display: none">{OTHER}</p><noscript>{OTHER}', ARTICLE),
     "broken markup": (f"</div><![odd]><article><p><b>{FIRST}<br><p>{SECOND}</i></article><footer>{OTHER}", ARTICLE),
+    "oddly closed comments": (f"<div><!--><p>{FIRST}<!---><!-- {OTHER} --!><p>{SECOND}</div>", ARTICLE),
+    "stray end tags": (f"<div>{FIRST}</p>{SECOND}</br>End.</div>", f"{ARTICLE}\nEnd."),
+    "unclosed link": (f'<p><a href="/1">One <a href="/2">two</a> {FIRST}', f"One two {FIRST}"),
+    "fallbacks": (f"<div>{BODY}<object>{OTHER}</object><noembed>{OTHER}</noembed><datalist><option>{OTHER}", ARTICLE),
+    "hidden in capitals": (f'<div>{BODY}<p style="DISPLAY:\tNONE">{OTHER}', ARTICLE),
     "bare text": ("just text", "just text"),
     "no article": (f"<nav>{OTHER}</nav><footer>{OTHER}</footer>", ""),
     "only links": (f"<ul>{LINKS}</ul>", ""),
