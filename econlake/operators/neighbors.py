@@ -12,14 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from econlake import schemas
-from econlake.functions.vectors import as_directions, run_starts, split_by
+from econlake.functions.vectors import as_directions, run_starts
 from econlake.operators.ranking import top_per_group
-from econlake.session import collect_if_small, materialize, spread
+from econlake.operators.tiles import compare_by_cell, in_one_cell
 
 # At 768 dimensions these are 13 MB of broadcast queries, and 50 MB for either side of a tile.
 MAX_BROADCAST_QUERIES = 4_096
@@ -54,8 +54,7 @@ def candidates(
     sides are shuffled into tiles.
     """
     if "cell" not in corpus.columns:
-        only_cell = F.array(F.lit(0))
-        queries, corpus = queries.withColumn("cells", only_cell), corpus.withColumn("cell", F.explode(only_cell))
+        queries, corpus = in_one_cell(queries, corpus)
     elif broadcast_limit and (queries.agg(F.sum(F.size("cells"))).first()[0] or 0) > MAX_BROADCAST_PROBES:
         broadcast_limit = 0
     queries = queries.select("query_id", "k", "embedding", "cells")
@@ -66,8 +65,7 @@ def candidates(
         .add("item_id", corpus.schema["item_id"].dataType)
         .add("similarity", schemas.DOUBLE)
     )
-    few = collect_if_small(queries, broadcast_limit)
-    return _tiled(queries, corpus, schema, tile_rows) if few is None else _scanned(few, corpus, schema)
+    return compare_by_cell(queries, corpus, _best_matches, schema, broadcast_limit, tile_rows, tile_rows)
 
 
 def similarity_steps(cosines: np.ndarray) -> np.ndarray:
@@ -76,51 +74,7 @@ def similarity_steps(cosines: np.ndarray) -> np.ndarray:
     return (scaled + np.copysign(0.5, scaled)).astype(np.int64)
 
 
-def _scanned(queries: pa.Table, corpus: DataFrame, schema: StructType) -> DataFrame:
-    probed = queries["cells"].combine_chunks()
-    asker_of = pc.list_parent_indices(probed).to_numpy()
-    askers = {cell: asker_of[places] for cell, places in split_by(probed.flatten())}
-    shared = corpus.sparkSession.sparkContext.broadcast((queries.drop_columns("cells").combine_chunks(), askers))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_queries, rows_by_cell = shared.value
-        for batch in batches:
-            for cell, rows in split_by(batch["cell"]):
-                yield from _best_matches(all_queries.take(rows_by_cell[cell]), pa.table(batch.take(rows)))
-
-    asked_for = corpus.where(F.col("cell").isin(list(askers)))
-    return asked_for.select("cell", "item_id", "embedding").mapInArrow(scan, schema)
-
-
-def _tiled(queries: DataFrame, corpus: DataFrame, schema: StructType, tile_rows: int) -> DataFrame:
-    """Split each cell's queries into blocks and its vectors into shards, so that no tile outgrows a task."""
-    asking = spread(queries).withColumn("cell", F.explode("cells")).drop("cells")
-    parts = F.ceil(F.count("*") / tile_rows).cast("int")
-    blocks = asking.groupBy("cell").agg(parts.alias("blocks"))
-    shards = corpus.groupBy("cell").agg(parts.alias("shards"))
-    layout = materialize(blocks.join(shards, "cell"), "tiles")
-
-    def into_tiles(rows: DataFrame, own: str, other: str, payload: list[str]) -> GroupedData:
-        identity = [name for name in rows.columns if name != "embedding"]
-        placed = (
-            rows.join(layout, "cell")
-            .withColumn(own, F.pmod(F.hash(*identity), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        )
-        return placed.select("cell", "block", "shard", *payload, "embedding").groupBy("cell", "block", "shard")
-
-    def compare(block: pa.Table, shard: pa.Table) -> pa.Table:
-        columns = [block.field("query_id"), block.field("k"), shard.field("item_id"), pa.field("similarity", "double")]
-        result = pa.schema([column.with_nullable(True) for column in columns])
-        return pa.Table.from_batches(_best_matches(block, shard), result)
-
-    query_tiles = into_tiles(asking, "block", "shard", ["query_id", "k"])
-    return query_tiles.cogroup(into_tiles(corpus, "shard", "block", ["item_id"])).applyInArrow(compare, schema)
-
-
 def _best_matches(queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatch]:
-    if not (queries.num_rows and corpus.num_rows):
-        return
     by_id = pc.sort_indices(corpus["item_id"]).to_numpy()
     ids = corpus["item_id"].take(by_id).combine_chunks()
     vectors = as_directions(corpus["embedding"].take(by_id))
