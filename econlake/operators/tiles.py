@@ -64,8 +64,8 @@ def _tiled(
     queries: DataFrame, corpus: DataFrame, compare: Compare, schema: StructType, block_rows: int, shard_rows: int
 ) -> DataFrame:
     asking = spread(queries).withColumn("cell", F.explode("cells")).drop("cells")
-    blocks = asking.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    shards = corpus.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    blocks = asking.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"))
+    shards = corpus.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards"))
     layout = materialize(blocks.join(shards, "cell"), "tiles")
     result = to_arrow_schema(schema)
 
@@ -76,10 +76,10 @@ def _tiled(
             .withColumn(own, F.pmod(F.hash(*identity), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         )
-        return placed.select("block", "shard", *rows.columns).groupBy("cell", "block", "shard")
+        return placed.select("_block", "_shard", *rows.columns).groupBy("cell", "_block", "_shard")
 
     def compare_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(compare(block, shard) if block.num_rows and shard.num_rows else [], result)
 
-    query_tiles = into_tiles(asking, "block", "shard")
-    return query_tiles.cogroup(into_tiles(corpus, "shard", "block")).applyInArrow(compare_tile, schema)
+    query_tiles = into_tiles(asking, "_block", "_shard")
+    return query_tiles.cogroup(into_tiles(corpus, "_shard", "_block")).applyInArrow(compare_tile, schema)
