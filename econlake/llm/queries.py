@@ -1,13 +1,17 @@
-"""Ready-made corpus queries over a folder of `documents`, `pages`, `labels` and `benchmark` tables."""
+"""Ready-made corpus queries over a folder of `documents`, `pages`, `labels`, `benchmark` and `embeddings` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econlake.functions.text import or_empty
 from econlake.llm import (
+    alignment,
+    alignment_digests,
     boilerplate,
     classifier,
     decontamination,
+    dimension_scan,
+    hard_negatives,
     html_text,
     mixing,
     near_duplicates,
@@ -16,10 +20,12 @@ from econlake.llm import (
 )
 from econlake.llm.minhash import MinHash
 from econlake.llm.text import digest
-from econlake.session import materialize
+from econlake.llm.vocabularies import vocabulary_path
+from econlake.session import materialize, spread
 from econlake.sources.inputs import input_path
 
 SHARDS = 16
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +96,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.arrays_overlap("broken_rules", base_names).alias("base_failed"),
         *("kept", "broken_rules"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly the ten nearest other rows, by Euclidean distance, of every row whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return dimension_scan.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its pairs of linked tokens are in the corpus."""
+    aligner = alignment.Aligner(*(vocabulary_path(name, vocabulary_dir) for name in ALIGNED_VOCABULARIES))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digests = aligner.derive(spread(docs), alignment_digests.columns, alignment_digests.COLUMNS)
+    digests = materialize(digests.drop("text"), "alignments")
+    return alignment.weigh_links(digests, alignment.count_links(digests)).select(
+        *("doc_id", "n_a", "n_b", "n_groups"),
+        F.size("links").cast("long").alias("n_links"),
+        *("n_best", "count_sum", "groups_sha256"),
+    )
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every row whose id is divisible by 50."""
+    return triplets_of(read_table(spark, data_dir, "embeddings"))
+
+
+def triplets_of(vectors: DataFrame) -> DataFrame:
+    """`hard_negative_triplets` for any table of labelled embeddings."""
+    return hard_negatives.Miner().mine(vectors.where(F.col("vec_id") % 50 == 0), vectors)

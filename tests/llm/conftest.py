@@ -1,5 +1,7 @@
 import pytest
 
+from econlake.llm import frames, vectors
+
 
 @pytest.fixture
 def many_slices(spark):
@@ -7,3 +9,16 @@ def many_slices(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """A switch to the plans of a large corpus: nothing is broadcast for being small, and tiles are many."""
+
+    def switch():
+        monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(vectors, "TILE_BYTES", 8_000)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    yield switch
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

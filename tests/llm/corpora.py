@@ -1,5 +1,6 @@
 """Builders of small corpora, all made up for the tests, and plain-Python readings of what the operators compute."""
 
+import math
 import random
 import re
 from collections import defaultdict
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string"
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 PYTHON_NODES = re.compile("Python|InArrow|InPandas|ExistingRDD")
 
 # Names that the operators use for their working columns, and one that needs quoting.
@@ -73,3 +75,19 @@ def linked_pairs(sets: dict, percent: int) -> list[tuple]:
         if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
             pairs.append((one, other))
     return pairs
+
+
+def embeddings_of(spark, vectors: list, labels: list | None = None) -> DataFrame:
+    """Vectors, with labels if given, under the ids 0, 1, 2 and so on."""
+    records = [(n, vector, labels[n] if labels else 0) for n, vector in enumerate(vectors)]
+    return frame(spark, EMBEDDINGS, records)
+
+
+def nearest_by_brute_force(records: list[tuple], is_query, k: int = 10) -> list[tuple]:
+    """For each query among the pairs of an id and a vector: its id, and the rank, id and distance of each hit."""
+    longest, hits = max(len(vector) for _, vector in records), []
+    vectors = {vec_id: vector + [0.0] * (longest - len(vector)) for vec_id, vector in records}
+    for query in filter(is_query, vectors):
+        others = sorted((math.dist(vectors[query], vector), n) for n, vector in vectors.items() if n != query)
+        hits += [(query, rank, other, distance) for rank, (distance, other) in enumerate(others[:k], 1)]
+    return sorted(hits)

@@ -13,7 +13,7 @@ import pytest
 import corpus_pipeline
 from econlake.llm import queries, queries_sql
 from econlake.session import materialize
-from tests.llm.corpora import PYTHON_NODES, first_ids, linked_pairs, shingles_of, words_of
+from tests.llm.corpora import PYTHON_NODES, first_ids, linked_pairs, nearest_by_brute_force, shingles_of, words_of
 from tests.support import assert_same_rows, data_dir, physical_plan, rows, sql_result
 
 DATA = "sf0.01"
@@ -22,6 +22,7 @@ EXPECTED = {
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.benchmark_leaks: queries_sql.CONTAINED_ITEMS,
     queries.quality_verdicts: queries_sql.BASE_QUALITY_COUNTS,
+    queries.hard_negative_triplets: queries_sql.HARD_NEGATIVE_TRIPLETS,
 }
 NATIVE = (queries.balanced_shards, queries.source_mix, queries.benchmark_leaks, queries.quality_verdicts)
 
@@ -46,8 +47,16 @@ def outcomes(spark):
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(outcomes, query):
-    sql = f"WITH benchmark AS (FROM '{data_dir(DATA)}/benchmark.parquet') FROM ({EXPECTED[query]})"
-    assert_same_rows(outcomes[query][0], sql_result(data_dir(DATA), sql))
+    tables = ", ".join(f"{name} AS (FROM '{data_dir(DATA)}/{name}.parquet')" for name in ("benchmark", "embeddings"))
+    assert_same_rows(outcomes[query][0], sql_result(data_dir(DATA), f"WITH {tables} FROM ({EXPECTED[query]})"))
+
+
+def test_nearest_embeddings_reach_nine_tenths_of_brute_force(spark):
+    vectors = rows(pq.read_table(f"{data_dir('sf0.1')}/embeddings.parquet"), "vec_id", "embedding")
+    exact = nearest_by_brute_force(vectors, lambda vec_id: vec_id % 100 == 0)
+    found = rows(queries.nearest_embeddings(spark, data_dir("sf0.1")))
+    assert [hit[:2] for hit in found] == [hit[:2] for hit in exact]
+    assert len({hit[::2] for hit in found} & {hit[::2] for hit in exact}) >= 0.9 * len(exact)
 
 
 def test_no_plan_has_a_cross_join_and_the_native_ones_no_python(outcomes):
