@@ -39,5 +39,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("econlake").setLevel(logging.INFO)
-    passed = args.command(Invocation(Lake(spark or build_session(), args.lake), args))
+    passed = args.command(Invocation(Lake(spark or build_session(), args.lake, args.parts), args))
     return 1 if passed is False else 0

@@ -16,7 +16,7 @@ from econlake.operators.inference import Answering, Embedding
 from econlake.operators.star import Catalogs, Star
 from econlake.plans import warehouse
 from econlake.plans.ingestion import ReportScope, SeriesScope
-from econlake.plans.lake import Lake
+from econlake.plans.lake import PARTS, Lake
 from econlake.plans.refresh import STAGES
 from econlake.sources import files
 from econlake.sources.inputs import input_path, read_input
@@ -31,6 +31,7 @@ def _codes(text: str) -> list[str]:
 COMMON = {
     "--lake": {"required": True, "help": "the root folder of the warehouse's tables"},
     "--inputs": {"help": "a folder of <table>.parquet inputs that take the place of the lake's own"},
+    "--parts": {"type": int, "default": PARTS, "help": "hash partitions of new report, chunk and vector tables"},
 }
 COUNTRIES = {"--countries": {"type": _codes, "help": "country codes with commas (default: the whole catalog)"}}
 SERIES = COUNTRIES | {

@@ -20,20 +20,21 @@ from econlake.cli.arguments import (
     Invocation,
 )
 from econlake.functions.vectors import is_usable
-from econlake.operators import browsing, passages, vector_table
-from econlake.operators.search import ITEM_TYPES, SIMILAR_ITEMS, hybrid, nearest_chunks, unified
+from econlake.operators import browsing, gram_lists, passages, quantization, vector_table
+from econlake.operators.search import ITEM_TYPES, SIMILAR_ITEMS, check_searches, hybrid, nearest_chunks, unified
 from econlake.operators.serving import DEFAULT_PAGE_SIZE
-from econlake.plans import answers, increments, ingestion, serving, vectors, warehouse
-from econlake.plans.indexes import StoredIndex
+from econlake.operators.star import dim_countries
+from econlake.plans import answers, increments, ingestion, serving, vectors, warehouse, withdrawals
+from econlake.plans.codes import StoredCodes
+from econlake.plans.indexes import SEARCH_INDEX, StoredIndex
 from econlake.plans.refresh import Refresh, index_reports
+from econlake.plans.text_indexes import GramIndex, StoredTerms
 from econlake.queries.registry import QUERIES
 from econlake.streaming.feeds import arriving_files
 from econlake.streaming.jobs import Streams
 
 log = logging.getLogger(__name__)
 
-INDEX_NAME = "vectors"
-
 
 def load_catalogs(run: Invocation) -> None:
     """Replace the stored catalogs with two CSV files."""
@@ -88,6 +89,11 @@ def build_source_facts(run: Invocation) -> None:
     warehouse.build_source_facts(run.lake, run.table("bronze_observations"), run.catalogs())
 
 
+def bucket_facts(run: Invocation) -> None:
+    """Copy the served facts into buckets by series, for serve --bucketed."""
+    warehouse.bucket_facts(run.lake, run.served_star().facts())
+
+
 def build(run: Invocation) -> None:
     """Rebuild the Gold tables from Bronze."""
     warehouse.build_gold(run.lake, run.table("bronze_observations"), run.catalogs())
@@ -136,6 +142,15 @@ def refresh_corpus(run: Invocation) -> None:
     _show(increments.refresh_report_corpus(run.lake, *given).groupBy("action").count())
 
 
+def withdraw(run: Invocation) -> None:
+    """Remove reports with their chunks and vectors: those in a file of ids, or else those that are gone upstream."""
+    if run.args.ids:
+        removed = withdrawals.withdraw(run.lake, run.lake.spark.read.text(run.args.ids).toDF("doc_id"))
+    else:
+        removed = withdrawals.withdraw_gone(run.lake, run.table("report_texts"))
+    _show(removed.groupBy().sum(*withdrawals.HOLDINGS))
+
+
 def embed(run: Invocation) -> None:
     """Embed the indicators or chunks whose vector is missing, from another model or from another text."""
     if run.args.items == "indicators":
@@ -146,12 +161,14 @@ def embed(run: Invocation) -> None:
 
 
 def upsert_vectors(run: Invocation) -> None:
-    """Merge the inputs' vector writes into the vector table, and into its index if one has been built."""
-    index = StoredIndex(run.lake, INDEX_NAME)
+    """Merge the inputs' vector writes into the vector table, and into its index and codes where built."""
+    index = StoredIndex(run.lake, SEARCH_INDEX)
     if index.exists():
-        vectors.upsert_indexed(run.lake, index, run.table("vector_writes"))
+        valid = vectors.upsert_indexed(run.lake, index, run.table("vector_writes"))
     else:
-        vectors.upsert(run.lake, run.table("vector_writes"))
+        valid = vectors.upsert(run.lake, run.table("vector_writes"))
+    if (codes := StoredCodes(run.lake, SEARCH_INDEX)).exists():
+        codes.update(run.lake.vectors.lookup(valid.select(vector_table.KEY)))
 
 
 def prune_vectors(run: Invocation) -> None:
@@ -166,7 +183,29 @@ def build_index(run: Invocation) -> None:
         StoredIndex(run.lake, serving.ITEM_INDEX, *tuning).build(run.item_vectors(), tune_for=ITEM_TYPES)
     else:
         usable = run.table("vector_store").where(is_usable("embedding"))
-        StoredIndex(run.lake, INDEX_NAME, *tuning).build(usable, tune_for=[vector_table.INDICATOR, vector_table.CHUNK])
+        StoredIndex(run.lake, SEARCH_INDEX, *tuning).build(usable, [vector_table.INDICATOR, vector_table.CHUNK])
+
+
+def compress_vectors(run: Invocation) -> None:
+    """Learn new codebooks, and store a short code for every vector."""
+    StoredCodes(run.lake, SEARCH_INDEX).build(run.table("vector_store"), run.args.sample_rows)
+
+
+def index_texts(run: Invocation) -> None:
+    """Bring the text indexes of the chunks or of the catalog up to date; only new texts are unfolded."""
+    index_of, table, texts_of = TEXT_INDEXES[run.args.items]
+    _show(index_of(run.lake).update(texts_of(run.table(table))).groupBy("change").count())
+    if run.args.items == "indicators":
+        StoredTerms(run.lake).build(run.table(table))
+
+
+def find(run: Invocation) -> None:
+    """Look the texts of the inputs' searches up in a text index, under responses/find."""
+    index = TEXT_INDEXES[run.args.items][0](run.lake)
+    if not index.exists():
+        raise FileNotFoundError(f"run index-texts {run.args.items} first")
+    searches = run.lake.admit(check_searches(run.table("search_requests"), need_embedding=False), "invalid_searches")
+    run.lake.table("responses/find").replace(index.search(searches))
 
 
 def similar(run: Invocation) -> None:
@@ -192,12 +231,19 @@ def serve_sources(run: Invocation) -> None:
 
 def serve(run: Invocation) -> None:
     """Answer the inputs' data requests from the lake's served tables, under responses/."""
-    serving.answer_requests(run.lake, run.table("serving_requests"), run.served_star())
+    serving.answer_requests(run.lake, run.table("serving_requests"), run.served_star(), run.args.bucketed)
+
+
+def serve_ranges(run: Invocation) -> None:
+    """Answer the inputs' range requests, which may each name a source, under responses/source_ranges."""
+    answered = serving.source_ranges(run.lake, run.table("range_requests"), dim_countries(run.table("country_catalog")))
+    run.lake.table("responses/source_ranges").replace(answered)
 
 
 def search(run: Invocation) -> None:
     """Answer the inputs' searches, embedding those without a vector, under responses/search."""
-    searches = serving.prepare_searches(run.lake, run.table("search_requests"), run.embedding())
+    needs_vector = run.args.kind != "fused"
+    searches = serving.prepare_searches(run.lake, run.table("search_requests"), run.embedding(), needs_vector)
     run.lake.table("responses/search").replace(SEARCHES[run.args.kind](searches, run))
 
 
@@ -224,6 +270,9 @@ def stream(run: Invocation) -> None:
 def compact(run: Invocation) -> None:
     """Fold each upserted table's changes into one full copy."""
     run.lake.compact()
+    for index_of, _, _ in TEXT_INDEXES.values():
+        if index_of(run.lake).exists():
+            index_of(run.lake).compact()
 
 
 def query(run: Invocation) -> None:
@@ -248,7 +297,19 @@ SEARCHES = {
         asked, *map(run.table, ("vector_store", "indicator_catalog", "bronze_chunks")), run.current_reports()
     ),
     "chunks": lambda asked, run: nearest_chunks(asked, run.table("vector_store")),
-    "indexed-chunks": lambda asked, run: StoredIndex(run.lake, INDEX_NAME).search(vector_table.CHUNK, asked),
+    "indexed-chunks": lambda asked, run: StoredIndex(run.lake, SEARCH_INDEX).search(vector_table.CHUNK, asked),
+    "pruned-chunks": lambda asked, run: StoredIndex(run.lake, SEARCH_INDEX).search_exactly(vector_table.CHUNK, asked),
+    "compressed-chunks": lambda asked, run: StoredCodes(run.lake, SEARCH_INDEX).search(
+        vector_table.CHUNK, asked, run.table("vector_store"), run.args.shortlist
+    ),
+    "fused": lambda asked, run: serving.fused_search(
+        run.lake, asked, run.table("vector_store"), run.table("indicator_catalog")
+    ),
+}
+
+TEXT_INDEXES = {
+    "indicators": (GramIndex.of_catalog, "indicator_catalog", gram_lists.catalog_texts),
+    "chunks": (GramIndex.of_chunks, "bronze_chunks", gram_lists.chunk_texts),
 }
 
 STREAMS = {
@@ -279,12 +340,14 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     refresh_facts: SAVED | SERIES | SERVING,
     build: {},
     build_source_facts: {},
+    bucket_facts: SCHEMA,
     check: {},
     export: SERVING,
     publish: SERVING,
     refresh: SAVED | SERIES | SERVING | MODEL | RESUMING,
     index_corpus: SAVED | LISTINGS | CHUNKING | MODEL,
     refresh_corpus: CHUNKING | MODEL,
+    withdraw: {"--ids": {"help": "a text file with one doc_id to a line"}},
     embed: {
         "items": {"choices": ["indicators", "chunks"]},
         "--which": {"choices": list(EMBEDDING_JOBS), "default": "missing"},
@@ -298,15 +361,23 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
         "--target-recall": {"type": float, "default": StoredIndex.target},
         "--trials": {"type": int, "default": StoredIndex.trials, "help": "members to measure the recall on"},
     },
+    compress_vectors: {"--sample-rows": {"type": int, "default": quantization.SAMPLE_ROWS}},
+    index_texts: {"items": {"choices": list(TEXT_INDEXES)}},
+    find: {"items": {"choices": list(TEXT_INDEXES)}},
     similar: {"item_type": {"choices": ITEM_TYPES}, "ids": {}, "--k": {"type": int, "default": SIMILAR_ITEMS}},
     browse: {
         **{f"--{name}".replace("_", "-"): {} for name in ("text", *browsing.FILTERS)},
         "--page": {"type": int, "default": 1},
         "--page-size": {"type": int, "default": DEFAULT_PAGE_SIZE},
     },
-    serve: SCHEMA,
+    serve: SCHEMA | {"--bucketed": {"action": "store_true", "help": "take time series from the bucket-facts copy"}},
+    serve_ranges: {},
     serve_sources: SCHEMA | {"--source": {"help": "the one source to serve (default: all)"}},
-    search: MODEL | {"--kind": {"choices": list(SEARCHES), "default": "hybrid"}},
+    search: {
+        "--kind": {"choices": list(SEARCHES), "default": "hybrid"},
+        "--shortlist": {"type": int, "default": quantization.SHORTLIST, "help": "for compressed-chunks"},
+        **MODEL,
+    },
     answer: SCHEMA | MODEL,
     answer_from_reports: SCHEMA | MODEL,
     stream: {

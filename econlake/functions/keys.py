@@ -12,3 +12,8 @@ def surrogate_key(natural_key: str) -> Column:
 def chunk_id(doc_id: Column | str, chunk_index: Column | str) -> Column:
     """The report's id, an underscore and the chunk's index in at least four digits."""
     return F.format_string("%s_%04d", doc_id, chunk_index)
+
+
+def as_share(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1."""
+    return hashed / 2.0**64 + 0.5

@@ -1,5 +1,7 @@
 """Expressions over text."""
 
+import unicodedata
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,8 +51,9 @@ def flag(text: Column | str) -> Column:
 
 def whole_words(text: Column | str, pattern: str) -> Column:
     """The distinct words that match `pattern` from end to end, in order of first appearance."""
-    bounded = f"(?<!{WORD_CHARACTER})(?:{pattern})(?!{WORD_CHARACTER})"
-    return F.array_distinct(F.regexp_extract_all(or_empty(text), F.lit(bounded), 0))
+    # Other words are consumed whole, because Java's look-behind sees only half of a letter beyond U+FFFF.
+    any_word = f"({pattern})(?!{WORD_CHARACTER})|{WORD_CHARACTER}+"
+    return F.array_remove(F.array_distinct(F.regexp_extract_all(or_empty(text), F.lit(any_word), 1)), "")
 
 
 def terms(text: Column | str) -> Column:
@@ -58,6 +61,11 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def folded_words(text: Column | str) -> Column:
+    """Like `terms`, without accents and other marks."""
+    return terms(F.regexp_replace(_decomposed(F.lower(or_empty(text))), r"\p{M}+", ""))
+
+
 @batch_function(schemas.STRING)
 def shortest_decimal(values: pa.Array) -> pa.Array:
     """Print a double with the fewest digits that identify it, and null as 'None'.
@@ -66,3 +74,9 @@ def shortest_decimal(values: pa.Array) -> pa.Array:
     1.9999999999999998E23), so no built-in expression gives this text.
     """
     return pa.array(map(repr, values.to_pylist()), pa.string())
+
+
+@batch_function(schemas.STRING)
+def _decomposed(texts: pa.Array) -> pa.Array:
+    """The canonical decomposition, for which Spark has no function."""
+    return pa.array([unicodedata.normalize("NFD", text) for text in texts.to_pylist()], pa.string())

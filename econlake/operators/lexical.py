@@ -1,5 +1,6 @@
 """Text search for whole tables of queries, by equi-joins on inverted lists."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,11 @@ WAVE_GROWTH = 16
 # So few pairs that one task checks them in moments.
 FEW_PAIRS = 200_000
 
+# Gives, from a stored index of the catalog, each item with each wanted `gram` that it holds.
+Holders = Callable[[DataFrame], DataFrame]
 
-def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> DataFrame:
+
+def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int, holders: Holders | None = None) -> DataFrame:
     """The first `limit` indicators, by code, whose name or description contains each distinct `pattern`.
 
     Patterns are lower case. In them '%' stands for any run of characters and '_' for one. Returns
@@ -31,9 +35,9 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int) -> Da
     the indicators that hold its rarest gram. It is checked against them in order of code, in growing
     waves, and retires once it has its hits. The result is exact, and a broad pattern costs what its
     first hits cost, however large the catalog is. Where all candidates together are no more than a
-    first wave could hold, they are checked at once.
+    first wave could hold, they are checked at once. Without `holders`, the catalog is unfolded into its grams first.
     """
-    anchors, postings = _anchored(patterns, indicators)
+    anchors, postings = _anchored(patterns, indicators, holders)
     checked, reach, found = 0, FIRST_WAVE * limit, []
     pairs, anchored = anchors.agg(F.sum("candidates"), F.count("*")).first()
     if (pairs or 0) <= min(anchored * reach, FEW_PAIRS):
@@ -67,7 +71,7 @@ def all_matches(patterns: DataFrame, indicators: DataFrame) -> DataFrame:
 def containing(indicators: DataFrame, text: str) -> DataFrame:
     """The indicators that match a single text, for which a plain scan is the cheapest way."""
     asked = _lower_case(indicators).withColumn("pattern", F.lower(F.lit(text)))
-    matches = _occurring(asked.withColumn("regex", _wildcard_regex("pattern")))
+    matches = _occurring(asked.withColumn("regex", wildcard_regex("pattern")))
     return indicators.join(matches, "indicator_code", "left_semi")
 
 
@@ -95,18 +99,24 @@ def rank_by_terms(searches: DataFrame, items: DataFrame, max_hits: int) -> DataF
     return ranked.where(F.col("rank") <= F.col("max_hits")).select("query_id", "hit_type", "rank", "hit_id", "score")
 
 
-def _anchored(patterns: DataFrame, indicators: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _anchored(
+    patterns: DataFrame, indicators: DataFrame, holders: Holders | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Each `pattern` with its rarest `gram` and that gram's number of `candidates`, and the indicators of each gram.
 
     Grams multiply rows far beyond what Spark estimates. They are written out, so that it chooses
     between broadcast and shuffle by their true size.
     """
-    wanted = materialize(_pattern_grams(patterns.select("pattern").distinct()), "pattern-grams")
-    held = _text_grams(spread(_lower_case(indicators))).join(wanted, "gram", "left_semi")
+    wanted = materialize(pattern_grams(patterns.select("pattern").distinct()), "pattern-grams")
+    if holders:
+        held = holders(wanted).withColumnRenamed("item_id", "indicator_code")
+    else:
+        texts = _lower_case(indicators).select("indicator_code", F.concat_ws("\n", "name", "description").alias("text"))
+        held = text_grams(spread(texts)).join(wanted, "gram", "left_semi")
     postings = materialize(held.distinct(), "postings")
     spelled = wanted.where(F.isnotnull("pattern")).drop("gram")
     anchors = _rarest(wanted, postings, "pattern_id", "gram").join(spelled, "pattern_id").drop("pattern_id")
-    return materialize(anchors.withColumn("regex", _wildcard_regex("pattern")), "anchors"), postings
+    return materialize(anchors.withColumn("regex", wildcard_regex("pattern")), "anchors"), postings
 
 
 def _rarest(wanted: DataFrame, postings: DataFrame, owner: str, part: str) -> DataFrame:
@@ -121,7 +131,7 @@ def _matching(candidates: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def _occurring(pairs: DataFrame) -> DataFrame:
-    return pairs.where(_occurs_in("name") | _occurs_in("description")).select("pattern", "indicator_code")
+    return pairs.where(occurs_in("name") | occurs_in("description")).select("pattern", "indicator_code")
 
 
 def _lower_case(indicators: DataFrame) -> DataFrame:
@@ -135,7 +145,7 @@ def _gram() -> Column:
     return F.xxhash64(F.substring("bytes", "start", "width")).alias("gram")
 
 
-def _pattern_grams(patterns: DataFrame) -> DataFrame:
+def pattern_grams(patterns: DataFrame, widths: Sequence[int] = GRAM_WIDTHS) -> DataFrame:
     """The grams that tile each pattern's literal stretches.
 
     Only one row of a pattern carries its text, so a long pattern is not repeated for each gram.
@@ -148,7 +158,7 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
         patterns.withColumns({"pattern_id": F.unhex(F.sha2("pattern", 256)), "literals": F.split("pattern", "[%_]+")})
         .withColumn("longest", F.array_max(lengths))
         .withColumn("longest_place", F.array_position(lengths, F.col("longest")) - 1)
-        .withColumn("width", F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda each: each <= F.col("longest"))))
+        .withColumn("width", F.array_max(F.filter(F.lit(list(widths)), lambda each: each <= F.col("longest"))))
         .select("*", F.posexplode(F.col("literals").cast("array<binary>")).alias("place", "bytes"))
         .where(last_start >= 1)
         .withColumn("start", F.explode(starts))
@@ -156,18 +166,19 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
     )
 
 
-def _text_grams(texts: DataFrame) -> DataFrame:
+def text_grams(texts: DataFrame, widths: Sequence[int] = GRAM_WIDTHS) -> DataFrame:
+    """Every `gram` of each row's `text`, beside the row's other columns."""
     last_start = F.when(F.col("width") == 0, 1).otherwise(F.length("bytes") - F.col("width") + 1)
     return (
-        texts.select("indicator_code", F.concat_ws("\n", "name", "description").cast("binary").alias("bytes"))
-        .withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS))))
+        texts.withColumn("bytes", F.col("text").cast("binary"))
+        .withColumn("width", F.explode(F.lit(list(widths))))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("indicator_code", _gram())
+        .select(*texts.drop("text").columns, _gram())
     )
 
 
-def _wildcard_regex(pattern: str) -> Column:
+def wildcard_regex(pattern: str) -> Column:
     """The pattern as a regular expression; null if it has no wildcard.
 
     Each stretch between two '%' commits to its first occurrence, where LIKE would try every
@@ -178,5 +189,5 @@ def _wildcard_regex(pattern: str) -> Column:
     return F.when(F.col(pattern).rlike("[%_]"), F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")")))
 
 
-def _occurs_in(text: str) -> Column:
+def occurs_in(text: str) -> Column:
     return F.when(F.isnull("regex"), F.contains(text, "pattern")).otherwise(F.rlike(text, "regex"))

@@ -7,7 +7,8 @@ Queries have `query_id`, `k` and `embedding`; the corpus has `item_id` and `embe
 corpus also has a `cell`, each query meets only the vectors of its `cells`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ MAX_BROADCAST_PROBES = 2_000_000
 _QUERIES_PER_PRODUCT = 256
 _SIMILARITY_STEPS = 1_000_000
 
+Unpack = Callable[[pa.ChunkedArray], np.ndarray]
+
 
 def nearest(
     queries: DataFrame,
@@ -37,15 +40,27 @@ def nearest(
     max_k: int,
     broadcast_limit: int = MAX_BROADCAST_QUERIES,
     tile_rows: int = TILE_ROWS,
+    unpack: Unpack = as_directions,
 ) -> DataFrame:
-    """Each query's `k` items of greatest `similarity`, to six decimals, with their `rank`; ties go to the least id."""
-    found = candidates(queries, corpus, broadcast_limit, tile_rows)
-    ranked = top_per_group(found, ["query_id"], [F.desc("similarity"), "item_id"], max_k)
-    return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "item_id", "similarity")
+    """Each query's `k` items of greatest `similarity`, to six decimals, with their `rank`; ties go to the least id.
+
+    `unpack` turns the corpus's embeddings, in whatever form they are stored, into unit vectors.
+    """
+    return ranked(candidates(queries, corpus, broadcast_limit, tile_rows, unpack), max_k)
+
+
+def ranked(found: DataFrame, max_k: int) -> DataFrame:
+    """The best `k` of each query's candidates, with their `rank`."""
+    best = top_per_group(found, ["query_id"], [F.desc("similarity"), "item_id"], max_k)
+    return best.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "item_id", "similarity")
 
 
 def candidates(
-    queries: DataFrame, corpus: DataFrame, broadcast_limit: int = MAX_BROADCAST_QUERIES, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    corpus: DataFrame,
+    broadcast_limit: int = MAX_BROADCAST_QUERIES,
+    tile_rows: int = TILE_ROWS,
+    unpack: Unpack = as_directions,
 ) -> DataFrame:
     """Every block's best `k` items per query, which together hold the true best `k`.
 
@@ -65,7 +80,8 @@ def candidates(
         .add("item_id", corpus.schema["item_id"].dataType)
         .add("similarity", schemas.DOUBLE)
     )
-    return compare_by_cell(queries, corpus, _best_matches, schema, broadcast_limit, tile_rows, tile_rows)
+    compare = partial(_best_matches, unpack)
+    return compare_by_cell(queries, corpus, compare, schema, broadcast_limit, tile_rows, tile_rows)
 
 
 def similarity_steps(cosines: np.ndarray) -> np.ndarray:
@@ -74,10 +90,10 @@ def similarity_steps(cosines: np.ndarray) -> np.ndarray:
     return (scaled + np.copysign(0.5, scaled)).astype(np.int64)
 
 
-def _best_matches(queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatch]:
+def _best_matches(unpack: Unpack, queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatch]:
     by_id = pc.sort_indices(corpus["item_id"]).to_numpy()
     ids = corpus["item_id"].take(by_id).combine_chunks()
-    vectors = as_directions(corpus["embedding"].take(by_id))
+    vectors = unpack(corpus["embedding"].take(by_id))
     starts = run_starts([ids])
     items = len(starts)
     for block in queries.combine_chunks().to_batches(_QUERIES_PER_PRODUCT):

@@ -1,6 +1,6 @@
 """Data tests. Each returns the offending rows, so no rows means a pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from econlake.operators.star import Star
 from econlake.operators.validation import has_columns, null_columns
 
 # What the warehouse declares about its tables. Each dimension lists its hash key and its natural key.
+SILVER_TABLE = "silver_observations"
 SILVER_NOT_NULL = (*FIGURE, *silver.NAMES, "source")
 FACT_GRAIN = ("indicator_key", "country_key", "date_key", "source")
 DIMENSION_KEYS = {
@@ -22,6 +23,10 @@ DIMENSION_KEYS = {
     "dim_countries": ("country_key", "country_code"),
     "dim_indicators": ("indicator_key", "indicator_code"),
 }
+NOT_NULL = {SILVER_TABLE: SILVER_NOT_NULL, **DIMENSION_KEYS, schemas.FACT_TABLE: FACT_GRAIN}
+
+# The number of nulls by table and column.
+NullCounts = Mapping[str, Mapping[str, int]]
 
 
 def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -116,24 +121,33 @@ def chunk_integrity(chunks: DataFrame) -> DataFrame:
     return counted.withColumn("intact", F.greatest("missing_chunks", "surplus_rows", "bad_ids", "bad_lengths") == 0)
 
 
-def warehouse_report(silver_rows: DataFrame, star: Star) -> DataFrame:
+def warehouse_report(silver_rows: DataFrame, star: Star, nulls: NullCounts | None = None) -> DataFrame:
     """Run the 27 declared tests on Silver and Gold: one row per test, with its number of failures.
 
-    Silver and the fact table are each read once for all their tests.
+    Silver and the fact table are each read once for all their tests. A table whose `nulls` were
+    counted as it was written has only its keys read.
     """
-    silver_tests = _test_table("silver_observations", silver_rows, FIGURE, SILVER_NOT_NULL, {})
-    fact_tests = fact_report(schemas.FACT_TABLE, star.fact_economic_indicators, star)
-    return silver_tests.union(_test_dimensions(star)).union(fact_tests)
+    nulls = nulls or {}
+    silver_tests = _test_table(SILVER_TABLE, silver_rows, FIGURE, SILVER_NOT_NULL, {}, nulls)
+    fact_tests = fact_report(schemas.FACT_TABLE, star.fact_economic_indicators, star, nulls=nulls)
+    return silver_tests.union(_test_dimensions(star, nulls)).union(fact_tests)
 
 
-def fact_report(name: str, facts: DataFrame, star: Star, grain: Sequence[str] = FACT_GRAIN) -> DataFrame:
+def fact_report(
+    name: str, facts: DataFrame, star: Star, grain: Sequence[str] = FACT_GRAIN, nulls: NullCounts | None = None
+) -> DataFrame:
     """Test that a fact table's grain is filled and unique, and that each of its keys is in the star's dimensions."""
     parents = {keys[0]: getattr(star, dimension) for dimension, keys in DIMENSION_KEYS.items()}
-    return _test_table(name, facts, grain, grain, parents)
+    return _test_table(name, facts, grain, grain, parents, nulls or {})
 
 
 def _test_table(
-    name: str, rows: DataFrame, grain: Sequence[str], not_null: Sequence[str], parents: dict[str, DataFrame]
+    name: str,
+    rows: DataFrame,
+    grain: Sequence[str],
+    not_null: Sequence[str],
+    parents: dict[str, DataFrame],
+    nulls: NullCounts,
 ) -> DataFrame:
     """Test a table's grain, its required columns and the foreign keys within its grain."""
     beside_grain = [column for column in not_null if column not in grain]
@@ -145,10 +159,10 @@ def _test_table(
     for key, parent in parents.items():
         groups = groups.join(parent.select(key, F.lit(True).alias(f"has_{key}")).distinct(), key, "left")
         failures["relationships", key] = F.when(F.isnotnull(key) & F.isnull(f"has_{key}"), size)
-    return _add_up(groups, {(name, *test): count for test, count in failures.items()})
+    return _add_up(groups, {(name, *test): count for test, count in failures.items()}, nulls)
 
 
-def _test_dimensions(star: Star) -> DataFrame:
+def _test_dimensions(star: Star, nulls: NullCounts) -> DataFrame:
     """Test that every key of every dimension is filled and unique."""
     keys = [(name, column) for name, columns in DIMENSION_KEYS.items() for column in columns]
     values = [getattr(star, name).select(F.lit(column), F.col(column).cast("string")) for name, column in keys]
@@ -158,16 +172,21 @@ def _test_dimensions(star: Star) -> DataFrame:
         own = F.col("column") == column
         failures[name, "not_null", column] = F.when(own & F.isnull("value"), F.col("count"))
         failures[name, "unique", column] = F.when(own & F.isnotnull("value") & (F.col("count") > 1), 1)
-    return _add_up(groups, failures)
+    return _add_up(groups, failures, nulls)
+
 
+def _add_up(groups: DataFrame, failures: dict[tuple[str, str, str], Column], nulls: NullCounts) -> DataFrame:
+    def total(table: str, check: str, columns: str, count: Column) -> Column:
+        if check == "not_null" and table in nulls:
+            return F.lit(nulls[table][columns]).cast("long")
+        return F.coalesce(F.sum(count), F.lit(0))
 
-def _add_up(groups: DataFrame, failures: dict[tuple[str, str, str], Column]) -> DataFrame:
     results = [
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(check).alias("check_name"),
             F.lit(columns).alias("column_names"),
-            F.coalesce(F.sum(count), F.lit(0)).alias("failures"),
+            total(table, check, columns, count).alias("failures"),
         )
         for (table, check, columns), count in failures.items()
     ]

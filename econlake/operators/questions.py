@@ -58,7 +58,7 @@ def tag(questions: DataFrame, column: str = "question") -> DataFrame:
     )
 
 
-def match(questions: DataFrame, indicators: DataFrame) -> DataFrame:
+def match(questions: DataFrame, indicators: DataFrame, holders: lexical.Holders | None = None) -> DataFrame:
     """Tag valid questions and add their `hits`, a ranked list of at most 20 indicators, found `via` text or code.
 
     The whole question is one substring pattern. Where it matches nothing, and not on the socket
@@ -67,8 +67,9 @@ def match(questions: DataFrame, indicators: DataFrame) -> DataFrame:
     """
     tagged = tag(questions)
     hit = F.struct("rank", "indicator_code", "indicator_name", "description")
+    patterns = tagged.select(F.col("normalized").alias("pattern"))
     by_text = (
-        lexical.match_patterns(tagged.select(F.col("normalized").alias("pattern")), indicators, MAX_INDICATORS)
+        lexical.match_patterns(patterns, indicators, MAX_INDICATORS, holders)
         .join(indicators, "indicator_code")
         .groupBy(F.col("pattern").alias("normalized"))
         .agg(F.sort_array(F.collect_list(hit)).alias("by_text"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake.functions.keys import as_share
 from econlake.session import materialize
 
 
@@ -23,6 +24,18 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return top_per_group(rows, group, order, 1).drop("rank")
 
 
+def sample_per_group(rows: DataFrame, group: str, identity: str, limit: int) -> DataFrame:
+    """About `limit` rows of each group and never more, with their `rank`; all rows of a smaller group.
+
+    Rows are drawn by the hash of their `identity`, so a retried task draws the same. A cut-off lets
+    only a safe multiple of the limit reach the shuffle.
+    """
+    lot = as_share(F.xxhash64(identity))
+    cut_offs = rows.groupBy(group).agg(((1.25 * limit + 64) / F.count("*")).alias("_cut_off"))
+    drawn = rows.join(materialize(cut_offs, "cut-offs"), group).where(lot <= F.col("_cut_off")).drop("_cut_off")
+    return top_per_group(drawn, [group], [lot, identity], limit)
+
+
 def with_position(rows: DataFrame, group: str, order: str) -> DataFrame:
     """Number all rows of each non-null group from 1, without bringing a group into one task.
 

@@ -10,6 +10,8 @@ from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import first_per_group
 
 CITATION_FIELDS = ("title", "doc_type", "display_date", "countries", "pdf_url")
+# The HTTP statuses Not Found and Gone.
+GONE_STATUSES = (404, 410)
 
 
 def current(bronze: DataFrame) -> DataFrame:
@@ -79,6 +81,14 @@ def with_text(reports: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
+def gone_upstream(reports: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The `doc_id` of each report whose URL's newest downloads all say that it is gone, whatever came earlier."""
+    may_exist = ~F.col("status").isin(*GONE_STATUSES).eqNullSafe(True)
+    newest = F.max(F.struct("fetched_at", may_exist.alias("may_exist"))).alias("newest")
+    gone = downloads.where(F.col("txt_url") != "").groupBy("txt_url").agg(newest).where("NOT newest.may_exist")
+    return splittable_join(reports, gone, ["txt_url"], "left_semi").select("doc_id")
+
+
 def describe_chunks(chunks: DataFrame, reports: DataFrame) -> DataFrame:
     """Give every chunk the fields needed to filter and cite it; `has_report` is false for a stray chunk."""
     described = reports.select("doc_id", F.lit(True).alias("has_report"), *CITATION_FIELDS)

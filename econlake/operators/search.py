@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from econlake.functions.vectors import is_usable
-from econlake.operators import lexical, neighbors, vector_index
+from econlake.operators import lexical, neighbors, relevance, vector_index
 from econlake.operators.centres import mean_directions
 from econlake.operators.joins import splittable_join
 from econlake.operators.ranking import top_per_group
@@ -123,6 +123,24 @@ def hybrid(searches: DataFrame, vectors: DataFrame, indicators: DataFrame) -> Da
     )
 
 
+def fused(searches: DataFrame, terms: relevance.TermIndex, vectors: DataFrame, indicators: DataFrame) -> DataFrame:
+    """One ranking from the 50 best text matches and up to ten nearest indicators, so that either can come first.
+
+    A search without a usable vector is answered from its text alone.
+    """
+    by_meaning = as_queries(searches.where(is_usable("embedding")))
+    by_meaning = by_meaning.withColumn("k", F.least("k", F.lit(HYBRID_SEMANTIC_HITS)))
+    ranking = relevance.fuse(
+        MAX_HITS,
+        text=relevance.best_matches(searches, terms, MAX_HITS).withColumnRenamed("score", "text_score"),
+        vector=_nearest_codes(by_meaning, vectors, indicators).withColumnRenamed("indicator_code", "item_id"),
+    )
+    wanted = ranking.join(searches.select("query_id", "max_hits"), "query_id").where("rank <= max_hits")
+    return wanted.withColumnRenamed("item_id", "indicator_code").select(
+        "query_id", "rank", "indicator_code", "score", "text_rank", "text_score", "vector_rank", "similarity"
+    )
+
+
 def unified(
     searches: DataFrame, vectors: DataFrame, indicators: DataFrame, chunks: DataFrame, reports: DataFrame
 ) -> DataFrame:

@@ -79,14 +79,23 @@ def requested(bronze: DataFrame, requests: DataFrame, codes: Sequence[str]) -> D
 
 def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """The facts of each request's country and indicators, in its `years` or, if it names none, in all."""
-    wanted = with_calendar_years(requests).select(
+    return numbered(facts_for(wanted_series(requests), facts))
+
+
+def wanted_series(requests: DataFrame) -> DataFrame:
+    """One row for each distinct series that a time-series request names, with its `years`."""
+    return with_calendar_years(requests).select(
         "request_id",
         "years",
         F.col("code").alias("country_code"),
         F.explode(F.array_distinct("indicator_codes")).alias("indicator_code"),
     )
+
+
+def numbered(answers: DataFrame) -> DataFrame:
+    """The facts found for each request, with their `position` by indicator and year."""
     position = F.row_number().over(Window.partitionBy("request_id").orderBy("indicator_code", "year"))
-    return facts_for(wanted, facts).select("request_id", position.alias("position"), *FIGURE, "value", "source")
+    return answers.select("request_id", position.alias("position"), *FIGURE, "value", "source")
 
 
 def with_calendar_years(requests: DataFrame) -> DataFrame:
@@ -100,12 +109,26 @@ def with_calendar_years(requests: DataFrame) -> DataFrame:
 
 def facts_for(wanted: DataFrame, facts: DataFrame) -> DataFrame:
     """Join rows that name a series to its facts in their `years`; null means all years."""
-    joined = wanted.join(facts, list(SERIES))
+    return in_years(wanted.join(facts, list(SERIES)))
+
+
+def in_years(joined: DataFrame) -> DataFrame:
+    """The rows whose `year` is one of their `years`."""
     return joined.where(F.isnull("years") | F.array_contains("years", F.col("year"))).drop("years")
 
 
 def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """One page of the facts for a country, or for all, between two optional years, with the total.
+    """One page of the facts for a country, or for all, between two optional years, with the total."""
+    return pages(requests, as_series(facts, *SERIES))
+
+
+def as_series(facts: DataFrame, *group: str) -> DataFrame:
+    """Fold the facts of each group into its `points`, in order of year and source."""
+    return facts.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("year", "source", "value"))).alias("points"))
+
+
+def pages(requests: DataFrame, series: DataFrame, filters: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
+    """Answer range requests from the series that equal them in the `filters`; an empty page may keep a row.
 
     A request for all countries may match thousands of times more facts than its page holds. So
     matches are counted per series, and only the series that reach into the page are unpacked.
@@ -113,16 +136,16 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
     wanted = requests.select(
         "request_id",
         "code",
+        *filters,
         F.explode(F.array_distinct("indicator_codes")).alias("indicator_code"),
         "start_year",
         "end_year",
         _skipped().alias("skipped"),
         "page_size",
     )
-    points = F.sort_array(F.collect_list(F.struct("year", "source", "value")))
-    series = facts.groupBy(*SERIES).agg(points.alias("points"))
     offered = series.select(
         *SERIES,
+        *filters,
         F.col("points.year").alias("years"),
         F.explode(F.array_distinct(F.array("country_code", F.lit(ALL_COUNTRIES)))).alias("code"),
     )
@@ -131,7 +154,7 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("request_id").orderBy(*SERIES)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = (
-        wanted.join(offered, ["code", "indicator_code"])
+        wanted.join(offered, ["code", "indicator_code", *filters])
         .withColumn("too_early", too_early)
         .withColumn("matches", F.greatest(F.size("years") - F.col("too_early") - too_late, F.lit(0)))
         .withColumn("before", F.sum("matches").over(in_order) - F.col("matches"))
@@ -140,12 +163,17 @@ def timeseries_range(requests: DataFrame, facts: DataFrame) -> DataFrame:
     first = F.greatest("before", "skipped") + 1
     last = F.least(F.col("before") + F.col("matches"), F.col("skipped") + F.col("page_size"))
     point = F.element_at("points", (F.col("position") - F.col("before") + F.col("too_early")).cast("int"))
-    return (
-        splittable_join(counted.where(first <= last), series, SERIES)
+    filled = (
+        splittable_join(counted.where(first <= last), series, [*SERIES, *filters])
         .withColumn("position", F.explode(F.sequence(first, last)))
         .withColumn("point", point)
         .select("request_id", "position", "total", *SERIES, "point.year", "point.value", "point.source")
     )
+    if not keep_empty:
+        return filled
+    totals = requests.join(counted.select("request_id", "total").distinct(), "request_id", "left").fillna({"total": 0})
+    empty = totals.where(F.col("total") <= _skipped()).select("request_id", F.lit(0).alias("position"), "total")
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def _skipped() -> Column:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake.functions.keys import as_share
 from econlake.functions.vectors import direction_key, is_usable, pack
 from econlake.operators import neighbors
 from econlake.operators.centres import MAX_BROADCAST_CENTRES, Centres, mean_directions
@@ -16,10 +17,12 @@ from econlake.operators.ranking import first_per_group, top_per_group
 from econlake.session import materialize
 
 SETTLED_SHARE = 0.9
+SAMPLED_PER_CELL = 64
 TARGET_RECALL = 0.98
 TRIALS = 128
 
 _ITEM = "item"
+_CELL = ["ref_type", "cell"]
 
 
 class VectorIndex(NamedTuple):
@@ -45,17 +48,29 @@ def place(centres: DataFrame, vectors: DataFrame) -> VectorIndex:
     """
     usable, occupied = _prepare(vectors.where(is_usable("embedding"))), centres.where("members > 0")
     newcomers = usable.join(occupied, "ref_type", "left_anti").withColumn("cell", F.lit(0))
-    added = mean_directions(newcomers, ["ref_type", "cell"])
-    all_centres = Centres(materialize(occupied.unionByName(added), "centres"))
+    added = mean_directions(newcomers, _CELL)
+    all_centres = Centres(materialize(occupied.select(added.columns).union(added), "centres"))
     placed = all_centres.with_similarity(all_centres.assign(usable)).drop("direction")
     unusable = vectors.where(~is_usable("embedding")).select("ref_type", "ref_id")
     return VectorIndex(all_centres.frame, placed.unionByName(unusable, allowMissingColumns=True))
 
 
-def recounted(centres: DataFrame, members: DataFrame) -> DataFrame:
-    """The centres of the cells that still have members, with their present number."""
-    counts = members.groupBy("ref_type", "cell").agg(F.count("*").alias("members"))
-    return centres.drop("members").join(counts, ["ref_type", "cell"])
+def with_extents(centres: DataFrame, members: DataFrame) -> DataFrame:
+    """The centres of the cells that have members, with the `least_similarity` of any member to its centre."""
+    extents = members.groupBy(_CELL).agg(F.min("centre_similarity").alias("least_similarity"))
+    return centres.join(extents, _CELL)
+
+
+def adjusted(centres: DataFrame, left: DataFrame, joined: VectorIndex) -> DataFrame:
+    """The `centres` once some members have `left` and others have `joined`, worked out from those alone.
+
+    A cell's `least_similarity` never rises again, so it stays a true bound. Emptied cells go.
+    """
+    came = joined.members.select(*_CELL, F.lit(1), "centre_similarity")
+    moves = centres.select(*_CELL, "members", "least_similarity").union(came)
+    moves = moves.union(left.select(*_CELL, F.lit(-1), F.lit(None)))
+    totals = moves.groupBy(_CELL).agg(F.sum("members"), F.min("least_similarity")).toDF(*moves.columns)
+    return joined.centres.drop("members").join(totals.where("members > 0"), _CELL)
 
 
 def search(
@@ -71,27 +86,62 @@ def search(
     Further cells are probed where the nearest hold fewer than `max_k` vectors.
     """
     own = index.of_type(ref_type)
-    probing = materialize(_probe(own, ref_type, queries, probes, max_k), "probes")
-    return neighbors.nearest(probing, _corpus(own), max_k, broadcast_limit)
+    probing = materialize(probe(own, queries.withColumn("ref_type", F.lit(ref_type)), probes, max_k), "probes")
+    return neighbors.nearest(probing, as_corpus(own), max_k, broadcast_limit)
+
+
+def search_every_type(index: VectorIndex, queries: DataFrame, max_k: int, probes: int) -> DataFrame:
+    """Like `search`, with a list of its own for each `ref_type`, in the same jobs however many types there are."""
+    types = index.centres.agg(F.collect_set("ref_type")).scalar()
+    per_type = queries.withColumn("types", types).withColumn("ref_type", F.explode("types")).drop("types")
+    per_type = materialize(per_type.withColumn("query_id", F.struct("query_id", "ref_type")), "typed-queries")
+
+    def typed(cell: Column) -> Column:
+        return F.concat_ws(":", cell, "ref_type")
+
+    probing = probe(index, per_type, probes, max_k).withColumn("cells", F.transform("cells", typed))
+    corpus = as_corpus(index._replace(members=index.members.withColumn("cell", typed(F.col("cell")))))
+    found = neighbors.nearest(materialize(probing, "probes"), corpus, max_k)
+    return found.select("query_id.*", "rank", "item_id", "similarity")
+
+
+def probe(index: VectorIndex, queries: DataFrame, probes: int, min_members: int = 1) -> DataFrame:
+    """Add the `cells` of its own `ref_type` that each query is to meet, nearest first."""
+    keyed = queries.withColumn("ref_id", F.col("query_id"))
+    return Centres(index.centres).probe(keyed, probes, min_members).drop("ref_id")
+
+
+def as_corpus(index: VectorIndex) -> DataFrame:
+    """The members in the form that the nearest-neighbour operators take."""
+    return index.members.select("cell", F.col("ref_id").alias("item_id"), "embedding")
 
 
 def probes_for_recall(
-    index: VectorIndex, ref_type: str, k: int, target: float = TARGET_RECALL, trials: int = TRIALS
+    index: VectorIndex, ref_type: str | None, k: int, target: float = TARGET_RECALL, trials: int = TRIALS
 ) -> int:
     """How many cells must be probed to find the share `target` of a vector's `k` true neighbours.
 
-    Measured on about `trials` members searched exactly, so it holds for data that clusters badly, too.
+    Measured on about `trials` members searched exactly, so it holds for data that clusters badly,
+    too. Without a type, every type is measured at once and the most demanding one decides.
     """
-    own = index.of_type(ref_type)
-    cells, members = own.centres.agg(F.count("*"), F.sum("members")).first()
+    own = index if ref_type is None else index.of_type(ref_type)
+    sizes = own.centres.groupBy("ref_type").agg(F.count("*").alias("cells"), F.sum("members").alias("members"))
+    cells = sizes.agg(F.max("cells")).first()[0] or 0
     if cells <= 1:
         return 1
-    drawn = own.members.where(_as_share(F.xxhash64("ref_id")) <= trials / members)
-    queries = drawn.select(F.col("ref_id").alias("query_id"), F.lit(k + 1).alias("k"), "embedding")
-    probing = materialize(_probe(own, ref_type, queries, cells), "trials")
-    truth = neighbors.nearest(probing, _corpus(own).drop("cell"), k + 1).where("item_id != query_id")
-    depths = truth.join(_corpus(own).drop("embedding"), "item_id").join(probing, "query_id")
-    return depths.agg(F.percentile_approx(F.array_position("cells", F.col("cell")), target)).first()[0] or 1
+    lot = as_share(F.xxhash64("ref_id"))
+    drawn = own.members.join(materialize(sizes, "type-sizes"), "ref_type").where(lot <= trials / F.col("members"))
+    query_id = F.struct("ref_type", "ref_id").alias("query_id")
+    queries = drawn.select(query_id, "ref_type", F.lit(k + 1).alias("k"), "embedding")
+    probing = materialize(probe(own, queries, cells), "trials")
+
+    by_type = as_corpus(own._replace(members=own.members.withColumn("cell", F.col("ref_type"))))
+    truth = neighbors.nearest(probing.withColumn("cells", F.array("ref_type")), by_type, k + 1)
+    others = truth.where("item_id != query_id.ref_id").select("query_id", F.col("item_id").alias("ref_id"))
+    placed = others.join(probing.select("query_id", "ref_type", "cells"), "query_id")
+    placed = placed.join(own.members.select(*_CELL, "ref_id"), ["ref_type", "ref_id"])
+    depth = F.percentile_approx(F.array_position("cells", F.col("cell")), target)
+    return placed.groupBy("ref_type").agg(depth.alias("depth")).agg(F.max("depth")).first()[0] or 1
 
 
 def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
@@ -141,53 +191,51 @@ def _prepare(vectors: DataFrame) -> DataFrame:
 
 
 def _cluster(vectors: DataFrame, broadcast_limit: int) -> VectorIndex:
+    """Fit the centres on about SAMPLED_PER_CELL vectors each, and only then settle all vectors around them.
+
+    A pass over the sample costs SAMPLED_PER_CELL * n products, and one over all vectors n * √n.
+    """
+    wanted = F.ceil(F.sqrt(F.count("*")))
+    # Only a safe multiple of the wanted seeds passes the cut-off, so their window sees some 2√n rows.
+    cut_off = (2 * wanted + 32) / F.approx_count_distinct("direction")
+    shares = cut_off.alias("cut_off"), (SAMPLED_PER_CELL * wanted / F.count("*")).alias("sampled")
+    quotas = materialize(vectors.groupBy("ref_type").agg(wanted.alias("wanted"), *shares), "quotas")
+    centres = materialize(_seeds(vectors, quotas), "seeds")
+    if not quotas.where("sampled < 1").isEmpty():
+        is_drawn = as_share(F.xxhash64("ref_id")) <= F.col("sampled")
+        sample = vectors.join(quotas, "ref_type").where(is_drawn).select("ref_type", "ref_id", "embedding")
+        # With the seeds in the sample, no cell starts out empty, however many vectors are copies.
+        sample = sample.union(centres.select(sample.columns)).distinct()
+        centres = _settled(sample, centres, broadcast_limit).centres
+    return _settled(vectors, centres, broadcast_limit)
+
+
+def _settled(vectors: DataFrame, centres: DataFrame, broadcast_limit: int) -> VectorIndex:
     """Refine cells until, for every type, nine vectors in ten are nearest to the mean of their own cell.
 
-    Each pass scans the vectors once and shuffles only per-batch sums. It also brings the vectors
+    Each pass assigns the vectors once, and keeps that for the next. It also brings the vectors
     closer to their centres in all, so the passes come to an end without a cap.
     """
-
-    def means_of(placed: DataFrame, *counts: str) -> DataFrame:
-        return materialize(mean_directions(placed, ["ref_type", "cell"], counts), "centres")
-
-    assigning = Centres(materialize(_seeds(vectors), "seeds"), broadcast_limit)
-    means = Centres(means_of(assigning.assign(vectors)), broadcast_limit)
+    means = Centres(centres, broadcast_limit)
+    placed = materialize(means.assign(vectors), "assigned")
     while True:
-        placed = means.assign(assigning.assign(vectors, "former"))
-        following = means_of(placed.withColumn("stayed", (F.col("cell") == F.col("former")).cast("int")), "stayed")
-        shares = following.groupBy("ref_type").agg((F.sum("stayed") / F.sum("members")).alias("settled"))
-        if shares.where(F.col("settled") < SETTLED_SHARE).isEmpty():
+        means.release()
+        means = Centres(materialize(mean_directions(placed, _CELL), "centres"), broadcast_limit)
+        moved = materialize(means.assign(placed.withColumnRenamed("cell", "former")), "assigned")
+        settled = moved.groupBy("ref_type").agg(F.avg((F.col("cell") == F.col("former")).cast("int")).alias("share"))
+        if settled.where(F.col("share") < SETTLED_SHARE).isEmpty():
             break
-        assigning.release()
-        assigning, means = means, Centres(following, broadcast_limit)
-    members = means.with_similarity(assigning.assign(vectors))
+        placed = moved.drop("former")
+    members = means.with_similarity(placed)
     return VectorIndex(means.frame, members.select("ref_type", "ref_id", "cell", "centre_similarity", "embedding"))
 
 
-def _seeds(vectors: DataFrame) -> DataFrame:
+def _seeds(vectors: DataFrame, quotas: DataFrame) -> DataFrame:
     """√n distinct directions per type, drawn by hash so that a retried task draws the same."""
-    wanted = F.ceil(F.sqrt(F.count("*")))
-    # Only a safe multiple of the wanted directions passes the cut-off, so the window sees some 2√n rows.
-    cut_off = (2 * wanted + 32) / F.approx_count_distinct("direction")
-    quotas = materialize(vectors.groupBy("ref_type").agg(wanted.alias("wanted"), cut_off.alias("cut_off")), "quotas")
-    drawn = vectors.join(quotas, "ref_type").where(_as_share(F.col("direction")) <= F.col("cut_off"))
+    drawn = vectors.join(quotas, "ref_type").where(as_share(F.col("direction")) <= F.col("cut_off"))
     return (
         first_per_group(drawn, ["ref_type", "direction"], ["ref_id"])
         .withColumn("cell", F.row_number().over(Window.partitionBy("ref_type").orderBy("direction")) - 1)
         .where(F.col("cell") < F.col("wanted"))
-        .select("ref_type", "cell", F.lit(1).cast("long").alias("members"), "embedding")
+        .select("ref_type", "ref_id", "cell", F.lit(1).cast("long").alias("members"), "embedding")
     )
-
-
-def _as_share(hashed: Column) -> Column:
-    """A 64-bit hash as a number from 0 to 1."""
-    return hashed / 2.0**64 + 0.5
-
-
-def _probe(index: VectorIndex, ref_type: str, queries: DataFrame, probes: int, min_members: int = 1) -> DataFrame:
-    keyed = queries.withColumns({"ref_type": F.lit(ref_type), "ref_id": F.col("query_id")})
-    return Centres(index.centres).probe(keyed, probes, min_members).drop("ref_type", "ref_id")
-
-
-def _corpus(index: VectorIndex) -> DataFrame:
-    return index.members.select("cell", F.col("ref_id").alias("item_id"), "embedding")

@@ -79,6 +79,13 @@ def orphans(vectors: DataFrame, indicators: DataFrame, chunks: DataFrame) -> Dat
     return vectors.select(KEY).where(F.col("ref_type").isin(INDICATOR, CHUNK)).join(items.toDF(*KEY), KEY, "left_anti")
 
 
+def report_of() -> Column:
+    """The `doc_id` that a chunk vector's id was made from, whether or not the chunk is stored; else null."""
+    chunk_id = r"(?s)\A(.*)_[0-9]{4,}\z"
+    is_chunk = (F.col("ref_type") == CHUNK) & F.col("ref_id").rlike(chunk_id)
+    return F.when(is_chunk, F.regexp_extract("ref_id", chunk_id, 1))
+
+
 def metadata_for(model_name: str) -> Column:
     """The metadata of an item's new vector: the model that made it, and a hash of the text it was given."""
     return F.to_json(F.struct(F.lit(model_name).alias("source"), F.md5("model_input").alias("input_md5")))

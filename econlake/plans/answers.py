@@ -1,6 +1,6 @@
 """Answering questions from the warehouse with a text model."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +11,31 @@ from econlake.operators.citations import cited_codes, markers
 from econlake.operators.inference import Answering, in_waves
 from econlake.operators.star import Catalogs
 from econlake.plans.lake import Lake
+from econlake.plans.text_indexes import GramIndex
 from econlake.session import materialize, run_together
 from econlake.sources.tables import Table, write_together
 
 
 def answer_questions(
-    lake: Lake, chat_log: DataFrame, indicators: DataFrame, facts: DataFrame, answering: Answering
+    lake: Lake,
+    chat_log: DataFrame,
+    indicators: DataFrame,
+    facts: DataFrame,
+    answering: Answering,
+    index: GramIndex | None = None,
 ) -> DataFrame:
     """Answer each logged question that has no stored answer yet, store the answers, and return them.
 
     Unanswerable questions join `invalid_questions`, each once. Those that the model failed on join
-    `failed_questions`, and are tried again the next time they are given.
+    `failed_questions`, and are tried again the next time they are given. Given a current `index` of
+    the indicators, no catalog text is unfolded.
     """
     asked = chat_log.select("query_id", "asked_at", "channel", "question", "max_indicators")
     unanswered = questions.distinct_questions(_not_in(lake.answers, asked))
     valid, invalid = questions.check_questions(materialize(unanswered, "open-questions"))
     set_aside = lake.side_output("invalid_questions")
-    matched, _ = run_together(
-        lake.spark, lambda: questions.match(valid, indicators), lambda: set_aside.append(_not_in(set_aside, invalid))
-    )
+    match = partial(questions.match, valid, indicators, index and index.holders)
+    matched, _ = run_together(lake.spark, match, lambda: set_aside.append(_not_in(set_aside, invalid)))
     prompts = questions.with_prompt(matched, facts).select("query_id", "asked_at", "evidence_rows", "prompt", "citable")
     sources = cited_codes("answer").alias("sources")
     return _ask(prompts, answering, INSTRUCTIONS, sources, lake.answers, lake.side_output("failed_questions"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.operators import quality, silver, star, vector_table
+from econlake.operators import gram_lists, quality, silver, star, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Embedding
 from econlake.operators.silver import FIGURE
@@ -16,6 +16,7 @@ from econlake.operators.vector_table import CHUNK, KEY
 from econlake.plans import ingestion, vectors, warehouse
 from econlake.plans.ingestion import SeriesScope
 from econlake.plans.lake import Lake
+from econlake.plans.text_indexes import GramIndex
 from econlake.schemas import FACT_TABLE, LATEST_TABLE, SERVED_KEYS
 from econlake.session import materialize
 from econlake.sources.serving_stores import ServingStore, with_serving_types
@@ -82,12 +83,23 @@ def refresh_report_corpus(
     needs_vector, gone = F.col("action").isin("added", "replaced"), plan.where(F.col("action") == "removed")
     embedded = vectors.embed_items(lake, plan.where(needs_vector), embedding)
     embedded = embedded.select(*KEY, F.lit(True).alias("embedded"))
-    if not gone.isEmpty():
-        lake.vectors.replace(lake.vectors.read().join(gone, KEY, "left_anti"))
+    lake.vectors.remove(gone.select(KEY))
     outcome = F.when(needs_vector & F.isnull("embedded"), "failed").otherwise(F.col("action"))
     return plan.join(embedded, KEY, "left").withColumn("action", outcome).drop("embedded")
 
 
+def ingest_indexed_texts(
+    lake: Lake, index: GramIndex, current_reports: DataFrame, downloads: DataFrame, chunking: Chunking = Chunking()
+) -> DataFrame:
+    """Replace the chunks of downloaded reports, carry that into their text index, and return each chunk's `change`.
+
+    The index is compared with the table rather than with this run's chunks, so that it also catches
+    up on a run that stopped between the two.
+    """
+    ingestion.ingest_texts(lake, current_reports, downloads, chunking)
+    return index.update(gram_lists.chunk_texts(lake.chunks.read()))
+
+
 def _merged_facts(lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope: SeriesScope) -> DataFrame:
     """Append the batch to Bronze, once, and model its figures from all that Bronze holds of them."""
     label = _fingerprint(saved_pages, catalogs, scope)

@@ -1,6 +1,6 @@
 """Stored vector indexes: built once, kept current as vectors change, and searched many times."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -8,13 +8,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.operators import vector_index
+from econlake.operators import pruning, vector_index
 from econlake.operators.search import MAX_HITS, SIMILAR_ITEMS, as_queries
 from econlake.operators.vector_index import TARGET_RECALL, TRIALS, VectorIndex
 from econlake.operators.vector_table import KEY
 from econlake.plans.lake import Lake
+from econlake.session import materialize
 from econlake.sources.tables import Table, write_together
 
+# The name of the index, and of the codes, that follow the lake's vector table.
+SEARCH_INDEX = "vectors"
+# Tuning for this finds one number of probes that serves all types.
+EVERY_TYPE = "*"
+
 
 @dataclass(frozen=True)
 class StoredIndex:
@@ -29,6 +35,7 @@ class StoredIndex:
     name: str
     target: float = TARGET_RECALL
     trials: int = TRIALS
+    drift: float = 0.25
 
     def exists(self) -> bool:
         """Whether a build has completed."""
@@ -40,24 +47,30 @@ class StoredIndex:
         For each type in `tune_for`, also measure how many cells a search should probe by default.
         """
         build, built = uuid4().hex, vector_index.build(vectors)
-        filed = _filed(built.members).hint("rebalance", "kind", "cell")
-        write_together([(self._centres(build), built.centres), (self._members(build), filed)])
+        self._members(build).replace(_filed(built.members).hint("rebalance", "kind", "cell"))
+        self._centres(build).replace(vector_index.with_extents(built.centres, self._members(build).read()))
         return self._publish(build, build, tune_for)
 
     def update(self, vectors: DataFrame, tune_for: Sequence[str] = ()) -> VectorIndex:
         """Put the present vectors of some keys in place of whatever the index holds for them, and return it as stored.
 
-        Cells keep their centres. Only the changes since the last build are written, so build anew
-        once they are a large part of the index. Probes are measured again, also for `tune_for`.
+        Cells keep their centres, and their counts change by difference. Only the changes since the last
+        build are written, so build anew once they are a large part of the index. Probes are measured for
+        `tune_for`, and again for all types only once the share `drift` of the members has changed since.
         """
         current, state = self._current().read().first(), uuid4().hex
         before = self._read(current.build, current.state)
         placed = vector_index.place(before.centres, vectors)
-        earlier = self._changes(current.state).read().join(vectors, KEY, "left_anti")
-        self._changes(state).replace(earlier.unionByName(_filed(placed.members)))
-        members = self._read(current.build, state).members
-        self._centres(state).replace(vector_index.recounted(placed.centres, members))
-        return self._publish(current.build, state, sorted({*current.probes, *tune_for}))
+        placed = placed._replace(members=materialize(placed.members, "placed-vectors"))
+        earlier = self._changes(current.state).read().join(placed.members, KEY, "left_anti")
+        centres = vector_index.adjusted(before.centres, before.members.join(placed.members, KEY, "left_semi"), placed)
+        changes = earlier.unionByName(_filed(placed.members))
+        write_together([(self._changes(state), changes), (self._centres(state), centres)])
+
+        changed, members = self._changes(state).read().count(), before.centres.agg(F.sum("members")).first()[0] or 0
+        if changed - current.changed_when_tuned > self.drift * members:
+            return self._publish(current.build, state, sorted({*current.probes, *tune_for}), {}, changed)
+        return self._publish(current.build, state, tune_for, current.probes, current.changed_when_tuned)
 
     def read(self) -> VectorIndex:
         """The index as it stands."""
@@ -70,6 +83,23 @@ class StoredIndex:
         index, probes = self._read(current.build, current.state, ref_type), probes or _tuned(current, ref_type)
         return vector_index.search(index, ref_type, as_queries(searches), MAX_HITS, probes)
 
+    def search_every_type(self, searches: DataFrame, probes: int | None = None) -> DataFrame:
+        """Like `search`, with a list for each `ref_type` that the index holds."""
+        current = self._current().read().first()
+        index, probes = self._read(current.build, current.state), probes or _tuned(current, EVERY_TYPE)
+        return vector_index.search_every_type(index, as_queries(searches), MAX_HITS, probes)
+
+    def search_exactly(self, ref_type: str, searches: DataFrame) -> DataFrame:
+        """Answer valid searches as a full scan would, from the cells that an angular bound cannot rule out.
+
+        The side output `cells_read` tells which those were for each search.
+        """
+        current = self._current().read().first()
+        index = self._read(current.build, current.state, ref_type)
+        found, cells_read = pruning.search(index, ref_type, as_queries(searches), MAX_HITS)
+        self.lake.side_output("cells_read").replace(cells_read)
+        return found
+
     def similar(self, ref_type: str, items: DataFrame, k: int = SIMILAR_ITEMS, probes: int | None = None) -> DataFrame:
         """For each distinct `item_id`, nearly its `k` most similar other members: `rank`, `similar_id`, `similarity`.
 
@@ -84,12 +114,16 @@ class StoredIndex:
         renamed = found.toDF("item_id", "rank", "similar_id", "similarity")
         return asked.join(renamed, "item_id", "left").fillna({"rank": 0})
 
-    def _publish(self, build: str, state: str, tune_for: Sequence[str]) -> VectorIndex:
-        stored = self._read(build, state)
-        probes = [vector_index.probes_for_recall(stored, each, MAX_HITS, self.target, self.trials) for each in tune_for]
-        defaults = F.map_from_arrays(F.lit(list(tune_for)), F.lit(probes)).cast("map<string,int>")
-        one_row = self.lake.spark.range(1, numPartitions=1).select(F.lit(build), F.lit(state), defaults)
-        self._current().replace(one_row.toDF("build", "state", "probes"))
+    def _publish(
+        self, build: str, state: str, tune_for: Sequence[str], known: Mapping[str, int] | None = None, changed: int = 0
+    ) -> VectorIndex:
+        stored, probes = self._read(build, state), dict(known or {})
+        for name in tune_for:
+            ref_type = None if name == EVERY_TYPE else name
+            probes[name] = vector_index.probes_for_recall(stored, ref_type, MAX_HITS, self.target, self.trials)
+        defaults = F.map_from_arrays(F.lit(list(probes)), F.lit(list(probes.values()))).cast("map<string,int>")
+        one_row = self.lake.spark.range(1, numPartitions=1).select(F.lit(build), F.lit(state), defaults, F.lit(changed))
+        self._current().replace(one_row.toDF("build", "state", "probes", "changed_when_tuned"))
         return stored
 
     def _read(self, build: str, state: str, ref_type: str | None = None) -> VectorIndex:
@@ -102,7 +136,7 @@ class StoredIndex:
         return self.lake.table(f"indexes/{self.name}/current")
 
     def _centres(self, state: str) -> Table:
-        return self.lake.table(f"indexes/{self.name}/{state}/centres", schemas.INDEX_CENTRES)
+        return self.lake.table(f"indexes/{self.name}/{state}/centres", schemas.STORED_CENTRES)
 
     def _changes(self, state: str) -> Table:
         return self.lake.table(f"indexes/{self.name}/{state}/changes", schemas.INDEX_MEMBERS, sort_by=("kind", "cell"))
@@ -113,9 +147,9 @@ class StoredIndex:
 
 
 def _tuned(current: Row, ref_type: str) -> int:
-    if ref_type not in current.probes:
+    if not (probes := current.probes.get(ref_type) or current.probes.get(EVERY_TYPE)):
         raise ValueError(f"the index was not tuned for {ref_type}, so give the number of probes")
-    return current.probes[ref_type]
+    return probes
 
 
 def _filed(members: DataFrame) -> DataFrame:

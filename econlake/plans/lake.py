@@ -12,16 +12,27 @@ from econlake.operators import profiles, reports, silver, vector_table
 from econlake.operators.star import Catalogs, Star
 from econlake.operators.validation import Checked
 from econlake.session import scratch_path
+from econlake.sources.bucketed_tables import BucketedTable
+from econlake.sources.counted_tables import CountedTable
+from econlake.sources.hashed_tables import HashedTable
 from econlake.sources.serving_stores import DEFAULT_SCHEMA, ParquetStore
 from econlake.sources.tables import Table, last_written
 
+PARTS = 16
+
 
 class Lake:
-    """The warehouse's tables. `root` may be on any file system that all executors share."""
+    """The warehouse's tables. `root` may be on any file system that all executors share.
+
+    Reports, chunks and vectors are kept in `parts` hash partitions by report. Each table's first
+    write fixes that number, so choose it for the size that the lake will reach. Bucketed facts get as
+    many buckets as the writing session has shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        by_report = {"kind": HashedTable, "parts": parts, "owner": partial(F.col, "doc_id")}
 
         self.countries = self.table("catalogs/countries", schemas.COUNTRY_CATALOG)
         self.indicators = self.table("catalogs/indicators", schemas.INDICATOR_CATALOG)
@@ -36,19 +47,20 @@ class Lake:
         self.observations = self.table("bronze/observations", schemas.OBSERVATIONS)
         self.observations_by_year = self.table("bronze/by_year", schemas.OBSERVATIONS, partition_by=("year",))
         self.streamed_records = self._replaced_by_key("bronze/streamed_records", schemas.SERIES_RECORDS, "fetch_id")
-        self.reports = self.table("bronze/reports", schemas.REPORTS)
-        self.chunks = self._replaced_by_key("bronze/chunks", schemas.CHUNKS, "doc_id")
+        self.reports = self.table("bronze/reports", schemas.REPORTS, **by_report)
+        self.chunks = self._replaced_by_key("bronze/chunks", schemas.CHUNKS, "doc_id", **by_report)
 
         self.silver = self.table(
             "silver/observations", schemas.OBSERVATIONS, key=silver.FIGURE, merge=silver.newest_per_figure
         )
-        self.built_silver = self.table("silver/as_last_built", schemas.OBSERVATIONS)
+        self.built_silver = self.table("silver/as_last_built", schemas.OBSERVATIONS, CountedTable)
 
-        self.gold = {name: self.table(f"gold/{name}", schema) for name, schema in schemas.DIMENSIONS.items()}
+        self.gold = {name: self.table(f"gold/{name}", schemas.GOLD[name], CountedTable) for name in schemas.DIMENSIONS}
         by_series, fact_key = (schemas.SERVED_KEYS[name] for name in (schemas.LATEST_TABLE, schemas.FACT_TABLE))
-        facts = self._replaced_by_key(f"gold/{schemas.FACT_TABLE}", schemas.FACTS, *fact_key)
+        facts = self._replaced_by_key(f"gold/{schemas.FACT_TABLE}", schemas.FACTS, *fact_key, kind=CountedTable)
         self.gold[schemas.FACT_TABLE] = replace(facts, sort_by=by_series)
-        self.source_facts = self.table("gold/source_facts", schemas.SOURCE_FACTS, sort_by=by_series)
+        self.source_facts = self._bucketed("gold/source_facts", schemas.SOURCE_FACTS, *by_series)
+        self.series_facts = self._bucketed("gold/series_facts", schemas.SERIES_FACTS, "series_key", "year")
         self.latest_values = self.table(
             "gold/latest_values", schemas.OBSERVATIONS, key=silver.SERIES, merge=silver.latest_per_series
         )
@@ -56,6 +68,7 @@ class Lake:
         self.vectors = self.table(
             "vectors/current",
             schemas.VECTORS,
+            **by_report | {"owner": lambda: F.coalesce(vector_table.report_of(), "ref_id")},
             sort_by=tuple(vector_table.KEY),
             key=tuple(vector_table.KEY),
             merge=vector_table.merge,
@@ -77,19 +90,19 @@ class Lake:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **origins: DataFrame) -> "Lake":
+    def scratch(cls, spark: SparkSession, parts: int = 1, **origins: DataFrame) -> "Lake":
         """A lake in the shared scratch folder, for a run whose tables need not last.
 
         The named tables start from the given rows without copying them, and the others start empty.
         """
-        lake = cls(spark, scratch_path(spark, "lake"))
+        lake = cls(spark, scratch_path(spark, "lake"), parts)
         for name, rows in origins.items():
             setattr(lake, name, replace(getattr(lake, name), origin=rows))
         return lake
 
-    def table(self, name: str, schema: StructType | None = None, **layout) -> Table:
+    def table(self, name: str, schema: StructType | None = None, kind: type[Table] = Table, **layout) -> Table:
         """The table in the given sub-folder."""
-        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
+        return kind(self.spark, f"{self.root}/{name}", schema, **layout)
 
     def streamed_observations(self) -> DataFrame:
         """The observations that the ingestion stream has released, each with its place in its fetch."""
@@ -144,5 +157,9 @@ class Lake:
             if isinstance(table, Table) and (table.merge or table.sort_by):
                 table.compact()
 
-    def _replaced_by_key(self, name: str, schema: StructType, *key: str) -> Table:
-        return self.table(name, schema, key=key, merge=partial(last_written, key=key))
+    def _replaced_by_key(self, name: str, schema: StructType, *key: str, **layout) -> Table:
+        return self.table(name, schema, key=key, merge=partial(last_written, key=key), **layout)
+
+    def _bucketed(self, name: str, schema: StructType, key: str, *sort_by: str) -> BucketedTable:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return BucketedTable(self.spark, f"{self.root}/{name}", schema, key, buckets, sort_by)

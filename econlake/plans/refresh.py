@@ -60,7 +60,7 @@ class Refresh:
         actions = {
             "ingest": lambda: ingestion.ingest_indicators(lake, self.saved_pages, self.catalogs, self.scope),
             "transform": lambda: warehouse.build_layers(lake, lake.observations.read(), self.catalogs),
-            "test": lambda: warehouse.check_quality(lake, lake.built_silver.read()),
+            "test": lambda: warehouse.check_quality(lake),
             "export_dimensions": lambda: warehouse.export_gold(lake, self.store, list(schemas.DIMENSIONS)),
             "export_facts": lambda: warehouse.export_gold(lake, self.store, [schemas.FACT_TABLE]),
             "embed": lambda: vectors.embed_missing(
@@ -76,15 +76,11 @@ class Refresh:
 
     def summary(self) -> DataFrame:
         """The rows that each table holds now, in the lake and in the serving store, and the tests' verdict."""
-        tables = {
-            "bronze_observations": self.lake.observations.read(),
-            "silver_observations": self.lake.built_silver.read(),
-            **self.lake.star()._asdict(),
-            "vector_store": self.lake.vectors.read(),
-        }
+        tables = {"bronze_observations": self.lake.observations.read(), "vector_store": self.lake.vectors.read()}
         served = warehouse.row_counts(warehouse.served_star(self.lake.spark, self.store)._asdict(), "served_rows")
         return (
             warehouse.row_counts(tables, "row_count")
+            .union(warehouse.built_rows(self.lake, "row_count"))
             .join(served, "table_name", "left")
             .withColumn("checks_passed", F.lit(warehouse.last_verdict(self.lake).passed))
         )

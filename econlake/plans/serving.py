@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econlake.models.embedders import QUERY_MODE
-from econlake.operators import search, serving
+from econlake.operators import bucketed, search, serving
 from econlake.operators.inference import Embedding
 from econlake.operators.serving import COUNTRY_FIELDS, INDICATOR_FIELDS
 from econlake.operators.star import Star
 from econlake.operators.validation import Checked
 from econlake.plans.indexes import StoredIndex
 from econlake.plans.lake import Lake
+from econlake.plans.text_indexes import StoredTerms
 from econlake.session import materialize
 from econlake.sources.tables import write_together
 
@@ -27,6 +28,12 @@ def timeseries(lake: Lake, requests: DataFrame, facts: DataFrame) -> DataFrame:
     return serving.timeseries(_admit(lake, requests, "timeseries", serving.check_series_requests), facts)
 
 
+def bucketed_timeseries(lake: Lake, requests: DataFrame) -> DataFrame:
+    """Answer the requests to the `timeseries` endpoint from the lake's bucketed facts."""
+    valid = _admit(lake, requests, "timeseries", serving.check_series_requests)
+    return bucketed.timeseries(valid, lake.series_facts.read())
+
+
 def ranges(lake: Lake, requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Answer the requests to the `range` endpoint."""
     return serving.timeseries_range(_admit(lake, requests, "range", serving.check_paging), facts)
@@ -39,6 +46,12 @@ def ranges_by_source(lake: Lake, requests: DataFrame, star: Star, source: str |
     return ranges(lake, requests, star._replace(fact_economic_indicators=figures).facts())
 
 
+def source_ranges(lake: Lake, range_requests: DataFrame, countries: DataFrame) -> DataFrame:
+    """Answer range requests that may each name a source, from the stored per-source facts and the country dimension."""
+    valid = lake.admit(serving.check_paging(range_requests), "invalid_source_range_requests")
+    return bucketed.ranges_by_source(valid, lake.source_facts.read(), countries)
+
+
 def country_lookups(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """Answer the requests to the `country` endpoint."""
     return serving.lookup(_sent_to("country", requests), countries, COUNTRY_FIELDS)
@@ -61,11 +74,14 @@ def indicator_listings(lake: Lake, requests: DataFrame, indicators: DataFrame) -
     return serving.listing(valid, indicators, INDICATOR_FIELDS, ["category"])
 
 
-def answer_requests(lake: Lake, requests: DataFrame, star: Star) -> None:
-    """Answer the requests to every endpoint from a star, and store the answers under `responses/<endpoint>`."""
+def answer_requests(lake: Lake, requests: DataFrame, star: Star, from_buckets: bool = False) -> None:
+    """Answer the requests to every endpoint from a star, and store the answers under `responses/<endpoint>`.
+
+    With `from_buckets`, time series come from the lake's bucketed copy of the facts instead.
+    """
     facts = star.narrowed_for(requests.select(F.explode("indicator_codes").alias("indicator_code"))).facts()
     responses = {
-        "timeseries": timeseries(lake, requests, facts),
+        "timeseries": bucketed_timeseries(lake, requests) if from_buckets else timeseries(lake, requests, facts),
         "range": ranges(lake, requests, facts),
         "country": country_lookups(requests, star.dim_countries),
         "indicator": indicator_lookups(requests, star.dim_indicators),
@@ -75,8 +91,10 @@ def answer_requests(lake: Lake, requests: DataFrame, star: Star) -> None:
     write_together([(lake.table(f"responses/{endpoint}"), rows) for endpoint, rows in responses.items()])
 
 
-def prepare_searches(lake: Lake, searches: DataFrame, embedding: Embedding | None = None) -> DataFrame:
-    """The searches that can be answered by meaning; the others go to `invalid_searches`.
+def prepare_searches(
+    lake: Lake, searches: DataFrame, embedding: Embedding | None = None, need_embedding: bool = True
+) -> DataFrame:
+    """The searches that can be answered, by default by meaning; the others go to `invalid_searches`.
 
     Given an `embedding`, valid searches that came without a vector get one first, each distinct text once.
     """
@@ -85,7 +103,13 @@ def prepare_searches(lake: Lake, searches: DataFrame, embedding: Embedding | Non
         made = materialize(embedding.apply(lacking.select("q").distinct(), "q", QUERY_MODE), "search-vectors")
         joined = searches.join(made.select("q", F.col("embedding").alias("made")), "q", "left")
         searches = joined.withColumn("embedding", F.coalesce("embedding", "made")).select(searches.columns)
-    return lake.admit(search.check_searches(searches), "invalid_searches")
+    return lake.admit(search.check_searches(searches, need_embedding), "invalid_searches")
+
+
+def fused_search(lake: Lake, searches: DataFrame, vectors: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Answer valid searches by text relevance and meaning together. Only the first call stems the catalog."""
+    terms = StoredTerms(lake)
+    return search.fused(searches, terms.read() if terms.exists() else terms.build(indicators), vectors, indicators)
 
 
 def similar_items(

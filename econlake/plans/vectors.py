@@ -84,9 +84,9 @@ def upsert_indexed(lake: Lake, index: StoredIndex, writes: DataFrame, tune_for:
 
 
 def prune_orphans(lake: Lake, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Rewrite the vector table without the vectors whose item is gone; say of each vector whether it was `removed`."""
+    """Remove the vectors whose item is gone, and say of each vector whether it was `removed`."""
     before = lake.vectors.read()
-    lake.vectors.replace(before.join(vector_table.orphans(before, indicators, chunks), KEY, "left_anti"))
+    lake.vectors.remove(materialize(vector_table.orphans(before, indicators, chunks), "orphans"))
     kept = lake.vectors.read().select(*KEY, F.lit(False).alias("removed"))
     return before.select(*KEY, "created_at").join(kept, KEY, "left").fillna({"removed": True})
 

@@ -5,15 +5,17 @@ from datetime import datetime, timezone
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.operators import quality, silver, star
+from econlake.operators import bucketed, quality, silver, star
 from econlake.operators.star import Catalogs, Star
 from econlake.plans.ingestion import SeriesScope, ingest_indicators
 from econlake.plans.lake import Lake
 from econlake.session import materialize, no_rows, run_together
+from econlake.sources.counted_tables import CountedTable
 from econlake.sources.serving_stores import ServingStore, with_serving_types
 from econlake.sources.tables import write_together
 
@@ -54,12 +56,51 @@ def build_layers(lake: Lake, bronze: DataFrame, catalogs: Catalogs) -> Star:
     return _replace_gold(lake, star.from_silver(silver_rows, catalogs, datetime.now(timezone.utc)))
 
 
-def check_quality(lake: Lake, silver_rows: DataFrame) -> Verdict:
-    """Run every data test on Silver and the built Gold tables, and keep the report as `quality_report`."""
-    lake.side_output("quality_report").replace(quality.warehouse_report(silver_rows, lake.star()))
+def check_quality(lake: Lake, silver_rows: DataFrame | None = None) -> Verdict:
+    """Run every data test on Silver and the built Gold tables, and keep the report as `quality_report`.
+
+    Nulls were counted by the jobs that wrote the tables. Silver is the one last built, unless its rows are given.
+    """
+    counted = built_tables(lake) if silver_rows is None else lake.gold
+    nulls = {name: table.counts().nulls for name, table in counted.items()}
+    silver_rows = lake.built_silver.read() if silver_rows is None else silver_rows
+    lake.side_output("quality_report").replace(quality.warehouse_report(silver_rows, lake.star(), nulls))
     return last_verdict(lake)
 
 
+def built_tables(lake: Lake) -> dict[str, CountedTable]:
+    """The tables that `build_layers` writes, by name."""
+    return {quality.SILVER_TABLE: lake.built_silver, **lake.gold}
+
+
+def written_counts(lake: Lake) -> DataFrame:
+    """For each column of the built tables, the `row_count` and `null_count` seen in writing; no table is read.
+
+    `passed` is false for a column that is `required` and holds a null.
+    """
+    counts = {name: table.counts() for name, table in built_tables(lake).items()}
+    listed = [
+        (name, column, rows, count, column in quality.NOT_NULL[name])
+        for name, (rows, nulls) in counts.items()
+        for column, count in nulls.items()
+    ]
+    names = ("table_name", "column_name", "row_count", "null_count", "required")
+    report = lake.spark.createDataFrame(pa.table(dict(zip(names, zip(*listed)))))
+    return report.withColumn("passed", ~F.col("required") | (F.col("null_count") == 0))
+
+
+def built_rows(lake: Lake, column: str) -> DataFrame:
+    """Like `row_counts`, for the built tables and without reading them."""
+    counts = {name: table.counts().rows for name, table in built_tables(lake).items()}
+    return lake.spark.createDataFrame(pa.table({"table_name": list(counts), column: list(counts.values())}))
+
+
+def bucket_facts(lake: Lake, facts: DataFrame) -> DataFrame:
+    """Replace the copy of the facts that is bucketed by series, and return it as written."""
+    lake.series_facts.replace(facts.select(bucketed.series_key(), "*"))
+    return lake.series_facts.read()
+
+
 def require_passed(lake: Lake, side_output: str, report: DataFrame) -> None:
     """Keep a test report as a side output, and raise `DataTestsFailed` unless every test in it passed."""
     lake.side_output(side_output).replace(report)
@@ -92,7 +133,7 @@ def export_gold(lake: Lake, store: ServingStore, names: Sequence[str] = Star._fi
 
     def export(name: str) -> DataFrame:
         rows = lake.gold[name].read()
-        if rows.isEmpty():
+        if not lake.gold[name].counts().rows:
             return rows
         store.replace(name, with_serving_types(rows))
         return store.read(name)
@@ -111,13 +152,13 @@ def export_latest_values(spark: SparkSession, store: ServingStore) -> None:
 
 def publish(lake: Lake, store: ServingStore, bronze: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Build Gold and export it only if every data test passes; report what was built and what is served."""
-    built = build_layers(lake, bronze, catalogs)
-    verdict = check_quality(lake, lake.built_silver.read())
+    build_layers(lake, bronze, catalogs)
+    verdict = check_quality(lake)
     if verdict.passed:
         export_gold(lake, store)
     outcome = {"failed_checks": F.lit(verdict.failed_checks), "published": F.lit(verdict.passed)}
     served = row_counts(served_star(lake.spark, store)._asdict(), "served_rows")
-    return row_counts(built._asdict(), "built_rows").withColumns(outcome).join(served, "table_name")
+    return built_rows(lake, "built_rows").withColumns(outcome).join(served, "table_name")
 
 
 def served_star(spark: SparkSession, store: ServingStore) -> Star:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from econlake.operators import reports
 from econlake.operators.chunking import Chunking, chunk_texts
-from econlake.operators.vector_table import KEY
-from econlake.plans import increments, ingestion
-from econlake.plans.lake import Lake
+from econlake.operators.vector_table import KEY, from_store
+from econlake.plans import increments, ingestion, withdrawals
+from econlake.plans.lake import PARTS, Lake
 from econlake.plans.refresh import index_reports
 from econlake.queries.common import OFFLINE_EMBEDDING, lake_with_vectors, read_reports
 from econlake.session import spread
 from econlake.sources.inputs import read_input
+from econlake.sources.tables import write_together
 
 
 def build_silver_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,23 @@ def refresh_report_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(F.col("ref_id").alias("chunk_id"), "action", "model_input", dimensions, "embedding")
 
 
+def withdraw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the corpus, take out the reports that are gone upstream, and show what each report lost and still owns."""
+    lake, names = Lake.scratch(spark, PARTS), ("bronze_reports", "bronze_chunks", "vector_store")
+    metadata, chunks, store = (read_input(spark, data_dir, name) for name in names)
+    write_together([(lake.reports, metadata), (lake.chunks, chunks), (lake.vectors, from_store(store))])
+    removed = withdrawals.withdraw_gone(lake, read_input(spark, data_dir, "report_texts"))
+    removed = removed.withColumnsRenamed({name: f"{name}_removed" for name in withdrawals.HOLDINGS})
+    left = withdrawals.holdings(lake.reports.read(), lake.chunks.read(), lake.vectors.read())
+    return (
+        reports.current(metadata)
+        .join(removed, "doc_id", "left")
+        .join(left.withColumn("rows_left", sum(map(F.col, withdrawals.HOLDINGS))), "doc_id", "left")
+        .select("doc_id", F.isnotnull("metadata_removed").alias("withdrawn"), *removed.columns[1:], "rows_left")
+        .fillna(0)
+    )
+
+
 def chunks_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored chunk with its report's title, type, date and countries."""
     return reports.describe_chunks(read_input(spark, data_dir, "bronze_chunks"), read_reports(spark, data_dir))

@@ -68,6 +68,24 @@ LEFT JOIN vector_store ON ref_type = 'report_chunk' AND ref_id = chunk_id
 GROUP BY doc_id, title
 """
 
+WITHDRAWN_ROWS = f"""
+WITH gone AS (
+    SELECT txt_url FROM (FROM report_texts QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY txt_url))
+    WHERE txt_url <> '' GROUP BY ALL HAVING bool_and(coalesce(status, 0) IN (404, 410))
+),
+owned AS (
+    SELECT doc_id, coalesce(txt_url IN (FROM gone), false) AS withdrawn, bronze_rows AS metadata,
+           (SELECT count(*) FROM bronze_chunks WHERE doc_id = r.doc_id) AS chunks,
+           (SELECT count(*) FROM vector_store
+            WHERE ref_type = 'report_chunk' AND starts_with(ref_id, r.doc_id)
+              AND regexp_full_match(substr(ref_id, length(r.doc_id) + 1), '_[0-9][0-9][0-9][0-9]+')) AS vectors
+    FROM ({REPORTS}) AS r
+)
+SELECT doc_id, withdrawn, metadata * withdrawn::INT AS metadata_removed, chunks * withdrawn::INT AS chunks_removed,
+       vectors * withdrawn::INT AS vectors_removed, (metadata + chunks + vectors) * (NOT withdrawn)::INT AS rows_left
+FROM owned
+"""
+
 DESCRIBED_CHUNKS = f"""
 SELECT chunk_id, doc_id, chunk_index, text, bronze_rows IS NOT NULL AS has_report,
        title, doc_type, display_date, countries, pdf_url

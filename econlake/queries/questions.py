@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from econlake.operators import citations, passages, questions, search
+from econlake.operators import citations, passages, plain_questions, questions, search, spellings
 from econlake.plans import answers
 from econlake.plans.lake import Lake
 from econlake.queries.common import OFFLINE_ANSWERING, read_facts, read_reports
@@ -19,6 +19,17 @@ def resolve_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.resolve_countries(_asked(spark, data_dir), read_input(spark, data_dir, "country_catalog"))
 
 
+def match_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog countries that each question names, even if misspelt, spaced differently or with other accents."""
+    countries = read_input(spark, data_dir, "country_catalog")
+    return spellings.match_countries(plain_questions.parse(_asked(spark, data_dir)), countries)
+
+
+def question_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that each question asks for: countries however spelt, indicators by code or name, and its years."""
+    return plain_questions.figures(_asked(spark, data_dir), read_facts(spark, data_dir), read_catalogs(spark, data_dir))
+
+
 def match_question_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that each valid question's context lists."""
     return questions.listed_indicators(_matched(spark, data_dir))

@@ -184,3 +184,67 @@ FROM ({VALID_SEARCHES})
 LEFT JOIN passages USING (query_id) LEFT JOIN reports USING (query_id) LEFT JOIN figures USING (query_id)
 WHERE {USABLE}
 """
+
+_FOLDED = r"regexp_extract_all(strip_accents(lower(coalesce({0}, ''))), '[\pL\p{{Nd}}]+')"
+_WORDED = f"SELECT query_id, country_codes, years, {_FOLDED.format('question')} AS words FROM ({_QUESTIONS})"
+# DuckDB measures edits in bytes, so each character of a pair is first given a byte of its own.
+_ONE_BYTE_EACH = "array_to_string(list_transform(string_split({0}, ''), lambda c: chr(instr(letters, c)::INT)), '')"
+
+SPELLED_COUNTRIES = f"""
+WITH names AS (
+    SELECT country_code, array_to_string({_FOLDED.format("country_name")}, '') AS spelling, length(spelling) AS size
+    FROM country_catalog
+),
+spans AS MATERIALIZED (
+    SELECT query_id, low, high, array_to_string(words[low:high], '') AS span
+    FROM (
+        SELECT *, unnest(range(low, least(len(words), low + (SELECT max(size) + 2 FROM names)) + 1)) AS high
+        FROM (SELECT query_id, words, unnest(range(1, len(words) + 1)) AS low FROM ({_WORDED}))
+    )
+),
+measured AS (
+    SELECT span, country_code, size,
+           levenshtein({_ONE_BYTE_EACH.format("span")}, {_ONE_BYTE_EACH.format("spelling")})::INT AS distance
+    FROM (
+        SELECT *, span || spelling AS letters
+        FROM (SELECT DISTINCT span FROM spans) JOIN names ON size > 0 AND abs(length(span) - size) <= 2
+        WHERE levenshtein(span, spelling) <= 2 + strlen(letters) - length(letters)
+    )
+),
+matches AS MATERIALIZED (
+    FROM spans JOIN measured USING (span) WHERE distance <= least(size // 5, 2)
+    QUALIFY distance = min(distance) OVER (PARTITION BY query_id, low, high)
+)
+SELECT query_id, country_code, min(distance) AS distance
+FROM matches AS own ANTI JOIN matches AS wider
+  ON own.query_id = wider.query_id AND wider.low <= own.low AND own.high <= wider.high
+ AND wider.high - wider.low > own.high - own.low AND wider.size > own.size
+GROUP BY ALL
+"""
+
+_SHORT_NAME = _FOLDED.format("split_part(split_part(indicator_name, ',', 1), '(', 1)")
+
+ASKED_FIGURES = f"""
+WITH asked AS MATERIALIZED (
+    SELECT query_id, country_codes, ' ' || array_to_string(words, ' ') || ' ' AS spaced, years[1] AS start_year,
+           CASE WHEN len(years) > 1 OR NOT regexp_matches(spaced, ' (since|after) ' || years[1] || ' ')
+                THEN years[-1] END AS end_year
+    FROM ({_WORDED})
+),
+countries AS (
+    SELECT query_id, country_code FROM ({SPELLED_COUNTRIES}) UNION SELECT query_id, unnest(country_codes) FROM asked
+),
+indicators AS MATERIALIZED (
+    SELECT query_id, start_year, end_year, indicator_code, unit
+    FROM asked JOIN (SELECT *, array_to_string({_SHORT_NAME}, ' ') AS name FROM indicator_catalog)
+      ON list_contains(country_codes, indicator_code) OR name <> '' AND contains(spaced, ' ' || name || ' ')
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY year DESC, indicator_code, country_code)::INT AS position,
+       start_year, end_year, country_code, indicator_code, year, value, unit
+FROM (
+    FROM indicators JOIN countries USING (query_id) JOIN ({FACTS}) USING (country_code, indicator_code)
+    WHERE year BETWEEN coalesce(start_year, year) AND coalesce(end_year, year)
+    QUALIFY dense_rank() OVER (PARTITION BY query_id ORDER BY indicator_code) <= 5
+)
+"""

@@ -1,17 +1,18 @@
 """Answers to the saved searches, and lists of similar indicators and reports."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from econlake.functions.vectors import is_usable
-from econlake.operators import citations, search
+from econlake.functions.vectors import cosine, is_usable
+from econlake.operators import citations, gram_lists, search
+from econlake.operators.quantization import SHORTLIST
 from econlake.operators.vector_index import recall
 from econlake.operators.vector_table import CHUNK, INDICATOR, KEY, searchable
-from econlake.plans.indexes import StoredIndex
+from econlake.plans import increments, serving
+from econlake.plans.codes import StoredCodes
+from econlake.plans.indexes import EVERY_TYPE, StoredIndex
 from econlake.plans.lake import Lake
-from econlake.plans.serving import prepare_searches, similar_items
+from econlake.plans.text_indexes import GramIndex
 from econlake.plans.vectors import upsert_indexed
 from econlake.queries.common import lake_with_vectors, read_reports
 from econlake.session import materialize
@@ -23,6 +24,25 @@ def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.by_substring(_searches(spark, data_dir, need_embedding=False), _indicators(spark, data_dir))
 
 
+def maintain_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored chunks, carry the downloaded editions into the index, and find each search text in it."""
+    lake = Lake.scratch(spark, chunks=read_input(spark, data_dir, "bronze_chunks"))
+    index = GramIndex.of_chunks(lake)
+    index.update(gram_lists.chunk_texts(lake.chunks.read()))
+    downloads = read_input(spark, data_dir, "report_texts")
+    changes = increments.ingest_indexed_texts(lake, index, read_reports(spark, data_dir), downloads)
+    hits = index.search(_searches(spark, data_dir, need_embedding=False)).join(changes, "item_id", "left")
+    change = F.when(F.col("rank") > 0, F.coalesce("change", F.lit("kept")))
+    return hits.select("query_id", "rank", "total", F.col("item_id").alias("chunk_id"), change.alias("change"))
+
+
+def indexed_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a stored index of the catalog, how many indicators contain each search text, and the first 50."""
+    index = GramIndex.of_catalog(Lake.scratch(spark))
+    index.update(gram_lists.catalog_texts(_indicators(spark, data_dir)))
+    return index.search(_searches(spark, data_dir, need_embedding=False)).withColumnRenamed("item_id", "indicator_code")
+
+
 def ranked_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators and reports that have all words of each search, ranked by how often."""
     searches = _searches(spark, data_dir, need_embedding=False)
@@ -39,12 +59,33 @@ def chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.nearest_chunks(_searches(spark, data_dir), _store(spark, data_dir))
 
 
+def pruned_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the nearest catalog indicators for each search, from the cells of an index that can hold one."""
+    index = StoredIndex(Lake.scratch(spark), "indicators")
+    index.build(search.indicator_vectors(_store(spark, data_dir), _indicators(spark, data_dir)))
+    return index.search_exactly(INDICATOR, _searches(spark, data_dir)).withColumnRenamed("item_id", "indicator_code")
+
+
+def pruned_chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the nearest report chunks for each search, from the cells of an index that can hold one."""
+    index = StoredIndex(Lake.scratch(spark), "chunks")
+    index.build(searchable(_store(spark, data_dir), CHUNK))
+    return index.search_exactly(CHUNK, _searches(spark, data_dir)).withColumnRenamed("item_id", "chunk_id")
+
+
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search, the nearest indicators first and then the substring matches not yet listed."""
-    searches = prepare_searches(Lake.scratch(spark), read_input(spark, data_dir, "search_requests"))
+    searches = serving.prepare_searches(Lake.scratch(spark), read_input(spark, data_dir, "search_requests"))
     return search.hybrid(searches, _store(spark, data_dir), _indicators(spark, data_dir))
 
 
+def fused_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search, one ranking of indicators that fuses stemmed text relevance and vector similarity."""
+    lake = Lake.scratch(spark)
+    searches = serving.prepare_searches(lake, read_input(spark, data_dir, "search_requests"), need_embedding=False)
+    return serving.fused_search(lake, searches, _store(spark, data_dir), _indicators(spark, data_dir))
+
+
 def unified_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators and whole reports ranked together by meaning, a report scoring by its best chunk."""
     return search.unified(
@@ -81,16 +122,29 @@ def approx_search_recall(spark: SparkSession, data_dir: str, probes: int | None
     return recall(approx_chunk_search(spark, data_dir, probes), chunk_search(spark, data_dir))
 
 
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every usable vector as a 96-byte code, and show what the code restores and how faithfully."""
+    codes, store = StoredCodes(Lake.scratch(spark), "vectors"), _store(spark, data_dir)
+    codes.build(store)
+    # Vectors can be far larger in memory than on disk, so they are never broadcast.
+    compared = codes.restored().join(store.hint("merge"), KEY)
+    return compared.select(*KEY, "code", "restored", cosine("embedding", "restored").alias("fidelity"))
+
+
+def compressed_chunk_search(spark: SparkSession, data_dir: str, shortlist: int = SHORTLIST) -> DataFrame:
+    """Nearly the nearest report chunks for each search: a shortlist from their codes, ranked by the true vectors."""
+    codes, store = StoredCodes(Lake.scratch(spark), "chunks"), _store(spark, data_dir)
+    codes.build(searchable(store, CHUNK))
+    return codes.search(CHUNK, _searches(spark, data_dir), store, shortlist).withColumnRenamed("item_id", "chunk_id")
+
+
 def maintain_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored vectors, apply the waiting writes to table and index, and search each type of vector."""
     lake, searches = lake_with_vectors(spark, data_dir), _searches(spark, data_dir)
     index = StoredIndex(lake, "vectors")
-    index.build(_store(spark, data_dir).where(is_usable("embedding")))
-    writes = read_input(spark, data_dir, "vector_writes")
-    present = _store(spark, data_dir).select("ref_type").union(writes.select("ref_type")).distinct()
-    types = sorted({INDICATOR, CHUNK, *(row.ref_type for row in present.collect())})
-    written = upsert_indexed(lake, index, writes, tune_for=types).select(*KEY, F.lit(True).alias("fresh")).distinct()
-    hits = reduce(DataFrame.union, (index.search(each, searches).withColumn("ref_type", F.lit(each)) for each in types))
+    index.build(_store(spark, data_dir).where(is_usable("embedding")), tune_for=[EVERY_TYPE])
+    valid = upsert_indexed(lake, index, read_input(spark, data_dir, "vector_writes"))
+    hits, written = index.search_every_type(searches), valid.select(*KEY, F.lit(True).alias("fresh")).distinct()
     marked = hits.withColumnRenamed("item_id", "ref_id").join(written, KEY, "left").fillna({"fresh": False})
     return marked.select("query_id", "ref_type", "rank", "ref_id", "similarity", "fresh")
 
@@ -101,8 +155,8 @@ def lookup_similar_items(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     vectors = search.item_vectors(_store(spark, data_dir), _indicators(spark, data_dir), chunks)
     looked_up = read_input(spark, data_dir, "serving_requests").where(F.col("endpoint") == "indicator").select("code")
     cited = citations.cited_reports(read_input(spark, data_dir, "chat_log"))
-    of_indicators = similar_items(lake, vectors, "indicator", looked_up.toDF("item_id"), k)
-    return of_indicators.union(similar_items(lake, vectors, "document", cited.toDF("item_id"), k))
+    of_indicators = serving.similar_items(lake, vectors, "indicator", looked_up.toDF("item_id"), k)
+    return of_indicators.union(serving.similar_items(lake, vectors, "document", cited.toDF("item_id"), k))
 
 
 def similar_indicators(spark: SparkSession, data_dir: str, probes: int | None = None) -> DataFrame:

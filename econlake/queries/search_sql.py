@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the search queries, by brute force."""
 
 from econlake.queries.common_sql import REPORTS, USABLE
+from econlake.queries.corpus_sql import REPLACED_CHUNKS
 
 VALID_SEARCHES = """
 SELECT * REPLACE (coalesce(max_hits, 10) AS max_hits) FROM search_requests
@@ -16,6 +17,33 @@ FROM ({VALID_SEARCHES}) JOIN indicator_catalog ON {CONTAINS.format("lower(q)")}
 QUALIFY rank <= 50
 """
 
+COUNTED_SUBSTRING_HITS = f"""
+SELECT query_id, count(indicator_code) OVER (PARTITION BY query_id ORDER BY indicator_code)::INT AS rank,
+       count(indicator_code) OVER (PARTITION BY query_id) AS total, indicator_code
+FROM ({VALID_SEARCHES}) LEFT JOIN indicator_catalog ON {CONTAINS.format("lower(q)")}
+QUALIFY rank <= 50
+"""
+
+_TEXT_SETS = "SELECT chunk_id, list_sort(list_distinct(list(text))) AS texts FROM {0} WHERE chunk_id <> '' GROUP BY ALL"
+
+CHANGED_CHUNK_HITS = f"""
+WITH final AS MATERIALIZED ({REPLACED_CHUNKS}),
+matches AS (
+    SELECT DISTINCT query_id, chunk_id
+    FROM ({VALID_SEARCHES}) JOIN (SELECT chunk_id, lower(text) AS text FROM final) ON text LIKE '%' || lower(q) || '%'
+),
+changes AS (
+    SELECT chunk_id,
+           CASE WHEN was.texts IS NULL THEN 'inserted' WHEN was.texts = now.texts THEN 'kept'
+                ELSE 'edited' END AS change
+    FROM ({_TEXT_SETS.format("final")}) AS now LEFT JOIN ({_TEXT_SETS.format("bronze_chunks")}) AS was USING (chunk_id)
+)
+SELECT query_id, count(chunk_id) OVER (PARTITION BY query_id ORDER BY chunk_id)::INT AS rank,
+       count(chunk_id) OVER (PARTITION BY query_id) AS total, chunk_id, change
+FROM ({VALID_SEARCHES}) LEFT JOIN (FROM matches JOIN changes USING (chunk_id)) USING (query_id)
+QUALIFY rank <= 50
+"""
+
 _TERMS = r"regexp_extract_all(lower({0}), '[\pL\p{{Nd}}]+')"
 
 TERM_HITS = f"""
@@ -51,6 +79,8 @@ FROM ({SIMILARITIES}) JOIN indicator_catalog ON ref_type = 'economic_indicator'
 QUALIFY rank <= max_hits
 """
 
+NEAREST_CODES = f"SELECT query_id, rank, indicator_code, similarity FROM ({NEAREST_INDICATORS})"
+
 NEAREST_CHUNKS = f"""
 SELECT query_id, {_RANK}, ref_id AS chunk_id, similarity FROM ({SIMILARITIES}) WHERE ref_type = 'report_chunk'
 QUALIFY rank <= max_hits

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from econlake.operators import browsing, star
 from econlake.operators.serving import requested
 from econlake.operators.silver import SERIES
-from econlake.plans import serving
+from econlake.plans import serving, warehouse
 from econlake.plans.lake import Lake
-from econlake.queries.common import read_countries
+from econlake.queries.common import read_countries, read_facts
 from econlake.sources.inputs import read_catalogs, read_input
 
 
@@ -17,11 +17,25 @@ def timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.timeseries(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "timeseries", *SERIES))
 
 
+def bucketed_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts in buckets by series, and answer the time-series requests without moving them."""
+    lake = Lake.scratch(spark)
+    warehouse.bucket_facts(lake, read_facts(spark, data_dir))
+    return serving.bucketed_timeseries(lake, _requests(spark, data_dir))
+
+
 def timeseries_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, one page of the facts for a country, or for all, over a range of years."""
     return serving.ranges(Lake.scratch(spark), *_requests_and_facts(spark, data_dir, "range", "indicator_code"))
 
 
+def range_requests_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each range request, one page of every source's figures or of one source's, with the total."""
+    lake, bronze = Lake.scratch(spark), read_input(spark, data_dir, "bronze_observations")
+    warehouse.build_source_facts(lake, bronze, read_catalogs(spark, data_dir))
+    return serving.source_ranges(lake, read_input(spark, data_dir, "range_requests"), read_countries(spark, data_dir))
+
+
 def lookup_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the country with exactly its code."""
     return serving.country_lookups(_requests(spark, data_dir), read_countries(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from econlake.queries.common_sql import COUNTRIES, FACTS
 from econlake.queries.search_sql import CONTAINS
+from econlake.queries.warehouse_sql import SOURCE_FACTS
 
 TIMESERIES = f"""
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY indicator_code, year)::INT AS position,
@@ -10,11 +11,12 @@ FROM serving_requests JOIN ({FACTS}) ON country_code = code AND list_contains(in
 WHERE endpoint = 'timeseries' AND length(code) = 3 AND (coalesce(len(years), 0) = 0 OR list_contains(years, year))
 """
 
-_PAGED_REQUESTS = """
+_PAGED = """
 SELECT *, coalesce(page_size, 20) AS size, (coalesce(page, 1)::BIGINT - 1) * size AS skipped
-FROM serving_requests
+FROM {0}
 WHERE coalesce(page, 1) >= 1 AND size BETWEEN 1 AND 100
 """
+_PAGED_REQUESTS = _PAGED.format("serving_requests")
 
 TIMESERIES_PAGES = f"""
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY country_code, indicator_code, year) AS position,
@@ -26,6 +28,27 @@ WHERE endpoint = 'range' AND code IN ('all', country_code)
 QUALIFY position > skipped AND position <= skipped + size
 """
 
+SOURCE_PAGES = f"""
+WITH requests AS ({_PAGED.format("range_requests")}),
+figures AS (
+    SELECT country_code, indicator_code, year(period_start)::INT AS year, f.source_system, value
+    FROM ({SOURCE_FACTS}) AS f
+    JOIN country_catalog ON md5(country_code) = country_key
+    JOIN indicator_catalog ON md5(indicator_code) = indicator_key
+),
+matches AS MATERIALIZED (
+    SELECT request_id, f.*, row_number() OVER (
+        PARTITION BY request_id ORDER BY country_code, indicator_code, year, f.source_system) AS place
+    FROM (SELECT *, unnest(list_distinct(indicator_codes)) AS indicator_code FROM requests) AS r
+    JOIN figures AS f USING (indicator_code)
+    WHERE code IN ('all', country_code) AND coalesce(r.source_system, '') IN ('', f.source_system)
+      AND year BETWEEN coalesce(start_year, year) AND coalesce(end_year, year)
+)
+SELECT r.request_id, coalesce(place, 0) AS position,
+       (SELECT count(*) FROM matches WHERE request_id = r.request_id) AS total, m.* EXCLUDE (request_id, place)
+FROM requests AS r LEFT JOIN matches AS m ON m.request_id = r.request_id AND place > skipped AND place <= skipped + size
+"""
+
 COUNTRY_LOOKUPS = f"""
 SELECT request_id, c.country_code IS NOT NULL AS found, c.* EXCLUDE (country_key)
 FROM serving_requests LEFT JOIN ({COUNTRIES}) AS c ON country_code = code

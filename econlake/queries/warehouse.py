@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from econlake.operators import silver, star, vector_table
+from econlake.operators import bucketed, silver, star, vector_table
 from econlake.plans import increments, warehouse
 from econlake.plans.lake import Lake
 from econlake.plans.refresh import Refresh
@@ -53,11 +53,23 @@ def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select(*star.hash_keys(), "year", "value", "source")
 
 
+def bucketed_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts in buckets by series, and find each series' latest fact without a shuffle."""
+    return bucketed.latest_values(warehouse.bucket_facts(Lake.scratch(spark), read_facts(spark, data_dir)))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold and report each of the 27 data tests on it and on Silver."""
     lake = Lake.scratch(spark)
     warehouse.build_layers(lake, _bronze(spark, data_dir), read_catalogs(spark, data_dir))
-    return warehouse.check_quality(lake, lake.built_silver.read()).report
+    return warehouse.check_quality(lake).report
+
+
+def write_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver and Gold, and report the rows and nulls of every column as the writing jobs counted them."""
+    lake = Lake.scratch(spark)
+    warehouse.build_layers(lake, _bronze(spark, data_dir), read_catalogs(spark, data_dir))
+    return warehouse.written_counts(lake)
 
 
 def export_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,17 @@ SERVING_REQUESTS = _table(
     page=INT,
     page_size=INT,
 )
+RANGE_REQUESTS = _table(
+    request_id=LONG,
+    requested_at=TIMESTAMP,
+    code=STRING,
+    indicator_codes=STRINGS,
+    source_system=STRING,
+    start_year=INT,
+    end_year=INT,
+    page=INT,
+    page_size=INT,
+)
 
 DIM_COUNTRIES = _table(
     country_key=STRING,
@@ -123,6 +134,9 @@ SOURCE_FACTS = _table(
     ingested_at=TIMESTAMP,
     in_star=BOOLEAN,
 )
+SERIES_FACTS = _table(
+    series_key=STRING, country_code=STRING, indicator_code=STRING, year=INT, value=DOUBLE, source=STRING
+)
 
 ANSWERS = _table(query_id=LONG, asked_at=TIMESTAMP, evidence_rows=LONG, prompt=STRING, answer=STRING, sources=STRINGS)
 REPORT_ANSWERS = _table(query_id=LONG, chunk_ids=STRINGS, context=STRING, answer=STRING, citations=STRINGS)
@@ -149,9 +163,18 @@ VECTOR_INPUTS = _table(ref_type=STRING, ref_id=STRING, input_md5=STRING)
 
 # An index holds its members' vectors packed, in folders by `kind` (a safe spelling of the type) and cell.
 INDEX_CENTRES = _table(ref_type=STRING, cell=INT, members=LONG, embedding=T.ArrayType(DOUBLE))
+STORED_CENTRES = _table(INDEX_CENTRES, least_similarity=DOUBLE)
 INDEX_MEMBERS = _table(
     ref_type=STRING, ref_id=STRING, cell=INT, centre_similarity=DOUBLE, embedding=BINARY, kind=STRING
 )
+CODEBOOKS = _table(ref_type=STRING, probes=INT, coarse=BINARY, fine=BINARY, words=BINARY)
+CODES = _table(ref_type=STRING, ref_id=STRING, cell=INT, code=BINARY)
+
+# A deleted item is one row without a digest.
+INDEXED_TEXTS = _table(item_id=STRING, digest=BINARY, text=STRING, segment=INT, slot=LONG)
+GRAM_LISTS = _table(gram=LONG, segment=INT, block=LONG, bits=LONG)
+TERM_POSTINGS = _table(term=STRING, item_id=STRING, length=INT, times=LONG)
+TERM_STATISTICS = _table(term=STRING, holders=LONG, items=LONG, mean_length=DOUBLE)
 
 # Parquet cannot enforce not-null columns, so the jobs check these before they write.
 REQUIRED_IN_OBSERVATIONS = (
@@ -180,4 +203,5 @@ INPUTS = {
     "search_requests": SEARCH_REQUESTS,
     "chat_log": CHAT_LOG,
     "serving_requests": SERVING_REQUESTS,
+    "range_requests": RANGE_REQUESTS,
 }

@@ -1,6 +1,7 @@
 """The few file operations Spark has no API for, on whatever file system a path names."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,10 +38,24 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it is already there."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create an empty or short file; fail if it is already there."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a short file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from that system's root."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -29,7 +29,7 @@ _MAX_LOOKUP_FILES = 20_000
 MAX_APPENDS = 8
 
 
-class _Live(NamedTuple):
+class Live(NamedTuple):
     """The commits that make up a table now: its last full copy, if any, and the appends since."""
 
     base: list[str]
@@ -137,30 +137,34 @@ class Table:
                 raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
             if self.has(label):
                 return False
+        number = self._write_folder(rows)
+        files.create_marker(self.spark, f"{self.path}/_commits/{number}.{kind}.{label or number}")
+        return True
+
+    def _write_folder(self, rows: DataFrame) -> str:
         started = next(files.names_descending(self.spark, self._folder("*")), f"{COMMIT}=0")
         number = f"{int(started.partition('=')[2]) + 1:09d}"
         rows = self._declared(rows)
         rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
         rows.write.partitionBy(list(self.partition_by)).parquet(self._folder(number))
-        files.create_marker(self.spark, f"{self.path}/_commits/{number}.{kind}.{label or number}")
-        return True
+        return number
 
     def _markers(self, pattern: str = "*") -> Iterator[str]:
         return files.names_descending(self.spark, f"{self.path}/_commits/{pattern}")
 
-    def _live(self) -> _Live:
+    def _live(self) -> Live:
         appends: list[str] = []
         folded_after = math.inf
         for marker in self._markers():
             number, kind, _ = marker.split(".")
             if kind == _REPLACE:
-                return _Live([number], appends)
+                return Live([number], appends)
             if int(number) <= folded_after:
                 appends.insert(0, number)
                 folded_after = int(kind.removeprefix(_FOLD)) if kind.startswith(_FOLD) else folded_after
-        return _Live([], appends)
+        return Live([], appends)
 
-    def _versions(self, live: _Live) -> DataFrame:
+    def _versions(self, live: Live) -> DataFrame:
         stored = self._scan(live.base + live.appends)
         if live.base or self.origin is None:
             return stored

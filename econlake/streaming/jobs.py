@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from econlake.operators import citations, fetches, profiles, records, reports, silver, star
+from econlake.operators import citations, fetches, gram_lists, profiles, records, reports, silver, star
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Answering
 from econlake.operators.joins import splittable_join
 from econlake.operators.star import Catalogs
 from econlake.plans import answers, ingestion, vectors
 from econlake.plans.lake import Lake
+from econlake.plans.text_indexes import GramIndex
 from econlake.session import materialize
 from econlake.sources.tables import Table
 
@@ -117,10 +118,15 @@ class Streams:
     def answer_questions(
         self, chat_log: DataFrame, indicators: DataFrame, facts: DataFrame, answering: Answering
     ) -> StreamingQuery:
-        """Answer each question once, however far apart its copies arrive. Every batch reads `facts`."""
+        """Answer each question once, however far apart its copies arrive. Every batch reads `facts`.
+
+        The catalog's stored index is brought up to date at the start, and serves all batches.
+        """
+        index = GramIndex.of_catalog(self.lake)
+        index.update(gram_lists.catalog_texts(indicators))
 
         def answer(batch: DataFrame, _: str) -> None:
-            answers.answer_questions(self.lake, batch, indicators, facts, answering)
+            answers.answer_questions(self.lake, batch, indicators, facts, answering, index)
 
         return self._start("answers", chat_log, answer, [self.lake.answers])
 

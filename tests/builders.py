@@ -63,5 +63,10 @@ def indicators_of(spark):
     return frame(spark, "indicator_code string, indicator_name string, description string", described)
 
 
+def named_indicators(spark, names: dict):
+    named = [{"indicator_code": code, "indicator_name": name} for code, name in names.items()]
+    return frame(spark, schemas.INDICATOR_CATALOG, named)
+
+
 def facts_of(spark, *values):
     return frame(spark, FACT_COLUMNS, [("AAA", "GVO", 2000 + n, value, "api") for n, value in enumerate(values)])

@@ -92,3 +92,16 @@ def test_a_missing_table_is_an_error_rather_than_an_empty_input(run):
 def test_a_query_result_is_stored(run, lake):
     assert run("query", "dim_countries", inputs=data_dir("sf0.001")) == 0
     assert lake.table("results/dim_countries").read().columns == schemas.DIM_COUNTRIES.names
+
+
+def test_indexed_texts_are_found_until_their_report_is_withdrawn(spark, run, lake, tmp_path):
+    chunks = [{"chunk_id": f"{doc_id}_0000", "doc_id": doc_id, "text": "Wool prices"} for doc_id in "12"]
+    lake.chunks.replace(frame(spark, schemas.CHUNKS, chunks))
+    searches = frame(spark, schemas.SEARCH_REQUESTS, [{"query_id": 1, "q": "wool"}])
+    searches.write.parquet(str(tmp_path / "search_requests.parquet"))
+    (tmp_path / "ids.txt").write_text("1\n")
+    with pytest.raises(FileNotFoundError, match="index-texts"):
+        run("find", "chunks", inputs=str(tmp_path))
+    assert run("index-texts", "chunks") == run("withdraw", "--ids", str(tmp_path / "ids.txt")) == run("compact") == 0
+    assert run("find", "chunks", inputs=str(tmp_path)) == 0
+    assert rows(lake.table("responses/find").read()) == [(1, 1, 1, "2_0000")]

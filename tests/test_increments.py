@@ -4,7 +4,7 @@ import pytest
 
 from econlake import schemas
 from econlake.models.embedders import HashingEmbedder
-from econlake.operators import search
+from econlake.operators import search, vector_index
 from econlake.operators.inference import Embedding
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans import increments, vectors, warehouse
@@ -101,5 +101,22 @@ def test_an_updated_index_holds_each_usable_vector_once(spark, lake, monkeypatch
     for _ in range(2):
         vectors.upsert_indexed(lake, index, writes)
         assert rows(index.read().members, "ref_id") == [("first",), ("kept",), ("moved",), ("new",)]
+        counted = index.read().members.groupBy("ref_type", "cell").count()
+        assert rows(index.read().centres, "ref_type", "cell", "members") == rows(counted)
     hits = rows(index.search(CHUNK, searches, probes=1), "rank", "item_id", "similarity")
     assert hits == [(1, "kept", 0.707107), (2, "new", 0.6), (3, "moved", -1.0)]
+
+
+def test_an_update_measures_its_probes_again_only_once_the_index_has_drifted(spark, lake, monkeypatch):
+    measured = []
+    monkeypatch.setattr(vector_index, "probes_for_recall", lambda *given: measured.append(given[1]) or 2)
+
+    def some(numbers: range):
+        return frame(spark, schemas.VECTOR_STORE, [(CHUNK, str(n), vector(1, n % 2), None, None) for n in numbers])
+
+    index = StoredIndex(lake, "vectors", drift=0.25)
+    index.build(some(range(8)), tune_for=[CHUNK])
+    index.update(some(range(7, 9)))
+    assert measured == [CHUNK]
+    index.update(some(range(9, 10)))
+    assert measured == [CHUNK, CHUNK]

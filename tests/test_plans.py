@@ -14,24 +14,6 @@ from tests.builders import bronze_of
 from tests.support import catalogs_of, data_dir, physical_plan, rows, sql_result
 
 
-@pytest.fixture
-def large_cluster(spark):
-    """Settings under which small tables are planned like huge ones."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     return spark.range(300_000, numPartitions=8).withColumn("key", key)

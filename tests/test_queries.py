@@ -51,6 +51,7 @@ EXPECTED = {
     warehouse.build_star_schema: warehouse_sql.KEYED_FACTS,
     warehouse.build_source_facts: warehouse_sql.SOURCE_FACTS,
     warehouse.latest_values: warehouse_sql.LATEST_VALUES,
+    warehouse.bucketed_latest_values: warehouse_sql.LATEST_VALUES,
     warehouse.quality_report: warehouse_sql.QUALITY_REPORT,
     warehouse.export_serving_tables: warehouse_sql.EXPORTED_ROWS,
     warehouse.gated_publish: warehouse_sql.PUBLISHED_ROWS,
@@ -69,7 +70,9 @@ EXPECTED = {
     audits.ingestion_run_log: audits_sql.RUN_LOG,
     audits.reconcile_layers: audits_sql.RECONCILIATION,
     serving.timeseries: serving_sql.TIMESERIES,
+    serving.bucketed_timeseries: serving_sql.TIMESERIES,
     serving.timeseries_range: serving_sql.TIMESERIES_PAGES,
+    serving.range_requests_by_source: serving_sql.SOURCE_PAGES,
     serving.lookup_countries: serving_sql.COUNTRY_LOOKUPS,
     serving.lookup_indicators: serving_sql.INDICATOR_LOOKUPS,
     serving.list_countries: serving_sql.COUNTRY_PAGES,
@@ -89,6 +92,7 @@ EXPECTED = {
     corpus.chunk_documents: corpus_sql.DOCUMENT_CHUNKS,
     corpus.ingest_report_text: corpus_sql.REPLACED_CHUNKS,
     corpus.index_report_corpus: corpus_sql.INDEXED_REPORTS,
+    corpus.withdraw_reports: corpus_sql.WITHDRAWN_ROWS,
     corpus.refresh_report_corpus: corpus_sql.REFRESHED_CHUNKS,
     corpus.chunks_with_metadata: corpus_sql.DESCRIBED_CHUNKS,
     corpus.report_topic_trends: corpus_sql.TOPIC_TRENDS,
@@ -103,13 +107,19 @@ EXPECTED = {
     embeddings.prune_orphan_vectors: embeddings_sql.PRUNED_VECTORS,
     embeddings.classify_indicators: embeddings_sql.CATEGORY_SPLITS,
     search.lexical_search: search_sql.SUBSTRING_HITS,
+    search.indexed_lexical_search: search_sql.COUNTED_SUBSTRING_HITS,
+    search.maintain_text_index: search_sql.CHANGED_CHUNK_HITS,
     search.ranked_text_search: search_sql.TERM_HITS,
     search.semantic_search: search_sql.NEAREST_INDICATORS,
     search.chunk_search: search_sql.NEAREST_CHUNKS,
+    search.pruned_semantic_search: search_sql.NEAREST_CODES,
+    search.pruned_chunk_search: search_sql.NEAREST_CHUNKS,
     search.hybrid_search: search_sql.HYBRID_HITS,
     search.unified_search: search_sql.UNIFIED_HITS,
     questions.question_entities: questions_sql.ENTITIES,
     questions.resolve_country_names: questions_sql.MENTIONED_COUNTRIES,
+    questions.match_country_spellings: questions_sql.SPELLED_COUNTRIES,
+    questions.question_figures: questions_sql.ASKED_FIGURES,
     questions.match_question_indicators: questions_sql.LISTED_INDICATORS,
     questions.retrieve_evidence: questions_sql.EVIDENCE,
     questions.hybrid_evidence: questions_sql.SEARCH_EVIDENCE,

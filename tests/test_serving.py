@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.operators import serving
+from econlake.operators import browsing, serving
 from econlake.operators.ranking import with_position
 from tests.builders import FACT_COLUMNS
 from tests.support import frame, rows
@@ -98,3 +98,16 @@ def test_positions_run_on_across_the_slices_of_a_hot_group(spark):
     assert rows(numbered.groupBy("kind", F.col("position") - F.col("id")).count()) == [
         ("cold", -599_999, 10), ("hot", 1, 600_000)
     ]
+
+
+def test_browsing_lists_every_page_of_every_filter_setting(spark):
+    listed = [("A", "Wool", "Trade"), ("B", "wool", "Trade"), ("C", "Woollens", None), ("D", "Tin", "Trade")]
+    columns = ("indicator_code", "indicator_name", "category")
+    catalog = frame(spark, schemas.INDICATOR_CATALOG, [dict(zip(columns, row)) for row in listed])
+    pages = browsing.every_page(frame(spark, "query_id long, q string", [(1, "WOOL"), (2, "silk")]), catalog, 2)
+    assert rows(pages, "query_id", "category", "page", "total", "indicator_codes") == [
+        (1, "", 1, 3, ["A", "B"]),
+        (1, "", 2, 3, ["C"]),
+        (1, "Trade", 1, 2, ["A", "B"]),
+        (2, "", 1, 0, []),
+    ]
