@@ -6,16 +6,21 @@ membership (Koslicki and Zabeti, "Improving MinHash via the containment index",
 Jaccard similarity of a sentence and a book is too small for any banding to notice.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake.llm.frames import broadcast_if_small, pack, sparse_join, unpack
-from econlake.llm.text import digest, split_words, windows
+from econlake.llm.text import digest, let, phrase, split_words, windows
 from econlake.operators.joins import splittable_join
 from econlake.session import materialize
 
-# Letters, marks and numbers, so that a copy is found whatever its punctuation and spacing.
-TERM = r"[\p{L}\p{M}\p{N}]+"
+# The Unicode blocks of scripts without spaces: Thai, Lao, Tibetan and Myanmar; Khmer; kana; and Han characters.
+UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+# A run of letters, marks and numbers, so that a copy is found whatever its punctuation and spacing, or a single one
+# of an unspaced script. The first range spares most characters the test against all those blocks.
+TERM = r"[\p{L}\p{M}\p{N}&&[\x00-\x{DFF}[^" + UNSPACED + r"]]]+|[\p{L}\p{M}\p{N}]"
 
 # A sketch is this much longer than the misses it must allow for, so one common phrase makes no candidate.
 SPARE_MINIMA = 2
@@ -28,8 +33,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, mi
     the sketch's `estimate` of it. Texts are lower-cased and compared whole, by their distinct runs
     of `shingle_words` terms. The search misses no pair, and each is confirmed on the shingles' text.
 
-    A text of fewer terms is one shingle, so such an item matches only a document of just those
-    terms. Null and empty texts match nothing. Ids may be null; rows equal in id and text count once.
+    An item of fewer terms is one shingle, and documents are probed at its width too. So an item of
+    one common word matches every document that has it. Null and empty texts match nothing, and an
+    empty table gives no rows. Ids may be null; rows equal in id and text count once. No other input
+    column is read or returned.
     """
     return _leaks(docs, benchmark, shingle_words, min_percent).drop("document")
 
@@ -46,10 +53,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_percen
         raise ValueError("shingle_words must be at least 1, and min_percent from 1 to 100")
     keyed = docs.select("doc_id", "text", digest("doc_id", "text").alias("document"))
     items = _items(benchmark, shingle_words, min_percent)
-    candidates = materialize(_candidates(keyed, _sketches(items, min_percent), shingle_words), "leak-candidates")
+    widths = sorted(width for (width,) in items.where("width > 0").select("width").distinct().collect()) or [1]
+    candidates = materialize(_candidates(keyed, _sketches(items, min_percent), widths), "leak-candidates")
 
     suspects = keyed.join(broadcast_if_small(candidates.select("document")), "document", "left_semi")
-    held = suspects.select("document", "doc_id", F.explode(_shingles(shingle_words)).alias("shingle"))
+    held = suspects.select("document", "doc_id", F.explode(_shingles(*widths)).alias("shingle"))
     held = sparse_join(held, items.select(F.explode("shingles").alias("shingle")), "shingle", "left_semi").distinct()
     # Each candidate looks up its own item's shingles, so a phrase that many items share makes no further pairs.
     wanted = candidates.join(items, "item").withColumn("shingle", F.explode("shingles"))
@@ -66,6 +74,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_percen
 def _items(benchmark: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Each distinct item under a number, with its `shingles`, their `hashes`, and how many are `needed` for a leak."""
     sets = {"shingles": _shingles(shingle_words), "hashes": F.array_distinct(_hashes(shingle_words))}
+    sets["width"] = F.least(F.size(_terms()), F.lit(shingle_words))
     size = F.size("shingles").cast("long")
     counts = {"item_shingles": size, "needed": _needed(size, min_percent), "item": F.monotonically_increasing_id()}
     items = benchmark.select("item_id", "text").distinct().withColumns(sets).withColumns(counts)
@@ -93,7 +102,7 @@ def _sketches(items: DataFrame, min_percent: int) -> DataFrame:
     return materialize(partitioned.withColumn("minima", F.slice("minima", 1, sketch_length)), "benchmark-sketches")
 
 
-def _candidates(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
+def _candidates(docs: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The pairs of `document` and `item` that share enough minima, with the share of minima as their `estimate`.
 
     A document probes only the partitions whose items it is long enough to contain, and only with
@@ -105,7 +114,7 @@ def _candidates(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> Dat
     for _, least_needed, highest_minimum in partitions:
         may_match |= (F.col("length") >= least_needed) & (F.col("minimum") <= highest_minimum)
 
-    hashed = docs.select("document", _hashes(shingle_words).alias("hashes"))
+    hashed = docs.select("document", _hashes(*widths).alias("hashes"))
     # The outer form keeps Spark from hashing every text once more to test for an empty list.
     probes = hashed.withColumn("length", F.size("hashes")).withColumn("minimum", F.explode_outer("hashes"))
     index = sketches.select(
@@ -124,9 +133,17 @@ def _needed(size: Column, min_percent: int) -> Column:
     return F.ceil(size * min_percent / 100)
 
 
-def _shingles(width: int) -> Column:
-    return F.array_distinct(windows(split_words(F.lower("text"), TERM), width))
+def _shingles(*widths: int) -> Column:
+    return F.array_distinct(_windows(widths, phrase))
+
+
+def _hashes(*widths: int) -> Column:
+    return _windows(widths, F.xxhash64)
+
+
+def _windows(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
+    return let(_terms(), lambda terms: F.concat(*(windows(terms, width, combine) for width in widths)))
 
 
-def _hashes(width: int) -> Column:
-    return windows(split_words(F.lower("text"), TERM), width, F.xxhash64)
+def _terms() -> Column:
+    return split_words(F.lower("text"), TERM)

@@ -1,8 +1,10 @@
 """DuckDB SQL for the results of the corpus queries, by brute force."""
 
+from econlake.llm.decontamination import UNSPACED
+
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_TERMS = r"regexp_extract_all(lower(text), '[\pL\pM\pN]+')"
+_TERMS = rf"regexp_extract_all(regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[\pL\pM\pN]+')"
 
 _SHINGLES = """
 SELECT DISTINCT {id}, unnest(list_transform(
@@ -34,8 +36,10 @@ FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
 
+_HELD = " UNION ".join(_SHINGLES.format(id="doc_id", width=n, words=_TERMS, table="documents") for n in range(1, 6))
+
 CONTAINED_ITEMS = f"""
-WITH held AS ({_SHINGLES.format(id="doc_id", width=5, words=_TERMS, table="documents")}),
+WITH held AS ({_HELD}),
 wanted AS ({_SHINGLES.format(id="item_id", width=5, words=_TERMS, table="benchmark")})
 SELECT doc_id, item_id, item_shingles, count(*) AS shared_shingles, shared_shingles / item_shingles AS containment
 FROM held JOIN (SELECT *, count(*) OVER (PARTITION BY item_id) AS item_shingles FROM wanted) USING (shingle)

@@ -31,7 +31,7 @@ def test_leaks_equal_brute_force(spark, monkeypatch, broadcast_bytes):
         texts.append(prose(chance.randrange(40), 1_000 + number) + excerpt[chance.randrange(1 + len(item) // 4) :])
 
     expected, wanted = [], [shingles_of(item, 5) for item in items]
-    for doc_id, held in enumerate(shingles_of(text, 5) for text in texts):
+    for doc_id, held in enumerate(shingles_of(text, 5) | shingles_of(text, 2) for text in texts):
         sizes = [(item_id, len(each), len(each & held)) for item_id, each in enumerate(wanted)]
         expected += [(doc_id, item_id, size, shared) for item_id, size, shared in sizes if 100 * shared >= 80 * size]
     found = decontamination.find_leaks(documents_of(spark, texts), documents_of(spark, items).toDF("item_id", "text"))
@@ -39,6 +39,16 @@ def test_leaks_equal_brute_force(spark, monkeypatch, broadcast_bytes):
     assert any(100 * shared == 80 * size for _, _, size, shared in expected)
 
 
+def test_short_and_unspaced_items_are_found_wherever_a_text_plainly_contains_them(spark):
+    items = ["Rumpelstiltskin", "blue whale", "E = mc 2", "Who wrote Moby Dick?", "中国的首都是哪里", "北京", "กรุงเทพ"]
+    around = " ".join(prose(300))
+    texts = [f"{around} {item} {around}" for item in items]
+    texts += ["请问中国的首都是哪里呢？是北京吧", "ไปกรุงเทพกัน", "whale blue, who wrote Moby", "南京在北方", around]
+    found = decontamination.find_leaks(documents_of(spark, texts), documents_of(spark, items).toDF("item_id", "text"))
+    expected = [(n, item_id) for n, text in enumerate(texts) for item_id, item in enumerate(items) if item in text]
+    assert rows(found, "doc_id", "item_id") == expected
+
+
 def test_an_opening_that_all_items_share_is_in_no_sketch(spark):
     benchmark = documents_of(spark, [prose(12) + prose(20, seed) for seed in range(1, 60)]).toDF("item_id", "text")
     sketches = decontamination._sketches(decontamination._items(benchmark, 5, 80), 80)
