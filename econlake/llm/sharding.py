@@ -14,6 +14,8 @@ from econlake.session import materialize
 
 # Stored rows are summed in slices of 2^bits neighbours, so that no task has to add up a whole file.
 SLICE_BITS = 18
+# A group of up to this share of the mean shard is never split.
+WHOLE_GROUP_SHARE = 0.25
 
 
 def stored_size() -> Column:
@@ -51,11 +53,13 @@ def assign_shards(
     further from the mean than the size of the largest row. `size` must be positive, and defaults
     to `stored_size`.
 
-    Rows with equal `group` are laid side by side. A cut goes around a group that is no larger
-    than the largest row, and through a larger one, so the balance holds however hot a group is.
+    Rows with equal `group` are laid side by side. A cut moves to the nearer edge of its group,
+    and a shard may then be a quarter of the mean away from it, if that is more than the largest row.
+    Only a group that alone exceeds this bound is cut through, so the bound holds however hot it is.
 
     Nulls sort first. Repeated and tied rows take neighbouring slots. Shards stay empty where there
-    are too few rows, or where one text is longer than a shard.
+    are too few rows, or where one text is longer than a shard. An empty table stays empty, and an
+    output column replaces an input column of the same name.
     """
     _check_count(shards)
     keys = {f"key_{place}": F.struct(key) for place, key in enumerate(order or ("doc_id", digest("text")))}
@@ -107,9 +111,10 @@ def _cut(sliced: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
     placed = with_offsets(sizes, F.col("size"))
     placed = placed.withColumn("shard", shard_at(F.col("offset"), F.col("size")))
     if "group" in sizes.columns:
+        bound = max(largest or 0, WHOLE_GROUP_SHARE * (total or 0) / shards)
         extents = placed.groupBy("group").agg(
             shard_at(F.min("offset"), F.sum("size")).alias("group_shard"),
-            ((F.min("shard") < F.max("shard")) & (F.sum("size") <= F.lit(largest))).alias("is_spared"),
+            ((F.min("shard") < F.max("shard")) & (F.sum("size") <= bound)).alias("is_spared"),
         )
         # At most one group lies across each cut.
         placed = placed.join(F.broadcast(extents.where("is_spared")), "group", "left")

@@ -44,6 +44,13 @@ def test_cuts_go_around_small_groups_and_through_a_hot_one(spark, many_slices):
     assert [abs(sum(sizes) - mean) <= 50 for sizes in contents.values()] == [True] * 8
 
 
+def test_groups_larger_than_any_row_stay_whole(spark):
+    docs = documents_of(spark, [f"text {n % 100:03}" for n in range(300)])
+    homes = Counter(rows(sharding.assign_shards(docs, 16, group=F.col("text")), "shard", "text"))
+    assert list(homes.values()) == [3] * 100
+    assert sorted(Counter(shard for shard, _ in homes).values()) == [6] * 12 + [7] * 4
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashes(frame(spark, DOCUMENTS, [(1, "a"), (1, "a"), (None, "b"), (1, "c")]), "size", "shard", "first")
     sharded = sharding.assign_shards(docs, 2).toArrow()
