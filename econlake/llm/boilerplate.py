@@ -18,7 +18,7 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.regexp_replace(F.lower(F.regexp_extract(url, HOST, 1)), r"^www\.|\.$", ""), F.lit(""))
 
 
-def drop_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int = 2) -> DataFrame:
     """Remove from each page (`url`, `text`) the lines found on more than `max_share` of its host's pages.
 
     Adds `host`, `n_lines` and `n_dropped`, and replaces `text`. A line counts once per page, and is
@@ -26,8 +26,9 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int =
     site of few pages would lose everything. Other lines, blank ones included, stay as they are.
 
     Every row is a page, also a repeated one or one with a null text, which stays null. Pages
-    without a host belong to no site and stay whole. The input is read three times, so write it
-    first if it is costly to compute.
+    without a host belong to no site and stay whole. Texts of any length are read whole, an empty
+    table stays empty, and an output column replaces an input column of the same name. The input is
+    read three times, so write it first if it is costly to compute.
     """
     if not 0 <= max_share <= 1:
         raise ValueError("max_share must be from 0 to 1")

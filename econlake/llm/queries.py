@@ -40,7 +40,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of each page, without the lines that its site shows on more than a tenth of its pages."""
+    """Each page's visible text, without the lines that are on over a tenth of its site's pages, and on two at least."""
     visible = html_text.extract_visible_text(read_table(spark, data_dir, "pages"))
     return boilerplate.drop_boilerplate(materialize(visible.select("page_id", "url", "text"), "visible-text"))
 

@@ -19,7 +19,7 @@ def test_cleaned_pages_equal_brute_force(spark):
 
     totals = Counter(hosts)
     counts = Counter((host, line) for host, lines in zip(hosts, texts) for line in set(map(str.strip, lines)) - {""})
-    frequent = {key for key, count in counts.items() if count >= 3 and count / totals[key[0]] > 0.25}
+    frequent = {key for key, count in counts.items() if count >= 2 and count / totals[key[0]] > 0.25}
     staying = [[line for line in lines if (host, line.strip()) not in frequent] for host, lines in zip(hosts, texts)]
 
     given = [(n, f"https://{host}.example/{n}", "\n".join(texts[n])) for n, host in enumerate(hosts)]
@@ -37,6 +37,11 @@ def test_a_line_at_the_limit_or_on_another_site_stays(spark):
     assert [row[1:] for row in cleaned] == [*[("at", 2)] * 3, (texts[3][5:], 5), *[(None, 0)] * 6, ("over", 1)]
 
 
+def test_a_site_of_two_pages_loses_only_what_both_have(spark):
+    pages = frame(spark, PAGES, [(n, "http://a.example", f"menu\nown {n}") for n in range(2)])
+    assert rows(boilerplate.drop_boilerplate(pages), "text") == [("own 0",), ("own 1",)]
+
+
 def test_hosts(spark):
     hosts = {
         "HTTPS://user@WWW.Site.example.:8080/a?b#c": "site.example",
