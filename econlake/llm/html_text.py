@@ -1,10 +1,12 @@
 """Main text of web pages by tree scoring, and their whole visible text."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from econlake.llm.frames import pack, unpack
 # A comment, an element of raw text, a tag, or a declaration. One that never closes runs to the end, as in a browser.
 MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (script|style|textarea|title) (?=[\s>]) .*? (?:</\1\b[^>]*>?|\Z)
+           | (script|style|textarea|title) (?=[\s>]) (?![^>]*/>) .*? (?:</\1\b[^>]*>?|\Z)
            | (/?) ([a-z][^\s/>]*) ((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*) >?
            | [!?/][^>]*>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -31,20 +33,22 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 PARAGRAPH_TAGS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
 LIST_TAGS = frozenset("blockquote dl ol table tbody tfoot thead tr ul".split())
 CONTAINER_TAGS = frozenset("address article center details div fieldset figure main section td th".split())
+ROW_TAGS = frozenset("caption tbody tfoot th thead tr".split())
 BLOCK_TAGS = FURNITURE_TAGS | PARAGRAPH_TAGS | LIST_TAGS | CONTAINER_TAGS
 # Start tags that end an open element whose end tag may be left out.
 IMPLIED_ENDS = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
 IMPLIED_ENDS |= {"tr": ["td", "th", "tr"]}
 
-# Parts of class, id and role names that mark what is not the article.
+# Parts of class, id and role names that speak against an element, and those that an article's own parts may have too.
 FURNITURE_HINTS = frozenset(
     """
     ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar signup social sponsor sponsored subscribe toolbar topbar
+    comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header login masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo replies reply sidebar signup sponsor
+    sponsored subscribe toolbar topbar
     """.split()
 )
+AMBIGUOUS_HINTS = frozenset("discussion related share social".split())
 # Parts that turn a name into a remark on the layout or subject instead, as in "has-sidebar" or "tag-cookies".
 REMARK_HINTS = frozenset("and category has layout no tag with without".split())
 CONTENT_HINTS = frozenset("article content entry main post story".split())
@@ -52,6 +56,20 @@ CONTENT_HINTS = frozenset("article content entry main post story".split())
 ARTICLE_BONUS, HINT_BONUS = 25, 2
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# About two solid paragraphs: what a sibling needs to join the best container, and a doubted one to be the best.
+SOLID_POINTS = 10
+PROSE_LINK_DENSITY = 0.25
+
+
+class _Doubt(NamedTuple):
+    """The `share` of their worth that an element leaves to the scores within it, and the points of prose that it
+    needs to stay a part of its parent."""
+
+    share: float
+    needed: float
+
+
+_AMBIGUOUS_NAME, _FURNITURE_NAME, _FURNITURE_TAG = _Doubt(0.5, 1), _Doubt(0.1, 100), _Doubt(0.1, math.inf)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -59,13 +77,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Every paragraph earns points for its length and commas and passes them to its ancestors. A
     container's points are discounted by the share of its text that lies in links. The best
-    container is kept with those siblings that continue it. Menus, headers, footers, sidebars,
-    notices, adverts, forms and comments earn nothing and are left out.
+    container is kept with those siblings that continue it; of equals, the one that opens first.
+
+    The tags and names of menus, headers, footers, sidebars, notices, adverts, forms and comments
+    lower the scores within them, so an article in a misnamed or unclosed wrapper can still win.
+    Within the winner, such a tag is left out, and so is such a name if it has many links or too little prose.
 
     Character references are decoded, white space within a block becomes one space, and the blocks
     are joined by line feeds in page order. Unclosed and stray tags are tolerated. A null page, or
     one without an article, gives the empty text. Rows are handled one by one, in time linear in
-    their length and without a shuffle, so repeated rows get equal results.
+    their length and without a shuffle, so repeated rows get equal results and an empty table stays
+    empty. An output column replaces an input column of the same name.
     """
     return _with_text(pages, _main_blocks)
 
@@ -81,16 +103,16 @@ class _Element:
     parent: "_Element | None" = None
     classes: str = ""
     bonus: int = 0
-    is_furniture: bool = False
+    doubt: _Doubt | None = None
+    trust: float = 1.0
+    is_apart: bool = False
     is_unseen: bool = False
     is_link: bool = False
-    holds_main: bool = False
-    holds_article: bool = False
-    holds_headline: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
     own_points: float = 0.0
+    bare_points: float = 0.0
 
     def __post_init__(self) -> None:
         self.block = self if self.parent is None or self.tag in BLOCK_TAGS else self.parent.block
@@ -99,9 +121,17 @@ class _Element:
     def link_density(self) -> float:
         return min(self.link_chars / (self.chars or 1), 1.0)
 
+    @property
+    def share(self) -> float:
+        return self.doubt.share if self.doubt else 1.0
+
     @property
     def score(self) -> float:
-        return (self.points + self.bonus) * (1 - self.link_density) if self.points else 0.0
+        """`trust` holds the shares of all doubts from the root down to here, so an element's own counts twice."""
+        worth = self.points + self.bonus
+        if not self.points or (self.trust < 1 and worth < SOLID_POINTS):
+            return 0.0
+        return worth * (1 - self.link_density) * self.trust * self.share
 
 
 @dataclass
@@ -120,8 +150,8 @@ class _Page:
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        # Decoding raises on a character number of thousands of digits, which stands for no character anyway.
-        parts = MARKUP.split(re.sub(r"&#\d{64,};?", "\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}")))
+        # Decoding raises on a character number of thousands of digits. Eight after its zeros are too many already.
+        parts = MARKUP.split(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\N{BOM}")))
         self._add_text(parts[0])
         for is_end, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if is_end:
@@ -144,9 +174,12 @@ class _Page:
         elif tag == self._current.tag == "a":
             self._close(tag)
         element = _described(tag, attributes, self._current)
-        if element.is_furniture:
+        if element.doubt and tag not in BLOCK_TAGS and self._is_in_a_sentence():
+            element.doubt = None
+        if element.doubt:
             self._end_block()
             element.block = element
+        element.trust = element.parent.trust * element.share
         self.elements.append(element)
         self._current = element
         self._open_tags[tag] += 1
@@ -164,6 +197,9 @@ class _Page:
             if closed.tag == tag:
                 return
 
+    def _is_in_a_sentence(self) -> bool:
+        return self._current.block.tag in PARAGRAPH_TAGS or any(piece.strip() for piece in self._pieces[-2:])
+
     def _add_text(self, text: str) -> None:
         if not self._current.is_unseen:
             self._pieces.append(unescape(text))
@@ -178,7 +214,7 @@ class _Page:
 
 def _described(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent)
-    element.is_furniture = tag in FURNITURE_TAGS
+    element.doubt = _FURNITURE_TAG if tag in FURNITURE_TAGS else None
     element.is_unseen = parent.is_unseen or tag in UNSEEN_TAGS
     element.is_link = parent.is_link
     element.bonus = ARTICLE_BONUS if tag in ("article", "main") else 0
@@ -194,98 +230,89 @@ def _heed_attributes(element: _Element, attributes: dict[str, str]) -> None:
     element.is_unseen |= "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
     # The id of a heading is a link target that is spelled like the heading, whatever that says.
     own_id = "" if element.tag[1:].isdigit() else attributes.get("id", "")
-    for name in f"{element.classes} {own_id} {attributes.get('role', '')}".split():
-        parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-        if not parts & REMARK_HINTS:
-            element.is_furniture |= bool(parts & FURNITURE_HINTS) and element.parent.block.tag != "pre"
-            element.bonus = max(element.bonus, HINT_BONUS if parts & CONTENT_HINTS else 0)
+    names = f"{element.classes} {own_id} {attributes.get('role', '')}".split()
+    split = ({part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in names)
+    hints = [parts for parts in split if parts and not parts & REMARK_HINTS]
+    if any(parts & CONTENT_HINTS for parts in hints):
+        element.bonus = max(element.bonus, HINT_BONUS)
+    if element.doubt or element.tag in ROW_TAGS or element.parent.block.tag == "pre":
+        return
+    if any(parts & FURNITURE_HINTS for parts in hints):
+        is_post = element.tag == "main" or (element.tag == "article" and any(parts <= CONTENT_HINTS for parts in hints))
+        element.doubt = _AMBIGUOUS_NAME if is_post else _FURNITURE_NAME
+    elif element.tag in BLOCK_TAGS and any(parts & AMBIGUOUS_HINTS for parts in hints):
+        element.doubt = _AMBIGUOUS_NAME
 
 
 def _main_blocks(page: _Page) -> list[_Block]:
-    _settle_furniture(page.elements)
-    blocks = [block for block in page.blocks if not block.owner.is_furniture]
-    _award_points(blocks, page.elements)
-    best = max(page.elements, key=lambda element: element.score)
+    best = _best_container(page)
     if not best.score:
         return []
     best = _widened(best)
     kept = {best}
     for element in page.elements[1:]:
+        if element.is_apart:
+            continue
         is_menu = element.tag in BLOCK_TAGS and element.tag not in PARAGRAPH_TAGS and element.link_density > 0.5
         if element.parent in kept and (not is_menu or element.tag in ("td", "th")):
             kept.add(element)
         elif element.parent is best.parent and _continues(element, best):
             kept.add(element)
-    return [block for block in blocks if block.owner in kept]
+    return [block for block in page.blocks if block.owner in kept]
 
 
-def _settle_furniture(elements: list[_Element]) -> None:
-    """Acquit the wrappers of the main content, such as a form around a whole page; pass the mark down from the rest."""
-    for element in reversed(elements[1:]):
-        if element.holds_main or (element.holds_article and element.tag == "form"):
-            element.is_furniture = False
-        element.parent.holds_main |= element.holds_main or element.tag == "main"
-        element.parent.holds_article |= element.holds_article or element.tag in ("article", "h1")
-        element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
-    _acquit_lead_article(elements)
-    for element in elements[1:]:
-        element.is_furniture |= element.parent.is_furniture
-
-
-def _acquit_lead_article(elements: list[_Element]) -> None:
-    """On and around the article with a page's only headline, a name like "sidebar-layout" just describes the page."""
-    if sum(element.tag == "h1" for element in elements) != 1:
-        return
-    holders = [element for element in elements if element.holds_headline]
-    articles = [element for element in holders if element.tag == "article"]
-    with_prose = {element.parent.block for element in elements if element.tag == "p"}
-    posts = [element for element in holders if element.bonus and element in with_prose and not element.is_furniture]
-    # A masthead, too, may wrap a headline and a motto in a "content" box, so such a name counts only as a last resort.
-    wrapper = next(iter(articles or (posts if posts and not _has_free_paragraph(elements) else [])), None)
-    while wrapper:
-        wrapper.is_furniture &= wrapper.tag in FURNITURE_TAGS
-        wrapper = wrapper.parent
-
-
-def _has_free_paragraph(elements: list[_Element]) -> bool:
-    """Whether any paragraph lies outside all furniture."""
-    free = {elements[0]}
-    for element in elements[1:]:
-        if element.parent in free and not element.is_furniture:
-            free.add(element)
-    return any(element.tag == "p" for element in free)
-
-
-def _award_points(blocks: list[_Block], elements: list[_Element]) -> None:
-    """An element's `own_points` end up as those of its best single run of paragraphs, which many remarks never make."""
-    for block in blocks:
-        owner, length = block.owner, len(block.text)
-        owner.chars += length
-        owner.link_chars += block.link_chars
-        points = min(length / 25, 1) + min(length // 100, 3) + block.text.count(",") + block.text.count("，")
-        container = owner.parent.block if owner.tag in PARAGRAPH_TAGS else owner
-        if container.tag in LIST_TAGS:
-            container = container.parent.block
-        container.own_points += points
+def _best_container(page: _Page) -> _Element:
+    earned = [_earn(block) for block in page.blocks]
+    _sum_up(page.elements)
+    for container, points in earned:
         for share in ANCESTOR_SHARES:
             container.points += share * points
-            if container.parent is None:
+            if container.parent is None or container.is_apart:
                 break
+            container, points = container.parent.block, points * container.share
+    # Sums in another order differ in their last digits, which must not break a tie.
+    least = max(element.score for element in page.elements) * (1 - 1e-9)
+    return next(element for element in page.elements if element.score >= least)
+
+
+def _earn(block: _Block) -> tuple[_Element, float]:
+    """Credit a block to its owner, and return its points with the container that gets them first."""
+    container = owner = block.owner
+    length = len(block.text)
+    owner.chars += length
+    owner.link_chars += block.link_chars
+    points = min(length / 25, 1) + min(length // 100, 3) + block.text.count(",") + block.text.count("，")
+    for passed_over in (PARAGRAPH_TAGS, LIST_TAGS):
+        if container.tag in passed_over and not container.doubt:
             container = container.parent.block
+    container.own_points += points
+    owner.bare_points += points if owner.tag == "div" else 0
+    return container, points
+
+
+def _sum_up(elements: list[_Element]) -> None:
+    """Add each element's text to its parent's, unless it is doubted and its links or its lack of prose agree.
+
+    An element's `own_points` end up as those of its best single run of paragraphs, which many remarks never make.
+    """
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.own_points = max(element.parent.own_points, element.own_points)
+        if element.doubt:
+            lacks_prose = element.own_points - element.bare_points < element.doubt.needed
+            element.is_apart = lacks_prose or element.link_density > PROSE_LINK_DENSITY
+        if not element.is_apart:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            element.parent.own_points = max(element.parent.own_points, element.own_points * element.share)
 
 
 def _widened(best: _Element) -> _Element:
-    """The article element around `best` if there is one, or else its outermost wrapper that adds no text."""
+    """The article element that `best` is a part of if there is one, or else its outermost wrapper that adds no text."""
     ancestor = best
     while ancestor:
         if ancestor.tag == "article":
             return ancestor
-        ancestor = ancestor.parent
-    while best.parent and best.parent.chars == best.chars and best.tag != "main":
+        ancestor = None if ancestor.is_apart else ancestor.parent
+    while best.parent and best.parent.chars == best.chars and best.tag != "main" and not best.is_apart:
         best.parent.points, best.parent.bonus = best.points, best.bonus
         best = best.parent
     return best
@@ -293,10 +320,11 @@ def _widened(best: _Element) -> _Element:
 
 def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling is a further part of the same kind, a loose paragraph or list, or scores nearly as well."""
-    if sibling.link_density > 0.25:
+    if sibling.link_density > PROSE_LINK_DENSITY:
         return False
     is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-    scores_well = sibling.own_points * (1 - sibling.link_density) >= max(10, best.points / 5)
+    worth = sibling.own_points * (1 - sibling.link_density) * sibling.share**2
+    scores_well = worth >= max(SOLID_POINTS, best.points / 5)
     if best.tag in ("article", "main"):
         return is_alike and scores_well
     if is_alike and (best.classes or best.tag == "section"):

@@ -1,6 +1,7 @@
 """Main text of pages in many layouts. The pages, broken ones included, are made up for the tests."""
 
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -58,6 +59,28 @@ PAGES = {
         f'<div class="masthead"><div class="content"><h1>Site</h1><p>{OTHER * 9}</div></div><div>{BODY}</div>',
         ARTICLE,
     ),
+    "sections named like furniture": (
+        f'<article>{BODY}<section id="discussion"><h2>Talk</h2><p>{FIRST}</section><div class="share">{OTHER}</div>'
+        f'<section id="related-work"><div><p>{SECOND}</section><section id="social-protection"><p>{FIRST}</section>'
+        f'<div class="related"><p>{OTHER}<ul>{LINKS}</div><div class="comments">{f"<p>{OTHER}" * 9}</div></article>',
+        f"{ARTICLE}\nTalk\n{ARTICLE}\n{FIRST}",
+    ),
+    "names inside a sentence or on a row": (
+        f'<div>{BODY}<span class="ad">Buy!</span><p>It rose to <span class="share-price">42</span> by <b class="alert">'
+        'noon</b>.<table><tr class="header"><td>Year<tr><td>2020',
+        f"{ARTICLE}\nIt rose to 42 by noon.\nYear\n2020",
+    ),
+    "a misnamed wrapper and no headline": (
+        f'<div class="content-sidebar-wrap"><article><h2>Title</h2>{BODY}</article></div><div>All rights reserved.',
+        f"Title\n{ARTICLE}",
+    ),
+    "two headlines": (f'<h1>Site</h1><article class="post comments-open"><h1>Title</h1>{BODY}', f"Title\n{ARTICLE}"),
+    "an empty title in a picture": (f"<svg><title /></svg><article>{BODY}</article>", ARTICLE),
+    "an unclosed header": (f"<header><h1>Site</h1><ul>{LINKS}</ul><article>{BODY}</article><footer>{OTHER}", ARTICLE),
+    "a form around a plain page": (f"<form><div><ul>{LINKS}</ul></div><div>{BODY}</div></form>", ARTICLE),
+    "nothing but an advert": (f'<div class="ad"><p>{OTHER}</div><article></article>', ""),
+    "a tie": (f"<div><div><p>One, two.</div></div><div><ul>{LINKS}</ul></div><div><div><p>Six, ten.", "One, two."),
+    "padded number": (f"<p>a&#{'0' * 5_000}66;", "aB"),
     "lists, quotes and cells": (
         f"<div>{BODY}<ul><li>a<li>b<ol><li>c</ol></ul><blockquote>d</blockquote><table><tr><th>e<td>f</table></div>",
         f"{ARTICLE}\na\nb\nc\nd\ne\nf",
@@ -95,6 +118,39 @@ def test_main_text(extracted, name):
     assert extracted[name] == [PAGES[name][1], len(PAGES[name][1])]
 
 
+def test_the_best_container_of_random_trees_is_that_of_a_recursive_scorer():
+    """A tree is a list of trees and paragraphs, and a paragraph is its text and whether that is a link."""
+    chance, ties = random.Random(1), 0
+
+    def grown(depth: int) -> list:
+        texts = chance.choices(["Yes.", FIRST, OTHER * 4], k=chance.randint(1, 3))
+        return [grown(depth - 1) if chance.random() < depth / 6 else (text, chance.random() < 0.2) for text in texts]
+
+    def written(node: list | tuple) -> str:
+        if isinstance(node, list):
+            return f"<div>{''.join(map(written, node))}</div>"
+        return f"<p><a href=x>{node[0]}</a></p>" if node[1] else f"<p>{node[0]}</p>"
+
+    def beneath(tree: list, level: int = 0) -> list[tuple]:
+        return sum((beneath(node, level + 1) if isinstance(node, list) else [(*node, level)] for node in tree), [])
+
+    def scores(tree: list) -> list[Fraction]:
+        points, chars, unlinked = 0, 0, 0
+        for text, is_link, level in beneath(tree):
+            earned = min(Fraction(len(text), 25), 1) + min(len(text) // 100, 3) + text.count(",")
+            points += earned / Fraction([1, 2, 6, 9, 12][level]) if level < 5 else 0
+            chars, unlinked = chars + len(text), unlinked + (0 if is_link else len(text))
+        return sum((scores(node) for node in tree if isinstance(node, list)), [points * Fraction(unlinked, chars)])
+
+    for _ in range(400):
+        body = grown(6)
+        page, expected = html_text._Page("".join(map(written, body))), scores(body)
+        containers = [element for element in page.elements if element.tag in ("body", "div")]
+        assert containers.index(html_text._best_container(page)) == expected.index(max(expected))
+        ties += expected.count(max(expected)) > 1
+    assert ties > 20
+
+
 def test_visible_text_keeps_menus_but_no_scripts(spark):
     pages = frame(spark, "html string", [("<title>t</title><nav><a href=x>Home</a></nav><script>s</script><p>Body",)])
     assert rows(html_text.extract_visible_text(pages), "text") == [("Home\nBody",)]
