@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econlake.llm import warc
@@ -29,11 +29,16 @@ class MerkleTree:
 
     @classmethod
     def build(cls, spark: SparkSession, archive: str, folder: str) -> "MerkleTree":
-        """Hash every byte of an archive once, and write its tree into a new folder, from the records up."""
+        """Hash every byte of an archive once, and write its tree into a new folder, from the records up.
+
+        Subfolders count, and a file that is no web archive is one leaf. As everywhere in Spark, empty
+        files are not seen, nor are files and folders whose names start with '_' or '.'.
+        """
         tree = cls(spark, folder)
         ranges = (F.format_string("%012d", F.shiftright("offset", bits)) for bits in (*RANGE_BITS, 0))
         path = F.array(F.md5("file").substr(1, SHELF_DIGITS), "file", *ranges)
-        records = warc.read_archive(spark, archive, with_blocks=False)
+        others = warc.other_files(spark, archive).withColumns({"offset": F.lit(0), "is_intact": F.lit(True)})
+        records = warc.read_archive(spark, archive, with_blocks=False).unionByName(others, allowMissingColumns=True)
         leaves = records.select(path.alias("path"), F.col("sha256").alias("hash"), "length", "is_intact", "url")
         leaves.write.parquet(tree._table(RECORD_DEPTH))
         for depth in reversed(range(RECORD_DEPTH)):
@@ -67,7 +72,8 @@ def differences(left: MerkleTree, right: MerkleTree) -> DataFrame:
 
     The roots are compared first, and at each further depth only the children of unequal nodes.
     A side's state is `missing` if no record starts there, `corrupt` if the record fails its own
-    checksums, and else `intact`. Two intact sides mean that one was rewritten or has shifted.
+    checksums, and else `intact`. Two intact sides mean that one was rewritten. A record that the
+    right file holds unchanged at another offset is `moved` there, and has that offset as `moved_to`.
     Equal replicas give no rows, also if both are empty or share their damage.
     """
     unequal = _unequal(left.level(0), right.level(0))
@@ -79,18 +85,31 @@ def differences(left: MerkleTree, right: MerkleTree) -> DataFrame:
         is_child = F.slice("path", 1, depth - 1) == F.col("parent")
         unequal = _unequal(*(tree.level(depth).join(parents, is_child, "left_semi") for tree in (left, right)))
 
-    findings = {
-        "file": F.get("path", 1),
-        "offset": F.get("path", RECORD_DEPTH - 1).cast("long"),
-        "url": F.coalesce("left.url", "right.url"),
-    }
+    findings = {"file": F.col("file"), "offset": F.col("offset"), "url": F.coalesce("left.url", "right.url")}
     for name in ("left", "right"):
         side = F.col(name)
         state = F.when(side.isNull(), "missing").when(side["is_intact"], "intact").otherwise("corrupt")
         findings[f"{name}_state"] = state
         findings[f"{name}_length"] = side["length"]
         findings[f"{name}_sha256"] = F.lower(F.hex(side["hash"]))
-    return unequal.select(*(value.alias(name) for name, value in findings.items()))
+    findings["right_state"] = F.when(F.isnotnull("moved_to"), "moved").otherwise(findings["right_state"])
+    return _with_moves(unequal).select(*(value.alias(name) for name, value in findings.items()), "moved_to")
+
+
+def _with_moves(unequal: DataFrame) -> DataFrame:
+    """Pair the unequal leaves of a file by their hashes first, and only the rest by their offsets."""
+    offset = F.get("path", RECORD_DEPTH - 1).cast("long").alias("offset")
+    leaves = materialize(unequal.select(F.get("path", 1).alias("file"), offset, "left", "right"), "unequal-leaves")
+
+    def side(name: str) -> DataFrame:
+        own = leaves.where(F.isnotnull(name)).select("file", "offset", name, f"{name}.hash")
+        return own.withColumn("copy", F.row_number().over(Window.partitionBy("file", "hash").orderBy("offset")))
+
+    left, right, identity = side("left"), side("right"), ["file", "hash", "copy"]
+    moved = left.join(right.withColumnRenamed("offset", "moved_to"), identity).drop("hash", "copy")
+    only_left = left.join(right, identity, "left_anti").drop("hash", "copy")
+    only_right = right.join(left, identity, "left_anti").drop("hash", "copy")
+    return moved.unionByName(only_left.join(only_right, ["file", "offset"], "full"), allowMissingColumns=True)
 
 
 def _unequal(left: DataFrame, right: DataFrame) -> DataFrame:

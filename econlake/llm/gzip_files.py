@@ -4,14 +4,14 @@ Any Hadoop file system works, a retried task leaves nothing behind, and no task
 """
 
 import gzip
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,12 +27,11 @@ CUT = b"\xef\xbb"
 # Reader options under which a line is the stored bytes between two cuts, neither inflated nor decoded.
 AS_STORED = {
     "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
-    "io.compress.passthrough.extension": ".gz",
-    # The same setting, as the shaded Hadoop client that comes with Spark spells it.
-    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
     "encoding": "ISO-8859-1",
     "lineSep": CUT.decode("ISO-8859-1"),
 }
+# The option that names the files for that codec, also as the shaded Hadoop client that comes with Spark spells it.
+UNDECODED_EXTENSION = [f"{prefix}io.compress.passthrough.extension" for prefix in ("", "org.apache.hadoop.shaded.")]
 
 BATCH_ROWS, BATCH_BYTES = 512, 4 * 2**20
 INFLATE_BYTES = 8192
@@ -42,21 +41,30 @@ FileReader = Callable[[str, int, Iterator[bytes]], Iterator[dict]]
 
 
 def map_files(spark: SparkSession, folder: str, pattern: str, read: FileReader, schema: pa.Schema) -> DataFrame:
-    """The rows that `read(name, size, pieces)` yields for each `.gz` file whose name matches a glob `pattern`.
+    """The rows that `read(path, size, pieces)` yields for each file, at any depth, whose name matches a glob `pattern`.
 
-    The pieces are the file's stored bytes in order, read as they are asked for. Empty files are skipped.
+    The pattern ends in an extension, and paths are relative to the folder. The pieces are the file's
+    stored bytes in order, read as they are asked for. Empty files are skipped.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         lines = (line for batch in batches for line in zip(*batch.columns))
         for (name, size), own in groupby(lines, key=lambda line: (line[0].as_py(), line[1].as_py())):
-            yield from read(unquote(name), size, _rejoined((line[2].as_py() for line in own), name, size))
+            yield from read(name, size, _rejoined((line[2].as_py() for line in own), name, size))
 
-    stored = spark.read.format("text").options(pathGlobFilter=pattern, **AS_STORED).load(folder)
-    named = stored.select("_metadata.file_name", "_metadata.file_size", F.col("value").cast("binary"))
+    options = AS_STORED | dict.fromkeys(UNDECODED_EXTENSION, "." + pattern.rpartition(".")[2])
+    stored = spark.read.format("text").options(pathGlobFilter=pattern, recursiveFileLookup=True, **options).load(folder)
+    named = stored.select(relative_path(spark, folder), "_metadata.file_size", F.col("value").cast("binary"))
     return map_rows(named, rows, schema)
 
 
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path of a scanned row's `file` below the folder that was scanned."""
+    depth = len(re.findall("[^/]+", files.qualified(spark, folder)))
+    below = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file")
+
+
 def map_rows(
     given: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: pa.Schema
 ) -> DataFrame:
@@ -81,9 +89,9 @@ def members(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes | None]]:
 
     Damage inflates to None and reaches to the next start of a member. Empty members go with the one before.
     """
-    unread, stored, inflated = _Unread(pieces), [], None
+    unread, stored, inflated = Unread(pieces), [], None
     while unread.has(1):
-        length, following = unread.member() or (unread.damage(), None)
+        length, following = unread.member() or (unread.before_next(MEMBER_START), None)
         if stored and following != b"":
             yield b"".join(stored), inflated
             stored = []
@@ -122,7 +130,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
         list(pool.map(publish, (status.getPath() for status in staged_files)))
 
 
-class _Unread:
+class Unread:
     """The rest of a file, of which no more is held than has been looked at."""
 
     def __init__(self, pieces: Iterator[bytes]) -> None:
@@ -134,6 +142,11 @@ class _Unread:
             self._held += piece
         return len(self._held) >= size
 
+    def peek(self, start: int, end: int) -> bytes:
+        """The bytes that are left between two places."""
+        self.has(end)
+        return bytes(self._held[start:end])
+
     def take(self, size: int) -> bytes:
         """Hand over the first `size` bytes, and forget them."""
         taken = bytes(self._held[:size])
@@ -152,11 +165,11 @@ class _Unread:
                 return None
         return (length - len(inflater.unused_data), b"".join(parts)) if inflater.eof else None
 
-    def damage(self) -> int:
-        """The number of bytes up to the next start of a member after the first byte, or else up to the end."""
+    def before_next(self, mark: bytes) -> int:
+        """The number of bytes up to the next `mark` after the first byte, or else up to the end."""
         start = 1
-        while (found := self._held.find(MEMBER_START, start)) < 0:
-            start = max(len(self._held) - len(MEMBER_START) + 1, 1)
+        while (found := self._held.find(mark, start)) < 0:
+            start = max(len(self._held) - len(mark) + 1, 1)
             if not self.has(len(self._held) + 1):
                 return len(self._held)
         return found

@@ -1,4 +1,4 @@
-"""Write and read web archives (WARC, ISO 28500) in which each record is a gzip member of its own."""
+"""Write web archives (WARC, ISO 28500) in which each record is a gzip member of its own; read those and plain ones."""
 
 import base64
 import gzip
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from econlake.llm import gzip_files
 
-SUFFIX = ".warc.gz"
+SUFFIX, PLAIN_SUFFIX = ".warc.gz", ".warc"
+RECORD_START = b"WARC/1."
 # The empty line that ends a record's header, and its block.
 RECORD_END = b"\r\n\r\n"
 
@@ -61,9 +62,9 @@ def write_archive(pages: DataFrame, folder: str, captured_at: datetime, file_byt
 
 
 def read_archive(spark: SparkSession, folder: str, with_blocks: bool = True) -> DataFrame:
-    """One row per record of the folder's files, which together account for every stored byte.
+    """One row per record of the archive files in and below the folder, which together account for all their bytes.
 
-    Returns the record's `file`, `offset`, stored `length` and the `sha256` of those bytes, whether
+    Returns the record's `file` (a relative path), `offset`, stored `length` and the `sha256` of those bytes, whether
     it `is_intact`, and its `record_id`, `record_type`, `url` and `block`. Intact means that the gzip
     checksum, the declared length and any SHA-1 block digest hold. Bytes that cannot be inflated
     form a record that is not intact, and reading goes on at the next member.
@@ -72,12 +73,34 @@ def read_archive(spark: SparkSession, folder: str, with_blocks: bool = True) ->
 
     def records(name: str, _: int, pieces: Iterator[bytes]) -> Iterator[dict]:
         offset = 0
-        for stored, inflated in gzip_files.members(pieces):
+        for stored, inflated in gzip_files.members(pieces) if name.endswith(SUFFIX) else _plain_records(pieces):
             record = {"file": name, "offset": offset, "length": len(stored), "sha256": hashlib.sha256(stored).digest()}
             yield record | _parsed(inflated) | ({} if with_blocks else {"block": None})
             offset += len(stored)
 
-    return gzip_files.map_files(spark, folder, f"*{SUFFIX}", records, _RECORD)
+    packed, plain = (gzip_files.map_files(spark, folder, f"*{end}", records, _RECORD) for end in (SUFFIX, PLAIN_SUFFIX))
+    return packed.union(plain)
+
+
+def other_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file`, `length` and `sha256` of what `read_archive` leaves, such as indexes. Each must be under 2 GB."""
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    name, sha256 = F.col("_metadata.file_name"), F.unhex(F.sha2("content", 256)).alias("sha256")
+    others = stored.where(~name.endswith(SUFFIX) & ~name.endswith(PLAIN_SUFFIX))
+    return others.select(gzip_files.relative_path(spark, folder), "length", sha256)
+
+
+def _plain_records(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Like `gzip_files.members` for an uncompressed file. A record whose length is wrong reaches to the next start."""
+    unread = gzip_files.Unread(pieces)
+    while unread.has(1):
+        length = unread.before_next(RECORD_START)
+        header = unread.peek(0, length).partition(RECORD_END)[0]
+        if declared := re.search(rb"(?im)^content-length:[ \t]*(\d{1,18})", header):
+            end = len(header) + int(declared[1]) + 2 * len(RECORD_END)
+            length = end if unread.peek(end - len(RECORD_END), end) == RECORD_END else length
+        stored = unread.take(length)
+        yield stored, stored
 
 
 def _record(place: str, date: str, url: str | None, block: bytes) -> bytes:
@@ -97,7 +120,7 @@ def _record(place: str, date: str, url: str | None, block: bytes) -> bytes:
 
 def _parsed(record: bytes | None) -> dict:
     header, _, rest = (record or b"").partition(RECORD_END)
-    if not header.startswith(b"WARC/1."):
+    if not header.startswith(RECORD_START):
         return {"is_intact": False}
     lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
     fields = {name.lower(): value.strip(" \t") for name, _, value in lines}

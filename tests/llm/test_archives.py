@@ -5,7 +5,7 @@ import hashlib
 import random
 import shutil
 from datetime import datetime, timezone
-from itertools import islice, repeat
+from itertools import accumulate, islice, repeat
 from pathlib import Path
 
 import pytest
@@ -112,6 +112,32 @@ def test_every_kind_of_damage_is_located(spark, primary, primary_tree, tmp_path)
     ]
 
 
+def test_nested_plain_and_other_files_are_audited_and_a_lost_byte_only_moves_the_rest(spark, tmp_path):
+    plain = [warc._record(str(n), "2025", None, b"%d\r\n\r\nWARC/1.1 %s" % (n, gzip_files.CUT)) for n in range(250)]
+    packed = [gzip.compress(record, mtime=0) for record in plain]
+    sound = {"seg/1/a.warc.gz": packed, "seg/2 +é/a.warc.gz": packed, "plain.warc": plain, "seg/index": [b"listing"]}
+    damaged = sound | {
+        "seg/2 +é/a.warc.gz": [packed[0], packed[1][:40] + packed[1][41:], *packed[2:]],
+        "plain.warc": [plain[0], plain[1].replace(b"\n1\r", b"\n7\r"), *plain[2:]],
+        "seg/index": [b"lasting"],
+    }
+    for replica, contents in (("left", sound), ("right", damaged)):
+        for name, records in contents.items():
+            (tmp_path / replica / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / replica / name).write_bytes(b"".join(records))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    found = fixity.audit(spark, str(tmp_path / "left"), f"{tmp_path}/right/")
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    offsets = list(accumulate(map(len, packed[:-1])))
+    assert rows(found, "file", "offset", "left_state", "right_state", "moved_to") == [
+        ("plain.warc", len(plain[0]), "intact", "corrupt", None),
+        ("seg/2 +é/a.warc.gz", offsets[0], "intact", "corrupt", None),
+        *(("seg/2 +é/a.warc.gz", offset, "intact", "moved", offset - 1) for offset in offsets[1:]),
+        ("seg/index", 0, "intact", "intact", None),
+    ]
+
+
 def test_branches_under_equal_hashes_are_not_entered(spark, primary_tree, tmp_path):
     shutil.copytree(Path(primary_tree.folder) / "depth-0", tmp_path / "depth-0")
     only_a_root = MerkleTree(spark, str(tmp_path))
