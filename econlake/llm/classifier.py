@@ -6,7 +6,7 @@ side and are averaged after each epoch (McDonald, Hall and Mann, 2010).
 
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econlake.llm.frames import broadcast_if_small, checkpointed, pack, unpack
-from econlake.llm.ngrams import ngram_hashes, word_hashes
+from econlake.llm.ngrams import TEXTS_AT_ONCE, ngram_hashes, word_hashes
 from econlake.operators.ranking import first_per_group
 from econlake.session import materialize
 
@@ -40,13 +40,20 @@ class Features:
 
     def vectors(self, texts: pa.Array) -> Iterator[SparseVector]:
         """The distinct indices and the values of each whole text."""
-        further = np.arange(2**self.hash_bits, self.size)
+        return starmap(self.vector, self.hashed(texts))
+
+    def hashed(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, list[float]]]:
+        """The bucket of every n-gram of each text, and its shares of repeats: a vector in its most compact form."""
         for words in word_hashes(texts):
             ngrams = [np.sort(ngram_hashes(words, width)) for width in range(1, self.max_words + 1)]
             repeats = [np.count_nonzero(hashes[1:] == hashes[:-1]) / (len(hashes) or 1) for hashes in ngrams]
-            buckets = (np.concatenate(ngrams) >> np.uint64(64 - self.hash_bits)).astype(np.int32)
-            indices, counts = np.unique(buckets, return_counts=True)
-            yield np.concatenate((indices, further)), np.concatenate((np.sqrt(counts / len(buckets)), [1.0], repeats))
+            yield (np.concatenate(ngrams) >> np.uint64(64 - self.hash_bits)).astype(np.int32), repeats
+
+    def vector(self, buckets: np.ndarray, repeats: list[float]) -> SparseVector:
+        """The distinct indices and the values of one hashed text."""
+        indices, counts = np.unique(buckets, return_counts=True)
+        further = np.arange(2**self.hash_bits, self.size)
+        return np.concatenate((indices, further)), np.concatenate((np.sqrt(counts / len(buckets)), [1.0], repeats))
 
 
 @dataclass(frozen=True)
@@ -99,7 +106,8 @@ class QualityModel:
         """Add `score`, the chance of label 1, from a sparse dot product over each whole `text` and nothing else.
 
         A null or empty text scores by the constant alone. Rows are scored one by one, without a
-        shuffle, so repeated rows get equal scores.
+        shuffle, so repeated rows get equal scores and an empty table stays empty. An input column
+        called `score` is replaced.
         """
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
 
@@ -127,21 +135,32 @@ def train(
     Null labels and null ids teach nothing. An id with several labels has their mean, and one with
     several texts is learned once. Without any example, every text scores 0.5.
     """
-    examples = _examples(docs, labels, learners, max_examples)
+    examples = _examples(docs, labels, features, learners, max_examples)
     state = np.zeros((2, features.size))
     for _ in range(epochs):
         state = _after_epoch(examples, state, features, ftrl, learners)
     return QualityModel(features, ftrl.weights(*state))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, learners: int, max_examples: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, features: Features, learners: int, max_examples: int) -> DataFrame:
+    """The chosen texts, hashed once for all epochs, with one partition for each learner."""
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(TEXTS_AT_ONCE):
+                buckets, repeats = zip(*features.hashed(part["text"]))
+                hashed = {"buckets": [each.tobytes() for each in buckets], "repeats": list(repeats)}
+                yield pa.record_batch({"learner": part["learner"], "label": part["label"]} | hashed)
+
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     drawn = known.groupBy("doc_id").agg(F.avg("label").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
     chosen = materialize(drawn.orderBy("draw", "doc_id").limit(max_examples), "training-labels")
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
-    dealt = labelled.withColumn("learner", F.pmod("draw", F.lit(learners))).repartition(learners, "learner")
-    once = first_per_group(dealt, ["learner", "draw", "doc_id"], [F.xxhash64("text")])
-    return checkpointed(once.sortWithinPartitions("learner", "draw", "doc_id").select("learner", "text", "label"))
+    dealt = labelled.withColumn("learner", F.pmod("draw", F.lit(learners)).cast("int"))
+    order = ["learner", "draw", "doc_id"]
+    once = first_per_group(dealt.repartitionById(learners, "learner"), order, [F.xxhash64("text")])
+    schema = "learner int, label double, buckets binary, repeats array<double>"
+    return checkpointed(once.sortWithinPartitions(order).mapInArrow(hash_texts, schema))
 
 
 def _after_epoch(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl, learners: int) -> np.ndarray:
@@ -149,9 +168,9 @@ def _after_epoch(examples: DataFrame, state: np.ndarray, features: Features, ftr
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            row
+            (learner.as_py(), features.vector(np.frombuffer(buckets.as_py(), np.int32), repeats.as_py()), label.as_py())
             for batch in batches
-            for row in zip(batch["learner"].to_pylist(), features.vectors(batch["text"]), batch["label"].to_pylist())
+            for learner, label, buckets, repeats in zip(*batch.columns)
         )
         for _, own in groupby(rows, key=lambda row: row[0]):
             z, n = ftrl.learn(start.value, (row[1:] for row in own)) - start.value

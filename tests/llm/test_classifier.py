@@ -1,12 +1,14 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
-from econlake.llm import classifier
+from econlake.llm import classifier, queries
 from econlake.llm.classifier import Features, Ftrl
 from tests.llm.corpora import DOCUMENTS, assert_clashes_survive, documents_of, with_clashes
 from tests.support import frame, rows
@@ -49,6 +51,64 @@ def test_word_order_is_learned_and_holds_on_unseen_documents(spark):
     assert again.weights.tolist() == model.weights.tolist()
 
 
+def plain_features(words: list[str], features: Features) -> dict[int, float]:
+    def bucket(ngram: tuple) -> int:
+        value = len(ngram)
+        for word in ngram:
+            value = (value ^ xxhash.xxh3_64_intdigest(word.encode())) * 0x9E3779B97F4A7C15 % 2**64
+            value ^= value >> 32
+        return value >> (64 - features.hash_bits)
+
+    by_width = [list(zip(words)), list(zip(words, words[1:]))]
+    counts = Counter(map(bucket, sum(by_width, [])))
+    further = [1.0, *(1 - len(set(ngrams)) / len(ngrams) if ngrams else 0.0 for ngrams in by_width)]
+    shares = {index: (count / counts.total()) ** 0.5 for index, count in counts.items()}
+    return shares | dict(enumerate(further, 2**features.hash_bits))
+
+
+def test_scores_equal_a_plain_training_run_and_each_learner_has_its_own_task(spark):
+    chance, ftrl, learners = random.Random(2), Ftrl(), 4
+    texts = [chance.choices("abcdefg"[n % 2 :], k=n % 9) for n in range(60)]
+    vectors, z, n = [plain_features(words, SMALL) for words in texts], Counter(), Counter()
+
+    def weight(z: float, n: float) -> float:
+        return -math.copysign(max(abs(z) - ftrl.l1, 0), z) / ((ftrl.beta + n**0.5) / ftrl.alpha + ftrl.l2)
+
+    def score(vector: dict, z: Counter, n: Counter) -> float:
+        return 1 / (1 + math.exp(-sum(weight(z[index], n[index]) * value for index, value in vector.items())))
+
+    draws = rows(spark.range(60).select(F.xxhash64("id"), "id"))
+    for _ in range(2):
+        states = [(z.copy(), n.copy()) for _ in range(learners)]
+        for draw, doc_id in draws:
+            z, n = states[draw % learners]
+            error = score(vectors[doc_id], z, n) - doc_id % 2
+            for index, value in vectors[doc_id].items():
+                squared = n[index] + (error * value) ** 2
+                z[index] += error * value - (squared**0.5 - n[index] ** 0.5) / ftrl.alpha * weight(z[index], n[index])
+                n[index] = squared
+        means = ([sum(own[index] for own in row) / learners for index in range(SMALL.size)] for row in zip(*states))
+        z, n = (Counter(dict(enumerate(row))) for row in means)
+
+    docs, labels = documents_of(spark, texts), frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(60)])
+    scored = rows(classifier.train(docs, labels, SMALL, epochs=2, learners=learners).score(docs), "doc_id", "score")
+    assert [value for _, value in scored] == pytest.approx([score(vector, z, n) for vector in vectors])
+    dealt = classifier._examples(docs, labels, SMALL, learners, 60).select("learner", F.spark_partition_id())
+    assert set(rows(dealt)) == {(learner, learner) for learner in range(learners)}
+
+
+def test_held_out_labels_language_and_source_change_no_score(spark, tmp_path):
+    def scores(folder: str, flipped: str, lang: str) -> list[tuple]:
+        docs = documents_of(spark, [f"w{n % 2} x{n}" for n in range(40)])
+        docs.selectExpr("*", f"{lang} AS lang", f"{lang} AS source").write.parquet(f"{folder}/documents.parquet")
+        docs.selectExpr("doc_id", f"(doc_id + int({flipped})) % 2 AS quality").write.parquet(f"{folder}/labels.parquet")
+        return rows(queries.quality_scores(spark, folder))
+
+    before = scores(f"{tmp_path}/before", "false", "'en'")
+    assert any(held_out for _, held_out, _, _ in before)
+    assert scores(f"{tmp_path}/after", "crc32(string(doc_id)) % 5 = 0", "string(doc_id % 2)") == before
+
+
 def test_only_the_allowed_number_of_examples_is_learned(spark):
     docs, labels = documents_of(spark, [f"w{n}" for n in range(40)]), frame(spark, LABELS, [(n, 1) for n in range(40)])
     model = classifier.train(docs, labels, ftrl=Ftrl(l1=0), epochs=1, max_examples=7)
