@@ -2,14 +2,19 @@
 
 A bucket of a million near copies needs a million links, not half a trillion. `settle` finds nearly
 all of them in linear time, by comparing each member with the bucket's most typical ones.
-`open_pairs` then lists every pair that could still join two of the resulting components.
+`meet` then finds the shingles at which sets could still join two of the resulting components.
+Where few sets meet, `open_pairs` lists their pairs. Where many do, as in templated text that has no
+rare shingle, `link_thickets` compares them in tiles, and no rejected pair ever becomes a row.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake.llm.components import connected_components
 from econlake.llm.frames import broadcast_if_small
 from econlake.llm.minhash import MinHash
 from econlake.session import materialize
@@ -17,6 +22,19 @@ from econlake.session import materialize
 # A block, and a panel, holds about this many sets, or fewer where they would exceed this many shingles.
 BLOCK_SETS = 96
 BLOCK_SHINGLES = 500_000
+# A shingle at which more sets than this look for partners is busy, and makes no pairs.
+MAX_SEEKERS = 16
+# Either side of a tile holds about this many sets, or fewer where they would exceed this many shingles.
+TILE_SETS = 2_048
+TILE_SHINGLES = 1_000_000
+
+
+class Meetings(NamedTuple):
+    """The shingles in the sets' `prefixes`, those of them that are `busy`, and the `seekers` at all others."""
+
+    prefixes: DataFrame
+    busy: DataFrame
+    seekers: DataFrame
 
 
 def settle(crowd: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -54,8 +72,8 @@ def settle(crowd: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     return blocks.groupBy("bucket", "block").applyInArrow(link_block, "left long, right long")
 
 
-def open_pairs(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Every pair (`left`, `right`) of `sets` that lies in two different values of `component` and could be linked.
+def meet(sets: DataFrame, minhash: MinHash, max_seekers: int = MAX_SEEKERS) -> Meetings:
+    """Where any two `sets` meet that lie in different values of `component` and could be linked.
 
     This is the prefix and position filter of Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection" (2008), which loses no link. With shingles ordered from rare to common, two
@@ -80,9 +98,15 @@ def open_pairs(sets: DataFrame, minhash: MinHash) -> DataFrame:
     )
     meetings = broadcast_if_small(materialize(meetings.where("components > 1"), "crowd-meetings"))
     seekers = prefixes.join(meetings, "shingle").where("component != commonest AND reach >= smallest")
+    busy = materialize(seekers.groupBy("shingle").count().where(F.col("count") > max_seekers), "busy-shingles")
+    return Meetings(prefixes, busy, seekers.join(busy, "shingle", "left_anti"))
+
+
+def open_pairs(meetings: Meetings) -> DataFrame:
+    """Every pair (`left`, `right`) that could be linked at a shingle that is not busy: a bounded number per set."""
     return (
-        seekers.alias("one")
-        .join(prefixes.alias("other"), "shingle")
+        meetings.seekers.alias("one")
+        .join(meetings.prefixes.alias("other"), "shingle")
         .where("one.component != other.component")
         .where("one.n_shingles <= other.reach AND other.n_shingles <= one.reach")
         .where("other.component = one.commonest OR one.node < other.node")
@@ -90,6 +114,79 @@ def open_pairs(sets: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def link_thickets(meetings: Meetings, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Confirmed links (`left`, `right`) between components, which connect all that links at busy shingles connect.
+
+    The components that busy shingles tie together are a thicket. Its sets are dealt into blocks,
+    and every two blocks meet in a tile, except two of its commonest component. The comparisons in a
+    thicket of unlinked sets are quadratic, but a set is shuffled only once per block.
+    """
+    met = meetings.prefixes.join(meetings.busy, "shingle", "left_semi")
+    hubs = met.groupBy("shingle").agg(F.min("component").alias("right"))
+    ties = met.select("shingle", F.col("component").alias("left")).distinct().join(hubs, "shingle")
+    thickets = connected_components(ties).toDF("component", "thicket")
+    members = materialize(met.select("node", "component", "n_shingles").distinct().join(thickets, "component"), "met")
+
+    load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
+    layout = (
+        members.groupBy("thicket", "component")
+        .agg(F.sum(load).alias("load"))
+        .groupBy("thicket")
+        .agg(
+            F.max_by("component", "load").alias("commonest"),
+            F.ceil(F.sum("load") - F.max("load")).alias("seeking"),
+            F.ceil(F.max("load")).alias("resting"),
+        )
+    )
+    is_resting, seeking = F.col("component") == F.col("commonest"), F.col("seeking")
+
+    def drawn(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), blocks)
+
+    block = F.when(is_resting, seeking + drawn("resting")).otherwise(drawn("seeking"))
+    partners = F.sequence(F.lit(0), F.when(is_resting, seeking).otherwise(seeking + F.col("resting")) - 1)
+    dealt = members.join(materialize(layout, "thickets"), "thicket")
+    dealt = dealt.select("node", "thicket", block.alias("block"), F.explode(partners).alias("partner"))
+    corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    least = minhash.least_estimate()
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _links_across(tile, minhash, least)
+
+    tiles = dealt.withColumns(corners).join(sets, "node").groupBy("thicket", "low", "high")
+    return tiles.applyInArrow(link_tile, "left long, right long")
+
+
+def _links_across(tile: pa.Table, minhash: MinHash, least_estimate: float) -> pa.Table:
+    """Screen the pairs of a tile by signature, confirm them on full sets, and return a star per merged component.
+
+    Shingles that all sets have add a constant to every overlap, and those of a single set nothing,
+    so only the rest are compared.
+    """
+    tile = tile.sort_by("block").combine_chunks()
+    components, sizes, blocks = (tile[name].to_numpy() for name in ("component", "n_shingles", "block"))
+    signatures, shingles = minhash.as_matrix(tile["signature"].chunk(0)), tile["shingles"].chunk(0).flatten()
+    _, codes, holders = np.unique(shingles.to_numpy(), return_inverse=True, return_counts=True)
+    is_telling, common = ((holders > 1) & (holders < len(sizes)))[codes], np.count_nonzero(holders == len(sizes))
+    ends = is_telling.cumsum()[sizes.cumsum() - 1]
+    telling = pa.LargeListArray.from_arrays(np.insert(ends, 0, 0), codes[is_telling])
+
+    is_held, labels = np.zeros(len(holders), bool), components.copy()
+    second_block = np.searchsorted(blocks, blocks[-1])
+    for one in range(second_block, len(sizes)):
+        earlier = second_block or one
+        is_plausible = minhash.estimates(signatures[:earlier], signatures[one]) >= least_estimate
+        others = np.flatnonzero(is_plausible & (labels[:earlier] != labels[one]))
+        own, theirs = telling[one].values.to_numpy(), telling.take(others)
+        is_held[own] = True
+        shared = np.diff(np.insert(is_held[theirs.flatten().to_numpy()].cumsum(), 0, 0)[theirs.offsets.to_numpy()])
+        is_held[own] = False
+        linked = others[minhash.is_linked(common + shared, sizes[one], sizes[others])]
+        labels[np.isin(labels, labels[linked])] = labels[one]
+    stars = pa.table({"left": labels, "right": components}).filter(labels != components)
+    return stars.group_by(stars.column_names).aggregate([])
+
+
 def _spanning_links(block: pa.Table, minhash: MinHash, least_estimate: float) -> pa.Table:
     """Screen a block by signature, confirm on full sets what is not yet connected, and return a star per component."""
     nodes, sizes = block["node"].to_numpy(), block["n_shingles"].to_numpy()

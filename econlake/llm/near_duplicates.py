@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from econlake.llm import crowds
 from econlake.llm.components import connected_components
-from econlake.llm.frames import broadcast_if_small, pack, unpack
+from econlake.llm.frames import broadcast_if_small, pack, sparse_join, unpack
 from econlake.llm.minhash import MinHash
 from econlake.llm.text import digest
 from econlake.operators.ranking import first_per_group
@@ -23,7 +23,8 @@ def find_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     the full sets. A null or wordless text has no shingles and is linked with nothing.
 
     Links follow texts, not ids: repeated rows are copies and get equal results, and rows that only
-    share an id are unrelated. A null id names a component only if the component has no other.
+    share an id are unrelated. A null id names a component only if the component has no other. An
+    empty table gives no rows.
     """
     sketches = _sketches(docs, minhash)
     grouped = sketches.join(_groups(docs, sketches, minhash), "digest", "left")
@@ -35,8 +36,9 @@ def find_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that `find_groups` keeps, with their own columns only. Of rows tied for first, one stays."""
     groups = broadcast_if_small(_groups(docs, _sketches(docs, minhash), minhash))
-    keyed = pack(docs, digest=digest("text"), doc_id=F.col("doc_id"))
-    leading = keyed.join(groups, "digest").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    # With a key that cannot be null, both joins see the same rows, and share one shuffle where they need any.
+    keyed = pack(docs, digest=F.coalesce(digest("text"), F.lit(b"")))
+    leading = keyed.join(groups, "digest").where(F.col("row.doc_id").eqNullSafe(F.col("first_id")))
     alone = keyed.join(groups, "digest", "left_anti")
     return unpack(alone).union(unpack(first_per_group(leading, ["component"], ["digest"])))
 
@@ -84,11 +86,16 @@ def _links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
         return _confirmed(pairs, sets, minhash)
 
     crowd_sets = sets.join(broadcast_if_small(crowded), "node", "left_semi")
-    signed = crowd_sets.join(nodes.select("node", "signature"), "node")
-    settled = connected_components(crowds.settle(crowd, signed, minhash))
+    signatures = nodes.select("node", "signature")
+    settled = connected_components(crowds.settle(crowd, crowd_sets.join(signatures, "node"), minhash))
     labelled = crowd_sets.join(broadcast_if_small(settled), "node", "left")
-    still_open = crowds.open_pairs(labelled.withColumn("component", F.coalesce("component", "node")), minhash)
-    return _confirmed(pairs.union(_plausible(still_open, nodes, minhash)), sets, minhash).union(settled)
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    meetings = crowds.meet(labelled, minhash)
+    still_open = _plausible(crowds.open_pairs(meetings), nodes, minhash)
+    links = _confirmed(pairs.union(still_open), sets, minhash).union(settled)
+    if meetings.busy.isEmpty():
+        return links
+    return links.union(crowds.link_thickets(meetings, labelled.join(signatures, "node"), minhash))
 
 
 def _pairs_within(small_buckets: DataFrame) -> DataFrame:
@@ -106,8 +113,8 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Shingle the texts of `nodes` again, which costs far less than storing the sets of all texts."""
-    wanted = broadcast_if_small(materialize(nodes.select("digest", "node", "n_shingles"), "wanted-texts"))
-    texts = docs.select(digest("text").alias("digest"), "text").join(wanted, "digest")
+    wanted = materialize(nodes.select("digest", "node", "n_shingles"), "wanted-texts")
+    texts = sparse_join(docs.select(digest("text").alias("digest"), "text"), wanted, "digest")
     once = first_per_group(texts, ["node"], ["n_shingles"])
     return materialize(once.select("node", "n_shingles", minhash.shingles("text").alias("shingles")), "shingle-sets")
 

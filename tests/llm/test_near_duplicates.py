@@ -74,6 +74,19 @@ def test_a_crowd_of_near_copies_is_linked_without_its_pairs(spark, monkeypatch):
     assert listed[0] < len(texts)
 
 
+def test_templated_pages_are_linked_in_tiles_and_their_pairs_never_become_rows(spark, monkeypatch):
+    listed, open_pairs = [], crowds.open_pairs
+    monkeypatch.setattr(crowds, "open_pairs", lambda meetings: listed.append(open_pairs(meetings)) or listed[0])
+    monkeypatch.setattr(crowds, "TILE_SETS", 300)
+    chance, template = random.Random(0), list(enumerate(prose(200)))
+    texts = [[word + chance.choice("abc") * (place % 10 == 5) for place, word in template] for _ in range(1_000)]
+    docs = documents_of(spark, texts)
+    expected = brute_force(docs, STRICT)
+    assert rows(near_duplicates.find_groups(docs, STRICT)) == expected
+    assert sum(not kept for *_, kept in expected) > 30
+    assert listed[0].count() < 20 * len(texts)
+
+
 def test_null_ids_and_repeated_rows(spark):
     one, other, third = (" ".join(prose(30, seed)) for seed in range(3))
     given = [(5, one), (5, one), (None, one), (7, f"{one} end"), (7, other), (None, third), (None, third), (9, None)]
@@ -125,7 +138,7 @@ def test_open_pairs_hold_every_link_between_components(spark):
     table = frame(spark, "node long, component long, n_shingles long, shingles array<long>", given)
     links = {(one, other) for one, other in linked_pairs(sets, 85) if one % 3 != other % 3}
     assert len(links) > 100
-    assert links <= set(rows(crowds.open_pairs(table, STRICT)))
+    assert links <= set(rows(crowds.open_pairs(crowds.meet(table, STRICT, max_seekers=len(sets)))))
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
