@@ -3,14 +3,18 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from econlake.llm import (
+    alignment,
     boilerplate,
     classifier,
     decontamination,
+    dimension_scan,
     fixity,
+    hard_negatives,
     html_text,
     mixing,
     near_duplicates,
@@ -44,9 +48,9 @@ def drop_boilerplate(spark: SparkSession, source: str, output: str, **options) -
     boilerplate.drop_boilerplate(spark.read.parquet(source), **options).write.parquet(output)
 
 
-def drop_junk(spark: SparkSession, source: str, output: str) -> None:
+def drop_junk(spark: SparkSession, source: str, output: str, **options) -> None:
     """Keep the documents that break no quality rule."""
-    quality_rules.keep_passing(spark.read.parquet(source)).write.parquet(output)
+    quality_rules.keep_passing(spark.read.parquet(source), **options).write.parquet(output)
 
 
 def train(spark: SparkSession, source: str, output: str, labels: str, **options) -> None:
@@ -92,13 +96,34 @@ def edit(spark: SparkSession, source: str, output: str, rank_file: str, edits: s
     TokenIndex(rank_file).apply_edits(pending).write.parquet(output)
 
 
+def neighbours(spark: SparkSession, source: str, output: str, queries: str, k: int = 10, **options) -> None:
+    """Find nearly the nearest vectors (vec_id, embedding) of each query."""
+    index = dimension_scan.build(spark.read.parquet(source), k, **options)
+    index.search(spark.read.parquet(queries), k).write.parquet(output)
+
+
+def align(spark: SparkSession, source: str, output: str, a_file: str, b_file: str) -> None:
+    """Store each document with its tokens in two vocabularies, their groups and their overlaps."""
+    alignment.Aligner(a_file, b_file).align(spark.read.parquet(source)).write.parquet(output)
+
+
+def mine_negatives(spark: SparkSession, source: str, output: str, anchors: str, **options) -> None:
+    """Make training triplets for the anchors out of labelled vectors (vec_id, label, embedding)."""
+    hard_negatives.Miner(**options).mine(spark.read.parquet(anchors), spark.read.parquet(source)).write.parquet(output)
+
+
+def words_in(path: str) -> list[str]:
+    """The words of a local text file."""
+    return Path(path).read_text(encoding="utf-8").split()
+
+
 # Each command's required and further options, with their types. An option left out takes the operator's default.
 COMMANDS: dict[Callable, tuple[dict, dict]] = {
     archive: ({"captured-at": datetime.fromisoformat}, {"file-bytes": int}),
     audit: ({"replica": str}, {}),
     extract: ({}, {}),
     drop_boilerplate: ({}, {"max-share": float, "min-pages": int}),
-    drop_junk: ({}, {}),
+    drop_junk: ({}, {"stop-words": words_in}),
     train: ({"labels": str}, {"epochs": int, "learners": int, "max-examples": int}),
     score: ({"model": str}, {}),
     deduplicate: ({}, {"shingle-words": int, "min-percent": int}),
@@ -107,6 +132,9 @@ COMMANDS: dict[Callable, tuple[dict, dict]] = {
     shard: ({"shards": int}, {}),
     count_tokens: ({"rank-file": str}, {}),
     edit: ({"rank-file": str, "edits": str}, {}),
+    neighbours: ({"queries": str}, {"k": int, "target-recall": float, "sample-rows": int}),
+    align: ({"a-file": str, "b-file": str}, {}),
+    mine_negatives: ({"anchors": str}, {"positives": int, "negatives": int, "min-percent": int, "max-percent": int}),
 }
 
 

@@ -42,6 +42,8 @@ def assign_positions(
 
     Null is a source and an id like any other. Texts without words, and sources without a schedule,
     are never taken. Rows equal in id, source and text queue as one document and share its positions.
+    A text is taken whole or not at all, however long. An empty table stays empty, and an output
+    column replaces an input column of the same name.
     """
     return unpack(
         _positioned(docs, schedules, budget_share, max_epochs, seed),

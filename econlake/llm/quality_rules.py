@@ -87,7 +87,8 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[
 
     Rows are judged one by one, without a shuffle: repeated rows get equal verdicts, and no other
     column is read. A null text is an empty one, and all its counts are zero. Time grows as
-    n log n with the length of a text.
+    n log n with the length of a text. An empty table stays empty, and an output column replaces an
+    input column of the same name. A corpus in other languages needs their `stop_words`.
     """
     judged = pack(docs, verdict=_verdict(rules, stop_words))
     fields = {name: F.col("verdict")[name] for name in (*COUNTS, "broken_rules")}

@@ -41,7 +41,8 @@ class TokenIndex:
 
     The file is in tiktoken's format and is read where the job is submitted. The text of special
     tokens is ordinary text. Rows are handled one by one, without a shuffle, so repeated rows get
-    equal results. A null text is an empty one, with no tokens.
+    equal results. A null text is an empty one, with no tokens. An empty table stays empty, and an
+    output column replaces an input column of the same name.
     """
 
     rank_file: str

@@ -72,3 +72,20 @@ def test_an_audit_fails_only_if_the_replicas_differ(store, run, tmp_path):
     assert run("audit @first @none --replica @first") == 0
     assert run("audit @first @found --replica @later") == 1
     assert rows(pq.read_table(tmp_path / "found"), "url") == [("https://site.example/",)]
+
+
+def test_another_language_passes_with_its_own_stop_words(store, run, tmp_path):
+    store("docs", text=[" ".join(prose(60)).replace("the", "что")])
+    (tmp_path / "words").write_text("и в не\nна что", encoding="utf-8")
+    run("drop-junk @docs @default")
+    run("drop-junk @docs @own --stop-words @words")
+    assert [pq.read_table(tmp_path / name).num_rows for name in ("default", "own")] == [0, 1]
+
+
+def test_vectors_get_neighbours_and_triplets(store, run, tmp_path):
+    store("vectors", vec_id=[1, 2, 3], label=[0, 0, 1], embedding=[[1.0, 0.0], [1.0, 2.0], [0.75, 0.0]])
+    store("asked", vec_id=[1], label=[0], embedding=[[1.0, 0.0]])
+    run("neighbours @vectors @nearest --queries @asked --k 1")
+    run("mine-negatives @vectors @triplets --anchors @asked")
+    assert rows(pq.read_table(tmp_path / "nearest")) == [(1, 1, 3, 0.25)]
+    assert rows(pq.read_table(tmp_path / "triplets")) == [(1, 2, 1, 3, 256 * 256, 256 * 192)]
