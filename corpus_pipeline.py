@@ -3,41 +3,58 @@
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of `documents`.
+tables. All but the last return the columns of `documents`, whatever their names. Every stage
+reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from econlake.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
+from econlake.llm.cli import words_in
 from econlake.llm.minhash import MinHash
 from econlake.llm.queries import SHARDS, read_table
 from econlake.session import build_session, materialize
 
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that break no quality rule."""
-    return quality_rules.keep_passing(docs)
+def drop_low_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, stop_words: Sequence[str] = quality_rules.STOP_WORDS
+) -> DataFrame:
+    """Keep the documents that break no quality rule. Null and empty texts go, and repeated rows share their verdict."""
+    return quality_rules.keep_passing(docs, stop_words=stop_words)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Of repeated or tied rows one stays, and a null id only if the group has no other. Texts without words all stay.
+    """
     return near_duplicates.keep_one_per_group(docs, MinHash(shingle_words=5, min_percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item."""
+    """Keep the documents that contain no benchmark item, also null and empty texts and every repeat of a clean row."""
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources meet their weights, and sort them into training order."""
+    """Repeat or leave out documents until the sources meet their weights, and sort them into training order.
+
+    Null is a source like any other. Texts without words go. Repeated rows stay side by side, and
+    other ties in time are broken by source and a seeded hash.
+    """
     return mixing.curriculum(docs, mixing.ramped_schedules(docs))
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into shards in the order in which they are stored, so that the curriculum is preserved."""
+    """Cut the documents into shards in the order in which they are stored, so that the curriculum is preserved.
+
+    A null text has size 1, and a repeated row a slot of its own. `size`, `shard` and `slot` replace
+    any input columns of those names.
+    """
     return sharding.assign_stored_shards(docs, SHARDS)
 
 
@@ -50,10 +67,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared scratch space and read again from there."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -63,8 +80,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("inputs", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--stop-words", type=words_in, default=quality_rules.STOP_WORDS, help="file of function words")
     arguments = parser.parse_args()
-    sharding.write_shards(run(build_session("corpus-pipeline"), arguments.inputs), arguments.output)
+    stages = dict(STAGES, quality_rules=partial(drop_low_quality, stop_words=arguments.stop_words)).items()
+    sharding.write_shards(run(build_session("corpus-pipeline"), arguments.inputs, list(stages)), arguments.output)
 
 
 if __name__ == "__main__":
