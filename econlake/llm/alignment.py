@@ -20,10 +20,12 @@ from pyspark.sql.types import StructType
 from econlake.functions.text import or_empty
 from econlake.llm.frames import pack, unpack
 from econlake.llm.galloping import intersect
-from econlake.llm.vocabularies import WORD_BREAK, EncodedWords, Vocabulary, VocabularyFile
+from econlake.llm.vocabularies import VocabularyFile, encode_together
 
-# Texts are laid end to end and aligned about this many bytes at a time. A longer text is aligned alone, and whole.
-BYTES_AT_ONCE = 2**20
+# Texts are encoded about this many bytes at a time, and then laid end to end and aligned about this many tokens at a
+# time. A longer text is handled whole.
+BYTES_AT_ONCE = 2**23
+TOKENS_AT_ONCE = 2**18
 
 _LISTS = [f"{side}_{name}" for side in "ab" for name in ("ids", "cuts", "overlap_starts", "overlap_ends")]
 _COLUMNS = ", ".join(f"{name} array<int>" for name in _LISTS) + ", links array<long>"
@@ -99,10 +101,11 @@ class Aligner:
 
         def align_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabularies = [file.load() for file in files.value]
-            memories = [EncodedWords(vocabulary) for vocabulary in vocabularies]
-            for batch in batches:
-                for texts in _slices(batch, pc.binary_length(batch)):
-                    made = columns(_aligned(texts.to_pylist(), vocabularies, memories))
+            token_bytes = [pc.binary_length(vocabulary.spellings).to_numpy() for vocabulary in vocabularies]
+            for texts in (batch[run] for batch in batches for run in _runs(pc.binary_length(batch), BYTES_AT_ONCE)):
+                a, b = encode_together(texts, vocabularies)
+                for run in _runs(pc.list_value_length(a), TOKENS_AT_ONCE):
+                    made = columns(_aligned([a[run], b[run]], token_bytes))
                     yield pa.StructArray.from_arrays([made[name] for name in names], names)
 
         aligned = F.arrow_udf(align_texts, schema)(or_empty("text").cast("binary"))
@@ -135,7 +138,7 @@ def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, weights = shared.value
         for batch in batches:
-            for links in _slices(batch, pc.list_value_length(batch)):
+            for links in (batch[run] for run in _runs(pc.list_value_length(batch), TOKENS_AT_ONCE)):
                 places = pc.index_in(links.flatten(), pa.array(known)).fill_null(len(known)).to_numpy()
                 starts = _starts(pc.list_value_length(links).to_numpy())
                 sums = [np.diff(_starts(weight[places])[starts]) for weight in weights]
@@ -145,35 +148,13 @@ def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return unpack(pack(aligned, weighed=weighed).select("row", "weighed.*"), "n_best", "count_sum")
 
 
-def joined(pieces: pa.Array, starts: np.ndarray) -> list[memoryview]:
-    """A fresh large binary array, joined from each of the `starts` to the next."""
-    _, offsets, content = pieces.buffers()
-    edges = np.frombuffer(offsets, np.int64, len(pieces) + 1)[starts].tolist()
-    whole = memoryview(content or b"").cast("B")
-    return [whole[start:end] for start, end in zip(edges, edges[1:])]
-
-
-def _aligned(texts: list[bytes], vocabularies: list[Vocabulary], memories: list[EncodedWords]) -> Alignment:
-    split = WORD_BREAK.split if all(each.stops_at_words for each in vocabularies) else lambda text: [text]
-    packed = [[] for _ in memories]
-    for text in texts:
-        words = split(text.decode(errors="replace")) if text else ()
-        for ids, memory in zip(packed, memories):
-            ids.append(b"".join(map(memory.__getitem__, words)))
-
-    encodings, faithful = [], np.ones(len(texts), bool)
-    for per_text, vocabulary in zip(packed, vocabularies):
-        ids, sizes = np.frombuffer(b"".join(per_text), np.int32), np.array([len(each) // 4 for each in per_text])
-        spelled = vocabulary.spellings.take(ids)
-        faithful &= [bytes(spelling) == b" " + text for spelling, text in zip(joined(spelled, _starts(sizes)), texts)]
-        encodings.append((ids, sizes, pc.binary_length(spelled).to_numpy()))
-
-    kept = [np.repeat(faithful, sizes) for _, sizes, _ in encodings]
-    found = intersect(*(lengths[is_kept].cumsum() for (_, _, lengths), is_kept in zip(encodings, kept)))
-    (a_ids, a_sizes, _), (b_ids, b_sizes, _) = encodings
+def _aligned(encodings: list[pa.Array], token_bytes: list[np.ndarray]) -> Alignment:
+    a_ids, b_ids = (lists.flatten().to_numpy() for lists in encodings)
+    a_sizes, b_sizes = (pc.list_value_length(lists).to_numpy() for lists in encodings)
+    found = intersect(token_bytes[0][a_ids].cumsum(), token_bytes[1][b_ids].cumsum())
     return Alignment(
-        _side(a_ids[kept[0]], a_sizes * faithful, found.left_ranks, found.left_common),
-        _side(b_ids[kept[1]], b_sizes * faithful, found.right_ranks, found.right_common),
+        _side(a_ids, a_sizes, found.left_ranks, found.left_common),
+        _side(b_ids, b_sizes, found.right_ranks, found.right_common),
     )
 
 
@@ -184,10 +165,10 @@ def _side(ids: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, common: np.ndar
     return Side(ids, _starts(sizes), common + 1, np.insert(following, 0, 0)[:-1], ranks + 1)
 
 
-def _slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    """Non-empty runs of values whose sizes add up to about BYTES_AT_ONCE."""
-    firsts = np.unique(_starts(sizes.to_numpy())[:-1] // BYTES_AT_ONCE, return_index=True)[1].tolist()
-    return (values[first:end] for first, end in zip(firsts, [*firsts[1:], len(values)]))
+def _runs(sizes: pa.Array, total: int) -> Iterator[slice]:
+    """Non-empty runs of rows whose sizes add up to about `total`."""
+    firsts = np.unique(_starts(sizes.to_numpy())[:-1] // total, return_index=True)[1].tolist()
+    return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
 def _starts(sizes: np.ndarray) -> np.ndarray:

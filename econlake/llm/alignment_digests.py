@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from econlake.llm.alignment import Alignment, joined
+from econlake.llm.alignment import Alignment
+from econlake.llm.vocabularies import joined
 
 COLUMNS = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
 
@@ -31,7 +32,7 @@ def columns(alignment: Alignment) -> dict[str, pa.Array]:
     encoded = pa.array(symbols).dictionary_encode()
     ids, separators = np.divmod(encoded.dictionary.to_numpy(), len(SEPARATORS))
     spelled = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(SEPARATORS).take(separators), "")
-    written = joined(spelled.cast(pa.large_binary()).take(encoded.indices), a.starts + b.starts)
+    written = joined(spelled.cast(pa.large_binary()).take(encoded.indices), a.starts + b.starts).to_pylist()
     return {
         "n_a": pa.array(np.diff(a.starts)),
         "n_b": pa.array(np.diff(b.starts)),

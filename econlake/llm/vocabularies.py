@@ -2,39 +2,43 @@
 
 import json
 import os
-import re
-from array import array
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 # How SentencePiece writes a space.
-SPACE_MARK = "▁"
-# A space that follows a visible character and is not the last one.
-WORD_BREAK = re.compile(rf" (?<=[^\s{SPACE_MARK}] )(?!\Z)")
-
-# A task remembers the ids of this many words of at most this many characters.
-REMEMBERED_WORDS = 2**17
-REMEMBERED_LENGTH = 48
+SPACE_MARK = "\u2581"
+# A tokenizer's results are far larger than their ids, so it is given this many words at a time.
+WORDS_AT_ONCE = 2_048
 
 # The bytes that a byte-level vocabulary writes as their own Latin-1 characters. The others count on from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class Vocabulary(NamedTuple):
-    """`spellings` has the bytes of each id, and `encode` gives the ids of a space followed by a text.
+    """`spellings` has the bytes of each id, and `encode` gives the ids of texts that each start with a space.
 
-    If `stops_at_words`, no token reaches across a WORD_BREAK, so a text's ids are those of its words in turn.
+    If `stops_at_words`, no token holds a space after a visible character, so a text's ids are those of its words.
     """
 
     spellings: pa.Array
-    encode: Callable[[str], list[int]]
+    encode: Callable[[list[str]], list[list[int]]]
     stops_at_words: bool
 
+    def encode_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ids of each word of a non-empty binary array, and whether they spell it byte for byte."""
+        parts = (words[start : start + WORDS_AT_ONCE].to_pylist() for start in range(0, len(words), WORDS_AT_ONCE))
+        encoded = (self.encode([word.decode(errors="replace") for word in part]) for part in parts)
+        ids = pa.concat_arrays([pa.array(part, pa.large_list(pa.int32())) for part in encoded])
+        spelled = joined(self.spellings.take(ids.flatten()), ids.offsets.to_numpy())
+        return ids, pc.equal(spelled, words).to_numpy(zero_copy_only=False)
+
 
 class VocabularyFile(NamedTuple):
     """The content of a byte-level BPE in the JSON format of `tokenizers`, or of a SentencePiece model."""
@@ -52,20 +56,32 @@ class VocabularyFile(NamedTuple):
         return _byte_level(self.content.decode()) if self.is_json else _sentence_piece(self.content)
 
 
-class EncodedWords(dict):
-    """Maps a word to its ids as packed 32-bit integers, and encodes a common word only once."""
+def encode_together(texts: pa.Array, vocabularies: list[Vocabulary]) -> list[pa.Array]:
+    """For each vocabulary, the ids of a space followed by each of some binary texts, of which there is at least one.
+
+    A text has no ids in any of them if it is empty, or if one cannot spell it. Each distinct word is encoded once.
+    """
+    nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
+    spaced = pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), space)
+    text_edges, content = _edges(spaced), spaced.buffers()[2]
+    is_edge = np.zeros(text_edges[-1] + 1, bool)
+    is_edge[text_edges] = True
+    if all(vocabulary.stops_at_words for vocabulary in vocabularies):
+        is_edge[_word_breaks(np.frombuffer(content, np.uint8, text_edges[-1]))] = True
+    edges = np.flatnonzero(is_edge)
+    words, first_words = _cut_at(edges, content).dictionary_encode(), np.searchsorted(edges, text_edges)
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._encode = vocabulary.encode
+    per_word, faithful = zip(*(vocabulary.encode_words(words.dictionary) for vocabulary in vocabularies))
+    places, word_counts = words.indices.to_numpy(), np.diff(first_words)
+    has_ids = np.logical_and.reduceat(np.all(faithful, axis=0)[places], first_words[:-1]) & (np.diff(text_edges) > 1)
+    kept, kept_starts = places[np.repeat(has_ids, word_counts)], np.insert((word_counts * has_ids).cumsum(), 0, 0)
+    in_turn = (ids.take(kept) for ids in per_word)
+    return [pa.LargeListArray.from_arrays(ids.offsets.take(kept_starts), ids.flatten()) for ids in in_turn]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._encode(word)).tobytes()
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+
+def joined(pieces: pa.Array, starts: np.ndarray) -> pa.Array:
+    """The values of a large binary array, joined from each of the `starts` to the next without copying them."""
+    return _cut_at(_edges(pieces)[starts], pieces.buffers()[2])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -76,6 +92,25 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _edges(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)
+
+
+def _cut_at(edges: np.ndarray, content: pa.Buffer | None) -> pa.Array:
+    buffers = [None, pa.py_buffer(edges), content or pa.py_buffer(b"")]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
+def _word_breaks(raw: np.ndarray) -> np.ndarray:
+    """The places of the lone spaces that surely follow a visible character.
+
+    In UTF-8, all white space beyond ASCII, and the space mark, start with the byte C2 or with E1 to E3.
+    """
+    places = np.flatnonzero((raw[3:-1] == 0x20) & (raw[2:-2] > 0x20) & (raw[4:] > 0x20)) + 3
+    third_last = raw[places - 3]
+    return places[(raw[places - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+
+
 def _byte_level(description: str) -> Vocabulary:
     # A task has one core, so the tokenizer must start no threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -91,7 +126,7 @@ def _byte_level(description: str) -> Vocabulary:
     splitter = settings["pre_tokenizer"] or {}
     return Vocabulary(
         pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.large_binary()),
-        lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids,
+        lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and settings["normalizer"] is None
@@ -107,9 +142,9 @@ def _sentence_piece(model: bytes) -> Vocabulary:
         for number, piece in enumerate(pieces)
     ]
     # Most models put the space in front themselves.
-    prefix = "" if processor.encode("a", out_type=str)[0].startswith(SPACE_MARK) else " "
+    own_spaces = int(processor.encode("a", out_type=str)[0].startswith(SPACE_MARK))
     return Vocabulary(
         pa.array(spellings, pa.large_binary()),
-        lambda text: processor.encode(prefix + text),
+        lambda texts: processor.encode([text[own_spaces:] for text in texts], num_threads=1),
         not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces),
     )

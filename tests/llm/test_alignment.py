@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from econlake.llm import alignment, galloping, queries, vocabularies
+from econlake.llm import alignment, galloping, queries
 from econlake.llm.vocabularies import VocabularyFile, vocabulary_path
 from tests.llm.corpora import DOCUMENTS, assert_clashes_survive, documents_of, prose, with_clashes
 from tests.support import data_dir, frame, rows
@@ -83,7 +83,7 @@ def test_galloping_finds_every_rank_and_common_value(left_size, right_size, span
 
 def test_ids_cuts_and_overlaps_equal_comparing_every_pair_of_tokens(spark, monkeypatch):
     monkeypatch.setattr(alignment, "BYTES_AT_ONCE", 2_000)
-    monkeypatch.setattr(vocabularies, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(alignment, "TOKENS_AT_ONCE", 500)
     chance = random.Random(3)
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(40))) for _ in range(1_500)] + ODD_TEXTS[:-2]
     aligner = alignment.Aligner(*map(vocabulary_path, queries.ALIGNED_VOCABULARIES))
