@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few Python helpers that run in tasks travel with their jobs, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

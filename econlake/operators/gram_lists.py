@@ -94,7 +94,8 @@ def matches(patterns: DataFrame, lists: DataFrame, texts: DataFrame, widths: Seq
         .where("lists = needed AND bits != 0")
         .join(spelled, "pattern_id")
     )
-    found = candidates.join(texts.select("*", _block()), _BLOCK)
+    # Written out, few candidates are seen to be few, and travel to the texts.
+    found = materialize(candidates, "text-candidates").join(texts.select("*", _block()), _BLOCK)
     contained = F.when(_is_set(F.col("slot")), lexical.occurs_in("text"))
     return found.where(contained).select("pattern", "item_id").distinct()
 

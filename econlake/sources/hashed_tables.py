@@ -63,6 +63,9 @@ class HashedTable(Table):
         # Rebalancing gives each part few files, yet still splits one that a huge owner fills.
         return self._in_folders()._write_folder(filed.hint("rebalance", PART) if parts > 1 else filed)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows if self._stored_parts() > 1 else super()._laid_out(rows)
+
     def _live(self) -> Live:
         live = super()._live()
         return live._replace(base=live.base + sorted(set(self._rewritten().values())))

@@ -5,8 +5,8 @@ from econlake.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
-# Thousands of tiny jobs never repay the JVM's optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny jobs never repay the JVM's optimizing compiler, or a concurrent collector.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
