@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +21,11 @@ from econlake.functions.text import or_empty
 from econlake.llm.frames import pack, unpack
 from econlake.llm.galloping import intersect
 from econlake.llm.vocabularies import VocabularyFile, encode_together
+from econlake.operators.joins import splittable_join
 
 # Texts are encoded about this many bytes at a time, and then laid end to end and aligned about this many tokens at a
 # time. A longer text is handled whole.
-BYTES_AT_ONCE = 2**23
+BYTES_AT_ONCE = 2**22
 TOKENS_AT_ONCE = 2**18
 
 _LISTS = [f"{side}_{name}" for side in "ab" for name in ("ids", "cuts", "overlap_starts", "overlap_ends")]
@@ -104,6 +105,7 @@ class Aligner:
             token_bytes = [pc.binary_length(vocabulary.spellings).to_numpy() for vocabulary in vocabularies]
             for texts in (batch[run] for batch in batches for run in _runs(pc.binary_length(batch), BYTES_AT_ONCE)):
                 a, b = encode_together(texts, vocabularies)
+                pa.default_memory_pool().release_unused()
                 for run in _runs(pc.list_value_length(a), TOKENS_AT_ONCE):
                     made = columns(_aligned([a[run], b[run]], token_bytes))
                     yield pa.StructArray.from_arrays([made[name] for name in names], names)
@@ -124,28 +126,31 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add `count_sum`, the `counts` of a row's links added up, and `n_best`, how many have the highest of their B id.
+    """Replace each row's `links` by `n_links`, `n_best` and `count_sum`, their `counts` added up.
 
-    Ties for the highest all count. A link that `counts` lacks counts 0, and a row without links gets zeros.
-    The counts are broadcast, as `count_links` bounds their number.
+    `n_best` is how many have the highest count of their B id, ties included. A link that `counts`
+    lacks counts 0, and a row without links gets zeros. The counts are broadcast, as `count_links`
+    bounds their number. The input is read twice, so write it first; no link is shuffled.
     """
-    a_ids, b_ids, times = (column.to_numpy() for column in counts.select("a_id", "b_id", "count").toArrow().columns)
-    highest = np.zeros(b_ids.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, b_ids, times)
-    weights = [np.append(weight, 0) for weight in (times == highest[b_ids], times)]
-    shared = aligned.sparkSession.sparkContext.broadcast((a_ids.astype(np.int64) << _ID_BITS | b_ids, weights))
-
-    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, weights = shared.value
-        for batch in batches:
-            for links in (batch[run] for run in _runs(pc.list_value_length(batch), TOKENS_AT_ONCE)):
-                places = pc.index_in(links.flatten(), pa.array(known)).fill_null(len(known)).to_numpy()
-                starts = _starts(pc.list_value_length(links).to_numpy())
-                sums = [np.diff(_starts(weight[places])[starts]) for weight in weights]
-                yield pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
-
-    weighed = F.arrow_udf(weigh, "n_best long, count_sum long")(F.coalesce("links", F.array()))
-    return unpack(pack(aligned, weighed=weighed).select("row", "weighed.*"), "n_best", "count_sum")
+    link = F.shiftleft(F.col("a_id").cast("long"), _ID_BITS) + F.col("b_id")
+    is_best = F.col("count") == F.max("count").over(Window.partitionBy("b_id"))
+    weights = counts.select(link.alias("link"), is_best.cast("long").alias("n_best"), F.col("count").alias("count_sum"))
+
+    # Rows with equal lists are summed together, under 96 bits of hash and their length, and then share the sums.
+    links = F.coalesce("links", F.array())
+    identity = {"long_hash": F.xxhash64(links), "short_hash": F.hash(links), "n_links": F.size(links).cast("long")}
+    copies, names = F.count_if(F.col("place") == 0), ("n_best", "count_sum")
+    sums = (
+        aligned.select("links")
+        .withColumns(identity)
+        .select(*identity, F.posexplode("links").alias("place", "link"))
+        .join(F.broadcast(weights), "link", "left")
+        .groupBy(*identity)
+        .agg(*(F.call_function("div", F.sum(name), copies).alias(name) for name in names))
+    )
+    rows = pack(aligned, **identity).withColumn("row", F.col("row").withField("links", F.lit(0)))
+    weighed = splittable_join(rows, sums, list(identity), "left").fillna(0, names)
+    return unpack(weighed, "n_links", *names).drop("links")
 
 
 def _aligned(encodings: list[pa.Array], token_bytes: list[np.ndarray]) -> Alignment:

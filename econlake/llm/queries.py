@@ -110,11 +110,8 @@ def token_alignments(spark: SparkSession, data_dir: str, vocabulary_dir: str | N
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     digests = aligner.derive(spread(docs), alignment_digests.columns, alignment_digests.COLUMNS)
     digests = materialize(digests.drop("text"), "alignments")
-    return alignment.weigh_links(digests, alignment.count_links(digests)).select(
-        *("doc_id", "n_a", "n_b", "n_groups"),
-        F.size("links").cast("long").alias("n_links"),
-        *("n_best", "count_sum", "groups_sha256"),
-    )
+    weighed = alignment.weigh_links(digests, materialize(alignment.count_links(digests), "link-counts"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:

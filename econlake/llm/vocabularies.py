@@ -118,6 +118,8 @@ def _byte_level(description: str) -> Vocabulary:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Its own cache of words would outlive it, and so pile up in a worker that runs many tasks.
+    tokenizer.model._resize_cache(0)
 
     hidden = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
     entries = settings["model"]["vocab"].items()
