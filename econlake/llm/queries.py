@@ -1,6 +1,6 @@
 """Ready-made corpus queries over a folder of `documents`, `pages`, `labels`, `benchmark` and `embeddings` tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econlake.functions.text import or_empty
@@ -20,11 +20,13 @@ from econlake.llm import (
 )
 from econlake.llm.minhash import MinHash
 from econlake.llm.text import digest
+from econlake.llm.token_counts import TokenIndex
 from econlake.llm.vocabularies import vocabulary_path
 from econlake.session import materialize, spread
 from econlake.sources.inputs import input_path
 
 SHARDS = 16
+COUNTED_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
@@ -58,6 +60,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def token_counts_after(docs: DataFrame, edits: Column, vocabulary_dir: str | None = None) -> DataFrame:
+    """Store a token index of the documents, apply each one's `edits`, and show its counts before and after."""
+    index = TokenIndex(vocabulary_path(COUNTED_VOCABULARY, vocabulary_dir))
+    indexed = materialize(index.build(docs), "token-index")
+    return index.apply_edits(indexed.withColumns({"tokens_before": F.col("n_tokens"), "edits": edits})).select(
+        "doc_id",
+        F.col("tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("edited_tokens"),
+        F.length("text").cast("long").alias("edited_chars"),
+        F.crc32("text").alias("edited_crc32"),
+        "encoded_chars",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a curriculum over weights 1, 2, 3 takes, and when; in order of first use."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,6 +7,7 @@ import tiktoken
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from econlake.llm import queries
 from econlake.llm.token_counts import PRE_TOKEN, TokenIndex
 from tests.llm.corpora import assert_clashes_survive, prose, with_clashes
 from tests.support import frame, rows
@@ -85,3 +86,10 @@ def test_a_tree_of_another_text_is_refused(spark, rank_file):
     indexed = index.build(frame(spark, EDITED, [(1, "ab", [])])).withColumn("text", F.lit("changed behind its back"))
     with pytest.raises(PySparkException, match="another text"):
         index.apply_edits(indexed).collect()
+
+
+def test_the_ready_made_query_shows_the_counts_before_and_after(spark, rank_file, tmp_path):
+    (tmp_path / queries.COUNTED_VOCABULARY).symlink_to(rank_file)
+    docs = frame(spark, EDITED, [(1, "axb", [(1, 1, "")]), (2, None, None)])
+    counted = queries.token_counts_after(docs, F.col("edits"), str(tmp_path))
+    assert rows(counted, "doc_id", "n_tokens", "edited_tokens", "edited_chars") == [(1, 3, 1, 2), (2, 0, 0, 0)]
