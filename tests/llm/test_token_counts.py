@@ -90,6 +90,6 @@ def test_a_tree_of_another_text_is_refused(spark, rank_file):
 
 def test_the_ready_made_query_shows_the_counts_before_and_after(spark, rank_file, tmp_path):
     (tmp_path / queries.COUNTED_VOCABULARY).symlink_to(rank_file)
-    docs = frame(spark, EDITED, [(1, "axb", [(1, 1, "")]), (2, None, None)])
+    docs = frame(spark, EDITED, [(1, "azb", [(1, 1, "")]), (2, None, None)])
     counted = queries.token_counts_after(docs, F.col("edits"), str(tmp_path))
     assert rows(counted, "doc_id", "n_tokens", "edited_tokens", "edited_chars") == [(1, 3, 1, 2), (2, 0, 0, 0)]
