@@ -160,6 +160,16 @@ def test_cells_are_refined_for_as_long_as_it_takes(spark, monkeypatch):
     assert all(cell == nearest for cell, nearest in reassigned)
 
 
+def test_centres_are_fitted_on_a_sample_before_every_vector_is_assigned(spark, monkeypatch):
+    sizes, settled = [], vector_index._settled
+    monkeypatch.setattr(vector_index, "SAMPLED_PER_CELL", 5)
+    monkeypatch.setattr(vector_index, "_settled", lambda *given: sizes.append(given[0].count()) or settled(*given))
+    stored = random_vectors(400, copies=300)
+    members = dict(rows(vector_index.build(as_frame(spark, stored)).members, "ref_id", "cell"))
+    assert sizes[0] < 150 and sizes[1:] == [400]
+    assert set(members) == set(stored) and 10 <= len(set(members.values())) <= 40
+
+
 def test_copies_share_a_cell_without_starving_the_index(spark):
     stored = random_vectors(400, copies=300)
     vectors = as_frame(spark, stored).union(as_frame(spark, random_vectors(9, copies=9), "alike"))
