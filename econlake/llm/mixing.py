@@ -37,8 +37,10 @@ def assign_positions(
     Adds `size` (its words), `source_size`, the source's `target`, `positions` (one time per use)
     and `taken` (size times uses). Sources share `budget_share` of all words by the areas under their
     `schedules`. No target exceeds `max_epochs` times its source's size; the excess goes to the
-    others. A document is used whenever its middle word is due, so a source's taken words are
-    within half a document of its target. The result depends on the rows and the seed alone.
+    others. A source's queue is read, again and again, while whole documents fit under its target.
+    It goes on without those that are longer than the gap, and ends with the best fit for what is
+    left, the earliest of equals, if that comes any nearer. So a source misses its target by half
+    a document at most. The result depends on the rows and the seed alone.
 
     Null is a source and an id like any other. Texts without words, and sources without a schedule,
     are never taken. Rows equal in id, source and text queue as one document and share its positions.
@@ -67,19 +69,41 @@ def _positioned(docs: DataFrame, schedules: DataFrame, budget_share: float, max_
     key = F.struct("source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "doc_id")
     sized = docs.select(key.alias("key"), F.size(split_words("text")).cast("long").alias("size"))
     turns = sized.groupBy("key").agg(F.max("size").alias("size"), F.sum("size").alias("turn_size"))
-    queue = sorted_slices(turns.withColumn("source", F.col("key.source")), "key")
+    sliced = sorted_slices(turns.withColumn("source", F.col("key.source")), "key")
+    queue = materialize(with_offsets(sliced, F.col("turn_size"), ["source"]), "queue")
     sizes = queue.groupBy("source").agg(F.sum("turn_size").alias("source_size"))
     sources = _with_targets(sizes, _integrated(schedules), budget_share, max_epochs)
 
-    middle = F.col("offset") + F.col("turn_size") / 2
-    demands = F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs)))
-    due = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
-    positions = F.transform(due, lambda demand: _time_of(demand / F.col("target")))
-    plan = null_safe_join(with_offsets(queue, F.col("turn_size"), ["source"]), sources, ["source"], "inner")
+    length, target = F.col("turn_size"), F.col("target")
+    starts = F.array(*(F.col("offset") + epoch * F.col("source_size") for epoch in range(max_epochs)))
+    fitting = F.filter(starts, lambda start: (start + length <= target) & (length > 0))
+    middles = F.transform(fitting, lambda start: start + length / 2)
+    demands = F.array_compact(F.array_append(middles, target - F.col("lead")))
+    positions = F.transform(demands, lambda demand: _time_of(demand / target))
+    plan = null_safe_join(queue.join(_fillers(queue, sources), "serial", "left"), sources, ["source"], "inner")
     plan = plan.select("key", "size", "source_size", "target", positions.alias("positions"))
     return pack(docs, key=key).join(materialize(plan, "mix-plan"), "key")
 
 
+def _fillers(queue: DataFrame, sources: DataFrame) -> DataFrame:
+    """The `serial` of each turn that helps to fill the gap under a target, and its `lead` on that target in words."""
+    offset, length, gap = F.col("offset"), F.col("turn_size"), F.col("gap")
+    fits = offset + length <= gap
+
+    def waiting(turns: DataFrame) -> DataFrame:
+        gaps = turns.groupBy("source").agg((F.max(gap) - F.sum(F.when(fits, length).otherwise(0))).alias("gap"))
+        return null_safe_join(turns.where(~fits).drop("offset", "gap"), gaps, ["source"], "inner")
+
+    last_epochs = sources.select("source", F.try_mod("target", "source_size").alias("gap"))
+    turns = null_safe_join(queue.where(length > 0).drop("key", "size"), last_epochs, ["source"], "inner")
+    if_short = F.when(length <= gap, length).otherwise(0)
+    turns = materialize(with_offsets(materialize(waiting(turns), "waiting"), if_short, ["source"]), "short-first")
+
+    best_fit = F.min_by("serial", F.struct(F.abs(length - gap), "serial"))
+    last = waiting(turns).where(length < 2 * gap).groupBy("source").agg(best_fit, F.max(gap) / 2)
+    return turns.where(fits).select("serial", (gap - offset - length / 2).alias("lead")).union(last.drop("source"))
+
+
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Add the `areas` under each schedule up to each of its points, a step being 1 wide, and its mean `weight`."""
     given = materialize(schedules.select("source", F.col("weights").cast("array<double>")), "schedules")

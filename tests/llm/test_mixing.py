@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,6 +68,31 @@ def test_the_words_due_by_any_time_follow_the_integral_of_the_schedule(spark, ma
     assert sequence.toArrow()["doc_id"].to_pylist() == [doc_id for _, doc_id, _, _ in uses]
 
 
+def test_the_gap_under_a_target_is_filled_by_short_documents_and_a_best_fit(spark):
+    chance, names = random.Random(0), "abcdefghijkl"
+    docs = frame(spark, SOURCED, [(n, names[n % 12], "word " * chance.randint(1, 300)) for n in range(120)])
+    schedules = schedules_of(spark, **dict.fromkeys(names, [1.0, 1.0]))
+    queued = rows(mixing.assign_positions(docs, schedules, 3.0), "positions", "source", "doc_id", "size")
+    plan = mixing.assign_positions(docs, schedules).toArrow()
+
+    taken, jumps = Counter(), 0
+    for source, gap in set(rows(plan, "source", "target")):
+        queue = [(doc_id, size) for _, own, doc_id, size in sorted(queued) if own == source]
+        waiting = list(queue)
+        while waiting[0][1] <= gap:
+            (doc_id, size), waiting = waiting[0], waiting[1:] or list(queue)
+            taken[doc_id], gap = taken[doc_id] + size, gap - size
+        for doc_id, size in [turn for turn in waiting if turn[1] <= gap]:
+            if size > gap:
+                break
+            waiting.remove((doc_id, size))
+            taken[doc_id], gap, jumps = taken[doc_id] + size, gap - size, jumps + 1
+        doc_id, size = min([(None, 0), *waiting], key=lambda turn: abs(turn[1] - gap))
+        taken[doc_id] += size
+    assert rows(plan, "doc_id", "taken") == [(n, taken[n]) for n in range(120)]
+    assert jumps > 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     given = [(None, "a", "x y"), (1, "a", "x"), (1, "a", "x"), (2, "a", None), (3, "b", ""), (4, "c", "z " * 200_000)]
     docs = with_clashes(frame(spark, SOURCED, given), "size", "target", "weights")

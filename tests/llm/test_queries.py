@@ -97,6 +97,9 @@ def test_the_mix_takes_as_many_words_as_there_are(outcomes):
     assert rows(mixed, "doc_id", "size") == sizes
     assert sum(target for _, target in set(rows(mixed, "source", "target"))) == pytest.approx(sum(dict(sizes).values()))
     assert sum(mixed["taken"].to_pylist()) == pytest.approx(sum(dict(sizes).values()), rel=0.02)
+    by_source = mixed.group_by(["source", "target"]).aggregate([("taken", "sum")])
+    for target, taken in rows(by_source, "target", "taken_sum"):
+        assert taken == pytest.approx(target, rel=0.02)
 
 
 def test_main_texts_are_the_articles(outcomes):
