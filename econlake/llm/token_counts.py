@@ -31,6 +31,8 @@ LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{1000,})(?![\S\x1c-\
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 # Texts and trees are far larger as Python objects than in Arrow, so only this many are unpacked at a time.
 ROWS_AT_ONCE = 256
+# When leaves are spread anew, this share of a whole tree's must stay spare, and less of a lower subtree's.
+SPARE_SHARE = 0.25
 
 TokenCounter = Callable[[str], int]
 
@@ -117,14 +119,18 @@ class TokenIndex:
 
 @dataclass
 class _Tree:
-    """Node 1 is the root, node i sums nodes 2i and 2i + 1, and the second half are the leaves, some of them empty."""
+    """Node 1 is the root, node i sums nodes 2i and 2i + 1, and the second half are the leaves.
+
+    Empty leaves lie between the others as spares, as in a packed-memory array (Itai, Konheim and
+    Rodeh, 1981), so that a new leaf moves only a few neighbours on average.
+    """
 
     chars: list[int]
     tokens: list[int]
 
     @classmethod
-    def over(cls, leaves: list[tuple[int, int]]) -> "_Tree":
-        width = 1 << (len(leaves) - 1).bit_length()
+    def over(cls, leaves: list[tuple[int, int]], spares: int = 0) -> "_Tree":
+        width = 1 << (len(leaves) + spares - 1).bit_length()
         tree = cls([0] * 2 * width, [0] * 2 * width)
         tree.replace(width, 2 * width - 1, leaves)
         return tree
@@ -139,14 +145,28 @@ class _Tree:
         return node, start
 
     def replace(self, first: int, last: int, leaves: list[tuple[int, int]]) -> None:
-        """Put new leaves in place of `first` to `last` and renew the sums above them; grow if they do not fit."""
-        if len(leaves) > last - first + 1:
-            nodes = list(zip(self.chars, self.tokens))
-            spliced = nodes[len(nodes) // 2 : first] + leaves + nodes[last + 1 :]
-            grown = _Tree.over([leaf for leaf in spliced if leaf[0]])
-            self.chars, self.tokens = grown.chars, grown.tokens
-            return
-        padded = leaves + [(0, 0)] * (last - first + 1 - len(leaves))
+        """Put new leaves in place of `first` to `last`, and renew the sums above them.
+
+        If they do not fit, they share the lowest subtree that has room. Failing that, the tree grows.
+        """
+        if len(leaves) <= last - first + 1:
+            return self._spread(first, last, leaves)
+        height = len(self.chars).bit_length() - 2
+        for level in range((first ^ last).bit_length(), height + 1):
+            low, width = first >> level << level, 1 << level
+            spliced = self._filled(low, first) + leaves + self._filled(last + 1, low + width)
+            if len(spliced) <= width * (1 - SPARE_SHARE * level / max(height, 1)):
+                return self._spread(low, low + width - 1, spliced)
+        grown = _Tree.over(spliced, spares=len(spliced) // 2)
+        self.chars, self.tokens = grown.chars, grown.tokens
+
+    def _filled(self, start: int, end: int) -> list[tuple[int, int]]:
+        return [leaf for leaf in zip(self.chars[start:end], self.tokens[start:end]) if leaf[0]]
+
+    def _spread(self, first: int, last: int, leaves: list[tuple[int, int]]) -> None:
+        padded = [(0, 0)] * (last - first + 1)
+        for place, leaf in enumerate(leaves):
+            padded[place * len(padded) // len(leaves)] = leaf
         self.chars[first : last + 1], self.tokens[first : last + 1] = zip(*padded)
         while first > 1:
             first, last = first // 2, last // 2

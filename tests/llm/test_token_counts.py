@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from econlake.llm import queries
-from econlake.llm.token_counts import PRE_TOKEN, TokenIndex
+from econlake.llm.token_counts import PRE_TOKEN, TokenIndex, _edit, _leaves, _Tree
 from tests.llm.corpora import assert_clashes_survive, prose, with_clashes
 from tests.support import frame, rows
 
@@ -64,6 +64,18 @@ def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(spark, rank_f
     assert edited["encoded_chars"][0].as_py() < 6 * index.segment_chars
 
 
+@pytest.mark.parametrize("stride", [0, 700], ids=["at one place", "all over"])
+def test_insertions_take_spare_leaves_and_leave_most_of_the_tree_alone(monkeypatch, stride):
+    text, written, spread = "ab " * 100_000, [], _Tree._spread
+    tree = _Tree.over(_leaves(text, 256, len))
+    monkeypatch.setattr(_Tree, "_spread", lambda *given: written.append(given[2] - given[1] + 1) or spread(*given))
+    for n in range(500):
+        text, _ = _edit(text, tree, {"offset": 7_000 + stride * n, "removed": 0, "inserted": "ba " * 150}, 256, len)
+    width = len(tree.chars) // 2
+    assert tree.chars[1] == sum(tree.chars[width:]) == len(text)
+    assert sum(written) / 500 < width / 20
+
+
 def test_endless_words_and_blanks_are_counted_whole(spark, rank_file):
     texts = ["a" * 300_000, *("a" + "\n " * 2_000 + ending for ending in ("", "b", " b", "\x1c"))]
     given = [(doc_id, text, []) for doc_id, text in enumerate(texts)]
