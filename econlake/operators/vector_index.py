@@ -14,10 +14,16 @@ from econlake.functions.vectors import direction_key, is_usable, pack
 from econlake.operators import neighbors
 from econlake.operators.centres import MAX_BROADCAST_CENTRES, Centres, mean_directions
 from econlake.operators.ranking import first_per_group, top_per_group
+from econlake.operators.regions import RoutedCentres
 from econlake.session import materialize
 
 SETTLED_SHARE = 0.9
 SAMPLED_PER_CELL = 64
+# About this many vectors of a type are compared with all its centres after each pass.
+AUDITED = 8_192
+AUDIT_MARGIN = 5
+FIRST_REGIONS = 8
+ROUTED_SHARE = 0.99
 TARGET_RECALL = 0.98
 TRIALS = 128
 
@@ -191,45 +197,62 @@ def _prepare(vectors: DataFrame) -> DataFrame:
 
 
 def _cluster(vectors: DataFrame, broadcast_limit: int) -> VectorIndex:
-    """Fit the centres on about SAMPLED_PER_CELL vectors each, and only then settle all vectors around them.
-
-    A pass over the sample costs SAMPLED_PER_CELL * n products, and one over all vectors n * √n.
-    """
+    """Fit the centres on about SAMPLED_PER_CELL vectors each, and only then settle all vectors around them."""
     wanted = F.ceil(F.sqrt(F.count("*")))
     # Only a safe multiple of the wanted seeds passes the cut-off, so their window sees some 2√n rows.
     cut_off = (2 * wanted + 32) / F.approx_count_distinct("direction")
-    shares = cut_off.alias("cut_off"), (SAMPLED_PER_CELL * wanted / F.count("*")).alias("sampled")
-    quotas = materialize(vectors.groupBy("ref_type").agg(wanted.alias("wanted"), *shares), "quotas")
+    counts = F.count("*").alias("total"), wanted.alias("wanted")
+    shares = cut_off.alias("cut_off"), F.least(SAMPLED_PER_CELL * wanted / F.count("*"), F.lit(1)).alias("sampled")
+    quotas = materialize(vectors.groupBy("ref_type").agg(*counts, *shares), "quotas")
+
+    def audited(rows: DataFrame, count: Column) -> DataFrame:
+        return rows.join(quotas.select("ref_type", F.least(AUDITED / count, F.lit(1)).alias("audited")), "ref_type")
+
     centres = materialize(_seeds(vectors, quotas), "seeds")
     if not quotas.where("sampled < 1").isEmpty():
         is_drawn = as_share(F.xxhash64("ref_id")) <= F.col("sampled")
         sample = vectors.join(quotas, "ref_type").where(is_drawn).select("ref_type", "ref_id", "embedding")
         # With the seeds in the sample, no cell starts out empty, however many vectors are copies.
         sample = sample.union(centres.select(sample.columns)).distinct()
-        centres = _settled(sample, centres, broadcast_limit).centres
-    return _settled(vectors, centres, broadcast_limit)
+        centres = _settled(audited(sample, F.col("total") * F.col("sampled")), centres, broadcast_limit).centres
+    return _settled(audited(vectors, F.col("total")), centres, broadcast_limit)
 
 
 def _settled(vectors: DataFrame, centres: DataFrame, broadcast_limit: int) -> VectorIndex:
     """Refine cells until, for every type, nine vectors in ten are nearest to the mean of their own cell.
 
-    Each pass assigns the vectors once, and keeps that for the next. It also brings the vectors
-    closer to their centres in all, so the passes come to an end without a cap.
+    Each pass routes the vectors once, through as many regions as the audits have found necessary.
+    A vector only ever moves to a nearer centre, so the passes come to an end without a cap.
     """
-    means = Centres(centres, broadcast_limit)
-    placed = materialize(means.assign(vectors), "assigned")
+    means, placed, opened = RoutedCentres(centres, broadcast_limit), vectors, FIRST_REGIONS
     while True:
+        placed = materialize(means.route(placed, opened), "assigned")
         means.release()
-        means = Centres(materialize(mean_directions(placed, _CELL), "centres"), broadcast_limit)
-        moved = materialize(means.assign(placed.withColumnRenamed("cell", "former")), "assigned")
-        settled = moved.groupBy("ref_type").agg(F.avg((F.col("cell") == F.col("former")).cast("int")).alias("share"))
-        if settled.where(F.col("share") < SETTLED_SHARE).isEmpty():
+        means = RoutedCentres(materialize(mean_directions(placed, _CELL), "centres"), broadcast_limit)
+        needed = _audit(means, placed).where("NOT is_settled").agg(F.max("regions")).first()[0]
+        if needed is None:
             break
-        placed = moved.drop("former")
+        opened = max(opened, needed)
     members = means.with_similarity(placed)
     return VectorIndex(means.frame, members.select("ref_type", "ref_id", "cell", "centre_similarity", "embedding"))
 
 
+def _audit(means: RoutedCentres, placed: DataFrame) -> DataFrame:
+    """Per type, whether it `is_settled`, and how many `regions` lead ROUTED_SHARE of its vectors to their nearest cell.
+
+    Only the share `audited` of the vectors meets every centre. It must exceed SETTLED_SHARE by
+    AUDIT_MARGIN standard errors, which come to nothing where it holds them all.
+    """
+    drawn = placed.where(as_share(F.xxhash64("ref_type", "ref_id")) <= F.col("audited"))
+    checked = means.assign(drawn, "nearest").withColumn("depth", means.depth(F.col("nearest")))
+    share = F.avg((F.col("cell") == F.col("nearest")).cast("int"))
+    error = F.sqrt(SETTLED_SHARE * (1 - SETTLED_SHARE) * (1 - F.max("audited")) / F.count("*"))
+    return checked.groupBy("ref_type").agg(
+        (share >= SETTLED_SHARE + AUDIT_MARGIN * error).alias("is_settled"),
+        F.percentile_approx("depth", ROUTED_SHARE).alias("regions"),
+    )
+
+
 def _seeds(vectors: DataFrame, quotas: DataFrame) -> DataFrame:
     """√n distinct directions per type, drawn by hash so that a retried task draws the same."""
     drawn = vectors.join(quotas, "ref_type").where(as_share(F.col("direction")) <= F.col("cut_off"))
