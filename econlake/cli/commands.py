@@ -176,6 +176,13 @@ def prune_vectors(run: Invocation) -> None:
     vectors.prune_orphans(run.lake, run.table("indicator_catalog"), run.table("bronze_chunks"))
 
 
+def sync_indexes(run: Invocation) -> None:
+    """Bring the search index and the codes, where built, level with the vector table; only differences are written."""
+    for index in (StoredIndex(run.lake, SEARCH_INDEX), StoredCodes(run.lake, SEARCH_INDEX)):
+        if index.exists():
+            _show(vectors.sync(index, run.table("vector_store")).groupBy("change").count())
+
+
 def build_index(run: Invocation) -> None:
     """Rebuild the index for approximate search, or the one for similar items, from the vector table."""
     tuning = (run.args.target_recall, run.args.trials)
@@ -356,6 +363,7 @@ COMMANDS: dict[Callable[[Invocation], bool | None], dict] = {
     },
     upsert_vectors: {},
     prune_vectors: {},
+    sync_indexes: {},
     build_index: {
         "--items": {"action": "store_true", "help": "index indicators and whole reports, for the similar command"},
         "--target-recall": {"type": float, "default": StoredIndex.target},

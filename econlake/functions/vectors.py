@@ -52,6 +52,11 @@ def direction_key(vector: Column | str) -> Column:
     return F.xxhash64(_bearings(vector))
 
 
+def fingerprint(vector: Column | str) -> Column:
+    """A hash that tells whether a vector has changed. That of a packed vector is comparable only with another such."""
+    return F.xxhash64(vector).alias("fingerprint")
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors as the rows of a new double-precision matrix."""
     if isinstance(vectors, pa.ChunkedArray):

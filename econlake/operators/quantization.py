@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from econlake import schemas
 from econlake.functions.codebooks import Codebook
-from econlake.functions.vectors import as_directions, as_vectors, cosine, pack
+from econlake.functions.vectors import as_directions, as_vectors, cosine, fingerprint, pack
 from econlake.operators import neighbors
 from econlake.operators.ranking import sample_per_group
 from econlake.operators.tiles import compare_by_cell
@@ -50,13 +50,17 @@ def fit(vectors: DataFrame, k: int, sample_rows: int = SAMPLE_ROWS, target: floa
 
 
 def encode(vectors: DataFrame, codebooks: DataFrame, broadcast_limit: int = MAX_BROADCAST_CODEBOOKS) -> DataFrame:
-    """The `code` and coarse `cell` of every usable vector whose type has a codebook. Equal vectors get equal codes."""
+    """The `code` and coarse `cell` of every usable vector whose type has a codebook. Equal vectors get equal codes.
+
+    The vector's `fingerprint` tells later whether the code still stands for it.
+    """
 
     def codes_of(codebook: Codebook, batch: pa.RecordBatch) -> dict:
         codes = codebook.encode(as_directions(batch["embedding"]))
-        return {"cell": codes[:, 0].astype(np.int32), "code": pa.array(map(bytes, codes), pa.binary())}
+        packed = pa.array(map(bytes, codes), pa.binary())
+        return {"cell": codes[:, 0].astype(np.int32), "code": packed, "fingerprint": batch["fingerprint"]}
 
-    given = vectors.select("ref_type", "ref_id", "embedding")
+    given = vectors.select("ref_type", "ref_id", "embedding", fingerprint("embedding"))
     return _by_codebook(given, codebooks, codes_of, schemas.CODES, broadcast_limit)
 
 

@@ -73,6 +73,14 @@ def changed(items: DataFrame, vectors: DataFrame) -> DataFrame:
     return compared.where(F.md5("model_input") != F.col("embedded")).drop("embedded")
 
 
+def differences(present: DataFrame, held: DataFrame) -> DataFrame:
+    """The keys whose `fingerprint` a copy does not hold as it is at present: 'added', 'changed' or 'removed'."""
+    new, old = (side.select(*KEY, F.struct("fingerprint")) for side in (present, held))
+    both = new.toDF(*KEY, "new").join(old.toDF(*KEY, "old"), KEY, "full")
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(*KEY, change.alias("change"))
+
+
 def orphans(vectors: DataFrame, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
     """The keys of indicator and chunk vectors whose item is gone. Other types are never orphans."""
     items = indicators.select(F.lit(INDICATOR), "indicator_code").union(chunks.select(F.lit(CHUNK), "chunk_id"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from econlake import schemas
 from econlake.functions.codebooks import Codebook
-from econlake.functions.vectors import is_usable
+from econlake.functions.vectors import fingerprint, is_usable
 from econlake.operators import quantization
 from econlake.operators.search import MAX_HITS, as_queries
-from econlake.operators.vector_table import KEY, searchable
+from econlake.operators.vector_table import KEY, differences, searchable
 from econlake.plans.lake import Lake
 from econlake.session import materialize
 from econlake.sources.builds import Builds
@@ -52,6 +52,11 @@ class StoredCodes:
         self._codes(folder).append(codes.unionByName(unusable.select(KEY), allowMissingColumns=True))
         self._codes(folder).fold()
 
+    def differences(self, vectors: DataFrame) -> DataFrame:
+        """Each key's `change` between the vectors that were encoded and the given usable ones."""
+        held = self._codes(self._builds().current()).read().dropna(subset="cell")
+        return differences(vectors.select(*KEY, fingerprint("embedding")), held)
+
     def codebooks(self) -> DataFrame:
         """One row per type, with its codebook and the number of cells that a search probes by default."""
         return self._codebooks(self._builds().current()).read()

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.operators import pruning, vector_index
+from econlake.functions.vectors import fingerprint, pack
+from econlake.operators import pruning, vector_index, vector_table
 from econlake.operators.search import MAX_HITS, SIMILAR_ITEMS, as_queries
 from econlake.operators.vector_index import TARGET_RECALL, TRIALS, VectorIndex
 from econlake.operators.vector_table import KEY
@@ -72,6 +73,11 @@ class StoredIndex:
             return self._publish(current.build, state, sorted({*current.probes, *tune_for}), {}, changed)
         return self._publish(current.build, state, tune_for, current.probes, current.changed_when_tuned)
 
+    def differences(self, vectors: DataFrame) -> DataFrame:
+        """Each key's `change` between what the index holds and the given usable vectors."""
+        held = self.read().members.select(*KEY, fingerprint("embedding"))
+        return vector_table.differences(vectors.select(*KEY, fingerprint(pack("embedding"))), held)
+
     def read(self) -> VectorIndex:
         """The index as it stands."""
         current = self._current().read().first()

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from econlake.functions.vectors import is_usable
 from econlake.models.embedders import DOCUMENT_MODE, QUERY_MODE
 from econlake.operators import vector_table
 from econlake.operators.inference import Embedding, in_waves
 from econlake.operators.joins import null_safe_join
 from econlake.operators.vector_table import KEY
+from econlake.plans.codes import StoredCodes
 from econlake.plans.indexes import StoredIndex
 from econlake.plans.lake import Lake
 from econlake.session import materialize
@@ -83,6 +85,21 @@ def upsert_indexed(lake: Lake, index: StoredIndex, writes: DataFrame, tune_for:
     return valid
 
 
+def sync(index: StoredIndex | StoredCodes, vectors: DataFrame) -> DataFrame:
+    """Make a built index hold just the usable `vectors`, whatever jobs changed them; return each key's `change`.
+
+    Only keys and fingerprints are compared, and only the vectors that differ are placed or encoded.
+    A stopped run is completed by the next, and where nothing differs nothing is written.
+    """
+    changes = materialize(index.differences(vectors.where(is_usable("embedding"))), "index-changes")
+    if not changes.isEmpty():
+        is_removed = F.col("change") == "removed"
+        fresh = vectors.select(*KEY, "embedding").join(changes.where(~is_removed), KEY, "left_semi")
+        updates = fresh.unionByName(changes.where(is_removed).select(KEY), allowMissingColumns=True)
+        index.update(materialize(updates, "changed-vectors"))
+    return changes
+
+
 def prune_orphans(lake: Lake, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
     """Remove the vectors whose item is gone, and say of each vector whether it was `removed`."""
     before = lake.vectors.read()

@@ -13,7 +13,7 @@ from econlake.plans.codes import StoredCodes
 from econlake.plans.indexes import EVERY_TYPE, StoredIndex
 from econlake.plans.lake import Lake
 from econlake.plans.text_indexes import GramIndex
-from econlake.plans.vectors import upsert_indexed
+from econlake.plans.vectors import prune_orphans, sync, upsert, upsert_indexed
 from econlake.queries.common import lake_with_vectors, read_reports
 from econlake.session import materialize
 from econlake.sources.inputs import read_input
@@ -149,6 +149,18 @@ def maintain_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("query_id", "ref_type", "rank", "ref_id", "similarity", "fresh")
 
 
+def sync_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let an index catch up after writes and pruning have passed it by; show each key's change, and if it is held."""
+    lake = lake_with_vectors(spark, data_dir)
+    index = StoredIndex(lake, "vectors")
+    index.build(_store(spark, data_dir).where(is_usable("embedding")))
+    upsert(lake, read_input(spark, data_dir, "vector_writes"))
+    prune_orphans(lake, _indicators(spark, data_dir), read_input(spark, data_dir, "bronze_chunks"))
+    changes = sync(index, lake.vectors.read())
+    held = index.read().members.select(*KEY, F.lit(True).alias("indexed"))
+    return changes.join(held, KEY, "full").fillna({"change": "kept", "indexed": False})
+
+
 def lookup_similar_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Nearly the most similar items for each indicator that was looked up and each report that was cited."""
     lake, chunks = Lake.scratch(spark), read_input(spark, data_dir, "bronze_chunks")

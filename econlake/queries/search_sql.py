@@ -2,6 +2,7 @@
 
 from econlake.queries.common_sql import REPORTS, USABLE
 from econlake.queries.corpus_sql import REPLACED_CHUNKS
+from econlake.queries.embeddings_sql import UPSERTED_VECTORS
 
 VALID_SEARCHES = """
 SELECT * REPLACE (coalesce(max_hits, 10) AS max_hits) FROM search_requests
@@ -135,3 +136,18 @@ SELECT doc_id AS ref_id, list(mean ORDER BY place) AS vector FROM (
 GROUP BY doc_id
 HAVING max(abs(mean)) > 0
 """
+
+INDEX_DIFFERENCES = f"""
+WITH held AS (FROM vector_store WHERE {USABLE}),
+present AS (
+    FROM ({UPSERTED_VECTORS})
+    WHERE {USABLE}
+      AND CASE ref_type WHEN 'economic_indicator' THEN EXISTS (FROM indicator_catalog WHERE indicator_code = ref_id)
+                        WHEN 'report_chunk' THEN EXISTS (FROM bronze_chunks WHERE chunk_id = ref_id) ELSE true END
+)
+SELECT ref_type, ref_id,
+       CASE WHEN held.embedding IS NULL THEN 'added' WHEN present.embedding IS NULL THEN 'removed'
+            WHEN held.embedding = present.embedding THEN 'kept' ELSE 'changed' END AS change,
+       present.embedding IS NOT NULL AS indexed
+FROM held FULL JOIN present USING (ref_type, ref_id)
+"""

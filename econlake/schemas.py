@@ -168,7 +168,7 @@ INDEX_MEMBERS = _table(
     ref_type=STRING, ref_id=STRING, cell=INT, centre_similarity=DOUBLE, embedding=BINARY, kind=STRING
 )
 CODEBOOKS = _table(ref_type=STRING, probes=INT, coarse=BINARY, fine=BINARY, words=BINARY)
-CODES = _table(ref_type=STRING, ref_id=STRING, cell=INT, code=BINARY)
+CODES = _table(ref_type=STRING, ref_id=STRING, cell=INT, code=BINARY, fingerprint=LONG)
 
 # A deleted item is one row without a digest.
 INDEXED_TEXTS = _table(item_id=STRING, digest=BINARY, text=STRING, segment=INT, slot=LONG)

@@ -2,13 +2,14 @@
 
 import pytest
 
-from econlake import schemas
+from econlake import cli, schemas
 from econlake.models.embedders import HashingEmbedder
 from econlake.operators import search, vector_index
 from econlake.operators.inference import Embedding
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans import increments, vectors, warehouse
-from econlake.plans.indexes import StoredIndex
+from econlake.plans.codes import StoredCodes
+from econlake.plans.indexes import SEARCH_INDEX, StoredIndex
 from econlake.schemas import FACT_TABLE, LATEST_TABLE
 from econlake.sources.serving_stores import ParquetStore
 from tests.builders import bronze_of, page, record, saved, series_body
@@ -120,3 +121,21 @@ def test_an_update_measures_its_probes_again_only_once_the_index_has_drifted(spa
     assert measured == [CHUNK]
     index.update(some(range(9, 10)))
     assert measured == [CHUNK, CHUNK]
+
+
+@pytest.mark.parametrize("kind", [StoredIndex, StoredCodes])
+def test_a_sync_writes_only_what_differs_from_the_table(spark, lake, monkeypatch, kind):
+    def table_of(**stored):
+        return frame(spark, schemas.VECTOR_STORE, [(CHUNK, *each, None, None) for each in stored.items()]).coalesce(1)
+
+    index, updates, update = kind(lake, SEARCH_INDEX), [], kind.update
+    index.build(table_of(kept=vector(1, 1), moved=vector(1), zeroed=vector(1, 0, 1), gone=vector(0, 1)))
+    lake.import_vectors(table_of(kept=vector(1, 1), moved=vector(-1), zeroed=vector(), new=vector(3, 4), null=None))
+    monkeypatch.setattr(kind, "update", lambda own, given: updates.append(rows(given, "ref_id")) or update(own, given))
+
+    changes = dict(rows(vectors.sync(index, lake.vectors.read()), "ref_id", "change"))
+    assert changes == {"gone": "removed", "moved": "changed", "new": "added", "zeroed": "removed"}
+    held = index.read().members if kind is StoredIndex else index.restored()
+    assert rows(held, "ref_id") == [("kept",), ("moved",), ("new",)]
+    assert cli.main(["sync-indexes", "--lake", lake.root], spark) == 0
+    assert updates == [list(zip(changes))]

@@ -114,6 +114,7 @@ EXPECTED = {
     search.chunk_search: search_sql.NEAREST_CHUNKS,
     search.pruned_semantic_search: search_sql.NEAREST_CODES,
     search.pruned_chunk_search: search_sql.NEAREST_CHUNKS,
+    search.sync_vector_index: search_sql.INDEX_DIFFERENCES,
     search.hybrid_search: search_sql.HYBRID_HITS,
     search.unified_search: search_sql.UNIFIED_HITS,
     questions.question_entities: questions_sql.ENTITIES,
