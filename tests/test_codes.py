@@ -88,7 +88,7 @@ def test_codebooks_too_many_to_broadcast_give_the_same_codes(spark):
     codebooks = frame(spark, schemas.CODEBOOKS, rows(quantization.fit(vectors, 10)))
     broadcast, tiled = (rows(quantization.encode(vectors, codebooks, limit)) for limit in (2, 1))
     assert broadcast == tiled
-    assert len({code for _, _, _, code in tiled}) == 61 + 3
+    assert len({code for _, _, _, code, _ in tiled}) == 61 + 3
 
 
 def test_a_sample_is_bounded_and_takes_all_of_a_small_group(spark):
