@@ -40,7 +40,7 @@ class MerkleTree:
         others = warc.other_files(spark, archive).withColumns({"offset": F.lit(0), "is_intact": F.lit(True)})
         records = warc.read_archive(spark, archive, with_blocks=False).unionByName(others, allowMissingColumns=True)
         leaves = records.select(path.alias("path"), F.col("sha256").alias("hash"), "length", "is_intact", "url")
-        leaves.write.parquet(tree._table(RECORD_DEPTH))
+        leaves.where("length > 0").write.parquet(tree._table(RECORD_DEPTH))
         for depth in reversed(range(RECORD_DEPTH)):
             child = F.concat_ws(":", F.col("path")[depth], F.hex("hash"))
             children = F.array_join(F.sort_array(F.collect_list(child)), "/")

@@ -165,6 +165,28 @@ class Unread:
                 return None
         return (length - len(inflater.unused_data), b"".join(parts)) if inflater.eof else None
 
+    def inflating(self) -> Iterator[tuple[bytes, bytes | None]]:
+        """Take the first member step by step, with what each step inflates to; None ends one that is damaged or cut."""
+        inflater = zlib.decompressobj(wbits=31)
+        while not inflater.eof:
+            fed = self.peek(0, INFLATE_BYTES)
+            try:
+                content = inflater.decompress(fed) if fed else None
+            except zlib.error:
+                content = None
+            yield self.take(len(fed) - len(inflater.unused_data)), content
+            if content is None:
+                return
+
+    def rest(self) -> Iterator[bytes]:
+        """Hand over all that is left, piece by piece."""
+        yield self.take(len(self._held))
+        yield from self._pieces
+
+    def put_back(self, taken: bytes) -> None:
+        """Make bytes that were just taken the first unread ones again."""
+        self._held[:0] = taken
+
     def before_next(self, mark: bytes) -> int:
         """The number of bytes up to the next `mark` after the first byte, or else up to the end."""
         start = 1

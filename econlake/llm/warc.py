@@ -5,8 +5,9 @@ import gzip
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from datetime import datetime, timezone
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -69,11 +70,14 @@ def read_archive(spark: SparkSession, folder: str, with_blocks: bool = True) ->
     checksum, the declared length and any SHA-1 block digest hold. Bytes that cannot be inflated
     form a record that is not intact, and reading goes on at the next member.
     A task streams its files, and holds one record at a time, so files may be of any size.
+
+    In a file that was gzipped as a whole, records own no stored bytes. Each is given those that were
+    inflated since the record before it, which may be none, and the last answers for the gzip checksum.
     """
 
     def records(name: str, _: int, pieces: Iterator[bytes]) -> Iterator[dict]:
         offset = 0
-        for stored, inflated in gzip_files.members(pieces) if name.endswith(SUFFIX) else _plain_records(pieces):
+        for stored, inflated in _packed_records(pieces) if name.endswith(SUFFIX) else _plain_records(pieces):
             record = {"file": name, "offset": offset, "length": len(stored), "sha256": hashlib.sha256(stored).digest()}
             yield record | _parsed(inflated) | ({} if with_blocks else {"block": None})
             offset += len(stored)
@@ -90,6 +94,43 @@ def other_files(spark: SparkSession, folder: str) -> DataFrame:
     return others.select(gzip_files.relative_path(spark, folder), "length", sha256)
 
 
+def _packed_records(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes | None]]:
+    """Like `gzip_files.members`, but the members of many records with which a file may start are split into them."""
+    unread = gzip_files.Unread(pieces)
+    while unread.has(1):
+        if not (yield from _shared_member(unread)):
+            break
+    yield from gzip_files.members(unread.rest())
+
+
+def _shared_member(unread: gzip_files.Unread) -> Generator[tuple[bytes, bytes | None], None, bool]:
+    """Stream the records of the first member and return True, or leave it unread if it does not hold several."""
+    steps, is_sound = [], True
+
+    def contents() -> Iterator[bytes]:
+        nonlocal is_sound
+        for taken, content in unread.inflating():
+            if taken:
+                steps.append(taken)
+            is_sound = content is not None
+            yield content or b""
+
+    records = _plain_records(contents())
+    opening = [record for record, _ in islice(records, 2)]
+    if len(opening) < 2 or not _parsed(opening[0])["is_intact"] or not opening[1].startswith(RECORD_START):
+        unread.put_back(b"".join(steps))
+        return False
+
+    held = opening[0]
+    for following in chain(opening[1:], (record for record, _ in records)):
+        # The last step holds the checksum, and so is kept for the last record.
+        yield b"".join(steps[:-1]), held
+        del steps[:-1]
+        held = following
+    yield b"".join(steps), held if is_sound else None
+    return True
+
+
 def _plain_records(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
     """Like `gzip_files.members` for an uncompressed file. A record whose length is wrong reaches to the next start."""
     unread = gzip_files.Unread(pieces)

@@ -138,6 +138,45 @@ def test_nested_plain_and_other_files_are_audited_and_a_lost_byte_only_moves_the
     ]
 
 
+def test_a_file_gzipped_as_a_whole_is_read_record_by_record(spark, primary, tmp_path):
+    first, second, third = (file.read_bytes() for file in sorted(primary.glob("*.warc.gz"))[:3])
+    whole = gzip.compress(gzip.decompress(first)) + gzip.compress(gzip.decompress(second)) + third
+    (tmp_path / "whole.warc.gz").write_bytes(whole)
+    records = warc.read_archive(spark, str(tmp_path)).toArrow()
+    count = gzip.decompress(whole).count(b"WARC/1.1")
+    pages = [(f"https://site.example/{n}", " ".join(prose(300, n)).encode(), True) for n in range(count)]
+    assert rows(records, "url", "block", "is_intact") == sorted(pages)
+    assert sum(records["length"].to_pylist()) == len(whole)
+    for offset, length, sha256 in rows(records, "offset", "length", "sha256"):
+        assert sha256 == hashlib.sha256(whole[offset : offset + length]).digest()
+
+    pieces = iter([whole[start : start + 1_000] for start in range(0, len(whole), 1_000)])
+    next(warc._packed_records(pieces))
+    assert len(whole) - sum(map(len, pieces)) < 20_000
+
+
+@pytest.mark.parametrize("place", [10, 30_000, -6, None], ids=["start", "middle", "checksum", "cut"])
+def test_damage_to_a_file_gzipped_as_a_whole_is_seen_and_no_byte_is_lost(primary, place):
+    damaged = bytearray(gzip.compress(gzip.decompress(min(primary.glob("*.warc.gz")).read_bytes())))
+    if place is None:
+        del damaged[-3:]
+    else:
+        damaged[place] ^= 4
+    records = list(warc._packed_records(iter([bytes(damaged)])))
+    assert b"".join(stored for stored, _ in records) == damaged
+    assert any(stored and not warc._parsed(record)["is_intact"] for stored, record in records)
+
+
+def test_an_audit_narrows_damage_down_in_a_file_gzipped_as_a_whole(spark, primary, tmp_path):
+    sound = gzip.compress(gzip.decompress(min(primary.glob("*.warc.gz")).read_bytes()))
+    for replica, content in (("left", sound), ("right", sound[:-3])):
+        (tmp_path / replica).mkdir()
+        (tmp_path / replica / "whole.warc.gz").write_bytes(content)
+    found = fixity.audit(spark, str(tmp_path / "left"), str(tmp_path / "right"))
+    ((offset, *states),) = rows(found, "offset", "left_state", "right_state")
+    assert states == ["intact", "corrupt"] and offset > len(sound) - 20_000
+
+
 def test_branches_under_equal_hashes_are_not_entered(spark, primary_tree, tmp_path):
     shutil.copytree(Path(primary_tree.folder) / "depth-0", tmp_path / "depth-0")
     only_a_root = MerkleTree(spark, str(tmp_path))
