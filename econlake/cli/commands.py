@@ -28,7 +28,7 @@ from econlake.plans import answers, increments, ingestion, serving, vectors, war
 from econlake.plans.codes import StoredCodes
 from econlake.plans.indexes import SEARCH_INDEX, StoredIndex
 from econlake.plans.refresh import Refresh, index_reports
-from econlake.plans.text_indexes import GramIndex, StoredTerms
+from econlake.plans.text_indexes import GramIndex, StoredTerms, TermLists
 from econlake.queries.registry import QUERIES
 from econlake.streaming.feeds import arriving_files
 from econlake.streaming.jobs import Streams
@@ -204,6 +204,8 @@ def index_texts(run: Invocation) -> None:
     _show(index_of(run.lake).update(texts_of(run.table(table))).groupBy("change").count())
     if run.args.items == "indicators":
         StoredTerms(run.lake).build(run.table(table))
+    else:
+        TermLists.of_chunks(run.lake).update(texts_of(run.table(table)))
 
 
 def find(run: Invocation) -> None:
@@ -249,7 +251,7 @@ def serve_ranges(run: Invocation) -> None:
 
 def search(run: Invocation) -> None:
     """Answer the inputs' searches, embedding those without a vector, under responses/search."""
-    needs_vector = run.args.kind != "fused"
+    needs_vector = run.args.kind not in ("fused", "fused-chunks")
     searches = serving.prepare_searches(run.lake, run.table("search_requests"), run.embedding(), needs_vector)
     run.lake.table("responses/search").replace(SEARCHES[run.args.kind](searches, run))
 
@@ -277,7 +279,7 @@ def stream(run: Invocation) -> None:
 def compact(run: Invocation) -> None:
     """Fold each upserted table's changes into one full copy."""
     run.lake.compact()
-    for index_of, _, _ in TEXT_INDEXES.values():
+    for index_of in (GramIndex.of_catalog, GramIndex.of_chunks, TermLists.of_chunks):
         if index_of(run.lake).exists():
             index_of(run.lake).compact()
 
@@ -312,6 +314,9 @@ SEARCHES = {
     "fused": lambda asked, run: serving.fused_search(
         run.lake, asked, run.table("vector_store"), run.table("indicator_catalog")
     ),
+    "fused-chunks": lambda asked, run: serving.fused_chunk_search(
+        run.lake, asked, run.table("vector_store"), run.table("bronze_chunks")
+    ),
 }
 
 TEXT_INDEXES = {

@@ -2,11 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake.functions.stemming import stems
 from econlake.functions.text import terms
+from econlake.operators import max_score
 from econlake.operators.joins import narrowed_to, splittable_join
 from econlake.operators.ranking import top_per_group
 from econlake.session import materialize
@@ -33,6 +34,11 @@ def postings(items: DataFrame) -> DataFrame:
     return occurrences.dropna(subset="term").groupBy("term", "item_id", "length").agg(F.count("*").alias("times"))
 
 
+def term_counts(texts: DataFrame) -> DataFrame:
+    """How many `times` each `item_id` has each stemmed `term`, over all its rows of `text`."""
+    return postings(texts).groupBy("term", "item_id").agg(F.sum("times").alias("times"))
+
+
 def statistics(stored: DataFrame, items: int) -> DataFrame:
     """Each term's number of `holders`, beside the number of all `items`, wordless ones too, and their `mean_length`."""
     mean_length = (stored.agg(F.sum("times")).first()[0] or 0) / max(items, 1)
@@ -47,19 +53,15 @@ def best_matches(searches: DataFrame, index: TermIndex, limit: int) -> DataFrame
     nothing. Searches for the same terms are answered once. Each meets only the holders of its rarest
     term, and looks its other terms up by item.
     """
-    needed = F.sort_array(F.array_distinct(stems(terms("q"))))
-    asked = materialize(searches.select("query_id", needed.alias("needed")), "search-terms")
+    asked = _needed_terms(searches)
     wanted = asked.select("needed").distinct().withColumn("term", F.explode("needed"))
-    lists, holders = narrowed_to(index.postings, wanted, "term"), F.col("holders")
+    lists = narrowed_to(index.postings, wanted, "term")
 
-    rarity = F.ln(1 + (F.col("items") - holders + 0.5) / (holders + 0.5)).alias("rarity")
-    known = F.sort_array(F.collect_list(F.struct("holders", "term", rarity, "mean_length")))
+    known = F.sort_array(F.collect_list(F.struct("holders", "term", _rarity().alias("rarity"), "mean_length")))
     answerable = wanted.join(index.statistics, "term").groupBy("needed").agg(known.alias("known"))
     anchors = answerable.where(F.size("known") == F.size("needed")).withColumn("term", F.get("known", 0)["term"])
 
-    times = F.col("times")
-    damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * F.col("length") / F.col("mean_length"))
-    score = F.round(F.sum(F.col("rarity") * (SATURATION + 1) * times / (times + damping)), 6)
+    score = F.round(F.sum(_weight(F.col("rarity"))), 6)
     scored = (
         splittable_join(lists, anchors, ["term"])
         .select("needed", "item_id", F.inline("known"))
@@ -72,6 +74,30 @@ def best_matches(searches: DataFrame, index: TermIndex, limit: int) -> DataFrame
     return splittable_join(asked, ranked, ["needed"]).select("query_id", "rank", "item_id", "score")
 
 
+def best_partial_matches(
+    searches: DataFrame, stored: DataFrame, items: DataFrame, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Like `best_matches`, for the items that have any term of `q`, so that a whole sentence can be asked.
+
+    `stored` are the postings of the `items`, which have one row each, with its `length`. Also returns
+    each known `term` of each search, and whether its list was `walked` or only looked into.
+    """
+    asked = _needed_terms(searches)
+    distinct = asked.groupBy("needed").agg(F.min("query_id").alias("search"))
+    wanted = materialize(distinct.select("search", F.explode("needed").alias("term")), "wanted-terms")
+    count, mean_length = items.agg(F.count("*"), F.avg("length")).first()
+
+    lists = materialize(narrowed_to(stored, wanted, "term").join(wanted, "term", "left_semi"), "term-lists")
+    holders = lists.groupBy("term").agg(F.count("*").alias("holders"))
+    holders = holders.withColumns({"items": F.lit(count), "mean_length": F.lit(mean_length or 1.0)})
+    weights = splittable_join(lists, holders, ["term"]).select("term", "item_id", _weight(_rarity()).alias("weight"))
+
+    askers = splittable_join(asked, distinct, ["needed"]).drop("needed")
+    found = max_score.search(wanted, materialize(weights, "term-weights"), limit)
+    hits, plan = (splittable_join(askers, part, ["search"]) for part in found)
+    return hits.select("query_id", "rank", "item_id", "score"), plan.select("query_id", "term", "walked")
+
+
 def fuse(limit: int, **rankings: DataFrame) -> DataFrame:
     """Merge named rankings of `query_id`, `item_id` and `rank` into one, by the `score` that the places earn.
 
@@ -84,3 +110,19 @@ def fuse(limit: int, **rankings: DataFrame) -> DataFrame:
     earned = sum(F.coalesce(1 / (FUSION_OFFSET + F.col(f"{name}_rank")), F.lit(0.0)) for name in rankings)
     scored = merged.withColumn("score", F.round(earned, 9))
     return top_per_group(scored, ["query_id"], [F.desc("score"), "item_id"], limit)
+
+
+def _needed_terms(searches: DataFrame) -> DataFrame:
+    needed = F.sort_array(F.array_distinct(stems(terms("q"))))
+    return materialize(searches.select("query_id", needed.alias("needed")), "search-terms")
+
+
+def _rarity() -> Column:
+    holders = F.col("holders")
+    return F.ln(1 + (F.col("items") - holders + 0.5) / (holders + 0.5))
+
+
+def _weight(rarity: Column) -> Column:
+    times = F.col("times")
+    damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * F.col("length") / F.col("mean_length"))
+    return rarity * (SATURATION + 1) * times / (times + damping)

@@ -38,6 +38,11 @@ def as_queries(searches: DataFrame) -> DataFrame:
     return searches.select("query_id", F.col("max_hits").alias("k"), "embedding")
 
 
+def up_to_max_hits(hits: DataFrame, searches: DataFrame) -> DataFrame:
+    """The hits whose `rank` is within what their search asked for."""
+    return hits.join(searches.select("query_id", "max_hits"), "query_id").where("rank <= max_hits").drop("max_hits")
+
+
 def indicator_vectors(vectors: DataFrame, indicators: DataFrame) -> DataFrame:
     """The searchable vectors of catalogued indicators, so that an orphan never takes a hit's place."""
     return searchable(vectors, INDICATOR).join(indicators, F.col("ref_id") == F.col("indicator_code"), "left_semi")
@@ -130,15 +135,15 @@ def fused(searches: DataFrame, terms: relevance.TermIndex, vectors: DataFrame, i
     """
     by_meaning = as_queries(searches.where(is_usable("embedding")))
     by_meaning = by_meaning.withColumn("k", F.least("k", F.lit(HYBRID_SEMANTIC_HITS)))
-    ranking = relevance.fuse(
-        MAX_HITS,
-        text=relevance.best_matches(searches, terms, MAX_HITS).withColumnRenamed("score", "text_score"),
-        vector=_nearest_codes(by_meaning, vectors, indicators).withColumnRenamed("indicator_code", "item_id"),
-    )
-    wanted = ranking.join(searches.select("query_id", "max_hits"), "query_id").where("rank <= max_hits")
-    return wanted.withColumnRenamed("item_id", "indicator_code").select(
-        "query_id", "rank", "indicator_code", "score", "text_rank", "text_score", "vector_rank", "similarity"
-    )
+    nearest = _nearest_codes(by_meaning, vectors, indicators)
+    return _fused_hits(searches, relevance.best_matches(searches, terms, MAX_HITS), nearest, "indicator_code")
+
+
+def fused_chunks(searches: DataFrame, text_hits: DataFrame, vectors: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Like `fused` for report chunks, from the given `text_hits` and the 50 nearest vectors of stored chunks."""
+    by_meaning = searches.where(is_usable("embedding")).withColumn("max_hits", F.lit(MAX_HITS))
+    stored = vectors.join(chunks.select(F.col("chunk_id").alias("ref_id")), "ref_id", "left_semi")
+    return _fused_hits(searches, text_hits, nearest_chunks(by_meaning, stored), "chunk_id")
 
 
 def unified(
@@ -186,3 +191,11 @@ def _matching_codes(searches: DataFrame, indicators: DataFrame) -> DataFrame:
 def _nearest_codes(queries: DataFrame, vectors: DataFrame, indicators: DataFrame) -> DataFrame:
     corpus = indicator_vectors(vectors, indicators).select(F.col("ref_id").alias("item_id"), "embedding")
     return neighbors.nearest(queries, corpus, MAX_HITS).withColumnRenamed("item_id", "indicator_code")
+
+
+def _fused_hits(searches: DataFrame, text_hits: DataFrame, nearest: DataFrame, item: str) -> DataFrame:
+    text, vector = text_hits.withColumnRenamed("score", "text_score"), nearest.withColumnRenamed(item, "item_id")
+    wanted = up_to_max_hits(relevance.fuse(MAX_HITS, text=text, vector=vector), searches)
+    return wanted.withColumnRenamed("item_id", item).select(
+        "query_id", "rank", item, "score", "text_rank", "text_score", "vector_rank", "similarity"
+    )

@@ -16,7 +16,7 @@ from econlake.operators.vector_table import CHUNK, KEY
 from econlake.plans import ingestion, vectors, warehouse
 from econlake.plans.ingestion import SeriesScope
 from econlake.plans.lake import Lake
-from econlake.plans.text_indexes import GramIndex
+from econlake.plans.text_indexes import GramIndex, TermLists
 from econlake.schemas import FACT_TABLE, LATEST_TABLE, SERVED_KEYS
 from econlake.session import materialize
 from econlake.sources.serving_stores import ServingStore, with_serving_types
@@ -89,7 +89,11 @@ def refresh_report_corpus(
 
 
 def ingest_indexed_texts(
-    lake: Lake, index: GramIndex, current_reports: DataFrame, downloads: DataFrame, chunking: Chunking = Chunking()
+    lake: Lake,
+    index: GramIndex | TermLists,
+    current_reports: DataFrame,
+    downloads: DataFrame,
+    chunking: Chunking = Chunking(),
 ) -> DataFrame:
     """Replace the chunks of downloaded reports, carry that into their text index, and return each chunk's `change`.
 

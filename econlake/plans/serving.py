@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econlake.models.embedders import QUERY_MODE
-from econlake.operators import bucketed, search, serving
+from econlake.operators import bucketed, gram_lists, search, serving
 from econlake.operators.inference import Embedding
 from econlake.operators.serving import COUNTRY_FIELDS, INDICATOR_FIELDS
 from econlake.operators.star import Star
 from econlake.operators.validation import Checked
 from econlake.plans.indexes import StoredIndex
 from econlake.plans.lake import Lake
-from econlake.plans.text_indexes import StoredTerms
+from econlake.plans.text_indexes import StoredTerms, TermLists
 from econlake.session import materialize
 from econlake.sources.tables import write_together
 
@@ -112,6 +112,14 @@ def fused_search(lake: Lake, searches: DataFrame, vectors: DataFrame, indicators
     return search.fused(searches, terms.read() if terms.exists() else terms.build(indicators), vectors, indicators)
 
 
+def fused_chunk_search(lake: Lake, searches: DataFrame, vectors: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Find report chunks for valid searches by text relevance and meaning together. Only the first call stems them."""
+    terms = TermLists.of_chunks(lake)
+    if not terms.exists():
+        terms.update(gram_lists.chunk_texts(chunks))
+    return search.fused_chunks(searches, terms.search(searches), vectors, chunks)
+
+
 def similar_items(
     lake: Lake, item_vectors: DataFrame, item_type: str, items: DataFrame, k: int = search.SIMILAR_ITEMS
 ) -> DataFrame:

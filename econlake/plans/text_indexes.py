@@ -1,7 +1,7 @@
-"""Stored text indexes: gram lists that follow changes for substring search, and stemmed terms for relevance."""
+"""Stored text indexes: gram lists for substring search, and stemmed terms for relevance."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,3 +152,82 @@ class StoredTerms:
     def _tables(self, folder: str) -> list[Table]:
         stored = {"postings": schemas.TERM_POSTINGS, "statistics": schemas.TERM_STATISTICS}
         return [Table(self.lake.spark, f"{folder}/{name}", stored[name], sort_by=("term",)) for name in stored]
+
+
+@dataclass(frozen=True)
+class TermLists:
+    """A named BM25 index over items (`item_id`) with any number of texts (`text`), which is never rebuilt.
+
+    An item's terms are those of all its distinct texts. An update is a single append, so it stands or
+    falls as a whole: it retires the changed items, and enters their new terms under a new `segment`.
+    Statistics are taken from the entries in force, so scores always equal those of a fresh index.
+    """
+
+    lake: Lake
+    name: str
+
+    @classmethod
+    def of_chunks(cls, lake: Lake) -> "TermLists":
+        """The index of report chunks."""
+        return cls(lake, "chunks")
+
+    def exists(self) -> bool:
+        """Whether any item has ever been indexed."""
+        return self._entries().exists()
+
+    def update(self, texts: DataFrame, items: DataFrame | None = None) -> DataFrame:
+        """As `GramIndex.update`. Only the texts of changed items are stemmed, and no posting is read."""
+        table = self._entries()
+        entries = table.read()
+        stored = _in_force(entries, "text")
+        if items is not None:
+            texts, stored = (side.join(items, "item_id", "left_semi") for side in (texts, stored))
+        given = materialize(gram_lists.distinct_texts(texts), "texts")
+        changes = materialize(gram_lists.changes(given, stored), "text-changes")
+        if changes.isEmpty():
+            return changes
+
+        fresh, segment = given.join(changes, "item_id", "left_semi"), F.lit(table.version() + 1).alias("segment")
+        counts = materialize(relevance.term_counts(fresh), "term-counts")
+        lengths = counts.groupBy("item_id").agg(F.sum("times").alias("length"))
+        entered = changes.where("change != 'deleted'").select("item_id", segment)
+        kinds = {
+            "posting": splittable_join(counts, lengths, ["item_id"]).select("*", segment),
+            "item": entered.join(lengths, "item_id", "left").fillna({"length": 0}),
+            "text": fresh.select("item_id", "digest", segment),
+            "retired": _in_force(entries, "item").join(changes, "item_id", "left_semi"),
+        }
+        marked = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+        table.append(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), marked))
+        table.fold()
+        return changes
+
+    def compact(self) -> None:
+        """Fold all updates together, drop what is retired, and give each file a range of terms of its own."""
+        table = self._entries()
+        table.replace(_in_force(table.read(), "posting", "item", "text").repartitionByRange(*table.sort_by))
+
+    def search(self, searches: DataFrame, limit: int = MAX_HITS) -> DataFrame:
+        """For each valid search, the first `limit` items that have any term of `q`: `rank`, `item_id` and `score`.
+
+        The side output `terms_walked` tells which lists had to be read through for each search.
+        """
+        entries = self._entries().read()
+        postings, items = _in_force(entries, "posting"), _in_force(entries, "item")
+        hits, walked = relevance.best_partial_matches(searches, postings.drop("segment", "digest"), items, limit)
+        self.lake.side_output("terms_walked").replace(walked)
+        return hits
+
+    def _entries(self) -> Table:
+        layout = {"partition_by": ("kind",), "sort_by": ("kind", "term", "item_id")}
+        return self.lake.table(f"text_indexes/{self.name}/term_lists", schemas.TERM_ENTRIES, **layout)
+
+
+def chunk_indexes(lake: Lake) -> list[GramIndex | TermLists]:
+    """Those text indexes of the report chunks that have been built."""
+    return [index for index in (GramIndex.of_chunks(lake), TermLists.of_chunks(lake)) if index.exists()]
+
+
+def _in_force(entries: DataFrame, *kinds: str) -> DataFrame:
+    retired = entries.where(F.col("kind") == "retired").select("item_id", "segment")
+    return entries.where(F.col("kind").isin(*kinds)).join(retired, retired.columns, "left_anti")

@@ -11,7 +11,7 @@ from econlake.operators.vector_table import KEY
 from econlake.plans.codes import StoredCodes
 from econlake.plans.indexes import SEARCH_INDEX, StoredIndex
 from econlake.plans.lake import Lake
-from econlake.plans.text_indexes import GramIndex
+from econlake.plans.text_indexes import chunk_indexes
 from econlake.session import materialize, run_together
 
 HOLDINGS = ("metadata", "chunks", "vectors")
@@ -37,8 +37,8 @@ def withdraw(lake: Lake, doc_ids: DataFrame) -> DataFrame:
     for index in (StoredIndex(lake, SEARCH_INDEX), StoredCodes(lake, SEARCH_INDEX)):
         if index.exists() and not vector_keys.isEmpty():
             index.update(vector_keys.withColumn("embedding", F.lit(None).cast(schemas.VECTOR)))
-    if (texts := GramIndex.of_chunks(lake)).exists():
-        own = chunks.join(doc_ids, "doc_id", "left_semi").select(F.col("chunk_id").alias("item_id"))
+    own = chunks.join(doc_ids, "doc_id", "left_semi").select(F.col("chunk_id").alias("item_id"))
+    for texts in chunk_indexes(lake):
         texts.update(gram_lists.chunk_texts(lake.chunks.read().join(doc_ids, "doc_id", "left_anti")), own)
 
     run_together(lake.spark, partial(lake.vectors.remove, vector_keys), partial(lake.chunks.remove, doc_ids))

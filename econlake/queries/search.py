@@ -12,7 +12,7 @@ from econlake.plans import increments, serving
 from econlake.plans.codes import StoredCodes
 from econlake.plans.indexes import EVERY_TYPE, StoredIndex
 from econlake.plans.lake import Lake
-from econlake.plans.text_indexes import GramIndex
+from econlake.plans.text_indexes import GramIndex, TermLists
 from econlake.plans.vectors import prune_orphans, sync, upsert, upsert_indexed
 from econlake.queries.common import lake_with_vectors, read_reports
 from econlake.session import materialize
@@ -36,6 +36,18 @@ def maintain_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("query_id", "rank", "total", F.col("item_id").alias("chunk_id"), change.alias("change"))
 
 
+def maintain_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored chunks' stems, carry the downloaded editions into the index, and rank its chunks by BM25."""
+    lake = Lake.scratch(spark, chunks=read_input(spark, data_dir, "bronze_chunks"))
+    index, searches = TermLists.of_chunks(lake), _searches(spark, data_dir, need_embedding=False)
+    index.update(gram_lists.chunk_texts(lake.chunks.read()))
+    downloads = read_input(spark, data_dir, "report_texts")
+    changes = increments.ingest_indexed_texts(lake, index, read_reports(spark, data_dir), downloads)
+    hits = search.up_to_max_hits(index.search(searches), searches).join(changes, "item_id", "left")
+    change = F.coalesce("change", F.lit("kept")).alias("change")
+    return hits.select("query_id", "rank", F.col("item_id").alias("chunk_id"), "score", change)
+
+
 def indexed_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a stored index of the catalog, how many indicators contain each search text, and the first 50."""
     index = GramIndex.of_catalog(Lake.scratch(spark))
@@ -86,6 +98,13 @@ def fused_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.fused_search(lake, searches, _store(spark, data_dir), _indicators(spark, data_dir))
 
 
+def fused_chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search, one ranking of report chunks that fuses BM25 over any of its words and vector similarity."""
+    lake, chunks = Lake.scratch(spark), read_input(spark, data_dir, "bronze_chunks")
+    searches = serving.prepare_searches(lake, read_input(spark, data_dir, "search_requests"), need_embedding=False)
+    return serving.fused_chunk_search(lake, searches, _store(spark, data_dir), chunks)
+
+
 def unified_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators and whole reports ranked together by meaning, a report scoring by its best chunk."""
     return search.unified(

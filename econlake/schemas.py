@@ -175,6 +175,8 @@ INDEXED_TEXTS = _table(item_id=STRING, digest=BINARY, text=STRING, segment=INT,
 GRAM_LISTS = _table(gram=LONG, segment=INT, block=LONG, bits=LONG)
 TERM_POSTINGS = _table(term=STRING, item_id=STRING, length=INT, times=LONG)
 TERM_STATISTICS = _table(term=STRING, holders=LONG, items=LONG, mean_length=DOUBLE)
+# An entry is a 'posting', an 'item' with its length, a 'text' with its digest, or the mark of a 'retired' item.
+TERM_ENTRIES = _table(kind=STRING, term=STRING, item_id=STRING, segment=INT, length=LONG, times=LONG, digest=BINARY)
 
 # Parquet cannot enforce not-null columns, so the jobs check these before they write.
 REQUIRED_IN_OBSERVATIONS = (

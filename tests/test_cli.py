@@ -105,3 +105,6 @@ def test_indexed_texts_are_found_until_their_report_is_withdrawn(spark, run, lak
     assert run("index-texts", "chunks") == run("withdraw", "--ids", str(tmp_path / "ids.txt")) == run("compact") == 0
     assert run("find", "chunks", inputs=str(tmp_path)) == 0
     assert rows(lake.table("responses/find").read()) == [(1, 1, 1, "2_0000")]
+    lake.vectors.replace(frame(spark, schemas.VECTORS, []))
+    assert run("search", "--kind", "fused-chunks", "--offline", inputs=str(tmp_path)) == 0
+    assert rows(lake.table("responses/search").read(), "rank", "chunk_id") == [(1, "2_0000")]
