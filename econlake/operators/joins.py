@@ -26,6 +26,15 @@ def splittable_join(rows: DataFrame, grouped: DataFrame, key: Sequence[str], how
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` a sort-merge join, which spills rather than runs out of memory.
+
+    Spark sizes exploded rows and lists by the files that they came from, and would gather them on
+    the driver even where they are thousands of times as large.
+    """
+    return rows.hint("merge")
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str, limit: int = 1_000) -> DataFrame:
     """Ahead of an inner or semi join, filter `rows` by the values that `wanted` has in a column, if at most `limit`.
 

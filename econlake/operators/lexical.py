@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake.functions.text import terms
-from econlake.operators.joins import splittable_join
+from econlake.operators.joins import never_broadcast, splittable_join
 from econlake.operators.ranking import top_per_group, with_position
 from econlake.session import materialize, spread
 
@@ -48,8 +48,8 @@ def match_patterns(patterns: DataFrame, indicators: DataFrame, limit: int, holde
     while True:
         # With the position in the join key, the candidates of a common gram spread over all tasks.
         positions = F.explode(F.sequence(F.lit(checked + 1), F.least("candidates", F.lit(reach))))
-        wave = anchors.withColumn("position", positions).join(numbered, ["gram", "position"])
-        found.append(materialize(_matching(wave, indicators), "matches"))
+        wave = never_broadcast(anchors.withColumn("position", positions)).join(numbered, ["gram", "position"])
+        found.append(materialize(_matching(never_broadcast(wave), indicators), "matches"))
         matches = reduce(DataFrame.union, found)
         retired = matches.groupBy("pattern").count().where(F.col("count") >= limit)
         anchors = anchors.where(F.col("candidates") > reach).join(retired, "pattern", "left_anti")
@@ -65,7 +65,8 @@ def all_matches(patterns: DataFrame, indicators: DataFrame) -> DataFrame:
     anchors, postings = _anchored(patterns, indicators)
     numbered = with_position(postings.join(anchors, "gram", "left_semi"), "gram", "indicator_code")
     positions = F.explode(F.sequence(F.lit(1), "candidates"))
-    return _matching(anchors.withColumn("position", positions).join(numbered, ["gram", "position"]), indicators)
+    pairs = never_broadcast(anchors.withColumn("position", positions)).join(numbered, ["gram", "position"])
+    return _matching(never_broadcast(pairs), indicators)
 
 
 def containing(indicators: DataFrame, text: str) -> DataFrame:
