@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from econlake.functions.text import WORD_CHARACTER, or_default, shortest_decimal, strip, whole_words
 from econlake.operators import lexical
-from econlake.operators.joins import narrowed_to, splittable_join
+from econlake.operators.joins import narrowed_to, never_broadcast, splittable_join
 from econlake.operators.serving import facts_for, with_calendar_years
 from econlake.operators.star import Catalogs
 from econlake.operators.validation import Checked, validate
@@ -81,7 +81,8 @@ def match(questions: DataFrame, indicators: DataFrame, holders: lexical.Holders
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(hit)).alias("by_code"))
     )
-    matched = splittable_join(tagged.join(by_code, "query_id", "left"), by_text, ["normalized"], "left").select(
+    coded = tagged.join(never_broadcast(by_code), "query_id", "left")
+    matched = splittable_join(coded, never_broadcast(by_text), ["normalized"], "left").select(
         *tagged.columns,
         F.coalesce("by_text", "by_code", F.array()).alias("hits"),
         F.when(F.isnotnull("by_text"), "text").otherwise("code").alias("via"),
@@ -162,7 +163,7 @@ def with_prompt(matched: DataFrame, facts: DataFrame) -> DataFrame:
         F.concat_ws("\n", F.lit(INDICATORS_HEADING), bullets, table)
     )
     return (
-        matched.join(tables, "query_id", "left")
+        matched.join(never_broadcast(tables), "query_id", "left")
         .fillna({"evidence_rows": 0})
         .withColumn("context", context)
         .withColumn("citable", F.transform(_listed()["indicator_code"], lambda code: F.concat(F.lit("IND:"), code)))

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from econlake.operators import lexical
-from tests.builders import named_indicators
+from econlake.operators import lexical, questions
+from tests.builders import facts_of, indicators_of, log_of, named_indicators
 from tests.support import frame, physical_plan, rows
 
 
@@ -46,3 +46,14 @@ def test_the_candidates_of_patterns_are_never_broadcast(spark, written_plans):
     found = lexical.match_patterns(frame(spark, "pattern string", [("grain",)]), indicators, 2)
     assert rows(found, "rank", "indicator_code") == [(1, "I0000"), (2, "I0001")]
     assert not broadcasts_of("Generate", *(plan for _, plan in written_plans))
+
+
+def matched_question(spark):
+    valid = questions.check_questions(log_of(spark, {"question": "GVO for AAA"})).valid
+    return questions.match(valid, indicators_of(spark))
+
+
+def test_lists_of_hits_and_of_evidence_are_never_broadcast(spark, written_plans):
+    prompts = questions.with_prompt(matched_question(spark), facts_of(spark, 1.0, 2.0))
+    assert not broadcasts_of("collect_list", physical_plan(prompts), *(plan for _, plan in written_plans))
+    assert rows(prompts, "evidence_rows") == [(2,)]
