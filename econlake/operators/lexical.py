@@ -11,9 +11,11 @@ from econlake.operators.joins import never_broadcast, splittable_join
 from econlake.operators.ranking import top_per_group, with_position
 from econlake.session import materialize, spread
 
-# A pattern is looked up by grams of the greatest of these widths, in bytes, that fits between its
-# wildcards. Every text has the gram of width 0, which serves the patterns that are all wildcards.
+# Each stretch between a pattern's wildcards is looked up by grams of the greatest of these widths, in bytes,
+# that fits it. Every text has the gram of width 0, which serves the patterns that are all wildcards.
 GRAM_WIDTHS = (0, 1, 3, 6, 12, 24)
+# Nearly every text holds a narrower gram than this, so it is used only where a pattern has no other.
+TELLING_WIDTH = 3
 
 # A pattern first meets this many candidates for each hit it may have; each later wave reaches this many times as far.
 FIRST_WAVE = 4
@@ -113,7 +115,8 @@ def _anchored(
         held = holders(wanted).withColumnRenamed("item_id", "indicator_code")
     else:
         texts = _lower_case(indicators).select("indicator_code", F.concat_ws("\n", "name", "description").alias("text"))
-        held = text_grams(spread(texts)).join(wanted, "gram", "left_semi")
+        grams = materialize(wanted.select("gram").distinct(), "wanted-grams")
+        held = text_grams(spread(texts)).join(grams, "gram", "left_semi")
     postings = materialize(held.distinct(), "postings")
     spelled = wanted.where(F.isnotnull("pattern")).drop("gram")
     anchors = _rarest(wanted, postings, "pattern_id", "gram").join(spelled, "pattern_id").drop("pattern_id")
@@ -155,12 +158,15 @@ def pattern_grams(patterns: DataFrame, widths: Sequence[int] = GRAM_WIDTHS) -> D
     width, last_start = F.col("width"), F.length("bytes") - F.col("width") + 1
     starts = F.array_union(F.sequence(F.lit(1), last_start, F.greatest(width, F.lit(1))), F.array(last_start))
     is_carrier = (F.col("place") == F.col("longest_place")) & (F.col("start") == 1)
+    room = F.greatest(F.length("bytes"), F.least("longest", F.lit(TELLING_WIDTH)))
+    # Widest first, in plain conditions, which Spark compiles where it would interpret a filter of a list.
+    fitting = F.coalesce(*(F.when(room >= each, each) for each in sorted(widths, reverse=True)))
     return (
         patterns.withColumns({"pattern_id": F.unhex(F.sha2("pattern", 256)), "literals": F.split("pattern", "[%_]+")})
         .withColumn("longest", F.array_max(lengths))
         .withColumn("longest_place", F.array_position(lengths, F.col("longest")) - 1)
-        .withColumn("width", F.array_max(F.filter(F.lit(list(widths)), lambda each: each <= F.col("longest"))))
         .select("*", F.posexplode(F.col("literals").cast("array<binary>")).alias("place", "bytes"))
+        .withColumn("width", fitting)
         .where(last_start >= 1)
         .withColumn("start", F.explode(starts))
         .select("pattern_id", F.when(is_carrier, F.col("pattern")).alias("pattern"), _gram())
@@ -191,4 +197,9 @@ def wildcard_regex(pattern: str) -> Column:
 
 
 def occurs_in(text: str) -> Column:
-    return F.when(F.isnull("regex"), F.contains(text, "pattern")).otherwise(F.rlike(text, "regex"))
+    """Whether a text holds the row's `pattern`. Its `regex` is compiled for every row, so plain searches come first."""
+    pattern = F.replace("pattern", F.lit("_"), F.lit("%"))
+    stretches = [F.substring_index(F.substring_index(pattern, "%", place), "%", -1) for place in (1, 2, -1)]
+    first, second, last = (F.contains(text, stretch) for stretch in stretches)
+    by_regex = first & second & last & F.rlike(text, "regex")
+    return F.when(F.isnull("regex"), F.contains(text, "pattern")).otherwise(by_regex)

@@ -57,3 +57,12 @@ def test_lists_of_hits_and_of_evidence_are_never_broadcast(spark, written_plans)
     prompts = questions.with_prompt(matched_question(spark), facts_of(spark, 1.0, 2.0))
     assert not broadcasts_of("collect_list", physical_plan(prompts), *(plan for _, plan in written_plans))
     assert rows(prompts, "evidence_rows") == [(2,)]
+
+
+def test_a_short_stretch_of_a_pattern_rules_candidates_out(spark):
+    indicators = named_indicators(spark, {f"I{n}": f"share in {n}" for n in range(100, 200)})
+    patterns = frame(spark, "pattern string", [("share in%xav",), ("share in%150",), ("share in%9_",)])
+    anchors, _ = lexical._anchored(patterns, indicators)
+    assert rows(anchors, "pattern", "candidates") == [("share in%150", 1), ("share in%9_", 100)]
+    found = lexical.match_patterns(patterns, indicators, 1)
+    assert rows(found, "pattern", "indicator_code") == [("share in%150", "I150"), ("share in%9_", "I190")]
