@@ -219,7 +219,7 @@ def _named_countries(questions: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def _series_of(wanted: DataFrame, facts: DataFrame) -> DataFrame:
-    return facts_for(wanted, narrowed_to(facts, wanted, "indicator_code"))
+    return facts_for(never_broadcast(wanted), narrowed_to(facts, wanted, "indicator_code"))
 
 
 def _on_socket() -> Column:

@@ -66,3 +66,9 @@ def test_a_short_stretch_of_a_pattern_rules_candidates_out(spark):
     assert rows(anchors, "pattern", "candidates") == [("share in%150", 1), ("share in%9_", 100)]
     found = lexical.match_patterns(patterns, indicators, 1)
     assert rows(found, "pattern", "indicator_code") == [("share in%150", "I150"), ("share in%9_", "I190")]
+
+
+def test_the_series_that_questions_want_are_never_broadcast(spark):
+    found = questions.evidence(matched_question(spark), facts_of(spark, *[1.0] * 3_000))
+    assert not broadcasts_of("Generate", physical_plan(found))
+    assert rows(found, "position", "year")[:2] == [(1, 2000), (2, 2001)]
