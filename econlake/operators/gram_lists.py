@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from econlake.operators import lexical
-from econlake.operators.joins import narrowed_to, splittable_join
+from econlake.operators.joins import narrowed_to, never_broadcast, splittable_join
 from econlake.operators.ranking import top_per_group
 from econlake.session import materialize
 
@@ -68,7 +68,7 @@ def holders(wanted: DataFrame, lists: DataFrame, texts: DataFrame) -> DataFrame:
     offsets = F.filter(F.sequence(F.lit(0), F.lit(2**_SLOT_BITS - 1)), _is_set)
     slots = _of_grams(lists, wanted).withColumn("offset", F.explode(offsets))
     slots = slots.select("gram", "segment", (F.shiftleft("block", _SLOT_BITS) + F.col("offset")).alias("slot"))
-    return slots.join(texts, ["segment", "slot"]).select("item_id", "gram")
+    return never_broadcast(slots).join(texts, ["segment", "slot"]).select("item_id", "gram")
 
 
 def matches(patterns: DataFrame, lists: DataFrame, texts: DataFrame, widths: Sequence[int]) -> DataFrame:

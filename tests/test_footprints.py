@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from econlake.operators import lexical, questions
+from econlake.operators import gram_lists, lexical, questions
 from tests.builders import facts_of, indicators_of, log_of, named_indicators
 from tests.support import frame, physical_plan, rows
 
@@ -72,3 +72,11 @@ def test_the_series_that_questions_want_are_never_broadcast(spark):
     found = questions.evidence(matched_question(spark), facts_of(spark, *[1.0] * 3_000))
     assert not broadcasts_of("Generate", physical_plan(found))
     assert rows(found, "position", "year")[:2] == [(1, 2000), (2, 2001)]
+
+
+def test_unfolded_posting_lists_are_never_broadcast(spark):
+    lists = frame(spark, "gram long, segment int, block long, bits long", [(7, 1, 0, 0b101)])
+    texts = frame(spark, "item_id string, segment int, slot long", [(f"I{n}", 1, n) for n in range(1_000)])
+    held = gram_lists.holders(frame(spark, "gram long", [(7,)]), lists, texts)
+    assert not broadcasts_of("Generate", physical_plan(held))
+    assert rows(held) == [("I0", 7), ("I2", 7)]
