@@ -1,11 +1,52 @@
 """Joins for keys that may be null, or may own a large share of all rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from econlake.session import collect_if_small
+from econlake.session import collect_if_small, materialize
+
+# 16 MB on disk, and some 130 MB as a hash table.
+MAX_BROADCAST_HASHES = 2_000_000
+
+
+class KeyFilter(NamedTuple):
+    """Parts a large table, without a shuffle, into the rows that may have one of some keys and those that cannot.
+
+    Only the keys' `hashes` are broadcast, and null counts as one value. Without hashes every row is
+    near, so an exact join on the near rows must follow.
+    """
+
+    key: Sequence[str]
+    hashes: DataFrame | None = None
+
+    @classmethod
+    def of(cls, wanted: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_HASHES) -> "KeyFilter":
+        """The filter for the keys of `wanted`, whose columns must have the same types as the table's."""
+        return cls._if_few(wanted.select(F.xxhash64(*key)).distinct(), key, limit)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_HASHES) -> "KeyFilter":
+        """The filter for the keys that several of the rows share."""
+        return cls._if_few(rows.groupBy(F.xxhash64(*key)).count().where("count > 1").drop("count"), key, limit)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and perhaps all rows of some other keys."""
+        return rows if self.hashes is None else self._joined(rows, "left_semi")
+
+    def far(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not near."""
+        return rows.limit(0) if self.hashes is None else self._joined(rows, "left_anti")
+
+    @classmethod
+    def _if_few(cls, hashes: DataFrame, key: Sequence[str], limit: int) -> "KeyFilter":
+        hashes = materialize(hashes.toDF("_wanted_hash"), "key-hashes")
+        return cls(key, hashes if hashes.count() <= limit else None)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.hashes), F.xxhash64(*self.key) == F.col("_wanted_hash"), how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

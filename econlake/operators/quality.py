@@ -10,6 +10,7 @@ from econlake import schemas
 from econlake.functions.dates import utc_date
 from econlake.functions.keys import chunk_id
 from econlake.operators import silver
+from econlake.operators.joins import KeyFilter
 from econlake.operators.silver import FIGURE
 from econlake.operators.star import Star
 from econlake.operators.validation import has_columns, null_columns
@@ -141,6 +142,31 @@ def fact_report(
     return _test_table(name, facts, grain, grain, parents, nulls or {})
 
 
+def lean_fact_report(name: str, facts: DataFrame, star: Star) -> DataFrame:
+    """The rows of `fact_report`, for three scans in place of one, but with only a hash of each fact shuffled.
+
+    Facts that share a hash are then compared in full, and each distinct key is looked up once.
+    """
+
+    def named(column: str) -> Column:
+        return F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("value"))
+
+    suspects = KeyFilter.of_repeats(facts, FACT_GRAIN).near(facts).groupBy(*FACT_GRAIN).count()
+    repeats = {(name, "unique_combination", ",".join(FACT_GRAIN)): F.when(F.col("count") > 1, 1)}
+
+    parents = {keys[0]: getattr(star, dimension) for dimension, keys in DIMENSION_KEYS.items()}
+    known = reduce(DataFrame.union, [parent.select(F.inline(F.array(named(key)))) for key, parent in parents.items()])
+    values = facts.select(F.inline(F.array(*map(named, FACT_GRAIN)))).groupBy("column", "value").count()
+    values = values.join(known.distinct().withColumn("known", F.lit(True)), ["column", "value"], "left")
+    failures = {}
+    for column in FACT_GRAIN:
+        own = F.when(F.col("column") == column, F.col("count"))
+        failures[name, "not_null", column] = F.when(F.isnull("value"), own)
+        if column in parents:
+            failures[name, "relationships", column] = F.when(F.isnotnull("value") & F.isnull("known"), own)
+    return _add_up(suspects, repeats, {}).union(_add_up(values, failures, {}))
+
+
 def _test_table(
     name: str,
     rows: DataFrame,

@@ -10,6 +10,7 @@ from econlake import schemas
 from econlake.operators import gram_lists, quality, silver, star, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Embedding
+from econlake.operators.joins import KeyFilter
 from econlake.operators.silver import FIGURE
 from econlake.operators.star import Catalogs, Star
 from econlake.operators.vector_table import CHUNK, KEY
@@ -34,11 +35,14 @@ def refresh_served_facts(
     the same batch again completes a stopped run, and changes nothing after a finished one.
     """
     due = _merged_facts(lake, saved_pages, catalogs, scope)
-    changes = _publish_facts(lake, store, due)
+    series = KeyFilter.of(due, _SERIES_KEY)
+    changes = _publish_facts(lake, store, due, series)
     served = warehouse.served_star(lake.spark, store)
-    _publish_latest_values(store, served, due)
+    nearby = materialize(series.near(served.fact_economic_indicators), "touched-series")
+    served = served._replace(fact_economic_indicators=nearby)
+    _publish_latest_values(store, served, due, series)
 
-    is_latest = store.read(LATEST_TABLE).select(*_FACT_KEY, F.lit(True).alias("is_latest"))
+    is_latest = series.near(store.read(LATEST_TABLE)).select(*_FACT_KEY, F.lit(True).alias("is_latest"))
     return (
         served.resolved(changes.select(*_FACT_KEY, "old").join(served.fact_economic_indicators, _FACT_KEY))
         .join(is_latest, _FACT_KEY, "left")
@@ -110,31 +114,33 @@ def _merged_facts(lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope:
     batch = silver.clean(ingestion.ingest_indicators(lake, saved_pages, catalogs, scope, append=True, label=label))
     if lake.silver.exists():
         lake.silver.append(silver.newest_per_figure(batch), label)
-    bronze = lake.read_input("bronze_observations")
-    versions = batch if bronze is None else silver.clean(bronze).join(batch, list(FIGURE), "left_semi")
+    bronze, versions = lake.read_input("bronze_observations"), batch
+    if bronze is not None:
+        versions = KeyFilter.of(batch, silver.SERIES).near(silver.clean(bronze)).join(batch, list(FIGURE), "left_semi")
     return materialize(star.build(versions, catalogs, datetime.now(timezone.utc)).fact_economic_indicators, "due-facts")
 
 
-def _publish_facts(lake: Lake, store: ServingStore, due: DataFrame) -> DataFrame:
+def _publish_facts(lake: Lake, store: ServingStore, due: DataFrame, series: KeyFilter) -> DataFrame:
     served = warehouse.served_star(lake.spark, store)
-    facts = served.fact_economic_indicators
-    changes = materialize(_changes(due, facts, _FACT_KEY, ["value", "source"]), "fact-changes")
+    near, far = series.near(served.fact_economic_indicators), series.far(served.fact_economic_indicators)
+    changes = materialize(_changes(due, near, _FACT_KEY, ["value", "source"]), "fact-changes")
     changed = changes.select(schemas.FACTS.names)
-    upserted = facts.join(changed, _FACT_KEY, "left_anti").unionByName(changed)
-    warehouse.require_passed(lake, "fact_report", quality.fact_report(FACT_TABLE, upserted, served))
+    upserted = near.join(changed, _FACT_KEY, "left_anti").unionByName(changed).unionByName(far)
+    warehouse.require_passed(lake, "fact_report", quality.lean_fact_report(FACT_TABLE, upserted, served))
     if not changed.isEmpty():
         lake.gold[FACT_TABLE].append(changed)
         store.upsert(FACT_TABLE, with_serving_types(changed))
     return changes
 
 
-def _publish_latest_values(store: ServingStore, served: Star, due: DataFrame) -> None:
+def _publish_latest_values(store: ServingStore, served: Star, due: DataFrame, series: KeyFilter) -> None:
     if store.read(LATEST_TABLE) is None:
         warehouse.export_latest_values(due.sparkSession, store)
         return
     touched = served.fact_economic_indicators.join(due, _SERIES_KEY, "left_semi")
     latest = with_serving_types(served._replace(fact_economic_indicators=touched).latest_values())
-    moved = materialize(_changes(latest, store.read(LATEST_TABLE), _SERIES_KEY, ["year", "value", "source"]), "moved")
+    former = series.near(store.read(LATEST_TABLE))
+    moved = materialize(_changes(latest, former, _SERIES_KEY, ["year", "value", "source"]), "moved")
     if not moved.isEmpty():
         store.upsert(LATEST_TABLE, moved.select(latest.columns))
 

@@ -11,13 +11,15 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from econlake.operators.joins import narrowed_to, null_safe_join
+from econlake.operators.joins import KeyFilter, narrowed_to, null_safe_join
 from econlake.session import no_rows, run_together
 from econlake.sources import files
 
@@ -27,6 +29,10 @@ _APPEND = "append"
 _FOLD = "fold-after-"
 _MAX_LOOKUP_FILES = 20_000
 MAX_APPENDS = 8
+# A smaller full copy is shuffled whole in less time than it takes to tell which of its rows have changes.
+LARGE_TABLE_BYTES = 8 << 20
+# Rows that share so many leading key columns, such as the years of a series, mostly change together.
+_LEADING_COLUMNS = 2
 
 
 class Live(NamedTuple):
@@ -85,8 +91,11 @@ class Table:
         if not live.base and self.origin is None:
             return self._declared(self.merge(changes))
         base, changed = self._versions(live._replace(appends=[])), changes.select(*self.key).distinct()
-        merged = self.merge(null_safe_join(base, changed, self.key, "left_semi").unionByName(changes))
-        untouched = null_safe_join(base, changed, self.key, "left_anti")
+        leading = self.key[:_LEADING_COLUMNS]
+        touched = KeyFilter.of(changes, leading) if self._is_large(base) else KeyFilter(leading)
+        near = touched.near(base)
+        merged = self.merge(null_safe_join(near, changed, self.key, "left_semi").unionByName(changes))
+        untouched = null_safe_join(near, changed, self.key, "left_anti").unionByName(touched.far(base))
         return self._declared(untouched).unionByName(self._declared(merged))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -170,6 +179,10 @@ class Table:
             return stored
         return stored.unionByName(self._declared(self.origin).withColumn(COMMIT, F.lit(0)))
 
+    def _is_large(self, scan: DataFrame) -> bool:
+        sizes = (files.size(self.spark, unquote(path)) for path in scan.inputFiles())
+        return any(total > LARGE_TABLE_BYTES for total in accumulate(sizes))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Give each file of a sorted table a range of its own."""
         return rows.repartitionByRange(*self.sort_by) if self.sort_by else rows.hint("rebalance", *self.partition_by)

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from econlake.operators import gram_lists, lexical, questions
-from tests.builders import facts_of, indicators_of, log_of, named_indicators
-from tests.support import frame, physical_plan, rows
+from econlake.operators import gram_lists, lexical, quality, questions, star
+from econlake.operators.joins import KeyFilter
+from econlake.sources import tables
+from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
+from tests.support import at, catalogs_of, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -80,3 +83,36 @@ def test_unfolded_posting_lists_are_never_broadcast(spark):
     held = gram_lists.holders(frame(spark, "gram long", [(7,)]), lists, texts)
     assert not broadcasts_of("Generate", physical_plan(held))
     assert rows(held) == [("I0", 7), ("I2", 7)]
+
+
+def whole_shuffles(folder: str, plan: str) -> list[str]:
+    """The stages that shuffle the files of a folder without filtering them by key first."""
+    stages = stages_under("Exchange hashpartitioning", plan)
+    return [stage for stage in stages if folder in stage and "_wanted_hash" not in stage]
+
+
+@pytest.mark.parametrize("limit, near, far", [(2, [1, 2, 3], [4]), (1, [1, 2, 3, 4], [])])
+def test_a_key_filter_parts_all_rows_however_many_keys_there_are(spark, limit, near, far):
+    table = frame(spark, "key string, n int", [("a", 1), ("a", 2), (None, 3), ("b", 4)])
+    wanted = KeyFilter.of(frame(spark, "key string", [("a",), ("a",), (None,)]), ["key"], limit)
+    assert [[n for (n,) in rows(side(table), "n")] for side in (wanted.near, wanted.far)] == [near, far]
+
+
+def test_reading_a_large_table_shuffles_only_its_changed_series(spark, lake, large_cluster, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    lake.silver.replace(bronze_of(spark, {}, {"year": 2019}, {"country_code": None}, {"country_code": "BBB"}))
+    lake.silver.append(bronze_of(spark, {"value": 2.0}, {"country_code": None, "value": 3.0}))
+    current = lake.silver.read()
+    assert not whole_shuffles("observations/commit=000000001", physical_plan(current))
+    expected = [(None, 2020, 3.0), ("AAA", 2019, 1.0), ("AAA", 2020, 2.0), ("BBB", 2020, 1.0)]
+    assert rows(current, "country_code", "year", "value") == expected
+
+
+def test_facts_tested_by_their_hashes_get_the_same_report(spark):
+    built = star.build(bronze_of(spark, {}, {"year": 2019}), catalogs_of(spark, ["AAA"], ["GVO"]), at(1))
+    good, repeated = rows(built.fact_economic_indicators, *quality.FACT_GRAIN)
+    faulty = [good, repeated, repeated, ("x", None, "y", None), ("x", None, "y", None), (None, "x", "y", None)]
+    facts = frame(spark, ", ".join(f"{name} string" for name in quality.FACT_GRAIN), faulty)
+    report = rows(quality.lean_fact_report("facts", facts, built))
+    assert report == rows(quality.fact_report("facts", facts, built))
+    assert report[-1][1:] == ("unique_combination", ",".join(quality.FACT_GRAIN), 2, False)
