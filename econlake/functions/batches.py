@@ -1,12 +1,16 @@
-"""Column functions that run in Python on Arrow batches."""
+"""Functions that run in Python on Arrow batches, which are kept small however wide their rows are."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
+
+from econlake.session import BATCH_BYTES, use_defaults
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def batch_function(returns: DataType) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
@@ -15,8 +19,15 @@ def batch_function(returns: DataType) -> Callable[[Callable[..., pa.Array]], Cal
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
         @wraps(function)
         def apply(*columns: Column | str) -> Column:
+            use_defaults(SparkSession.active(), BATCH_BYTES)
             return F.arrow_udf(function, returns)(*columns)
 
         return apply
 
     return decorate
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """`mapInArrow` over batches of a bounded number of bytes."""
+    use_defaults(rows.sparkSession, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)

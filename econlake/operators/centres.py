@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from econlake import schemas
+from econlake.functions.batches import batch_function, map_batches
 from econlake.functions.vectors import as_directions, as_matrix, as_vectors, cosine, run_starts, split_by
 from econlake.operators import neighbors
 from econlake.session import collect_if_small
@@ -58,8 +59,8 @@ def mean_directions(vectors: DataFrame, group: Sequence[str], counts: Sequence[s
                 yield as_means(sums[:-1])
         yield from map(as_means, unfinished)
 
-    partial = rows.mapInArrow(sum_batches, schema)
-    return partial.repartition(*group).sortWithinPartitions(*group).mapInArrow(finish, schema)
+    partial = map_batches(rows, sum_batches, schema)
+    return map_batches(partial.repartition(*group).sortWithinPartitions(*group), finish, schema)
 
 
 class Centres:
@@ -91,7 +92,7 @@ class Centres:
             return self._probe_by_tiles(vectors, count, min_members, cells_type)
         shared = self._shared
 
-        @F.arrow_udf(cells_type)
+        @batch_function(cells_type)
         def nearest_cells(types: pa.Array, embeddings: pa.Array) -> pa.Array:
             cell_type, centres = shared.value
             found = [[]] * len(types)

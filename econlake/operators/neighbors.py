@@ -25,6 +25,8 @@ from econlake.operators.tiles import compare_by_cell, in_one_cell
 # At 768 dimensions these are 13 MB of broadcast queries, and 50 MB for either side of a tile.
 MAX_BROADCAST_QUERIES = 4_096
 TILE_ROWS = 16_384
+# A cell of an index is small, so it is cheap to repeat for each block of queries: 13 MB in double precision.
+QUERIES_PER_CELL_TILE = 2_048
 # The lists of cells that travel with broadcast queries grow with the index; together they may take 16 MB.
 MAX_BROADCAST_PROBES = 2_000_000
 
@@ -68,6 +70,7 @@ def candidates(
     queries are sent to the corpus where it lies, unless they name too many cells. Beyond that, both
     sides are shuffled into tiles.
     """
+    block_rows = min(tile_rows, QUERIES_PER_CELL_TILE) if "cell" in corpus.columns else tile_rows
     if "cell" not in corpus.columns:
         queries, corpus = in_one_cell(queries, corpus)
     elif broadcast_limit and (queries.agg(F.sum(F.size("cells"))).first()[0] or 0) > MAX_BROADCAST_PROBES:
@@ -81,7 +84,7 @@ def candidates(
         .add("similarity", schemas.DOUBLE)
     )
     compare = partial(_best_matches, unpack)
-    return compare_by_cell(queries, corpus, compare, schema, broadcast_limit, tile_rows, tile_rows)
+    return compare_by_cell(queries, corpus, compare, schema, broadcast_limit, block_rows, tile_rows)
 
 
 def similarity_steps(cosines: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Settings that are fixed once a session has started.
 STARTUP_SETTINGS = {
@@ -34,6 +35,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A Python worker holds some ten times its batch of vectors or texts, and Spark would send it up to 64 MB.
+    BATCH_BYTES: "2m",
     # No stream drops late rows, so their state never expires and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,12 +51,17 @@ def build_session(
     """Return a session with the library's defaults; without `master`, spark-submit chooses the cluster."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    use_defaults(spark, *DEFAULT_SETTINGS)
     return spark
 
 
+def use_defaults(spark: SparkSession, *names: str) -> None:
+    """Give a session the library's default for each of the named settings that it has no value of its own for."""
+    for name in names:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, DEFAULT_SETTINGS[name])
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return a new path in the shared folder that `spark.checkpoint.dir` names.
 

@@ -1,12 +1,16 @@
 """What jobs broadcast, shuffle and hand to Python. All questions, texts and figures here are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from econlake.operators import gram_lists, lexical, quality, questions, star
+from econlake import schemas
+from econlake.functions.batches import batch_function
+from econlake.operators import gram_lists, lexical, neighbors, quality, questions, star
 from econlake.operators.joins import KeyFilter
+from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
 from econlake.sources import tables
 from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
 from tests.support import at, catalogs_of, frame, physical_plan, rows
@@ -116,3 +120,37 @@ def test_facts_tested_by_their_hashes_get_the_same_report(spark):
     report = rows(quality.lean_fact_report("facts", facts, built))
     assert report == rows(quality.fact_report("facts", facts, built))
     assert report[-1][1:] == ("unique_combination", ",".join(quality.FACT_GRAIN), 2, False)
+
+
+@pytest.fixture
+def plain_session(spark):
+    """The session without the library's bounds, as if the caller had built it."""
+    spark.conf.unset(BATCH_BYTES)
+    yield spark
+    use_defaults(spark, *DEFAULT_SETTINGS)
+
+
+def many_vectors(spark, name: str, count: int):
+    embedding = F.array_repeat((F.col("id") + 1).cast("double"), 768)
+    return spark.range(count, numPartitions=1).select(F.col("id").alias(name), embedding.alias("embedding"))
+
+
+def test_vectors_reach_python_in_small_batches(plain_session):
+    @batch_function(schemas.LONG)
+    def batch_bytes(vectors: pa.Array) -> pa.Array:
+        return pa.array([vectors.nbytes] * len(vectors))
+
+    sizes = rows(many_vectors(plain_session, "ref_id", 3_000).select(batch_bytes("embedding")))
+    assert len(sizes) == 3_000 and max(sizes) < (3 << 20,)
+
+
+def test_the_queries_of_a_popular_cell_meet_it_in_small_blocks(spark, monkeypatch):
+    def count_queries(_, queries, corpus):
+        counts = {"query_id": [0], "k": pa.array([len(queries)], pa.int32()), "item_id": [0], "similarity": [0.0]}
+        yield pa.record_batch(counts)
+
+    monkeypatch.setattr(neighbors, "_best_matches", count_queries)
+    queries = many_vectors(spark, "query_id", 6_000).withColumns({"k": F.lit(1), "cells": F.array(F.lit(0))})
+    corpus = many_vectors(spark, "item_id", 3).withColumn("cell", (F.col("item_id") % 2).cast("int"))
+    blocks = [size for (size,) in rows(neighbors.candidates(queries, corpus, broadcast_limit=0), "k")]
+    assert sum(blocks) == 6_000 and max(blocks) < 2_500
