@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econlake import schemas
+from econlake.functions.batches import batch_function
 from econlake.functions.clustering import kmeans, nearest_centre
 from econlake.functions.vectors import as_directions, split_by
 from econlake.operators.centres import MAX_BROADCAST_CENTRES, Centres
@@ -93,7 +94,7 @@ class RoutedCentres(Centres):
         """Call `work` with a type's regions, cells and centres, some of its vectors, and the centre of their `cell`."""
         shared, regions = self._shared, self._regions
 
-        @F.arrow_udf(schemas.INT)
+        @batch_function(schemas.INT)
         def by_type(types: pa.Array, embeddings: pa.Array, given: pa.Array) -> pa.Array:
             found, numbers = np.full(len(types), -1, np.int32), given.fill_null(0).to_numpy()
             for ref_type, rows in split_by(types):

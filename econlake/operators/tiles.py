@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
+from econlake.functions.batches import map_batches
 from econlake.functions.vectors import split_by
 from econlake.session import collect_if_small, materialize, spread
 
@@ -57,7 +58,7 @@ def _scanned(queries: pa.Table, corpus: DataFrame, compare: Compare, schema: Str
             for cell, rows in split_by(batch["cell"]):
                 yield from compare(all_queries.take(rows_by_cell[cell]), pa.table(batch.take(rows)))
 
-    return corpus.where(F.col("cell").isin(list(askers))).mapInArrow(scan, schema)
+    return map_batches(corpus.where(F.col("cell").isin(list(askers))), scan, schema)
 
 
 def _tiled(

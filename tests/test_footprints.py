@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from econlake import schemas
 from econlake.functions.batches import batch_function
-from econlake.operators import gram_lists, lexical, neighbors, quality, questions, star
+from econlake.operators import gram_lists, lexical, neighbors, quality, questions, star, tiles
 from econlake.operators.joins import KeyFilter
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
 from econlake.sources import tables
@@ -154,3 +154,13 @@ def test_the_queries_of_a_popular_cell_meet_it_in_small_blocks(spark, monkeypatc
     corpus = many_vectors(spark, "item_id", 3).withColumn("cell", (F.col("item_id") % 2).cast("int"))
     blocks = [size for (size,) in rows(neighbors.candidates(queries, corpus, broadcast_limit=0), "k")]
     assert sum(blocks) == 6_000 and max(blocks) < 2_500
+
+
+def test_a_corpus_is_scanned_in_small_batches(plain_session):
+    def measure(_, corpus):
+        yield pa.record_batch({"id": [corpus.num_rows]})
+
+    sides = tiles.in_one_cell(many_vectors(plain_session, "query_id", 1), many_vectors(plain_session, "item_id", 3_000))
+    scanned = tiles.compare_by_cell(*sides, measure, plain_session.range(0).schema.toNullable(), 1, 1, 1)
+    sizes = [size for (size,) in rows(scanned)]
+    assert sum(sizes) == 3_000 and max(sizes) < 500
