@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from econlake import schemas
 from econlake.functions.batches import batch_function
+from econlake.functions.stemming import stems
 from econlake.operators import gram_lists, lexical, neighbors, quality, questions, star, tiles
 from econlake.operators.joins import KeyFilter
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
@@ -164,3 +165,12 @@ def test_a_corpus_is_scanned_in_small_batches(plain_session):
     scanned = tiles.compare_by_cell(*sides, measure, plain_session.range(0).schema.toNullable(), 1, 1, 1)
     sizes = [size for (size,) in rows(scanned)]
     assert sum(sizes) == 3_000 and max(sizes) < 500
+
+
+def has_bounded_batches(result) -> bool:
+    return result.sparkSession.conf.get(BATCH_BYTES) == DEFAULT_SETTINGS[BATCH_BYTES]
+
+
+def test_words_are_stemmed_in_bounded_batches(plain_session):
+    stemmed = frame(plain_session, "words array<string>", [(["prices"],)]).select(stems("words"))
+    assert has_bounded_batches(stemmed) and rows(stemmed) == [(["price"],)]
