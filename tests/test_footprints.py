@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from econlake import schemas
 from econlake.functions.batches import batch_function
 from econlake.functions.stemming import stems
-from econlake.operators import gram_lists, lexical, neighbors, quality, questions, star, tiles
+from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, star, tiles
 from econlake.operators.joins import KeyFilter
+from econlake.operators.vector_table import CHUNK
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
 from econlake.sources import tables
 from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
@@ -174,3 +175,16 @@ def has_bounded_batches(result) -> bool:
 def test_words_are_stemmed_in_bounded_batches(plain_session):
     stemmed = frame(plain_session, "words array<string>", [(["prices"],)]).select(stems("words"))
     assert has_bounded_batches(stemmed) and rows(stemmed) == [(["price"],)]
+
+
+def one_search(spark):
+    return frame(spark, schemas.SEARCH_REQUESTS, [(1, "q", 5, None, vector(1))])
+
+
+def one_vector(spark, ref_type: str, ref_id: str):
+    return frame(spark, schemas.VECTOR_STORE, [(ref_type, ref_id, vector(1), None, None)])
+
+
+def test_chunks_are_searched_in_bounded_batches(plain_session):
+    hits = search.nearest_chunks(one_search(plain_session), one_vector(plain_session, CHUNK, "1_0000"))
+    assert has_bounded_batches(hits) and rows(hits) == [(1, 1, "1_0000", 1.0)]
