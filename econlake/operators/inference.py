@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from econlake import schemas
+from econlake.functions.batches import map_batches
 from econlake.models.embedders import Embedder
 from econlake.models.text import INSTRUCTIONS, Prompt, TextModel
 from econlake.retries import Retry
@@ -111,7 +112,7 @@ def _with_results(rows: DataFrame, run: Callable, name: str, kind: DataType, tas
             yield batch.append_column(name, results).append_column("error", pa.array(errors, pa.string()))
 
     schema = StructType(list(rows.schema)).add(name, kind).add("error", schemas.STRING)
-    return rows.repartition(tasks).mapInArrow(extend, schema)
+    return map_batches(rows.repartition(tasks), extend, schema)
 
 
 def _outcome(call: Callable, *arguments: object) -> tuple:

@@ -1,5 +1,7 @@
 """What jobs broadcast, shuffle and hand to Python. All questions, texts and figures here are made up for the tests."""
 
+import inspect
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from econlake import schemas
 from econlake.functions.batches import batch_function
 from econlake.functions.stemming import stems
 from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, star, tiles
+from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
 from econlake.operators.vector_table import CHUNK
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
@@ -188,3 +191,17 @@ def one_vector(spark, ref_type: str, ref_id: str):
 def test_chunks_are_searched_in_bounded_batches(plain_session):
     hits = search.nearest_chunks(one_search(plain_session), one_vector(plain_session, CHUNK, "1_0000"))
     assert has_bounded_batches(hits) and rows(hits) == [(1, 1, "1_0000", 1.0)]
+
+
+def test_long_texts_are_chunked_a_few_at_a_time(plain_session):
+    class Watched(Chunking):
+        def split(self, text):
+            caller = inspect.currentframe()
+            while "texts" not in caller.f_locals:
+                caller = caller.f_back
+            return [str(len(caller.f_locals["texts"]))]
+
+    text = F.repeat(F.format_string("%04d ", "id"), 20_000)
+    documents = plain_session.range(200, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    together = [int(count) for (count,) in rows(chunk_texts(documents, Watched()), "text")]
+    assert len(together) == 200 and max(together) < 30
