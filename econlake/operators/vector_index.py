@@ -244,7 +244,9 @@ def _audit(means: RoutedCentres, placed: DataFrame) -> DataFrame:
     AUDIT_MARGIN standard errors, which come to nothing where it holds them all.
     """
     drawn = placed.where(as_share(F.xxhash64("ref_type", "ref_id")) <= F.col("audited"))
-    checked = means.assign(drawn, "nearest").withColumn("depth", means.depth(F.col("nearest")))
+    # Written out between the two steps, so that no task needs a Python worker for each.
+    checked = materialize(means.assign(drawn, "nearest"), "audited")
+    checked = checked.withColumn("depth", means.depth(F.col("nearest")))
     share = F.avg((F.col("cell") == F.col("nearest")).cast("int"))
     error = F.sqrt(SETTLED_SHARE * (1 - SETTLED_SHARE) * (1 - F.max("audited")) / F.count("*"))
     return checked.groupBy("ref_type").agg(

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from econlake import schemas
 from econlake.functions.batches import batch_function
 from econlake.functions.stemming import stems
-from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, star, tiles
+from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, star, tiles, vector_index
 from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
+from econlake.operators.regions import RoutedCentres
 from econlake.operators.vector_table import CHUNK
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
 from econlake.sources import tables
 from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
-from tests.support import at, catalogs_of, frame, physical_plan, rows
+from tests.support import at, catalogs_of, frame, physical_plan, rows, vector
 
 
 @pytest.fixture
@@ -205,3 +206,18 @@ def test_long_texts_are_chunked_a_few_at_a_time(plain_session):
     documents = plain_session.range(200, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
     together = [int(count) for (count,) in rows(chunk_texts(documents, Watched()), "text")]
     assert len(together) == 200 and max(together) < 30
+
+
+def chained_workers(result) -> list[str]:
+    return [stage for stage in stages_under("ArrowEvalPython", physical_plan(result)) if "ArrowEvalPython" in stage]
+
+
+def two_cells(spark):
+    columns = "ref_type string, ref_id string, cell int, members long, embedding array<float>"
+    return frame(spark, columns, [("item", "a", 0, 1, vector(1)), ("item", "b", 1, 1, vector(0, 1))])
+
+
+def test_auditing_cells_takes_one_python_worker_for_each_task(spark):
+    audit = vector_index._audit(RoutedCentres(two_cells(spark)), two_cells(spark).withColumn("audited", F.lit(1.0)))
+    assert not chained_workers(audit)
+    assert rows(audit, "is_settled") == [(True,)]
