@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from econlake import schemas
 from econlake.functions.batches import batch_function, map_batches
@@ -112,6 +112,28 @@ class Centres:
         joined = assigned.join(centres if self._shared is None else F.broadcast(centres), ["ref_type", "cell"], "left")
         return joined.withColumn("centre_similarity", cosine("embedding", "centre")).drop("centre")
 
+    def place(self, vectors: DataFrame) -> DataFrame:
+        """`assign` and `with_similarity` in a single Python worker, for vectors whose types all have centres."""
+        if self._shared is None:
+            return self.with_similarity(self.assign(vectors))
+        shared = self._shared
+        fields = StructType().add("cell", self.frame.schema["cell"].dataType).add("centre_similarity", schemas.DOUBLE)
+
+        @batch_function(fields)
+        def nearest_cell(types: pa.Array, embeddings: pa.Array) -> pa.Array:
+            cell_type, by_type = shared.value
+            found, similarities = np.zeros(len(types), np.int64), np.zeros(len(types))
+            for ref_type, rows in split_by(types):
+                cells, _, centres = by_type[ref_type]
+                for part in np.array_split(rows, -(-len(rows) // _VECTORS_PER_PRODUCT)):
+                    directions = as_directions(embeddings.take(part))
+                    nearest = neighbors.similarity_steps(directions @ centres.T).argmax(axis=1)
+                    found[part] = cells[nearest]
+                    similarities[part] = np.einsum("ij,ij->i", directions, centres[nearest]).clip(-1, 1)
+            return pa.StructArray.from_arrays([pa.array(found, cell_type), pa.array(similarities)], fields.names)
+
+        return vectors.withColumn("placed", nearest_cell("ref_type", "embedding")).select(*vectors.columns, "placed.*")
+
     def _probe_by_tiles(self, vectors: DataFrame, count: int, min_members: int, cells_type: ArrayType) -> DataFrame:
         at_most = max(count, min_members)
         queries = vectors.select(

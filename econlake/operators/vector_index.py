@@ -56,7 +56,7 @@ def place(centres: DataFrame, vectors: DataFrame) -> VectorIndex:
     newcomers = usable.join(occupied, "ref_type", "left_anti").withColumn("cell", F.lit(0))
     added = mean_directions(newcomers, _CELL)
     all_centres = Centres(materialize(occupied.select(added.columns).union(added), "centres"))
-    placed = all_centres.with_similarity(all_centres.assign(usable)).drop("direction")
+    placed = all_centres.place(usable).drop("direction")
     unusable = vectors.where(~is_usable("embedding")).select("ref_type", "ref_id")
     return VectorIndex(all_centres.frame, placed.unionByName(unusable, allowMissingColumns=True))
 

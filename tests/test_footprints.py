@@ -221,3 +221,12 @@ def test_auditing_cells_takes_one_python_worker_for_each_task(spark):
     audit = vector_index._audit(RoutedCentres(two_cells(spark)), two_cells(spark).withColumn("audited", F.lit(1.0)))
     assert not chained_workers(audit)
     assert rows(audit, "is_settled") == [(True,)]
+
+
+def test_placing_vectors_takes_one_python_worker_for_each_task(spark):
+    fresh = [("item", "c", vector(3, 4)), ("item", "tied", vector(1, 1)), ("other", "d", vector(2))]
+    vectors = frame(spark, "ref_type string, ref_id string, embedding array<float>", fresh)
+    members = vector_index.place(two_cells(spark), vectors).members
+    assert not chained_workers(members)
+    expected = [("c", 1, pytest.approx(0.8)), ("d", 0, 1.0), ("tied", 0, pytest.approx(0.5**0.5))]
+    assert rows(members, "ref_id", "cell", "centre_similarity") == expected
