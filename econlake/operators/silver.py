@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from econlake.functions.text import clean_code
-from econlake.operators.joins import null_safe_join
+from econlake.operators.joins import KeyFilter, null_safe_join
 from econlake.operators.ranking import first_per_group
 from econlake.session import materialize
 
@@ -44,8 +44,10 @@ def observations(bronze: DataFrame) -> DataFrame:
 def changes(before: DataFrame, after: DataFrame, batch: DataFrame) -> DataFrame:
     """The Silver rows `after` a batch was merged, each with its `action`: 'inserted', 'revised' or 'unchanged'.
 
-    Only the batch's figures are compared, so a small batch shuffles neither state of the table.
+    Only the batch's figures are compared, and only the rows of its series are shuffled.
     """
+    series = KeyFilter.of(batch, SERIES)
+    before = series.near(before)
     touched = batch.select(*FIGURE, F.lit(True).alias("touched"))
     stored = null_safe_join(before, touched, FIGURE, "left_semi").select(*FIGURE, F.struct("value").alias("stored"))
     action = (
@@ -54,7 +56,8 @@ def changes(before: DataFrame, after: DataFrame, batch: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     former = materialize(null_safe_join(touched, stored, FIGURE, "left"), "former-values")
-    return null_safe_join(after, former, FIGURE, "left").select(*after.columns, action.alias("action"))
+    compared = null_safe_join(series.near(after), former, FIGURE, "left").select(*after.columns, action.alias("action"))
+    return compared.unionByName(series.far(after).withColumn("action", F.lit("unchanged")))
 
 
 def _precedence(cleaned: DataFrame) -> list[Column]:

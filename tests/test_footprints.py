@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from econlake import schemas
 from econlake.functions.batches import batch_function
 from econlake.functions.stemming import stems
-from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, star, tiles, vector_index
+from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, silver, star, tiles, vector_index
 from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
@@ -230,3 +230,14 @@ def test_placing_vectors_takes_one_python_worker_for_each_task(spark):
     assert not chained_workers(members)
     expected = [("c", 1, pytest.approx(0.8)), ("d", 0, 1.0), ("tied", 0, pytest.approx(0.5**0.5))]
     assert rows(members, "ref_id", "cell", "centre_similarity") == expected
+
+
+def test_showing_what_a_batch_changed_shuffles_only_its_series(spark, lake, large_cluster, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    lake.silver.replace(bronze_of(spark, {}, {"year": 2019}, {"country_code": "BBB", "year": 2018}))
+    before, batch = lake.silver.read(), bronze_of(spark, {"value": 2.0}, {"country_code": None, "year": 2021})
+    lake.silver.append(batch)
+    merged = silver.changes(before, lake.silver.read(), batch)
+    assert not whole_shuffles("observations/commit=000000001", physical_plan(merged))
+    expected = [(2018, "unchanged"), (2019, "unchanged"), (2020, "revised"), (2021, "inserted")]
+    assert rows(merged, "year", "action") == expected
