@@ -241,3 +241,14 @@ def test_showing_what_a_batch_changed_shuffles_only_its_series(spark, lake, larg
     assert not whole_shuffles("observations/commit=000000001", physical_plan(merged))
     expected = [(2018, "unchanged"), (2019, "unchanged"), (2020, "revised"), (2021, "inserted")]
     assert rows(merged, "year", "action") == expected
+
+
+def one_chunk(spark):
+    return frame(spark, schemas.CHUNKS, [{"chunk_id": "1_0000", "doc_id": "1"}])
+
+
+def test_reports_are_searched_in_bounded_batches(plain_session):
+    spark = plain_session
+    vectors, reports = one_vector(spark, CHUNK, "1_0000"), frame(spark, "doc_id string, title string", [("1", "Rice")])
+    hits = search.unified(one_search(spark), vectors, indicators_of(spark), one_chunk(spark), reports)
+    assert has_bounded_batches(hits) and rows(hits, "title") == [("Rice",)]
