@@ -16,6 +16,7 @@ from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
 from econlake.operators.vector_table import CHUNK
+from econlake.plans.ingestion import report_chunks
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
 from econlake.sources import tables
 from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
@@ -252,3 +253,8 @@ def test_reports_are_searched_in_bounded_batches(plain_session):
     vectors, reports = one_vector(spark, CHUNK, "1_0000"), frame(spark, "doc_id string, title string", [("1", "Rice")])
     hits = search.unified(one_search(spark), vectors, indicators_of(spark), one_chunk(spark), reports)
     assert has_bounded_batches(hits) and rows(hits, "title") == [("Rice",)]
+
+
+def test_new_editions_are_cut_in_bounded_batches(plain_session):
+    chunks = report_chunks(frame(plain_session, "doc_id string, text string", [("1", "Rice.")]), Chunking())
+    assert has_bounded_batches(chunks) and rows(chunks, "chunk_id", "text") == [("1_0000", "Rice.")]
