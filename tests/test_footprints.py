@@ -15,7 +15,7 @@ from econlake.operators import gram_lists, lexical, neighbors, quality, question
 from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
-from econlake.operators.vector_table import CHUNK
+from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans.ingestion import report_chunks
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
 from econlake.sources import tables
@@ -258,3 +258,9 @@ def test_reports_are_searched_in_bounded_batches(plain_session):
 def test_new_editions_are_cut_in_bounded_batches(plain_session):
     chunks = report_chunks(frame(plain_session, "doc_id string, text string", [("1", "Rice.")]), Chunking())
     assert has_bounded_batches(chunks) and rows(chunks, "chunk_id", "text") == [("1_0000", "Rice.")]
+
+
+def test_indicators_are_searched_in_bounded_batches(plain_session):
+    vectors = one_vector(plain_session, INDICATOR, "GVO")
+    hits = search.nearest_indicators(one_search(plain_session), vectors, indicators_of(plain_session))
+    assert has_bounded_batches(hits) and rows(hits, "indicator_code") == [("GVO",)]
