@@ -12,6 +12,7 @@ from econlake import schemas
 from econlake.functions.batches import batch_function
 from econlake.functions.stemming import stems
 from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, silver, star, tiles, vector_index
+from econlake.operators.centres import Centres
 from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
@@ -264,3 +265,8 @@ def test_indicators_are_searched_in_bounded_batches(plain_session):
     vectors = one_vector(plain_session, INDICATOR, "GVO")
     hits = search.nearest_indicators(one_search(plain_session), vectors, indicators_of(plain_session))
     assert has_bounded_batches(hits) and rows(hits, "indicator_code") == [("GVO",)]
+
+
+def test_cells_are_probed_in_bounded_batches(plain_session):
+    probing = Centres(two_cells(plain_session)).probe(two_cells(plain_session), 2)
+    assert has_bounded_batches(probing) and rows(probing, "ref_id", "cells") == [("a", [0, 1]), ("b", [1, 0])]
