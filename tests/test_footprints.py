@@ -270,3 +270,10 @@ def test_indicators_are_searched_in_bounded_batches(plain_session):
 def test_cells_are_probed_in_bounded_batches(plain_session):
     probing = Centres(two_cells(plain_session)).probe(two_cells(plain_session), 2)
     assert has_bounded_batches(probing) and rows(probing, "ref_id", "cells") == [("a", [0, 1]), ("b", [1, 0])]
+
+
+def test_chunking_keeps_the_batch_size_that_a_session_has_chosen(plain_session):
+    documents = frame(plain_session, "doc_id string, text string", [("1", "Rice.")])
+    assert has_bounded_batches(chunk_texts(documents))
+    plain_session.conf.set(BATCH_BYTES, "9m")
+    assert chunk_texts(documents).sparkSession.conf.get(BATCH_BYTES) == "9m"
