@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from econlake import schemas
+from econlake.functions.batches import batch_function
 from econlake.functions.codebooks import Codebook
 from econlake.functions.vectors import as_directions, as_vectors, cosine, fingerprint, pack
 from econlake.operators import neighbors
+from econlake.operators.joins import never_broadcast
 from econlake.operators.ranking import sample_per_group
 from econlake.operators.tiles import compare_by_cell
 from econlake.operators.vector_index import TRIALS
@@ -87,7 +89,7 @@ def shortlists(
         members[cell] = count
     shared = queries.sparkSession.sparkContext.broadcast(tuple(codebook))
 
-    @F.arrow_udf("array<int>")
+    @batch_function(ArrayType(schemas.INT))
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
         orders = Codebook(*shared.value).cell_order(as_directions(embeddings)).astype(np.int32)
         needed = (members[orders].cumsum(axis=1) < max_k).sum(axis=1) + 1
@@ -104,10 +106,13 @@ def shortlists(
 def rerank(listed: DataFrame, queries: DataFrame, vectors: DataFrame, max_k: int) -> DataFrame:
     """Each query's `k` best of its listed items, by the true similarity of their vectors (`ref_id`, `embedding`)."""
     wanted = vectors.withColumnRenamed("ref_id", "item_id").join(listed, "item_id", "left_semi")
+    # Written out, so that the task that compares the vectors needs no second Python worker to pack them.
+    stored = materialize(wanted.select("item_id", pack("embedding").alias("stored")), "listed-vectors")
+    asked = materialize(queries.select("query_id", "k", pack("embedding").alias("asked")), "asked-vectors")
     pairs = (
         listed.select("query_id", "item_id")
-        .join(wanted.select("item_id", pack("embedding").alias("stored")), "item_id")
-        .join(queries.select("query_id", "k", pack("embedding").alias("asked")), "query_id")
+        .join(never_broadcast(stored), "item_id")
+        .join(asked, "query_id")
         .select("query_id", "k", "item_id", F.round(cosine("asked", "stored"), 6).alias("similarity"))
     )
     return neighbors.ranked(pairs, max_k)

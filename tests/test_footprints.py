@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from econlake import schemas
 from econlake.functions.batches import batch_function
 from econlake.functions.stemming import stems
-from econlake.operators import gram_lists, lexical, neighbors, quality, questions, search, silver, star, tiles, vector_index
+from econlake.operators import gram_lists, lexical, neighbors, quality, quantization, questions, search, silver, star, tiles, vector_index
 from econlake.operators.centres import Centres
 from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
@@ -277,3 +277,11 @@ def test_chunking_keeps_the_batch_size_that_a_session_has_chosen(plain_session):
     assert has_bounded_batches(chunk_texts(documents))
     plain_session.conf.set(BATCH_BYTES, "9m")
     assert chunk_texts(documents).sparkSession.conf.get(BATCH_BYTES) == "9m"
+
+
+def test_reranking_takes_one_python_worker_for_each_task(spark):
+    listed = frame(spark, "query_id long, item_id long", [(0, 2), (0, 1)])
+    queries = many_vectors(spark, "query_id", 100).withColumn("k", F.lit(1))
+    ranked = quantization.rerank(listed, queries, many_vectors(spark, "ref_id", 100), 1)
+    assert not chained_workers(ranked)
+    assert rows(ranked) == [(0, 1, 1, 1.0)]
