@@ -17,6 +17,7 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # Settings that are fixed once a session has started.
 STARTUP_SETTINGS = {
@@ -37,6 +38,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A Python worker holds some ten times its batch of vectors or texts, and Spark would send it up to 64 MB.
     BATCH_BYTES: "2m",
+    # A task sorts its whole split to drop repeats, and observations take over twenty times their size on disk.
+    SPLIT_BYTES: "16m",
     # No stream drops late rows, so their state never expires and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

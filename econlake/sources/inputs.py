@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from econlake import schemas
 from econlake.operators.star import Catalogs
+from econlake.session import SPLIT_BYTES, use_defaults
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -12,7 +13,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema, in splits that a task can sort in memory."""
+    use_defaults(spark, SPLIT_BYTES)
     return spark.read.schema(schemas.INPUTS[name]).parquet(input_path(data_dir, name))
 
 

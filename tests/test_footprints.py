@@ -18,8 +18,9 @@ from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans.ingestion import report_chunks
-from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, use_defaults
+from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, SPLIT_BYTES, use_defaults
 from econlake.sources import tables
+from econlake.sources.inputs import read_input
 from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
 from tests.support import at, catalogs_of, frame, physical_plan, rows, vector
 
@@ -134,6 +135,7 @@ def test_facts_tested_by_their_hashes_get_the_same_report(spark):
 def plain_session(spark):
     """The session without the library's bounds, as if the caller had built it."""
     spark.conf.unset(BATCH_BYTES)
+    spark.conf.unset(SPLIT_BYTES)
     yield spark
     use_defaults(spark, *DEFAULT_SETTINGS)
 
@@ -285,3 +287,13 @@ def test_reranking_takes_one_python_worker_for_each_task(spark):
     ranked = quantization.rerank(listed, queries, many_vectors(spark, "ref_id", 100), 1)
     assert not chained_workers(ranked)
     assert rows(ranked) == [(0, 1, 1, 1.0)]
+
+
+def test_an_input_is_read_in_small_splits_however_few_cores_there_are(plain_session, tmp_path):
+    values = plain_session.range(5_000_000, numPartitions=4).select(F.rand(0).alias("value"))
+    values.write.parquet(str(tmp_path / "bronze_observations.parquet"))
+    plain_session.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert read_input(plain_session, str(tmp_path), "bronze_observations").rdd.getNumPartitions() >= 3
+    finally:
+        plain_session.conf.unset("spark.sql.files.minPartitionNum")
