@@ -26,6 +26,8 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     folder = scratch_path(spark, "replay")
     arrival = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(batches))
-    table.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(folder)
+    # One write for each batch streams its rows, where a partitioned write would sort every task's whole input.
+    for number in range(batches):
+        table.where(arrival == number).write.parquet(f"{folder}/arrival={number}")
     written = files.count(spark, f"{folder}/arrival=*/*.parquet")
     return arriving_files(spark, folder, table.schema, math.ceil(written / batches))

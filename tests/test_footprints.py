@@ -21,6 +21,7 @@ from econlake.plans.ingestion import report_chunks
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, SPLIT_BYTES, use_defaults
 from econlake.sources import tables
 from econlake.sources.inputs import read_input
+from econlake.streaming.feeds import replay
 from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
 from tests.support import at, catalogs_of, frame, physical_plan, rows, vector
 
@@ -297,3 +298,11 @@ def test_an_input_is_read_in_small_splits_however_few_cores_there_are(plain_sess
         assert read_input(plain_session, str(tmp_path), "bronze_observations").rdd.getNumPartitions() >= 3
     finally:
         plain_session.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_table_is_dealt_into_stream_batches_without_a_sort(spark, tmp_path, written_plans):
+    spark.range(100).write.parquet(str(tmp_path / "table"))
+    replay(spark.read.parquet(str(tmp_path / "table")))
+    paths, plans = zip(*written_plans[1:])
+    assert rows(spark.read.parquet(*paths)) == [(n,) for n in range(100)]
+    assert len(plans) == 3 and not any("Sort " in plan for plan in plans)
