@@ -12,7 +12,7 @@ from econlake.functions.vectors import is_usable
 from econlake.models.embedders import DOCUMENT_MODE, QUERY_MODE
 from econlake.operators import vector_table
 from econlake.operators.inference import Embedding, in_waves
-from econlake.operators.joins import null_safe_join
+from econlake.operators.joins import KeyFilter, null_safe_join
 from econlake.operators.vector_table import KEY
 from econlake.plans.codes import StoredCodes
 from econlake.plans.indexes import StoredIndex
@@ -94,7 +94,8 @@ def sync(index: StoredIndex | StoredCodes, vectors: DataFrame) -> DataFrame:
     changes = materialize(index.differences(vectors.where(is_usable("embedding"))), "index-changes")
     if not changes.isEmpty():
         is_removed = F.col("change") == "removed"
-        fresh = vectors.select(*KEY, "embedding").join(changes.where(~is_removed), KEY, "left_semi")
+        nearby = KeyFilter.of(changes, KEY).near(vectors.select(*KEY, "embedding"))
+        fresh = nearby.join(changes.where(~is_removed), KEY, "left_semi")
         updates = fresh.unionByName(changes.where(is_removed).select(KEY), allowMissingColumns=True)
         index.update(materialize(updates, "changed-vectors"))
     return changes

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from econlake.operators.joins import KeyFilter
 from econlake.sources import files
 from econlake.sources.tables import COMMIT, Live, Table
 
@@ -38,7 +39,11 @@ class HashedTable(Table):
         nearby = replace(self, only=self._parts_of(keys, self.owner())).read()
         touched = self._parts_of(nearby.join(keys, keys.columns, "left_semi"), self.owner())
         if touched:
-            number = self._write_folder(replace(self, only=touched).read().join(keys, keys.columns, "left_anti"))
+            rows = replace(self, only=touched).read()
+            typed = keys.to(rows.select(keys.columns).schema.toNullable())
+            gone = KeyFilter.of(typed, keys.columns) if self._is_large(rows) else KeyFilter(keys.columns)
+            kept = gone.near(rows).join(keys, keys.columns, "left_anti").unionByName(gone.far(rows))
+            number = self._write_folder(kept)
             # A part that has lost its last row needs a folder too, to supersede the earlier ones.
             for part in touched:
                 files.create_folder(self.spark, f"{self._folder(number)}/{PART}={part}")

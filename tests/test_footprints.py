@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 from econlake import schemas
 from econlake.functions.batches import batch_function
 from econlake.functions.stemming import stems
-from econlake.operators import gram_lists, lexical, neighbors, quality, quantization, questions, search, silver, star, tiles, vector_index
+from econlake.operators import (
+    gram_lists,
+    lexical,
+    neighbors,
+    quality,
+    quantization,
+    questions,
+    search,
+    silver,
+    star,
+    tiles,
+    vector_index,
+)
 from econlake.operators.centres import Centres
 from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
@@ -306,3 +318,11 @@ def test_a_table_is_dealt_into_stream_batches_without_a_sort(spark, tmp_path, wr
     paths, plans = zip(*written_plans[1:])
     assert rows(spark.read.parquet(*paths)) == [(n,) for n in range(100)]
     assert len(plans) == 3 and not any("Sort " in plan for plan in plans)
+
+
+def test_removing_vectors_shuffles_none_of_the_others(spark, lake, large_cluster, written_plans, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    lake.import_vectors(frame(spark, schemas.VECTOR_STORE, [("item", name, vector(1), None, None) for name in "abc"]))
+    lake.vectors.remove(frame(spark, "ref_type string, ref_id string", [("item", "b"), ("item", None)]))
+    assert not whole_shuffles("current/commit=000000001", written_plans[-1][1])
+    assert rows(lake.vectors.read(), "ref_id") == [("a",), ("c",)]
