@@ -326,3 +326,8 @@ def test_removing_vectors_shuffles_none_of_the_others(spark, lake, large_cluster
     lake.vectors.remove(frame(spark, "ref_type string, ref_id string", [("item", "b"), ("item", None)]))
     assert not whole_shuffles("current/commit=000000001", written_plans[-1][1])
     assert rows(lake.vectors.read(), "ref_id") == [("a",), ("c",)]
+
+
+def test_report_vectors_are_averaged_in_bounded_batches(plain_session):
+    means = search.report_vectors(one_vector(plain_session, CHUNK, "1_0000"), one_chunk(plain_session))
+    assert has_bounded_batches(means) and rows(means) == [("1", vector(1))]
