@@ -277,8 +277,8 @@ def test_new_editions_are_cut_in_bounded_batches(plain_session):
 
 
 def test_indicators_are_searched_in_bounded_batches(plain_session):
-    vectors = one_vector(plain_session, INDICATOR, "GVO")
-    hits = search.nearest_indicators(one_search(plain_session), vectors, indicators_of(plain_session))
+    vectors, indicators = one_vector(plain_session, INDICATOR, "GVO"), named_indicators(plain_session, {"GVO": "Rice"})
+    hits = search.nearest_indicators(one_search(plain_session), vectors, indicators)
     assert has_bounded_batches(hits) and rows(hits, "indicator_code") == [("GVO",)]
 
 
