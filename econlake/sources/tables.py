@@ -92,7 +92,8 @@ class Table:
             return self._declared(self.merge(changes))
         base, changed = self._versions(live._replace(appends=[])), changes.select(*self.key).distinct()
         leading = self.key[:_LEADING_COLUMNS]
-        touched = KeyFilter.of(changes, leading) if self._is_large(base) else KeyFilter(leading)
+        hash_alike = base.select(*leading).dtypes == changes.select(*leading).dtypes
+        touched = KeyFilter.of(changes, leading) if hash_alike and self._is_large(base) else KeyFilter(leading)
         near = touched.near(base)
         merged = self.merge(null_safe_join(near, changed, self.key, "left_semi").unionByName(changes))
         untouched = null_safe_join(near, changed, self.key, "left_anti").unionByName(touched.far(base))

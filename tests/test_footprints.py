@@ -1,6 +1,7 @@
 """What jobs broadcast, shuffle and hand to Python. All questions, texts and figures here are made up for the tests."""
 
 import inspect
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans.ingestion import report_chunks
-from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, SPLIT_BYTES, use_defaults
+from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, SPLIT_BYTES, materialize, use_defaults
 from econlake.sources import tables
 from econlake.sources.inputs import read_input
 from econlake.streaming.feeds import replay
@@ -134,6 +135,15 @@ def test_reading_a_large_table_shuffles_only_its_changed_series(spark, lake, lar
     assert rows(current, "country_code", "year", "value") == expected
 
 
+def test_an_origin_with_narrower_keys_is_still_superseded(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    origin = materialize(frame(spark, "id int, text string", [(1, "old"), (2, "kept")]), "origin")
+    fresh = frame(spark, "id long, text string", [(1, "new")])
+    table = lake.table("t", fresh.schema, key=("id",), merge=partial(tables.last_written, key=["id"]), origin=origin)
+    table.append(fresh)
+    assert rows(table.read()) == [(1, "new"), (2, "kept")]
+
+
 def test_facts_tested_by_their_hashes_get_the_same_report(spark):
     built = star.build(bronze_of(spark, {}, {"year": 2019}), catalogs_of(spark, ["AAA"], ["GVO"]), at(1))
     good, repeated = rows(built.fact_economic_indicators, *quality.FACT_GRAIN)
