@@ -27,7 +27,12 @@ def batch_function(returns: DataType) -> Callable[[Callable[..., pa.Array]], Cal
     return decorate
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Bound the batches of the session that `rows` belong to. A `batch_function` can reach only the active one."""
+    use_defaults(rows.sparkSession, BATCH_BYTES)
+    return rows
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
     """`mapInArrow` over batches of a bounded number of bytes."""
-    use_defaults(rows.sparkSession, BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    return in_small_batches(rows).mapInArrow(function, schema)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from econlake.functions.batches import in_small_batches
 from econlake.functions.stemming import stems
 from econlake.functions.text import terms
 from econlake.operators import max_score
@@ -28,7 +29,7 @@ class TermIndex(NamedTuple):
 
 def postings(items: DataFrame) -> DataFrame:
     """How many `times` each `item_id` has each stemmed `term` in its `text`, and the item's `length` in terms."""
-    stemmed = items.select("item_id", stems(terms("text")).alias("terms"))
+    stemmed = in_small_batches(items).select("item_id", stems(terms("text")).alias("terms"))
     # The outer form keeps Spark from stemming every text once more to test for an empty list.
     occurrences = stemmed.select("item_id", F.size("terms").alias("length"), F.explode_outer("terms").alias("term"))
     return occurrences.dropna(subset="term").groupBy("term", "item_id", "length").agg(F.count("*").alias("times"))

@@ -19,6 +19,7 @@ from econlake.operators import (
     quality,
     quantization,
     questions,
+    relevance,
     search,
     silver,
     star,
@@ -341,3 +342,30 @@ def test_removing_vectors_shuffles_none_of_the_others(spark, lake, large_cluster
 def test_report_vectors_are_averaged_in_bounded_batches(plain_session):
     means = search.report_vectors(one_vector(plain_session, CHUNK, "1_0000"), one_chunk(plain_session))
     assert has_bounded_batches(means) and rows(means) == [("1", vector(1))]
+
+
+@pytest.fixture
+def second_session(spark, monkeypatch):
+    """A session other than the active one, in which a Python function fails on a batch of over 3 MB."""
+    arrow_udf = F.arrow_udf
+
+    def watched_udf(function, returns):
+        def watched(*columns: pa.Array) -> pa.Array:
+            if (size := sum(column.nbytes for column in columns)) > 3 << 20:
+                raise MemoryError(f"a batch of {size} bytes")
+            return function(*columns)
+
+        return arrow_udf(watched, returns)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    return spark.newSession()
+
+
+def many_texts(spark, count: int, words: int, *names: str):
+    text = F.concat(F.repeat(F.lit("prices "), words), F.repeat(F.lit(" "), (F.col("id") % 2).cast("int")))
+    return spark.range(count, numPartitions=1).select("id", text).toDF(*names)
+
+
+def test_texts_are_stemmed_in_small_batches_in_any_session(second_session):
+    postings = relevance.postings(many_texts(second_session, 60, 10_000, "item_id", "text"))
+    assert rows(postings) == [("price", n, 10_000, 10_000) for n in range(60)]
