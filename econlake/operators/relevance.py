@@ -115,7 +115,7 @@ def fuse(limit: int, **rankings: DataFrame) -> DataFrame:
 
 def _needed_terms(searches: DataFrame) -> DataFrame:
     needed = F.sort_array(F.array_distinct(stems(terms("q"))))
-    return materialize(searches.select("query_id", needed.alias("needed")), "search-terms")
+    return materialize(in_small_batches(searches).select("query_id", needed.alias("needed")), "search-terms")
 
 
 def _rarity() -> Column:

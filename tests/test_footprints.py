@@ -369,3 +369,8 @@ def many_texts(spark, count: int, words: int, *names: str):
 def test_texts_are_stemmed_in_small_batches_in_any_session(second_session):
     postings = relevance.postings(many_texts(second_session, 60, 10_000, "item_id", "text"))
     assert rows(postings) == [("price", n, 10_000, 10_000) for n in range(60)]
+
+
+def test_searches_are_stemmed_in_small_batches_in_any_session(second_session):
+    needed = relevance._needed_terms(many_texts(second_session, 8_000, 70, "query_id", "q"))
+    assert rows(needed) == [(n, ["price"]) for n in range(8_000)]
