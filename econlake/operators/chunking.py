@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.functions.batches import batch_function
+from econlake.functions.batches import batch_function, in_small_batches
 from econlake.functions.keys import chunk_id
 
 # Where a chunk may end, best first: a paragraph, a line, a sentence before a space, any sentence mark.
@@ -53,7 +53,7 @@ def chunk_texts(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     def split(texts: pa.Array) -> pa.Array:
         return pa.array([chunking.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    pieces = documents.select(F.col("doc_id").cast("string"), split("text").alias("pieces"))
+    pieces = in_small_batches(documents).select(F.col("doc_id").cast("string"), split("text").alias("pieces"))
     # The outer form keeps Spark from cutting each text once more only to skip the blank ones.
     numbered = pieces.withColumn("total_chunks", F.size("pieces")).select(
         "doc_id", "total_chunks", F.posexplode_outer("pieces").alias("chunk_index", "text")

@@ -374,3 +374,9 @@ def test_texts_are_stemmed_in_small_batches_in_any_session(second_session):
 def test_searches_are_stemmed_in_small_batches_in_any_session(second_session):
     needed = relevance._needed_terms(many_texts(second_session, 8_000, 70, "query_id", "q"))
     assert rows(needed) == [(n, ["price"]) for n in range(8_000)]
+
+
+def test_new_editions_are_cut_in_small_batches_in_any_session(second_session):
+    chunks = report_chunks(many_texts(second_session, 80, 10_000, "doc_id", "text"), Chunking())
+    pieces = list(enumerate(Chunking().split("prices " * 10_000)))
+    assert rows(chunks, "doc_id", "chunk_index", "text") == sorted((str(n), *at) for n in range(80) for at in pieces)
