@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from econlake import schemas
-from econlake.functions.batches import batch_function, map_batches
+from econlake.functions.batches import batch_function, in_small_batches, map_batches
 from econlake.functions.vectors import as_directions, as_matrix, as_vectors, cosine, run_starts, split_by
 from econlake.operators import neighbors
 from econlake.session import collect_if_small
@@ -104,7 +104,7 @@ class Centres:
                             found[row] = cells
             return pa.array(found, pa.list_(cell_type))
 
-        return vectors.withColumn("cells", nearest_cells("ref_type", "embedding"))
+        return in_small_batches(vectors).withColumn("cells", nearest_cells("ref_type", "embedding"))
 
     def with_similarity(self, assigned: DataFrame) -> DataFrame:
         """Add `centre_similarity`, the cosine between each vector and the centre of its `cell`."""

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econlake.functions.batches import in_small_batches
 from econlake.functions.keys import as_share
 from econlake.functions.vectors import direction_key, is_usable, pack
 from econlake.operators import neighbors
@@ -193,7 +194,7 @@ def nearest_others(
 def _prepare(vectors: DataFrame) -> DataFrame:
     """Write the vectors once, packed and with their `direction` keys, for the many passes that follow."""
     columns = [direction_key("embedding").alias("direction"), pack("embedding").alias("embedding")]
-    return materialize(vectors.select("ref_type", "ref_id", *columns), "packed-vectors")
+    return materialize(in_small_batches(vectors).select("ref_type", "ref_id", *columns), "packed-vectors")
 
 
 def _cluster(vectors: DataFrame, broadcast_limit: int) -> VectorIndex:

@@ -380,3 +380,15 @@ def test_new_editions_are_cut_in_small_batches_in_any_session(second_session):
     chunks = report_chunks(many_texts(second_session, 80, 10_000, "doc_id", "text"), Chunking())
     pieces = list(enumerate(Chunking().split("prices " * 10_000)))
     assert rows(chunks, "doc_id", "chunk_index", "text") == sorted((str(n), *at) for n in range(80) for at in pieces)
+
+
+def test_vectors_are_packed_in_small_batches_in_any_session(second_session):
+    vectors = many_vectors(second_session, "ref_id", 1_000).withColumn("ref_type", F.lit("item"))
+    packed = vector_index._prepare(vectors)
+    assert rows(packed.select("ref_id", F.length("embedding"))) == [(n, 1 + 768 * 8) for n in range(1_000)]
+
+
+def test_cells_are_probed_in_small_batches_in_any_session(second_session):
+    vectors = many_vectors(second_session, "ref_id", 1_000).withColumn("ref_type", F.lit("item"))
+    probing = Centres(two_cells(spark)).probe(vectors, 2)
+    assert rows(probing, "ref_id", "cells") == [(n, [0, 1]) for n in range(1_000)]
