@@ -32,6 +32,7 @@ from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
 from econlake.operators.vector_table import CHUNK, INDICATOR
 from econlake.plans.ingestion import report_chunks
+from econlake.queries.corpus import chunk_documents
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, SPLIT_BYTES, materialize, use_defaults
 from econlake.sources import tables
 from econlake.sources.inputs import read_input
@@ -392,3 +393,10 @@ def test_cells_are_probed_in_small_batches_in_any_session(second_session):
     vectors = many_vectors(second_session, "ref_id", 1_000).withColumn("ref_type", F.lit("item"))
     probing = Centres(two_cells(spark)).probe(vectors, 2)
     assert rows(probing, "ref_id", "cells") == [(n, [0, 1]) for n in range(1_000)]
+
+
+def test_a_stored_corpus_is_chunked_in_bounded_batches_in_any_session(second_session, tmp_path):
+    many_texts(second_session, 2, 1, "doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    chunks = chunk_documents(second_session, str(tmp_path))
+    assert has_bounded_batches(chunks)
+    assert rows(chunks, "chunk_id", "text") == [("0_0000", "prices"), ("1_0000", "prices")]
