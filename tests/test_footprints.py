@@ -389,7 +389,7 @@ def test_vectors_are_packed_in_small_batches_in_any_session(second_session):
     assert rows(packed.select("ref_id", F.length("embedding"))) == [(n, 1 + 768 * 8) for n in range(1_000)]
 
 
-def test_cells_are_probed_in_small_batches_in_any_session(second_session):
+def test_cells_are_probed_in_small_batches_in_any_session(spark, second_session):
     vectors = many_vectors(second_session, "ref_id", 1_000).withColumn("ref_type", F.lit("item"))
     probing = Centres(two_cells(spark)).probe(vectors, 2)
     assert rows(probing, "ref_id", "cells") == [(n, [0, 1]) for n in range(1_000)]
