@@ -64,7 +64,9 @@ def report_vectors(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
 def item_vectors(vectors: DataFrame, indicators: DataFrame, chunks: DataFrame) -> DataFrame:
     """One vector per catalogued indicator and per report, with one of ITEM_TYPES as its `ref_type`."""
     of_indicators = indicator_vectors(vectors, indicators).withColumn("ref_type", F.lit("indicator"))
-    return of_indicators.unionByName(report_vectors(vectors, chunks).withColumn("ref_type", F.lit("document")))
+    # The shuffle ends the tasks that average, so that those that index the means need no second Python worker.
+    of_reports = report_vectors(vectors, chunks).hint("rebalance", "ref_id")
+    return of_indicators.unionByName(of_reports.withColumn("ref_type", F.lit("document")))
 
 
 def by_substring(searches: DataFrame, indicators: DataFrame) -> DataFrame:

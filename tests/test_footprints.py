@@ -400,3 +400,10 @@ def test_a_stored_corpus_is_chunked_in_bounded_batches_in_any_session(second_ses
     chunks = chunk_documents(second_session, str(tmp_path))
     assert has_bounded_batches(chunks)
     assert rows(chunks, "chunk_id", "text") == [("0_0000", "prices"), ("1_0000", "prices")]
+
+
+def test_indexing_report_vectors_takes_one_python_worker_for_each_task(spark, written_plans):
+    items = search.item_vectors(one_vector(spark, CHUNK, "1_0000"), indicators_of(spark), one_chunk(spark))
+    assert rows(vector_index._prepare(items), "ref_type", "ref_id") == [("document", "1")]
+    packing = [stage for _, plan in written_plans for stage in stages_under("ArrowEvalPython", plan)]
+    assert packing and not any("MapInArrow" in stage for stage in packing)
