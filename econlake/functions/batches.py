@@ -1,6 +1,7 @@
 """Functions that run in Python on Arrow batches, which are kept small however wide their rows are."""
 
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 
 import pyarrow as pa
@@ -36,3 +37,15 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
     """`mapInArrow` over batches of a bounded number of bytes."""
     return in_small_batches(rows).mapInArrow(function, schema)
+
+
+def string_lists(lists: Iterable[Iterable[str]]) -> pa.ListArray:
+    """Pack lists of strings as they come. `pa.array` would hold them all as Python objects, at many times the size."""
+    data, string_offsets, list_offsets = bytearray(), array("i", [0]), [0]
+    for strings in lists:
+        for string in strings:
+            data += string.encode()
+            string_offsets.append(len(data))
+        list_offsets.append(len(string_offsets) - 1)
+    packed = pa.StringArray.from_buffers(list_offsets[-1], pa.py_buffer(string_offsets), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(list_offsets, packed)

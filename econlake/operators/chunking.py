@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econlake import schemas
-from econlake.functions.batches import batch_function, in_small_batches
+from econlake.functions.batches import batch_function, in_small_batches, string_lists
 from econlake.functions.keys import chunk_id
 
 # Where a chunk may end, best first: a paragraph, a line, a sentence before a space, any sentence mark.
@@ -46,12 +46,13 @@ def chunk_texts(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     """Cut the `text` of every `doc_id` into numbered chunks, without a shuffle.
 
     Each cut depends on the one before, which no built-in expression can follow, so the cutting
-    itself runs in Python on Arrow batches.
+    itself runs in Python on Arrow batches. A session may choose large batches, so their texts are
+    decoded and cut one at a time.
     """
 
     @batch_function(schemas.STRINGS)
     def split(texts: pa.Array) -> pa.Array:
-        return pa.array([chunking.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        return string_lists(chunking.split(text.as_py()) for text in texts)
 
     pieces = in_small_batches(documents).select(F.col("doc_id").cast("string"), split("text").alias("pieces"))
     # The outer form keeps Spark from cutting each text once more only to skip the blank ones.

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from econlake import schemas
+from econlake.functions.batches import string_lists
 from econlake.models.embedders import HashingEmbedder
 from econlake.operators import reports
 from econlake.operators.chunking import Chunking, chunk_texts
@@ -51,6 +52,13 @@ def test_settings_that_could_not_advance_are_refused(size, overlap):
         Chunking(size, overlap)
 
 
+@pytest.mark.parametrize("lists", [[], [[], []], [[""]], [["a", "", "é𝛽\x00"], [], ["bc"], []]])
+def test_packed_chunks_come_back_unchanged(lists):
+    packed = string_lists(iter(lists))
+    packed.validate(full=True)
+    assert (str(packed.type), packed.to_pylist()) == ("list<item: string>", lists)
+
+
 def test_chunk_ids_grow_beyond_four_digits(spark):
     documents = frame(spark, schemas.CORPUS, [(7, "𝛽" * 10_001), (8, None), (9, " ")])
     chunks = rows(chunk_texts(documents, Chunking(1, 0)), "chunk_index", "chunk_id", "total_chunks", "char_count")

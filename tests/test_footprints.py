@@ -1,6 +1,7 @@
 """What jobs broadcast, shuffle and hand to Python. All questions, texts and figures here are made up for the tests."""
 
 import inspect
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -407,3 +408,28 @@ def test_indexing_report_vectors_takes_one_python_worker_for_each_task(spark, wr
     assert rows(vector_index._prepare(items), "ref_type", "ref_id") == [("document", "1")]
     packing = [stage for _, plan in written_plans for stage in stages_under("ArrowEvalPython", plan)]
     assert packing and not any("MapInArrow" in stage for stage in packing)
+
+
+def test_cutting_a_large_batch_takes_little_more_memory_than_its_chunks(plain_session, monkeypatch):
+    arrow_udf = F.arrow_udf
+
+    def traced_udf(function, returns):
+        def traced(texts: pa.Array) -> pa.Array:
+            # A first call may import modules, which are no part of the work.
+            function(texts[:1])
+            tracemalloc.start()
+            pieces = function(texts)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 1.5 * pieces.nbytes:
+                raise MemoryError(f"{peak} bytes held for {pieces.nbytes} bytes of chunks")
+            return pieces
+
+        return arrow_udf(traced, returns)
+
+    monkeypatch.setattr(F, "arrow_udf", traced_udf)
+    plain_session.conf.set(BATCH_BYTES, "64m")
+    text = "Rice costs 2 € a sack. " * 500
+    documents = plain_session.range(400, numPartitions=1).select("id", F.lit(text)).toDF("doc_id", "text")
+    counted = chunk_texts(documents).groupBy("chunk_index", "text").count()
+    assert rows(counted) == [(index, piece, 400) for index, piece in enumerate(Chunking().split(text))]
