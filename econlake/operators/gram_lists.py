stream_question_answers: index the catalog in small tasks

Symptom: Building the catalog's gram index spilled to disk, and each task held more as the catalog grew.
Evidence: Tasks were sized by bytes of text, but wide grams give several postings per byte. At 100 times sf0.1, six tasks gathered 104 million postings, spilled 2,128 MB and shuffled 1,855 MB.
Fix: Size the tasks by the number of wide grams and deal whole blocks of texts to them, so that postings are merged and written where they are made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3057 -> 2984 s, shuffle 9.10 -> 6.66 GB, spill 2.54 -> 0.00 GB, read 7.20 -> 7.47 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 839 -> 344 MB; at 6 GB of input CPU 15438 -> 14037 s, shuffle 70.18 -> 56.19 GB, spill 21.03 -> 4.91 GB, read 45.77 -> 46.68 GB, longest task 163 -> 20 s, peak JVM execution memory of a task 1107 -> 1023 MB; with hot keys, at 1 GB of input CPU 3224 -> 2997 s, shuffle 9.01 -> 6.57 GB, spill 2.54 -> 0.00 GB, read 7.17 -> 7.45 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 839 -> 344 MB.

@@ -52,9 +52,13 @@ def changes(given: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.agg(change.when(F.bool_or(differs), "edited").alias("change")).dropna(subset="change")
 
 
-def postings(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The `bits` of each gram and block. A block's texts lie together, so they are merged before the shuffle."""
+def postings(texts: DataFrame, widths: Sequence[int], tasks: int | None = None) -> DataFrame:
+    """The `bits` of each gram and block. A block's texts lie together, so they are merged before the shuffle.
+
+    Given a number of `tasks`, whole blocks of texts are dealt to them first, and no posting is shuffled.
+    """
     placed = texts.dropna(subset="text").select("segment", _block(), _bit(F.col("slot")).alias("bit"), "text")
+    placed = placed.repartitionByRange(tasks, *_BLOCK) if tasks else placed
     return lexical.text_grams(placed, widths).groupBy("gram", *_BLOCK).agg(F.bit_or("bit").alias("bits"))
 
 

@@ -19,6 +19,8 @@ from econlake.sources.tables import Table, last_written
 
 # New texts are unfolded by tasks of about this many bytes each.
 BYTES_PER_TASK = 16 * 2**20
+# Grams wider than a trigram seldom repeat within a block, so a task holds a posting for nearly every one.
+WIDE_GRAMS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,8 @@ class GramIndex:
         tasks = max(self.lake.spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
         places = {"segment": F.lit(self._lists().version() + 1), "slot": F.monotonically_increasing_id()}
         placed = materialize(texts.repartition(tasks, "item_id", "digest").withColumns(places), "new-texts")
-        self._lists().append(gram_lists.postings(placed, self.widths))
+        needed = size * sum(width > max(gram_lists.TRIGRAMS) for width in self.widths) // WIDE_GRAMS_PER_TASK
+        self._lists().append(gram_lists.postings(placed, self.widths, needed if needed > tasks else None))
         return placed
 
     def _texts(self) -> Table:

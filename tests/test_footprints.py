@@ -32,6 +32,7 @@ from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
 from econlake.operators.vector_table import CHUNK, INDICATOR
+from econlake.plans import text_indexes
 from econlake.plans.ingestion import report_chunks
 from econlake.queries.corpus import chunk_documents
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, SPLIT_BYTES, materialize, use_defaults
@@ -115,6 +116,22 @@ def test_unfolded_posting_lists_are_never_broadcast(spark):
     assert rows(held) == [("I0", 7), ("I2", 7)]
 
 
+def test_many_wide_grams_are_unfolded_by_more_tasks_and_never_shuffled(spark, lake, written_plans, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    odd = [("I0", None), ("I1", ""), ("I2", "twice"), ("I2", "twice"), ("blank", None), (None, "no id")]
+    usual = [(f"I{n}", f"barley harvest of district {n}") for n in range(cores * 400)]
+    texts = frame(spark, "item_id string, text string", usual + odd)
+    monkeypatch.setattr(text_indexes, "WIDE_GRAMS_PER_TASK", 15_000)
+    index = text_indexes.GramIndex.of_catalog(lake)
+    index.update(texts)
+
+    ((folder, plan),) = [(path, plan) for path, plan in written_plans if "/lists/" in path]
+    assert "hashpartitioning(gram" not in plan
+    assert len(spark.read.parquet(folder).inputFiles()) > 2 * cores
+    grams = lexical.text_grams(texts.dropna(), index.widths).distinct()
+    assert rows(index.holders(grams.select("gram")).distinct()) == rows(grams)
+
+
 def whole_shuffles(folder: str, plan: str) -> list[str]:
     """The stages that shuffle the files of a folder without filtering them by key first."""
     stages = stages_under("Exchange hashpartitioning", plan)
