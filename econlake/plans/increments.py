@@ -10,7 +10,7 @@ from econlake import schemas
 from econlake.operators import gram_lists, quality, silver, star, vector_table
 from econlake.operators.chunking import Chunking
 from econlake.operators.inference import Embedding
-from econlake.operators.joins import KeyFilter
+from econlake.operators.joins import KeyFilter, never_broadcast
 from econlake.operators.silver import FIGURE
 from econlake.operators.star import Catalogs, Star
 from econlake.operators.vector_table import CHUNK, KEY
@@ -36,15 +36,14 @@ def refresh_served_facts(
     """
     due = _merged_facts(lake, saved_pages, catalogs, scope)
     series = KeyFilter.of(due, _SERIES_KEY)
-    changes = _publish_facts(lake, store, due, series)
     served = warehouse.served_star(lake.spark, store)
-    nearby = materialize(series.near(served.fact_economic_indicators), "touched-series")
+    changes, nearby = _publish_facts(lake, store, served, due, series)
     served = served._replace(fact_economic_indicators=nearby)
     _publish_latest_values(store, served, due, series)
 
     is_latest = series.near(store.read(LATEST_TABLE)).select(*_FACT_KEY, F.lit(True).alias("is_latest"))
     return (
-        served.resolved(changes.select(*_FACT_KEY, "old").join(served.fact_economic_indicators, _FACT_KEY))
+        served.resolved(changes)
         .join(is_latest, _FACT_KEY, "left")
         .select(
             *FIGURE,
@@ -120,17 +119,25 @@ def _merged_facts(lake: Lake, saved_pages: DataFrame, catalogs: Catalogs, scope:
     return materialize(star.build(versions, catalogs, datetime.now(timezone.utc)).fact_economic_indicators, "due-facts")
 
 
-def _publish_facts(lake: Lake, store: ServingStore, due: DataFrame, series: KeyFilter) -> DataFrame:
-    served = warehouse.served_star(lake.spark, store)
-    near, far = series.near(served.fact_economic_indicators), series.far(served.fact_economic_indicators)
-    changes = materialize(_changes(due, near, _FACT_KEY, ["value", "source"]), "fact-changes")
+def _publish_facts(
+    lake: Lake, store: ServingStore, served: Star, due: DataFrame, series: KeyFilter
+) -> tuple[DataFrame, DataFrame]:
+    """Test and upsert the changed facts. Return them as read back, with `old`, and all facts now near the series.
+
+    Several steps need the facts of the series, so these are taken out of the served table once.
+    """
+    near = materialize(series.near(served.fact_economic_indicators), "served-series")
+    changes = materialize(_changes(due, never_broadcast(near), _FACT_KEY, ["value", "source"]), "fact-changes")
     changed = changes.select(schemas.FACTS.names)
-    upserted = near.join(changed, _FACT_KEY, "left_anti").unionByName(changed).unionByName(far)
+    nearby = materialize(near.join(changed, _FACT_KEY, "left_anti").unionByName(changed), "touched-series")
+    upserted = nearby.unionByName(series.far(served.fact_economic_indicators))
     warehouse.require_passed(lake, "fact_report", quality.lean_fact_report(FACT_TABLE, upserted, served))
-    if not changed.isEmpty():
-        lake.gold[FACT_TABLE].append(changed)
-        store.upsert(FACT_TABLE, with_serving_types(changed))
-    return changes
+    if changed.isEmpty():
+        return changes, nearby
+    lake.gold[FACT_TABLE].append(changed)
+    store.upsert(FACT_TABLE, with_serving_types(changed))
+    written = series.near(store.read_last_write(FACT_TABLE))
+    return changes.select(*_FACT_KEY, "old").join(written, _FACT_KEY), nearby
 
 
 def _publish_latest_values(store: ServingStore, served: Star, due: DataFrame, series: KeyFilter) -> None:

@@ -32,6 +32,9 @@ class ServingStore(Protocol):
     def read(self, name: str) -> DataFrame | None:
         """The served table, or None if there is none."""
 
+    def read_last_write(self, name: str) -> DataFrame:
+        """Rows that a table serves now: all those of its last write, and perhaps any others."""
+
 
 def with_serving_types(rows: DataFrame) -> DataFrame:
     """Widen integers to 64 bits, keep doubles, booleans, dates and timestamps, and make the rest text."""
@@ -66,6 +69,10 @@ class ParquetStore:
         table = self._table(name)
         return table.read() if table.exists() else None
 
+    def read_last_write(self, name: str) -> DataFrame:
+        """A key's latest commit wins, so every row of the last one is served, also after a fold."""
+        return self._table(name).read_last_write()
+
     def _table(self, name: str) -> Table:
         key = SERVED_KEYS.get(name, ())
         return Table(self.spark, f"{self.root}/{self.schema}/{name}", key=key, merge=partial(last_written, key=key))
@@ -111,6 +118,10 @@ class JdbcStore:
         table = self._find(name) or self._find(f"{name}_former")
         return self.spark.table(table) if table else None
 
+    def read_last_write(self, name: str) -> DataFrame:
+        """Every write stages the whole table."""
+        return self.read(name)
+
     def _rename(self, table: str, name: str) -> None:
         self.spark.sql(f"ALTER TABLE {table} RENAME TO {_quoted(self.schema, name)}")
 

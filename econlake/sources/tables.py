@@ -99,6 +99,11 @@ class Table:
         untouched = null_safe_join(near, changed, self.key, "left_anti").unionByName(touched.far(base))
         return self._declared(untouched).unionByName(self._declared(merged))
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the last completed write stored, not merged with any earlier ones."""
+        live = self._live()
+        return self._declared(self._scan((live.base + live.appends)[-1:]))
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows with the given keys.
 

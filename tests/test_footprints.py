@@ -32,14 +32,24 @@ from econlake.operators.chunking import Chunking, chunk_texts
 from econlake.operators.joins import KeyFilter
 from econlake.operators.regions import RoutedCentres
 from econlake.operators.vector_table import CHUNK, INDICATOR
-from econlake.plans import text_indexes
+from econlake.plans import increments, text_indexes, warehouse
 from econlake.plans.ingestion import report_chunks
 from econlake.queries.corpus import chunk_documents
 from econlake.session import BATCH_BYTES, DEFAULT_SETTINGS, SPLIT_BYTES, materialize, use_defaults
 from econlake.sources import tables
 from econlake.sources.inputs import read_input
 from econlake.streaming.feeds import replay
-from tests.builders import bronze_of, facts_of, indicators_of, log_of, named_indicators
+from tests.builders import (
+    bronze_of,
+    facts_of,
+    indicators_of,
+    log_of,
+    named_indicators,
+    page,
+    record,
+    saved,
+    series_body,
+)
 from tests.support import at, catalogs_of, frame, physical_plan, rows, vector
 
 
@@ -174,6 +184,27 @@ def test_facts_tested_by_their_hashes_get_the_same_report(spark):
     assert report[-1][1:] == ("unique_combination", ",".join(quality.FACT_GRAIN), 2, False)
 
 
+def test_a_refresh_scans_the_served_facts_once_beside_its_data_tests(spark, lake, written_plans):
+    catalogs, store = catalogs_of(spark, ["AAA", "BBB"], ["GVO"]), lake.serving_store()
+    lake.observations.replace(bronze_of(spark, {}, {}, {"year": 2019}, {"country_code": "BBB"}, {"country_code": None}))
+    warehouse.build_gold(lake, lake.observations.read(), catalogs)
+    warehouse.export_gold(lake, store)
+    warehouse.export_latest_values(spark, store)
+    fetched = page(1, series_body([record("2019", 1), record("2020", None), record("2021", 7)]), fetched_at=at(5))
+    written_plans.clear()
+    changes = increments.refresh_served_facts(lake, store, saved(spark, fetched, fetched), catalogs)
+
+    served = f"serving/gold/{schemas.FACT_TABLE}/commit=000000001"
+    plans = [plan for path, plan in written_plans if "key-hashes" not in path and "fact_report" not in path]
+    assert sum(plan.count(served) for plan in [*plans, physical_plan(changes)]) == 1
+    assert rows(changes.drop(*silver.SERIES)) == [
+        (2019, "updated", 1.0, "api", 1.0, "indicator_api", False),
+        (2020, "updated", 1.0, "api", None, "indicator_api", False),
+        (2021, "inserted", None, None, 7.0, "indicator_api", True),
+    ]
+    assert rows(increments.refresh_served_facts(lake, store, saved(spark), catalogs)) == []
+
+
 @pytest.fixture
 def plain_session(spark):
     """The session without the library's bounds, as if the caller had built it."""

@@ -1,6 +1,7 @@
 """Jobs that bring served facts, the report corpus and an index up to date, stopped and repeated at awkward moments."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from econlake import cli, schemas
 from econlake.models.embedders import HashingEmbedder
@@ -12,6 +13,7 @@ from econlake.plans.codes import StoredCodes
 from econlake.plans.indexes import SEARCH_INDEX, StoredIndex
 from econlake.schemas import FACT_TABLE, LATEST_TABLE
 from econlake.sources.serving_stores import ParquetStore
+from econlake.sources.tables import MAX_APPENDS
 from tests.builders import bronze_of, page, record, saved, series_body
 from tests.support import at, catalogs_of, frame, jdbc_store, rows, vector
 from tests.test_embeddings import moody_embedding
@@ -52,12 +54,34 @@ def test_facts_without_served_dimensions_are_not_published(spark, lake):
     assert store.read(FACT_TABLE) is None
 
 
+@pytest.mark.parametrize("fault", ["null_key", "repeat"])
+def test_a_faulty_fact_outside_the_batch_blocks_publishing(spark, lake, fault):
+    catalogs, store = catalogs_of(spark, ["AAA", "BBB"], ["GVO"]), lake.serving_store()
+    warehouse.build_gold(lake, bronze_of(spark, {"country_code": "BBB"}), catalogs)
+    warehouse.export_gold(lake, store)
+    good = store.read(FACT_TABLE)
+    store.replace(FACT_TABLE, good.union(good if fault == "repeat" else good.withColumn("country_key", F.lit(None))))
+    with pytest.raises(warehouse.DataTestsFailed):
+        increments.refresh_served_facts(lake, store, saved(spark, page(1, series_body([record()]))), catalogs)
+    assert store.read(FACT_TABLE).count() == 2
+
+
+def test_the_last_write_holds_only_served_rows_also_after_a_fold(spark, lake):
+    store, columns = lake.serving_store(), "indicator_key string, country_key string, value double"
+    store.replace(LATEST_TABLE, frame(spark, columns, [("i", "a", 1.0), ("i", None, None)]))
+    for value in map(float, range(MAX_APPENDS)):
+        store.upsert(LATEST_TABLE, frame(spark, columns, [("i", None, value)]))
+        assert rows(store.read_last_write(LATEST_TABLE)) == [("i", None, value)]
+    assert rows(store.read(LATEST_TABLE)) == [("i", None, value), ("i", "a", 1.0)]
+
+
 def test_a_database_upsert_keeps_the_other_rows(spark):
     store, columns = jdbc_store(spark, "upserted"), "indicator_key string, country_key string, value double"
     store.create_schema()
     store.upsert(LATEST_TABLE, frame(spark, columns, [("i", "a", 1.0), ("i", "b", 2.0)]))
     store.upsert(LATEST_TABLE, frame(spark, columns, [("i", "b", None), ("i", "c", 3.0)]))
     assert rows(store.read(LATEST_TABLE)) == [("i", "a", 1.0), ("i", "b", None), ("i", "c", 3.0)]
+    assert rows(store.read_last_write(LATEST_TABLE)) == rows(store.read(LATEST_TABLE))
 
 
 def test_a_failed_call_leaves_no_vector_of_replaced_text_after_the_next_run(spark, lake):
